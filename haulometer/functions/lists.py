@@ -19,12 +19,13 @@ def largest(list_column: str, field: str, where: str) -> Column:
     return F.expr(f"array_max(transform({list_column}, it -> if({where}, it.{field}, NULL)))")
 
 
-def summed(list_column: str, value: str, where: str) -> Column:
-    """The sum of a whole-number ``value`` over the entries, called ``it``, that meet a condition.
+def summed(list_column: str, value: str, where: str, sum_type: str = "BIGINT") -> Column:
+    """The sum of ``value`` over the entries, called ``it``, that meet a condition.
 
     As in SQL's ``sum``, nulls are skipped and the sum of nothing is null.
     """
+    added = f"CAST(coalesce(so_far, 0) + ({value}) AS {sum_type})"
     return F.expr(
-        f"aggregate({list_column}, CAST(NULL AS BIGINT), (so_far, it) ->"
-        f" if(({where}) AND ({value}) IS NOT NULL, coalesce(so_far, 0) + ({value}), so_far))"
+        f"aggregate({list_column}, CAST(NULL AS {sum_type}),"
+        f" (so_far, it) -> if({where}, coalesce({added}, so_far), so_far))"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.functions.expressions import all_of, named
-from haulometer.functions.measures import count_where, percent, share
+from haulometer.functions.measures import count_where, percent, share, total
 from haulometer.moving.rules import (
     COMPLETED,
     DETRACTOR,
@@ -43,3 +43,20 @@ def move_outcomes(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
             )
         )
     )
+
+
+def city_outcomes(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+    """Per pickup city and booking period: orders, how many completed or were cancelled, and completed revenue."""
+    return (
+        cut.label(orders.where(all_of(INTRA_CITY, "pickup_city_name IS NOT NULL")), "created_ts")
+        .groupBy(cut.key, F.col("pickup_city_name").alias("city"))
+        .agg(
+            *named(
+                total_orders="count(*)",
+                completed=count_where(COMPLETED),
+                cancelled=count_where("order_status = 'cancelled'"),
+                completion_pct=share(COMPLETED),
+                revenue=total("total_order_fare", COMPLETED),
+            )
+        )
+    )

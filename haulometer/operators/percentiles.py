@@ -20,9 +20,14 @@ Wanted = Mapping[str, tuple[str, float]]
 _BIN = "floor(nanvl(signum(value) * log1p(abs(value)), double('inf')) * 1024)"
 
 
-def percentiles(rows: DataFrame, by: Sequence[str], wanted: Wanted, digits: int | None = None) -> DataFrame:
-    """One row of percentiles per group that has any value. Nulls are skipped; decimals stay exact."""
-    return read_percentiles(histogram(rows, by, wanted), by, wanted, digits)
+def percentiles(
+    rows: DataFrame, by: Sequence[str], wanted: Wanted, digits: int | None = None, count_as: str | None = None
+) -> DataFrame:
+    """One row of percentiles per group that has any value. Nulls are skipped, and decimals stay exact.
+
+    ``count_as`` adds a column of that name with the number of values in the group's fullest input column.
+    """
+    return read_percentiles(histogram(rows, by, wanted), by, wanted, digits, count_as)
 
 
 def histogram(rows: DataFrame, by: Sequence[str], wanted: Wanted) -> DataFrame:
@@ -35,11 +40,22 @@ def histogram(rows: DataFrame, by: Sequence[str], wanted: Wanted) -> DataFrame:
     return values.groupBy(*by, "series", "value").agg(*named(weight="count(*)"))
 
 
-def read_percentiles(counts: DataFrame, by: Sequence[str], wanted: Wanted, digits: int | None = None) -> DataFrame:
-    """Percentiles from a ``histogram``, in which a value may occur on several rows."""
-    ranked = _rank_values(counts, [*by, "series"])
-    return ranked.groupBy(*by).agg(
-        *(rounded(_interpolate(source, fraction), digits).alias(name) for name, (source, fraction) in wanted.items())
+def read_percentiles(
+    counts: DataFrame, by: Sequence[str], wanted: Wanted, digits: int | None = None, count_as: str | None = None
+) -> DataFrame:
+    """``percentiles`` from a ``histogram``, in which a value may occur on several rows."""
+    results = {count_as: F.max("size")} if count_as else {}
+    results |= {name: rounded(_interpolate(source, fraction), digits) for name, (source, fraction) in wanted.items()}
+    return _rank_values(counts, [*by, "series"]).groupBy(*by).agg(*named(**results))
+
+
+def read_whole_number_percentiles(counts: DataFrame, by: Sequence[str], wanted: Wanted) -> DataFrame:
+    """A shorter way to ``read_percentiles`` when the distinct values are few, as whole minutes are."""
+    return counts.groupBy(*by).agg(
+        *(
+            F.expr(f"percentile(if(series = '{source}', value, NULL), {fraction}, weight) AS {name}")
+            for name, (source, fraction) in wanted.items()
+        )
     )
 
 

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulometer.functions.expressions import Expr, named
 
@@ -34,3 +35,8 @@ def label_grid(spark: SparkSession, **labels: Iterable) -> DataFrame:
     for name, values in labels.items():
         grid = grid.withColumn(name, F.explode(F.lit(list(values))))
     return grid.select(*labels)
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table of no rows, which the optimizer knows to be empty."""
+    return spark.range(1).limit(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*")

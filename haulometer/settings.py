@@ -9,8 +9,8 @@ LOCAL_OFFSET = timedelta(minutes=330)
 # so that running one again gives the same answer.
 REPORT_DATE = date(2026, 7, 30)
 
-# Reports run this far behind the calendar, which gives late rows time to arrive.
-REPORTING_LAG = timedelta(days=2)
+# The day on which those reports are taken to run. They stay two days behind, so that late rows can arrive.
+TODAY = REPORT_DATE + timedelta(days=2)
 
 # Freight hubs, most important first. A corridor is named from its more important end.
 HUB_CITIES = ("Varnika", "Kesavati", "Mirapol", "Tulsagar", "Oranpet")
