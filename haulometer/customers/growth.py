@@ -36,11 +36,11 @@ def customer_mix(orders: DataFrame, accounts: DataFrame, routes: DataFrame, cut:
         "type": {"member": "customer_type"},
         "route": {"member": "coalesce(route_label, 'Unknown')"},
     }
-    whole_period = Window.partitionBy(cut.key)
+    revenue, whole_period = F.sum("fares") / MINOR_UNITS, Window.partitionBy(cut.key)
     return (
         to_rows(described, usage.columns, "dimension", dimensions)
         .groupBy(cut.key, "dimension", "member")
-        .agg(*named(customers="count(DISTINCT customer_id)", orders="sum(orders)", revenue=F.sum("fares") / MINOR_UNITS))
+        .agg(*named(customers="count(DISTINCT customer_id)", orders="sum(orders)", revenue=revenue))
         .withColumns(
             {
                 "customer_share_pct": percent("customers", F.max("customers").over(whole_period)),
@@ -115,9 +115,8 @@ def _viewer_waits(completed: DataFrame, events: DataFrame, accounts: DataFrame)
     return (
         of_business_customers(firsts, accounts)
         .where("started <= coalesce(ordered, started)")
-        .selectExpr(
-            "'viewer' AS measure", "started", "datediff(ordered, started) AS days", "1L AS subjects", f"{VIEWER_DAYS} AS allowed"
-        )
+        .withColumn("days", F.datediff("ordered", "started"))
+        .selectExpr("'viewer' AS measure", "started", "days", "1L AS subjects", f"{VIEWER_DAYS} AS allowed")
     )
 
 

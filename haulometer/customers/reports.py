@@ -37,7 +37,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's new truck vendors is still carrying orders in the following twelve months."""
     tables = Tables(spark, data_dir)
-    months = retention.vendor_months(customer_orders(tables), tables.batch_links, sheets.vendor_plates(tables.sheet_rows))
+    plates = sheets.vendor_plates(tables.sheet_rows)
+    months = retention.vendor_months(customer_orders(tables), tables.batch_links, plates)
     return retention.cohort_matrix(months, "vendor")
 
 
@@ -68,7 +69,9 @@ def customer_mix(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> Data
 def acquisition_source(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
     """Whether new freight customers are new to the marketplace or came over from moves or heavy vehicles."""
     tables = Tables(spark, data_dir)
-    return growth.acquisition_source(tables.freight_orders, tables.move_orders, tables.heavy_demand, tables.accounts, cut)
+    return growth.acquisition_source(
+        tables.freight_orders, tables.move_orders, tables.heavy_demand, tables.accounts, cut
+    )
 
 
 def activation_and_gaps(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:

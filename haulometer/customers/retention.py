@@ -45,17 +45,18 @@ def lifecycle(orders: DataFrame, accounts: DataFrame, week_start: int = MONDAY)
     ``arrived_pct`` were not active in the period before; ``lapsing`` customers are not active in the next one.
     """
     day = local_day("created_at")
-    stretches = orders.where(COMPLETED).select("customer_id", *named(month=month_of(day), week=week_of(day, week_start)))
+    periods = named(month=month_of(day), week=week_of(day, week_start))
     grains = {
         "month": {"period_start": "month", "following": "add_months(month, 1)"},
         "week": {"period_start": "week", "following": "date_add(week, 7)"},
     }
-    typed = with_customer_type(stretches.distinct(), accounts)
+    typed = with_customer_type(orders.where(COMPLETED).select("customer_id", *periods).distinct(), accounts)
     timeline = Window.partitionBy("customer_id", "grain").orderBy("period_start")
     return (
         to_rows(typed, ["customer_id", "customer_type"], "grain", grains)
         .distinct()
-        .withColumns({"was_due": F.lag("following").over(timeline), "next_active": F.lead("period_start").over(timeline)})
+        .withColumn("was_due", F.lag("following").over(timeline))
+        .withColumn("next_active", F.lead("period_start").over(timeline))
         .groupBy("grain", "period_start", "customer_type")
         .agg(
             *named(
@@ -66,9 +67,8 @@ def lifecycle(orders: DataFrame, accounts: DataFrame, week_start: int = MONDAY)
                 lapsing=count_where("next_active IS DISTINCT FROM following"),
             )
         )
-        .withColumns(
-            {"arrived_pct": percent("new_customers + reactivated", "active"), "lapsing_pct": percent("lapsing", "active")}
-        )
+        .withColumn("arrived_pct", percent("new_customers + reactivated", "active"))
+        .withColumn("lapsing_pct", percent("lapsing", "active"))
     )
 
 
@@ -76,7 +76,8 @@ def monthly_movement(months: DataFrame) -> DataFrame:
     """From ``active_months``: each month's customers, the new ones, and those who order again the next month."""
     timeline = Window.partitionBy("customer_id").orderBy("month")
     return (
-        months.withColumns({"last_active": F.lag("month").over(timeline), "next_active": F.lead("month").over(timeline)})
+        months.withColumn("last_active", F.lag("month").over(timeline))
+        .withColumn("next_active", F.lead("month").over(timeline))
         .groupBy("month")
         .agg(
             *named(
@@ -97,7 +98,8 @@ def cohort_matrix(months: DataFrame, member: str, horizon: int = 12) -> DataFram
         .groupBy("cohort", "month_offset")
         .agg(*named(active="count(*)"))
         .withColumn("cohort_size", F.max("active").over(Window.partitionBy("cohort")))
-        .select("cohort", "month_offset", "cohort_size", "active", percent("active", "cohort_size").alias("retention_pct"))
+        .select("cohort", "month_offset", "cohort_size", "active")
+        .withColumn("retention_pct", percent("active", "cohort_size"))
     )
 
 
@@ -137,7 +139,8 @@ def pooled_retention(
         .groupBy("customer_type", "month_offset")
         .agg(
             *named(
-                eligible=total("customers", "active_after = 0"), retained=total("customers", "active_after = month_offset")
+                eligible=total("customers", "active_after = 0"),
+                retained=total("customers", "active_after = month_offset"),
             )
         )
         .withColumn("retention_pct", percent("retained", "eligible"))
@@ -157,10 +160,11 @@ def reactivation_rate(orders: DataFrame, accounts: DataFrame, idle_days: int = 6
     # A spell is now three months and a count, so the calendar bounds the rows in these windows.
     every_month = spells.selectExpr("*", "sequence(min(month) OVER (), max(month) OVER (), INTERVAL 1 MONTH) AS months")
     is_idle = "idle_from <= month AND (next_active >= month OR next_active IS NULL)"
+    came_back = "idle_from <= month AND next_active = month"
     return (
         every_month.withColumn("month", F.explode("months"))
         .groupBy("month")
-        .agg(*named(idle=total("customers", is_idle), reactivated=total("customers", f"{is_idle} AND next_active = month")))
+        .agg(*named(idle=total("customers", is_idle), reactivated=total("customers", came_back)))
         .withColumn("reactivation_rate", ratio("reactivated", "idle", 4))
     )
 
@@ -186,4 +190,5 @@ def repeat_and_frequency(orders: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _with_cohort(months: DataFrame, member: str) -> DataFrame:
     with_first = months.withColumn("cohort", F.min("month").over(Window.partitionBy(member)))
-    return with_first.withColumn("month_offset", F.expr("(year(month) - year(cohort)) * 12 + month(month) - month(cohort)"))
+    months_since = F.expr("(year(month) - year(cohort)) * 12 + month(month) - month(cohort)")
+    return with_first.withColumn("month_offset", months_since)

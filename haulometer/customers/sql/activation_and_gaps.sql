@@ -4,15 +4,18 @@ WITH done AS (
     FROM freight_orders LEFT JOIN accounts USING (customer_id)
     WHERE state = 3 AND customer_id IS NOT NULL AND is_internal IS NOT TRUE
 ), viewers AS (
-    SELECT customer_id, (min(event_timestamp) + INTERVAL 330 MINUTE)::DATE AS began FROM app_events JOIN accounts USING (customer_id)
+    SELECT customer_id, (min(event_timestamp) + INTERVAL 330 MINUTE)::DATE AS began
+    FROM app_events JOIN accounts USING (customer_id)
     WHERE frequency IN (1, 2, 3, 4) AND NOT is_internal
-      AND event_name = 'vehicles_loaded' AND list_has_any(try((variable_attr::JSON).vehicle_ids_seq::BIGINT[]), [-1, 1159])
+      AND event_name = 'vehicles_loaded'
+          AND list_has_any(try((variable_attr::JSON).vehicle_ids_seq::BIGINT[]), [-1, 1159])
     GROUP BY 1
 ), hauls AS (
     SELECT DISTINCT a.registration_number AS plate, (o.created_at + INTERVAL 330 MINUTE)::DATE AS day
     FROM freight_orders o, unnest(assignments) u(a) WHERE state = 3 AND a.is_active
 ), first_hauls AS (
-    SELECT partner_id, min(day) AS ended FROM partners, unnest(vehicles) u(v) JOIN hauls ON plate = v.registration_number
+    SELECT partner_id, min(day) AS ended
+    FROM partners, unnest(vehicles) u(v) JOIN hauls ON plate = v.registration_number
     WHERE day >= onboarded_on GROUP BY 1
 ), waits(measure, began, ended) AS (
     SELECT 'viewer', began, min(day) AS ended FROM viewers LEFT JOIN done USING (customer_id)

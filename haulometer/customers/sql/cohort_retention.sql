@@ -6,6 +6,7 @@ WITH done AS (
 ), cohorts AS (
     SELECT customer_id, min(month) AS cohort, count(*) OVER (PARTITION BY cohort) AS cohort_size FROM done GROUP BY 1
 )
-SELECT cohort, date_diff('month', cohort, month)::INT AS month_offset, cohort_size, count(DISTINCT customer_id) AS active,
+SELECT cohort, date_diff('month', cohort, month)::INT AS month_offset, cohort_size,
+       count(DISTINCT customer_id) AS active,
        100 * active / cohort_size AS retention_pct
 FROM done JOIN cohorts USING (customer_id) WHERE month_offset <= 12 GROUP BY 1, 2, 3

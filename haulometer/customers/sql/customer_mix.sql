@@ -6,7 +6,8 @@ WITH done AS (
 ), billed AS (
     SELECT month, customer_id, count(*) OVER (PARTITION BY month) AS all_orders,
            count(DISTINCT customer_id) OVER (PARTITION BY month) AS all_customers,
-           coalesce(list_max([f.total_fare FOR f IN fares IF f.is_current_fare AND f.fare_reason_code = 'WEIGHT_REVISION_CHANGE']),
+           coalesce(list_max([f.total_fare FOR f IN fares IF f.is_current_fare
+               AND f.fare_reason_code = 'WEIGHT_REVISION_CHANGE']),
                     estimated_fare, 0) AS fare,
            map(['all', 'type', 'route'], ['all', customer_type, coalesce(route_label, 'Unknown')]) AS memberships
     FROM done LEFT JOIN routes USING (route_id)

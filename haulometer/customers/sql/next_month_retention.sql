@@ -7,5 +7,6 @@ WITH done AS (
     SELECT customer_id, list(DISTINCT month) AS history FROM done WHERE customer_type = 'Business' GROUP BY 1
 )
 SELECT month, count(*) AS customers, count(*) FILTER (month = list_min(history)) AS new_customers,
-       count(*) FILTER ((month + INTERVAL 1 MONTH)::DATE IN history) AS retained, round(100 * retained / customers + 1e-9, 2) AS retention_pct
+       count(*) FILTER ((month + INTERVAL 1 MONTH)::DATE IN history) AS retained,
+       round(100 * retained / customers + 1e-9, 2) AS retention_pct
 FROM seen, unnest(history) m(month) GROUP BY month

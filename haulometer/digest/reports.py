@@ -102,7 +102,9 @@ def city_service_breakdowns(spark: SparkSession, data_dir: str, report_date: dat
     long = cities.service_measures(tables, report_date).unionByName(cities.ticket_measures(tables, report_date))
     long = stage(long, "city-measures")
     grid = cities.size_grid(long).selectExpr("'grid' AS view", "*")
-    trends = cities.weekly_trends(long).selectExpr("'trend' AS view", f"'{SIZE.total}' AS size", "mean AS baseline", "*")
+    trends = cities.weekly_trends(long).selectExpr(
+        "'trend' AS view", f"'{SIZE.total}' AS size", "mean AS baseline", "*"
+    )
     change = F.when(settled("baseline") != 0, relative_change("value", "baseline"))
     return stack([grid, trends]).select(
         "view", "segment", "city", "size", "week", "metric", "value", "baseline", change.alias("change")

@@ -116,8 +116,9 @@ def with_bands(card: DataFrame, report_date: date) -> DataFrame:
     a Monday, when the week is one day old and month to date is used.
     """
     is_volume = F.col("metric").isin(*VOLUMES)
-    current_rate = F.col("mtd_this" if report_date.weekday() == MONDAY else "wtd_this")
-    change = F.when(is_volume, relative_change("mtd_this", "mtd_last")).otherwise(relative_change(current_rate, "same6"))
+    current_rate = "mtd_this" if report_date.weekday() == MONDAY else "wtd_this"
+    rate_change = relative_change(current_rate, "same6")
+    change = F.when(is_volume, relative_change("mtd_this", "mtd_last")).otherwise(rate_change)
     gain = improvement("change")
     bands = {"much_better": gain >= 0.2, "better": gain >= 0, "worse": gain > -0.2, "much_worse": gain <= -0.2}
     return card.withColumn("change", change).withColumn("band", first_match(bands, "none"))

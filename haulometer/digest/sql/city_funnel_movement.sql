@@ -5,10 +5,12 @@ WITH steps AS (
     SELECT created_ts::DATE, pickup_city_name, tier, false FROM move_orders SEMI JOIN accounts USING (customer_id)
     WHERE lower(user_flag) = 'normal' AND shifting_type = 'intra_city' AND contains(crn, 'MOV')
 ), counts AS (
-    SELECT city, count(*) FILTER (is_lead AND month(day) = 7) AS leads, count(*) FILTER (NOT is_lead AND month(day) = 7) AS orders,
+    SELECT city, count(*) FILTER (is_lead AND month(day) = 7) AS leads,
+           count(*) FILTER (NOT is_lead AND month(day) = 7) AS orders,
            count(*) FILTER (is_lead) - leads AS june_leads, count(*) FILTER (NOT is_lead) - orders AS june_orders
     FROM steps, unnest(['Network', CASE WHEN pickup_city_name IS NULL THEN '(No city yet)'
-                                        WHEN tier = 'Tier 1' THEN pickup_city_name ELSE 'Tier 2 (combined)' END]) c(city)
+                                        WHEN tier = 'Tier 1' THEN pickup_city_name
+                                            ELSE 'Tier 2 (combined)' END]) c(city)
     WHERE day BETWEEN '2026-06-01' AND '2026-07-30' GROUP BY city
 )
 SELECT city, leads, orders, 100 * orders / leads AS conversion_pct,

@@ -14,20 +14,28 @@ WITH windows(view, opens, closes) AS (
       AND 12742 * asin(sqrt(sin(radians(tap.lat - home.lat) / 2) ^ 2
           + cos(radians(tap.lat)) * cos(radians(home.lat)) * sin(radians(tap.lng - home.lng) / 2) ^ 2)) < 2
 ), moves AS (
-    SELECT *, CASE WHEN tier = 'Tier 1' THEN pickup_city_name WHEN pickup_city_name IS NOT NULL THEN 'Tier 2 (combined)' END AS own_city,
+    SELECT *, CASE WHEN tier = 'Tier 1' THEN pickup_city_name
+                   WHEN pickup_city_name IS NOT NULL THEN 'Tier 2 (combined)' END AS own_city,
            CASE regexp_extract(lower(package_name), '^(nano|micro|1 rk|[1-5] bhk)')
-                WHEN 'nano' THEN 'Nano/Micro' WHEN 'micro' THEN 'Nano/Micro' WHEN '1 rk' THEN '1BHK' WHEN '1 bhk' THEN '1BHK'
-                WHEN '2 bhk' THEN '2BHK' WHEN '3 bhk' THEN '3BHK' WHEN '4 bhk' THEN '4+BHK' WHEN '5 bhk' THEN '4+BHK' END AS own_size,
+                WHEN 'nano' THEN 'Nano/Micro' WHEN 'micro' THEN 'Nano/Micro' WHEN '1 rk' THEN '1BHK'
+                WHEN '1 bhk' THEN '1BHK'
+                WHEN '2 bhk' THEN '2BHK' WHEN '3 bhk' THEN '3BHK' WHEN '4 bhk' THEN '4+BHK'
+                WHEN '5 bhk' THEN '4+BHK' END AS own_size,
            package_name ILIKE 'nano%' AS nano, order_status = 'completed' AS done
     FROM move_orders WHERE shifting_type = 'intra_city'
 ), amounts(order_id, metric, dated, is_nano, amount) AS (
     SELECT order_id, 'aov', updated_ts, nano, coalesce(total_order_fare, 0) FROM moves WHERE done AND is_test_user = 0
-    UNION ALL SELECT order_id, 'surge_pct', created_ts, is_nano_order = 1, if(booking_surge_multiplier != 1, 100, 0) FROM moves
-    UNION ALL SELECT order_id, 'ota_pct', completed_ts, nano, if(order_id IN (FROM punctual), 100, 0) FROM moves WHERE done
-    UNION ALL SELECT order_id, 'detractor_pct', completed_ts, nano, if(classification = 'Detractor', 100, 0) FROM moves WHERE done
-    UNION ALL SELECT order_id, 'nps', completed_ts, nano, CASE classification WHEN 'Promoter' THEN 100 WHEN 'Detractor' THEN -100 ELSE 0 END
+    UNION ALL SELECT order_id, 'surge_pct', created_ts, is_nano_order = 1, if(booking_surge_multiplier != 1, 100, 0)
+              FROM moves
+    UNION ALL SELECT order_id, 'ota_pct', completed_ts, nano, if(order_id IN (FROM punctual), 100, 0) FROM moves
+              WHERE done
+    UNION ALL SELECT order_id, 'detractor_pct', completed_ts, nano, if(classification = 'Detractor', 100, 0) FROM moves
+              WHERE done
+    UNION ALL SELECT order_id, 'nps', completed_ts, nano,
+                     CASE classification WHEN 'Promoter' THEN 100 WHEN 'Detractor' THEN -100 ELSE 0 END
               FROM moves WHERE done AND classification IS NOT NULL
-    UNION ALL SELECT order_id, 'tpo', completed_ts, coalesce(package_name ILIKE '%nano%', false), NULL FROM moves WHERE crn IS NOT NULL
+    UNION ALL SELECT order_id, 'tpo', completed_ts, coalesce(package_name ILIKE '%nano%', false), NULL FROM moves
+              WHERE crn IS NOT NULL
 ), cells AS (
     SELECT view, segment, city, if(view = 'grid', own_size, 'all') AS size, opens, metric, amount, crn
     FROM amounts JOIN moves USING (order_id) JOIN windows ON dated::DATE BETWEEN opens AND closes,

@@ -8,14 +8,16 @@ WITH steps AS (
     SELECT city, date_trunc('week', day)::DATE AS week, (count(*) FILTER (is_lead))::DOUBLE AS leads,
            count(*) - leads AS orders, 100 * orders / leads AS conversion_pct
     FROM steps, unnest(['Network',
-        CASE WHEN tier = 'Tier 1' THEN pickup_city_name WHEN pickup_city_name IS NOT NULL THEN 'Tier 2 (combined)' END]) c(city)
+        CASE WHEN tier = 'Tier 1' THEN pickup_city_name
+             WHEN pickup_city_name IS NOT NULL THEN 'Tier 2 (combined)' END]) c(city)
     GROUP BY 1, 2 HAVING leads > 0 AND orders > 0
 ), supply AS (
     SELECT city, date_trunc('week', shifting_ts)::DATE AS week,
            avg(if(cancellation_type IN ('CAC', 'PAC', 'PoAC'), 100, 0)) AS cancel_pct,
            avg(if(is_deallocated_post_accept = 1, 100, 0)) AS deallocation_pct
     FROM move_orders, unnest(['Network',
-        CASE WHEN tier = 'Tier 1' THEN pickup_city_name WHEN pickup_city_name IS NOT NULL THEN 'Tier 2 (combined)' END]) c(city)
+        CASE WHEN tier = 'Tier 1' THEN pickup_city_name
+             WHEN pickup_city_name IS NOT NULL THEN 'Tier 2 (combined)' END]) c(city)
     WHERE shifting_type = 'intra_city' AND is_test_user = 0 GROUP BY 1, 2
 ), measured AS (
     FROM funnel UNPIVOT (value FOR metric IN (leads, orders, conversion_pct))

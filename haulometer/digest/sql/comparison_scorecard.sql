@@ -12,11 +12,13 @@ WITH periods(period, opens, closes) AS (
                 ELSE avg(if(is_deallocated_post_accept = 1, 100, 0)) END AS v
     FROM periods CROSS JOIN unnest(['all', 'nn', 'nano']) s(segment)
     CROSS JOIN unnest(['orders', 'allocation_pct', 'deallocation_pct']) m(metric)
-    LEFT JOIN move_orders ON shifting_type = 'intra_city' AND is_test_user = 0 AND shifting_ts::DATE BETWEEN opens AND closes
+    LEFT JOIN move_orders ON shifting_type = 'intra_city' AND is_test_user = 0
+        AND shifting_ts::DATE BETWEEN opens AND closes
         AND (segment = 'all' OR (segment = 'nano') = (is_nano_order = 1))
     GROUP BY 1, 2, 3
 ), card AS (
-    SELECT segment, metric, max(v) FILTER (period = 'mtd_this') AS mtd_this, max(v) FILTER (period = 'mtd_last') AS mtd_last,
+    SELECT segment, metric, max(v) FILTER (period = 'mtd_this') AS mtd_this,
+           max(v) FILTER (period = 'mtd_last') AS mtd_last,
            max(v) FILTER (period = 'wtd_this') AS wtd_this, max(v) FILTER (period = 'wtd_last') AS wtd_last,
            max(v) FILTER (period = 'lastwk') AS last_week,
            avg(v) FILTER (period GLOB 'm[1-3]') AS same3, avg(v) FILTER (period GLOB 'm[1-6]') AS same6,

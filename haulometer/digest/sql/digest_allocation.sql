@@ -11,7 +11,8 @@ SELECT period, segment, bucket, avg(if(is_allocated = 1, 100, 0)) AS allocation_
        avg(if(order_status = 'completed', 100, 0)) AS completion_pct,
        avg(if(cancellation_type = 'CAC', 100, 0)) AS cac_pct, avg(if(cancellation_type = 'PAC', 100, 0)) AS pac_pct,
        avg(if(cancellation_type = 'PoAC', 100, 0)) AS poac_pct, cac_pct + pac_pct + poac_pct AS cancel_pct,
-       avg(if(no_vendor_before_slot = 1, 100, 0)) AS no_vendor_pct, 100 * count(rescheduled_ts) / count(*) AS reschedule_pct,
+       avg(if(no_vendor_before_slot = 1, 100, 0)) AS no_vendor_pct,
+       100 * count(rescheduled_ts) / count(*) AS reschedule_pct,
        avg(if(deallocation_count > 2, 100, 0)) AS over_two_deallocations_pct,
        quantile_cont(dry_run_distance_kms, 0.75) AS p75_dry_run,
        quantile_cont(allocation_tat_minutes, 0.8) FILTER (is_allocated = 1) AS p80_allocation,

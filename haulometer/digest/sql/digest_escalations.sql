@@ -25,10 +25,12 @@ WITH periods(period, opens, closes) AS (
     UNION
     SELECT 'escalation', segment, crn || ':' || reason, received_on FROM lines JOIN moves USING (crn)
     UNION
-    SELECT 'damage', segment, ticket_number, (created_at + INTERVAL 330 MINUTE)::DATE FROM support_tickets JOIN moves USING (crn)
+    SELECT 'damage', segment, ticket_number, (created_at + INTERVAL 330 MINUTE)::DATE
+    FROM support_tickets JOIN moves USING (crn)
     WHERE done AND contains(crn, 'MOV') AND action_taken = 'Damage form sent' AND raised_by = 'Customer'
 )
 SELECT period, segment, count(DISTINCT item) FILTER (kind = 'move') AS completed,
-       count(DISTINCT item) FILTER (kind = 'escalation') AS escalations, count(DISTINCT item) FILTER (kind = 'damage') AS damages,
+       count(DISTINCT item) FILTER (kind = 'escalation') AS escalations,
+       count(DISTINCT item) FILTER (kind = 'damage') AS damages,
        100 * escalations / completed AS escalation_pct, 100 * damages / completed AS damage_pct
 FROM items JOIN periods ON day BETWEEN opens AND closes GROUP BY 1, 2 HAVING completed > 0

@@ -16,7 +16,8 @@ WITH periods(period, opens, closes) AS (
     WHERE lower(user_flag) = 'normal' AND coalesce(shifting_type, 'intra_city') = 'intra_city'
     UNION ALL
     SELECT created_ts::DATE,
-           coalesce((SELECT arg_max(own_channel, (opp_created_ts, opp_id)) FROM tagged t WHERE t.sr_id = o.sr_id), 'mobile'),
+           coalesce((SELECT arg_max(own_channel, (opp_created_ts, opp_id)) FROM tagged t WHERE t.sr_id = o.sr_id),
+               'mobile'),
            if(package_name ILIKE 'nano%', 'nano', 'nn')
     FROM move_orders o SEMI JOIN accounts USING (customer_id)
     WHERE lower(user_flag) = 'normal' AND shifting_type = 'intra_city' AND contains(crn, 'MOV')

@@ -9,8 +9,10 @@ WITH periods(period, opens, closes) AS (
     SELECT *, is_test_user = 0 AND (segment = 'all' OR (segment = 'nano') = (package_name ILIKE 'nano%')) AS genuine,
            genuine AND order_status = 'completed' AND updated_ts::DATE BETWEEN opens AND closes AS paid,
            genuine AND shifting_started_ts::DATE BETWEEN opens AND closes AS begun,
-           (segment = 'all' OR (segment = 'nano') = (is_nano_order = 1)) AND created_ts::DATE BETWEEN opens AND closes AS booked
-    FROM periods CROSS JOIN unnest(['all', 'nn', 'nano']) s(segment) LEFT JOIN move_orders ON shifting_type = 'intra_city'
+           (segment = 'all' OR (segment = 'nano') = (is_nano_order = 1))
+               AND created_ts::DATE BETWEEN opens AND closes AS booked
+    FROM periods CROSS JOIN unnest(['all', 'nn', 'nano']) s(segment)
+    LEFT JOIN move_orders ON shifting_type = 'intra_city'
 )
 SELECT period, segment, avg(coalesce(total_order_fare, 0)) FILTER (paid) AS aov,
        avg(if(fare_delta > 0, 100, 0)) FILTER (begun) AS increased_pct,

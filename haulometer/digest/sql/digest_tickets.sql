@@ -14,6 +14,8 @@ WITH periods(period, opens, closes) AS (
          unnest(['all', if(package_name ILIKE '%nano%', 'nano', 'nn')]) s(segment)
     WHERE shifting_type = 'intra_city' AND crn IS NOT NULL
 )
-SELECT period, segment, count(DISTINCT crn) AS orders, count(DISTINCT ticket_number) AS tickets, tickets / orders AS tpo,
-       if(period LIKE 'mtd%', count(DISTINCT ticket_number) FILTER (raised_on >= '2026-06-01') / orders, NULL) AS headline_tpo
+SELECT period, segment, count(DISTINCT crn) AS orders, count(DISTINCT ticket_number) AS tickets,
+       tickets / orders AS tpo,
+       if(period LIKE 'mtd%', count(DISTINCT ticket_number) FILTER (raised_on >= '2026-06-01') / orders, NULL)
+           AS headline_tpo
 FROM moves LEFT JOIN raised USING (crn) GROUP BY 1, 2

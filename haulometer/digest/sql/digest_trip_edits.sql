@@ -6,7 +6,8 @@ WITH periods(period, opens, closes) AS (
     SELECT kind || back, make_date(2026, 7 - back, 1) AS day_one, least(last_day(day_one), day_one + more_days)
     FROM range(1, 7) b(back), (VALUES ('m', 29), ('f', 30)) k(kind, more_days)
 ), moves AS (
-    SELECT *, [m FOR m IN coalesce(modifications, []) IF m.category IN ('Locations', 'Items', 'AddOns', 'ShiftingTime')] AS made
+    SELECT *, [m FOR m IN coalesce(modifications, []) IF m.category IN ('Locations', 'Items', 'AddOns', 'ShiftingTime')]
+               AS made
     FROM move_orders, unnest(['all', 'nn', 'nano']) s(segment)
     WHERE order_status = 'completed' AND shifting_type = 'intra_city'
       AND (segment = 'all' OR (segment = 'nano') = (package_name ILIKE 'nano%'))
@@ -22,7 +23,8 @@ WITH periods(period, opens, closes) AS (
 ), changes AS (
     SELECT period, segment, avg(if(len(made) > 0, 100, 0)) AS edited_pct,
            avg(if('Locations' IN [m.category FOR m IN made], 100, 0)) AS location_pct,
-           avg(if(len([m FOR m IN made IF m.source NOT IN ('customer', 'customer_app_webview')]) > 0, 100, 0)) AS support_pct,
+           avg(if(len([m FOR m IN made IF m.source NOT IN ('customer', 'customer_app_webview')]) > 0, 100, 0))
+               AS support_pct,
            avg(if(len(add_ons) > 0, 100, 0)) AS addon_pct,
            100 * sum(len([m FOR m IN made IF m.order_phase IN ('after_shifting_started', 'after_pickup_completed')]))
                / nullif(sum(len(made)), 0) AS late_edit_pct

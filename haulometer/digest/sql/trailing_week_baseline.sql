@@ -1,7 +1,8 @@
 WITH moves AS (
     SELECT city, shifting_ts::DATE AS day, if(is_allocated = 1, 100, 0) AS allocated
     FROM move_orders, unnest(['Network',
-        CASE WHEN tier = 'Tier 1' THEN pickup_city_name WHEN pickup_city_name IS NOT NULL THEN 'Tier 2 (combined)' END]) c(city)
+        CASE WHEN tier = 'Tier 1' THEN pickup_city_name
+             WHEN pickup_city_name IS NOT NULL THEN 'Tier 2 (combined)' END]) c(city)
     WHERE shifting_type = 'intra_city' AND is_test_user = 0 AND city IS NOT NULL
 ), this_month AS (
     SELECT city, count(*) AS so_far, avg(allocated) AS allocation_pct FROM moves

@@ -66,7 +66,8 @@ def cancellation_profile(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
         "minutes", seconds_between("created_at", "updated_at") / 60
     )
     keys = [cut.key, "dimension", "member"]
-    listed = to_rows(cancelled, [cut.key, "minutes"], "dimension", dimensions).withColumn("member", F.explode("members"))
+    listed = to_rows(cancelled, [cut.key, "minutes"], "dimension", dimensions)
+    listed = listed.withColumn("member", F.explode("members"))
     bands = {
         "upto_5": "minutes <= 5",
         "upto_15": "minutes > 5 AND minutes <= 15",

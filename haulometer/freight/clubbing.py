@@ -127,7 +127,7 @@ def clubbing_pools(all_orders: DataFrame, links: DataFrame) -> DataFrame:
     connects the same orders as all pairs would.
     """
     members = (
-        all_orders.select(F.col("order_id").alias("logged_on"), F.posexplode("combos.order_ids").alias("entry", "order_ids"))
+        all_orders.selectExpr("order_id AS logged_on", "posexplode(combos.order_ids) AS (entry, order_ids)")
         .select("logged_on", "entry", F.explode(F.expr(_MEMBERS)).alias("external_id"))
         .join(all_orders.select("external_id", "order_id"), "external_id")
     )

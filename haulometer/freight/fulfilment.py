@@ -64,8 +64,9 @@ def business_fulfilment(orders: DataFrame, offline: DataFrame, cut: Cut = MONTHL
             )
         )
     )
+    bases = {"excl_offline": "is_online", "incl_offline": "true"}
     counts = (
-        fan_out(online_counts.unionByName(offline_counts), "basis", {"excl_offline": "is_online", "incl_offline": "true"})
+        fan_out(online_counts.unionByName(offline_counts), "basis", bases)
         .groupBy(cut.key, "basis")
         .agg(*(F.sum(name).alias(name) for name in ("placed", "completed", "cbdf", "cadf", "revenue")))
     )
@@ -88,8 +89,9 @@ def with_delivery_type(orders: DataFrame, routes: DataFrame) -> DataFrame:
     """
     slots = routes.select("route_id", F.inline("slots"))
     longest_buffer = F.desc("edd_buffer_in_days")
-    by_id = pick_first(slots, ["route_id", "route_configuration_id"], [F.desc("created_at"), longest_buffer]).selectExpr(
-        "route_id", "route_configuration_id", "true AS is_named", "edd_buffer_in_days AS named_buffer"
+    version = ["route_id", "route_configuration_id"]
+    by_id = pick_first(slots, version, [F.desc("created_at"), longest_buffer]).selectExpr(
+        *version, "true AS is_named", "edd_buffer_in_days AS named_buffer"
     )
 
     slot = ["route_id", "start_time", "end_time"]
@@ -108,7 +110,7 @@ def with_delivery_type(orders: DataFrame, routes: DataFrame) -> DataFrame:
         "CASE if(is_named, named_buffer, timed_buffer) WHEN 0 THEN 'same_day' WHEN 1 THEN 'next_day' ELSE 'unknown' END"
     )
     return (
-        orders.join(by_id, ["route_id", "route_configuration_id"], "left")
+        orders.join(by_id, version, "left")
         .join(by_time, in_force, "left")
         .select(*orders.columns, delivery_type.alias("delivery_type"))
     )

@@ -73,10 +73,14 @@ def pacing_scorecard(history: DataFrame, report_day: date, metrics: dict[str, Pa
     day lacks a component; ``short_windows`` and ``long_windows`` count those it kept. The day is also compared
     with the same weekday four weeks back, as ``month_ago``.
     """
-    components = list(dict.fromkeys(name for pace in metrics.values() for name in (pace.numerator, pace.denominator) if name))
+    components = sorted({name for pace in metrics.values() for name in (pace.numerator, pace.denominator) if name})
     pooled = _pool_windows(_with_gross(history), report_day, components)
     variants = {
-        name: {"result": pace.value("windows"), "in_points": F.lit(pace.scale == 100), "provisional": F.lit(pace.provisional)}
+        name: {
+            "result": pace.value("windows"),
+            "in_points": F.lit(pace.scale == 100),
+            "provisional": F.lit(pace.provisional),
+        }
         for name, pace in metrics.items()
     }
 
@@ -104,9 +108,10 @@ def pacing_scorecard(history: DataFrame, report_day: date, metrics: dict[str, Pa
         return F.when(F.col("in_points"), difference).otherwise(percent(difference, base))
 
     margin, change = F.expr(f"if(in_points, {POINTS_BAND}, {PERCENT_BAND})"), settled("change")
+    bands = {"good": change > margin, "crit": change < -margin, "warn": change.isNotNull()}
     return (
         card.withColumns({"change": change_from("prior"), "month_ago_change": change_from("month_ago")})
-        .withColumn("band", first_match({"good": change > margin, "crit": change < -margin, "warn": change.isNotNull()}))
+        .withColumn("band", first_match(bands))
         .drop("in_points")
     )
 

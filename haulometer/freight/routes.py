@@ -49,7 +49,9 @@ def route_totals(orders: DataFrame, routes: DataFrame, report_day: date) -> Data
     return totals.where("placed > 0").withColumn("rank", F.row_number().over(busiest_first))
 
 
-def with_trip_totals(totals: DataFrame, sharing: DataFrame, loading: DataFrame, routes: DataFrame, report_day: date) -> DataFrame:
+def with_trip_totals(
+    totals: DataFrame, sharing: DataFrame, loading: DataFrame, routes: DataFrame, report_day: date
+) -> DataFrame:
     """Add to ``route_totals`` the same days of daily ``orders_per_trip`` and ``truck_utilisation`` rows."""
     daily = stack(
         [
@@ -128,7 +130,9 @@ def corridor_balance(
     )
 
 
-def route_weekly_trend(orders: DataFrame, routes: DataFrame, report_day: date, top: int = 12, weeks: int = 13) -> DataFrame:
+def route_weekly_trend(
+    orders: DataFrame, routes: DataFrame, report_day: date, top: int = 12, weeks: int = 13
+) -> DataFrame:
     """Weekly orders and fulfilment of the routes with most completions in the last seven days.
 
     The last week ends on ``report_day``, and a week without orders shows zeros.

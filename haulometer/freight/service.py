@@ -29,12 +29,14 @@ def allocation_clock(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
 
     def assignment(where: str, sort_time: str) -> Column:
         entry = f"struct({sort_time}, it.registration_number IS NULL, it.registration_number AS plate, it.created_at)"
-        return F.expr(f"array_min(transform(assignments, it -> if({where} AND it.created_at IS NOT NULL, {entry}, NULL)))")
+        usable = f"{where} AND it.created_at IS NOT NULL"
+        return F.expr(f"array_min(transform(assignments, it -> if({usable}, {entry}, NULL)))")
 
     def working_seconds(assigned: str) -> Column:
         start = F.when(F.expr("to_date(booked) = to_date(opens)"), F.col("booked")).otherwise(F.col("opens"))
         return F.when(F.expr(f"{assigned} <= opens"), 0).otherwise(elapsed_seconds(start, assigned))
 
+    slot_day = local_day("pickup_slot_start").cast("timestamp_ntz")
     times = (
         cut.label(orders.where(COMPLETED), "created_at", utc=True)
         .withColumns(
@@ -47,7 +49,7 @@ def allocation_clock(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
             cut.key,
             *named(
                 booked=to_local("created_at"),
-                opens=local_day("pickup_slot_start").cast("timestamp_ntz") + F.expr(f"INTERVAL {DISPATCH_OPENS_HOUR} HOURS"),
+                opens=slot_day + F.expr(f"INTERVAL {DISPATCH_OPENS_HOUR} HOURS"),
                 first_at=to_local("earliest.created_at"),
                 final_at=to_local("if(latest.plate = earliest.plate, earliest.created_at, latest.created_at)"),
             ),

@@ -1,5 +1,6 @@
 WITH booked AS (
-    SELECT *, (created_at + INTERVAL 330 MINUTE)::DATE AS day, date_trunc('month', day)::DATE AS month FROM freight_orders
+    SELECT *, (created_at + INTERVAL 330 MINUTE)::DATE AS day, date_trunc('month', day)::DATE AS month
+    FROM freight_orders
     WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM accounts WHERE is_internal)
 ), picked AS (
     SELECT order_id, month, booked.created_at AS made,
@@ -9,7 +10,8 @@ WITH booked AS (
     FROM booked, unnest(assignments) u(a) WHERE state = 3 AND a.created_at IS NOT NULL GROUP BY 1, 2, 3, 4, day
 ), clocks AS (
     SELECT month, clock,
-           if(clock != 'final' OR latest.registration_number = earliest.registration_number, earliest.created_at, latest.created_at) AS got,
+           if(clock != 'final' OR latest.registration_number = earliest.registration_number, earliest.created_at,
+               latest.created_at) AS got,
            CASE WHEN clock = 'raw' THEN epoch_us(got) - epoch_us(made) WHEN got <= anchor THEN 0
                 ELSE epoch_us(got) - epoch_us(if(same_day, made, anchor)) END / 6e7 AS wait
     FROM picked, unnest(['raw', 'first', 'final']) c(clock)

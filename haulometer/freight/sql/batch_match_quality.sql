@@ -1,11 +1,13 @@
 WITH booked AS (
-    SELECT *, (created_at + INTERVAL 330 MINUTE)::DATE AS day, date_trunc('month', day)::DATE AS month FROM freight_orders
+    SELECT *, (created_at + INTERVAL 330 MINUTE)::DATE AS day, date_trunc('month', day)::DATE AS month
+    FROM freight_orders
     WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM accounts WHERE is_internal)
 ), links AS (
     SELECT DISTINCT ON (order_id) order_id, batch_id, status, created_at AS linked_at, batch_status, jobs
     FROM batch_links ORDER BY updated_at DESC, link_id DESC
 ), suggested AS (
-    SELECT row_number() OVER () AS combo, c.*, list_distinct([trim(m, ' ') FOR m IN string_split(c.order_ids, ',')]) AS members
+    SELECT row_number() OVER () AS combo, c.*,
+           list_distinct([trim(m, ' ') FOR m IN string_split(c.order_ids, ',')]) AS members
     FROM freight_orders, unnest(combos) u(c)
 ), listed AS (
     SELECT *, unnest(members) AS external_id FROM suggested

@@ -1,5 +1,6 @@
 WITH booked AS (
-    SELECT *, (created_at + INTERVAL 330 MINUTE)::DATE AS day, date_trunc('month', day)::DATE AS month FROM freight_orders
+    SELECT *, (created_at + INTERVAL 330 MINUTE)::DATE AS day, date_trunc('month', day)::DATE AS month
+    FROM freight_orders
     WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM accounts WHERE is_internal)
 ), timed AS (
     SELECT *, count(*) OVER (PARTITION BY month) AS placed, list_min([c.created_at FOR c IN cancellations]) AS ended,
@@ -13,6 +14,7 @@ WITH booked AS (
 )
 SELECT month, if(had_driver, 'after_driver', 'before_driver') AS stage, timing,
        least(3, CASE timing WHEN 'before_slot' THEN date_sub('hour', ended, pickup_slot_start)
-                            WHEN 'after_slot' THEN date_sub('hour', pickup_slot_end, ended) ELSE 0 END)::INT AS hours_off,
+                            WHEN 'after_slot' THEN date_sub('hour', pickup_slot_end, ended) ELSE 0 END)::INT
+                                AS hours_off,
        count(*) AS cancelled, 100 * cancelled / max(placed) AS share_pct
 FROM judged GROUP BY 1, 2, 3, 4

@@ -1,5 +1,6 @@
 WITH booked AS (
-    SELECT *, (created_at + INTERVAL 330 MINUTE)::DATE AS day, date_trunc('month', day)::DATE AS month FROM freight_orders
+    SELECT *, (created_at + INTERVAL 330 MINUTE)::DATE AS day, date_trunc('month', day)::DATE AS month
+    FROM freight_orders
     WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM accounts WHERE is_internal)
 ), days AS (
     SELECT day, count(*) AS placed, count(*) FILTER (state = 3) AS completed,
@@ -11,7 +12,8 @@ WITH booked AS (
     UNION ALL SELECT 'mtd', n, n <= 3, make_date(2026, 7 - n, 1) AS d, least(d + 29, last_day(d)) FROM range(7) r(n)
 ), summed AS (
     SELECT metric, period, back, is_short, back > 0 AND count(day) = closes - opens + 1 AS kept,
-           coalesce(sum(CASE metric WHEN 'placed' THEN placed WHEN 'fulfilment' THEN 100 * completed ELSE quoted END), 0) AS top,
+           coalesce(sum(CASE metric WHEN 'placed' THEN placed WHEN 'fulfilment' THEN 100 * completed ELSE quoted END),
+               0) AS top,
            CASE metric WHEN 'placed' THEN 1 WHEN 'fulfilment' THEN sum(placed) ELSE sum(completed) END AS bottom
     FROM windows LEFT JOIN days ON day BETWEEN opens AND closes, unnest(['placed', 'fulfilment', 'aov']) m(metric)
     GROUP BY metric, period, back, is_short, opens, closes

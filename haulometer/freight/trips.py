@@ -131,7 +131,10 @@ def corridor_clubbing(orders: DataFrame, links: DataFrame, routes: DataFrame, cu
     return (
         cut.label(legs, "first_booked", utc=True)
         .groupBy(cut.key, "corridor")
-        .agg(*named(orders="sum(orders)", trips="count(*)", orders_per_trip="avg(orders)", next_day_pct=share("next_day")))
+        .agg(
+            *named(orders="sum(orders)", trips="count(*)", orders_per_trip="avg(orders)"),
+            share("next_day").alias("next_day_pct"),
+        )
     )
 
 

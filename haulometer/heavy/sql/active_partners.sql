@@ -4,4 +4,5 @@ WITH working_days AS (
       AND l.vehicle_mapping IN ('9ft', '10ft', '14ft', '17ft', '19ft')
     GROUP BY partner_id, l.day, l.geo_region_id HAVING sum(l.business_login_hours::DECIMAL(18, 9)) > 0.5
 )
-SELECT date_trunc('month', day)::DATE AS month, count(DISTINCT partner_id) AS active_partners FROM working_days GROUP BY 1
+SELECT date_trunc('month', day)::DATE AS month, count(DISTINCT partner_id) AS active_partners FROM working_days
+GROUP BY 1

@@ -15,7 +15,7 @@ from haulometer.moving.rules import (
     REAL_USER,
 )
 from haulometer.operators.grouping import with_totals
-from haulometer.operators.percentiles import percentiles
+from haulometer.operators.percentiles import histogram, read_percentiles
 from haulometer.operators.periods import MONTHLY, Cut
 
 BUCKET = "if(order_bucket IN ('SPOT', 'SCHEDULED'), order_bucket, NULL)"
@@ -46,7 +46,7 @@ def allocation_quality(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """
     automatic = all_of(_CORE, "allocation_channel IN ('Engine', 'Open Pool')")
     return (
-        _by_bucket(orders, cut)
+        with_totals(_with_bucket(orders, cut), bucket="all")
         .groupBy(cut.key, "bucket")
         .agg(
             *named(
@@ -68,7 +68,7 @@ def allocation_times(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     ``p80_allocation_near`` covers moves booked at most two days ahead.
     """
     keys = [cut.key, "bucket"]
-    moves = _by_bucket(orders, cut)
+    moves = _with_bucket(orders, cut)
     finished_core = all_of(_CORE, COMPLETED)
     values = moves.selectExpr(
         *keys,
@@ -78,27 +78,21 @@ def allocation_times(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
         f"if({finished_core}, pickup_km_deviation, NULL) AS pickup_km",
         f"if({finished_core}, drop_km_deviation, NULL) AS drop_km",
     )
-    spreads = percentiles(
-        values,
-        keys,
-        {
-            "p80_allocation": ("wait", 0.8),
-            "p80_allocation_near": ("near_wait", 0.8),
-            "p75_dry_run": ("dry_run", 0.75),
-            "p80_pickup_deviation": ("pickup_km", 0.8),
-            "p80_drop_deviation": ("drop_km", 0.8),
-        },
-    )
+    wanted = {
+        "p80_allocation": ("wait", 0.8),
+        "p80_allocation_near": ("near_wait", 0.8),
+        "p75_dry_run": ("dry_run", 0.75),
+        "p80_pickup_deviation": ("pickup_km", 0.8),
+        "p80_drop_deviation": ("drop_km", 0.8),
+    }
+    spreads = read_percentiles(with_totals(histogram(values, keys, wanted), bucket="all"), keys, wanted)
     supervised = all_of(COMPLETED, REAL_USER, f"NOT {NANO_NAME}")
-    changes = moves.groupBy(*keys).agg(
-        *named(
-            supervisor_changed_pct=share(SUPERVISOR_CHANGED, supervised, 2),
-            changed_post_trip_pct=share("is_supervisor_changed_post_trip = 1", supervised, 2),
-        )
+    changes = named(
+        supervisor_changed_pct=share(SUPERVISOR_CHANGED, supervised, 2),
+        changed_post_trip_pct=share("is_supervisor_changed_post_trip = 1", supervised, 2),
     )
-    return spreads.join(changes, keys, "right")
+    return spreads.join(with_totals(moves, bucket="all").groupBy(*keys).agg(*changes), keys, "right")
 
 
-def _by_bucket(orders: DataFrame, cut: Cut) -> DataFrame:
-    moves = cut.label(orders.where(INTRA_CITY), "shifting_ts").withColumn("bucket", F.expr(BUCKET))
-    return with_totals(moves, bucket="all")
+def _with_bucket(orders: DataFrame, cut: Cut) -> DataFrame:
+    return cut.label(orders.where(INTRA_CITY), "shifting_ts").withColumn("bucket", F.expr(BUCKET))

@@ -85,5 +85,5 @@ def on_time_by_slot(orders: DataFrame, actions: DataFrame, cut: Cut = DAILY, nea
                 on_time_near=F.count_if(punctual & (F.col("nearest_km") <= near_km)),
             )
         )
-        .withColumns({"on_time_pct": percent("on_time", "orders"), "on_time_near_pct": percent("on_time_near", "orders")})
+        .withColumns({f"{count}_pct": percent(count, "orders") for count in ("on_time", "on_time_near")})
     )

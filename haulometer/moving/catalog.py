@@ -48,7 +48,9 @@ def _on(where: str = "true", /, **columns: str) -> dict[str, Metric]:
     return {name: Metric(column, where) for name, column in columns.items()}
 
 
-def _per(dimension: str, suffixes: Mapping[str, str], names: Mapping[str, str], where: str = "true") -> dict[str, Metric]:
+def _per(
+    dimension: str, suffixes: Mapping[str, str], names: Mapping[str, str], where: str = "true"
+) -> dict[str, Metric]:
     """Metrics for each member of a section's ``dimension``; the member's suffix fills ``{}`` in each name."""
     return {
         name.format(suffix): Metric(column, f"{dimension} = '{member}' AND {where}")

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.functions.expressions import all_of, named
-from haulometer.functions.measures import rounded
 from haulometer.functions.times import minutes_between
 from haulometer.moving.rules import FINISHED_MOVE, in_city
 from haulometer.operators.grouping import with_totals
+from haulometer.operators.percentiles import histogram, read_whole_number_percentiles
 from haulometer.operators.periods import MONTHLY, Cut
 
 TIMED_MOVE = all_of(FINISHED_MOVE, "shifting_started_ts IS NOT NULL", "completed_ts IS NOT NULL")
@@ -36,13 +36,10 @@ def stage_durations(orders: DataFrame, cut: Cut = MONTHLY, city: str | None = No
     Negative durations stay, and a missing milestone removes a move from the stages it bounds only.
     """
     minutes = stage_minutes()
-    wanted = {f"p80_{stage}": (value, 0.8) for stage, value in minutes.items() if stage != "trip"}
-    wanted |= {"p50_trip": (minutes["trip"], 0.5), "p80_trip": (minutes["trip"], 0.8)}
-    return (
-        cut.label(in_city(orders, city).where(FINISHED_MOVE), "shifting_ts")
-        .groupBy(cut.key)
-        .agg(*(rounded(F.percentile(value, fraction), 1).alias(name) for name, (value, fraction) in wanted.items()))
-    )
+    wanted = {f"p80_{stage}": (stage, 0.8) for stage in minutes if stage != "trip"}
+    wanted |= {"p50_trip": ("trip", 0.5), "p80_trip": ("trip", 0.8)}
+    moves = cut.label(in_city(orders, city).where(FINISHED_MOVE), "shifting_ts").withColumns(minutes)
+    return read_whole_number_percentiles(histogram(moves, [cut.key], wanted), [cut.key], wanted, 1)
 
 
 def trip_duration_cube(orders: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH moves AS (
-    SELECT *, is_nano_order = 0 AND is_test_user = 0 AS core, core AND allocation_channel IN ('Engine', 'Open Pool') AS automatic
+    SELECT *, is_nano_order = 0 AND is_test_user = 0 AS core,
+           core AND allocation_channel IN ('Engine', 'Open Pool') AS automatic
     FROM move_orders, unnest(['all', 'SPOT', 'SCHEDULED']) b(bucket)
     WHERE shifting_type = 'intra_city' AND shifting_ts IS NOT NULL AND bucket IN ('all', order_bucket)
 )

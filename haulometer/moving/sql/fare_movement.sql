@@ -17,9 +17,12 @@ SELECT month, count(*) FILTER (booked) AS orders,
              + 1e-9, 2) AS changed_pct,
        round(median(fare_delta::DOUBLE) FILTER (booked AND fare_delta > 0) + 1e-9) AS median_increase,
        round(median(-fare_delta::DOUBLE) FILTER (booked AND fare_delta < 0) + 1e-9) AS median_decrease,
-       round(avg(if(fare_delta != 0, 100, 0)) FILTER (booked AND is_edited_post_start = 1) + 1e-9, 2) AS edited_changed_pct,
-       round(avg(coalesce(total_order_fare, 0)) FILTER (paid AND is_test_user = 0 AND package_name NOT ILIKE 'nano%') + 1e-9)
+       round(avg(if(fare_delta != 0, 100, 0)) FILTER (booked AND is_edited_post_start = 1) + 1e-9, 2)
+           AS edited_changed_pct,
+       round(avg(coalesce(total_order_fare, 0)) FILTER (paid AND is_test_user = 0 AND package_name NOT ILIKE 'nano%')
+           + 1e-9)
            AS aov,
        round(avg(if(len(discount_coupon) > 0, 100, 0))
-             FILTER (paid AND NOT regexp_full_match(package_name, 'Nano Shifting( Medium| Large)?')) + 1e-9, 2) AS coupon_pct
+             FILTER (paid AND NOT regexp_full_match(package_name, 'Nano Shifting( Medium| Large)?')) + 1e-9, 2)
+                 AS coupon_pct
 FROM dated GROUP BY month

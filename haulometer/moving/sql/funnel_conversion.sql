@@ -8,7 +8,8 @@ WITH tagged AS (
     SELECT opp_created_ts AS happened, own_channel, 1 AS is_lead FROM tagged
     WHERE lower(user_flag) = 'normal' AND coalesce(shifting_type, 'intra_city') = 'intra_city'
     UNION ALL
-    SELECT created_ts, coalesce((SELECT arg_max(own_channel, opp_id) FROM tagged t WHERE t.sr_id = o.sr_id), 'mobile'), 0
+    SELECT created_ts, coalesce((SELECT arg_max(own_channel, opp_id) FROM tagged t WHERE t.sr_id = o.sr_id), 'mobile'),
+           0
     FROM move_orders o SEMI JOIN accounts USING (customer_id)
     WHERE lower(user_flag) = 'normal' AND shifting_type = 'intra_city' AND contains(crn, 'MOV')
       AND coalesce(package_name, '') NOT ILIKE 'nano%'

@@ -5,7 +5,8 @@ WITH moves AS (
 SELECT date_trunc('month', shifting_ts)::DATE AS month,
        round(avg(if(isodow(shifting_ts) > 5, 100, 0)) FILTER (vendor_id IS NOT NULL AND crn ILIKE 'mov%') + 1e-9, 2)
            AS weekend_pct,
-       round(100 * count(*) FILTER (done) / nullif(count(vendor_id) FILTER (in_town), 0) + 1e-9, 2) AS completion_score_pct,
+       round(100 * count(*) FILTER (done) / nullif(count(vendor_id) FILTER (in_town), 0) + 1e-9, 2)
+           AS completion_score_pct,
        coalesce(round((avg(CASE classification WHEN 'Promoter' THEN 100 WHEN 'Detractor' THEN -100 ELSE 0 END)
                        FILTER (done AND classification IS NOT NULL))::DECIMAL(20, 10), 2), 0)::DOUBLE AS nps,
        round(avg(if(classification = 'Detractor', 100, 0)) FILTER (done) + 1e-9, 2) AS detractor_pct,

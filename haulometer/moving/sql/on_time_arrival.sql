@@ -14,7 +14,8 @@ WITH starts AS (
 )
 SELECT date_trunc('month', completed_ts)::DATE AS month, count(DISTINCT order_id) AS orders,
        count(DISTINCT order_id) FILTER (late < 1800 AND km < 2) AS on_time,
-       count(DISTINCT order_id) FILTER (event_ts IS NOT NULL AND NOT coalesce(late < 1800 AND km < 2, false)) AS delayed,
+       count(DISTINCT order_id) FILTER (event_ts IS NOT NULL AND NOT coalesce(late < 1800 AND km < 2, false))
+           AS delayed,
        count(*) FILTER (event_ts IS NULL) AS unset,
        count(DISTINCT order_id) FILTER (late >= 3600) AS long_delay,
        round(100 * on_time / orders + 1e-9, 2) AS ota_pct, round(long_delay / orders + 1e-11, 3) AS long_delay_share

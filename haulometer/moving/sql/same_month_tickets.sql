@@ -21,6 +21,7 @@ WITH firsts AS (
 SELECT month, stage, count(DISTINCT order_id) AS orders_base,
        round(count(DISTINCT ticket) / orders_base + 1e-11, 4) AS tpo,
        round(count(DISTINCT ticket) FILTER (raised_by = 'Customer') / orders_base + 1e-11, 4) AS tpo_customer,
-       round(count(DISTINCT ticket) FILTER (raised_by IN ('Vendor-Owner', 'Vendor-Supervisor')) / orders_base + 1e-11, 4)
+       round(count(DISTINCT ticket) FILTER (raised_by IN ('Vendor-Owner', 'Vendor-Supervisor')) / orders_base + 1e-11,
+           4)
            AS tpo_vendor
 FROM staged GROUP BY 1, 2

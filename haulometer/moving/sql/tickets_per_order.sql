@@ -13,7 +13,8 @@ WITH base AS (
                 WHEN status IN ('completed', 'cancelled') THEN status END AS own_stage
     FROM support_tickets
     WHERE contains(crn, 'MOV') AND hs_package NOT ILIKE '%nano%' AND raised_by IS DISTINCT FROM 'Detractor'
-      AND coalesce(shifting_type = 'intra_city', crn IN (SELECT crn FROM move_orders WHERE shifting_type = 'intra_city'))
+      AND coalesce(shifting_type = 'intra_city',
+          crn IN (SELECT crn FROM move_orders WHERE shifting_type = 'intra_city'))
 ), staged AS (
     SELECT *, if(stage IN ('all', own_stage), ticket_number, NULL) AS ticket
     FROM base LEFT JOIN counted USING (month),

@@ -12,7 +12,8 @@ WITH eligible AS (
     SELECT month, issue, count(DISTINCT ticket_number) AS tickets FROM counted
     WHERE raised_by IN ('Vendor-Owner', 'Vendor-Supervisor') GROUP BY 1, 2
 ), shares AS (
-    SELECT *, round(100 * tickets / (SELECT count(DISTINCT ticket_number) FROM counted c WHERE c.month = p.month) + 1e-9, 2) AS pct
+    SELECT *, round(100 * tickets / (SELECT count(DISTINCT ticket_number) FROM counted c WHERE c.month = p.month)
+               + 1e-9, 2) AS pct
     FROM per_issue p
 )
 SELECT month, round(sum(tickets) / moves + 1e-11, 4) AS vendor_tpo,

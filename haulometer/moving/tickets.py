@@ -95,7 +95,7 @@ def vendor_ticket_issues(orders: DataFrame, tickets: DataFrame, cut: Cut = MONTH
     )
     counts = issues.groupBy(cut.key).agg(
         *named(tickets="count(DISTINCT ticket_number)", vendor_tickets="sum(by_vendor)"),
-        *(F.sum(F.when(F.col("issue") == issue, F.col("by_vendor"))).alias(name) for name, issue in VENDOR_ISSUES.items()),
+        *(F.expr(f"sum(if(issue = '{issue}', by_vendor, NULL)) AS {name}") for name, issue in VENDOR_ISSUES.items()),
     )
     return (
         counts.where("vendor_tickets > 0")

@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     labels = passes.pop()
     while passes:
         merged = labels.selectExpr("node AS component", "component AS merged")
-        labels = lookup(passes.pop(), merged, "component").selectExpr("node", "coalesce(merged, component) AS component")
+        labels = lookup(passes.pop(), merged, "component")
+        labels = labels.selectExpr("node", "coalesce(merged, component) AS component")
     return labels
 
 

@@ -7,7 +7,7 @@ fractional times can be as many as the rows, and go through ``percentiles`` here
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulometer.functions.expressions import named
@@ -31,12 +31,12 @@ def percentiles(
 
 
 def histogram(rows: DataFrame, by: Sequence[str], wanted: Wanted) -> DataFrame:
-    """How often (``weight``) each non-null ``value`` occurs per group and input column (``series``).
+    """How often (``weight``) each ``value``, null included, occurs per group and input column (``series``).
 
     Histograms add up, so their rows can be repeated under totals or periods before they are read.
     """
     inputs = list(dict.fromkeys(source for source, _ in wanted.values()))
-    values = rows.unpivot(list(by), inputs, "series", "value").where("value IS NOT NULL")
+    values = rows.unpivot(list(by), inputs, "series", "value")
     return values.groupBy(*by, "series", "value").agg(*named(weight="count(*)"))
 
 
@@ -46,17 +46,21 @@ def read_percentiles(
     """``percentiles`` from a ``histogram``, in which a value may occur on several rows."""
     results = {count_as: F.max("size")} if count_as else {}
     results |= {name: rounded(_interpolate(source, fraction), digits) for name, (source, fraction) in wanted.items()}
-    return _rank_values(counts, [*by, "series"]).groupBy(*by).agg(*named(**results))
+    return _rank_values(counts.where("value IS NOT NULL"), [*by, "series"]).groupBy(*by).agg(*named(**results))
 
 
-def read_whole_number_percentiles(counts: DataFrame, by: Sequence[str], wanted: Wanted) -> DataFrame:
-    """A shorter way to ``read_percentiles`` when the distinct values are few, as whole minutes are."""
-    return counts.groupBy(*by).agg(
-        *(
-            F.expr(f"percentile(if(series = '{source}', value, NULL), {fraction}, weight) AS {name}")
-            for name, (source, fraction) in wanted.items()
-        )
-    )
+def read_whole_number_percentiles(
+    counts: DataFrame, by: Sequence[str], wanted: Wanted, digits: int | None = None
+) -> DataFrame:
+    """A shorter way to ``read_percentiles`` when the distinct values are few, as whole minutes are.
+
+    A group whose values are all null keeps its row.
+    """
+    results = {
+        name: rounded(f"percentile(value, {fraction}, weight) FILTER (WHERE series = '{source}')", digits)
+        for name, (source, fraction) in wanted.items()
+    }
+    return counts.groupBy(*by).agg(*named(**results))
 
 
 def _rank_values(counts: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -65,17 +69,13 @@ def _rank_values(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     Values are sorted inside narrow bins that are spread over the cluster. Only the bins' totals meet in one
     task, to yield an opening row per bin that carries the weight of all earlier bins.
     """
-    binned = counts.select(*series, "value", "weight", F.expr(_BIN).alias("bin"))
-    whole_series = Window.partitionBy(*series)
-    weight = F.sum("weight")
+    binned = counts.selectExpr(*series, "value", "weight", f"{_BIN} AS bin")
+    weight, whole_series = F.sum("weight"), Window.partitionBy(*series)
+    earlier_bins = weight.over(whole_series.orderBy("bin")) - F.col("weight")
     openings = (
         binned.groupBy(*series, "bin")
         .agg(weight.alias("weight"))
-        .select(
-            *series,
-            "bin",
-            *named(weight=weight.over(whole_series.orderBy("bin")) - F.col("weight"), size=weight.over(whole_series)),
-        )
+        .select(*series, "bin", *named(value="NULL", weight=earlier_bins, size=weight.over(whole_series)))
     )
     so_far = (
         Window.partitionBy(*series, "bin")
@@ -87,13 +87,15 @@ def _rank_values(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def _interpolate(source: str, fraction: float) -> Column:
-    """Aggregate: the value at zero-based rank ``fraction`` × (size − 1) in the series of ``source``."""
+def _interpolate(source: str, fraction: float) -> str:
+    """Aggregate: the value at zero-based rank ``fraction`` × (size − 1) in the series of ``source``.
+
+    Ranks are counted in ten-thousandths, so that whole-number arithmetic finds the neighbours exactly.
+    """
     if not 0 <= fraction <= 1 or round(fraction, 4) != fraction:
         raise ValueError(f"a percentile is a fraction from 0 to 1 with at most four decimals, not {fraction}")
-    rank = f"{fraction:.4f}BD * (size - 1)"
-    in_series = f"series = '{source}'"
-    below = F.expr(f"min(if({in_series} AND through > floor({rank}), value, NULL))")
-    above = F.expr(f"min(if({in_series} AND through > ceil({rank}), value, NULL))")
-    part = F.expr(f"CAST(max(if({in_series}, {rank}, NULL)) % 1 AS DECIMAL(4, 4))")
-    return F.when(below == above, below).otherwise(below + (above - below) * part)
+    rank = f"if(series = '{source}', {round(fraction * 10_000)} * (size - 1), NULL)"
+    below = f"min(if(through * 10000 > {rank}, value, NULL))"
+    above = f"min(if((through - 1) * 10000 >= {rank}, value, NULL))"
+    part = f"CAST(max({rank}) % 10000 * 0.0001BD AS DECIMAL(4, 4))"
+    return f"if({below} = {above}, {below}, {below} + ({above} - {below}) * {part})"

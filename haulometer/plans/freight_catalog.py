@@ -23,7 +23,12 @@ from haulometer.sources.tables import Tables
 
 METRIC_TABLE = "freight_metrics"
 ONLINE_BASIS = "excl_offline"
-SHOWN_METRICS = ("total_fulfilment_pct", "avg_orders_per_trip", "business_session_conversion", "m1_business_retention_pct")
+SHOWN_METRICS = (
+    "total_fulfilment_pct",
+    "avg_orders_per_trip",
+    "business_session_conversion",
+    "m1_business_retention_pct",
+)
 
 
 class Metric(NamedTuple):
@@ -79,7 +84,9 @@ _SECTIONS: Mapping[str, Callable[[Tables, Calendar], DataFrame]] = {
 }
 
 
-def publish_freight_metrics(tables: Tables, store: Store, metric: str | None = None, month: date | None = None) -> DataFrame:
+def publish_freight_metrics(
+    tables: Tables, store: Store, metric: str | None = None, month: date | None = None
+) -> DataFrame:
     """Publish (month, basis, metric, numerator, denominator, value) for one metric and month, or for all.
 
     Order metrics come on two bases, without and with offline orders. A partial run is published in a sub-folder
@@ -113,7 +120,11 @@ def publish_freight_metrics(tables: Tables, store: Store, metric: str | None = N
 
 
 def freight_metric_catalog(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, metric: str | None = None, month: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    metric: str | None = None,
+    month: date | None = None,
 ) -> DataFrame:
     """Publish the freight metrics and return the one asked for, or else the four headline rates of online orders."""
     published = publish_freight_metrics(Tables(spark, data_dir), Store(spark, output_dir), metric, month)

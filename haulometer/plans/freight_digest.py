@@ -40,7 +40,8 @@ def publish_freight_digest(tables: Tables, store: Store, report_day: date) -> di
 
     def route_totals() -> DataFrame:
         totals = routes.route_totals(orders, tables.routes, report_day)
-        return routes.with_trip_totals(totals, refreshed["orders_per_trip"], refreshed["utilisation"], tables.routes, report_day)
+        sharing, loading = refreshed["orders_per_trip"], refreshed["utilisation"]
+        return routes.with_trip_totals(totals, sharing, loading, tables.routes, report_day)
 
     with store.part(f"digest/report_day={report_day}").release() as release:
         digest = release.write_all(
@@ -78,7 +79,8 @@ def freight_daily_history(
     spark: SparkSession, data_dir: str, history_dir: str | None = None, report_day: date = REPORT_DATE
 ) -> DataFrame:
     """Refresh all six feeds of the stored daily history through ``report_day``, and return the history."""
-    return history.refresh_history(Tables(spark, data_dir), Store(spark, history_dir), report_day)[history.HISTORY_TABLE]
+    refreshed = history.refresh_history(Tables(spark, data_dir), Store(spark, history_dir), report_day)
+    return refreshed[history.HISTORY_TABLE]
 
 
 def pacing_scorecard(

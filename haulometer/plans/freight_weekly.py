@@ -16,7 +16,9 @@ from haulometer.sources.tables import Tables
 LAST_FULL_WEEK = REPORT_DATE - timedelta(weeks=1)
 
 
-def publish_weekly_report(tables: Tables, store: Store, last_week: date, week_start: int = SUNDAY) -> dict[str, DataFrame]:
+def publish_weekly_report(
+    tables: Tables, store: Store, last_week: date, week_start: int = SUNDAY
+) -> dict[str, DataFrame]:
     """Publish all weeks up to the one that holds ``last_week``, and return the tables.
 
     ``open_orders`` comes first and tells readers what the rates leave out; its red flags never stop the report.

@@ -41,7 +41,11 @@ def escalation_feed_ingest(
 
 
 def snapshot_import(
-    spark: SparkSession, snapshot_dir: str, fields: Sequence[str], output_dir: str | None = None, file_pattern: str = "*"
+    spark: SparkSession,
+    snapshot_dir: str,
+    fields: Sequence[str],
+    output_dir: str | None = None,
+    file_pattern: str = "*",
 ) -> DataFrame:
     """Publish the packed digest snapshots under a folder as one long table, ``snapshots``, and return it."""
     with Store(spark, output_dir).release() as release:

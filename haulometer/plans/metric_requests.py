@@ -26,6 +26,15 @@ from haulometer.sources.workspace import stage
 
 ANSWER_LOG = "answer_log"
 
+_ASKED = pa.schema(
+    {
+        "request_no": pa.int32(),
+        **dict.fromkeys(["metric", "month", "week_start", "day", "city", "trend", "status", "reason"], pa.string()),
+        "period_start": pa.date32(),
+        "period": pa.string(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class Request:
@@ -79,17 +88,17 @@ def answer_requests(tables: Tables, requests: Sequence[Request], today: date, st
 
     ``request_no`` is the request's place in ``requests``. With a ``store``, the answers are added to its log.
     """
-    rows = []
+    asked = []
     passes: dict[tuple[str, str | None], dict[str, DateRange]] = defaultdict(dict)
     for number, request in enumerate(requests):
         decision = decide(request, today)
-        asked = {"request_no": number, **asdict(request), "status": decision.status, "reason": decision.reason}
+        row = {"request_no": number, **asdict(request), "status": decision.status, "reason": decision.reason}
         if not decision.periods:
-            rows.append(asked)
+            asked.append(row)
         for label, days in decision.periods.items():
             period = f"{days.first}..{days.last} in {decision.city!r}"
             passes[SECTION_OF_METRIC[request.metric], decision.city][period] = days
-            rows.append({**asked, "period_start": label, "period": period})
+            asked.append({**row, "period_start": label, "period": period})
 
     metrics = {request.metric for request in requests}
     values = [empty_table(tables.spark, "period STRING, metric STRING, value DOUBLE")]
@@ -97,10 +106,12 @@ def answer_requests(tables: Tables, requests: Sequence[Request], today: date, st
         section, options = SECTIONS[name], {"city": city} if city else {}
         values.append(section.values(tables, Periods(ranges), sorted(metrics & section.metrics.keys()), **options))
 
-    text_columns = (*Request.__dataclass_fields__, "status", "reason")
-    schema = pa.schema({"request_no": pa.int32(), **dict.fromkeys(text_columns, pa.string()), "period_start": pa.date32()})
-    asked = tables.spark.createDataFrame(pa.Table.from_pylist(rows, schema.append(pa.field("period", pa.string()))))
-    answers = asked.join(stack(values), ["period", "metric"], "left").select(*schema.names, "value")
+    answers = (
+        tables.spark.createDataFrame(pa.Table.from_pylist(asked, _ASKED))
+        .join(stack(values), ["period", "metric"], "left")
+        .select(*_ASKED.names, "value")
+        .drop("period")
+    )
     if store:
         answers = stage(answers, "answers")
         store.append_log(ANSWER_LOG, answers.withColumn("answered_at", F.current_timestamp()))

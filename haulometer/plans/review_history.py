@@ -44,7 +44,8 @@ def refresh_review(tables: Tables, store: Store, open_month: date, run: int = 1,
     stored = store.read(HISTORY_TABLE)
     with store.part("staging").release() as staging:
         fresh = staging.write("review", _review(tables, staging, open_month))
-        alerts = staging.write("alerts", metric_drift(fresh, fresh.limit(0) if stored is None else recent_months(stored)))
+        baseline = fresh.limit(0) if stored is None else recent_months(stored)
+        alerts = staging.write("alerts", metric_drift(fresh, baseline))
 
     # At most one alert per metric column.
     alerted = sorted(row.metric for row in alerts.select("metric").collect())
@@ -126,8 +127,8 @@ def _review(tables: Tables, staging: Release, open_month: date) -> DataFrame:
 
     sections = staging.write_all({"funnel": funnel, "tickets": tickets, "service": service, "edits": edits})
     cells = stack([label_grid(tables.spark, month=months), *sections.values()])
-    review = cells.groupBy("month").agg(*(F.expr(f"max({name}) AS {name}") for name in cells.columns if name != "month"))
-    return review.fillna(0, ["leads", "orders"])
+    measures = (F.expr(f"max({name}) AS {name}") for name in cells.columns if name != "month")
+    return cells.groupBy("month").agg(*measures).fillna(0, ["leads", "orders"])
 
 
 def _spread(section: DataFrame, dimension: str, members: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:

@@ -10,4 +10,5 @@ WITH lines AS (
                if(slashed, try_strptime(cells[3], '%m/%d/%Y'), NULL))::DATE AS received_on
     FROM sheet_rows WHERE sheet IN ('social_escalations', 'office_escalations')
 )
-SELECT * EXCLUDE (slashed), if(crn IS NULL, 'bad_reference', if(received_on IS NULL, 'bad_date', 'ok')) AS status FROM lines
+SELECT * EXCLUDE (slashed), if(crn IS NULL, 'bad_reference', if(received_on IS NULL, 'bad_date', 'ok')) AS status
+FROM lines

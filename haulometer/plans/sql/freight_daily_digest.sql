@@ -1,8 +1,10 @@
 WITH booked AS (
-    SELECT *, (created_at + INTERVAL 330 MINUTE)::DATE AS day, date_trunc('month', day)::DATE AS month FROM freight_orders
+    SELECT *, (created_at + INTERVAL 330 MINUTE)::DATE AS day, date_trunc('month', day)::DATE AS month
+    FROM freight_orders
     WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM accounts WHERE is_internal)
 ), days AS (
-    SELECT day, count(*) AS placed, count(*) FILTER (state = 3) AS completed, round(sum(estimated_fare) FILTER (state = 3) / 100) AS quoted
+    SELECT day, count(*) AS placed, count(*) FILTER (state = 3) AS completed,
+           round(sum(estimated_fare) FILTER (state = 3) / 100) AS quoted
     FROM booked GROUP BY 1
     UNION ALL BY NAME
     SELECT (updated_at + INTERVAL 330 MINUTE)::DATE AS day, count(*) AS fares, round(sum(f.total_fare) / 100) AS net
@@ -16,7 +18,8 @@ WITH booked AS (
            CASE metric WHEN 'orders' THEN coalesce(sum(fares), 0) WHEN 'net' THEN coalesce(sum(net), 0)
                        WHEN 'fulfilment' THEN 100 * sum(completed) / sum(placed)
                        ELSE coalesce(sum(quoted), 0) / nullif(sum(completed), 0) END AS v
-    FROM windows LEFT JOIN days ON day BETWEEN opens AND closes, unnest(['orders', 'net', 'fulfilment', 'aov']) m(metric)
+    FROM windows LEFT JOIN days ON day BETWEEN opens AND closes,
+         unnest(['orders', 'net', 'fulfilment', 'aov']) m(metric)
     GROUP BY 1, 2, 3
 ), compared AS (
     SELECT metric, period, max(v) FILTER (is_now) AS value, max(v) FILTER (NOT is_now) AS prior,

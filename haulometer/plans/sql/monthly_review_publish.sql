@@ -11,7 +11,8 @@ WITH moves AS (
     SELECT due, 'completion_score_pct', round(100 * count(*) FILTER (done) / nullif(count(vendor_id), 0) + 1e-9, 2)
     FROM moves WHERE full_service GROUP BY 1
     UNION ALL
-    SELECT due, 'p80_trip_duration', round(quantile_cont(date_diff('minute', shifting_started_ts, completed_ts), 0.8), 1)
+    SELECT due, 'p80_trip_duration',
+           round(quantile_cont(date_diff('minute', shifting_started_ts, completed_ts), 0.8), 1)
     FROM moves WHERE full_service AND done GROUP BY 1
     UNION ALL
     SELECT date_trunc('month', updated_ts)::DATE, 'aov', round(avg(coalesce(total_order_fare, 0)) + 1e-9)

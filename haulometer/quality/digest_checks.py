@@ -123,7 +123,8 @@ def check_scorecard(
     recomputed = recompute_from_daily_sums(tables, report_date, metrics).where(F.col("segment").isin(*segments))
     findings = stage(reconcile(card, recomputed), "reconciliation")
     mismatches = count_failures(findings)
-    log.log(logging.WARNING if mismatches else logging.INFO, "%d scorecard cells differ from the daily sums", mismatches)
+    level = logging.WARNING if mismatches else logging.INFO
+    log.log(level, "%d scorecard cells differ from the daily sums", mismatches)
     return findings
 
 
@@ -145,5 +146,6 @@ def segment_gaps(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 def segment_consistency(orders: DataFrame) -> DataFrame:
     """The ``segment_gaps`` of completed moves by week. Moves without a package name show up as a gap."""
     moves = Calendar("week").label(orders.where(all_of(rules.INTRA_CITY, rules.COMPLETED)), "completed_ts")
-    counts = moves.groupBy("week", *named(city=CITY.member, segment=SEGMENT_BY_PREFIX.member)).agg(*named(orders="count(*)"))
+    members = named(city=CITY.member, segment=SEGMENT_BY_PREFIX.member)
+    counts = moves.groupBy("week", *members).agg(*named(orders="count(*)"))
     return segment_gaps(with_totals(counts, city=NETWORK, segment="all"), ["week"])

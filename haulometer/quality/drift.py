@@ -20,8 +20,7 @@ DURATION_METRICS = ("p50_trip", "p80_trip")
 def recent_months(history: DataFrame, count: int = 6) -> DataFrame:
     """The rows of the last ``count`` months. A ``month`` kept as text is parsed, and dropped if it does not parse."""
     dated = history.withColumn("month", F.col("month").try_cast("date")).where("month IS NOT NULL")
-    latest = dated.select("month").distinct().orderBy(F.desc("month")).limit(count)
-    return dated.join(latest, "month", "left_semi")
+    return dated.join(_latest_months(dated, count), "month", "left_semi")
 
 
 def metric_drift(
@@ -34,7 +33,7 @@ def metric_drift(
     """
     keys = ["month", *by]
     metrics = [name for name in fresh.columns if name in history.columns and name not in (*keys, *BASE_COUNTS)]
-    checked_month = fresh.select("month").distinct().orderBy(F.desc("month")).limit(2).agg(F.min("month").alias("month"))
+    checked_month = _latest_months(fresh, 2).agg(F.min("month").alias("month"))
     stored = to_long(history, keys, metrics).withColumnRenamed("value", "prev_stored")
     drift = F.when(F.expr("prev_stored = 0 AND new_value != 0"), float("inf")).otherwise(
         percent_change("new_value", "prev_stored")
@@ -48,7 +47,7 @@ def metric_drift(
 
 
 def read_duration_baseline(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV of month, p50_trip and p80_trip. Its header is checked, in any case and with or without a byte-order mark."""
+    """A CSV of month, p50_trip and p80_trip. The header is checked, ignoring case and a byte-order mark."""
     schema = ", ".join(["month DATE", *(f"{metric} DOUBLE" for metric in DURATION_METRICS)])
     return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
 
@@ -70,3 +69,7 @@ def reconcile_durations(current: DataFrame, baseline: DataFrame, threshold_pct:
         .withColumn("status", first_match(statuses, "drift"))
         .selectExpr("month", "metric", "baseline", "value", "drift_pct", "status", "sane IS TRUE AS sane")
     )
+
+
+def _latest_months(rows: DataFrame, count: int) -> DataFrame:
+    return rows.select("month").distinct().orderBy(F.desc("month")).limit(count)

@@ -77,12 +77,11 @@ def join_health(left: DataFrame, left_key: str, right: DataFrame, right_key: str
 
 def link_health(tables: Tables) -> DataFrame:
     """The ``join_health`` of each of the ``LINKS``."""
-    return stack(
-        [
-            join_health(getattr(tables, left), left_key, getattr(tables, right), right_key).select(F.lit(link).alias("link"), "*")
-            for link, (left, left_key, right, right_key) in LINKS.items()
-        ]
-    )
+    findings = {
+        link: join_health(getattr(tables, left), left_key, getattr(tables, right), right_key)
+        for link, (left, left_key, right, right_key) in LINKS.items()
+    }
+    return stack([finding.select(F.lit(link).alias("link"), "*") for link, finding in findings.items()])
 
 
 def stale_open_orders(orders: DataFrame, routes: DataFrame, report_end: date) -> DataFrame:

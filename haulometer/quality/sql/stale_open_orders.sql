@@ -1,6 +1,7 @@
 WITH waiting AS (
     SELECT route_id, (created_at + INTERVAL 330 MINUTE)::DATE AS day FROM freight_orders
-    WHERE state IN (1, 2) AND customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM accounts WHERE is_internal)
+    WHERE state IN (1, 2) AND customer_id IS NOT NULL
+      AND customer_id NOT IN (SELECT customer_id FROM accounts WHERE is_internal)
 )
 SELECT coalesce(pickup_city, 'Unknown') AS city,
        CASE WHEN day > '2026-07-30' THEN 'beyond' WHEN day = '2026-07-30' THEN 'expected'

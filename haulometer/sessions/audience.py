@@ -16,13 +16,15 @@ from haulometer.operators.reshape import to_rows
 # 2^14 hashes per sketch: at most 128 KiB, for a standard error of 0.8%.
 SKETCH_SIZE_LOG2 = 14
 
-_COUNTED = {"customers": "customer_id", "sessions": "app_session_id"}
+# Sketches ignore empty text, so session ids get a prefix.
+_COUNTED = {"customers": "customer_id", "sessions": "'#' || app_session_id"}
 
 
 def daily_summaries(events: DataFrame) -> DataFrame:
     """One row of bounded size per local day: its number of events and a sketch of its customers and sessions."""
-    sketches = (F.theta_sketch_agg(source, SKETCH_SIZE_LOG2).alias(name) for name, source in _COUNTED.items())
-    return DAILY.label(events, "event_timestamp", utc=True).groupBy("day").agg(F.count("*").alias("event_rows"), *sketches)
+    sketches = (F.theta_sketch_agg(F.expr(source), SKETCH_SIZE_LOG2).alias(name) for name, source in _COUNTED.items())
+    dated = DAILY.label(events, "event_timestamp", utc=True)
+    return dated.groupBy("day").agg(F.count("*").alias("event_rows"), *sketches)
 
 
 def active_users(summaries: DataFrame, week_start: int = MONDAY) -> DataFrame:

@@ -28,11 +28,12 @@ def with_attributes(events: DataFrame) -> DataFrame:
 
 def freight_position() -> Column:
     """The zero-based place of the freight option in ``vehicle_ids_seq``; null when it is not listed."""
-    return F.least(*(F.expr(f"nullif(array_position(vehicle_ids_seq, {option}L), 0) - 1") for option in FREIGHT_OPTION_IDS))
+    places = (f"nullif(array_position(vehicle_ids_seq, {option}L), 0)" for option in FREIGHT_OPTION_IDS)
+    return F.expr(f"least({', '.join(places)}) - 1")
 
 
 def may_name_freight() -> Column:
-    """A cheap test on the raw JSON that spares most events from being parsed."""
+    """A cheap test on the raw JSON; the events that fail it need not be parsed."""
     return F.expr(" OR ".join(f"contains(variable_attr, '{option}')" for option in FREIGHT_OPTION_IDS))
 
 

@@ -1,8 +1,11 @@
 WITH taps AS (
-    SELECT *, date_trunc('month', event_timestamp + INTERVAL 330 MINUTE)::DATE AS month, try_cast(variable_attr AS JSON) AS attributes,
-           if(event_name = 'vehicles_loaded', try_cast(json_extract(attributes, 'vehicle_ids_seq') AS BIGINT[]), NULL) AS shown
+    SELECT *, date_trunc('month', event_timestamp + INTERVAL 330 MINUTE)::DATE AS month,
+           try_cast(variable_attr AS JSON) AS attributes,
+           if(event_name = 'vehicles_loaded', try_cast(json_extract(attributes, 'vehicle_ids_seq') AS BIGINT[]), NULL)
+               AS shown
     FROM app_events
-    WHERE app_session_id IS NOT NULL AND customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM accounts WHERE is_internal)
+    WHERE app_session_id IS NOT NULL AND customer_id IS NOT NULL
+      AND customer_id NOT IN (SELECT customer_id FROM accounts WHERE is_internal)
 ), judged AS (
     SELECT *, least(list_position(shown, -1), list_position(shown, 1159)) - 1 AS place,
            (attributes ->> 'vehicle_id') IN ('-1', '1159') AS on_freight,

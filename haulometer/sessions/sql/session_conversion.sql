@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT date_trunc('month', event_timestamp + INTERVAL 330 MINUTE)::DATE AS month, bool_or(event_name = 'order_placed') AS bought
+    SELECT date_trunc('month', event_timestamp + INTERVAL 330 MINUTE)::DATE AS month,
+           bool_or(event_name = 'order_placed') AS bought
     FROM app_events JOIN accounts USING (customer_id) WHERE frequency IN (1, 2, 3, 4) AND NOT is_internal
     GROUP BY month, app_session_id
 )

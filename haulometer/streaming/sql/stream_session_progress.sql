@@ -1,4 +1,5 @@
-SELECT app_session_id, count(DISTINCT event_id) AS events, min(event_timestamp) AS started_at, max(event_timestamp) AS ended_at,
+SELECT app_session_id, count(DISTINCT event_id) AS events, min(event_timestamp) AS started_at,
+       max(event_timestamp) AS ended_at,
        bool_or(event_name = 'vehicles_loaded') AS viewed, bool_or(event_name = 'quote_viewed') AS quoted,
        bool_or(event_name = 'booknow_clicked') AS clicked, bool_or(event_name = 'order_placed') AS ordered
 FROM app_events WHERE app_session_id IS NOT NULL GROUP BY 1

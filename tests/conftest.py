@@ -10,6 +10,21 @@ from tests.rough_data import roughen
 from tests.support import write_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        action="append",
+        metavar="FOLDER",
+        help="compare with SQL on this folder under TEST_DATA_DIR, such as sf0.1, instead of on the damaged sample",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "compared_dir" in metafunc.fixturenames:
+        folders = metafunc.config.getoption("--tables", None) or ["rough"]
+        metafunc.parametrize("compared_dir", folders, indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving, so that any result that depends on the session's zone comes out wrong.
@@ -42,6 +57,11 @@ def rough_dir(sample_dir, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture
+def compared_dir(request, data_root) -> str:
+    return request.getfixturevalue("rough_dir") if request.param == "rough" else str(data_root / request.param)
+
+
 @pytest.fixture
 def make_tables(spark, tmp_path_factory):
     """Write the given rows as a data folder, in which all other tables are empty."""

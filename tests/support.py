@@ -1,16 +1,18 @@
 """Building small input tables, and comparing results with their SQL statements in DuckDB."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,6 +65,25 @@ def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyConnection:
     return database.execute(sql)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan in full; after an action on the frame, the one that adaptive execution ended with."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or the named columns of them, in a fixed order."""
     return in_order(tuple(row) for row in frame.select(*(columns or frame.columns)).collect())
@@ -87,7 +108,7 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected), f"surplus or missing: {(actual[len(expected) :] + expected[len(actual) :])[:3]}"
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 def _same_value(got, wanted) -> bool:
