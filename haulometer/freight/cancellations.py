@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from haulometer.freight.demand import shipment_cell
 from haulometer.freight.rules import CANCELLED, COMPLETED, cancelled_at, cancelled_quickly, driver_found
 from haulometer.functions.expressions import first_match, named
-from haulometer.functions.measures import count_where, percent
+from haulometer.functions.measures import count_where, percent, total
 from haulometer.functions.times import elapsed_seconds, local_day, seconds_between
-from haulometer.operators.percentiles import percentiles
+from haulometer.operators.percentiles import histogram, read_percentiles
 from haulometer.operators.periods import MONTHLY, Cut
 from haulometer.operators.reshape import to_rows
 from haulometer.operators.sequences import with_next
@@ -17,6 +17,14 @@ from haulometer.operators.sequences import with_next
 LATENCY_HOURS = {"1h": 1, "6h": 6, "24h": 24, "48h": 48, "7d": 168}
 MOST_HOURS_OFF = 3
 
+# Bands of the minutes (``value``) from booking to cancellation.
+LIFE_BANDS = {
+    "upto_5": "value <= 5",
+    "upto_15": "value > 5 AND value <= 15",
+    "upto_30": "value > 15 AND value <= 30",
+    "over_30": "value > 30",
+}
+
 
 def cancellation_stage(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Cancellations by whether a driver had been found and by whole hours before or after the pickup slot.
@@ -68,18 +76,14 @@ def cancellation_profile(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     keys = [cut.key, "dimension", "member"]
     listed = to_rows(cancelled, [cut.key, "minutes"], "dimension", dimensions)
     listed = listed.withColumn("member", F.explode("members"))
-    bands = {
-        "upto_5": "minutes <= 5",
-        "upto_15": "minutes > 5 AND minutes <= 15",
-        "upto_30": "minutes > 15 AND minutes <= 30",
-        "over_30": "minutes > 30",
-    }
-    counts = listed.groupBy(*keys).agg(
-        *named(orders="count(*)", mean_minutes="avg(minutes)"),
-        *(count_where(test).alias(band) for band, test in bands.items()),
-    )
     wanted = {"p50_minutes": ("minutes", 0.5), "p90_minutes": ("minutes", 0.9)}
-    return counts.join(percentiles(listed, keys, wanted), keys).select(*keys, "orders", "mean_minutes", *wanted, *bands)
+    lives = histogram(listed, keys, wanted).where("value IS NOT NULL")
+    counts = lives.groupBy(*keys).agg(
+        *named(orders="sum(weight)", mean_minutes="sum(value * weight) / sum(weight)"),
+        *(total("weight", test).alias(band) for band, test in LIFE_BANDS.items()),
+    )
+    profile = counts.join(read_percentiles(lives, keys, wanted), keys)
+    return profile.select(*keys, "orders", "mean_minutes", *wanted, *LIFE_BANDS)
 
 
 def rebooking_after_cancel(orders: DataFrame) -> DataFrame:

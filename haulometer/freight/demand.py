@@ -48,12 +48,14 @@ def daily_revenue(orders: DataFrame, cut: Cut = DAILY) -> DataFrame:
     )
 
 
-def chain_steps(orders: DataFrame) -> DataFrame:
+def chain_steps(orders: DataFrame, keep_unrecorded: bool = False) -> DataFrame:
     """The orders that take part in demand chains, cut down to what chaining needs.
 
-    A cancelled order takes part only if it is recorded as having lived for over a minute.
+    A cancelled order takes part if it lived for over a minute. Without a cancellation record that is unknown,
+    and ``keep_unrecorded`` decides.
     """
-    return orders.where(~F.expr(CANCELLED) | (seconds_to_cancel() > QUICK_SECONDS)).select(
+    lived = F.coalesce(seconds_to_cancel() > QUICK_SECONDS, F.lit(keep_unrecorded))
+    return orders.where(~F.expr(CANCELLED) | lived).select(
         "customer_id",
         *CHAIN_ORDER,
         *named(
@@ -90,11 +92,11 @@ def demand_chains(steps: DataFrame) -> DataFrame:
     )
 
 
-def unique_demand(orders: DataFrame, cut: Cut = DAILY) -> DataFrame:
+def unique_demand(orders: DataFrame, cut: Cut = DAILY, keep_unrecorded: bool = False) -> DataFrame:
     """Demand chains by the day they start, and how many of them ended in a delivery."""
     # Whether an order starts a chain depends on nothing earlier than the day before it.
     context = DateRange(cut.span.first and cut.span.first - ONE_DAY)
-    chains = demand_chains(chain_steps(orders.where(context.holds("created_at", utc=True))))
+    chains = demand_chains(chain_steps(orders.where(context.holds("created_at", utc=True)), keep_unrecorded))
     return (
         cut.label(chains, "day")
         .groupBy(cut.key)
@@ -115,10 +117,12 @@ def clustered_demand(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     ``as_written_pct`` divides completed orders by clusters and can pass 100; ``corrected_pct`` compares like
     with like.
     """
+    # One composite key, or Spark would keep a partitioning by customer alone that an earlier join left behind.
+    cluster = F.struct("customer_id", clock_number("created_at", "hour"), "cell")
     clusters = (
         orders.withColumn("cell", shipment_cell())
         .where("cell IS NOT NULL")
-        .groupBy("customer_id", clock_number("created_at", "hour").alias("hour"), "cell")
+        .groupBy(cluster.alias("cluster"))
         .agg(*named(first_at="min(created_at)", orders="count(*)", completed=count_where(COMPLETED)))
     )
     counts = named(

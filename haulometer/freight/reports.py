@@ -26,9 +26,14 @@ def daily_revenue(spark: SparkSession, data_dir: str, cut: Cut = DAILY) -> DataF
     return demand.daily_revenue(customer_orders(Tables(spark, data_dir)), cut)
 
 
-def unique_demand_chains(spark: SparkSession, data_dir: str, cut: Cut = DAILY) -> DataFrame:
-    """Demand and fulfilment with all tries at sending one shipment counted once."""
-    return demand.unique_demand(customer_orders(Tables(spark, data_dir)), cut)
+def unique_demand_chains(
+    spark: SparkSession, data_dir: str, cut: Cut = DAILY, keep_unrecorded: bool = False
+) -> DataFrame:
+    """Demand and fulfilment with all tries at sending one shipment counted once.
+
+    ``keep_unrecorded`` also counts cancelled orders that have no cancellation record.
+    """
+    return demand.unique_demand(customer_orders(Tables(spark, data_dir)), cut, keep_unrecorded)
 
 
 def clustered_demand(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:

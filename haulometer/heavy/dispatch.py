@@ -33,16 +33,16 @@ def active_partners(partners: DataFrame, cut: Cut = MONTHLY, least_hours: float
 
 def unserved_demand(requests: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Closed requests without a driver: ``stock_outs`` had nobody to ask, ``missed`` ones were offered in vain."""
-    unserved, rounds = f"NOT {ALLOCATED}", "dispatch.num_batches_created"
+    unserved, searches = f"NOT {ALLOCATED}", "dispatch.num_batches_created"
     return (
         cut.label(requests.where(CLOSED), "order_time")
         .groupBy(cut.key, first_match(BOOKING_TYPES, "spot").alias("booking_type"))
         .agg(
             *named(
                 demand="count(*)",
-                stock_outs=count_where(unserved, f"{rounds} = 0"),
-                missed=count_where(unserved, f"{rounds} > 0"),
-                unknown=count_where(unserved, f"({rounds} >= 0) IS NOT TRUE"),
+                stock_outs=count_where(unserved, f"{searches} = 0"),
+                missed=count_where(unserved, f"{searches} > 0"),
+                unknown=count_where(unserved, f"({searches} >= 0) IS NOT TRUE"),
             )
         )
         .withColumns({"stock_out_pct": percent("stock_outs", "demand"), "missed_pct": percent("missed", "demand")})

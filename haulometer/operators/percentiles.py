@@ -31,12 +31,12 @@ def percentiles(
 
 
 def histogram(rows: DataFrame, by: Sequence[str], wanted: Wanted) -> DataFrame:
-    """How often (``weight``) each ``value``, null included, occurs per group and input column (``series``).
+    """How often (``weight``) each ``value``, null included, occurs per group and input column (numbered ``series``).
 
     Histograms add up, so their rows can be repeated under totals or periods before they are read.
     """
-    inputs = list(dict.fromkeys(source for source, _ in wanted.values()))
-    values = rows.unpivot(list(by), inputs, "series", "value")
+    # Not ``unpivot``: its plan keeps Spark from reusing this shuffle, which ``read_percentiles`` reads twice.
+    values = rows.selectExpr(*by, f"posexplode(array({', '.join(_inputs(wanted))})) AS (series, value)")
     return values.groupBy(*by, "series", "value").agg(*named(weight="count(*)"))
 
 
@@ -45,7 +45,8 @@ def read_percentiles(
 ) -> DataFrame:
     """``percentiles`` from a ``histogram``, in which a value may occur on several rows."""
     results = {count_as: F.max("size")} if count_as else {}
-    results |= {name: rounded(_interpolate(source, fraction), digits) for name, (source, fraction) in wanted.items()}
+    for name, (source, fraction) in wanted.items():
+        results[name] = rounded(_interpolate(_inputs(wanted).index(source), fraction), digits)
     return _rank_values(counts.where("value IS NOT NULL"), [*by, "series"]).groupBy(*by).agg(*named(**results))
 
 
@@ -56,13 +57,18 @@ def read_whole_number_percentiles(
 
     A group whose values are all null keeps its row.
     """
+    inputs = _inputs(wanted)
     results = {
-        name: rounded(f"percentile(value, {fraction}, weight) FILTER (WHERE series = '{source}')", digits)
+        name: rounded(f"percentile(value, {fraction}, weight) FILTER (WHERE series = {inputs.index(source)})", digits)
         for name, (source, fraction) in wanted.items()
     }
     return counts.groupBy(*by).agg(*named(**results))
 
 
+def _inputs(wanted: Wanted) -> list[str]:
+    return list(dict.fromkeys(source for source, _ in wanted.values()))
+
+
 def _rank_values(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     """Add ``through``, the weight of all values up to and including this row, and the series' ``size``.
 
@@ -87,14 +93,14 @@ def _rank_values(counts: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def _interpolate(source: str, fraction: float) -> str:
-    """Aggregate: the value at zero-based rank ``fraction`` × (size − 1) in the series of ``source``.
+def _interpolate(series: int, fraction: float) -> str:
+    """Aggregate: the value at zero-based rank ``fraction`` × (size − 1) in one series.
 
     Ranks are counted in ten-thousandths, so that whole-number arithmetic finds the neighbours exactly.
     """
     if not 0 <= fraction <= 1 or round(fraction, 4) != fraction:
         raise ValueError(f"a percentile is a fraction from 0 to 1 with at most four decimals, not {fraction}")
-    rank = f"if(series = '{source}', {round(fraction * 10_000)} * (size - 1), NULL)"
+    rank = f"if(series = {series}, {round(fraction * 10_000)} * (size - 1), NULL)"
     below = f"min(if(through * 10000 > {rank}, value, NULL))"
     above = f"min(if((through - 1) * 10000 >= {rank}, value, NULL))"
     part = f"CAST(max({rank}) % 10000 * 0.0001BD AS DECIMAL(4, 4))"

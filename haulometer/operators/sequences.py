@@ -42,30 +42,38 @@ def fold_chains(
     structs ``previous`` and ``head``, which hold the ``order`` and ``values`` columns; null means no.
     A chain has its key, its first row as ``head``, its last as ``tail``, and the totals of ``sums``.
     """
-    row = F.struct(*order, *values)
-    pieces = rows.select(*key, order[0], *named(head=row, tail=row, **sums))
-    in_hour = Window.partitionBy(*key, "_hour").orderBy(*(f"head.{name}" for name in order))
-    pieces = _split_by_hour(pieces, key, order[0]).withColumns(
-        {
-            "_opens": F.isnull(F.lag("_hour").over(in_hour)),
-            "_closes": F.isnull(F.lead("_hour").over(in_hour)),
-        }
-    )
-
-    def merge(parts: DataFrame, joins_previous: Column) -> DataFrame:
-        so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timeline = Window.partitionBy(*key, "_hour").orderBy(*order)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def merge(pieces: DataFrame, joins_previous: Column) -> DataFrame:
+        """Carry each chain's start down to its last piece, and keep that piece only."""
+        running = {f"_through_{name}": F.sum(name).over(so_far) for name in sums}
+        before = {name: f"_through_{name} - {name}" for name in sums}
+        start = F.when(joins_previous, None).otherwise(F.struct("head", *named(opens="previous IS NULL", **before)))
         return (
-            parts.withColumn("previous", F.lag("tail").over(in_hour))
-            .withColumn("_chain", F.sum(F.when(joins_previous, 0).otherwise(1)).over(so_far))
-            .groupBy(*key, "_hour", "_chain")
-            .agg(
-                *named(head="min(head)", tail="max(tail)", _opens="bool_or(_opens)", _closes="bool_or(_closes)"),
-                *(F.sum(name).alias(name) for name in sums),
+            pieces.withColumns({"previous": F.lag("tail").over(timeline), **running})
+            .withColumn("_start", start)
+            .withColumns(
+                {
+                    "_chain": F.last("_start", ignorenulls=True).over(so_far),
+                    "_goes_on": F.lead(F.isnull("_start")).over(timeline),
+                }
+            )
+            .where("_goes_on IS NOT TRUE")
+            .selectExpr(
+                *key,
+                *order,
+                "_chain.head",
+                "tail",
+                *(f"_through_{name} - _chain.{name} AS {name}" for name in sums),
+                "_chain.opens AS _opens_hour",
+                "if(_chain.opens OR _goes_on IS NULL, NULL, _hour) AS _hour",
             )
         )
 
-    hourly = merge(pieces, continues).withColumn("_hour", F.expr("if(_opens OR _closes, NULL, _hour)"))
-    return merge(hourly, F.col("_opens") & continues).select(*key, "head", "tail", *sums)
+    row = F.struct(*order, *values)
+    singles = _split_by_hour(rows, key, order[0]).select(*key, *order, "_hour", *named(head=row, tail=row, **sums))
+    return merge(merge(singles, continues), F.col("_opens_hour") & continues).select(*key, "head", "tail", *sums)
 
 
 def _split_by_hour(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.functions.times import GRAINS, period_start
-from haulometer.operators.periods import DAILY
+from haulometer.operators.periods import ALL_TIME, Calendar, DateRange
 from haulometer.operators.reshape import to_rows
 
+SUMMARY_TABLE = "daily_summaries"
+
 # 2^14 hashes per sketch: at most 128 KiB, for a standard error of 0.8%.
 SKETCH_SIZE_LOG2 = 14
 
@@ -20,10 +22,10 @@ SKETCH_SIZE_LOG2 = 14
 _COUNTED = {"customers": "customer_id", "sessions": "'#' || app_session_id"}
 
 
-def daily_summaries(events: DataFrame) -> DataFrame:
+def daily_summaries(events: DataFrame, span: DateRange = ALL_TIME) -> DataFrame:
     """One row of bounded size per local day: its number of events and a sketch of its customers and sessions."""
     sketches = (F.theta_sketch_agg(F.expr(source), SKETCH_SIZE_LOG2).alias(name) for name, source in _COUNTED.items())
-    dated = DAILY.label(events, "event_timestamp", utc=True)
+    dated = Calendar("day", span).label(events, "event_timestamp", utc=True)
     return dated.groupBy("day").agg(F.count("*").alias("event_rows"), *sketches)
 
 

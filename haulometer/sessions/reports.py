@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulometer.customers.accounts import of_business_customers, of_external_customers
-from haulometer.operators.periods import MONTHLY, Cut
+from haulometer.operators.periods import ALL_TIME, MONTHLY, Cut, DateRange
 from haulometer.sessions import audience, funnel
 from haulometer.sources.store import Store
 from haulometer.sources.tables import Tables
@@ -39,10 +39,16 @@ def listing_engagement(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -
     return funnel.listing_engagement(tables.app_events, tables.accounts, cut)
 
 
-def approx_active_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish a small summary of each day's events, and estimate daily, weekly and monthly reach from those."""
-    tables = Tables(spark, data_dir)
-    events = of_external_customers(tables.app_events, tables.accounts)
-    with Store(spark, output_dir).release() as release:
-        summaries = release.write("daily_summaries", audience.daily_summaries(events))
-    return audience.active_users(summaries)
+def approx_active_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, span: DateRange = ALL_TIME
+) -> DataFrame:
+    """Publish a small summary of each day's events, and estimate daily, weekly and monthly reach from those.
+
+    Only the days in ``span`` are summarised again; other days keep their stored summaries.
+    """
+    tables, store = Tables(spark, data_dir), Store(spark, output_dir)
+    summaries = audience.daily_summaries(of_external_customers(tables.app_events, tables.accounts), span)
+    if (stored := store.read(audience.SUMMARY_TABLE)) is not None:
+        summaries = summaries.unionByName(stored.where(f"NOT ({span.holds('day')})"))
+    with store.release() as release:
+        return audience.active_users(release.write(audience.SUMMARY_TABLE, summaries))

@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from haulometer.freight.demand import CHAIN_ORDER, chain_steps, demand_chains
 from haulometer.functions.expressions import named
 from haulometer.operators.joins import lookup
-from haulometer.operators.reshape import empty_table
 from haulometer.sources.store import Release, Store
 from haulometer.sources.tables import Tables
-from haulometer.streaming.changes import once_per_batch, read_appended, read_current, write_changes
+from haulometer.streaming.changes import ChangingTable, once_per_batch, read_appended
 from haulometer.streaming.demand import arriving_orders
 from haulometer.streaming.runner import catch_up
 
-CHAINS_SCHEMA = "first_order_id BIGINT, customer_id BIGINT, day DATE, orders BIGINT, fulfilled BOOLEAN"
-
-_KEY = "first_order_id"
+CHAINS = ChangingTable(
+    "chains", "first_order_id", "first_order_id BIGINT, customer_id BIGINT, day DATE, orders BIGINT, fulfilled BOOLEAN"
+)
 
 
 def stream_demand_chains(
@@ -31,32 +30,26 @@ def stream_demand_chains(
     store = Store(spark, output_dir)
     steps = chain_steps(arriving_orders(Tables(spark, data_dir), files_per_batch))
     catch_up(steps, store, once_per_batch(store, update_chains))
-    return read_chains(store)
-
-
-def read_chains(store: Store) -> DataFrame:
-    """The current chains in an output folder of ``stream_demand_chains``."""
-    no_chains, releases = empty_table(store.spark, CHAINS_SCHEMA), store.releases()
-    return read_current(releases, "chains", _KEY).select(*no_chains.columns) if releases else no_chains
+    return CHAINS.read(store)
 
 
 def update_chains(batch: DataFrame, release: Release, earlier: Sequence[Release]) -> None:
     """Record a batch of ``chain_steps`` and replace the chains that it can change."""
     steps = release.write("steps", batch)
     if not earlier:
-        write_changes(release, "chains", _KEY, demand_chains(steps), retired=None)
+        CHAINS.write(release, earlier, demand_chains(steps), retired=None)
         return
 
     # A chain that ended two days or more before a customer's earliest new order is out of its reach.
     # The same bounds, taken over the whole batch, let the scans skip the files of older batches.
     reach = steps.groupBy("customer_id").agg(*named(reach="date_sub(min(day), 1)"))
-    recent = read_current(earlier, "chains", _KEY).where(F.col("last_day") >= _least(reach, "reach"))
+    recent = CHAINS.current(earlier).where(F.col("last_day") >= _least(reach, "reach"))
     outdated = release.write("outdated", lookup(recent, reach, "customer_id", "inner").where("last_day >= reach"))
 
     restarts = outdated.groupBy("customer_id").agg(*named(restart="min(position)"))
     stored = read_appended(earlier, "steps").where(F.col("day") >= _least(outdated, "day"))
     replayed = lookup(stored, restarts, "customer_id", "inner").where(F.struct(*CHAIN_ORDER) >= F.col("restart"))
-    write_changes(release, "chains", _KEY, demand_chains(steps.unionByName(replayed.drop("restart"))), outdated)
+    CHAINS.write(release, earlier, demand_chains(steps.unionByName(replayed.drop("restart"))), outdated)
 
 
 def _least(rows: DataFrame, day: str) -> Column:

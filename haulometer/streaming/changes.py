@@ -1,17 +1,22 @@
 """Tables that are too large to rewrite for each micro-batch.
 
-A batch publishes one release with only the rows it adds and the keys of the rows it retires. The current table is
-the added rows without the retired ones. The release is numbered after the batch, which is how a repeated batch is
-recognised and skipped.
+A batch publishes one release with only the rows it adds and the keys of the rows it retires; the current table is
+the added rows without the retired ones. Now and then a batch writes the whole table instead, so that readers never
+have many releases to combine. Releases are numbered after their batches, which is how a repeated batch is skipped.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulometer.operators.reshape import empty_table
 from haulometer.sources.store import Release, Store
 
+# Part of the stored layout: output folders written with one value cannot be read with another.
+WHOLE_EVERY = 100
+
 Update = Callable[[DataFrame, Release, Sequence[Release]], None]
 
 
@@ -32,16 +37,38 @@ def read_appended(releases: Sequence[Release], name: str) -> DataFrame:
     return releases[0].spark.read.parquet(*(f"{release.folder}/{name}" for release in releases))
 
 
-def write_changes(release: Release, name: str, key: str, added: DataFrame, retired: DataFrame | None) -> None:
-    """Add rows to a table and retire others, which were taken from ``read_current``. The first batch has none."""
-    release.write(name, added.withColumn("written_in", F.lit(release.number).cast("bigint")))
-    if retired is not None:
-        release.write(f"{name}_retired", retired.select(key, "written_in"))
+@dataclass(frozen=True)
+class ChangingTable:
+    """A table with one current row per ``key``, whose published columns are those of ``schema``."""
+
+    name: str
+    key: str
+    schema: str
 
+    def write(self, release: Release, earlier: Sequence[Release], added: DataFrame, retired: DataFrame | None) -> None:
+        """Add rows and retire others, which were taken from ``current``. The first batch has none to retire."""
+        if earlier:
+            retired = retired.select(self.key, "written_in")
+            if _is_whole(release):
+                kept = self.current(earlier).join(retired, retired.columns, "left_anti")
+                added = added.unionByName(kept.drop("written_in"))
+            else:
+                release.write(f"{self.name}_retired", retired)
+        release.write(self.name, added.withColumn("written_in", F.lit(release.number).cast("bigint")))
 
-def read_current(releases: Sequence[Release], name: str, key: str) -> DataFrame:
-    """The rows of a table that no later batch has retired. Filters on it reach the Parquet scan."""
-    added = read_appended(releases, name)
-    if len(releases) == 1:
+    def current(self, releases: Sequence[Release]) -> DataFrame:
+        """The rows that no batch has retired, with all stored columns. Filters on them reach the Parquet scan."""
+        base = max(place for place, release in enumerate(releases) if _is_whole(release))
+        added = read_appended(releases[base:], self.name)
+        if changes := releases[base + 1 :]:
+            return added.join(read_appended(changes, f"{self.name}_retired"), [self.key, "written_in"], "left_anti")
         return added
-    return added.join(read_appended(releases[1:], f"{name}_retired"), [key, "written_in"], "left_anti")
+
+    def read(self, store: Store) -> DataFrame:
+        """The table as it stands in a stream's output folder; empty before the first batch."""
+        empty, releases = empty_table(store.spark, self.schema), store.releases()
+        return self.current(releases).select(*empty.columns) if releases else empty
+
+
+def _is_whole(release: Release) -> bool:
+    return release.number % WHOLE_EVERY == 0

@@ -7,7 +7,6 @@ and day.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulometer.customers.accounts import of_external_customers
 from haulometer.freight.demand import daily_demand
 from haulometer.freight.history import HISTORY_TABLE, merge_daily_history, read_history
 from haulometer.freight.routes import RECENT_DAYS
@@ -20,13 +19,26 @@ from haulometer.sources.store import Store
 from haulometer.sources.tables import Tables
 from haulometer.streaming.runner import catch_up
 
+SALTS = 16
+
 ROUTE_WEEKS_TABLE = "route_weeks"
 ROUTE_WEEKS_SCHEMA = "route STRING, end_day DATE, placed BIGINT, completed BIGINT, quick BIGINT, fulfilment_pct DOUBLE"
 
 
 def arriving_orders(tables: Tables, files_per_batch: int | None) -> DataFrame:
-    """External customers' freight orders as a stream."""
-    return of_external_customers(tables.stream("freight_orders", files_per_batch), tables.accounts)
+    """External customers' freight orders as a stream.
+
+    Adaptive execution does not split hot keys in a stateful stream, so the join with the accounts is salted.
+    """
+    salts = F.sequence(F.lit(0), F.lit(SALTS - 1))
+    internal = tables.accounts.where("is_internal").select("customer_id", F.explode(salts).alias("salt"))
+    return (
+        tables.stream("freight_orders", files_per_batch)
+        .where("customer_id IS NOT NULL")
+        .withColumn("salt", F.pmod(F.hash("order_id"), F.lit(SALTS)))
+        .join(internal, ["customer_id", "salt"], "left_anti")
+        .drop("salt")
+    )
 
 
 def stream_daily_demand(

@@ -11,21 +11,22 @@ from pyspark.sql import functions as F
 
 from haulometer.functions.expressions import named
 from haulometer.operators.joins import keep_matching
-from haulometer.operators.reshape import empty_table
 from haulometer.sessions.events import BOOKING_CLICK, LIST_SHOWN, ORDER_PLACED, QUOTE_SHOWN
 from haulometer.sources.store import Release, Store
 from haulometer.sources.tables import Tables
-from haulometer.streaming.changes import once_per_batch, read_appended, read_current, write_changes
+from haulometer.streaming.changes import ChangingTable, once_per_batch, read_appended
 from haulometer.streaming.runner import catch_up
 
-SESSIONS_SCHEMA = """
-    app_session_id STRING, events BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ,
-    viewed BOOLEAN, quoted BOOLEAN, clicked BOOLEAN, ordered BOOLEAN
-"""
-FUNNEL_STEPS = {"viewed": LIST_SHOWN, "quoted": QUOTE_SHOWN, "clicked": BOOKING_CLICK, "ordered": ORDER_PLACED}
-
 _KEY = "app_session_id"
 
+SESSIONS = ChangingTable(
+    "sessions",
+    _KEY,
+    """app_session_id STRING, events BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ,
+       viewed BOOLEAN, quoted BOOLEAN, clicked BOOLEAN, ordered BOOLEAN""",
+)
+FUNNEL_STEPS = {"viewed": LIST_SHOWN, "quoted": QUOTE_SHOWN, "clicked": BOOKING_CLICK, "ordered": ORDER_PLACED}
+
 
 def stream_session_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
@@ -39,13 +40,7 @@ def stream_session_progress(
         .select(_KEY, "event_id", *named(started_at="event_timestamp", ended_at="event_timestamp", **FUNNEL_STEPS))
     )
     catch_up(events, store, once_per_batch(store, update_sessions))
-    return read_sessions(store)
-
-
-def read_sessions(store: Store) -> DataFrame:
-    """The current sessions in an output folder of ``stream_session_progress``."""
-    no_sessions, releases = empty_table(store.spark, SESSIONS_SCHEMA), store.releases()
-    return read_current(releases, "sessions", _KEY).select(*no_sessions.columns) if releases else no_sessions
+    return SESSIONS.read(store)
 
 
 def update_sessions(batch: DataFrame, release: Release, earlier: Sequence[Release]) -> None:
@@ -58,10 +53,10 @@ def update_sessions(batch: DataFrame, release: Release, earlier: Sequence[Releas
     parts = arrived.withColumns({"events": F.lit(1), "first_batch": F.lit(release.number)})
     outdated = None
     if earlier:
-        outdated = release.write("outdated", keep_matching(read_current(earlier, "sessions", _KEY), arrived, _KEY))
+        outdated = release.write("outdated", keep_matching(SESSIONS.current(earlier), arrived, _KEY))
         parts = _uncount_seen(parts, outdated, earlier).unionByName(outdated, allowMissingColumns=True)
     sessions = parts.groupBy(_KEY).agg(*named(events="sum(events)", first_batch="min(first_batch)"), *progress)
-    write_changes(release, "sessions", _KEY, sessions, outdated)
+    SESSIONS.write(release, earlier, sessions, outdated)
 
 
 def _uncount_seen(arrived: DataFrame, known_sessions: DataFrame, earlier: Sequence[Release]) -> DataFrame:

@@ -1,9 +1,12 @@
 """The results that no SQL statement can fix: the cancellation model and the audience sketches."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
 from haulometer.freight.reports import cancellation_risk
+from haulometer.operators.periods import DateRange
 from haulometer.sessions.audience import active_users
 from haulometer.sessions.reports import approx_active_users
 from haulometer.sources.store import Store
@@ -77,3 +80,11 @@ def test_large_audiences_are_close_bounded_and_unmoved_by_repeats(spark, make_ta
 
     resent = approx_active_users(spark, make_tables(accounts=accounts, app_events=events[::-1] + events[:30_000]))
     assert [row[3:] for row in rows_of(resent)] == [row[3:] for row in estimates]
+
+
+def test_days_outside_the_span_keep_their_stored_summaries(spark, make_tables, tmp_path):
+    monday, tuesday = event("app_opened", "2026-05-04"), event("app_opened", "2026-05-05", "s2")
+    approx_active_users(spark, make_tables(app_events=[monday, tuesday]), str(tmp_path))
+    only_tuesday = make_tables(app_events=[tuesday, event("app_opened", "2026-05-05", "s3")])
+    result = approx_active_users(spark, only_tuesday, str(tmp_path), DateRange(first=date(2026, 5, 5)))
+    assert rows_of(result.where("grain = 'week'"), "event_rows", "customers", "sessions") == [(3, 1, 3)]

@@ -25,7 +25,9 @@ def test_cancel_cancel_complete_and_book_again_makes_two_chains(spark, make_tabl
 def test_only_cancellations_recorded_after_a_minute_are_demand(spark, make_tables):
     ends = ["2026-05-10 05:01:00.9", "2026-05-10 05:01:01", None]
     orders = [cancelled_shipment("2026-05-10 05:00", end, customer_id=number) for number, end in enumerate(ends)]
-    assert only_row(reports.unique_demand_chains(spark, make_tables(freight_orders=orders)))["unique_demand"] == 1
+    folder = make_tables(freight_orders=orders)
+    assert only_row(reports.unique_demand_chains(spark, folder))["unique_demand"] == 1
+    assert only_row(reports.unique_demand_chains(spark, folder, keep_unrecorded=True))["unique_demand"] == 2
 
 
 def test_a_chain_that_began_before_the_span_is_not_counted_again(spark, make_tables):
@@ -48,10 +50,11 @@ def test_a_return_needs_an_earlier_trip_and_a_drop_at_home(spark, make_tables, t
     truck = [{"registration_number": "AB1", "is_active": True}]
     zone = {"registration_number": "AB1", "service_zone_name": "Home", "service_zone_type": "PICKUP"}
     driven = {1: 2, 2: 1, 3: 2, 4: 3}
+    orders = [shipment("2026-05-10", order_id=n, route_id=way, assignments=truck) for n, way in driven.items()]
     folder = make_tables(
         routes=[route(1, "Home-Away"), route(2, "Away-Home"), route(3, "Home-Beyond")],
         partners=[{"partner_id": 1, "vehicles": [zone, zone]}],
-        freight_orders=[shipment("2026-05-10", order_id=n, route_id=way, assignments=truck) for n, way in driven.items()],
+        freight_orders=orders,
         batch_links=[link(n, n, f"2026-05-10 0{n}:00") for n in driven],
     )
     row = only_row(reports.return_trip_share(spark, folder, two_way_only=two_way_only))

@@ -59,5 +59,9 @@ def test_hours_add_up_within_a_region_only(spark, make_tables):
         days = [{**fixed, "geo_region_id": region, "business_login_hours": hours} for region, hours in logins]
         return {"partner_id": number, "login_days": days}
 
-    partners = [partner(1, (1, 0.3), (2, 0.3)), partner(2, (1, 0.3), (1, 0.3)), partner(3, (1, 0.1), (1, 0.2), (1, 0.2))]
+    partners = [
+        partner(1, (1, 0.3), (2, 0.3)),
+        partner(2, (1, 0.3), (1, 0.3)),
+        partner(3, (1, 0.1), (1, 0.2), (1, 0.2)),
+    ]
     assert only_row(reports.active_partners(spark, make_tables(partners=partners)))["active_partners"] == 1

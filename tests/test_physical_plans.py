@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulometer.digest.reports import digest_allocation
-from haulometer.freight.reports import daily_demand, rebooking_after_cancel, route_weekly_trend
+from haulometer.freight.reports import allocation_clock, daily_demand, rebooking_after_cancel, route_weekly_trend
 from haulometer.freight.rules import latest_links
 from haulometer.operators.joins import lookup
 from haulometer.operators.periods import Calendar, DateRange
@@ -41,6 +41,13 @@ def test_the_latest_row_is_picked_before_the_shuffle_too(spark, sample_dir):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(latest_links(Tables(spark, sample_dir).batch_links)))
 
 
+def test_percentiles_read_their_input_once(spark, sample_dir):
+    result = allocation_clock(spark, sample_dir)
+    result.collect()
+    final_plan = plan_of(result).split("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == len(["freight_orders", "accounts"])
+
+
 @pytest.mark.parametrize("report", [session_funnel, listing_engagement])
 def test_event_json_is_parsed_once(spark, sample_dir, report):
     assert plan_of(report(spark, sample_dir)).count("from_json") == 1
@@ -54,7 +61,9 @@ def test_nothing_is_forced_into_a_broadcast_a_product_or_python(spark, sample_di
 
 @pytest.mark.parametrize("hot_value", ["7", "NULL"])
 def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, hot_value):
-    rows = spark.range(90_000, numPartitions=16).selectExpr(f"if(id % 3 = 0, {hot_value}, id) AS key", "md5(string(id)) AS x")
+    rows = spark.range(90_000, numPartitions=16).selectExpr(
+        f"if(id % 3 = 0, {hot_value}, id) AS key", "md5(string(id)) AS x"
+    )
     table = spark.range(1_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("y"))
     with session_settings(spark, AS_IF_LARGE):
         joined = lookup(rows, table, "key").where("x IS DISTINCT FROM string(y)")

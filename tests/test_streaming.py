@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from haulometer.freight.history import HISTORY_TABLE, read_history
 from haulometer.sources.store import Release, Store
-from haulometer.streaming import chains, demand, runner, sessions
+from haulometer.streaming import chains, changes, demand, runner, sessions
 from tests.rows import cancelled_shipment, shipment
 from tests.support import SQL_FILES, arrow_table, assert_matches_sql, rows_of
 
@@ -75,7 +75,10 @@ def test_no_arrivals_give_no_rows(spark, inbox, module, name, table):
     assert getattr(module, name)(spark, str(inbox)).isEmpty()
 
 
-def test_late_orders_join_and_split_chains(spark, inbox, tmp_path):
+def test_late_orders_join_and_split_chains(spark, inbox, tmp_path, monkeypatch):
+    # The third batch then writes the whole table, and the fourth has to build on that.
+    monkeypatch.setattr(changes, "WHOLE_EVERY", 2)
+
     def chains_after(*orders: dict) -> list[tuple]:
         deliver(inbox, "freight_orders", arrow_table("freight_orders", orders))
         result = chains.stream_demand_chains(spark, str(inbox), str(tmp_path / "output"))
@@ -87,6 +90,7 @@ def test_late_orders_join_and_split_chains(spark, inbox, tmp_path):
     assert chains_after(attempt(1), attempt(10), attempt(12)) == [(1, 1, False), (10, 1, False), (12, 1, False)]
     assert chains_after(attempt(11)) == [(1, 1, False), (10, 3, False)]
     assert chains_after(shipment("2026-05-11 06:00")) == [(1, 1, False), (10, 3, True), (12, 1, False)]
+    assert chains_after(attempt(9)) == [(1, 1, False), (9, 4, True), (12, 1, False)]
 
 
 def test_streamed_demand_leaves_other_feeds_alone(spark, inbox, tmp_path):
