@@ -77,7 +77,12 @@ def acquisition_source(
 
 
 def activation_and_gaps(
-    orders: DataFrame, events: DataFrame, partners: DataFrame, accounts: DataFrame, cut: Cut = MONTHLY
+    orders: DataFrame,
+    events: DataFrame,
+    partners: DataFrame,
+    accounts: DataFrame,
+    cut: Cut = MONTHLY,
+    viewer_days: int = VIEWER_DAYS,
 ) -> DataFrame:
     """Three waits in days, each by the period in which it starts.
 
@@ -89,8 +94,8 @@ def activation_and_gaps(
     order_days = completed.groupBy("customer_id", "day").agg(*named(orders="count(*)"))
     waits = stack(
         [
-            _viewer_waits(completed, events, accounts),
-            _owner_waits(completed, partners),
+            _viewer_waits(completed, events, accounts).withColumn("allowed", F.lit(viewer_days)),
+            _owner_waits(completed, partners).withColumn("allowed", F.lit(OWNER_DAYS)),
             _repeat_waits(of_business_customers(order_days, accounts)),
         ]
     )
@@ -116,7 +121,7 @@ def _viewer_waits(completed: DataFrame, events: DataFrame, accounts: DataFrame)
         of_business_customers(firsts, accounts)
         .where("started <= coalesce(ordered, started)")
         .withColumn("days", F.datediff("ordered", "started"))
-        .selectExpr("'viewer' AS measure", "started", "days", "1L AS subjects", f"{VIEWER_DAYS} AS allowed")
+        .selectExpr("'viewer' AS measure", "started", "days", "1L AS subjects")
     )
 
 
@@ -134,7 +139,7 @@ def _owner_waits(completed: DataFrame, partners: DataFrame) -> DataFrame:
         lookup(trucks, working_days, "plate")
         .groupBy("partner_id", "started")
         .agg(*named(days="datediff(min(array_min(filter(working_days, day -> day >= started))), started)"))
-        .selectExpr("'owner' AS measure", "started", "days", "1L AS subjects", f"{OWNER_DAYS} AS allowed")
+        .selectExpr("'owner' AS measure", "started", "days", "1L AS subjects")
     )
 
 

@@ -1,4 +1,4 @@
-"""Customer reports over a data folder. They cover completed freight orders of external customers."""
+"""Customer and supplier reports over a data folder. Being active means having a completed freight order."""
 
 from calendar import MONDAY
 from datetime import date
@@ -42,6 +42,12 @@ def vendor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_matrix(months, "vendor")
 
 
+def owner_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether truck owners are added as fast as they are lost, and how many of them really work."""
+    tables = Tables(spark, data_dir)
+    return retention.owner_supply(tables.freight_orders, tables.partners)
+
+
 def pooled_retention(spark: SparkSession, data_dir: str, open_month: date = TODAY) -> DataFrame:
     """One retention figure per customer type for 1, 3, 6 and 12 months, ignoring the month that is still open."""
     tables = Tables(spark, data_dir)
@@ -74,10 +80,14 @@ def acquisition_source(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -
     )
 
 
-def activation_and_gaps(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+def activation_and_gaps(
+    spark: SparkSession, data_dir: str, cut: Cut = MONTHLY, viewer_days: int = growth.VIEWER_DAYS
+) -> DataFrame:
     """Days to a viewer's first order, to a truck owner's first trip, and between repeat orders."""
     tables = Tables(spark, data_dir)
-    return growth.activation_and_gaps(tables.freight_orders, tables.app_events, tables.partners, tables.accounts, cut)
+    return growth.activation_and_gaps(
+        tables.freight_orders, tables.app_events, tables.partners, tables.accounts, cut, viewer_days
+    )
 
 
 def experiment_arms(spark: SparkSession, data_dir: str) -> DataFrame:

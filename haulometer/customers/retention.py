@@ -123,6 +123,42 @@ def vendor_months(orders: DataFrame, links: DataFrame, vendor_plates: DataFrame)
     return plate_months.join(fleets, "plate").select("vendor", "month").distinct()
 
 
+def owner_supply(orders: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each month's truck owners: those onboarded in it and so far, those working, and those still working next month.
+
+    An owner works in a month if one of their trucks is assigned to an order that was booked in it and completed.
+    """
+    owners = partners.where("business_line = 'freight'")
+    plate_months = (
+        orders.where(COMPLETED)
+        .select(month_of(local_day("created_at")).alias("month"), F.explode(active_plates()).alias("plate"))
+        .distinct()
+    )
+    fleets = owners.selectExpr("partner_id", "explode(array_distinct(vehicles.registration_number)) AS plate")
+    working = (
+        plate_months.join(fleets, "plate")
+        .groupBy("partner_id", "month")
+        .agg(*named(trucks="count(*)"))
+        .withColumn("next_active", F.lead("month").over(Window.partitionBy("partner_id").orderBy("month")))
+    )
+    joining = owners.where("onboarded_on IS NOT NULL").select(*named(month=month_of("onboarded_on"), is_new="true"))
+    # The running total is over one row per month.
+    return (
+        stack([working, joining])
+        .groupBy("month")
+        .agg(
+            *named(
+                onboarded="count(is_new)",
+                active_owners="count(trucks)",
+                trucks_per_owner="avg(trucks)",
+                retained=count_where("next_active = add_months(month, 1)"),
+            )
+        )
+        .withColumn("onboarded_so_far", F.sum("onboarded").over(Window.orderBy("month")))
+        .withColumn("retention_pct", percent("retained", "active_owners"))
+    )
+
+
 def pooled_retention(
     orders: DataFrame, accounts: DataFrame, open_month: date, offsets: Sequence[int] = (1, 3, 6, 12)
 ) -> DataFrame:

@@ -88,10 +88,6 @@ class Layout:
         in_span = rows.where(self.periods.span.holds(time))
         return self.classify(in_span).withColumn("period_bits", self.periods.bits(time))
 
-    def with_totals(self, rows: DataFrame) -> DataFrame:
-        """Repeat classified rows under each dimension's total."""
-        return with_totals(rows, **{each.name: each.total for each in self.dimensions if each.total})
-
     def sums(self, marked: DataFrame, **additive: Expr) -> DataFrame:
         """One row per cell that has rows, with aggregates that add up, such as counts and sums."""
         partial = marked.groupBy("period_bits", *self.names).agg(*named(**additive))
@@ -101,14 +97,17 @@ class Layout:
         """The histogram of each cell, for reading percentiles."""
         return self._spread(histogram(marked, ["period_bits", *self.names], wanted))
 
-    def once_per(self, rows: DataFrame, *entity: str, **more: Expr) -> DataFrame:
-        """Reduce marked rows, already ``with_totals``, to one per entity and members, with all its periods."""
-        return rows.groupBy(*self.names, *entity).agg(*named(period_bits="bit_or(period_bits)", **more))
+    def once_per(self, marked: DataFrame, *entity: str) -> DataFrame:
+        """One row per entity and combination of members, marked with all the periods that it occurs in."""
+        return marked.groupBy(*self.names, *entity).agg(*named(period_bits="bit_or(period_bits)"))
 
-    def distinct_counts(self, rows: DataFrame, entity: str, **conditions: Expr) -> DataFrame:
-        """Per cell and condition, the distinct entities among marked rows that are already ``with_totals``."""
-        entities = self.once_per(fan_out(rows, "_count", conditions), "_count", entity)
+    def distinct_counts(self, marked: DataFrame, entity: str, **conditions: Expr) -> DataFrame:
+        """Per cell and condition, the distinct entities. Totals do not add up here, so they are taken first."""
+        entities = self.once_per(fan_out(self._with_totals(marked), "_count", conditions), "_count", entity)
         return self.without_totals().sums(entities, **{name: f"count_if(_count = '{name}')" for name in conditions})
 
+    def _with_totals(self, rows: DataFrame) -> DataFrame:
+        return with_totals(rows, **{each.name: each.total for each in self.dimensions if each.total})
+
     def _spread(self, partial: DataFrame) -> DataFrame:
-        return self.with_totals(self.periods.expand(partial))
+        return self._with_totals(self.periods.expand(partial))

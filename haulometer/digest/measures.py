@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from haulometer.digest.layout import SEGMENT_BY_FLAG, SEGMENT_BY_PREFIX, SEGMENT_OF_BOOKING, SEGMENT_OF_TICKET, Layout
 from haulometer.functions.expressions import all_of, named
@@ -160,15 +159,13 @@ def ticket_load(
     """
     layout = layout.by(SEGMENT_OF_TICKET)
     marked = layout.mark(orders.where(all_of(INTRA_CITY, "crn IS NOT NULL")), "completed_ts")
-    moves = layout.once_per(layout.with_totals(marked), "crn")
     raised = DateRange(layout.periods.span.first, as_of).holds("created_at", utc=True)
     kinds = {"tickets": "true"}
     if recent_from:
         kinds["recent_tickets"] = DateRange(recent_from).holds("created_at", utc=True)
-    followed = tickets.where(all_of(NUMBERED, ASKED_FOR_SUPPORT, raised)).join(moves, "crn")
+    followed = tickets.where(all_of(NUMBERED, ASKED_FOR_SUPPORT, raised)).join(layout.once_per(marked, "crn"), "crn")
     return (
-        layout.without_totals()
-        .sums(moves, orders="count(*)")
+        layout.distinct_counts(marked, "crn", orders="true")
         .join(layout.distinct_counts(followed, "ticket_number", **kinds), layout.keys, "left")
         .fillna(0)
         .withColumn("tpo", ratio("tickets", "orders"))
@@ -182,9 +179,8 @@ def incidents(orders: DataFrame, escalations: DataFrame, tickets: DataFrame, lay
     """
     layout = layout.by(SEGMENT_OF_TICKET)
     periods = layout.periods
-    known = layout.classify(orders.where(all_of(INTRA_CITY, "package_name IS NOT NULL", "crn IS NOT NULL")))
-    known = known.withColumn("period_bits", F.when(F.expr(COMPLETED), periods.bits("completed_ts")).otherwise(0))
-    moves = layout.once_per(layout.with_totals(known), "crn", was_completed=f"bool_or({COMPLETED})")
+    known = orders.where(all_of(INTRA_CITY, "package_name IS NOT NULL", "crn IS NOT NULL"))
+    moves = layout.classify(known).groupBy("crn", *layout.names).agg(*named(was_completed=f"bool_or({COMPLETED})"))
 
     escalated = escalations.where(all_of("escalation_key IS NOT NULL", periods.span.holds("received_on"))).select(
         "crn", *named(incident="escalation_key", is_damage="false", period_bits=periods.bits("received_on"))
@@ -193,13 +189,12 @@ def incidents(orders: DataFrame, escalations: DataFrame, tickets: DataFrame, lay
     claimed = tickets.where(all_of(claim, periods.span.holds("created_at", utc=True))).select(
         "crn", *named(incident="ticket_number", is_damage="true", period_bits=periods.bits("created_at", utc=True))
     )
-    matched = escalated.unionByName(claimed).join(moves.drop("period_bits"), "crn")
+    matched = escalated.unionByName(claimed).join(moves, "crn")
     counts = layout.distinct_counts(
         matched, "incident", escalations="NOT is_damage", damages="is_damage AND was_completed"
     )
     return (
-        layout.without_totals()
-        .sums(moves, completed="count(*)")
+        layout.distinct_counts(layout.mark(known.where(COMPLETED), "completed_ts"), "crn", completed="true")
         .join(counts, layout.keys, "left")
         .fillna(0)
         .withColumns(

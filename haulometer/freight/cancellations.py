@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from haulometer.freight.demand import shipment_cell
 from haulometer.freight.rules import CANCELLED, COMPLETED, cancelled_at, cancelled_quickly, driver_found
 from haulometer.functions.expressions import first_match, named
-from haulometer.functions.measures import count_where, percent, total
+from haulometer.functions.measures import count_where, percent, share, total
 from haulometer.functions.times import elapsed_seconds, local_day, seconds_between
 from haulometer.operators.percentiles import histogram, read_percentiles
-from haulometer.operators.periods import MONTHLY, Cut
+from haulometer.operators.periods import MONTHLY, Cut, DateRange
 from haulometer.operators.reshape import to_rows
 from haulometer.operators.sequences import with_next
 
@@ -86,7 +86,7 @@ def cancellation_profile(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     return profile.select(*keys, "orders", "mean_minutes", *wanted, *LIFE_BANDS)
 
 
-def rebooking_after_cancel(orders: DataFrame) -> DataFrame:
+def rebookings(orders: DataFrame) -> DataFrame:
     """For each cancelled order: whether the customer ordered again that day, and the shipment's next booking.
 
     The rebooking is the customer's next order in the same ``shipment_cell``, however much later. ``latency`` is
@@ -124,5 +124,28 @@ def rebooking_after_cancel(orders: DataFrame) -> DataFrame:
         with_next(same_day, ["customer_id", "cell"], ["created_at", "order_id"], ["created_at", "order_id"])
         .where(CANCELLED)
         .withColumn("rebooking_id", F.expr("if(cell IS NOT NULL, next.order_id, NULL)"))
-        .select("order_id", "reordered_same_day", "completed_same_day", "rebooking_id", latency.alias("latency"))
+        .select("order_id", "day", "reordered_same_day", "completed_same_day", "rebooking_id", latency.alias("latency"))
+    )
+
+
+def rebooking_rates(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+    """The percent of cancelled orders followed by another that day, and rebooked within each bound or ever.
+
+    The bounds are cumulative. A rebooking whose wait is unknown counts in ``rebooked_pct`` only.
+    """
+    bands = list(LATENCY_HOURS)
+    within = {band: ", ".join(map(repr, bands[: place + 1])) for place, band in enumerate(bands)}
+    from_first_day = orders.where(DateRange(cut.span.first).holds("created_at", utc=True))
+    return (
+        cut.label(rebookings(from_first_day), "day")
+        .groupBy(cut.key)
+        .agg(
+            *named(
+                cancelled="count(*)",
+                reordered_same_day_pct=share("reordered_same_day"),
+                completed_same_day_pct=share("completed_same_day"),
+                rebooked_pct=share("rebooking_id IS NOT NULL"),
+            ),
+            *(share(f"latency IN ({listed})").alias(f"within_{band}_pct") for band, listed in within.items()),
+        )
     )

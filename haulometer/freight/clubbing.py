@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from haulometer.freight.rules import COMPLETED, latest_links
 from haulometer.functions.expressions import first_match, named
-from haulometer.functions.measures import count_where, percent, total
+from haulometer.functions.measures import count_where, percent, share, total
 from haulometer.functions.times import local_day
 from haulometer.operators.components import connected_components
 from haulometer.operators.grouping import pick_first
@@ -21,6 +21,15 @@ from haulometer.sources.workspace import stage
 
 SUGGESTIONS_COMPARED = 2
 
+# An order's class is the first that applies.
+MATCH_CLASSES = {
+    "NO_BATCH": "batch_id IS NULL",
+    "NO_SUGGESTION": "most_in_common IS NULL",
+    "FULL_MATCH": "wholly_carried = batch_size",
+    "PARTIAL_MATCH": "most_in_common >= 2",
+    "NO_MATCH": "true",
+}
+
 _MEMBERS = "array_distinct(split(trim(order_ids), ' *, *'))"
 
 
@@ -103,21 +112,25 @@ def batch_match_quality(orders: DataFrame, all_orders: DataFrame, links: DataFra
     )
     judged = (
         orders.where(COMPLETED)
-        .select("order_id")
+        .select("order_id", "created_at")
         .join(batched.drop("external_id"), "order_id", "left")
         .join(closest, "order_id", "left")
     )
-    match_class = first_match(
-        {
-            "NO_BATCH": "batch_id IS NULL",
-            "NO_SUGGESTION": "most_in_common IS NULL",
-            "FULL_MATCH": "wholly_carried = batch_size",
-            "PARTIAL_MATCH": "most_in_common >= 2",
-        },
-        "NO_MATCH",
-    )
     sizes = batched.groupBy("batch_id").agg(*named(batch_size="count(*)"))
-    return lookup(judged, sizes, "batch_id").select("order_id", "batch_id", match_class.alias("match_class"))
+    match_class = first_match(MATCH_CLASSES).alias("match_class")
+    return lookup(judged, sizes, "batch_id").select("order_id", "created_at", "batch_id", match_class)
+
+
+def match_rates(matches: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+    """The percent of ``batch_match_quality`` rows in each class; ``match_pct`` is full and partial together."""
+    return (
+        cut.label(matches, "created_at", utc=True)
+        .groupBy(cut.key)
+        .agg(
+            *named(completed="count(*)", match_pct=share("match_class IN ('FULL_MATCH', 'PARTIAL_MATCH')")),
+            *(share(f"match_class = '{name}'").alias(f"{name.lower()}_pct") for name in MATCH_CLASSES),
+        )
+    )
 
 
 def clubbing_pools(all_orders: DataFrame, links: DataFrame) -> DataFrame:

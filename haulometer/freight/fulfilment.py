@@ -1,5 +1,7 @@
 """The share of freight orders that are delivered, on the several bases that the business uses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,12 +118,12 @@ def with_delivery_type(orders: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def fulfilment_variants(orders: DataFrame, routes: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
-    """Orders by state per delivery type, and fulfilment without quick cancellations or without open orders."""
+def fulfilment_variants(orders: DataFrame, routes: DataFrame, cut: Cut = MONTHLY, by: Sequence[str] = ()) -> DataFrame:
+    """Per delivery type and ``by``: orders by state, and fulfilment without quick cancellations or open orders."""
     completed = count_where(COMPLETED)
     return (
         with_delivery_type(cut.label(orders, "created_at", utc=True).withColumn("quick", cancelled_quickly()), routes)
-        .groupBy(cut.key, "delivery_type")
+        .groupBy(cut.key, *by, "delivery_type")
         .agg(
             *named(
                 placed="count(*)",

@@ -48,10 +48,10 @@ def freight_fulfilment(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -
     return fulfilment.business_fulfilment(online, sheets.offline_orders(tables.sheet_rows), cut).drop("revenue")
 
 
-def fulfilment_variants(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
-    """Fulfilment on three bases, for orders promised the same day and the next."""
+def fulfilment_variants(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY, by_route: bool = False) -> DataFrame:
+    """Fulfilment on three bases, for orders promised the same day and the next, optionally per route."""
     tables = Tables(spark, data_dir)
-    return fulfilment.fulfilment_variants(customer_orders(tables), tables.routes, cut)
+    return fulfilment.fulfilment_variants(customer_orders(tables), tables.routes, cut, ["route_id"] if by_route else [])
 
 
 def cancellation_stage(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
@@ -66,7 +66,12 @@ def cancellation_profile(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY)
 
 def rebooking_after_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cancelled order, whether and how soon the customer booked again."""
-    return cancellations.rebooking_after_cancel(customer_orders(Tables(spark, data_dir)))
+    return cancellations.rebookings(customer_orders(Tables(spark, data_dir))).drop("day")
+
+
+def rebooking_rates(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+    """How much cancelled demand comes back, and how quickly."""
+    return cancellations.rebooking_rates(customer_orders(Tables(spark, data_dir)), cut)
 
 
 def cancellation_risk(spark: SparkSession, data_dir: str, cutoff: date = RISK_CUTOFF) -> DataFrame:
@@ -133,8 +138,12 @@ def clubbing_opportunity(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY)
 
 def batch_match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each completed order, whether operations followed the planner's suggestion."""
-    tables = Tables(spark, data_dir)
-    return clubbing.batch_match_quality(customer_orders(tables), tables.freight_orders, tables.batch_links)
+    return _batch_matches(Tables(spark, data_dir)).drop("created_at")
+
+
+def batch_match_rates(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+    """How often trips follow the planner's suggestions, fully or in part."""
+    return clubbing.match_rates(_batch_matches(Tables(spark, data_dir)), cut)
 
 
 def clubbing_pools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +163,12 @@ def pickup_drop_sla(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> D
     return service.pickup_drop_sla(customer_orders(tables), sheets.trip_log(tables.sheet_rows), cut)
 
 
+def perfect_orders(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+    """How many orders keep every promise: pickup, delivery and weight."""
+    tables = Tables(spark, data_dir)
+    return service.perfect_orders(customer_orders(tables), sheets.trip_log(tables.sheet_rows), cut)
+
+
 def weight_profile(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
     """What shipments weigh in each city, and how often customers declare too little or too much."""
     tables = Tables(spark, data_dir)
@@ -169,7 +184,8 @@ def route_scorecard(spark: SparkSession, data_dir: str, report_day: date = REPOR
 def corridor_balance(spark: SparkSession, data_dir: str, report_day: date = REPORT_DATE) -> DataFrame:
     """How evenly the last seven days' traffic ran both ways in the busiest corridors."""
     tables = Tables(spark, data_dir)
-    return routes.corridor_balance(routes.route_totals(customer_orders(tables), tables.routes, report_day))
+    corridors = routes.corridor_balance(routes.route_totals(customer_orders(tables), tables.routes, report_day))
+    return corridors.drop("net", "gross", "fulfilment_pct")
 
 
 def route_weekly_trend(spark: SparkSession, data_dir: str, report_day: date = REPORT_DATE) -> DataFrame:
@@ -191,3 +207,7 @@ def pacing_baselines(spark: SparkSession, data_dir: str, report_day: date = REPO
     return pacing.pacing_scorecard(days, report_day, metrics).select(
         "metric", "period", "value", "short_baseline", "long_baseline", "short_windows", "long_windows"
     )
+
+
+def _batch_matches(tables: Tables) -> DataFrame:
+    return clubbing.batch_match_quality(customer_orders(tables), tables.freight_orders, tables.batch_links)

@@ -111,6 +111,9 @@ def corridor_balance(
             outbound=F.sum(F.when(ends[0] <= ends[1], F.col("completed"))),
             inbound=F.sum(F.when(ends[0] >= ends[1], F.col("completed"))),
             rank="min(rank)",
+            net="sum(net)",
+            gross="sum(gross)",
+            fulfilment_pct=percent("sum(completed)", "sum(placed)"),
         )
     )
     corridors = pairs.where(F.col("rank") <= considered).selectExpr(
@@ -119,7 +122,7 @@ def corridor_balance(
         "if(outbound + inbound IS NULL, 'one_way', 'two_way') AS kind",
         "coalesce(outbound, inbound) AS forward",
         "if(outbound IS NULL, NULL, inbound) AS backward",
-        "rank",
+        "* EXCEPT (hub, spoke, outbound, inbound)",
     )
     largest_first = Window.partitionBy("kind").orderBy(F.expr("forward + coalesce(backward, 0)").desc(), "rank")
     return (

@@ -15,6 +15,9 @@ from haulometer.operators.reshape import to_rows
 # Vehicles for a slot are not looked for before this local hour of its day.
 DISPATCH_OPENS_HOUR = 8
 
+# A perfect order is delivered within this many hours of the start of its pickup day.
+DELIVERY_HOURS = 36
+
 # Loads above this are rare and would dominate a city's mean.
 VERY_HEAVY_KG = 2500
 
@@ -68,9 +71,8 @@ def allocation_clock(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
 def pickup_drop_sla(orders: DataFrame, trip_log: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Pickups by the slot's end, also with an hour's grace, and drops by the promised time.
 
-    An order's lowest line in the log counts, and only orders ``logged`` with a drop time are in the base.
+    Only orders ``logged`` with a drop time are in the base.
     """
-    lines = pick_first(trip_log.where("external_id IS NOT NULL"), ["external_id"], [F.desc("row_id")])
     logged = F.isnotnull("reached_drop")
     in_grace = F.col("reached_pickup") <= to_local("pickup_slot_end + INTERVAL 1 HOUR")
     dropped = F.col("reached_drop") <= to_local("estimated_delivery_ts")
@@ -81,8 +83,7 @@ def pickup_drop_sla(orders: DataFrame, trip_log: DataFrame, cut: Cut = MONTHLY)
         "both_pct": in_grace & dropped,
     }
     return (
-        cut.label(orders.where(COMPLETED), "created_at", utc=True)
-        .join(lines, "external_id", "left")
+        _with_log_line(cut.label(orders.where(COMPLETED), "created_at", utc=True), trip_log)
         .groupBy(cut.key)
         .agg(
             *named(completed="count(*)", logged=F.count_if(logged)),
@@ -91,6 +92,34 @@ def pickup_drop_sla(orders: DataFrame, trip_log: DataFrame, cut: Cut = MONTHLY)
     )
 
 
+def perfect_orders(orders: DataFrame, trip_log: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+    """Completed orders in which nothing went wrong, and how many failed each test.
+
+    A perfect order is picked up by the end of its slot, dropped by noon of the day after the slot's, and not found
+    to weigh other than declared. Only orders ``logged`` with both times are judged, so that gaps in the log do not
+    read as failures.
+    """
+    completed = cut.label(orders.where(COMPLETED), "created_at", utc=True)
+    promised_by = local_day("pickup_slot_start").cast("timestamp_ntz") + F.expr(f"INTERVAL {DELIVERY_HOURS} HOURS")
+    judged = _with_log_line(completed.withColumn("reweighed", measured_grams() != declared_grams()), trip_log)
+    judged = judged.withColumns(
+        {
+            "picked_up": F.col("reached_pickup") <= to_local("pickup_slot_end"),
+            "dropped": F.col("reached_drop") <= promised_by,
+        }
+    )
+    logged = "reached_pickup IS NOT NULL AND reached_drop IS NOT NULL"
+    counts = named(
+        completed="count(*)",
+        logged=count_where(logged),
+        late_pickups=count_where(logged, "picked_up IS NOT TRUE"),
+        late_drops=count_where(logged, "dropped IS NOT TRUE"),
+        reweighed=count_where(logged, "reweighed"),
+        perfect=count_where(logged, "picked_up", "dropped", "reweighed IS NOT TRUE"),
+    )
+    return judged.groupBy(cut.key).agg(*counts).withColumn("perfect_pct", percent("perfect", "logged"))
+
+
 def weight_profile(orders: DataFrame, routes: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Per pickup city, how measured weights compare with declared ones, and the mean weight in kg."""
     weighed = cut.label(orders.where(COMPLETED), "created_at", utc=True).select(
@@ -112,3 +141,9 @@ def weight_profile(orders: DataFrame, routes: DataFrame, cut: Cut = MONTHLY) ->
         )
         .where("orders > 0")
     )
+
+
+def _with_log_line(orders: DataFrame, trip_log: DataFrame) -> DataFrame:
+    """Add each order's line of the trip log; of several, the one furthest down."""
+    lines = pick_first(trip_log.where("external_id IS NOT NULL"), ["external_id"], [F.desc("row_id")])
+    return orders.join(lines, "external_id", "left")

@@ -18,7 +18,7 @@ from haulometer.moving.funnel import CHANNEL_TESTS, FUNNEL_COUNTS, funnel_events
 from haulometer.moving.rules import COMPLETED, FLAGGED_NOT_NANO, INTRA_CITY, with_account
 from haulometer.moving.tickets import RAISED_BY_CREW, count_by_stage, rates_by_stage
 from haulometer.operators.grouping import fan_out, pick_first
-from haulometer.operators.joins import lookup
+from haulometer.operators.joins import keep_matching, lookup
 from haulometer.operators.periods import MONTHLY, Cut
 
 # The columns that the sections read, which are all that needs staging.
@@ -79,11 +79,13 @@ def same_month_tickets(first_orders: DataFrame, tickets: DataFrame, cut: Cut = M
     Periods are taken from the UTC times as stored.
     """
     attempts = first_orders.where(FLAGGED_NOT_NANO).select("order_id", "crn", F.inline("attempts"))
-    allocated = cut.label(attempts, "completed_at")
-    base = allocated.groupBy(cut.key).agg(*named(orders_base="count(DISTINCT order_id)"))
-    order_periods = allocated.groupBy("crn").agg(F.collect_set(cut.key).alias("order_periods"))
+    allocated = cut.label(attempts, "completed_at").select(cut.key, "crn", "order_id").distinct()
+    base = allocated.groupBy(cut.key).agg(*named(orders_base="count(*)"))
     raised = cut.label(tickets.where("raised_by NOT ILIKE '%detractor%'"), "created_at")
-    counted = lookup(raised, order_periods, "crn", "inner").where(F.array_contains("order_periods", F.col(cut.key)))
+    in_period = F.struct(cut.key, "crn").alias("crn_in_period")
+    counted = keep_matching(
+        raised.where("crn IS NOT NULL").select("*", in_period), allocated.select(in_period), "crn_in_period"
+    )
     counts = count_by_stage(counted, cut.key, RAISED_BY_CREW)
     return rates_by_stage(base.join(counts, cut.key, "left").fillna(0), cut.key, 4)
 

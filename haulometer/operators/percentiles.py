@@ -5,7 +5,7 @@ whole minutes or days, whose number the calendar bounds, and the jobs use it for
 fractional times can be as many as the rows, and go through ``percentiles`` here instead.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,10 @@ from haulometer.functions.measures import rounded
 Wanted = Mapping[str, tuple[str, float]]
 
 # Order-preserving bins, each about 0.1% wide, that need no knowledge of the data's range. NaN sorts last.
-_BIN = "floor(nanvl(signum(value) * log1p(abs(value)), double('inf')) * 1024)"
+_BIN = "coalesce(floor(nanvl(signum(value) * log1p(abs(value)), double('inf')) * 1024), 0)"
+
+# Ranks are counted in ten-thousandths, so that whole-number arithmetic finds their neighbours exactly.
+_UNIT = 10_000
 
 
 def percentiles(
@@ -44,10 +47,14 @@ def read_percentiles(
     counts: DataFrame, by: Sequence[str], wanted: Wanted, digits: int | None = None, count_as: str | None = None
 ) -> DataFrame:
     """``percentiles`` from a ``histogram``, in which a value may occur on several rows."""
+    ranks = {name: _rank(_inputs(wanted).index(source), fraction) for name, (source, fraction) in wanted.items()}
     results = {count_as: F.max("size")} if count_as else {}
-    for name, (source, fraction) in wanted.items():
-        results[name] = rounded(_interpolate(_inputs(wanted).index(source), fraction), digits)
-    return _rank_values(counts.where("value IS NOT NULL"), [*by, "series"]).groupBy(*by).agg(*named(**results))
+    results |= {name: rounded(_value_at(rank), digits) for name, rank in ranks.items()}
+    # The histogram is read twice, and computed once only if no filter is pushed into just one of its readers.
+    # Hence the join keys are never null, and a generator, which filters do not cross, unpacks the group at the end.
+    values = counts.where("value IS NOT NULL").select(F.struct(*by).alias("cell"), "series", "value", "weight")
+    found = _values_near(values, ranks.values()).groupBy("cell").agg(*named(**results))
+    return found.select(F.inline(F.array("cell")), *results)
 
 
 def read_whole_number_percentiles(
@@ -69,39 +76,40 @@ def _inputs(wanted: Wanted) -> list[str]:
     return list(dict.fromkeys(source for source, _ in wanted.values()))
 
 
-def _rank_values(counts: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Add ``through``, the weight of all values up to and including this row, and the series' ``size``.
+def _rank(series: int, fraction: float) -> str:
+    """A percentile's zero-based rank among ``size`` values; null on the rows of other series."""
+    if not 0 <= fraction <= 1 or round(fraction, 4) != fraction:
+        raise ValueError(f"a percentile is a fraction from 0 to 1 with at most four decimals, not {fraction}")
+    return f"if(series = {series}, {round(fraction * _UNIT)} * (size - 1), NULL)"
+
+
+def _values_near(counts: DataFrame, ranks: Iterable[str]) -> DataFrame:
+    """The values in the bins that hold the ranks, with the series' ``size`` and the weight ``through`` each.
 
-    Values are sorted inside narrow bins that are spread over the cluster. Only the bins' totals meet in one
-    task, to yield an opening row per bin that carries the weight of all earlier bins.
+    Only the bins' totals are put in order to find those bins, and only the values inside them are sorted.
     """
-    binned = counts.selectExpr(*series, "value", "weight", f"{_BIN} AS bin")
-    weight, whole_series = F.sum("weight"), Window.partitionBy(*series)
-    earlier_bins = weight.over(whole_series.orderBy("bin")) - F.col("weight")
-    openings = (
-        binned.groupBy(*series, "bin")
+    place = ["cell", "series", "bin"]
+    binned = counts.withColumn("bin", F.expr(_BIN))
+    weight, whole_series = F.sum("weight"), Window.partitionBy("cell", "series")
+    holds_a_neighbour = (f"{rank} > (before - 1) * {_UNIT} AND {rank} < (before + weight) * {_UNIT}" for rank in ranks)
+    bins = (
+        binned.groupBy(*place)
         .agg(weight.alias("weight"))
-        .select(*series, "bin", *named(value="NULL", weight=earlier_bins, size=weight.over(whole_series)))
+        .withColumn("before", weight.over(whole_series.orderBy("bin")) - F.col("weight"))
+        .withColumn("size", weight.over(whole_series))
+        .where(" OR ".join(holds_a_neighbour))
+        .drop("weight")
     )
-    so_far = (
-        Window.partitionBy(*series, "bin")
-        .orderBy(F.asc_nulls_first("value"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        binned.join(bins, place)
+        .repartition("cell")
+        .withColumn("through", F.col("before") + weight.over(Window.partitionBy(*place).orderBy("value")))
     )
-    return binned.unionByName(openings, allowMissingColumns=True).select(
-        *series, "value", *named(through=weight.over(so_far), size=F.max("size").over(so_far))
-    )
-
 
-def _interpolate(series: int, fraction: float) -> str:
-    """Aggregate: the value at zero-based rank ``fraction`` × (size − 1) in one series.
 
-    Ranks are counted in ten-thousandths, so that whole-number arithmetic finds the neighbours exactly.
-    """
-    if not 0 <= fraction <= 1 or round(fraction, 4) != fraction:
-        raise ValueError(f"a percentile is a fraction from 0 to 1 with at most four decimals, not {fraction}")
-    rank = f"if(series = {series}, {round(fraction * 10_000)} * (size - 1), NULL)"
-    below = f"min(if(through * 10000 > {rank}, value, NULL))"
-    above = f"min(if((through - 1) * 10000 >= {rank}, value, NULL))"
-    part = f"CAST(max({rank}) % 10000 * 0.0001BD AS DECIMAL(4, 4))"
+def _value_at(rank: str) -> str:
+    """Aggregate over ``_values_near`` rows: the value at a rank, between its two neighbours."""
+    below = f"min(if(through * {_UNIT} > {rank}, value, NULL))"
+    above = f"min(if((through - 1) * {_UNIT} >= {rank}, value, NULL))"
+    part = f"CAST(max({rank}) % {_UNIT} / {_UNIT}BD AS DECIMAL(4, 4))"
     return f"if({below} = {above}, {below}, {below} + ({above} - {below}) * {part})"

@@ -16,11 +16,6 @@ def to_long(wide: DataFrame, keys: Sequence[str], metrics: Iterable[str] | None
     return as_doubles.unpivot(list(keys), metrics, "metric", "value")
 
 
-def to_wide(long: DataFrame, keys: Sequence[str], metrics: Iterable[str]) -> DataFrame:
-    """One column per listed metric from (``keys``, metric, value) rows; an absent metric is null."""
-    return long.groupBy(*keys).pivot("metric", list(metrics)).max("value")
-
-
 def to_rows(
     wide: DataFrame, keep: Sequence[str], label: str, variants: Mapping[str, Mapping[str, Expr]]
 ) -> DataFrame:

@@ -46,7 +46,10 @@ def snapshot_import(
     fields: Sequence[str],
     output_dir: str | None = None,
     file_pattern: str = "*",
+    key_parts: int = 1,
+    section: str | None = None,
 ) -> DataFrame:
     """Publish the packed digest snapshots under a folder as one long table, ``snapshots``, and return it."""
+    snapshots = read_snapshots(spark, snapshot_dir, fields, file_pattern, key_parts, section)
     with Store(spark, output_dir).release() as release:
-        return release.write("snapshots", read_snapshots(spark, snapshot_dir, fields, file_pattern))
+        return release.write("snapshots", snapshots)

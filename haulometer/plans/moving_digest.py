@@ -18,6 +18,7 @@ from haulometer.settings import REPORT_DATE
 from haulometer.sources.store import Store
 from haulometer.sources.tables import Tables
 
+HEADLINE_METRICS = (*digest_checks.CHECKED_METRICS, "leads", "conversion_pct", "ota_pct", "tpo", "escalation_pct")
 SHOWN_METRICS = ("orders", "aov", "nps", "detractor_pct")
 
 # Each section, with the column that breaks it down beyond period and segment, if any.
@@ -104,5 +105,7 @@ def _measurements(tables: Tables, report_date: date) -> Mapping[str, Callable[[]
 def _headline(by_section: DataFrame, bookings: DataFrame) -> DataFrame:
     # Orders come from the bookings, because the funnel section omits a period that has orders but no leads.
     orders = bookings.where(f"city = '{NETWORK}' AND size = '{SIZE.total}'")
-    rates = by_section.where("metric != 'orders' AND member IN ('all', 'Overall')")
-    return headline(full_scorecard(stack([orders, rates]), list(digest_checks.CHECKED_METRICS), ["orders"]))
+    overall = by_section.where("member IN ('all', 'Overall')")
+    tickets = overall.where("metric = if(period IN ('mtd_this', 'mtd_last'), 'headline_tpo', 'tpo')")
+    parts = [orders, tickets.withColumn("metric", F.lit("tpo")), overall.where("metric NOT IN ('orders', 'tpo')")]
+    return headline(full_scorecard(stack(parts), HEADLINE_METRICS, zero_when_absent=["orders"]))

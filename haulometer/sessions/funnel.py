@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulometer.customers.accounts import of_external_customers
 from haulometer.freight.rules import COMPLETED
 from haulometer.functions.expressions import first_match, named
-from haulometer.functions.measures import percent, ratio, total
+from haulometer.functions.measures import percent, ratio, share, total
 from haulometer.functions.times import seconds_between
 from haulometer.operators.grouping import count_entities
 from haulometer.operators.joins import lookup
@@ -31,6 +31,7 @@ from haulometer.sessions.events import (
 LAST_POSITION = 4
 
 _IN_SESSION = "app_session_id IS NOT NULL"
+_LIST_FLAGS = ("saw_list", "preselected", "chosen")
 
 
 def session_conversion(events: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
@@ -40,6 +41,26 @@ def session_conversion(events: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     return counts.withColumn("conversion_pct", percent("ordering_sessions", "sessions", 2))
 
 
+def serviceable_reach(events: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+    """Sessions shown a vehicle list, the ``serviceable`` ones that offered freight, and what those went on to do."""
+    sessions = (
+        _list_signals(events, cut, also=ORDER_PLACED)
+        .groupBy(cut.key, "app_session_id")
+        .agg(
+            *named(offered="count(place) > 0", ordered=f"bool_or({ORDER_PLACED})"),
+            *(F.bool_or(flag).alias(flag) for flag in _LIST_FLAGS),
+        )
+    )
+    return (
+        sessions.where("saw_list")
+        .groupBy(cut.key)
+        .agg(
+            *named(sessions="count(*)", serviceable="count_if(offered)", serviceable_pct=share("offered")),
+            *(share(step, among="offered").alias(f"{step}_pct") for step in ("preselected", "chosen", "ordered")),
+        )
+    )
+
+
 def session_funnel(events: DataFrame, orders: DataFrame, accounts: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Sessions that saw freight, saw a quote and clicked to book, by new or repeat customer and by variant.
 
@@ -117,38 +138,17 @@ def time_to_book(events: DataFrame, accounts: DataFrame, cut: Cut = MONTHLY) ->
 
 
 def listing_engagement(events: DataFrame, accounts: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
-    """Per place of freight in the vehicle list: its sessions, how often it was preselected and chosen in them, and
-    the percent of customers shown any list who saw it there.
+    """Per place of freight in the vehicle list: its sessions, and how often it was preselected and chosen in them.
+
+    ``user_share_pct`` is the percent of the customers shown any list who saw freight in that place.
     """
-    relevant = events.where(_IN_SESSION).where(
-        F.expr(LIST_SHOWN) | (F.expr(f"{PRESELECTED} OR {CONFIRMED}") & may_name_freight())
-    )
-    relevant = relevant.withColumn("variable_attr", F.when(may_name_freight(), F.col("variable_attr")))
-    is_freight = F.col("vehicle_id").isin(*map(str, FREIGHT_OPTION_IDS))
-    signals = (
-        with_attributes(cut.label(relevant, "event_timestamp", utc=True))
-        .withColumn("place", F.when(F.expr(LIST_SHOWN), freight_position()))
-        .select(
-            cut.key,
-            "app_session_id",
-            "customer_id",
-            *named(
-                places=f"if(place IS NULL, 0, shiftleft(1, int(least(place, {LAST_POSITION}))))",
-                saw_list=LIST_SHOWN,
-                preselected=F.expr(PRESELECTED) & is_freight,
-                chosen=F.expr(CONFIRMED) & is_freight,
-            ),
-        )
-    )
+    places = F.expr(f"bit_or(if(place IS NULL, 0, shiftleft(1, int(least(place, {LAST_POSITION})))))")
     # One pass reduces the events to a row per session and a row per customer, then to a count per pattern.
     patterns = (
-        of_external_customers(signals, accounts)
+        of_external_customers(_list_signals(events, cut), accounts)
         .groupingSets([[cut.key, "app_session_id"], [cut.key, "customer_id"]], cut.key, "app_session_id", "customer_id")
-        .agg(
-            F.bit_or("places").alias("places"),
-            *(F.bool_or(flag).alias(flag) for flag in ("saw_list", "preselected", "chosen")),
-        )
-        .groupBy(cut.key, F.expr(_IN_SESSION).alias("is_session"), "places", "saw_list", "preselected", "chosen")
+        .agg(places.alias("places"), *(F.bool_or(flag).alias(flag) for flag in _LIST_FLAGS))
+        .groupBy(cut.key, F.expr(_IN_SESSION).alias("is_session"), "places", *_LIST_FLAGS)
         .agg(*named(members="count(*)"))
     )
     there = "getbit(places, position) = 1"
@@ -170,5 +170,22 @@ def listing_engagement(events: DataFrame, accounts: DataFrame, cut: Cut = MONTHL
     )
 
 
+def _list_signals(events: DataFrame, cut: Cut, also: str = "false") -> DataFrame:
+    """Events about the vehicle list, and any that ``also`` admits, with freight's ``place`` and the list flags."""
+    relevant = events.where(_IN_SESSION).where(
+        F.expr(f"{LIST_SHOWN} OR {also}") | (F.expr(f"{PRESELECTED} OR {CONFIRMED}") & may_name_freight())
+    )
+    relevant = relevant.withColumn("variable_attr", F.when(may_name_freight(), F.col("variable_attr")))
+    is_freight = F.col("vehicle_id").isin(*map(str, FREIGHT_OPTION_IDS))
+    return with_attributes(cut.label(relevant, "event_timestamp", utc=True)).withColumns(
+        {
+            "place": F.when(F.expr(LIST_SHOWN), freight_position()),
+            "saw_list": F.expr(LIST_SHOWN),
+            "preselected": F.expr(PRESELECTED) & is_freight,
+            "chosen": F.expr(CONFIRMED) & is_freight,
+        }
+    )
+
+
 def _first_orders(orders: DataFrame) -> DataFrame:
     return orders.where(COMPLETED).groupBy("customer_id").agg(*named(first_order_at="min(created_at)"))

@@ -15,6 +15,12 @@ def session_conversion(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -
     return funnel.session_conversion(of_business_customers(tables.app_events, tables.accounts), cut)
 
 
+def serviceable_reach(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+    """In how many of business customers' sessions freight is on offer, and how often it is then taken."""
+    tables = Tables(spark, data_dir)
+    return funnel.serviceable_reach(of_business_customers(tables.app_events, tables.accounts), cut)
+
+
 def session_funnel(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
     """Where sessions drop out between seeing freight and booking it, by kind of customer and variant."""
     tables = Tables(spark, data_dir)

@@ -5,32 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulometer.functions.expressions import named
-
+_FOLDERS = r".*[/=](\d{4}-\d\d-\d\d)/(?:segment=)?([^/]+)/"
 _NUMBER = r"\A[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\z"
 
 
-def read_snapshots(spark: SparkSession, folder: str, fields: Sequence[str], file_pattern: str = "*") -> DataFrame:
+def read_snapshots(
+    spark: SparkSession,
+    folder: str,
+    fields: Sequence[str],
+    file_pattern: str = "*",
+    key_parts: int = 1,
+    section: str | None = None,
+) -> DataFrame:
     """Load all snapshots under ``folder`` as (snapshot, segment, record_key, field, value) rows.
 
-    Files lie in ``<date>/<segment>/`` or ``snapshot=<date>/segment=<segment>/``, and ``fields`` names the
-    values after each record's key. Absent, empty and non-numeric values are null; blank records are skipped.
-    The reader splits on ``;`` itself, so even one large file is read by many tasks.
+    Files lie in or below ``<date>/<segment>/`` or ``snapshot=<date>/segment=<segment>/``. A record starts with
+    ``key_parts`` cells of key, such as a city and a week, and ``fields`` names the values after them. Absent, empty
+    and non-numeric values are null; blank records are skipped. Where a file holds several tables on lines that
+    start ``NAME=``, ``section`` picks one.
     """
-    packed = spark.read.text(folder, lineSep=";", recursiveFileLookup=True, pathGlobFilter=file_pattern)
-    records = packed.select(
-        *named(
-            record=F.btrim("value", F.lit(" \t\r\n")),
-            snapshot="try_cast(substring_index(split_part(_metadata.file_path, '/', -3), '=', -1) AS DATE)",
-            segment="url_decode(substring_index(split_part(_metadata.file_path, '/', -2), '=', -1))",
+    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter=file_pattern)
+    if section is None:
+        # The reader splits on the separator itself, so even one large file is read by many tasks.
+        packed = files.text(folder, lineSep=";").selectExpr("_metadata.file_path AS path", "value AS record")
+    else:
+        lines = files.text(folder).where(F.col("value").startswith(f"{section}="))
+        packed = lines.selectExpr(
+            "_metadata.file_path AS path", "explode(split(substr(value, instr(value, '=') + 1), ';')) AS record"
         )
-    ).where("record != ''")
-    cells = records.select("*", F.posexplode(F.lit(list(fields))).alias("place", "field"))
-    text = F.expr("split_part(record, '|', place + 2)")
+    cells = (
+        packed.withColumn("record", F.btrim("record", F.lit(" \t\r\n")))
+        .where("record != ''")
+        .select("*", F.posexplode(F.lit(list(fields))).alias("place", "field"))
+    )
+    text = F.split_part("record", F.lit("|"), F.col("place") + key_parts + 1)
     return cells.select(
-        "snapshot",
-        "segment",
-        F.expr("split_part(record, '|', 1)").alias("record_key"),
+        F.regexp_extract("path", _FOLDERS, 1).try_cast("date").alias("snapshot"),
+        F.url_decode(F.regexp_extract("path", _FOLDERS, 2)).alias("segment"),
+        F.substring_index("record", "|", key_parts).alias("record_key"),
         "field",
         F.when(text.rlike(_NUMBER), text).cast("double").alias("value"),
     )

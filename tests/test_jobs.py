@@ -77,6 +77,7 @@ def test_a_digest_that_fails_its_check_is_not_published(spark, make_tables, stor
     assert booked == [("all", 2.0, 0.0, "green"), ("nano", 1.0, 0.0, "green"), ("nn", 1.0, 0.0, "green")]
     of_that_date = store.part(f"report_date={report_date}")
     assert {row.section for row in of_that_date.read("scorecards").collect()} == set(moving_digest.SECTIONS)
+    assert of_that_date.read("headline").where("segment = 'all' AND mtd_this IS NOT NULL").count() == 11
     assert of_that_date.read("city_grid").select("metric").distinct().count() == 9
     assert of_that_date.read("city_trends").select("metric").distinct().count() == 11
 
@@ -110,7 +111,7 @@ def test_a_stopped_freight_digest_can_be_run_again(spark, make_tables, store, mo
     assert rows_of(order_value, "period", "prior") == [("day", 100.0), ("mtd", 100.0), ("wtd", None)]
     missing = {row.component for row in digest["missing_components"].collect()}
     assert "net" in missing and "placed" not in missing
-    assert rows_of(digest["corridors"], "origin", "forward") == [("A", 1)]
+    assert rows_of(digest["corridors"], "origin", "forward", "fulfilment_pct") == [("A", 1, 100.0)]
 
 
 def test_the_freight_catalog_refuses_unregistered_metrics(spark):

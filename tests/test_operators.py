@@ -14,7 +14,7 @@ from haulometer.operators.grouping import count_entities, pick_first_with_ties,
 from haulometer.operators.joins import keep_matching, lookup
 from haulometer.operators.percentiles import percentiles
 from haulometer.operators.periods import Calendar, DateRange, Periods, add_months
-from haulometer.operators.reshape import label_grid, to_long, to_wide
+from haulometer.operators.reshape import label_grid, to_long
 from haulometer.operators.sequences import fold_chains, with_next, with_previous
 from tests.support import assert_same_rows, only_row, rows_of
 
@@ -127,10 +127,9 @@ def test_ties_are_kept_and_copies_are_not(spark):
     assert rows_of(pick_first_with_ties(rows, ["key"], [F.desc("time")]), "place") == [("a",), ("b",)]
 
 
-def test_wide_and_long_round_trip(spark):
-    wide = spark.sql("VALUES (1, 2D, NULL), (2, 3D, 4D) AS t(id, a, b)")
-    assert to_long(wide, ["id"]).count() == 4
-    assert rows_of(to_wide(to_long(wide, ["id"]), ["id"], ["a", "b"])) == rows_of(wide)
+def test_the_long_form_keeps_nulls(spark):
+    wide = spark.sql("VALUES (1, 2, NULL) AS t(id, a, b)")
+    assert rows_of(to_long(wide, ["id"])) == [(1, "a", 2.0), (1, "b", None)]
 
 
 def test_label_grid_has_every_combination(spark):

@@ -102,3 +102,15 @@ def test_snapshots_are_unpacked_from_either_folder_style(spark, tmp_path):
         (june, "nn", "0601", "a", -3.0),
         (june, "nn", "0601", "b", None),
     ]
+
+
+def test_a_snapshot_section_with_a_two_part_key(spark, tmp_path):
+    weekly = tmp_path / "2026-05-01" / "nano" / "weekly"
+    weekly.mkdir(parents=True)
+    (weekly / "prices.txt").write_text("AOV=Varnika|0504|900;Mirapol|0504\nSURGE=Varnika|0504|12\n")
+    (weekly / "other.txt").write_text("AOV=Oranpet|0504|1")
+    result = read_snapshots(spark, str(tmp_path), ["aov"], "prices.txt", key_parts=2, section="AOV")
+    assert rows_of(result, "segment", "record_key", "value") == [
+        ("nano", "Mirapol|0504", None),
+        ("nano", "Varnika|0504", 900.0),
+    ]
