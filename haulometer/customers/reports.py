@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulometer.customers import experiments, growth, retention
+from haulometer.customers import experiments, growth, retention, suppliers
 from haulometer.customers.accounts import of_business_customers, of_external_customers
 from haulometer.freight.rules import customer_orders
 from haulometer.operators.periods import MONTHLY, Cut
@@ -38,14 +38,14 @@ def vendor_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's new truck vendors is still carrying orders in the following twelve months."""
     tables = Tables(spark, data_dir)
     plates = sheets.vendor_plates(tables.sheet_rows)
-    months = retention.vendor_months(customer_orders(tables), tables.batch_links, plates)
+    months = suppliers.vendor_months(customer_orders(tables), tables.batch_links, plates)
     return retention.cohort_matrix(months, "vendor")
 
 
 def owner_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether truck owners are added as fast as they are lost, and how many of them really work."""
     tables = Tables(spark, data_dir)
-    return retention.owner_supply(tables.freight_orders, tables.partners)
+    return suppliers.owner_supply(tables.freight_orders, tables.partners)
 
 
 def pooled_retention(spark: SparkSession, data_dir: str, open_month: date = TODAY) -> DataFrame:

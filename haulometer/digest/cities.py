@@ -27,6 +27,9 @@ from haulometer.sources.tables import Tables
 THIN_ORDERS = 30
 TRAILING_WEEKS = 26
 
+# How orders end is shown as completion in the grid and as cancellation in the trends.
+_GRID_ONLY, _TREND_ONLY = "completion_pct", "cancel_pct"
+
 _CELL = ["segment", "city", "size"]
 _ANY_SIZE = Dimension("size", f"'{SIZE.total}'")
 
@@ -84,12 +87,10 @@ def size_grid(long: DataFrame) -> DataFrame:
 
     The baseline is the mean of the same days of the last six months, skipping months without orders.
     """
-    in_grid = F.col("period").isin("mtd_this", *SAME_DAYS_MONTHS) & F.expr(
-        f"city != '{NETWORK}' AND size != '{SIZE.total}' AND metric != 'cancel_pct'"
-    )
+    cells = long.where(f"city != '{NETWORK}' AND size != '{SIZE.total}' AND metric != '{_TREND_ONLY}'")
     value = F.coalesce(mean_over(["mtd_this"]), F.expr("if(metric = 'orders', 0D, NULL)"))
     return (
-        long.where(in_grid)
+        cells.where(F.col("period").isin("mtd_this", *SAME_DAYS_MONTHS))
         .groupBy(*_CELL, "metric")
         .agg(*named(value=value, baseline=mean_over(SAME_DAYS_MONTHS), months_present=months_present()))
         .withColumn("worse", F.when(settled("baseline") != 0, improvement("value - baseline") < 0))
@@ -113,13 +114,24 @@ def weekly_trends(long: DataFrame) -> DataFrame:
     """Each city's weekly ``value``, the ``mean`` of its weeks, and the week's relative distance from it."""
     return (
         long.selectExpr("*", "try_cast(period AS DATE) AS week")
-        .where(f"week IS NOT NULL AND size = '{SIZE.total}' AND metric != 'completion_pct'")
+        .where(f"week IS NOT NULL AND size = '{SIZE.total}' AND metric != '{_GRID_ONLY}'")
         .withColumn("mean", F.avg("value").over(Window.partitionBy("segment", "city", "metric")))
-        .withColumn("versus_mean", F.when(settled("mean") != 0, relative_change("value", "mean")))
+        .withColumn("versus_mean", relative_change("value", "mean"))
         .select("segment", "city", "week", "metric", "value", "mean", "versus_mean")
     )
 
 
+def both_views(long: DataFrame) -> DataFrame:
+    """``size_grid`` and ``weekly_trends`` as one table, each value with its ``baseline`` and relative ``change``."""
+    grid = size_grid(long).selectExpr("'grid' AS view", "*")
+    trends = weekly_trends(long).selectExpr("'trend' AS view", f"'{SIZE.total}' AS size", "mean AS baseline", "*")
+    return (
+        stack([grid, trends])
+        .select("view", *_CELL, "week", "metric", "value", "baseline")
+        .withColumn("change", relative_change("value", "baseline"))
+    )
+
+
 def funnel_movement(tables: Tables, report_date: date) -> DataFrame:
     """Each city's month-to-date funnel against last month's, and whether leads and conversion moved together."""
     city = replace(CITY, member=f"coalesce({CITY.member}, '(No city yet)')")
@@ -168,8 +180,8 @@ def trailing_week_baseline(orders: DataFrame, report_date: date) -> DataFrame:
 
 
 def _city_funnel(tables: Tables, layout: Layout) -> DataFrame:
-    leads = counted_leads(tables.move_leads).withColumn("package_name", F.lit(None))
-    orders = booked_orders(tables.move_orders, tables.accounts)
+    leads = counted_leads(tables.move_leads, layout.periods.span).withColumn("package_name", F.lit(None))
+    orders = booked_orders(tables.move_orders, tables.accounts, layout.periods.span)
     events = funnel_events(leads, orders, "pickup_city_name", "tier", "package_name")
     nano = f"count_if({SEGMENT_OF_BOOKING.member} = 'nano')"
     return layout.sums(layout.mark(events, "created_ts"), **FUNNEL_COUNTS, nano=nano)

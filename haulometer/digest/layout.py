@@ -85,7 +85,7 @@ class Layout:
 
     def mark(self, rows: DataFrame, time: str) -> DataFrame:
         """Classify the rows whose local ``time`` is in the periods' span, and add their ``period_bits``."""
-        in_span = rows.where(self.periods.span.holds(time))
+        in_span = self.periods.span.keep(rows, time)
         return self.classify(in_span).withColumn("period_bits", self.periods.bits(time))
 
     def sums(self, marked: DataFrame, **additive: Expr) -> DataFrame:

@@ -159,11 +159,11 @@ def ticket_load(
     """
     layout = layout.by(SEGMENT_OF_TICKET)
     marked = layout.mark(orders.where(all_of(INTRA_CITY, "crn IS NOT NULL")), "completed_ts")
-    raised = DateRange(layout.periods.span.first, as_of).holds("created_at", utc=True)
+    raised = DateRange(layout.periods.span.first, as_of).keep(tickets, "created_at", utc=True)
     kinds = {"tickets": "true"}
     if recent_from:
         kinds["recent_tickets"] = DateRange(recent_from).holds("created_at", utc=True)
-    followed = tickets.where(all_of(NUMBERED, ASKED_FOR_SUPPORT, raised)).join(layout.once_per(marked, "crn"), "crn")
+    followed = raised.where(all_of(NUMBERED, ASKED_FOR_SUPPORT)).join(layout.once_per(marked, "crn"), "crn")
     return (
         layout.distinct_counts(marked, "crn", orders="true")
         .join(layout.distinct_counts(followed, "ticket_number", **kinds), layout.keys, "left")
@@ -182,11 +182,11 @@ def incidents(orders: DataFrame, escalations: DataFrame, tickets: DataFrame, lay
     known = orders.where(all_of(INTRA_CITY, "package_name IS NOT NULL", "crn IS NOT NULL"))
     moves = layout.classify(known).groupBy("crn", *layout.names).agg(*named(was_completed=f"bool_or({COMPLETED})"))
 
-    escalated = escalations.where(all_of("escalation_key IS NOT NULL", periods.span.holds("received_on"))).select(
+    escalated = periods.span.keep(escalations.where("escalation_key IS NOT NULL"), "received_on").select(
         "crn", *named(incident="escalation_key", is_damage="false", period_bits=periods.bits("received_on"))
     )
     claim = all_of(NUMBERED, MOVE_REFERENCE, RAISED_BY_CUSTOMER, "action_taken = 'Damage form sent'")
-    claimed = tickets.where(all_of(claim, periods.span.holds("created_at", utc=True))).select(
+    claimed = periods.span.keep(tickets.where(claim), "created_at", utc=True).select(
         "crn", *named(incident="ticket_number", is_damage="true", period_bits=periods.bits("created_at", utc=True))
     )
     matched = escalated.unionByName(claimed).join(moves, "crn")

@@ -3,14 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulometer.digest import cities, measures, sections
-from haulometer.digest.layout import SIZE, Layout
-from haulometer.digest.scorecard import full_scorecard, relative_change, with_bands
+from haulometer.digest.layout import Layout
+from haulometer.digest.scorecard import full_scorecard, with_bands
 from haulometer.digest.windows import digest_periods, grid_periods, trend_weeks
-from haulometer.functions.measures import settled
-from haulometer.operators.joins import stack
 from haulometer.operators.reshape import to_long
 from haulometer.settings import REPORT_DATE
 from haulometer.sources.store import Store
@@ -100,15 +97,7 @@ def city_service_breakdowns(spark: SparkSession, data_dir: str, report_date: dat
     """
     tables = Tables(spark, data_dir)
     long = cities.service_measures(tables, report_date).unionByName(cities.ticket_measures(tables, report_date))
-    long = stage(long, "city-measures")
-    grid = cities.size_grid(long).selectExpr("'grid' AS view", "*")
-    trends = cities.weekly_trends(long).selectExpr(
-        "'trend' AS view", f"'{SIZE.total}' AS size", "mean AS baseline", "*"
-    )
-    change = F.when(settled("baseline") != 0, relative_change("value", "baseline"))
-    return stack([grid, trends]).select(
-        "view", "segment", "city", "size", "week", "metric", "value", "baseline", change.alias("change")
-    )
+    return cities.both_views(stage(long, "city-measures"))
 
 
 def city_funnel_movement(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

@@ -89,7 +89,7 @@ def improvement(change: Expr) -> Column:
 
 def relative_change(value: Expr, base: Expr) -> Column:
     """The change as a fraction of the base's size; null when the base is 0."""
-    return ratio(column(value) - column(base), F.abs(column(base)))
+    return F.when(settled(base) != 0, ratio(column(value) - column(base), F.abs(column(base))))
 
 
 def scorecard(long: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -35,17 +35,10 @@ def funnel(tables: Tables, report_date: date) -> DataFrame:
     the last lead created on its request.
     """
     layout = _layout(report_date).by(Dimension("came_by", "channel"), Dimension("package", "package"))
-    booked = booked_orders(tables.move_orders, tables.accounts).where(layout.periods.span.holds("created_ts"))
-    events = funnel_events(
-        with_channel(counted_leads(tables.move_leads)).withColumn("package", F.lit("none")),
-        with_lead_channel(
-            booked.withColumn("package", F.expr(SEGMENT_OF_BOOKING.member)),
-            tables.move_leads,
-            ["opp_created_ts", "opp_id"],
-        ),
-        "channel",
-        "package",
-    )
+    leads = with_channel(counted_leads(tables.move_leads, layout.periods.span)).withColumn("package", F.lit("none"))
+    booked = booked_orders(tables.move_orders, tables.accounts, layout.periods.span)
+    orders = with_lead_channel(booked, tables.move_leads, ["opp_created_ts", "opp_id"])
+    events = funnel_events(leads, orders.withColumn("package", F.expr(SEGMENT_OF_BOOKING.member)), "channel", "package")
     in_channel, in_segment = "channel IN ('all', came_by)", "segment IN ('all', package)"
     cells = (
         layout.sums(layout.mark(events, "created_ts"), **FUNNEL_COUNTS)

@@ -135,7 +135,7 @@ def rebooking_rates(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """
     bands = list(LATENCY_HOURS)
     within = {band: ", ".join(map(repr, bands[: place + 1])) for place, band in enumerate(bands)}
-    from_first_day = orders.where(DateRange(cut.span.first).holds("created_at", utc=True))
+    from_first_day = DateRange(cut.span.first).keep(orders, "created_at", utc=True)
     return (
         cut.label(rebookings(from_first_day), "day")
         .groupBy(cut.key)

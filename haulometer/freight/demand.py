@@ -96,7 +96,7 @@ def unique_demand(orders: DataFrame, cut: Cut = DAILY, keep_unrecorded: bool = F
     """Demand chains by the day they start, and how many of them ended in a delivery."""
     # Whether an order starts a chain depends on nothing earlier than the day before it.
     context = DateRange(cut.span.first and cut.span.first - ONE_DAY)
-    chains = demand_chains(chain_steps(orders.where(context.holds("created_at", utc=True)), keep_unrecorded))
+    chains = demand_chains(chain_steps(context.keep(orders, "created_at", utc=True), keep_unrecorded))
     return (
         cut.label(chains, "day")
         .groupBy(cut.key)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from haulometer.customers.accounts import of_business_customers
-from haulometer.freight import cancellations, clubbing, demand, fulfilment, pacing, risk, routes, service, trips
+from haulometer.freight import cancellations, clubbing, demand, fulfilment, margin, pacing, risk, routes, service, trips
 from haulometer.freight.rules import customer_orders
 from haulometer.operators.periods import DAILY, MONTHLY, Calendar, Cut, add_months
 from haulometer.settings import REPORT_DATE
@@ -127,7 +127,7 @@ def corridor_clubbing(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) ->
 def gross_margin(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
     """Revenue less the cost of trips, with discounts and the part of revenue due to reweighing."""
     tables = Tables(spark, data_dir)
-    return trips.gross_margin(customer_orders(tables), tables.batch_links, sheets.trip_log(tables.sheet_rows), cut)
+    return margin.gross_margin(customer_orders(tables), tables.batch_links, sheets.trip_log(tables.sheet_rows), cut)
 
 
 def clubbing_opportunity(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:

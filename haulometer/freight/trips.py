@@ -8,8 +8,6 @@ from haulometer.freight.rules import (
     CANCELLED,
     COMPLETED,
     active_plates,
-    billed_fare,
-    current_fares,
     declared_grams,
     delivered_links,
     latest_links,
@@ -17,7 +15,7 @@ from haulometer.freight.rules import (
 )
 from haulometer.functions.expressions import named
 from haulometer.functions.lists import largest
-from haulometer.functions.measures import GRAMS_PER_KG, MINOR_UNITS, percent, ratio, share, total
+from haulometer.functions.measures import GRAMS_PER_KG, percent, ratio, share
 from haulometer.functions.times import local_day
 from haulometer.operators.joins import lookup
 from haulometer.operators.periods import DAILY, MONTHLY, Cut
@@ -163,27 +161,7 @@ def return_trip_share(
     after the truck's previous trip began. Trucks are followed over all history, whatever the cut. A trip counts
     in each period in which an order was linked to it.
     """
-    drops = routes.where(ACTIVE_ROUTE).select("route_id", "drop_city")
-    homes = (
-        partners.select(F.inline("vehicles"))
-        .where("service_zone_type = 'PICKUP' AND registration_number IS NOT NULL")
-        .selectExpr("struct(registration_number AS plate, service_zone_name AS drop_city) AS leg", "true AS homeward")
-        .distinct()
-    )
-    carried = (
-        orders.where(COMPLETED)
-        .select("order_id", "route_id", active_plates().alias("plates"))
-        .join(latest_links(links), "order_id")
-        .join(drops, "route_id", "left")
-        .select("batch_id", "linked_at", "drop_city", F.explode_outer("plates").alias("plate"))
-        .withColumn("leg", F.expr("if(plate IS NULL OR drop_city IS NULL, NULL, struct(plate, drop_city))"))
-    )
-    stints = stage(
-        lookup(carried, homes, "leg")
-        .groupBy("batch_id", "plate", local_day("linked_at").alias("day"))
-        .agg(*named(began="min(linked_at)", headed_home="max(if(homeward, linked_at, NULL))")),
-        "truck-stints",
-    )
+    stints = stage(_truck_stints(orders, links, routes, partners), "truck-stints")
     truck_trips = (
         stints.where("plate IS NOT NULL")
         .groupBy("plate", "batch_id")
@@ -205,44 +183,27 @@ def return_trip_share(
     )
 
 
-def gross_margin(orders: DataFrame, links: DataFrame, trip_log: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
-    """Revenue, cost, discounts and margin of completed orders, and how much of revenue came from reweighing.
-
-    The log repeats a whole trip's cost on each of its orders, so the largest counts once, in the period of the
-    trip's first order.
-    """
-    costs = trip_log.where("external_id IS NOT NULL").groupBy("external_id").agg(*named(cost="max(cost)"))
-    billed = orders.where(COMPLETED).select(
-        "order_id",
-        "external_id",
-        "estimated_fare",
-        *named(day=local_day("created_at"), fare=billed_fare(), off=current_fares("it.discount_amount_minor_units")),
+def _truck_stints(orders: DataFrame, links: DataFrame, routes: DataFrame, partners: DataFrame) -> DataFrame:
+    """Per batch, plate and day: when its first order was linked (``began``), and its last one bound for home."""
+    drops = routes.where(ACTIVE_ROUTE).select("route_id", "drop_city")
+    homes = (
+        partners.select(F.inline("vehicles"))
+        .where("service_zone_type = 'PICKUP' AND registration_number IS NOT NULL")
+        .selectExpr("struct(registration_number AS plate, service_zone_name AS drop_city) AS leg", "true AS homeward")
+        .distinct()
     )
-    whole_trip = Window.partitionBy("batch_id")
-    opens_trip = F.isnotnull("batch_id") & (F.col("day") == F.min("day").over(whole_trip))
-    trip_days = (
-        billed.join(costs, "external_id", "left")
-        .join(latest_links(links), "order_id", "left")
-        .groupBy("batch_id", "day")
-        .agg(*named(orders="count(*)", fare="sum(fare)", quote="sum(estimated_fare)", off="sum(off)", cost="max(cost)"))
-        .withColumn("cost", F.when(opens_trip, F.max("cost").over(whole_trip)))
+    carried = (
+        orders.where(COMPLETED)
+        .select("order_id", "route_id", active_plates().alias("plates"))
+        .join(latest_links(links), "order_id")
+        .join(drops, "route_id", "left")
+        .select("batch_id", "linked_at", "drop_city", F.explode_outer("plates").alias("plate"))
+        .withColumn("leg", F.expr("if(plate IS NULL OR drop_city IS NULL, NULL, struct(plate, drop_city))"))
     )
     return (
-        cut.label(trip_days, "day")
-        .groupBy(cut.key)
-        .agg(
-            *named(
-                orders="sum(orders)",
-                revenue=total("fare") / MINOR_UNITS,
-                cost=total("cost").cast("double"),
-                discount=total("off") / MINOR_UNITS,
-                quoted=total("quote") / MINOR_UNITS,
-            )
-        )
-        .withColumns(
-            {"margin_pct": percent("revenue - cost", "revenue"), "revision_pct": percent("revenue - quoted", "revenue")}
-        )
-        .drop("quoted")
+        lookup(carried, homes, "leg")
+        .groupBy("batch_id", "plate", local_day("linked_at").alias("day"))
+        .agg(*named(began="min(linked_at)", headed_home="max(if(homeward, linked_at, NULL))"))
     )
 
 

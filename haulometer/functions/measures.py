@@ -25,7 +25,7 @@ def ratio(numerator: Expr, denominator: Expr, digits: int | None = None) -> Colu
 
 def percent(numerator: Expr, denominator: Expr, digits: int | None = None) -> Column:
     """100 × ``numerator`` ÷ ``denominator``. Scaling before dividing keeps exact halves exact."""
-    return ratio(column(numerator) * 100, denominator, digits)
+    return ratio(column(numerator) * 100.0, denominator, digits)
 
 
 def count_where(*conditions: str) -> Column:

@@ -27,8 +27,8 @@ REBOOKING_MINUTES = 60
 
 def reported_requests(demand: DataFrame, accounts: DataFrame, span: DateRange = ALL_TIME) -> DataFrame:
     """External customers' requests for the five reported vehicle sizes in tier-1 regions, of any status."""
-    in_scope = all_of("lower(tier) = 'tier 1'", REPORTED_VEHICLE, span.holds("order_time"))
-    return of_external_customers(demand.where(in_scope), accounts)
+    in_scope = all_of("lower(tier) = 'tier 1'", REPORTED_VEHICLE)
+    return of_external_customers(span.keep(demand, "order_time").where(in_scope), accounts)
 
 
 def requests_with_distance(demand: DataFrame, accounts: DataFrame, span: DateRange = ALL_TIME) -> DataFrame:

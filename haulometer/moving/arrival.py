@@ -51,7 +51,7 @@ def on_time_arrival(orders: DataFrame, actions: DataFrame, cut: Cut = MONTHLY) -
 
     Moves without a start tap are ``unset`` and stay in the denominator. ``long_delay_share`` is a fraction.
     """
-    moves = orders.where(all_of(FINISHED_MOVE, cut.span.holds("completed_ts")))
+    moves = cut.span.keep(orders.where(FINISHED_MOVE), "completed_ts")
     return (
         cut.label(with_start(moves, actions, ["completed_ts"]), "completed_ts")
         .groupBy(cut.key)
@@ -70,7 +70,7 @@ def on_time_arrival(orders: DataFrame, actions: DataFrame, cut: Cut = MONTHLY) -
 
 def on_time_by_slot(orders: DataFrame, actions: DataFrame, cut: Cut = DAILY, near_km: float = 0.5) -> DataFrame:
     """Starts at most 30 minutes late per city, scheduled day and time of day, with and without a place test."""
-    moves = orders.where(all_of(INTRA_CITY, COMPLETED, "pickup_city_name IS NOT NULL", cut.span.holds("shifting_ts")))
+    moves = cut.span.keep(orders.where(all_of(INTRA_CITY, COMPLETED, "pickup_city_name IS NOT NULL")), "shifting_ts")
     slot = first_match(
         {"morning": "hour(shifting_ts) BETWEEN 4 AND 10", "afternoon": "hour(shifting_ts) BETWEEN 11 AND 15"}, "evening"
     )

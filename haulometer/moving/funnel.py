@@ -11,7 +11,7 @@ from haulometer.functions.times import month_of, week_of
 from haulometer.moving.rules import INTRA_CITY, MOVE_REFERENCE, NANO_PREFIX, NORMAL_USER, in_city, with_account
 from haulometer.operators.grouping import pick_first, with_totals
 from haulometer.operators.joins import lookup
-from haulometer.operators.periods import ALL_TIME, MONTHLY, Calendar, Cut, DateRange
+from haulometer.operators.periods import ALL_TIME, DAILY, MONTHLY, Cut, DateRange
 from haulometer.operators.reshape import to_rows
 
 # A lead's channel is the first that matches; a lead that matches none came from the mobile website.
@@ -31,14 +31,15 @@ FUNNEL_COUNTS = {"leads": "count_if(NOT is_order)", "orders": "count_if(is_order
 _NOT_KNOWN_NANO = f"({NANO_PREFIX}) IS NOT TRUE"
 
 
-def counted_leads(leads: DataFrame) -> DataFrame:
+def counted_leads(leads: DataFrame, span: DateRange = ALL_TIME) -> DataFrame:
     """Normal users' leads for a move within one city, or of a type not yet known."""
-    return leads.where(all_of(NORMAL_USER, f"{INTRA_CITY} OR shifting_type IS NULL"))
+    return span.keep(leads, "opp_created_ts").where(all_of(NORMAL_USER, f"{INTRA_CITY} OR shifting_type IS NULL"))
 
 
-def booked_orders(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+def booked_orders(orders: DataFrame, accounts: DataFrame, span: DateRange = ALL_TIME) -> DataFrame:
     """Normal users' orders within one city, whatever became of them."""
-    return with_account(orders.where(all_of(NORMAL_USER, INTRA_CITY, MOVE_REFERENCE)), accounts)
+    booked = span.keep(orders, "created_ts").where(all_of(NORMAL_USER, INTRA_CITY, MOVE_REFERENCE))
+    return with_account(booked, accounts)
 
 
 def with_channel(leads: DataFrame) -> DataFrame:
@@ -68,10 +69,9 @@ def channel_funnel(
     Besides the four channels there are ``website`` (desktop and mobile) and ``all``. An order's channel is that
     of the highest-numbered lead on its request, counted or not.
     """
-    booked = booked_orders(in_city(orders, city), accounts).where(all_of(_NOT_KNOWN_NANO, cut.span.holds("created_ts")))
-    events = funnel_events(
-        with_channel(counted_leads(in_city(leads, city))), with_lead_channel(booked, leads, ["opp_id"]), "channel"
-    )
+    enquired = counted_leads(in_city(leads, city), cut.span)
+    booked = booked_orders(in_city(orders, city), accounts, cut.span).where(_NOT_KNOWN_NANO)
+    events = funnel_events(with_channel(enquired), with_lead_channel(booked, leads, ["opp_id"]), "channel")
     groups = {name: f"channel = '{name}'" for name in CHANNEL_TESTS}
     groups |= {"website": "channel IN ('desktop', 'mobile')", "all": "true"}
     wide = (
@@ -108,9 +108,9 @@ def funnel_trends(leads: DataFrame, orders: DataFrame, accounts: DataFrame, span
 
     A week that spans two months appears under each, with that month's days only and the same Monday.
     """
-    booked = booked_orders(orders, accounts).where(_NOT_KNOWN_NANO)
-    events = funnel_events(counted_leads(leads), booked, "pickup_city_name AS city")
-    daily = Calendar("day", span).label(events, "created_ts").groupBy("day", "city").agg(*named(**FUNNEL_COUNTS))
+    booked = booked_orders(orders, accounts, span).where(_NOT_KNOWN_NANO)
+    events = funnel_events(counted_leads(leads, span), booked, "pickup_city_name AS city")
+    daily = DAILY.label(events, "created_ts").groupBy("day", "city").agg(*named(**FUNNEL_COUNTS))
     grains = {"day": {"period_start": "day"}, "week": {"period_start": week_of("day")}}
     return (
         with_totals(to_rows(daily, daily.columns, "grain", grains), city="(all)")

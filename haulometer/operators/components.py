@@ -48,7 +48,9 @@ def _partition(edges: DataFrame, number: int) -> DataFrame:
     hash, which shrinks long paths by a constant factor whatever their ids.
     """
     a, b = (F.xxhash64(end, F.lit(number)) if number else F.col(end) for end in ("a", "b"))
-    return edges.select("a", "b").distinct().repartitionByRange(F.least(a, b), F.greatest(a, b))
+    ends = [F.least(a, b), F.greatest(a, b)]
+    # Sorted, so that a task that is run again cuts the same chunks as the attempt whose output is partly in use.
+    return edges.select("a", "b").distinct().repartitionByRange(*ends).sortWithinPartitions(*ends, "a", "b")
 
 
 def _joiner(edges_per_chunk: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

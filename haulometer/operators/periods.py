@@ -53,7 +53,7 @@ class DateRange:
     def holds(self, time: str, utc: bool = False) -> str:
         """The SQL condition that a date or timestamp column is in the range, and not null.
 
-        For a UTC column the bounds are shifted and the column is left bare, so the filter reaches the scan.
+        For a UTC column the bounds are shifted, once, and not the column on every row.
         """
         shift = LOCAL_OFFSET if utc else timedelta()
 
@@ -67,6 +67,19 @@ class DateRange:
             tests.append(f"{time} < {midnight(self.last + ONE_DAY)}")
         return " AND ".join(tests)
 
+    def keep(self, rows: DataFrame, time: str, utc: bool = False) -> DataFrame:
+        """The rows whose ``time`` the range ``holds``.
+
+        Spark does not skip Parquet row groups by timestamps without a zone. A large table should therefore be
+        partitioned by the date of its main time, in a column ``<time>_date``; whole folders are then left unread.
+        """
+        tests = [self.holds(time, utc)]
+        if (self.first or self.last) and f"{time}_date" in rows.columns:
+            # A day's margin covers the distance between a UTC date and the local one.
+            dates = DateRange(self.first and self.first - ONE_DAY, self.last and self.last + ONE_DAY) if utc else self
+            tests.append(dates.holds(f"{time}_date"))
+        return rows.where(" AND ".join(tests))
+
 
 ALL_TIME = DateRange()
 
@@ -94,7 +107,7 @@ class Calendar:
 
     def label(self, rows: DataFrame, time: str, utc: bool = False) -> DataFrame:
         """Keep the rows whose ``time`` is in the span, and add their period."""
-        return rows.where(self.span.holds(time, utc)).withColumn(self.key, self.start_of(time, utc))
+        return self.span.keep(rows, time, utc).withColumn(self.key, self.start_of(time, utc))
 
 
 MONTHLY = Calendar("month")
@@ -127,7 +140,7 @@ class Periods:
     def label(self, rows: DataFrame, time: str, utc: bool = False) -> DataFrame:
         """Repeat each row under every period that holds its ``time``."""
         tests = {name: days.holds(time, utc) for name, days in self.ranges.items()}
-        return fan_out(rows.where(self.span.holds(time, utc)), self.key, tests)
+        return fan_out(self.span.keep(rows, time, utc), self.key, tests)
 
     def bits(self, time: str, utc: bool = False) -> Column:
         """The set of periods that hold ``time``, one bit each. ``bit_or`` unites such sets."""

@@ -49,7 +49,8 @@ def fold_chains(
         """Carry each chain's start down to its last piece, and keep that piece only."""
         running = {f"_through_{name}": F.sum(name).over(so_far) for name in sums}
         before = {name: f"_through_{name} - {name}" for name in sums}
-        start = F.when(joins_previous, None).otherwise(F.struct("head", *named(opens="previous IS NULL", **before)))
+        starts = F.isnull("previous") | ~joins_previous.eqNullSafe(True)
+        start = F.when(starts, F.struct("head", *named(opens="previous IS NULL", **before)))
         return (
             pieces.withColumns({"previous": F.lag("tail").over(timeline), **running})
             .withColumn("_start", start)

@@ -63,13 +63,22 @@ def publish_freight_digest(tables: Tables, store: Store, report_day: date) -> di
 
 
 def freight_daily_digest(
-    spark: SparkSession, data_dir: str, history_dir: str | None = None, report_day: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    history_dir: str | None = None,
+    report_day: date = REPORT_DATE,
+    fail_if_stale: bool = False,
 ) -> DataFrame:
-    """Publish the daily freight digest and return its four headline metrics; no rows when the feed is stale."""
+    """Publish the daily freight digest and return its four headline metrics.
+
+    While the order feed is behind there are no rows, or with ``fail_if_stale`` an error for a scheduler to retry on.
+    """
     nothing = empty_table(spark, SHOWN_SCHEMA)
     try:
         digest = publish_freight_digest(Tables(spark, data_dir), Store(spark, history_dir), report_day)
     except StaleFeedError as error:
+        if fail_if_stale:
+            raise
         log.warning("No digest was written: %s", error)
         return nothing
     return digest["scorecard"].where(F.col("metric").isin(*SHOWN_METRICS)).select(*nothing.columns)

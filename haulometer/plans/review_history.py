@@ -102,9 +102,9 @@ def _review(tables: Tables, staging: Release, open_month: date) -> DataFrame:
     cut = Calendar("month", DateRange.months(*months))
     staged = staging.write_all(
         {
-            "leads": lambda: first_orders.reviewed_leads(tables.move_leads.where(cut.span.holds("opp_created_ts"))),
+            "leads": lambda: first_orders.reviewed_leads(cut.span.keep(tables.move_leads, "opp_created_ts")),
             "orders": lambda: first_orders.first_live_orders(
-                tables.move_orders.where(cut.span.holds("created_ts")), tables.accounts
+                cut.span.keep(tables.move_orders, "created_ts"), tables.accounts
             ),
         }
     )

@@ -68,11 +68,17 @@ def join_health(left: DataFrame, left_key: str, right: DataFrame, right_key: str
             null_keys=total("copies", "key IS NULL"),
             orphans=total("copies", "key IS NOT NULL AND matches = 0"),
             fanned_out=total("copies", "matches >= 2"),
-            joined_rows=total("copies * greatest(matches, 1)"),
+            joined_rows=total("CAST(copies AS DECIMAL(18)) * greatest(matches, 1)"),
             max_matches="coalesce(max(matches), 0)",
         )
     )
-    return summary.withColumn("inflation_pct", percent("joined_rows - left_rows", "left_rows"))
+    # Two hot keys can multiply past what a bigint holds; the size is then null, and the percentage still right.
+    return summary.withColumns(
+        {
+            "joined_rows": F.col("joined_rows").try_cast("bigint"),
+            "inflation_pct": percent("joined_rows - left_rows", "left_rows"),
+        }
+    )
 
 
 def link_health(tables: Tables) -> DataFrame:

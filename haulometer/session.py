@@ -18,7 +18,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and histograms are kept for a few hundred report rows; hashing them beats sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Recording the Python call site of every Column costs ten round trips to the JVM each.
+    # Adaptive execution describes the whole plan again after every stage; the short form is enough.
+    "spark.sql.ui.explainMode": "simple",
+    # The digests compile more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every Column costs ten calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from haulometer.functions.parsing import parse_json
 
+IN_SESSION = "app_session_id IS NOT NULL"
+
 LIST_SHOWN = "event_name = 'vehicles_loaded'"
 PRESELECTED = "event_name = 'vehicle_auto_selected'"
 CONFIRMED = "event_name = 'confirm_clicked'"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulometer.customers.accounts import of_external_customers
 from haulometer.freight.rules import COMPLETED
 from haulometer.functions.expressions import first_match, named
-from haulometer.functions.measures import percent, ratio, share, total
+from haulometer.functions.measures import percent, ratio
 from haulometer.functions.times import seconds_between
 from haulometer.operators.grouping import count_entities
 from haulometer.operators.joins import lookup
@@ -15,11 +15,9 @@ from haulometer.operators.periods import MONTHLY, Cut
 from haulometer.sessions.events import (
     ARM_SPELLINGS,
     BOOKING_CLICK,
-    CONFIRMED,
-    FREIGHT_OPTION_IDS,
+    IN_SESSION,
     LIST_SHOWN,
     ORDER_PLACED,
-    PRESELECTED,
     QUOTE_SHOWN,
     freight_position,
     freight_views,
@@ -27,12 +25,6 @@ from haulometer.sessions.events import (
     with_attributes,
 )
 
-# Places from this one down are off the first screen and are reported together.
-LAST_POSITION = 4
-
-_IN_SESSION = "app_session_id IS NOT NULL"
-_LIST_FLAGS = ("saw_list", "preselected", "chosen")
-
 
 def session_conversion(events: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Sessions and those that placed an order. A period's events without a session count as one session."""
@@ -41,33 +33,13 @@ def session_conversion(events: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     return counts.withColumn("conversion_pct", percent("ordering_sessions", "sessions", 2))
 
 
-def serviceable_reach(events: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
-    """Sessions shown a vehicle list, the ``serviceable`` ones that offered freight, and what those went on to do."""
-    sessions = (
-        _list_signals(events, cut, also=ORDER_PLACED)
-        .groupBy(cut.key, "app_session_id")
-        .agg(
-            *named(offered="count(place) > 0", ordered=f"bool_or({ORDER_PLACED})"),
-            *(F.bool_or(flag).alias(flag) for flag in _LIST_FLAGS),
-        )
-    )
-    return (
-        sessions.where("saw_list")
-        .groupBy(cut.key)
-        .agg(
-            *named(sessions="count(*)", serviceable="count_if(offered)", serviceable_pct=share("offered")),
-            *(share(step, among="offered").alias(f"{step}_pct") for step in ("preselected", "chosen", "ordered")),
-        )
-    )
-
-
 def session_funnel(events: DataFrame, orders: DataFrame, accounts: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Sessions that saw freight, saw a quote and clicked to book, by new or repeat customer and by variant.
 
     The steps are counted independently, so a step rate can pass 1. A customer is a repeat one from the moment
     they book their first order that completes.
     """
-    steps = events.where(_IN_SESSION).where(
+    steps = events.where(IN_SESSION).where(
         F.expr(f"{QUOTE_SHOWN} OR {BOOKING_CLICK}") | (F.expr(LIST_SHOWN) & may_name_freight())
     )
     variants = {arm: F.col("variant_name").isin(*spellings) for arm, spellings in ARM_SPELLINGS.items()}
@@ -105,7 +77,7 @@ def sessions_before_first_order(
 ) -> DataFrame:
     """New customers by the time of their first completed order, and the sessions that showed them freight before."""
     newcomers = of_external_customers(_first_orders(orders), accounts)
-    earlier_views = lookup(freight_views(events.where(_IN_SESSION)), newcomers, "customer_id", "inner").where(
+    earlier_views = lookup(freight_views(events.where(IN_SESSION)), newcomers, "customer_id", "inner").where(
         "event_timestamp < first_order_at"
     )
     sessions = (
@@ -125,7 +97,7 @@ def sessions_before_first_order(
 
 def time_to_book(events: DataFrame, accounts: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """The median minutes from a session's first vehicle list to its first booking click after that."""
-    in_session = of_external_customers(events.where(_IN_SESSION), accounts)
+    in_session = of_external_customers(events.where(IN_SESSION), accounts)
     beginnings = in_session.where(LIST_SHOWN).groupBy("app_session_id").agg(*named(began="min(event_timestamp)"))
     booked = (
         lookup(in_session.where(BOOKING_CLICK), beginnings, "app_session_id", "inner")
@@ -137,55 +109,5 @@ def time_to_book(events: DataFrame, accounts: DataFrame, cut: Cut = MONTHLY) ->
     return percentiles(dated, [cut.key], {"median_minutes": ("minutes", 0.5)}, count_as="sessions")
 
 
-def listing_engagement(events: DataFrame, accounts: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
-    """Per place of freight in the vehicle list: its sessions, and how often it was preselected and chosen in them.
-
-    ``user_share_pct`` is the percent of the customers shown any list who saw freight in that place.
-    """
-    places = F.expr(f"bit_or(if(place IS NULL, 0, shiftleft(1, int(least(place, {LAST_POSITION})))))")
-    # One pass reduces the events to a row per session and a row per customer, then to a count per pattern.
-    patterns = (
-        of_external_customers(_list_signals(events, cut), accounts)
-        .groupingSets([[cut.key, "app_session_id"], [cut.key, "customer_id"]], cut.key, "app_session_id", "customer_id")
-        .agg(places.alias("places"), *(F.bool_or(flag).alias(flag) for flag in _LIST_FLAGS))
-        .groupBy(cut.key, F.expr(_IN_SESSION).alias("is_session"), "places", *_LIST_FLAGS)
-        .agg(*named(members="count(*)"))
-    )
-    there = "getbit(places, position) = 1"
-    sessions = total("members", f"is_session AND {there}")
-    return (
-        patterns.withColumn("position", F.explode(F.lit(list(range(LAST_POSITION + 1)))))
-        .groupBy(cut.key, "position")
-        .agg(
-            *named(
-                sessions=sessions,
-                default_pct=percent(total("members", f"is_session AND {there} AND preselected"), sessions),
-                chosen_pct=percent(total("members", f"is_session AND {there} AND chosen"), sessions),
-                user_share_pct=percent(
-                    total("members", f"NOT is_session AND {there}"), total("members", "NOT is_session AND saw_list")
-                ),
-            )
-        )
-        .where("sessions > 0")
-    )
-
-
-def _list_signals(events: DataFrame, cut: Cut, also: str = "false") -> DataFrame:
-    """Events about the vehicle list, and any that ``also`` admits, with freight's ``place`` and the list flags."""
-    relevant = events.where(_IN_SESSION).where(
-        F.expr(f"{LIST_SHOWN} OR {also}") | (F.expr(f"{PRESELECTED} OR {CONFIRMED}") & may_name_freight())
-    )
-    relevant = relevant.withColumn("variable_attr", F.when(may_name_freight(), F.col("variable_attr")))
-    is_freight = F.col("vehicle_id").isin(*map(str, FREIGHT_OPTION_IDS))
-    return with_attributes(cut.label(relevant, "event_timestamp", utc=True)).withColumns(
-        {
-            "place": F.when(F.expr(LIST_SHOWN), freight_position()),
-            "saw_list": F.expr(LIST_SHOWN),
-            "preselected": F.expr(PRESELECTED) & is_freight,
-            "chosen": F.expr(CONFIRMED) & is_freight,
-        }
-    )
-
-
 def _first_orders(orders: DataFrame) -> DataFrame:
     return orders.where(COMPLETED).groupBy("customer_id").agg(*named(first_order_at="min(created_at)"))

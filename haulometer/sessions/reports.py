@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulometer.customers.accounts import of_business_customers, of_external_customers
 from haulometer.operators.periods import ALL_TIME, MONTHLY, Cut, DateRange
-from haulometer.sessions import audience, funnel
+from haulometer.sessions import audience, funnel, listing
 from haulometer.sources.store import Store
 from haulometer.sources.tables import Tables
 
@@ -18,7 +18,7 @@ def session_conversion(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -
 def serviceable_reach(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
     """In how many of business customers' sessions freight is on offer, and how often it is then taken."""
     tables = Tables(spark, data_dir)
-    return funnel.serviceable_reach(of_business_customers(tables.app_events, tables.accounts), cut)
+    return listing.serviceable_reach(of_business_customers(tables.app_events, tables.accounts), cut)
 
 
 def session_funnel(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
@@ -42,7 +42,7 @@ def time_to_book(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> Data
 def listing_engagement(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
     """How the freight option's place in the vehicle list bears on its being chosen."""
     tables = Tables(spark, data_dir)
-    return funnel.listing_engagement(tables.app_events, tables.accounts, cut)
+    return listing.listing_engagement(tables.app_events, tables.accounts, cut)
 
 
 def approx_active_users(

@@ -77,7 +77,8 @@ def test_a_digest_that_fails_its_check_is_not_published(spark, make_tables, stor
     assert booked == [("all", 2.0, 0.0, "green"), ("nano", 1.0, 0.0, "green"), ("nn", 1.0, 0.0, "green")]
     of_that_date = store.part(f"report_date={report_date}")
     assert {row.section for row in of_that_date.read("scorecards").collect()} == set(moving_digest.SECTIONS)
-    assert of_that_date.read("headline").where("segment = 'all' AND mtd_this IS NOT NULL").count() == 11
+    filled = of_that_date.read("headline").where("segment = 'all' AND mtd_this IS NOT NULL")
+    assert {row.metric for row in filled.collect()} == set(moving_digest.HEADLINE_METRICS)
     assert of_that_date.read("city_grid").select("metric").distinct().count() == 9
     assert of_that_date.read("city_trends").select("metric").distinct().count() == 11
 
@@ -91,6 +92,8 @@ def test_a_digest_that_fails_its_check_is_not_published(spark, make_tables, stor
 def test_a_stale_feed_stops_the_freight_digest_before_any_write(spark, make_tables, tmp_path):
     folder = make_tables(freight_orders=[shipment("2026-07-30 17:29:59")])
     assert freight_digest.freight_daily_digest(spark, folder, str(tmp_path), date(2026, 7, 30)).isEmpty()
+    with pytest.raises(freight_digest.StaleFeedError, match="22:59:59"):
+        freight_digest.freight_daily_digest(spark, folder, str(tmp_path), date(2026, 7, 30), fail_if_stale=True)
     assert not any(tmp_path.iterdir())
 
 

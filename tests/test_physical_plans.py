@@ -3,10 +3,12 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from haulometer.digest.reports import digest_allocation
+from haulometer.freight import demand
 from haulometer.freight.reports import allocation_clock, daily_demand, rebooking_after_cancel, route_weekly_trend
 from haulometer.freight.rules import latest_links
 from haulometer.operators.joins import lookup
@@ -14,7 +16,8 @@ from haulometer.operators.periods import Calendar, DateRange
 from haulometer.operators.sequences import with_previous
 from haulometer.sessions.reports import listing_engagement, session_funnel
 from haulometer.sources.tables import Tables
-from tests.support import plan_of, session_settings
+from tests.rows import shipment
+from tests.support import arrow_table, only_row, plan_of, session_settings
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -37,6 +40,18 @@ def test_date_bounds_and_the_column_list_reach_the_scan(spark, sample_dir):
     assert "struct<customer_id:bigint,state:int,created_at:timestamp_ntz,estimated_fare:bigint>" in plan
 
 
+def test_a_table_partitioned_by_date_is_read_only_where_the_span_is(spark, tmp_path):
+    for time in ("2026-04-01 12:00", "2026-04-30 18:30", "2026-05-31 18:29", "2026-05-31 18:30"):
+        day_folder = tmp_path / "freight_orders.parquet" / f"created_at_date={time[:10]}"
+        day_folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table("freight_orders", [shipment(time)]), day_folder / f"{time[-2:]}.parquet")
+    orders = Tables(spark, str(tmp_path)).freight_orders
+    # Deliberately corrupted, so that reading it would fail the test.
+    next(tmp_path.glob("*/*=2026-04-01/*")).write_text("not Parquet")
+    may = demand.daily_demand(orders, Calendar("month", DateRange.month(date(2026, 5, 1))))
+    assert only_row(may)["placed"] == 2
+
+
 def test_the_latest_row_is_picked_before_the_shuffle_too(spark, sample_dir):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(latest_links(Tables(spark, sample_dir).batch_links)))
 
