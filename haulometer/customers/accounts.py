@@ -1,31 +1,45 @@
 """Filtering and tagging rows by their customer's account.
 
-No join here is hinted. Accounts grow with the business, so Spark broadcasts them only when it measures the side
-to be small; otherwise it shuffles, and splits a hot customer's partition at run time.
+Accounts grow with the business, so each step takes only the accounts it needs and broadcasts them only if they are
+few. Otherwise the join shuffles, and adaptive execution splits a hot customer's partition.
 """
 
 from pyspark.sql import DataFrame
 
+from haulometer.operators.joins import broadcast_if_small
+
 CUSTOMER_TYPES = ("Business", "Personal")
 
 _BUSINESS = "frequency BETWEEN 1 AND 4"
 
 
+def internal_customers(accounts: DataFrame) -> DataFrame:
+    """The ids of staff and test accounts."""
+    return accounts.where("is_internal").select("customer_id")
+
+
 def of_external_customers(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The rows that have a customer other than a staff or test account. A customer need not have an account."""
-    return rows.where("customer_id IS NOT NULL").join(accounts.where("is_internal"), "customer_id", "left_anti")
+    """The rows that have a customer who is not internal. A customer need not have an account."""
+    internal = broadcast_if_small(internal_customers(accounts))
+    return rows.where("customer_id IS NOT NULL").join(internal, "customer_id", "left_anti")
+
+
+def of_known_customers(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The rows whose customer has an account."""
+    return rows.join(broadcast_if_small(accounts.select("customer_id")), "customer_id", "left_semi")
 
 
 def of_business_customers(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """The rows of external customers whose account marks them as businesses."""
-    return rows.join(accounts.where(f"{_BUSINESS} AND NOT is_internal"), "customer_id", "left_semi")
+    return of_known_customers(rows, accounts.where(f"{_BUSINESS} AND NOT is_internal"))
 
 
 def with_customer_type(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """The rows ``of_external_customers`` with their ``customer_type``; without an account it is Personal."""
+    not_personal = accounts.where(f"is_internal OR {_BUSINESS}").select("customer_id", "is_internal")
     return (
         rows.where("customer_id IS NOT NULL")
-        .join(accounts, "customer_id", "left")
+        .join(broadcast_if_small(not_personal), "customer_id", "left")
         .where("is_internal IS NOT TRUE")
-        .selectExpr(*rows.columns, f"if({_BUSINESS}, 'Business', 'Personal') AS customer_type")
+        .selectExpr(*rows.columns, "if(is_internal IS NULL, 'Personal', 'Business') AS customer_type")
     )

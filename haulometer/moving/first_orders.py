@@ -7,6 +7,7 @@ was computed with them, so they are kept apart.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulometer.customers.accounts import of_known_customers
 from haulometer.functions.expressions import all_of, named
 from haulometer.functions.geo import distance_km
 from haulometer.functions.measures import percent, share
@@ -15,7 +16,7 @@ from haulometer.moving.arrival import START_TAP, pickup_point
 from haulometer.moving.durations import stage_minutes
 from haulometer.moving.edits import edit_rates
 from haulometer.moving.funnel import CHANNEL_TESTS, FUNNEL_COUNTS, funnel_events
-from haulometer.moving.rules import COMPLETED, FLAGGED_NOT_NANO, INTRA_CITY, with_account
+from haulometer.moving.rules import COMPLETED, FLAGGED_NOT_NANO, INTRA_CITY
 from haulometer.moving.tickets import RAISED_BY_CREW, count_by_stage, rates_by_stage
 from haulometer.operators.grouping import fan_out, pick_first
 from haulometer.operators.joins import keep_matching, lookup
@@ -53,7 +54,7 @@ def reviewed_leads(leads: DataFrame) -> DataFrame:
 
 def first_live_orders(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """The earliest order of each request that was not cancelled. Orders without a request count as one."""
-    live = with_account(orders.where(all_of(_REVIEWED, "order_status != 'cancelled'")), accounts)
+    live = of_known_customers(orders.where(all_of(_REVIEWED, "order_status != 'cancelled'")), accounts)
     return pick_first(live, ["sr_id"], ["created_ts", "order_id"]).select(*ORDER_COLUMNS)
 
 

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulometer.customers.accounts import of_known_customers
 from haulometer.functions.expressions import all_of, first_match, named
 from haulometer.functions.measures import count_where, percent
 from haulometer.functions.times import month_of, week_of
-from haulometer.moving.rules import INTRA_CITY, MOVE_REFERENCE, NANO_PREFIX, NORMAL_USER, in_city, with_account
+from haulometer.moving.rules import INTRA_CITY, MOVE_REFERENCE, NANO_PREFIX, NORMAL_USER, in_city
 from haulometer.operators.grouping import pick_first, with_totals
 from haulometer.operators.joins import lookup
 from haulometer.operators.periods import ALL_TIME, DAILY, MONTHLY, Cut, DateRange
@@ -39,7 +40,7 @@ def counted_leads(leads: DataFrame, span: DateRange = ALL_TIME) -> DataFrame:
 def booked_orders(orders: DataFrame, accounts: DataFrame, span: DateRange = ALL_TIME) -> DataFrame:
     """Normal users' orders within one city, whatever became of them."""
     booked = span.keep(orders, "created_ts").where(all_of(NORMAL_USER, INTRA_CITY, MOVE_REFERENCE))
-    return with_account(booked, accounts)
+    return of_known_customers(booked, accounts)
 
 
 def with_channel(leads: DataFrame) -> DataFrame:

@@ -40,8 +40,3 @@ DETRACTOR = "classification = 'Detractor'"
 def in_city(rows: DataFrame, city: str | None) -> DataFrame:
     """The leads or orders picked up in exactly that city; all of them when ``city`` is None."""
     return rows if city is None else rows.where(F.col("pickup_city_name") == city)
-
-
-def with_account(orders: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The orders whose customer has an account."""
-    return orders.join(accounts, "customer_id", "left_semi")

@@ -6,6 +6,29 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A narrow table of this many rows takes some tens of MB on each executor.
+BROADCAST_ROWS = 2_000_000
+
+# A table that Spark estimates below its own default broadcast threshold is not worth counting.
+UNCOUNTED_BYTES = 10 << 20
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a narrow table is safe to broadcast.
+
+    Spark's estimate ignores how few rows a filter leaves, so a table that looks large is counted.
+    """
+    estimated_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes <= UNCOUNTED_BYTES or table.count() <= BROADCAST_ROWS
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcasting if it ``is_small``; otherwise leave the join to a shuffle.
+
+    Adaptive execution would notice a small side too, but only after it had shuffled the large one.
+    """
+    return F.broadcast(table) if is_small(table) else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, whose ``key`` may be hot or null, to a ``table`` that was reduced by that key.

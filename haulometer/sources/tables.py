@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from haulometer.operators.joins import broadcast_if_small
 from haulometer.sources.schemas import SCHEMAS
 
 # Reading a Parquet footer is a Spark job of its own, so a table is checked on its first use only.
@@ -71,7 +72,9 @@ class Tables:
     def _read(self, name: str) -> DataFrame:
         if self._path(name) not in _verified_paths:
             self.verify(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        table = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        # Routes are only ever looked up, and shuffling orders by so few keys would leave most tasks idle.
+        return broadcast_if_small(table) if name == "routes" else table
 
 
 def _field_paths(data_type: DataType, prefix: str = "") -> set[str]:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from haulometer.operators import joins
 from haulometer.session import build_session
 from tests.rough_data import roughen
 from tests.support import write_tables
@@ -62,6 +63,13 @@ def compared_dir(request, data_root) -> str:
     return request.getfixturevalue("rough_dir") if request.param == "rough" else str(data_root / request.param)
 
 
+@pytest.fixture
+def nothing_is_small(monkeypatch) -> None:
+    """Make every size check fail, as it would on very large tables."""
+    monkeypatch.setattr(joins, "UNCOUNTED_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+
+
 @pytest.fixture
 def make_tables(spark, tmp_path_factory):
     """Write the given rows as a data folder, in which all other tables are empty."""

@@ -11,7 +11,7 @@ from haulometer.digest.reports import digest_allocation
 from haulometer.freight import demand
 from haulometer.freight.reports import allocation_clock, daily_demand, rebooking_after_cancel, route_weekly_trend
 from haulometer.freight.rules import latest_links
-from haulometer.operators.joins import lookup
+from haulometer.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from haulometer.operators.periods import Calendar, DateRange
 from haulometer.operators.sequences import with_previous
 from haulometer.sessions.reports import listing_engagement, session_funnel
@@ -69,11 +69,18 @@ def test_event_json_is_parsed_once(spark, sample_dir, report):
 
 
 @pytest.mark.parametrize("report", [digest_allocation, rebooking_after_cancel, route_weekly_trend, session_funnel])
-def test_nothing_is_forced_into_a_broadcast_a_product_or_python(spark, sample_dir, report):
+@pytest.mark.usefixtures("nothing_is_small")
+def test_large_tables_need_no_broadcast_product_or_python(spark, sample_dir, report):
     with session_settings(spark, AS_IF_LARGE):
         assert not re.search("Broadcast|Cartesian|Python", plan_of(report(spark, sample_dir)))
 
 
+@pytest.mark.parametrize(("kept", "is_broadcast"), [(1_000, True), (BROADCAST_ROWS + 1, False)])
+def test_a_filtered_table_is_broadcast_by_its_real_size(spark, kept, is_broadcast):
+    looks_large = spark.range(3 * BROADCAST_ROWS).where(F.col("id") < kept)
+    assert ("Broadcast" in plan_of(spark.range(10**9).join(broadcast_if_small(looks_large), "id"))) == is_broadcast
+
+
 @pytest.mark.parametrize("hot_value", ["7", "NULL"])
 def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, hot_value):
     rows = spark.range(90_000, numPartitions=16).selectExpr(

@@ -75,6 +75,11 @@ def test_no_arrivals_give_no_rows(spark, inbox, module, name, table):
     assert getattr(module, name)(spark, str(inbox)).isEmpty()
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_salted_account_filter_gives_the_same_answer(spark, rough_dir):
+    assert_matches_sql(demand.stream_route_week(spark, rough_dir), SQL_FILES["stream_route_week"], rough_dir)
+
+
 def test_late_orders_join_and_split_chains(spark, inbox, tmp_path, monkeypatch):
     # The third batch then writes the whole table, and the fourth has to build on that.
     monkeypatch.setattr(changes, "WHOLE_EVERY", 2)
