@@ -84,15 +84,19 @@ def merge_daily_history(history: DataFrame, feeds: Sequence[DataFrame]) -> DataF
 def days_to_restate(history: DataFrame, report_day: date) -> dict[str, DateRange]:
     """The days each feed must recompute: from six before the last stored one, through ``report_day``.
 
-    A feed starts from the beginning instead when it was never stored or one of its components was added later.
+    A feed that has fallen behind the others counts from its own last day, so that no gap is left. One that was
+    never stored, or has a component that was added later, starts from the beginning.
     """
-    firsts = (f"min(if({name} IS NOT NULL, day, NULL)) AS {name}" for name in COMPONENTS)
-    stored = history.selectExpr("max(day) AS last_day", *firsts).first()
+    extents = (f"{end}(if({name} IS NULL, NULL, day)) AS {end}_{name}" for name in COMPONENTS for end in ("min", "max"))
+    stored = history.selectExpr("max(day) AS last_day", *extents).first()
 
     def start(feed: Feed) -> date | None:
-        first_days = {stored[component] for component in feed.components}
-        complete = len(first_days) == 1 and None not in first_days
-        return min(stored.last_day, report_day) - RESTATED if complete else None
+        first_days = {stored[f"min_{component}"] for component in feed.components}
+        if len(first_days) > 1 or None in first_days:
+            return None
+        own_last_day = max(stored[f"max_{component}"] for component in feed.components)
+        is_behind = own_last_day < stored.last_day - RESTATED
+        return min(own_last_day if is_behind else stored.last_day, report_day) - RESTATED
 
     return {name: DateRange(start(feed), report_day) for name, feed in FEEDS.items()}
 

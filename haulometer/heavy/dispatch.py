@@ -1,4 +1,4 @@
-"""The supply of drivers: how many work, how they are reached, and the demand they leave unserved."""
+"""The search for a vehicle: how partners are reached, and how requests are lost before and after one is found."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulometer.functions.expressions import all_of, first_match, named
 from haulometer.functions.measures import count_where, percent, share, total
 from haulometer.functions.times import epoch_seconds
-from haulometer.heavy.demand import ALLOCATED, CLOSED, COMPLETED, REPORTED_VEHICLE
+from haulometer.heavy.demand import ALLOCATED, CANCELLED, CLOSED, COMPLETED, with_categories
 from haulometer.operators.percentiles import percentiles
 from haulometer.operators.periods import MONTHLY, Cut
 
@@ -15,20 +15,7 @@ BOOKING_TYPES = {
     "tray": "so_is_express_booking AND so_driver_assignment_type = 4",
     "express": "so_is_express_booking AND so_driver_assignment_type != 4",
 }
-
-
-def active_partners(partners: DataFrame, cut: Cut = MONTHLY, least_hours: float = 0.5) -> DataFrame:
-    """Drivers logged in for more than ``least_hours`` on some day in one tier-1 region."""
-    logins = partners.select("partner_id", F.inline("login_days")).where(
-        all_of("tier = 'Tier 1'", REPORTED_VEHICLE, "geo_region_id IS NOT NULL", cut.span.holds("day"))
-    )
-    # The margin keeps hours that add up to exactly the threshold, such as 0.1 + 0.2 + 0.2, from passing it.
-    working_days = (
-        logins.groupBy("partner_id", "geo_region_id", "day")
-        .agg(*named(hours="sum(business_login_hours)"))
-        .where(F.col("hours") > least_hours + 1e-12)
-    )
-    return cut.label(working_days, "day").groupBy(cut.key).agg(*named(active_partners="count(DISTINCT partner_id)"))
+BLAME = {"cac_pct": "customer", "pac_pct": "partner", "poac_pct": "platform"}
 
 
 def unserved_demand(requests: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
@@ -49,6 +36,23 @@ def unserved_demand(requests: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     )
 
 
+def cancellations(requests: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+    """Per category, the percent of closed requests cancelled before (``cbdf``) and after (``cadf``) allocation.
+
+    The latter are split by who is held responsible; some are attributed to nobody.
+    """
+    after = all_of(CANCELLED, ALLOCATED)
+    blamed = {name: share(all_of(after, f"lower(cancel_attribution) = '{party}'")) for name, party in BLAME.items()}
+    return (
+        with_categories(cut.label(requests.where(CLOSED), "order_time"))
+        .groupBy(cut.key, "category")
+        .agg(
+            *named(placed="count(*)", cbdf_pct=share(all_of(CANCELLED, f"NOT {ALLOCATED}")), cadf_pct=share(after)),
+            *named(**blamed),
+        )
+    )
+
+
 def dispatch_profile(requests: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """By hour of day: partners reached, fulfilment, acceptance, and median minutes from accepting to arriving."""
     keys = [cut.key, "hour"]

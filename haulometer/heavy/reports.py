@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulometer.heavy import dispatch, fulfilment
+from haulometer.heavy import dispatch, fulfilment, supply
 from haulometer.heavy.demand import reported_requests, requests_with_distance, with_rebooking_margin
 from haulometer.operators.periods import ALL_TIME, MONTHLY, Cut, DateRange
 from haulometer.sources.tables import Tables
@@ -35,7 +35,18 @@ def time_to_accept(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> Da
 
 def active_partners(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
     """How many drivers put in a real working day."""
-    return dispatch.active_partners(Tables(spark, data_dir).partners, cut)
+    return supply.active_partners(Tables(spark, data_dir).partners, cut)
+
+
+def partner_engagement(spark: SparkSession, data_dir: str, span: DateRange = ALL_TIME) -> DataFrame:
+    """Whether each month's active partners are regulars or work only now and then."""
+    return supply.partner_engagement(Tables(spark, data_dir).partners, span)
+
+
+def heavy_cancellations(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+    """Whether requests are lost before or after a vehicle is found, and who is responsible, by category."""
+    tables = Tables(spark, data_dir)
+    return dispatch.cancellations(reported_requests(tables.heavy_demand, tables.accounts), cut)
 
 
 def unserved_demand(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:

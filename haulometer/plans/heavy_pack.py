@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulometer.heavy import dispatch, fulfilment
+from haulometer.heavy import fulfilment, supply
 from haulometer.heavy.demand import requests_with_distance, with_rebooking_margin
 from haulometer.operators.periods import Calendar, DateRange
 from haulometer.sources.store import Store
@@ -32,7 +32,7 @@ def publish_heavy_pack(
                 "fulfilment": lambda: fulfilment.fulfilment(staged, cut),
                 "revenue_by_distance": lambda: fulfilment.revenue_by_distance(staged, cut),
                 "time_to_accept": lambda: fulfilment.time_to_accept(staged, cut),
-                "active_partners": lambda: dispatch.active_partners(tables.partners, cut),
+                "active_partners": lambda: supply.active_partners(tables.partners, cut),
             }
         )
         pack["unique_fulfilment"] = release.write("unique_fulfilment", fulfilment.unique_fulfilment(pack["card"]))

@@ -134,3 +134,12 @@ def test_a_feed_is_backfilled_only_if_a_component_came_later(spark):
     days = days_to_restate(stack([empty_table(spark, HISTORY_SCHEMA), stored]), date(2026, 7, 30))
     assert days["demand"] == DateRange(date(2026, 7, 13), date(2026, 7, 30))
     assert days["revenue"] == days["unique_demand"] == DateRange(None, date(2026, 7, 30))
+
+
+def test_a_feed_left_behind_by_the_stream_catches_up_without_a_gap(spark):
+    stored = spark.sql(
+        """VALUES (DATE '2026-07-10', 1, 1, 1, 1, 1, 1), (DATE '2026-08-01', NULL, NULL, NULL, 1, 1, 1)
+           AS t(day, orders, net, gross, placed, completed, est_rev)"""
+    )
+    days = days_to_restate(stack([empty_table(spark, HISTORY_SCHEMA), stored]), date(2026, 7, 30))
+    assert (days["revenue"].first, days["demand"].first) == (date(2026, 7, 4), date(2026, 7, 24))
