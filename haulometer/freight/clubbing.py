@@ -39,8 +39,11 @@ def combo_members(all_orders: DataFrame, preference: Sequence[Column | str]) ->
     ``combo`` is a number that rises with the ``preference`` order, so that choosing among an order's combos does
     not need the member list, which can be long, copied to every member.
     """
-    combos = all_orders.select(F.inline("combos")).where("order_ids IS NOT NULL").orderBy(*preference, "order_ids")
-    numbered = combos.select(*named(combo=F.monotonically_increasing_id(), members=_MEMBERS))
+    combos = all_orders.select("order_id", F.inline("combos")).where("order_ids IS NOT NULL")
+    # The logging order comes last, so that copies of one combo can be split between tasks.
+    numbered = combos.orderBy(*preference, "order_ids", "order_id").select(
+        *named(combo=F.monotonically_increasing_id(), members=_MEMBERS)
+    )
     return numbered.withColumn("combo_size", F.size("members")).select(
         "combo", "combo_size", F.explode("members").alias("external_id")
     )
