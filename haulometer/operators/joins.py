@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 # A narrow table of this many rows takes some tens of MB on each executor.
 BROADCAST_ROWS = 2_000_000
 
-# A table that Spark estimates below its own default broadcast threshold is not worth counting.
-UNCOUNTED_BYTES = 10 << 20
+# A table that Spark estimates at a fifth of its own default broadcast threshold is not worth counting.
+UNCOUNTED_BYTES = 2 << 20
 
 
 def is_small(table: DataFrame) -> bool:

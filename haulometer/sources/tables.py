@@ -1,5 +1,6 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder of files)."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -59,7 +60,12 @@ class Tables:
                 _verified_paths.add(self._path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, in order of arrival."""
+        """The table's files as a stream, in order of arrival. Its folder must exist, but may still be empty."""
+        try:
+            self.verify(name)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

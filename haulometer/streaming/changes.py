@@ -25,9 +25,12 @@ def once_per_batch(store: Store, update: Update) -> Callable[[DataFrame, int], N
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         earlier = store.releases()
-        if all(release.number != batch_id for release in earlier):
+        last_applied = earlier[-1].number if earlier else -1
+        if batch_id == last_applied + 1:
             with store.release(batch_id) as release:
                 update(batch, release, earlier)
+        elif batch_id != last_applied:
+            raise RuntimeError(f"{store.folder} ends at batch {last_applied}, but its saved progress is at {batch_id}")
 
     return apply
 

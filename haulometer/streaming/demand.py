@@ -21,7 +21,7 @@ from haulometer.sources.store import Store
 from haulometer.sources.tables import Tables
 from haulometer.streaming.runner import catch_up
 
-SALTS = 16
+SALTS = 32
 
 ROUTE_WEEKS_TABLE = "route_weeks"
 ROUTE_WEEKS_SCHEMA = "route STRING, end_day DATE, placed BIGINT, completed BIGINT, quick BIGINT, fulfilment_pct DOUBLE"

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from haulometer.freight.history import HISTORY_TABLE, read_history
 from haulometer.sources.store import Release, Store
@@ -75,6 +75,18 @@ def test_no_arrivals_give_no_rows(spark, inbox, module, name, table):
     assert getattr(module, name)(spark, str(inbox)).isEmpty()
 
 
+def test_a_mistyped_data_folder_is_an_error_and_not_an_idle_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        sessions.stream_session_progress(spark, str(tmp_path))
+
+
+def test_progress_that_does_not_fit_the_stored_batches_stops_the_stream(spark, rough_dir, tmp_path):
+    with Store(spark, str(tmp_path)).release(5):
+        pass
+    with pytest.raises(StreamingQueryException, match="ends at batch 5"):
+        sessions.stream_session_progress(spark, rough_dir, str(tmp_path))
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_the_salted_account_filter_gives_the_same_answer(spark, rough_dir):
     assert_matches_sql(demand.stream_route_week(spark, rough_dir), SQL_FILES["stream_route_week"], rough_dir)
