@@ -82,7 +82,7 @@ def cancellation_profile(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
         *named(orders="sum(weight)", mean_minutes="sum(value * weight) / sum(weight)"),
         *(total("weight", test).alias(band) for band, test in LIFE_BANDS.items()),
     )
-    profile = counts.join(read_percentiles(lives, keys, wanted), keys)
+    profile = counts.join(read_percentiles(lives, keys, wanted), keys, "left")
     return profile.select(*keys, "orders", "mean_minutes", *wanted, *LIFE_BANDS)
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from haulometer.freight.rules import COMPLETED, declared_grams, measured_grams, with_pickup_city
 from haulometer.functions.expressions import named
+from haulometer.functions.lists import largest, smallest
 from haulometer.functions.measures import GRAMS_PER_KG, count_where, percent
-from haulometer.functions.times import elapsed_seconds, local_day, to_local
+from haulometer.functions.times import elapsed_seconds, local_day, to_local, utc_time_on
 from haulometer.operators.grouping import pick_first
 from haulometer.operators.percentiles import percentiles
 from haulometer.operators.periods import MONTHLY, Cut
@@ -27,39 +28,34 @@ def allocation_clock(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
 
     ``raw`` runs from booking to the first assignment. ``first`` and ``final`` (the last active assignment, unless
     that is the first truck again) forgive the night: they are 0 up to 08:00 on the slot's day, and for an order
-    booked on another day they run from then.
+    booked on another day they run from then. Of simultaneous assignments, the lowest plate counts.
     """
 
-    def assignment(where: str, sort_time: str) -> Column:
-        entry = f"struct({sort_time}, it.registration_number IS NULL, it.registration_number AS plate, it.created_at)"
-        usable = f"{where} AND it.created_at IS NOT NULL"
-        return F.expr(f"array_min(transform(assignments, it -> if({usable}, {entry}, NULL)))")
-
     def working_seconds(assigned: str) -> Column:
-        start = F.when(F.expr("to_date(booked) = to_date(opens)"), F.col("booked")).otherwise(F.col("opens"))
-        return F.when(F.expr(f"{assigned} <= opens"), 0).otherwise(elapsed_seconds(start, assigned))
+        return F.when(F.expr(f"{assigned} <= opens"), 0).otherwise(elapsed_seconds("clock_starts", assigned))
 
-    slot_day = local_day("pickup_slot_start").cast("timestamp_ntz")
+    slot_day = local_day("pickup_slot_start")
+    first_plate = smallest("assignments", "registration_number", "it.created_at = first_at")
+    last_plate = smallest("assignments", "registration_number", "it.created_at = last_at AND it.is_active")
     times = (
         cut.label(orders.where(COMPLETED), "created_at", utc=True)
         .withColumns(
             {
-                "earliest": assignment("true", "it.created_at - created_at"),
-                "latest": assignment("it.is_active", "created_at - it.created_at"),
+                "first_at": F.array_min("assignments.created_at"),
+                "last_at": largest("assignments", "created_at", "it.is_active"),
+                "opens": utc_time_on(slot_day, DISPATCH_OPENS_HOUR),
+                "booked_that_day": local_day("created_at") == slot_day,
             }
         )
-        .select(
-            cut.key,
-            *named(
-                booked=to_local("created_at"),
-                opens=slot_day + F.expr(f"INTERVAL {DISPATCH_OPENS_HOUR} HOURS"),
-                first_at=to_local("earliest.created_at"),
-                final_at=to_local("if(latest.plate = earliest.plate, earliest.created_at, latest.created_at)"),
-            ),
+        .withColumns(
+            {
+                "final_at": F.when(first_plate == last_plate, F.col("first_at")).otherwise(F.col("last_at")),
+                "clock_starts": F.expr("if(booked_that_day, created_at, opens)"),
+            }
         )
     )
     clocks = {
-        "raw": {"seconds": elapsed_seconds("booked", "first_at")},
+        "raw": {"seconds": elapsed_seconds("created_at", "first_at")},
         "first": {"seconds": working_seconds("first_at")},
         "final": {"seconds": working_seconds("final_at")},
     }
@@ -100,7 +96,7 @@ def perfect_orders(orders: DataFrame, trip_log: DataFrame, cut: Cut = MONTHLY) -
     read as failures.
     """
     completed = cut.label(orders.where(COMPLETED), "created_at", utc=True)
-    promised_by = local_day("pickup_slot_start").cast("timestamp_ntz") + F.expr(f"INTERVAL {DELIVERY_HOURS} HOURS")
+    promised_by = to_local(utc_time_on(local_day("pickup_slot_start"), DELIVERY_HOURS))
     judged = _with_log_line(completed.withColumn("reweighed", measured_grams() != declared_grams()), trip_log)
     judged = judged.withColumns(
         {

@@ -19,6 +19,11 @@ def largest(list_column: str, field: str, where: str) -> Column:
     return F.expr(f"array_max(transform({list_column}, it -> if({where}, it.{field}, NULL)))")
 
 
+def smallest(list_column: str, field: str, where: str) -> Column:
+    """The smallest non-null ``field`` among the entries, called ``it``, that meet a condition."""
+    return F.expr(f"array_min(transform({list_column}, it -> if({where}, it.{field}, NULL)))")
+
+
 def summed(list_column: str, value: str, where: str, sum_type: str = "BIGINT") -> Column:
     """The sum of ``value`` over the entries, called ``it``, that meet a condition.
 

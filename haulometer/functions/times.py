@@ -29,6 +29,11 @@ def local_day(utc: Expr) -> Column:
     return F.to_date(to_local(utc))
 
 
+def utc_time_on(day: Expr, hours: int) -> Column:
+    """The UTC timestamp that lies ``hours`` after the start of a local date."""
+    return column(day).cast("timestamp_ntz") + F.expr(f"INTERVAL {hours} HOURS - {_LOCAL_OFFSET}")
+
+
 def month_of(time: Expr) -> Column:
     """The first day of the month that holds a date or timestamp."""
     return F.trunc(F.to_date(column(time)), "month")
