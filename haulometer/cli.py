@@ -9,7 +9,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import get_args, get_origin
+from functools import cache
+from typing import NamedTuple, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -54,6 +55,16 @@ _JOBS = (
 _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
+class Call(NamedTuple):
+    """A job with its arguments, and what to do with its result."""
+
+    job: Callable[..., DataFrame]
+    folder: str
+    options: dict[str, object]
+    save_to: str | None
+    show: int
+
+
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of (spark, folder, ...) by name."""
     return {
@@ -67,8 +78,8 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and show or save its result."""
+def parse(argv: Sequence[str] | None = None) -> Call:
+    """Turn a command line into the call it asks for."""
     options = vars(_parser().parse_args(argv))
     job, folder, save_to, show = (options.pop(name) for name in ("job", "folder", "save_to", "show"))
     if "first_day" in options:
@@ -77,15 +88,22 @@ def main(argv: Sequence[str] | None = None) -> None:
             options["cut"] = Calendar(options.pop("grain"), span, options.pop("week_start"))
         else:
             options["span"] = span
+    return Call(job, folder, options, save_to, show)
+
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and show or save its result."""
+    call = parse(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = job(build_session(), folder, **options)
-    if save_to:
-        result.write.parquet(save_to)
+    logging.getLogger("haulometer").setLevel(logging.INFO)
+    result = call.job(build_session(), call.folder, **call.options)
+    if call.save_to:
+        result.write.parquet(call.save_to)
     else:
-        result.orderBy(*result.columns).show(show, truncate=False)
+        result.orderBy(*result.columns).show(call.show, truncate=False)
 
 
+@cache
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="haulometer", description="Operations metrics for a logistics marketplace.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")

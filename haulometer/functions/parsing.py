@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.functions.expressions import Expr, column
@@ -42,6 +42,16 @@ def parse_amount(text: Expr) -> Column:
     return _if_shaped(text, r"-?\d+(\.\d+)?").try_cast("decimal(18, 6)")
 
 
-def parse_json(text: Expr, fields: str) -> Column:
-    """The top-level ``fields`` (a DDL schema) of a JSON object; all are null when it is cut off."""
-    return F.from_json(column(text), fields, {"allowSingleQuotes": "false"})
+def with_json_fields(rows: DataFrame, text: str, **field_types: str) -> DataFrame:
+    """Add top-level fields of the JSON object in the column ``text``; all are null when it is cut off or runs on.
+
+    Spark's parser stops at the end of an object and ignores what follows. The text is therefore put inside another
+    object, whose last field is reached only if nothing does.
+    """
+    fields = ", ".join(f"{name}: {field_type}" for name, field_type in field_types.items())
+    wrapped = F.concat(F.lit('{"_json":'), text, F.lit(',"_whole":true}'))
+    parsed = F.from_json(wrapped, f"_json STRUCT<{fields}>, _whole BOOLEAN", {"allowSingleQuotes": "false"})
+    # Through a generator, so that the text is parsed once and not again for each later use of a field.
+    return rows.select("*", F.inline_outer(F.array(parsed))).selectExpr(
+        "* EXCEPT (_json, _whole)", *(f"if(_whole, _json.{name}, NULL) AS {name}" for name in field_types)
+    )

@@ -7,7 +7,7 @@ from haulometer.customers.accounts import of_external_customers
 from haulometer.functions.expressions import all_of, first_match, named
 from haulometer.functions.geo import point, same_place
 from haulometer.functions.lists import largest, summed
-from haulometer.functions.parsing import parse_json
+from haulometer.functions.parsing import with_json_fields
 from haulometer.functions.times import minutes_between
 from haulometer.operators.joins import lookup
 from haulometer.operators.periods import ALL_TIME, ONE_DAY, DateRange
@@ -44,12 +44,9 @@ def requests_with_distance(demand: DataFrame, accounts: DataFrame, span: DateRan
         .groupBy(F.col("uuid").alias("quotation_uuid"))
         .agg(*named(quotation_km="max(google_distance_in_kms)"))
     )
-    requests = reported_requests(demand, accounts, span).withColumns(
-        {
-            "quotation_uuid": parse_json("so_quotation", "quotation_uuid STRING")["quotation_uuid"],
-            "fare_km": largest("fares", "travel_distance", "it.fare_type = 1 AND it.is_current"),
-            "revenue": _revenue(),
-        }
+    requests = with_json_fields(reported_requests(demand, accounts, span), "so_quotation", quotation_uuid="STRING")
+    requests = requests.withColumns(
+        {"fare_km": largest("fares", "travel_distance", "it.fare_type = 1 AND it.is_current"), "revenue": _revenue()}
     )
     buckets = {"<100km": f"distance_km < {LONG_HAUL_KM}", ">=100km": f"distance_km >= {LONG_HAUL_KM}"}
     return (
@@ -96,4 +93,4 @@ def mark_duplicates(requests: DataFrame) -> DataFrame:
 def _revenue() -> Column:
     """The current final fares, each rounded up, with their discounts added back. A fare with a null adds nothing."""
     amount = "ceil(it.fare) + it.coupon_discount + it.referral_discount + it.subscription_discount"
-    return summed("fares", amount, "it.fare_type = 2 AND it.is_current", "DECIMAL(18, 2)")
+    return summed("fares", amount, "it.fare_type = 2 AND it.is_current", "DECIMAL(28, 2)")

@@ -94,7 +94,7 @@ def revenue_by_distance(requests: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     return (
         cut.label(billed, "order_time")
         .groupBy(cut.key, "distance_bucket")
-        .agg(*named(orders="count(*)", revenue="sum(revenue)"))
+        .agg(*named(orders="count(*)", revenue="CAST(sum(revenue) AS DECIMAL(28, 2))"))
         .withColumn("aov", ratio("revenue", "orders"))
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulometer.functions.parsing import parse_json
+from haulometer.functions.parsing import with_json_fields
 
 IN_SESSION = "app_session_id IS NOT NULL"
 
@@ -20,12 +20,12 @@ FREIGHT_OPTION_IDS = (-1, 1159)
 # The ways in which experiment arms are spelt in accounts and events.
 ARM_SPELLINGS = {"test": ("Target Group", "TG", "TG1"), "control": ("Control Group", "control", "Control")}
 
+ATTRIBUTE_TYPES = {"vehicle_ids_seq": "ARRAY<BIGINT>", "vehicle_id": "STRING", "variant_name": "STRING"}
 
-def with_attributes(events: DataFrame) -> DataFrame:
-    """Add the JSON fields ``vehicle_ids_seq``, ``vehicle_id`` and ``variant_name``, null where it is malformed."""
-    fields = parse_json("variable_attr", "vehicle_ids_seq ARRAY<BIGINT>, vehicle_id STRING, variant_name STRING")
-    # Through a generator, so that the text is parsed once and not again for each later use of a field.
-    return events.select("*", F.inline_outer(F.array(fields)))
+
+def with_attributes(events: DataFrame, *names: str) -> DataFrame:
+    """Add the named fields of each event's JSON, null where it is malformed."""
+    return with_json_fields(events, "variable_attr", **{name: ATTRIBUTE_TYPES[name] for name in names})
 
 
 def freight_position() -> Column:
@@ -41,4 +41,5 @@ def may_name_freight() -> Column:
 
 def freight_views(events: DataFrame) -> DataFrame:
     """The events that showed a vehicle list with the freight option in it."""
-    return with_attributes(events.where(F.expr(LIST_SHOWN) & may_name_freight())).where(freight_position().isNotNull())
+    lists = with_attributes(events.where(F.expr(LIST_SHOWN) & may_name_freight()), "vehicle_ids_seq")
+    return lists.where(freight_position().isNotNull())

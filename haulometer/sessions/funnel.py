@@ -44,7 +44,7 @@ def session_funnel(events: DataFrame, orders: DataFrame, accounts: DataFrame, cu
     )
     variants = {arm: F.col("variant_name").isin(*spellings) for arm, spellings in ARM_SPELLINGS.items()}
     steps = (
-        with_attributes(cut.label(steps, "event_timestamp", utc=True))
+        with_attributes(cut.label(steps, "event_timestamp", utc=True), "vehicle_ids_seq", "variant_name")
         .where(~F.expr(LIST_SHOWN) | freight_position().isNotNull())
         .withColumn("variant", first_match(variants, "none"))
     )

@@ -85,7 +85,8 @@ def _list_signals(events: DataFrame, cut: Cut, also: str = "false") -> DataFrame
     )
     relevant = relevant.withColumn("variable_attr", F.when(may_name_freight(), F.col("variable_attr")))
     is_freight = F.col("vehicle_id").isin(*map(str, FREIGHT_OPTION_IDS))
-    return with_attributes(cut.label(relevant, "event_timestamp", utc=True)).withColumns(
+    dated = cut.label(relevant, "event_timestamp", utc=True)
+    return with_attributes(dated, "vehicle_ids_seq", "vehicle_id").withColumns(
         {
             "place": F.when(F.expr(LIST_SHOWN), freight_position()),
             "saw_list": F.expr(LIST_SHOWN),

@@ -5,6 +5,7 @@ Each run writes plain Parquet tables into a new folder, ``release-<number>-<atte
 so a failed run leaves the earlier outputs intact, on object stores too.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from haulometer.session import run_together
 from haulometer.sources.workspace import work_folder
 
+log = logging.getLogger(__name__)
+
 PUBLISHED_MARK = "_PUBLISHED"
 
 
@@ -72,6 +75,7 @@ class Store:
         release = Release(self.spark, number, f"{self.folder}/release-{number:08d}-{uuid4().hex[:8]}")
         yield release
         self._files.create(self._path(f"{release.folder}/{PUBLISHED_MARK}"), False).close()
+        log.info("Published %s", release.folder)
 
     def releases(self) -> list[Release]:
         """The published releases, oldest first."""

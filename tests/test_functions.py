@@ -126,7 +126,12 @@ def test_amounts_and_timestamps_must_be_written_plainly(evaluate):
     assert evaluate(*(parsing.parse_timestamp(F.lit(text)) for text in moments)) == tuple(moments.values())
 
 
-def test_malformed_json_holds_nothing(evaluate):
+def test_malformed_json_holds_nothing(spark):
+    sound = ['{"id": "a"}', ' {"other": {"id": "b"}, "id": "a"}\n']
     # Deliberately corrupted JSON, made up for the test.
-    texts = {'{"id": "a"}': "a", '{"id": "a", "more": "b': None, '{"id": "a"': None, "{'id': 'a'}": None, "": None}
-    assert evaluate(*(parsing.parse_json(F.lit(text), "id STRING")["id"] for text in texts)) == tuple(texts.values())
+    cut_off = ['{"id": "a", "more": "b', '{"id": "a", "more": [1', '{"id": "a", "more": {}', '{"id": "a"', ""]
+    run_on = ['{"id": "a"} x', '{"id": "a"}}', '{"id": "a"},{"id": "a"}', '{"id": "a"}{"id": "a"}']
+    broken = [*cut_off, *run_on, "{'id': 'a'}", '[{"id": "a"}]', "null", None]
+    texts = spark.range(1).select(F.explode(F.lit(sound + broken)).alias("text"))
+    parsed = dict(parsing.with_json_fields(texts, "text", id="STRING").collect())
+    assert parsed == {**dict.fromkeys(sound, "a"), **dict.fromkeys(broken)}

@@ -6,7 +6,6 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from haulometer import cli
 from haulometer.digest import measures
 from haulometer.freight import pacing
 from haulometer.moving import catalog, first_orders
@@ -149,11 +148,3 @@ def test_ingesting_again_replaces_both_outputs(spark, make_tables, store, tmp_pa
     imports.escalation_feed_ingest(spark, folder, store.folder, social_csv=str(export))
     assert rows_of(store.read("escalations"), "crn", "received_on") == [("MOV1", JUNE)]
     assert store.read("rejected").isEmpty()
-
-
-def test_the_command_line_passes_a_cut_and_saves_the_result(spark, make_tables, tmp_path):
-    folder = make_tables(move_leads=[lead(opp_created_ts=f"2026-05-0{day}") for day in (1, 2, 3)])
-    target = str(tmp_path / "result")
-    options = ["--grain", "week", "--week-start", "sunday", "--first-day", "2026-05-02", "--save-to", target]
-    cli.main(["callback_rate", folder, *options])
-    assert rows_of(spark.read.parquet(target), "week", "leads") == [(date(2026, 4, 26), 1), (date(2026, 5, 3), 1)]

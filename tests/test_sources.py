@@ -45,6 +45,14 @@ def test_a_failed_release_stays_invisible(spark, tmp_path):
     assert [release.number for release in store.releases()] == [1, 2]
 
 
+def test_a_rerun_of_one_part_leaves_the_others_alone(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for part, size in [("day=1", 1), ("day=2", 2), ("day=1", 3)]:
+        with store.part(part).release() as release:
+            release.write("numbers", spark.range(size))
+    assert [store.part(part).read("numbers").count() for part in ("day=1", "day=2")] == [3, 2]
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
