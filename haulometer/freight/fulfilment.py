@@ -29,48 +29,13 @@ def business_fulfilment(orders: DataFrame, offline: DataFrame, cut: Cut = MONTHL
     as before. ``effective_pct`` leaves ``cbdf`` out of the base. Offline lines count once per reference, except
     in ``revenue``.
     """
-    assigned = "array_size(assignments) > 0"
-    online_counts = (
-        cut.label(orders, "created_at", utc=True)
-        .groupBy(cut.key)
-        .agg(
-            *named(
-                placed="count(*)",
-                completed=count_where(COMPLETED),
-                cbdf=count_where(CANCELLED, f"({assigned}) IS NOT TRUE"),
-                cadf=count_where(CANCELLED, assigned),
-                revenue=total("estimated_fare", COMPLETED).cast("decimal(20)") / MINOR_UNITS,
-                is_online="true",
-            )
-        )
-    )
-    offline_counts = (
-        cut.label(offline, "month")
-        .groupBy(cut.key, "reference")
-        .agg(
-            *named(
-                delivered="bool_or(status = 'completed')",
-                called_off="bool_or(status = 'cancelled')",
-                fares=total("fare", "status = 'completed'"),
-            )
-        )
-        .groupBy(cut.key)
-        .agg(
-            *named(
-                placed="count(reference)",
-                completed="count(reference) FILTER (WHERE delivered)",
-                cbdf="count(reference) FILTER (WHERE called_off)",
-                cadf="0L",
-                revenue="sum(fares)",
-                is_online="false",
-            )
-        )
-    )
-    bases = {"excl_offline": "is_online", "incl_offline": "true"}
+    sources = _online_counts(orders, cut).unionByName(_offline_counts(offline, cut))
     counts = (
-        fan_out(online_counts.unionByName(offline_counts), "basis", bases)
+        fan_out(sources, "basis", {"excl_offline": "is_online", "incl_offline": "true"})
         .groupBy(cut.key, "basis")
         .agg(*(F.sum(name).alias(name) for name in ("placed", "completed", "cbdf", "cadf", "revenue")))
+        # Summing widens a decimal so far that dividing it would leave too few places to round from.
+        .withColumn("revenue", F.col("revenue").cast("decimal(24, 6)"))
     )
     return counts.withColumns(
         {
@@ -78,7 +43,7 @@ def business_fulfilment(orders: DataFrame, offline: DataFrame, cut: Cut = MONTHL
             "effective_pct": percent("completed", "placed - cbdf", 2),
             "cbdf_pct": percent("cbdf", "placed", 2),
             "cadf_pct": percent("cadf", "placed", 2),
-            "aov": ratio("CAST(revenue AS DECIMAL(24, 6))", "completed", 2),
+            "aov": ratio("revenue", "completed", 2),
         }
     )
 
@@ -165,6 +130,36 @@ def closed_order_rates(orders: DataFrame, routes: DataFrame, cut: Cut) -> DataFr
     )
 
 
+def _online_counts(orders: DataFrame, cut: Cut) -> DataFrame:
+    assigned = "array_size(assignments) > 0"
+    counts = named(
+        placed="count(*)",
+        completed=count_where(COMPLETED),
+        cbdf=count_where(CANCELLED, f"({assigned}) IS NOT TRUE"),
+        cadf=count_where(CANCELLED, assigned),
+        revenue=total("estimated_fare", COMPLETED).cast("decimal(20)") / MINOR_UNITS,
+        is_online="true",
+    )
+    return cut.label(orders, "created_at", utc=True).groupBy(cut.key).agg(*counts)
+
+
+def _offline_counts(offline: DataFrame, cut: Cut) -> DataFrame:
+    per_order = named(
+        delivered="bool_or(status = 'completed')",
+        called_off="bool_or(status = 'cancelled')",
+        fares=total("fare", "status = 'completed'"),
+    )
+    counts = named(
+        placed="count(reference)",
+        completed="count(reference) FILTER (WHERE delivered)",
+        cbdf="count(reference) FILTER (WHERE called_off)",
+        cadf="0L",
+        revenue="sum(fares)",
+        is_online="false",
+    )
+    return cut.label(offline, "month").groupBy(cut.key, "reference").agg(*per_order).groupBy(cut.key).agg(*counts)
+
+
 def _local_clock(utc: str) -> Column:
     """A UTC timestamp's local time of day as HH:mm."""
     return F.substring(to_local(utc).cast("string"), 12, 5)

@@ -1,6 +1,6 @@
 """Whether freight is on pace: the day, week and month so far against the same stretch of earlier ones."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -66,7 +66,7 @@ def pacing_span(report_day: date) -> DateRange:
     return DateRange(min(longest_weeks.first, longest_months.first), report_day)
 
 
-def pacing_scorecard(history: DataFrame, report_day: date, metrics: dict[str, Pace] = METRICS) -> DataFrame:
+def pacing_scorecard(history: DataFrame, report_day: date, metrics: Mapping[str, Pace] = METRICS) -> DataFrame:
     """One row per metric and period (day, wtd, mtd) with its value, prior, change, band and two baselines.
 
     In ``value`` and ``prior`` an absent day adds nothing. A baseline instead skips each earlier window in which a
@@ -102,6 +102,17 @@ def pacing_scorecard(history: DataFrame, report_day: date, metrics: dict[str, Pa
             )
         )
     )
+    return _with_changes(card)
+
+
+def daily_series(history: DataFrame, report_day: date) -> DataFrame:
+    """Each metric's value on each stored day of the last thirty, for trend lines."""
+    days = _with_gross(history).where(DateRange.ending(report_day, SERIES_DAYS).holds("day"))
+    return to_rows(days, ["day"], "metric", {name: {"value": pace.value()} for name, pace in METRICS.items()})
+
+
+def _with_changes(card: DataFrame) -> DataFrame:
+    """Add the changes, in points for a percentage and otherwise in percent, and the band of the main one."""
 
     def change_from(base: str) -> Column:
         difference = F.col("value") - F.col(base)
@@ -116,12 +127,6 @@ def pacing_scorecard(history: DataFrame, report_day: date, metrics: dict[str, Pa
     )
 
 
-def daily_series(history: DataFrame, report_day: date) -> DataFrame:
-    """Each metric's value on each stored day of the last thirty, for trend lines."""
-    days = _with_gross(history).where(DateRange.ending(report_day, SERIES_DAYS).holds("day"))
-    return to_rows(days, ["day"], "metric", {name: {"value": pace.value()} for name, pace in METRICS.items()})
-
-
 def _with_gross(history: DataFrame) -> DataFrame:
     """A day whose discounts are unknown is taken to have had none."""
     return history.withColumn("gross", F.coalesce("gross", "net")) if "gross" in history.columns else history

@@ -25,9 +25,14 @@ def fare_movement(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     surge rate and the order value.
     """
     moves = orders.where(INTRA_CITY)
-    booked = cut.label(moves, "created_ts")
+    at_booking = _fare_changes(cut.label(moves, "created_ts"), cut.key)
+    at_settlement = _order_values(cut.label(moves, "updated_ts"), cut.key)
+    return at_booking.join(at_settlement, cut.key, "full").fillna({"orders": 0})
+
+
+def _fare_changes(booked: DataFrame, period: str) -> DataFrame:
     started = count_where("shifting_started_ts IS NOT NULL")
-    at_booking = booked.groupBy(cut.key).agg(
+    rates = booked.groupBy(period).agg(
         *named(
             orders="count(*)",
             surged=count_where(SURGED),
@@ -42,20 +47,18 @@ def fare_movement(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
         )
     )
     changes = booked.where("fare_delta != 0").selectExpr(
-        cut.key, "if(fare_delta > 0, fare_delta, NULL) AS rise", "if(fare_delta < 0, -fare_delta, NULL) AS fall"
+        period, "if(fare_delta > 0, fare_delta, NULL) AS rise", "if(fare_delta < 0, -fare_delta, NULL) AS fall"
     )
-    medians = percentiles(changes, [cut.key], {"median_increase": ("rise", 0.5), "median_decrease": ("fall", 0.5)}, 0)
+    medians = percentiles(changes, [period], {"median_increase": ("rise", 0.5), "median_decrease": ("fall", 0.5)}, 0)
+    return rates.join(medians, period, "left")
 
+
+def _order_values(settled: DataFrame, period: str) -> DataFrame:
     valued = all_of(COMPLETED, REAL_USER, FULL_SERVICE)
-    at_settlement = (
-        cut.label(moves, "updated_ts")
-        .groupBy(cut.key)
-        .agg(
-            *named(
-                valued=count_where(valued),
-                aov=ratio(total("total_order_fare", valued), count_where(valued), 0),
-                coupon_pct=share("discount_coupon != ''", all_of(COMPLETED, f"NOT {NANO_NAME}"), 2),
-            )
+    return settled.groupBy(period).agg(
+        *named(
+            valued=count_where(valued),
+            aov=ratio(total("total_order_fare", valued), count_where(valued), 0),
+            coupon_pct=share("discount_coupon != ''", all_of(COMPLETED, f"NOT {NANO_NAME}"), 2),
         )
     )
-    return at_booking.join(medians, cut.key, "left").join(at_settlement, cut.key, "full").fillna({"orders": 0})

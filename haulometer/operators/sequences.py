@@ -42,39 +42,46 @@ def fold_chains(
     structs ``previous`` and ``head``, which hold the ``order`` and ``values`` columns; null means no.
     A chain has its key, its first row as ``head``, its last as ``tail``, and the totals of ``sums``.
     """
+    row = F.struct(*order, *values)
+    singles = _split_by_hour(rows, key, order[0]).select(*key, *order, "_hour", *named(head=row, tail=row, **sums))
+    within_hours = _merge_pieces(singles, key, order, continues, list(sums))
+    across_hours = _merge_pieces(within_hours, key, order, F.col("_opens_hour") & continues, list(sums))
+    return across_hours.select(*key, "head", "tail", *sums)
+
+
+def _merge_pieces(
+    pieces: DataFrame, key: Sequence[str], order: Sequence[str], joins_previous: Column, sums: Sequence[str]
+) -> DataFrame:
+    """Merge the consecutive pieces of a chain that share an ``_hour``.
+
+    A chain's start is carried down to its last piece, which alone is kept; its sums are differences of running
+    totals. The first and last chain lose their ``_hour``, so that they meet the other hours' in the next pass.
+    """
     timeline = Window.partitionBy(*key, "_hour").orderBy(*order)
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def merge(pieces: DataFrame, joins_previous: Column) -> DataFrame:
-        """Carry each chain's start down to its last piece, and keep that piece only."""
-        running = {f"_through_{name}": F.sum(name).over(so_far) for name in sums}
-        before = {name: f"_through_{name} - {name}" for name in sums}
-        starts = F.isnull("previous") | ~joins_previous.eqNullSafe(True)
-        start = F.when(starts, F.struct("head", *named(opens="previous IS NULL", **before)))
-        return (
-            pieces.withColumns({"previous": F.lag("tail").over(timeline), **running})
-            .withColumn("_start", start)
-            .withColumns(
-                {
-                    "_chain": F.last("_start", ignorenulls=True).over(so_far),
-                    "_goes_on": F.lead(F.isnull("_start")).over(timeline),
-                }
-            )
-            .where("_goes_on IS NOT TRUE")
-            .selectExpr(
-                *key,
-                *order,
-                "_chain.head",
-                "tail",
-                *(f"_through_{name} - _chain.{name} AS {name}" for name in sums),
-                "_chain.opens AS _opens_hour",
-                "if(_chain.opens OR _goes_on IS NULL, NULL, _hour) AS _hour",
-            )
+    running = {f"_through_{name}": F.sum(name).over(so_far) for name in sums}
+    before = {name: f"_through_{name} - {name}" for name in sums}
+    starts = F.isnull("previous") | ~joins_previous.eqNullSafe(True)
+    return (
+        pieces.withColumns({"previous": F.lag("tail").over(timeline), **running})
+        .withColumn("_start", F.when(starts, F.struct("head", *named(opens="previous IS NULL", **before))))
+        .withColumns(
+            {
+                "_chain": F.last("_start", ignorenulls=True).over(so_far),
+                "_goes_on": F.lead(F.isnull("_start")).over(timeline),
+            }
         )
-
-    row = F.struct(*order, *values)
-    singles = _split_by_hour(rows, key, order[0]).select(*key, *order, "_hour", *named(head=row, tail=row, **sums))
-    return merge(merge(singles, continues), F.col("_opens_hour") & continues).select(*key, "head", "tail", *sums)
+        .where("_goes_on IS NOT TRUE")
+        .selectExpr(
+            *key,
+            *order,
+            "_chain.head",
+            "tail",
+            *(f"_through_{name} - _chain.{name} AS {name}" for name in sums),
+            "_chain.opens AS _opens_hour",
+            "if(_chain.opens OR _goes_on IS NULL, NULL, _hour) AS _hour",
+        )
+    )
 
 
 def _split_by_hour(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:

@@ -48,7 +48,7 @@ METRICS = {
     "effective_fulfilment_pct": Metric("orders", "completed", "placed - cbdf", 100),
     "cbdf_pct": Metric("orders", "cbdf", "placed", 100),
     "cadf_pct": Metric("orders", "cadf", "placed", 100),
-    "aov": Metric("orders", "CAST(revenue AS DECIMAL(24, 6))", "completed"),
+    "aov": Metric("orders", "revenue", "completed"),
     "avg_orders_per_trip": Metric("trips", "orders", "trips"),
     "business_session_conversion": Metric("sessions", "ordering_sessions", "sessions", 100),
     "m1_business_retention_pct": Metric("customers", "retained", "customers", 100),
