@@ -36,10 +36,15 @@ class Feed:
     inputs: tuple[str, ...]
     components: Mapping[str, str]
 
-    def compute(self, tables: Tables, days: DateRange) -> DataFrame:
-        """The report for those days."""
-        inputs = (getattr(tables, name) for name in self.inputs)
-        return self.report(customer_orders(tables), *inputs, Calendar("day", days))
+    def compute(self, tables: Tables, days: DateRange, lookback_days: int | None = None) -> DataFrame:
+        """The report for those days, from orders and links at most ``lookback_days`` older, or from all."""
+        is_bounded = days.first is not None and lookback_days is not None
+        horizon = DateRange(days.first - timedelta(days=lookback_days) if is_bounded else None)
+        inputs = {name: getattr(tables, name) for name in self.inputs}
+        if "batch_links" in inputs:
+            inputs["batch_links"] = horizon.keep(inputs["batch_links"], "updated_at", utc=True)
+        orders = horizon.keep(customer_orders(tables), "created_at", utc=True)
+        return self.report(orders, *inputs.values(), Calendar("day", days))
 
     def by_day(self, report: DataFrame) -> DataFrame:
         """A computed report as one row of history components per day."""
@@ -102,16 +107,26 @@ def days_to_restate(history: DataFrame, report_day: date) -> dict[str, DateRange
 
 
 def refresh_history(
-    tables: Tables, store: Store, report_day: date, feeds: Sequence[str] = tuple(FEEDS)
+    tables: Tables,
+    store: Store,
+    report_day: date,
+    feeds: Sequence[str] = tuple(FEEDS),
+    lookback_days: int | None = None,
 ) -> dict[str, DataFrame]:
     """Restate recent days of the named feeds and publish the merged history.
 
+    A recent day can depend on any older order: one settled late, or its truck's previous trip. By default all are
+    read. ``lookback_days`` declares that no such tie is longer than that, so that a refresh can leave older data
+    unread. Backfills always read everything.
+
     Returns the written tables: ``history``, and each feed's report for the days it recomputed.
     """
     history = read_history(store)
     days = days_to_restate(history, report_day)
     with store.release() as release:
-        reports = release.write_all({name: partial(FEEDS[name].compute, tables, days[name]) for name in feeds})
+        reports = release.write_all(
+            {name: partial(FEEDS[name].compute, tables, days[name], lookback_days) for name in feeds}
+        )
         merged = merge_daily_history(history, [FEEDS[name].by_day(report) for name, report in reports.items()])
         return {**reports, HISTORY_TABLE: release.write(HISTORY_TABLE, merged)}
 

@@ -6,10 +6,12 @@ import pytest
 
 from haulometer.freight import pacing
 from haulometer.freight.history import COMPONENTS, FEEDS
-from haulometer.operators.periods import add_months
+from haulometer.operators.periods import DateRange, add_months
 from haulometer.plans.freight_digest import freight_daily_history, pacing_scorecard
 from haulometer.sources.store import Store
-from tests.support import SQL_FILES, assert_same_rows, rows_of, run_sql
+from haulometer.sources.tables import Tables
+from tests.rows import shipment
+from tests.support import SQL_FILES, assert_same_rows, only_row, rows_of, run_sql
 
 # A Tuesday, late enough in a long month for the month before to be clipped.
 REPORT_DAY = date(2026, 3, 31)
@@ -43,6 +45,15 @@ def test_two_refreshes_give_the_history_that_the_feeds_state(refreshed, data_roo
     assert_same_rows(rows_of(history), [(day, *map(values.get, COMPONENTS)) for day, values in days.items()])
 
 
+@pytest.mark.parametrize(("lookback_days", "fares"), [(None, 2), (90, 2), (30, 1)])
+def test_a_lookback_leaves_out_only_orders_older_than_it(spark, make_tables, lookback_days, fares):
+    settled = {"updated_at": f"{REPORT_DAY} 06:00", "fares": [{"is_current_fare": True}]}
+    orders = [shipment(booked, **settled) for booked in ("2026-01-15", "2026-03-20")]
+    tables = Tables(spark, make_tables(freight_orders=orders))
+    assert only_row(FEEDS["revenue"].compute(tables, DateRange.ending(REPORT_DAY, 7), lookback_days))["orders"] == fares
+    assert only_row(FEEDS["revenue"].compute(tables, DateRange(last=REPORT_DAY), lookback_days))["orders"] == 2
+
+
 def window(period: str, back: int) -> list[date]:
     if period == "day":
         return [REPORT_DAY - timedelta(days=back)]
