@@ -10,17 +10,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.llm.arrays import bounds_of, from_binary, ranges, row_sums, to_binary
+from haulometer.llm.keys import join_side
 from haulometer.llm.tasks import Batches, Columns, batch_function, map_partitions
 from haulometer.llm.words import NOT_LETTERS, split_words
-from haulometer.operators.joins import broadcast_if_small
 from haulometer.sources.workspace import stage
 
 UNDETERMINED = "und"
 
+# A document is accepted when one language is at least as likely as all others together.
+MIN_SCORE = 0.5
+
 LONGEST_NGRAM = 5
 
 # Rarer features are left to the backoff. A language thus has at most 1 / MIN_FREQUENCY features of each order,
@@ -37,7 +40,6 @@ WORD = 0
 _UNSEEN_SHARE = 0.1
 
 _COUNTS_PER_FLUSH = 1_000_000
-_PREDICTION = "lang_pred string, score double"
 
 
 @dataclass(frozen=True)
@@ -107,7 +109,7 @@ def train_language_model(
     counts = stage(counts, "language-features")
     # One is added to each total for all that was not seen, which keeps every log frequency below zero.
     totals = counts.groupBy("lang", "order").agg((F.sum("n") + 1).alias("total"))
-    kept = counts.join(broadcast_if_small(stage(totals, "language-totals")), ["lang", "order"])
+    kept = counts.join(join_side(totals, "language-totals"), ["lang", "order"])
     kept = kept.selectExpr("lang", "order", "feature", "n / total AS frequency")
     return _gather(kept.where(F.col("frequency") >= min_frequency), longest_ngram, min_frequency)
 
@@ -119,9 +121,24 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Any other gets a learned language: the first by name on a tie, with score 0 if none of its letters is known.
     All rows and columns are kept, but for columns that have the two new names.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    predict = batch_function(documents.sparkSession, lambda texts: shared.value.predict(texts), _PREDICTION)
-    return documents.drop("lang_pred", "score").select("*", F.inline(F.array(predict(F.col("text").cast("string")))))
+    return documents.drop("lang_pred", "score").select("*", F.inline(F.array(_prediction(documents, model))))
+
+
+def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+    """Keep the rows, with all their columns, whose language has at least ``min_score``.
+
+    A model that knows no language has no grounds to reject a text, unless it has no letter.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").cast("string").rlike(r"\pL"))
+    return documents.where(_prediction(documents, model)["score"] >= min_score)
+
+
+def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+    predict = batch_function(spark, lambda texts: shared.value.predict(texts), "lang_pred string, score double")
+    return predict(F.col("text").cast("string"))
 
 
 def _features(words: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:

@@ -1,9 +1,18 @@
 """The operators applied to whole tables of a data folder, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulometer.llm import language, packing, token_files, warc
+from haulometer.llm import (
+    chosen_path,
+    decontamination,
+    embedding_dedup,
+    language,
+    packing,
+    secret_scan,
+    token_files,
+    warc,
+)
 from haulometer.llm.tokenizer import Encoder
 from haulometer.sources.workspace import work_folder
 
@@ -55,3 +64,37 @@ def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = N
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, Encoder(), TOKEN_FILE_END_ID)
     stored = token_files.read_token_files(spark, folder)
     return stored.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: their number by kind, a digest of those that patterns found, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(number_of, ("assign", "access", "hex")),
+        F.sha2(listed(F.filter("secrets", lambda span: span.kind != "random")), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        number_of("random"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, its component, and whether it is the one to keep."""
+    return embedding_dedup.link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and if so which one, where and how faithfully."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.flag_contaminated(documents, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links at a Jaccard similarity of 0.8 or more on five-word shingles, and its class."""
+    return chosen_path.jaccard_join(read_table(spark, data_dir, "documents"))

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from haulometer.llm import storage
 from haulometer.llm.capture_index import BLOCK_LINES, escaped, look_up, url_key, write_index
+from haulometer.llm.keys import join_side
 from haulometer.llm.tasks import map_rows, task_count
-from haulometer.operators.joins import broadcast_if_small
 from haulometer.sources.workspace import stage
 
 # Below this, a revisit record would be no smaller than the payload it saves.
@@ -88,7 +88,7 @@ def write_archives(
         .agg(F.min("identity").alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    repeated = broadcast_if_small(stage(repeated, "repeated-payloads"))
+    repeated = join_side(repeated, "repeated-payloads")
     records = pages.join(repeated, "digest", "left").select(
         url_key(F.col("url")).alias("key"),
         *("page_id", "url", "digest", "size"),
@@ -133,7 +133,7 @@ def _with_originals(captures: DataFrame, repeated: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(F.min(F.struct("archive", "offset", "length")).alias("original"))
     )
-    entries = captures.join(broadcast_if_small(stage(originals, "originals")), "digest", "left")
+    entries = captures.join(join_side(originals, "originals"), "digest", "left")
     return entries.selectExpr("key", "archive", "offset", "length", "if(is_revisit, original, NULL) AS original")
 
 
