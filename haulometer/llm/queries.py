@@ -8,6 +8,7 @@ from haulometer.llm import (
     decontamination,
     embedding_dedup,
     language,
+    main_text,
     packing,
     secret_scan,
     token_files,
@@ -98,3 +99,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's links at a Jaccard similarity of 0.8 or more on five-word shingles, and its class."""
     return chosen_path.jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "path")
