@@ -21,8 +21,8 @@ from haulometer.sources.workspace import work_folder
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
-# Working arrays are some ten times the size of the text they come from.
-BATCH_BYTES = 4 << 20
+# Small enough for the allocator to reuse the working arrays of one batch for the next.
+BATCH_BYTES = 2_500_000
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -33,7 +33,7 @@ def map_partitions(rows: DataFrame, step: Callable[[Batches], Iterator[Columns]]
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
-        for columns in step(part for batch in batches for part in _halved(batch)):
+        for columns in step(part for batch in batches for part in _parts(batch)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -70,7 +70,7 @@ def batch_function(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(values: pa.Array) -> pa.Array:
-        results = (step(part["values"]) for part in _halved(pa.record_batch({"values": values})))
+        results = (step(part["values"]) for part in _parts(pa.record_batch({"values": values})))
         parts = [pa.record_batch(list(fields), schema=arrow_schema) for fields in results]
         return pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
 
@@ -82,10 +82,12 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _halved(batch: pa.RecordBatch) -> Batches:
+def _parts(batch: pa.RecordBatch) -> Batches:
     if batch.num_rows > 1 and batch.nbytes > BATCH_BYTES:
-        yield from _halved(batch.slice(0, batch.num_rows // 2))
-        yield from _halved(batch.slice(batch.num_rows // 2))
+        # Aiming a little low leaves room for rows of uneven length.
+        step = max(int(0.8 * batch.num_rows * BATCH_BYTES / batch.nbytes), 1)
+        for start in range(0, batch.num_rows, step):
+            yield from _parts(batch.slice(start, step))
     elif batch.num_rows:
         yield batch
 

@@ -1,8 +1,8 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from functools import cached_property
-from itertools import chain, islice
+from collections.abc import Callable
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -10,19 +10,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from haulometer.llm.arrays import bounds_of, from_binary, to_binary
+from haulometer.llm.arrays import from_binary, to_binary
+from haulometer.llm.words import hash_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 # How a run of ids is held in a binary column: little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-# About 100 MB in each Python worker. The words met first are mostly the frequent ones.
-CACHED_WORDS = 600_000
-CACHED_WORD_CHARS = 32
+# Room for some two million words in each Python worker, and as much again for their index. The words met first
+# are mostly the frequent ones, so a full cache is left as it is.
+CACHE_BYTES = 48 << 20
 
-_WORDS_PER_CALL = 2_000
-_SPACING_PROBE = " It's  two\twords,\n12 more. "
+# Latin-1 letters, whose lower case is beyond doubt, and any punctuation after them.
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[[:punct:]]*)$"
+
+_WORDS_PER_CALL = 200
+_PROBE = " It's  Two\twords,\n12 MORE... Éléphant?! (well) o'clock' "
 
 
 class Encoder:
@@ -32,7 +36,6 @@ class Encoder:
         """``path`` defaults to ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names."""
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._known_words: dict[str, bytes] = {}
 
     @cached_property
     def largest_id(self) -> int:
@@ -41,47 +44,100 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds of each. A null text is empty."""
         texts = texts.fill_null("")
-        ids, bounds = self._by_word(texts) if self._ignores_spacing else self._by_text(texts)
+        ids, bounds = self._by_word(texts) if self._works_by_word else self._by_text(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core, so the library is not to start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def _ignores_spacing(self) -> bool:
-        """Whether a text's ids are those of its words end to end, as when a vocabulary marks word ends."""
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        return marks_word_ends and self._ids(_SPACING_PROBE) == [*chain(*map(self._ids, _SPACING_PROBE.split()))]
+    def _cache(self) -> "_WordCache":
+        return _WordCache()
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether the vocabulary marks it as the end of a word."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        ends_word = np.zeros(self.largest_id + 1, bool)
+        for token, token_id in self._tokenizer.get_vocab().items() if suffix else ():
+            ends_word[token_id] = token.endswith(suffix)
+        return ends_word
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    @cached_property
+    def _works_by_word(self) -> bool:
+        """Whether the tokenizer ignores case and spacing and cuts off punctuation, as ``_by_word`` assumes."""
+        probe = pa.array([_PROBE])
+        return self._ends_word.any() and np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
-        return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
+        return from_binary(self._encode_each(texts), ID_TYPE)
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Tokenise only the words not met before, which is several times faster than whole texts."""
+        """Give the tokenizer only the words not met before, which is several times faster than whole texts."""
         split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        word_ids = pa.array(map(self._known_words.get, words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        is_new = word_ids.is_null()
-        new_words = words.dictionary.filter(is_new).to_numpy(zero_copy_only=False).tolist()
-        if new_words:
-            calls = (new_words[start : start + _WORDS_PER_CALL] for start in range(0, len(new_words), _WORDS_PER_CALL))
-            word_ids = pc.replace_with_mask(word_ids, is_new, pa.concat_arrays([self._learn(call) for call in calls]))
-        ids, word_bounds = from_binary(word_ids.take(words.indices), ID_TYPE)
-        return ids, word_bounds[split.offsets.to_numpy()]
-
-    def _learn(self, words: list[str]) -> pa.BinaryArray:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        word_ids = to_binary(np.array(encoded.ids, ID_TYPE), bounds_of(lengths))
-        if room := CACHED_WORDS - len(self._known_words):
-            pairs = zip(words, word_ids.to_numpy(zero_copy_only=False))
-            self._known_words.update(islice((pair for pair in pairs if len(pair[0]) <= CACHED_WORD_CHARS), room))
-        return word_ids
+        ids, chunk_bounds = from_binary(self._cache.get(split.flatten(), self._encode_chunks), ID_TYPE)
+        return ids, chunk_bounds[split.offsets.to_numpy()]
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Most new chunks are a known word in another case or with other punctuation."""
+        letters, rest = pc.extract_regex(chunks, _PLAIN_WORD).flatten()
+        return pc.binary_join_element_wise(
+            self._cache.get(pc.utf8_lower(letters.fill_null("")), self._encode_words),
+            self._cache.get(pc.coalesce(rest, chunks), self._encode_each),
+            b"",
+        )
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many single words in each call, and tell their ids apart by the marked ends."""
+        calls = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_CALL), len(words)], words.cast(pa.string()))
+        ids, _ = self._by_text(pc.binary_join(calls, " "))
+        ends = 1 + np.flatnonzero(self._ends_word[ids])
+        return to_binary(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_each(words)
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array([np.array(encode([text])[0].ids, ID_TYPE).tobytes() for text in texts.to_pylist()], pa.binary())
+
+
+class _WordCache:
+    """Words and their ids, by turns, in one flat buffer: a fraction of the size of a dict, and read in bulk.
+
+    Each slot of the hash table points at the last word that fell in it. The first entry is the empty word.
+    """
+
+    def __init__(self) -> None:
+        self._slots = np.frombuffer(bytearray(CACHE_BYTES // 2), np.int32)
+        self._data = np.frombuffer(bytearray(CACHE_BYTES), np.uint8)
+        self._bounds = np.frombuffer(bytearray(CACHE_BYTES // 2), np.int32)
+        self._count = 2
+
+    def get(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each word; ``encode`` is called for the distinct ones that are not stored."""
+        coded = words.dictionary_encode()
+        slots = hash_words(coded.dictionary) % len(self._slots)
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        stored, places = pa.Array.from_buffers(pa.binary(), self._count, buffers), self._slots[slots]
+        ids = stored.take(places + 1)
+        is_new = pc.not_equal(stored.take(places), coded.dictionary.cast(pa.binary()))
+        if is_new.true_count:
+            new_words = coded.dictionary.filter(is_new)
+            new_ids = encode(new_words)
+            self._add(slots[is_new.to_numpy(zero_copy_only=False)], new_words, new_ids)
+            ids = pc.replace_with_mask(ids, is_new, new_ids)
+        return ids.take(coded.indices)
+
+    def _add(self, slots: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        by_turns = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        data, bounds = from_binary(pa.concat_arrays([words.cast(pa.binary()), ids]).take(by_turns), "u1")
+        used, count = int(self._bounds[self._count]), self._count + len(by_turns)
+        if used + len(data) <= len(self._data) and count < len(self._bounds):
+            self._data[used : used + len(data)] = data
+            self._bounds[self._count : count + 1] = used + bounds
+            self._slots[slots] = np.arange(self._count, count, 2)
+            self._count = count

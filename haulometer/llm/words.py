@@ -13,6 +13,9 @@ WHITE_SPACE = r"[\s\pZ\x{85}]+"
 NOT_LETTERS = r"[^\pL\pM]+"
 NOT_LETTERS_OR_DIGITS = r"[^\pL\pM\pN]+"
 
+# Few enough for the working arrays to stay in the processor's cache.
+_WORDS_AT_ONCE = 4096
+
 _ORDER_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -29,9 +32,17 @@ class Words:
         return np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash for every word of every text, the same in any batch and process."""
-        data, bounds = from_binary(self.vocabulary, "u1")
-        return mix(row_sums(mix(ranges(1, np.diff(bounds)) * 256 + data), bounds))[self.codes]
+        """The hash of every word of every text."""
+        return hash_words(self.vocabulary)[self.codes]
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, the same in any batch and process: the sum of a hash of each byte and its place."""
+    sums = np.empty(len(words), np.uint64)
+    for start in range(0, len(words), _WORDS_AT_ONCE):
+        data, bounds = from_binary(words.slice(start, _WORDS_AT_ONCE), "u1")
+        sums[start : start + _WORDS_AT_ONCE] = row_sums(mix(ranges(1, np.diff(bounds)) << 8 | data), bounds)
+    return mix(sums)
 
 
 def split_words(texts: pa.Array, separators: str) -> Words:
@@ -46,10 +57,8 @@ def split_words(texts: pa.Array, separators: str) -> Words:
     words = parts.flatten().filter(is_word).dictionary_encode()
 
     first_word = bounds_of(is_word.to_numpy(zero_copy_only=False))[parts.offsets.to_numpy()]
-    chunk_codes = distinct.indices.to_numpy()
-    word_counts = np.diff(first_word)[chunk_codes]
-    codes = words.indices.to_numpy()[ranges(first_word[chunk_codes], word_counts)]
-    return Words(words.dictionary, codes, bounds_of(word_counts)[chunks.offsets.to_numpy()])
+    codes = pa.ListArray.from_arrays(first_word, words.indices).take(distinct.indices)
+    return Words(words.dictionary, codes.values.to_numpy(), codes.offsets.take(chunks.offsets).to_numpy())
 
 
 def ngram_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
