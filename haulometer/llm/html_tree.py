@@ -55,9 +55,9 @@ class Block:
     """An element whose text is ``parts[start:stop]`` of its page. The counts leave out its child blocks."""
 
     tag: str
-    step: str
     parent: "Block | None"
     start: int
+    step: str
     is_furniture: bool = False
     is_landmark: bool = False
     stop: int | None = None
@@ -85,9 +85,15 @@ class Outline:
 
 def outline(html: str) -> Outline:
     """Parse a page in one pass. Elements that are never closed end with their parent; stray end tags are ignored."""
-    current = Block("body", "body", None, 0)
+    current = Block("body", None, 0, "body")
     parts, blocks, open_tags, in_link = [], [current], Counter(), False
 
+    def enter(tag: str, attributes: str) -> None:
+        nonlocal current
+        current = Block(tag, current, len(parts), *_describe(tag, attributes))
+        blocks.append(current)
+        open_tags[tag] += 1
+
     def close() -> Block:
         nonlocal current
         closed, current = current, current.parent
@@ -103,15 +109,18 @@ def outline(html: str) -> Outline:
             current.chars += chars
             current.link_chars += chars * in_link
         tag = tag and tag.lower()
-        if tag in _BLOCKS:
+        if tag == "span" and (current.tag == tag or not is_end and _describe(tag, attributes)[1]):
+            # A span is followed only if it is furniture, or inside one that is.
+            if is_end:
+                close()
+            else:
+                enter(tag, attributes)
+        elif tag in _BLOCKS:
             parts.append(" ")
             if not is_end:
                 while current.tag == "p" or current.tag in _ENDED_BY.get(tag, ()):
                     close()
-                step, is_furniture, is_landmark = _describe(tag, attributes)
-                current = Block(tag, step, current, len(parts), is_furniture, is_landmark)
-                blocks.append(current)
-                open_tags[tag] += 1
+                enter(tag, attributes)
             elif open_tags[tag]:
                 in_link = False
                 while close().tag != tag:
@@ -123,6 +132,7 @@ def outline(html: str) -> Outline:
             parts.append(" ")
     while current:
         close()
+    _keep_headlines(blocks)
     _settle_furniture(blocks)
     return Outline(parts, blocks)
 
@@ -143,6 +153,15 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
     return step, not is_main and (tag in _FURNITURE or tag == "form" or is_named or is_hidden), is_main
 
 
+def _keep_headlines(blocks: list[Block]) -> None:
+    """The header of an article holds its title, so only the other blocks in it are furniture."""
+    headers = {block.parent for block in blocks if block.tag in _HEADINGS and block.parent.tag == "header"}
+    titled = {header for header in headers if header.parent.tag == "article"}
+    for block in blocks if titled else ():
+        if block in titled or block.parent in titled:
+            block.is_furniture = block not in titled and block.tag not in _HEADINGS
+
+
 def _settle_furniture(blocks: list[Block]) -> None:
     """Correct the first impression of each block by what it holds, children first.
 

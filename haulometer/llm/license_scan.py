@@ -23,7 +23,7 @@ LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)?)?(\.(txt|md|r
 
 # A sentence or line with one of these is legal text. They are searched for in lower case.
 _CUES = ("licens", "licenc", "copyright", "rights reserved", "permission", "warrant", "redistribut", "public domain")
-_SENTENCE_END = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
+_SENTENCE_END = r"\n|(?<=\.)\s+(?=\p{Lu})"
 
 # The lowest is the best. Reserving all rights is what a notice says beside its licence, so it counts last.
 _VERDICT = f"struct(int(license = '{RIGHTS_RESERVED}') AS rank, -cosine AS distance, license, cosine)"
