@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.llm import similarity
-from haulometer.llm.arrays import from_binary, mix, to_binary
+from haulometer.llm.arrays import mix, to_binary
 from haulometer.llm.keys import FINGERPRINT, fingerprint, join_side, with_text_key
 from haulometer.llm.tasks import Columns, map_batches
 from haulometer.llm.words import WHITE_SPACE, ngram_hashes, split_words
@@ -52,8 +52,8 @@ def jaccard_join(
     blank one links with nothing. Every row is a document, also if its doc_id is repeated or null (which counts
     as the highest). Other columns are ignored, and an empty table gives no rows.
     """
-    rows, linked = _link(documents, threshold, shingle_words, recall)
-    return similarity.label_rows(rows, linked).selectExpr("id AS doc_id", "n_links", "class_id", "id <=> class_id AS kept")
+    labelled = similarity.label_rows(*_link(documents, threshold, shingle_words, recall))
+    return labelled.selectExpr("id AS doc_id", "n_links", "class_id", "id <=> class_id AS kept")
 
 
 def drop_near_duplicates(
@@ -85,35 +85,35 @@ def _link(documents: DataFrame, threshold: float, shingle_words: int, recall: fl
     rows = stage(map_batches(texts, partial(_summarise, shingle_words), schema), "minhashes")
     nodes = stage(similarity.collapse_copies(rows, "size", "tokens", "sketch"), "distinct-texts")
 
-    def with_shingles(wanted: DataFrame) -> DataFrame:
-        wanted = join_side(wanted.withColumnRenamed("id", "first_id"), "texts-to-verify")
-        found = texts.join(wanted, "fingerprint").where("id <=> first_id").select("node", "weight", "cell", "text")
-        schema = "node bigint, weight bigint, cell bigint, content binary"
-        return map_batches(found.distinct(), partial(_with_shingles, shingle_words), schema)
+    def with_text(wanted: DataFrame) -> DataFrame:
+        found = texts.join(wanted.withColumnRenamed("id", "first_id"), "fingerprint").where("id <=> first_id")
+        return found.withColumnRenamed("text", "content").distinct()
 
     buckets = _leaf_buckets(nodes.select("node", "tokens"), runs, threshold)
+    matcher = partial(_matcher, threshold, shingle_words)
     # A sketch bit agrees if its token is shared, and otherwise half of the time.
-    linked = similarity.link_nodes(nodes, buckets, (1 + threshold) / 2, with_shingles, partial(_matcher, threshold))
+    linked = similarity.link_nodes(nodes, buckets, (1 + threshold) / 2, with_text, matcher)
     return rows, join_side(linked, "near-duplicates")
 
 
 def _leaf_buckets(nodes: DataFrame, runs: int, threshold: float) -> DataFrame:
     """The buckets of two or more nodes at which the paths end."""
-    parents = nodes.withColumns({"bucket": F.lit(0).cast("bigint"), "members": F.lit(None).cast("bigint")})
-    is_dense = F.col("members") >= threshold**_TOKENS_PER_SPLIT * F.col("parent_members")
-    is_leaf = (F.col("members") <= BRUTE_FORCE_MEMBERS) | is_dense.eqNullSafe(True)
-    leaves = []
-    for depth in range(1, _DEEPEST_SPLIT + 1):
-        children = _split(parents, runs if depth == 1 else _BRANCHES)
-        shared = children.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-        level = lookup(children, shared, "bucket", "inner")
-        level = level.select("node", "bucket", "members", (is_leaf | F.lit(depth == _DEEPEST_SPLIT)).alias("is_leaf"))
-        level = stage(level, "paths")
-        leaves.append(level.where("is_leaf").drop("is_leaf"))
-        if (large := level.where("NOT is_leaf")).isEmpty():
+    worth_splitting = (
+        f"members > {BRUTE_FORCE_MEMBERS} AND (members >= {threshold**_TOKENS_PER_SPLIT} * parent_members) IS NOT TRUE"
+    )
+    everything = nodes.selectExpr("*", "0L AS bucket", "bigint(NULL) AS members")
+    paths, leaves = _split(everything, runs), []
+    for _ in range(_DEEPEST_SPLIT - 1):
+        sizes = paths.groupBy("bucket", "parent_members").agg(F.count("*").alias("members"))
+        large = join_side(sizes.where(worth_splitting).drop("parent_members"), "large-buckets")
+        if large.isEmpty():
             break
-        parents = large.join(nodes, "node")
-    return stack(leaves)
+        leaves.append(paths.join(large, "bucket", "left_anti"))
+        paths = _split(nodes.join(join_side(paths.join(large, "bucket"), "open-paths"), "node"), _BRANCHES)
+
+    ends = stack([*leaves, paths]).select("node", "bucket")
+    shared = ends.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    return lookup(ends, shared, "bucket", "inner")
 
 
 def _split(parents: DataFrame, branches: int) -> DataFrame:
@@ -156,19 +156,14 @@ def _summarise(shingle_words: int, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _with_shingles(shingle_words: int, batch: pa.RecordBatch) -> Columns:
-    content = [shingles.tobytes() for shingles in _shingle_sets(batch["text"], shingle_words)]
-    return {"node": batch["node"], "weight": batch["weight"], "cell": batch["cell"], "content": content}
-
-
-def _matcher(threshold: float, contents: pa.Array) -> Callable[[slice, slice], np.ndarray]:
+def _matcher(threshold: float, shingle_words: int, texts: pa.Array) -> Callable[[slice, slice], np.ndarray]:
     """Exact Jaccard tests. Intersections are products of 0/1 matrices over the shingles that occur twice."""
-    shingles, bounds = from_binary(contents, "u8")
-    sizes = np.diff(bounds)
+    sets = list(_shingle_sets(texts, shingle_words))
+    sizes = np.array([len(shingles) for shingles in sets])
 
     def match(left: slice, right: slice) -> np.ndarray:
         n_left, n_right, n_rows = left.stop - left.start, right.stop - right.start, right.stop - left.start
-        values = shingles[bounds[left.start] : bounds[right.stop]]
+        values = np.concatenate(sets[left.start : right.stop])
         order = values.argsort()
         is_first = np.concatenate([[True], np.diff(values[order]) != 0, [True]])
         is_shared = ~(is_first[:-1] & is_first[1:])

@@ -13,7 +13,7 @@ from haulometer.llm import similarity
 from haulometer.llm.arrays import to_binary
 from haulometer.llm.cross_polytope import MIN_WIDTH, CrossPolytopeHash
 from haulometer.llm.keys import fingerprint, join_side
-from haulometer.llm.tasks import Batches, Columns, map_partitions, task_count
+from haulometer.llm.tasks import Batches, Columns, map_partitions
 from haulometer.operators.joins import lookup
 from haulometer.sources.workspace import stage
 
@@ -47,12 +47,11 @@ def link_embeddings(
     # One row for each power of two.
     widths = vectors.groupBy(F.expr(f"shiftleft(1L, length(bin(greatest(size, {MIN_WIDTH}) - 1)))")).count().collect()
     hashers = {width: CrossPolytopeHash.tuned(width, count, threshold, recall, probes) for width, count in widths}
-    hashed = vectors.select("node", "vector").repartition(task_count(embeddings.sparkSession))
-    hashed = map_partitions(hashed, partial(_hash, hashers), "node bigint, sketch binary, buckets array<bigint>")
-    hashed = stage(hashed, "vector-hashes")
+    schema = f"{similarity.NODE_SCHEMA}, size int, sketch binary, buckets array<bigint>"
+    hashed = stage(map_partitions(vectors, partial(_hash, hashers), schema), "vector-hashes")
 
     linked = similarity.link_nodes(
-        stage(vectors.drop("vector").join(hashed.drop("buckets"), "node"), "vector-sketches"),
+        hashed,
         _shared_buckets(hashed, probes),
         1 - acos(threshold) / pi,
         lambda wanted: wanted.join(vectors.selectExpr("node", "vector AS content"), "node"),
@@ -69,7 +68,7 @@ def _shared_buckets(hashed: DataFrame, probes: int) -> DataFrame:
         F.count("*").alias("members"), F.bool_or(F.col("place") % probes == 0).alias("is_inhabited")
     )
     shared = shared.where("members > 1 AND is_inhabited").select("bucket", "members")
-    return stage(lookup(entries.drop("place"), shared, "bucket", "inner"), "buckets")
+    return lookup(entries.drop("place"), shared, "bucket", "inner")
 
 
 def _unit_rows(values: np.ndarray, length: int) -> np.ndarray:
@@ -89,7 +88,7 @@ def _hash(hashers: Mapping[int, CrossPolytopeHash], batches: Batches) -> Iterato
             sketches, buckets = hasher.sign_bits(vectors, similarity.SKETCH_BITS), hasher.buckets(vectors)
             rows = np.arange(len(vectors) + 1)
             yield {
-                "node": alike["node"],
+                **dict(zip(alike.column_names, alike.columns)),
                 "sketch": to_binary(sketches, rows * sketches.shape[1]),
                 "buckets": pa.ListArray.from_arrays(rows * buckets[0].size, buckets.ravel()),
             }

@@ -4,7 +4,7 @@ Exact copies are one weighted *node*. Nodes are compared in *tiles*: one block o
 another, or against itself, so a bucket of any size is spread over tasks of bounded size.
 
 1. Within each bucket, 256-bit sketches pick out the candidate pairs.
-2. Each node with a candidate joins the *cell* of its lowest one, so a group of near copies forms few cells.
+2. A node joins the *cell* of the lowest node that any tile connects it to, so near copies form few cells.
 3. Cells with a candidate between them are compared exactly. A pair lies in one such tile, however many buckets
    it shared, so its link is counted once, and the full content of a node travels to few tasks.
 4. A tile returns one row per node: its number of links, and the node that stands for what it is connected to.
@@ -21,11 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.llm.arrays import from_binary
+from haulometer.llm.keys import FINGERPRINT, join_side
 from haulometer.llm.tasks import Batches, Columns, map_partitions, task_count
 from haulometer.operators.components import connected_components
 from haulometer.operators.joins import lookup
 from haulometer.sources.workspace import stage
 
+NODE_SCHEMA = f"node bigint, fingerprint {FINGERPRINT}, id bigint, weight bigint"
+
 SKETCH_BITS = 256
 
 # The usual size of a block: so many nodes, or fewer if their content has more than so many 8-byte values.
@@ -64,16 +67,16 @@ def link_nodes(
     nodes, and ``matcher`` is the exact test on it. The node with the lowest id ``leads`` its class.
     """
     screen = partial(_sketch_matcher, bit_agreement)
-    entries = buckets.join(nodes.select("node", "sketch"), "node")
-    cells = stage(_split_cells(_cells(entries, screen), nodes), "cells")
+    entries = stage(buckets.join(nodes.select("node", "sketch"), "node"), "buckets")
+    cells = join_side(_cells(nodes, entries, screen), "cells")
 
     labelled = _bucket_tiles(entries.join(cells.select("node", "cell"), "node"))
     tiles = _map_tiles(labelled, partial(_cell_pairs, screen), "low bigint, high bigint").distinct()
-    sides = stage(tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))), "tiles")
+    sides = join_side(tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))), "tiles")
     contents = with_content(cells).select("node", "weight", "content", F.col("cell").alias("block"))
     verify = partial(_count_links, matcher)
     findings = _map_tiles(contents.join(sides, "block"), verify, "node bigint, n_links bigint, root bigint")
-    return _classes(nodes, stage(findings, "links"))
+    return _classes(nodes, findings)
 
 
 def label_rows(rows: DataFrame, linked: DataFrame) -> DataFrame:
@@ -83,18 +86,15 @@ def label_rows(rows: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
-def _cells(entries: DataFrame, screen: Matcher) -> DataFrame:
-    """Each node that has a candidate, in the ``cell`` of the lowest node within two steps down."""
-    lowest = _map_tiles(_bucket_tiles(entries), partial(_lowest_candidates, screen), "node bigint, cell bigint")
-    lowest = stage(lowest.groupBy("node").agg(F.min("cell").alias("cell")), "candidates")
-    return lowest.toDF("node", "via").join(lowest.toDF("via", "cell"), "via").drop("via")
-
+def _cells(nodes: DataFrame, entries: DataFrame, screen: Matcher) -> DataFrame:
+    """The nodes that have a candidate, each in its ``cell``. A cell that is larger than a block is cut up."""
+    roots = _map_tiles(_bucket_tiles(entries), partial(_candidate_roots, screen), "node bigint, root bigint")
+    cells = roots.groupBy("node").agg(F.min("root").alias("cell"))
+    cells = stage(cells.join(nodes.select("node", "fingerprint", "id", "weight", "size"), "node"), "candidates")
 
-def _split_cells(cells: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Cut cells down to the size of a block."""
-    cells = cells.join(nodes.select("node", "fingerprint", "id", "weight", "size"), "node")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("size") / BLOCK_VALUES))
-    cells = lookup(cells, cells.groupBy("cell").agg(blocks.alias("blocks")), "cell", "inner")
+    large = join_side(cells.groupBy("cell").agg(blocks.alias("blocks")).where("blocks > 1"), "large-cells")
+    cells = cells.join(large, "cell", "left").fillna({"blocks": 1})
     return cells.select("node", "fingerprint", "id", "weight", _own_block("cell").alias("cell"))
 
 
@@ -152,14 +152,29 @@ def _sketch_matcher(bit_agreement: float, sketches: pa.Array) -> Callable[[slice
     return lambda left, right: signs[left] @ signs[right].T >= (2 * lowest - 1) * SKETCH_BITS
 
 
-def _lowest_candidates(screen: Matcher, batch: pa.RecordBatch) -> Columns:
-    nodes = batch["node"].to_numpy()
-    lowest, has_candidate = nodes.copy(), np.zeros(len(nodes), bool)
-    for ends in _matches(batch, "sketch", screen):
-        for here, there in (ends, ends[::-1]):
-            np.minimum.at(lowest, here, nodes[there])
-            has_candidate[here] = True
-    return {"node": nodes[has_candidate], "cell": lowest[has_candidate]}
+def _connect(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Point the rows of one tile, which are their own ``root`` so far, at the first row that pairs lead to."""
+    tile = slice(a.min(), b.max() + 1)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[tile] != root[root[tile]]).any():
+            root[tile] = root[root[tile]]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+
+
+def _lowest_of_root(nodes: np.ndarray, root: np.ndarray) -> np.ndarray:
+    lowest = nodes.copy()
+    np.minimum.at(lowest, root, nodes)
+    return lowest[root]
+
+
+def _candidate_roots(screen: Matcher, batch: pa.RecordBatch) -> Columns:
+    nodes, root = batch["node"].to_numpy(), np.arange(batch.num_rows)
+    for a, b in _matches(batch, "sketch", screen):
+        _connect(root, a, b)
+    has_candidate = np.bincount(root)[root] > 1
+    return {"node": nodes[has_candidate], "root": _lowest_of_root(nodes, root)[has_candidate]}
 
 
 def _cell_pairs(screen: Matcher, batch: pa.RecordBatch) -> Columns:
@@ -175,30 +190,27 @@ def _count_links(matcher: Matcher, batch: pa.RecordBatch) -> Columns:
     for a, b in _matches(batch, "content", matcher):
         np.add.at(n_links, a, weights[b])
         np.add.at(n_links, b, weights[a])
-        tile = slice(a.min(), b.max() + 1)
-        while len(a):
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root[tile] != root[root[tile]]).any():
-                root[tile] = root[root[tile]]
-            apart = root[a] != root[b]
-            a, b = root[a[apart]], root[b[apart]]
+        _connect(root, a, b)
     linked = n_links > 0
-    return {"node": nodes[linked], "n_links": n_links[linked], "root": nodes[root[linked]]}
+    return {"node": nodes[linked], "n_links": n_links[linked], "root": _lowest_of_root(nodes, root)[linked]}
 
 
 def _classes(nodes: DataFrame, findings: DataFrame) -> DataFrame:
-    components = connected_components(findings.where("node != root").selectExpr("root AS a", "node AS b"))
-    linked = (
-        nodes.join(findings.groupBy("node").agg(F.sum("n_links").alias("to_others")), "node", "left")
-        .join(components, "node", "left")
-        .selectExpr(
-            "struct(id IS NULL AS is_unknown, id, fingerprint) AS own",
-            "coalesce(to_others, 0) + weight - 1 AS n_links",
-            "coalesce(component, node) AS component",
-        )
+    per_node = findings.groupBy("node").agg(F.sum("n_links").alias("to_others"), F.collect_set("root").alias("roots"))
+    linked = nodes.join(per_node, "node", "left").selectExpr(
+        "struct(id IS NULL AS is_unknown, id, fingerprint) AS own",
+        "coalesce(to_others, 0) + weight - 1 AS n_links",
+        "coalesce(array_min(roots), node) AS root",
+        "roots",
     )
     linked = stage(linked.where("n_links > 0"), "linked")
-    leaders = linked.groupBy("component").agg(F.min("own").alias("leader"))
-    return lookup(linked, leaders, "component", "inner").selectExpr(
+
+    # Most classes lie within one tile. Only a node that has different roots in several ties anything together.
+    ties = linked.selectExpr("root AS a", "explode(roots) AS b").where("a != b")
+    if not ties.isEmpty():
+        merged = join_side(connected_components(ties).selectExpr("node AS root", "component"), "merged-roots")
+        linked = linked.join(merged, "root", "left").withColumn("root", F.coalesce("component", "root"))
+    leaders = linked.groupBy("root").agg(F.min("own").alias("leader"))
+    return lookup(linked, leaders, "root", "inner").selectExpr(
         "own.fingerprint", "own.id", "n_links", "leader.id AS class_id", "own = leader AS leads"
     )
