@@ -1,12 +1,16 @@
 """The stored daily history of freight: additive components per day, from which all ratios are derived later.
 
-Orders keep changing for days after they are booked, so each refresh recomputes a trailing week.
+Orders keep changing for days after they are booked, so each refresh recomputes a trailing week. A null cannot tell a
+day without data from one that was never computed, so the history is stored with its *coverage*: for each component,
+the day up to which it has been computed without a gap.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
+from operator import attrgetter
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +20,9 @@ from haulometer.freight.rules import customer_orders
 from haulometer.operators.joins import stack
 from haulometer.operators.periods import Calendar, DateRange
 from haulometer.operators.reshape import empty_table, label_grid, to_long
-from haulometer.sources.store import Store
+from haulometer.sources.store import Release, Store
 from haulometer.sources.tables import Tables
+from haulometer.sources.workspace import stage
 
 HISTORY_TABLE = "history"
 HISTORY_SCHEMA = """
@@ -25,26 +30,37 @@ HISTORY_SCHEMA = """
     weight_kg BIGINT, capacity_kg DOUBLE, trip_orders BIGINT, trips BIGINT,
     linked_trips BIGINT, return_trips BIGINT, unique_demand BIGINT, fulfilled BIGINT
 """
+COVERAGE_TABLE = "coverage"
 RESTATED = timedelta(days=6)
 
 
+class FeedInputs:
+    """What the feeds are computed from. The riders are written on first use, so that links are ranked once."""
+
+    def __init__(self, tables: Tables) -> None:
+        self.tables = tables
+        self.orders = customer_orders(tables)
+        self._riders, self._lock = None, Lock()
+
+    @property
+    def riders(self) -> DataFrame:
+        with self._lock:
+            if self._riders is None:
+                self._riders = stage(trips.trip_riders(self.orders, self.tables.batch_links), "riders")
+            return self._riders
+
+
 @dataclass(frozen=True)
 class Feed:
-    """A daily report on orders and further ``inputs``; ``components`` maps history columns to its own."""
+    """A daily report on the named ``FeedInputs``; ``components`` maps history columns to its own."""
 
     report: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     components: Mapping[str, str]
 
-    def compute(self, tables: Tables, days: DateRange, lookback_days: int | None = None) -> DataFrame:
-        """The report for those days, from orders and links at most ``lookback_days`` older, or from all."""
-        is_bounded = days.first is not None and lookback_days is not None
-        horizon = DateRange(days.first - timedelta(days=lookback_days) if is_bounded else None)
-        inputs = {name: getattr(tables, name) for name in self.inputs}
-        if "batch_links" in inputs:
-            inputs["batch_links"] = horizon.keep(inputs["batch_links"], "updated_at", utc=True)
-        orders = horizon.keep(customer_orders(tables), "created_at", utc=True)
-        return self.report(orders, *inputs.values(), Calendar("day", days))
+    def compute(self, inputs: FeedInputs, days: DateRange) -> DataFrame:
+        """The report for those days."""
+        return self.report(*(attrgetter(name)(inputs) for name in self.inputs), Calendar("day", days))
 
     def by_day(self, report: DataFrame) -> DataFrame:
         """A computed report as one row of history components per day."""
@@ -52,18 +68,20 @@ class Feed:
 
 
 FEEDS = {
-    "revenue": Feed(demand.daily_revenue, (), {"orders": "orders", "net": "net", "gross": "gross"}),
-    "demand": Feed(demand.daily_demand, (), {"placed": "placed", "completed": "completed", "est_rev": "est_rev"}),
-    "utilisation": Feed(
-        trips.truck_utilisation, ("batch_links",), {"weight_kg": "weight_kg", "capacity_kg": "capacity_kg"}
+    "revenue": Feed(demand.daily_revenue, ("orders",), {"orders": "orders", "net": "net", "gross": "gross"}),
+    "demand": Feed(
+        demand.daily_demand, ("orders",), {"placed": "placed", "completed": "completed", "est_rev": "est_rev"}
     ),
-    "orders_per_trip": Feed(trips.orders_per_trip, ("batch_links",), {"trip_orders": "orders", "trips": "trips"}),
+    "utilisation": Feed(trips.truck_utilisation, ("riders",), {"weight_kg": "weight_kg", "capacity_kg": "capacity_kg"}),
+    "orders_per_trip": Feed(trips.orders_per_trip, ("riders",), {"trip_orders": "orders", "trips": "trips"}),
     "return_trips": Feed(
         trips.return_trip_share,
-        ("batch_links", "routes", "partners"),
+        ("riders", "tables.routes", "tables.partners"),
         {"linked_trips": "trips", "return_trips": "return_trips"},
     ),
-    "unique_demand": Feed(demand.unique_demand, (), {"unique_demand": "unique_demand", "fulfilled": "fulfilled"}),
+    "unique_demand": Feed(
+        demand.unique_demand, ("orders",), {"unique_demand": "unique_demand", "fulfilled": "fulfilled"}
+    ),
 }
 COMPONENTS = tuple(component for feed in FEEDS.values() for component in feed.components)
 
@@ -74,6 +92,20 @@ def read_history(store: Store) -> DataFrame:
     return empty_table(store.spark, HISTORY_SCHEMA) if stored is None else stored
 
 
+def read_coverage(store: Store) -> dict[str, date]:
+    """The last day that each component is complete to. A history stored without this covers nothing."""
+    stored = store.read(COVERAGE_TABLE, ", ".join(f"{name} DATE" for name in COMPONENTS))
+    return {} if stored is None else {name: day for name, day in stored.first().asDict().items() if day}
+
+
+def write_history(release: Release, history: DataFrame, coverage: Mapping[str, date]) -> DataFrame:
+    """Write a history with its coverage, and return it as read back."""
+    if coverage:
+        days = (f"DATE '{day}' AS {name}" for name, day in coverage.items())
+        release.write(COVERAGE_TABLE, release.spark.range(1, numPartitions=1).selectExpr(*days))
+    return release.write(HISTORY_TABLE, history)
+
+
 def merge_daily_history(history: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
     """Upsert by day and column: a feed's row overwrites that feed's columns, even with null, and no others."""
     sources = [history, *feeds]
@@ -86,49 +118,38 @@ def merge_daily_history(history: DataFrame, feeds: Sequence[DataFrame]) -> DataF
     return rows.groupBy("day").agg(*(F.expr(latest(name)) for name in rows.columns if name not in ("day", "_source")))
 
 
-def days_to_restate(history: DataFrame, report_day: date) -> dict[str, DateRange]:
-    """The days each feed must recompute: from six before the last stored one, through ``report_day``.
+def days_to_restate(history: DataFrame, coverage: Mapping[str, date], report_day: date) -> dict[str, DateRange]:
+    """The days each feed must recompute, through ``report_day``.
 
-    A feed that has fallen behind the others counts from its own last day, so that no gap is left. One that was
-    never stored, or has a component that was added later, starts from the beginning.
+    A feed starts six days before the report day, the last stored day or the end of its own coverage, whichever is
+    earliest. One with a component that is not covered at all starts from the beginning.
     """
-    extents = (f"{end}(if({name} IS NULL, NULL, day)) AS {end}_{name}" for name in COMPONENTS for end in ("min", "max"))
-    stored = history.selectExpr("max(day) AS last_day", *extents).first()
+    last_stored = history.agg(F.max("day")).first()[0] if coverage else None
 
     def start(feed: Feed) -> date | None:
-        first_days = {stored[f"min_{component}"] for component in feed.components}
-        if len(first_days) > 1 or None in first_days:
-            return None
-        own_last_day = max(stored[f"max_{component}"] for component in feed.components)
-        is_behind = own_last_day < stored.last_day - RESTATED
-        return min(own_last_day if is_behind else stored.last_day, report_day) - RESTATED
+        ends = [report_day, last_stored, *map(coverage.get, feed.components)]
+        return None if None in ends else min(ends) - RESTATED
 
     return {name: DateRange(start(feed), report_day) for name, feed in FEEDS.items()}
 
 
 def refresh_history(
-    tables: Tables,
-    store: Store,
-    report_day: date,
-    feeds: Sequence[str] = tuple(FEEDS),
-    lookback_days: int | None = None,
+    tables: Tables, store: Store, report_day: date, feeds: Sequence[str] = tuple(FEEDS)
 ) -> dict[str, DataFrame]:
-    """Restate recent days of the named feeds and publish the merged history.
-
-    A recent day can depend on any older order: one settled late, or its truck's previous trip. By default all are
-    read. ``lookback_days`` declares that no such tie is longer than that, so that a refresh can leave older data
-    unread. Backfills always read everything.
+    """Restate recent days of the named feeds, backfill what they never covered, and publish the merged history.
 
-    Returns the written tables: ``history``, and each feed's report for the days it recomputed.
+    A recent day can depend on any older order: one settled late, or its truck's previous trip. None is left out
+    for its age. Returns the written tables: ``history``, and each feed's report for the days it recomputed.
     """
-    history = read_history(store)
-    days = days_to_restate(history, report_day)
+    inputs = FeedInputs(tables)
     with store.release() as release:
-        reports = release.write_all(
-            {name: partial(FEEDS[name].compute, tables, days[name], lookback_days) for name in feeds}
-        )
+        history, coverage = read_history(store), read_coverage(store)
+        days = days_to_restate(history, coverage, report_day)
+        reports = release.write_all({name: partial(FEEDS[name].compute, inputs, days[name]) for name in feeds})
         merged = merge_daily_history(history, [FEEDS[name].by_day(report) for name, report in reports.items()])
-        return {**reports, HISTORY_TABLE: release.write(HISTORY_TABLE, merged)}
+        for component in (component for name in feeds for component in FEEDS[name].components):
+            coverage[component] = max(coverage.get(component, report_day), report_day)
+        return {**reports, HISTORY_TABLE: write_history(release, merged, coverage)}
 
 
 def missing_components(history: DataFrame, day: date) -> DataFrame:

@@ -16,6 +16,8 @@ COMPLETED = "state = 3"
 CANCELLED = "state = 4"
 CLOSED = "state IN (3, 4)"
 
+DELIVERED = "link_status = 3"
+TRUCK_OWNER = "business_line = 'freight'"
 ACTIVE_ROUTE = "is_active = 'True'"
 
 # An order withdrawn this soon after it was placed is a slip of the finger rather than lost demand.
@@ -48,7 +50,13 @@ def latest_links(links: DataFrame) -> DataFrame:
 
 def delivered_links(links: DataFrame) -> DataFrame:
     """The ``latest_links`` that say the order was delivered. An outdated link that says so does not count."""
-    return latest_links(links).where("link_status = 3")
+    return latest_links(links).where(DELIVERED)
+
+
+def owners_trucks(partners: DataFrame) -> DataFrame:
+    """Each truck owner's distinct ``plate`` values. A plate may be listed under several owners."""
+    owners = partners.where(TRUCK_OWNER)
+    return owners.selectExpr("partner_id", "explode(array_distinct(vehicles.registration_number)) AS plate")
 
 
 def cancelled_at() -> Column:

@@ -7,6 +7,7 @@ from haulometer.freight.rules import (
     ACTIVE_ROUTE,
     CANCELLED,
     COMPLETED,
+    DELIVERED,
     active_plates,
     declared_grams,
     delivered_links,
@@ -17,24 +18,40 @@ from haulometer.functions.expressions import named
 from haulometer.functions.lists import largest
 from haulometer.functions.measures import GRAMS_PER_KG, percent, ratio, share
 from haulometer.functions.times import local_day
-from haulometer.operators.joins import lookup
-from haulometer.operators.periods import DAILY, MONTHLY, Cut
+from haulometer.operators.joins import broadcast_if_small, lookup
+from haulometer.operators.periods import DAILY, MONTHLY, Cut, DateRange
 from haulometer.operators.sequences import with_previous
 from haulometer.sources.workspace import stage
 
 NO_ROUTE = -1
 
 
-def truck_utilisation(orders: DataFrame, links: DataFrame, cut: Cut = DAILY) -> DataFrame:
-    """Weight carried against capacity on finished trips, by the day of the last pickup and the main route.
+def trip_riders(orders: DataFrame, links: DataFrame, *keep: str) -> DataFrame:
+    """The completed orders that are on a trip, each with its latest link and its ``keep`` columns.
 
-    An order weighs what operations measured, else what the customer declared, in whole kg.
+    An order weighs (``kg``) what operations measured, else what the customer declared, in whole kg. ``plates`` are
+    its trucks, and ``capacity`` is the largest among the finished jobs of its link.
     """
     weight = F.round(F.coalesce(measured_grams(), declared_grams(), F.lit(0)) / GRAMS_PER_KG).cast("bigint")
-    loads = orders.where(COMPLETED).select("order_id", "route_id", "pickup_slot_start", weight.alias("kg"))
-    trucks = delivered_links(links).withColumn("capacity", largest("jobs", "weight_capacity", "it.job_status = 6"))
+    loads = orders.where(COMPLETED).select(
+        "order_id", "route_id", "created_at", "pickup_slot_start", *keep, *named(kg=weight, plates=active_plates())
+    )
+    trucks = latest_links(links).withColumn("capacity", largest("jobs", "weight_capacity", "it.job_status = 6"))
+    return loads.join(trucks.drop("jobs"), "order_id")
+
+
+def riders_of_trips_in(riders: DataFrame, days: DateRange, time: str) -> DataFrame:
+    """All riders, however old, of the trips that have one whose ``time`` is in those days."""
+    if days.first is None:
+        return riders
+    touched = days.keep(riders, time, utc=True).select("batch_id").distinct()
+    return riders.join(broadcast_if_small(touched), "batch_id", "left_semi")
+
+
+def truck_utilisation(riders: DataFrame, cut: Cut = DAILY) -> DataFrame:
+    """Weight carried against capacity on finished trips, by the day of the last pickup and the main route."""
     per_route = (
-        loads.join(trucks, "order_id")
+        riders_of_trips_in(riders.where(DELIVERED), cut.span, "pickup_slot_start")
         .groupBy("batch_id", "route_id")
         .agg(
             *named(
@@ -63,11 +80,10 @@ def truck_utilisation(orders: DataFrame, links: DataFrame, cut: Cut = DAILY) ->
     )
 
 
-def orders_per_trip(orders: DataFrame, links: DataFrame, cut: Cut = DAILY) -> DataFrame:
+def orders_per_trip(riders: DataFrame, cut: Cut = DAILY) -> DataFrame:
     """Delivered orders per trip, solo trips included, by the day of the first booking and the main route."""
     batches = (
-        orders.where(COMPLETED)
-        .join(delivered_links(links), "order_id")
+        riders_of_trips_in(riders.where(DELIVERED), cut.span, "created_at")
         .groupBy("batch_id", "route_id")
         .agg(*named(orders="count(*)", first_booked="min(created_at)"))
         .groupBy("batch_id")
@@ -152,16 +168,14 @@ def batch_delivery_mix(orders: DataFrame, links: DataFrame, cut: Cut = MONTHLY)
     )
 
 
-def return_trip_share(
-    orders: DataFrame, links: DataFrame, routes: DataFrame, partners: DataFrame, cut: Cut = DAILY
-) -> DataFrame:
+def return_trip_share(riders: DataFrame, routes: DataFrame, partners: DataFrame, cut: Cut = DAILY) -> DataFrame:
     """The share of trips that take a truck back to its pickup zone after an earlier trip.
 
     A trip is a return when, for one of its trucks, an order drops in that truck's zone and was linked strictly
     after the truck's previous trip began. Trucks are followed over all history, whatever the cut. A trip counts
     in each period in which an order was linked to it.
     """
-    stints = stage(_truck_stints(orders, links, routes, partners), "truck-stints")
+    stints = stage(_truck_stints(_truck_loads(riders, cut.span), routes, partners), "truck-stints")
     truck_trips = (
         stints.where("plate IS NOT NULL")
         .groupBy("plate", "batch_id")
@@ -183,7 +197,17 @@ def return_trip_share(
     )
 
 
-def _truck_stints(orders: DataFrame, links: DataFrame, routes: DataFrame, partners: DataFrame) -> DataFrame:
+def _truck_loads(riders: DataFrame, days: DateRange) -> DataFrame:
+    """One row per rider and ``plate``: those linked in the days, and the whole history of those trips' trucks."""
+    loads = riders.withColumn("plate", F.explode_outer("plates"))
+    if days.first is None:
+        return loads
+    trucks = riders_of_trips_in(riders, days, "linked_at").select(F.explode("plates").alias("plate")).distinct()
+    without_truck = days.keep(loads.where("plate IS NULL"), "linked_at", utc=True)
+    return loads.join(broadcast_if_small(trucks), "plate", "left_semi").unionByName(without_truck)
+
+
+def _truck_stints(loads: DataFrame, routes: DataFrame, partners: DataFrame) -> DataFrame:
     """Per batch, plate and day: when its first order was linked (``began``), and its last one bound for home."""
     drops = routes.where(ACTIVE_ROUTE).select("route_id", "drop_city")
     homes = (
@@ -192,16 +216,9 @@ def _truck_stints(orders: DataFrame, links: DataFrame, routes: DataFrame, partne
         .selectExpr("struct(registration_number AS plate, service_zone_name AS drop_city) AS leg", "true AS homeward")
         .distinct()
     )
-    carried = (
-        orders.where(COMPLETED)
-        .select("order_id", "route_id", active_plates().alias("plates"))
-        .join(latest_links(links), "order_id")
-        .join(drops, "route_id", "left")
-        .select("batch_id", "linked_at", "drop_city", F.explode_outer("plates").alias("plate"))
-        .withColumn("leg", F.expr("if(plate IS NULL OR drop_city IS NULL, NULL, struct(plate, drop_city))"))
-    )
+    leg = F.expr("if(plate IS NULL OR drop_city IS NULL, NULL, struct(plate, drop_city))")
     return (
-        lookup(carried, homes, "leg")
+        lookup(loads.join(drops, "route_id", "left").withColumn("leg", leg), homes, "leg", row_id="order_id")
         .groupBy("batch_id", "plate", local_day("linked_at").alias("day"))
         .agg(*named(began="min(linked_at)", headed_home="max(if(homeward, linked_at, NULL))"))
     )

@@ -30,15 +30,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", row_id: str | None = None) -> DataFrame:
     """Join ``rows``, whose ``key`` may be hot or null, to a ``table`` that was reduced by that key.
 
-    A second join column does two things. It deals the null keys, which match nothing, over all tasks.
+    A second join column does two things. It deals the null keys, which match nothing, over all tasks by ``row_id``.
     And it puts a shuffle directly below the join on both sides, the only shape in which adaptive execution
     splits a hot key; a plain join would inherit the table's partitioning and leave that key on one task.
     Spark still broadcasts the table instead when it measures it to be small.
     """
-    spread = F.expr(f"if({key} IS NULL, spark_partition_id(), 0)")
+    spread = F.expr(f"if({key} IS NULL, {f'hash({row_id})' if row_id else 1}, 0)")
     unspread = F.expr(f"if({key} IS NULL, -1, 0)")
     joined = rows.withColumn("_spread", spread).join(table.withColumn("_spread", unspread), [key, "_spread"], how)
     return joined.drop("_spread")

@@ -100,11 +100,8 @@ def _values_near(counts: DataFrame, ranks: Iterable[str]) -> DataFrame:
         .where(" OR ".join(holds_a_neighbour))
         .drop("weight")
     )
-    return (
-        binned.join(bins, place)
-        .repartition("cell")
-        .withColumn("through", F.col("before") + weight.over(Window.partitionBy(*place).orderBy("value")))
-    )
+    through = F.col("before") + weight.over(Window.partitionBy(*place).orderBy("value"))
+    return binned.join(bins, place).withColumn("through", through)
 
 
 def _value_at(rank: str) -> str:

@@ -24,20 +24,18 @@ class StaleFeedError(RuntimeError):
     """The orders have not been loaded to the end of the report day."""
 
 
-def publish_freight_digest(
-    tables: Tables, store: Store, report_day: date, lookback_days: int | None = None
-) -> dict[str, DataFrame]:
+def publish_freight_digest(tables: Tables, store: Store, report_day: date) -> dict[str, DataFrame]:
     """Refresh the history in ``store``, publish the day's digest under it, and return the digest's tables.
 
     Nothing is written unless the order feed has reached 23:00 on the report day. Both steps recompute what they
-    write, so a stopped run is simply run again. For ``lookback_days``, see ``refresh_history``.
+    write, so a stopped run is simply run again.
     """
     tables.verify("freight_orders", "accounts", "batch_links", "routes", "partners")
     freshness = feed_freshness(tables, [report_day], ["freight_orders"]).first()
     if not freshness.fresh:
         raise StaleFeedError(f"orders reach only to {freshness.latest_local}, too early to report {report_day}")
 
-    refreshed = history.refresh_history(tables, store, report_day, lookback_days=lookback_days)
+    refreshed = history.refresh_history(tables, store, report_day)
     days, orders = refreshed[history.HISTORY_TABLE], customer_orders(tables)
 
     def route_totals() -> DataFrame:
@@ -70,7 +68,6 @@ def freight_daily_digest(
     history_dir: str | None = None,
     report_day: date = REPORT_DATE,
     fail_if_stale: bool = False,
-    lookback_days: int | None = None,
 ) -> DataFrame:
     """Publish the daily freight digest and return its four headline metrics.
 
@@ -78,7 +75,7 @@ def freight_daily_digest(
     """
     nothing = empty_table(spark, SHOWN_SCHEMA)
     try:
-        digest = publish_freight_digest(Tables(spark, data_dir), Store(spark, history_dir), report_day, lookback_days)
+        digest = publish_freight_digest(Tables(spark, data_dir), Store(spark, history_dir), report_day)
     except StaleFeedError as error:
         if fail_if_stale:
             raise
@@ -88,15 +85,11 @@ def freight_daily_digest(
 
 
 def freight_daily_history(
-    spark: SparkSession,
-    data_dir: str,
-    history_dir: str | None = None,
-    report_day: date = REPORT_DATE,
-    lookback_days: int | None = None,
+    spark: SparkSession, data_dir: str, history_dir: str | None = None, report_day: date = REPORT_DATE
 ) -> DataFrame:
     """Refresh all six feeds of the stored daily history through ``report_day``, and return the history."""
     tables, store = Tables(spark, data_dir), Store(spark, history_dir)
-    return history.refresh_history(tables, store, report_day, lookback_days=lookback_days)[history.HISTORY_TABLE]
+    return history.refresh_history(tables, store, report_day)[history.HISTORY_TABLE]
 
 
 def pacing_scorecard(

@@ -81,6 +81,10 @@ SCHEMAS = {
         combos ARRAY<STRUCT<
             order_ids: STRING, order_count: INT, inserted_at: TIMESTAMP_NTZ, total_distance_km: DOUBLE>>
     """,
+    "freight_claims": """
+        claim_id BIGINT, external_id STRING, reported_at TIMESTAMP_NTZ, claim_type STRING, status STRING,
+        amount DECIMAL(18, 2), assessment STRUCT<liable_party: STRING, assessed_at: TIMESTAMP_NTZ>
+    """,
     "batch_links": """
         link_id BIGINT, order_id BIGINT, batch_id BIGINT, status INT,
         created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ, batch_status INT,

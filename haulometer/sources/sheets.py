@@ -33,12 +33,14 @@ ESCALATION_DATE_FORMATS = {
 def read_sheet_csv(spark: SparkSession, path: str, sheet: str, header: bool = True) -> DataFrame:
     """Read CSV exports of one sheet, every cell as text, into the shape of the ``sheet_rows`` table.
 
-    Cells may hold commas, doubled quotes and line breaks. ``row_id`` rises down each file.
+    Cells may hold commas, doubled quotes and line breaks. ``row_id`` rises down each file, within a range of negative
+    numbers that is the sheet's own, so it meets neither another sheet's nor those of the table.
     """
     cells = SHEET_CELLS[sheet]
     schema = ", ".join(f"{name} STRING" for name in cells)
     lines = spark.read.csv(path, schema=schema, header=header, multiLine=True, escape='"')
-    return lines.select(*named(row_id=F.monotonically_increasing_id(), sheet=F.lit(sheet), cells=F.array(*cells)))
+    row_id = F.monotonically_increasing_id() - ((1 + list(SHEET_CELLS).index(sheet)) << 58)
+    return lines.select(*named(row_id=row_id, sheet=F.lit(sheet), cells=F.array(*cells)))
 
 
 def escalations(sheet_rows: DataFrame) -> DataFrame:

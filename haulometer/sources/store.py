@@ -23,6 +23,10 @@ log = logging.getLogger(__name__)
 PUBLISHED_MARK = "_PUBLISHED"
 
 
+class ConcurrentReleaseError(RuntimeError):
+    """Two runs wrote to one store at once; the one that raises this published nothing and can be run again."""
+
+
 @dataclass(frozen=True)
 class Release:
     """The tables written by one run."""
@@ -54,7 +58,7 @@ class Release:
 
 
 class Store:
-    """A job's output folder, on any file system that Spark can write. It has one writer at a time."""
+    """A job's output folder, on any file system that Spark can write."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         """Without a ``folder``, the outputs go to a new one in the session's working storage."""
@@ -69,24 +73,37 @@ class Store:
 
     @contextmanager
     def release(self, number: int | None = None) -> Iterator[Release]:
-        """Open the next release, or the numbered one, and publish it if the block ends without an error."""
+        """Open the next release, or the numbered one, and publish it if the block ends without an error.
+
+        Stored tables that the release builds on must be read inside the block. If another run publishes in the
+        meantime this one is refused, since it would undo the other's changes.
+        """
+        earlier = self.releases()
         if number is None:
-            number = max((release.number for release in self.releases()), default=0) + 1
+            number = max((release.number for release in earlier), default=0) + 1
         release = Release(self.spark, number, f"{self.folder}/release-{number:08d}-{uuid4().hex[:8]}")
         yield release
-        self._files.create(self._path(f"{release.folder}/{PUBLISHED_MARK}"), False).close()
+        if not self._publish(release, len(earlier)):
+            raise ConcurrentReleaseError(f"another run has published to {self.folder} since this one began")
         log.info("Published %s", release.folder)
 
     def releases(self) -> list[Release]:
         """The published releases, oldest first."""
-        marks = self._files.globStatus(self._path(f"{self.folder}/release-*/{PUBLISHED_MARK}")) or ()
-        names = sorted(mark.getPath().getParent().getName() for mark in marks)
+        names = sorted(mark.getPath().getParent().getName() for mark in self._marks())
         return [Release(self.spark, int(name.split("-")[1]), f"{self.folder}/{name}") for name in names]
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame | None:
-        """A table of the latest published release, or None when nothing has been published."""
-        published = self.releases()
-        return published[-1].read(name, schema) if published else None
+        """A table of the latest published release, or None when there is no release or it has no such table."""
+        for latest in self.releases()[-1:]:
+            if self._files.exists(self._path(f"{latest.folder}/{name}")):
+                return latest.read(name, schema)
+        return None
+
+    def require(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """Like ``read``, for a table that must have been published."""
+        if (table := self.read(name, schema)) is None:
+            raise FileNotFoundError(f"no table {name} has been published to {self.folder}")
+        return table
 
     def append_log(self, name: str, rows: DataFrame) -> None:
         """Add rows to a log, which lies beside the releases and only grows."""
@@ -95,3 +112,17 @@ class Store:
     def read_log(self, name: str) -> DataFrame:
         """All rows that were appended to a log."""
         return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def _marks(self) -> Sequence:
+        return self._files.globStatus(self._path(f"{self.folder}/release-*/{PUBLISHED_MARK}")) or ()
+
+    def _publish(self, release: Release, n_earlier: int) -> bool:
+        """Mark a release if it is the only new one. Of two that are marked at the same moment, one sees the other."""
+        if len(self._marks()) > n_earlier:
+            return False
+        mark = self._path(f"{release.folder}/{PUBLISHED_MARK}")
+        self._files.create(mark, False).close()
+        if len(self._marks()) > n_earlier + 1:
+            self._files.delete(mark, False)
+            return False
+        return True

@@ -11,6 +11,8 @@ from haulometer.sources.schemas import SCHEMAS
 # Jobs that publish something call ``Tables.verify`` to check again.
 _verified_paths: set[str] = set()
 
+_ANY_AGE = "365000d"
+
 
 class MissingColumnError(ValueError):
     """An input table lacks a declared column."""
@@ -35,6 +37,7 @@ class Tables:
     batch_links: DataFrame
     app_events: DataFrame
     heavy_demand: DataFrame
+    freight_claims: DataFrame
 
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame) -> None:
         if unknown := given.keys() - SCHEMAS.keys():
@@ -50,6 +53,10 @@ class Tables:
         setattr(self, name, table)
         return table
 
+    def replacing(self, **given: DataFrame) -> "Tables":
+        """These tables, with some of them given anew."""
+        return Tables(self.spark, self.folder, **self._given | given)
+
     def verify(self, *names: str) -> None:
         """Stop if a table lacks a declared column or nested field, which Parquet would silently read as null."""
         for name in names:
@@ -66,7 +73,8 @@ class Tables:
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark skips a file that is a week older than the newest one, as a restored or copied file can be.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file source refuses a plain file but accepts a pattern, and this one matches a file or a folder.

@@ -1,6 +1,9 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +22,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="haulometer-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/{label}-{uuid4().hex}"
 
 
@@ -29,3 +31,17 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     path = work_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during a block, so that its steps share one read. What is lost is read again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="haulometer-")

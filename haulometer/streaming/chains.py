@@ -14,12 +14,16 @@ from haulometer.functions.expressions import named
 from haulometer.operators.joins import lookup
 from haulometer.sources.store import Release, Store
 from haulometer.sources.tables import Tables
-from haulometer.streaming.changes import ChangingTable, once_per_batch, read_appended
+from haulometer.streaming.changes import ChangingTable, GrowingTable, in_buckets_of, once_per_batch
 from haulometer.streaming.demand import arriving_orders
 from haulometer.streaming.runner import catch_up
 
+STEPS = GrowingTable("steps", owner="customer_id")
 CHAINS = ChangingTable(
-    "chains", "first_order_id", "first_order_id BIGINT, customer_id BIGINT, day DATE, orders BIGINT, fulfilled BOOLEAN"
+    "chains",
+    key="first_order_id",
+    owner="customer_id",
+    schema="first_order_id BIGINT, customer_id BIGINT, day DATE, orders BIGINT, fulfilled BOOLEAN",
 )
 
 
@@ -35,7 +39,7 @@ def stream_demand_chains(
 
 def update_chains(batch: DataFrame, release: Release, earlier: Sequence[Release]) -> None:
     """Record a batch of ``chain_steps`` and replace the chains that it can change."""
-    steps = release.write("steps", batch)
+    steps = STEPS.append(release, earlier, batch)
     if not earlier:
         CHAINS.write(release, earlier, demand_chains(steps), retired=None)
         return
@@ -43,11 +47,12 @@ def update_chains(batch: DataFrame, release: Release, earlier: Sequence[Release]
     # A chain that ended two days or more before a customer's earliest new order is out of its reach.
     # The same bounds, taken over the whole batch, let the scans skip the files of older batches.
     reach = steps.groupBy("customer_id").agg(*named(reach="date_sub(min(day), 1)"))
-    recent = CHAINS.current(earlier).where(F.col("last_day") >= _least(reach, "reach"))
+    buckets = in_buckets_of(steps, "customer_id")
+    recent = CHAINS.current(earlier, buckets).where(F.col("last_day") >= _least(reach, "reach"))
     outdated = release.write("outdated", lookup(recent, reach, "customer_id", "inner").where("last_day >= reach"))
 
     restarts = outdated.groupBy("customer_id").agg(*named(restart="min(position)"))
-    stored = read_appended(earlier, "steps").where(F.col("day") >= _least(outdated, "day"))
+    stored = STEPS.current(earlier, buckets).where(F.col("day") >= _least(outdated, "day"))
     replayed = lookup(stored, restarts, "customer_id", "inner").where(F.struct(*CHAIN_ORDER) >= F.col("restart"))
     CHAINS.write(release, earlier, demand_chains(steps.unionByName(replayed.drop("restart"))), outdated)
 

@@ -3,19 +3,23 @@
 A batch publishes one release with only the rows it adds and the keys of the rows it retires; the current table is
 the added rows without the retired ones. Now and then a batch writes the whole table instead, so that readers never
 have many releases to combine. Releases are numbered after their batches, which is how a repeated batch is skipped.
+
+Every row has an *owner*, such as its customer, and rows are stored in the order of their owner's hash bucket. A
+batch asks for the buckets of its own owners only, so that Parquet can skip the row groups of all others.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.operators.reshape import empty_table
 from haulometer.sources.store import Release, Store
 
-# Part of the stored layout: output folders written with one value cannot be read with another.
-WHOLE_EVERY = 100
+# Part of the stored layout: output folders written with some values cannot be read with others.
+WHOLE_EVERY = 32
+BUCKETS = 1024
 
 Update = Callable[[DataFrame, Release, Sequence[Release]], None]
 
@@ -35,9 +39,30 @@ def once_per_batch(store: Store, update: Update) -> Callable[[DataFrame, int], N
     return apply
 
 
-def read_appended(releases: Sequence[Release], name: str) -> DataFrame:
-    """All rows that the given releases wrote to a table."""
-    return releases[0].spark.read.parquet(*(f"{release.folder}/{name}" for release in releases))
+def in_buckets_of(rows: DataFrame, owner: str) -> Column:
+    """A condition that holds for the stored rows of these rows' owners, and for some others."""
+    return F.col("bucket").isin(rows.agg(F.collect_set(_bucket(owner))).first()[0])
+
+
+@dataclass(frozen=True)
+class GrowingTable:
+    """A table to which every batch adds rows."""
+
+    name: str
+    owner: str
+
+    def append(self, release: Release, earlier: Sequence[Release], rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as read back."""
+        added = release.write(self.name, _clustered(rows, self.owner)).drop("bucket")
+        if earlier and _is_whole(release):
+            release.write(f"{self.name}_before", _clustered(self.current(earlier), self.owner))
+        return added
+
+    def current(self, releases: Sequence[Release], where: Column | str = "true") -> DataFrame:
+        """All rows so far that meet a condition, which may be that of ``in_buckets_of``."""
+        whole, *later = _since_whole(releases)
+        before = [f"{whole.folder}/{self.name}_before"] if whole.number else []
+        return _read([whole, *later], self.name, *before).where(where).drop("bucket")
 
 
 @dataclass(frozen=True)
@@ -46,26 +71,28 @@ class ChangingTable:
 
     name: str
     key: str
+    owner: str
     schema: str
 
     def write(self, release: Release, earlier: Sequence[Release], added: DataFrame, retired: DataFrame | None) -> None:
         """Add rows and retire others, which were taken from ``current``. The first batch has none to retire."""
-        if earlier:
-            retired = retired.select(self.key, "written_in")
-            if _is_whole(release):
-                kept = self.current(earlier).join(retired, retired.columns, "left_anti")
-                added = added.unionByName(kept.drop("written_in"))
-            else:
-                release.write(f"{self.name}_retired", retired)
-        release.write(self.name, added.withColumn("written_in", F.lit(release.number).cast("bigint")))
-
-    def current(self, releases: Sequence[Release]) -> DataFrame:
-        """The rows that no batch has retired, with all stored columns. Filters on them reach the Parquet scan."""
-        base = max(place for place, release in enumerate(releases) if _is_whole(release))
-        added = read_appended(releases[base:], self.name)
-        if changes := releases[base + 1 :]:
-            return added.join(read_appended(changes, f"{self.name}_retired"), [self.key, "written_in"], "left_anti")
-        return added
+        if earlier and _is_whole(release):
+            kept = self.current(earlier).join(retired, [self.key, "written_in"], "left_anti")
+            added = added.unionByName(kept.drop("written_in"))
+        elif earlier:
+            keys = _clustered(retired, self.owner).select("bucket", self.key, "written_in")
+            release.write(f"{self.name}_retired", keys)
+        added = added.withColumn("written_in", F.lit(release.number).cast("bigint"))
+        release.write(self.name, _clustered(added, self.owner))
+
+    def current(self, releases: Sequence[Release], buckets: Column | str = "true") -> DataFrame:
+        """The rows in some ``buckets`` that no batch has retired, with all stored columns."""
+        releases = _since_whole(releases)
+        rows = _read(releases, self.name).where(buckets)
+        if changes := releases[1:]:
+            retired = _read(changes, f"{self.name}_retired").where(buckets)
+            rows = rows.join(retired, [self.key, "written_in"], "left_anti")
+        return rows.drop("bucket")
 
     def read(self, store: Store) -> DataFrame:
         """The table as it stands in a stream's output folder; empty before the first batch."""
@@ -75,3 +102,21 @@ class ChangingTable:
 
 def _is_whole(release: Release) -> bool:
     return release.number % WHOLE_EVERY == 0
+
+
+def _since_whole(releases: Sequence[Release]) -> Sequence[Release]:
+    """The last release that holds whole tables, and those after it."""
+    return releases[-1 - releases[-1].number % WHOLE_EVERY :]
+
+
+def _read(releases: Sequence[Release], name: str, *further_folders: str) -> DataFrame:
+    return releases[0].spark.read.parquet(*further_folders, *(f"{release.folder}/{name}" for release in releases))
+
+
+def _bucket(owner: str) -> Column:
+    return F.pmod(F.xxhash64(owner), F.lit(BUCKETS)).cast("int")
+
+
+def _clustered(rows: DataFrame, owner: str) -> DataFrame:
+    """Each bucket's rows together. Rebalancing, unlike repartitioning, splits the bucket of a hot owner."""
+    return rows.withColumn("bucket", _bucket(owner)).hint("rebalance", "bucket").sortWithinPartitions("bucket")

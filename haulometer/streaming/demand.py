@@ -7,14 +7,14 @@ and day.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulometer.customers.accounts import internal_customers, of_external_customers
+from haulometer.customers.accounts import internal_customers
 from haulometer.freight.demand import daily_demand
-from haulometer.freight.history import HISTORY_TABLE, merge_daily_history, read_history
+from haulometer.freight.history import merge_daily_history, read_coverage, read_history, write_history
 from haulometer.freight.routes import RECENT_DAYS
 from haulometer.freight.rules import COMPLETED, ended_quickly, with_route_label
 from haulometer.functions.expressions import named
 from haulometer.functions.measures import count_where, percent
-from haulometer.operators.joins import is_small
+from haulometer.operators.joins import broadcast_if_small
 from haulometer.operators.periods import DAILY
 from haulometer.operators.reshape import empty_table
 from haulometer.sources.store import Store
@@ -30,17 +30,15 @@ ROUTE_WEEKS_SCHEMA = "route STRING, end_day DATE, placed BIGINT, completed BIGIN
 def arriving_orders(tables: Tables, files_per_batch: int | None) -> DataFrame:
     """External customers' freight orders as a stream.
 
-    Adaptive execution does not split hot keys in a stateful stream, so when the internal accounts are too many to
-    broadcast, the join with them is salted.
+    Adaptive execution does not split hot keys in a stateful stream, so the join with the internal accounts is salted.
     """
-    orders, internal = tables.stream("freight_orders", files_per_batch), internal_customers(tables.accounts)
-    if is_small(internal):
-        return of_external_customers(orders, tables.accounts)
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    internal = broadcast_if_small(internal_customers(tables.accounts).withColumn("salt", salts))
     return (
-        orders.where("customer_id IS NOT NULL")
+        tables.stream("freight_orders", files_per_batch)
+        .where("customer_id IS NOT NULL")
         .withColumn("salt", F.pmod(F.hash("order_id"), F.lit(SALTS)))
-        .join(internal.withColumn("salt", salts), ["customer_id", "salt"], "left_anti")
+        .join(internal, ["customer_id", "salt"], "left_anti")
         .drop("salt")
     )
 
@@ -58,7 +56,7 @@ def stream_daily_demand(
     def upsert(changed_days: DataFrame, _batch_id: int) -> None:
         # The rows are running totals, not increments, so merging a batch twice does no harm.
         with store.release() as release:
-            release.write(HISTORY_TABLE, merge_daily_history(read_history(store), [changed_days]))
+            write_history(release, merge_daily_history(read_history(store), [changed_days]), read_coverage(store))
 
     catch_up(totals, store, upsert, mode="update")
     return read_history(store).where("placed IS NOT NULL").select(*totals.columns)

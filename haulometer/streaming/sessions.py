@@ -1,7 +1,7 @@
 """Each app session's progress, from a click stream whose events may come late or twice.
 
 An event can be sent again at any distance, so the ids seen are kept in a table and not in executor memory. A batch
-consults only the part of it written since the oldest session it touches was first seen.
+consults it only for the sessions that it continues, and only since the oldest of those was first seen.
 """
 
 from collections.abc import Sequence
@@ -14,16 +14,18 @@ from haulometer.operators.joins import keep_matching
 from haulometer.sessions.events import BOOKING_CLICK, LIST_SHOWN, ORDER_PLACED, QUOTE_SHOWN
 from haulometer.sources.store import Release, Store
 from haulometer.sources.tables import Tables
-from haulometer.streaming.changes import ChangingTable, once_per_batch, read_appended
+from haulometer.streaming.changes import ChangingTable, GrowingTable, in_buckets_of, once_per_batch
 from haulometer.streaming.runner import catch_up
 
 _KEY = "app_session_id"
 
+EVENTS = GrowingTable("events", owner=_KEY)
 SESSIONS = ChangingTable(
     "sessions",
-    _KEY,
-    """app_session_id STRING, events BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ,
-       viewed BOOLEAN, quoted BOOLEAN, clicked BOOLEAN, ordered BOOLEAN""",
+    key=_KEY,
+    owner=_KEY,
+    schema="""app_session_id STRING, events BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ,
+              viewed BOOLEAN, quoted BOOLEAN, clicked BOOLEAN, ordered BOOLEAN""",
 )
 FUNNEL_STEPS = {"viewed": LIST_SHOWN, "quoted": QUOTE_SHOWN, "clicked": BOOKING_CLICK, "ordered": ORDER_PLACED}
 
@@ -49,11 +51,13 @@ def update_sessions(batch: DataFrame, release: Release, earlier: Sequence[Releas
         *named(started_at="min(started_at)", ended_at="max(ended_at)"),
         *(F.bool_or(step).alias(step) for step in FUNNEL_STEPS),
     ]
-    arrived = release.write("events", batch.groupBy(_KEY, "event_id").agg(*progress))
-    parts = arrived.withColumns({"events": F.lit(1), "first_batch": F.lit(release.number)})
+    distinct_events = batch.groupBy(_KEY, "event_id").agg(*progress).withColumn("first_batch", F.lit(release.number))
+    arrived = EVENTS.append(release, earlier, distinct_events)
+    parts = arrived.withColumn("events", F.lit(1))
     outdated = None
     if earlier:
-        outdated = release.write("outdated", keep_matching(SESSIONS.current(earlier), arrived, _KEY))
+        nearby = SESSIONS.current(earlier, in_buckets_of(arrived, _KEY))
+        outdated = release.write("outdated", keep_matching(nearby, arrived, _KEY))
         parts = _uncount_seen(parts, outdated, earlier).unionByName(outdated, allowMissingColumns=True)
     sessions = parts.groupBy(_KEY).agg(*named(events="sum(events)", first_batch="min(first_batch)"), *progress)
     SESSIONS.write(release, earlier, sessions, outdated)
@@ -64,6 +68,6 @@ def _uncount_seen(arrived: DataFrame, known_sessions: DataFrame, earlier: Sequen
     oldest = known_sessions.agg(F.min("first_batch")).first()[0]
     if oldest is None:
         return arrived
-    stored = read_appended([release for release in earlier if release.number >= oldest], "events")
+    stored = EVENTS.current(earlier, in_buckets_of(known_sessions, _KEY) & (F.col("first_batch") >= oldest))
     seen = stored.join(known_sessions, _KEY, "left_semi").selectExpr(_KEY, "event_id", "true AS seen").distinct()
     return arrived.join(seen, [_KEY, "event_id"], "left").withColumn("events", F.expr("if(seen, 0, 1)"))

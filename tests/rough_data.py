@@ -26,6 +26,7 @@ NEVER_NULL = {
     "batch_links": {"link_id", "order_id", "batch_id", "created_at", "updated_at"},
     "app_events": {"event_id", "event_name", "event_timestamp", "arrival_timestamp"},
     "heavy_demand": {"unique_id", "order_time"},
+    "freight_claims": {"claim_id", "reported_at"},
 }
 
 # Groups of columns that are copied together from one row to others.

@@ -5,10 +5,8 @@ from datetime import date
 import pytest
 
 from haulometer.freight import pacing, reports
-from haulometer.freight.history import HISTORY_SCHEMA, days_to_restate, merge_daily_history
-from haulometer.operators.joins import stack
+from haulometer.freight.history import days_to_restate, merge_daily_history
 from haulometer.operators.periods import Calendar, DateRange
-from haulometer.operators.reshape import empty_table
 from tests.rows import cancelled_shipment, link, route, sheet_line, shipment
 from tests.support import only_row, rows_of
 
@@ -126,20 +124,17 @@ def test_a_feed_overwrites_its_own_columns_even_with_null(spark):
     assert rows_of(merge_daily_history(history, [feed])) == [(1, 10, 20), (2, None, 21), (3, 12, None)]
 
 
-def test_a_feed_is_backfilled_only_if_a_component_came_later(spark):
-    stored = spark.sql(
-        """VALUES (DATE '2026-07-01', 1, 1, NULL, NULL, NULL, NULL), (DATE '2026-07-19', 1, 1, 1, 1, 1, 1)
-           AS t(day, orders, net, gross, placed, completed, est_rev)"""
-    )
-    days = days_to_restate(stack([empty_table(spark, HISTORY_SCHEMA), stored]), date(2026, 7, 30))
+def test_a_feed_restates_from_its_own_coverage_and_backfills_without_one(spark):
+    stored = spark.sql("SELECT DATE '2026-07-19' AS day")
+    coverage = dict.fromkeys(["placed", "completed", "est_rev", "orders", "net", "trips"], date(2026, 7, 25))
+    days = days_to_restate(stored, coverage | {"trip_orders": date(2026, 7, 10)}, date(2026, 7, 30))
     assert days["demand"] == DateRange(date(2026, 7, 13), date(2026, 7, 30))
+    assert days["orders_per_trip"] == DateRange(date(2026, 7, 4), date(2026, 7, 30))
     assert days["revenue"] == days["unique_demand"] == DateRange(None, date(2026, 7, 30))
 
 
 def test_a_feed_left_behind_by_the_stream_catches_up_without_a_gap(spark):
-    stored = spark.sql(
-        """VALUES (DATE '2026-07-10', 1, 1, 1, 1, 1, 1), (DATE '2026-08-01', NULL, NULL, NULL, 1, 1, 1)
-           AS t(day, orders, net, gross, placed, completed, est_rev)"""
-    )
-    days = days_to_restate(stack([empty_table(spark, HISTORY_SCHEMA), stored]), date(2026, 7, 30))
+    coverage = dict.fromkeys(["orders", "net", "gross"], date(2026, 7, 10))
+    coverage |= dict.fromkeys(["placed", "completed", "est_rev"], date(2026, 8, 1))
+    days = days_to_restate(spark.sql("SELECT DATE '2026-08-01' AS day"), coverage, date(2026, 7, 30))
     assert (days["revenue"].first, days["demand"].first) == (date(2026, 7, 4), date(2026, 7, 24))

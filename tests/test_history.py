@@ -3,14 +3,15 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulometer.freight import pacing
-from haulometer.freight.history import COMPONENTS, FEEDS
+from haulometer.freight.history import COMPONENTS, FEEDS, FeedInputs, refresh_history
 from haulometer.operators.periods import DateRange, add_months
 from haulometer.plans.freight_digest import freight_daily_history, pacing_scorecard
 from haulometer.sources.store import Store
 from haulometer.sources.tables import Tables
-from tests.rows import shipment
+from tests.rows import link, route, shipment
 from tests.support import SQL_FILES, assert_same_rows, only_row, rows_of, run_sql
 
 # A Tuesday, late enough in a long month for the month before to be clipped.
@@ -45,13 +46,41 @@ def test_two_refreshes_give_the_history_that_the_feeds_state(refreshed, data_roo
     assert_same_rows(rows_of(history), [(day, *map(values.get, COMPONENTS)) for day, values in days.items()])
 
 
-@pytest.mark.parametrize(("lookback_days", "fares"), [(None, 2), (90, 2), (30, 1)])
-def test_a_lookback_leaves_out_only_orders_older_than_it(spark, make_tables, lookback_days, fares):
-    settled = {"updated_at": f"{REPORT_DAY} 06:00", "fares": [{"is_current_fare": True}]}
-    orders = [shipment(booked, **settled) for booked in ("2026-01-15", "2026-03-20")]
-    tables = Tables(spark, make_tables(freight_orders=orders))
-    assert only_row(FEEDS["revenue"].compute(tables, DateRange.ending(REPORT_DAY, 7), lookback_days))["orders"] == fares
-    assert only_row(FEEDS["revenue"].compute(tables, DateRange(last=REPORT_DAY), lookback_days))["orders"] == 2
+def test_one_refresh_mends_a_history_with_gaps_and_the_next_restates_a_week(spark, sample_dir):
+    tables, store = Tables(spark, sample_dir), Store(spark)
+    rebuilt = refresh_history(tables, Store(spark), REPORT_DAY)["history"]
+    # A feed that starts late, a component that stops, and a hole in the middle.
+    gaps = {"unique_demand": "day < '2026-02-01'", "fulfilled": "day < '2026-02-01'", "gross": "day >= '2026-01-01'"}
+    damaged = rebuilt.withColumns({name: F.expr(f"if({gap}, NULL, {name})") for name, gap in gaps.items()})
+    with store.release() as release:
+        release.write("history", damaged.where("month(day) != 11"))
+
+    assert_same_rows(rows_of(refresh_history(tables, store, REPORT_DAY)["history"]), rows_of(rebuilt))
+    again = refresh_history(tables, store, REPORT_DAY)
+    assert_same_rows(rows_of(again["history"]), rows_of(rebuilt))
+    assert min(day for name in FEEDS for (day,) in rows_of(again[name], "day")) == REPORT_DAY - timedelta(days=6)
+
+
+def test_a_week_depends_on_orders_and_trips_of_any_age(spark, make_tables):
+    long_ago, today = f"{REPORT_DAY - timedelta(days=200)} 06:00", f"{REPORT_DAY} 06:00"
+    truck, home = {"registration_number": "T1"}, {"service_zone_name": "B", "service_zone_type": "PICKUP"}
+    on_truck = {"assignments": [{**truck, "is_active": True}]}
+    folder = make_tables(
+        freight_orders=[
+            shipment(long_ago, order_id=1, updated_at=today, fares=[{"is_current_fare": True}], **on_truck),
+            shipment(today, order_id=2, **on_truck),
+            shipment(long_ago, order_id=3),
+            shipment(today, order_id=4),
+        ],
+        batch_links=[link(1, 1, long_ago), link(2, 2, today), link(3, 3, long_ago), link(4, 3, today)],
+        routes=[route(1, "A-B")],
+        partners=[{"partner_id": 1, "vehicles": [{**truck, **home}]}],
+    )
+    inputs, week = FeedInputs(Tables(spark, folder)), DateRange.ending(REPORT_DAY, 7)
+    assert only_row(FEEDS["revenue"].compute(inputs, week))["orders"] == 1
+    assert rows_of(FEEDS["return_trips"].compute(inputs, week), "trips", "return_trips") == [(2, 1)]
+    # The third trip belongs to the day of its first booking.
+    assert rows_of(FEEDS["orders_per_trip"].compute(inputs, week), "trips", "orders") == [(1, 1)]
 
 
 def window(period: str, back: int) -> list[date]:

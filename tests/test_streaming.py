@@ -1,8 +1,11 @@
 """Streams end with the batch answer, however their rows are split, ordered and interrupted."""
 
+import os
 import random
 import shutil
+import time
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +16,7 @@ from haulometer.freight.history import HISTORY_TABLE, read_history
 from haulometer.sources.store import Release, Store
 from haulometer.streaming import chains, changes, demand, runner, sessions
 from tests.rows import cancelled_shipment, shipment
-from tests.support import SQL_FILES, arrow_table, assert_matches_sql, rows_of
+from tests.support import SQL_FILES, arrow_table, assert_matches_sql, plan_of, rows_of
 
 STREAMS = [
     (demand, "stream_daily_demand", "freight_orders"),
@@ -34,9 +37,11 @@ def inbox(rough_dir, tmp_path) -> Path:
     return folder
 
 
-def deliver(inbox: Path, table: str, rows) -> None:
+def deliver(inbox: Path, table: str, rows) -> Path:
     folder = inbox / f"{table}.parquet"
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    file = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(rows, file)
+    return file
 
 
 @pytest.mark.parametrize(("module", "name", "table"), STREAMS, ids=[name for _, name, _ in STREAMS])
@@ -75,6 +80,40 @@ def test_no_arrivals_give_no_rows(spark, inbox, module, name, table):
     assert getattr(module, name)(spark, str(inbox)).isEmpty()
 
 
+@pytest.mark.parametrize(("module", "name", "table"), STREAMS, ids=[name for _, name, _ in STREAMS])
+def test_a_restored_file_with_an_old_date_counts(spark, rough_dir, inbox, module, name, table):
+    rows = pq.read_table(f"{rough_dir}/{table}.parquet")
+    run = partial(getattr(module, name), spark, str(inbox), str(inbox.parent / "output"))
+    deliver(inbox, table, rows[200:])
+    run()
+    month_ago = time.time() - 30 * 86_400
+    os.utime(deliver(inbox, table, rows[:200]), (month_ago, month_ago))
+    assert_matches_sql(run(), SQL_FILES[name], rough_dir)
+
+
+@pytest.mark.parametrize(("module", "name", "table"), STREAMS[2:], ids=[name for _, name, _ in STREAMS[2:]])
+def test_a_batch_reads_nothing_older_than_a_compaction(spark, rough_dir, inbox, monkeypatch, module, name, table):
+    monkeypatch.setattr(changes, "WHOLE_EVERY", 2)
+    rows, output = pq.read_table(f"{rough_dir}/{table}.parquet"), inbox.parent / "output"
+    run = partial(getattr(module, name), spark, str(inbox), str(output), files_per_batch=1)
+    for part in range(5):
+        deliver(inbox, table, rows[part::6])
+    run()
+    # Deliberately corrupted, so that reading them would fail the test.
+    for outdated in output.glob("release-0000000[0-3]-*/*/*.parquet"):
+        outdated.write_text("not Parquet")
+    deliver(inbox, table, rows[5::6])
+    assert_matches_sql(run(), SQL_FILES[name], rough_dir)
+
+
+def test_a_batch_asks_the_scan_for_its_own_buckets_only(spark, rough_dir, tmp_path):
+    one = sessions.stream_session_progress(spark, rough_dir, str(tmp_path)).limit(1)
+    nearby = sessions.SESSIONS.current(
+        Store(spark, str(tmp_path)).releases(), changes.in_buckets_of(one, "app_session_id")
+    )
+    assert "EqualTo(bucket," in plan_of(nearby) and 0 < nearby.count() < 30
+
+
 def test_a_mistyped_data_folder_is_an_error_and_not_an_idle_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         sessions.stream_session_progress(spark, str(tmp_path))
@@ -88,7 +127,7 @@ def test_progress_that_does_not_fit_the_stored_batches_stops_the_stream(spark, r
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_the_salted_account_filter_gives_the_same_answer(spark, rough_dir):
+def test_the_account_filter_gives_the_same_answer_without_a_broadcast(spark, rough_dir):
     assert_matches_sql(demand.stream_route_week(spark, rough_dir), SQL_FILES["stream_route_week"], rough_dir)
 
 
