@@ -136,7 +136,7 @@ def _owner_waits(completed: DataFrame, partners: DataFrame) -> DataFrame:
         "partner_id", "onboarded_on AS started", "explode_outer(vehicles.registration_number) AS plate"
     )
     return (
-        lookup(trucks, working_days, "plate")
+        lookup(trucks, working_days, "plate", row_id="partner_id")
         .groupBy("partner_id", "started")
         .agg(*named(days="datediff(min(array_min(filter(working_days, day -> day >= started))), started)"))
         .selectExpr("'owner' AS measure", "started", "days", "1L AS subjects")

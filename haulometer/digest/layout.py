@@ -103,11 +103,12 @@ class Layout:
 
     def distinct_counts(self, marked: DataFrame, entity: str, **conditions: Expr) -> DataFrame:
         """Per cell and condition, the distinct entities. Totals do not add up here, so they are taken first."""
-        entities = self.once_per(fan_out(self._with_totals(marked), "_count", conditions), "_count", entity)
+        entities = self.once_per(fan_out(self.with_totals(marked), "_count", conditions), "_count", entity)
         return self.without_totals().sums(entities, **{name: f"count_if(_count = '{name}')" for name in conditions})
 
-    def _with_totals(self, rows: DataFrame) -> DataFrame:
+    def with_totals(self, rows: DataFrame) -> DataFrame:
+        """Repeat classified rows under the totals that they count in."""
         return with_totals(rows, **{each.name: each.total for each in self.dimensions if each.total})
 
     def _spread(self, partial: DataFrame) -> DataFrame:
-        return self._with_totals(self.periods.expand(partial))
+        return self.with_totals(self.periods.expand(partial))

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulometer.digest.layout import SEGMENT_BY_FLAG, SEGMENT_BY_PREFIX, SEGMENT_OF_BOOKING, SEGMENT_OF_TICKET, Layout
 from haulometer.functions.expressions import all_of, named
@@ -32,6 +33,7 @@ from haulometer.moving.rules import (
     SURGED,
 )
 from haulometer.moving.tickets import ASKED_FOR_SUPPORT, NUMBERED, RAISED_BY_CUSTOMER
+from haulometer.operators.joins import lookup, stack
 from haulometer.operators.percentiles import read_percentiles, read_whole_number_percentiles
 from haulometer.operators.periods import DateRange
 
@@ -163,13 +165,31 @@ def ticket_load(
     kinds = {"tickets": "true"}
     if recent_from:
         kinds["recent_tickets"] = DateRange(recent_from).holds("created_at", utc=True)
-    followed = raised.where(all_of(NUMBERED, ASKED_FOR_SUPPORT)).join(layout.once_per(marked, "crn"), "crn")
-    return (
-        layout.distinct_counts(marked, "crn", orders="true")
-        .join(layout.distinct_counts(followed, "ticket_number", **kinds), layout.keys, "left")
-        .fillna(0)
-        .withColumn("tpo", ratio("tickets", "orders"))
+    mentions = _ticket_mentions(raised, kinds)
+
+    # A reference may be in every cell and have any number of tickets, so its own are counted before the join.
+    # Only a ticket that names several references, and could count twice in a cell, is followed there as a row.
+    own = mentions.where("is_shared IS NULL").groupBy("crn").agg(*(F.count_if(kind).alias(kind) for kind in kinds))
+    references = layout.once_per(layout.with_totals(marked), "crn").join(own, "crn", "left")
+    shared = mentions.where("is_shared").join(layout.once_per(marked, "crn"), "crn")
+    sums = {kind: total(kind) for kind in kinds}
+    counts = [
+        layout.without_totals().sums(references, orders="count(*)", **sums),
+        layout.distinct_counts(shared, "ticket_number", **{kind: kind for kind in kinds}),
+    ]
+    cells = stack(counts).groupBy(*layout.keys).agg(*named(orders="sum(orders)", **sums))
+    return cells.withColumn("tpo", ratio("tickets", "orders"))
+
+
+def _ticket_mentions(tickets: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """The distinct (ticket_number, crn) of requests for support, with their ``kinds`` and whether one ``is_shared``."""
+    mentions = (
+        tickets.where(all_of(NUMBERED, ASKED_FOR_SUPPORT, "crn IS NOT NULL"))
+        .groupBy("ticket_number", "crn")
+        .agg(*(F.bool_or(F.expr(condition)).alias(kind) for kind, condition in kinds.items()))
     )
+    shared = mentions.groupBy("ticket_number").agg(*named(is_shared="count(*) > 1")).where("is_shared")
+    return lookup(mentions, shared, "ticket_number")
 
 
 def incidents(orders: DataFrame, escalations: DataFrame, tickets: DataFrame, layout: Layout) -> DataFrame:

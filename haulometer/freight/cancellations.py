@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from haulometer.freight.demand import shipment_cell
 from haulometer.freight.rules import CANCELLED, COMPLETED, cancelled_at, cancelled_quickly, driver_found
 from haulometer.functions.expressions import first_match, named
-from haulometer.functions.measures import count_where, percent, share, total
+from haulometer.functions.measures import percent, share, total
 from haulometer.functions.times import elapsed_seconds, local_day, seconds_between
+from haulometer.operators.joins import lookup
 from haulometer.operators.percentiles import histogram, read_percentiles
 from haulometer.operators.periods import MONTHLY, Cut, DateRange
 from haulometer.operators.reshape import to_rows
@@ -99,16 +100,15 @@ def rebookings(orders: DataFrame) -> DataFrame:
         "created_at",
         *named(day=local_day("created_at"), cell=shipment_cell(), called_off_at=cancelled_at()),
     )
-    later_that_day = (
-        Window.partitionBy("customer_id", "day")
-        .orderBy(F.desc("created_at"), F.desc("order_id"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    position = "struct(created_at, order_id)"
+    bookings = bookings.withColumn("customer_day", F.expr("if(customer_id IS NULL, NULL, struct(customer_id, day))"))
+    last_of_day = bookings.groupBy("customer_day").agg(
+        *named(last_placed=f"max({position})", last_completed=f"max(if({COMPLETED}, {position}, NULL))")
     )
-    # Explicit, so that a hot customer is split by day even if a join left the rows partitioned by customer.
-    same_day = bookings.repartition("customer_id", "day").withColumns(
+    same_day = lookup(bookings, last_of_day, "customer_day").withColumns(
         {
-            "reordered_same_day": F.count("*").over(later_that_day) > 0,
-            "completed_same_day": count_where(COMPLETED).over(later_that_day) > 0,
+            "reordered_same_day": F.expr(f"(last_placed > {position}) IS TRUE"),
+            "completed_same_day": F.expr(f"(last_completed > {position}) IS TRUE"),
         }
     )
     wait = elapsed_seconds("called_off_at", "next.created_at")

@@ -121,7 +121,8 @@ def batch_match_quality(orders: DataFrame, all_orders: DataFrame, links: DataFra
     )
     sizes = batched.groupBy("batch_id").agg(*named(batch_size="count(*)"))
     match_class = first_match(MATCH_CLASSES).alias("match_class")
-    return lookup(judged, sizes, "batch_id").select("order_id", "created_at", "batch_id", match_class)
+    sized = lookup(judged, sizes, "batch_id", row_id="order_id")
+    return sized.select("order_id", "created_at", "batch_id", match_class)
 
 
 def match_rates(matches: DataFrame, cut: Cut = MONTHLY) -> DataFrame:

@@ -31,12 +31,15 @@ def reported_requests(demand: DataFrame, accounts: DataFrame, span: DateRange =
     return of_external_customers(span.keep(demand, "order_time").where(in_scope), accounts)
 
 
-def requests_with_distance(demand: DataFrame, accounts: DataFrame, span: DateRange = ALL_TIME) -> DataFrame:
+def requests_with_distance(
+    demand: DataFrame, accounts: DataFrame, span: DateRange = ALL_TIME, every_quotation: bool = False
+) -> DataFrame:
     """``reported_requests`` with their estimated ``distance_km`` and its ``distance_bucket``.
 
     The distance is that of the current fare estimate (``fare_km``), else that of the quotation which the
     request's JSON names (``quotation_km``). The quotation may be logged on any row, reported or not.
-    Requests that are still under way get no distance.
+    It is looked up only where it is needed, unless ``every_quotation`` is asked for. Requests that are still
+    under way get no distance.
     """
     quotations = (
         demand.select(F.inline("quotations"))
@@ -44,13 +47,15 @@ def requests_with_distance(demand: DataFrame, accounts: DataFrame, span: DateRan
         .groupBy(F.col("uuid").alias("quotation_uuid"))
         .agg(*named(quotation_km="max(google_distance_in_kms)"))
     )
-    requests = with_json_fields(reported_requests(demand, accounts, span), "so_quotation", quotation_uuid="STRING")
-    requests = requests.withColumns(
+    requests = reported_requests(demand, accounts, span).withColumns(
         {"fare_km": largest("fares", "travel_distance", "it.fare_type = 1 AND it.is_current"), "revenue": _revenue()}
     )
+    if not every_quotation:
+        requests = requests.withColumn("so_quotation", F.expr("if(fare_km IS NULL, so_quotation, NULL)"))
+    requests = with_json_fields(requests, "so_quotation", quotation_uuid="STRING")
     buckets = {"<100km": f"distance_km < {LONG_HAUL_KM}", ">=100km": f"distance_km >= {LONG_HAUL_KM}"}
     return (
-        lookup(requests.drop("fares", "quotations", "so_quotation"), quotations, "quotation_uuid")
+        lookup(requests.drop("fares", "quotations", "so_quotation"), quotations, "quotation_uuid", row_id="unique_id")
         .withColumn("distance_km", F.expr(f"if({CLOSED}, coalesce(fare_km, quotation_km), NULL)"))
         .withColumn("distance_bucket", first_match(buckets, "unknown"))
     )

@@ -10,7 +10,7 @@ from haulometer.sources.tables import Tables
 
 def demand_distance(spark: SparkSession, data_dir: str, span: DateRange = ALL_TIME) -> DataFrame:
     """The estimated length of each request's trip, from its fare or else its quotation."""
-    return fulfilment.demand_distance(_with_distance(spark, data_dir, span))
+    return fulfilment.demand_distance(_with_distance(spark, data_dir, span, every_quotation=True))
 
 
 def revenue_by_distance(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
@@ -61,6 +61,6 @@ def dispatch_profile(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) ->
     return dispatch.dispatch_profile(reported_requests(tables.heavy_demand, tables.accounts), cut)
 
 
-def _with_distance(spark: SparkSession, data_dir: str, span: DateRange) -> DataFrame:
+def _with_distance(spark: SparkSession, data_dir: str, span: DateRange, every_quotation: bool = False) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return requests_with_distance(tables.heavy_demand, tables.accounts, span)
+    return requests_with_distance(tables.heavy_demand, tables.accounts, span, every_quotation)

@@ -52,7 +52,7 @@ def with_lead_channel(orders: DataFrame, leads: DataFrame, latest_by: Sequence[s
     """Give each order the ``channel`` of its request's last lead, judged by the ``latest_by`` columns."""
     requests = with_channel(leads.where("sr_id IS NOT NULL"))
     latest = pick_first(requests, ["sr_id"], [F.desc(name) for name in latest_by]).select("sr_id", "channel")
-    return lookup(orders, latest, "sr_id").fillna({"channel": DEFAULT_CHANNEL})
+    return lookup(orders, latest, "sr_id", row_id="order_id").fillna({"channel": DEFAULT_CHANNEL})
 
 
 def funnel_events(leads: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:

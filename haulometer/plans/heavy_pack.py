@@ -18,16 +18,18 @@ def publish_heavy_pack(
 ) -> dict[str, DataFrame]:
     """Publish the pack for a range of months, by default all, and return its tables.
 
-    Distances are worked out once and staged as ``demand_distance`` together with the requests' own columns, so
-    that no report has to join for them.
+    Distances are worked out once and staged as ``requests``, with the requests' own columns and the open ones too,
+    so that no report has to join for them. ``demand_distance`` has the closed requests' distances alone.
     """
     tables.verify("heavy_demand", "accounts", "partners")
     cut = Calendar("month", DateRange.months(first_month, last_month))
-    requests = requests_with_distance(tables.heavy_demand, tables.accounts, with_rebooking_margin(cut.span))
+    span = with_rebooking_margin(cut.span)
+    requests = requests_with_distance(tables.heavy_demand, tables.accounts, span, every_quotation=True)
     with store.release() as release:
-        staged = release.write("demand_distance", requests.drop(*_NOT_IN_PACK))
+        staged = release.write("requests", requests.drop(*_NOT_IN_PACK))
         pack = release.write_all(
             {
+                "demand_distance": lambda: fulfilment.demand_distance(cut.span.keep(staged, "order_time")),
                 "card": lambda: fulfilment.fulfilment_card(staged, cut),
                 "fulfilment": lambda: fulfilment.fulfilment(staged, cut),
                 "revenue_by_distance": lambda: fulfilment.revenue_by_distance(staged, cut),
@@ -36,7 +38,7 @@ def publish_heavy_pack(
             }
         )
         pack["unique_fulfilment"] = release.write("unique_fulfilment", fulfilment.unique_fulfilment(pack["card"]))
-    return {"demand_distance": staged, **pack}
+    return pack
 
 
 def heavy_monthly_pack(

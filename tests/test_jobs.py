@@ -11,10 +11,11 @@ from haulometer.freight import pacing
 from haulometer.moving import catalog, first_orders
 from haulometer.plans import freight_catalog, freight_digest, imports, monthly_review, moving_digest, review_history
 from haulometer.plans.freight_weekly import freight_weekly_report
-from haulometer.sources.store import Store
+from haulometer.plans.heavy_pack import heavy_monthly_pack
+from haulometer.sources.store import ConcurrentReleaseError, Store
 from haulometer.sources.tables import Tables
 from tests.rows import account, lead, move, route, sheet_line, shipment
-from tests.support import rows_of
+from tests.support import SQL_FILES, assert_matches_sql, rows_of
 
 MAY, JUNE, JULY = (date(2026, month, 1) for month in (5, 6, 7))
 
@@ -148,3 +149,25 @@ def test_ingesting_again_replaces_both_outputs(spark, make_tables, store, tmp_pa
     imports.escalation_feed_ingest(spark, folder, store.folder, social_csv=str(export))
     assert rows_of(store.read("escalations"), "crn", "received_on") == [("MOV1", JUNE)]
     assert store.read("rejected").isEmpty()
+
+
+def test_lines_from_several_sources_get_distinct_ids(spark, make_tables, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text("Order,Reason,Date\nMOV1,Late,1-Jun-26\n")
+    folder = make_tables(sheet_rows=[{**sheet_line("office_escalations", "MOV2", "Late", "1-Jun-26"), "row_id": 0}])
+    for office_csv in (None, str(export)):
+        lines = imports.escalation_feed_ingest(spark, folder, social_csv=str(export), office_csv=office_csv)
+        assert len(set(rows_of(lines, "row_id"))) == 2
+
+
+def test_of_two_overlapping_runs_the_later_one_is_refused(spark, store):
+    with pytest.raises(ConcurrentReleaseError), store.release() as slow:
+        slow.write("numbers", spark.range(1))
+        with store.release() as quick:
+            quick.write("numbers", spark.range(2))
+    assert len(store.releases()) == 1 and store.read("numbers").count() == 2
+
+
+def test_the_heavy_pack_stages_the_distance_report(spark, sample_dir, store):
+    heavy_monthly_pack(spark, sample_dir, store.folder)
+    assert_matches_sql(store.read("demand_distance"), SQL_FILES["demand_distance"], sample_dir)
