@@ -24,6 +24,7 @@ from haulometer.operators.periods import Calendar, DateRange
 from haulometer.plans import (
     freight_catalog,
     freight_digest,
+    freight_review,
     freight_weekly,
     heavy_pack,
     imports,
@@ -45,6 +46,7 @@ _JOBS = (
     moving_digest,
     freight_digest,
     freight_catalog,
+    freight_review,
     freight_weekly,
     heavy_pack,
     imports,
@@ -52,6 +54,7 @@ _JOBS = (
     chains,
     sessions,
 )
+_MODULES = (*_REPORTS, *_JOBS)
 _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
@@ -65,11 +68,11 @@ class Call(NamedTuple):
     show: int
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of (spark, folder, ...) by name."""
     return {
         name: function
-        for module in (*_REPORTS, *_JOBS)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -78,9 +81,9 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def parse(argv: Sequence[str] | None = None) -> Call:
+def parse(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> Call:
     """Turn a command line into the call it asks for."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(*modules).parse_args(argv))
     job, folder, save_to, show = (options.pop(name) for name in ("job", "folder", "save_to", "show"))
     if "first_day" in options:
         span = DateRange(options.pop("first_day"), options.pop("last_day"))
@@ -91,9 +94,9 @@ def parse(argv: Sequence[str] | None = None) -> Call:
     return Call(job, folder, options, save_to, show)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one command and show or save its result."""
-    call = parse(argv)
+    call = parse(argv, modules)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("haulometer").setLevel(logging.INFO)
     result = call.job(build_session(), call.folder, **call.options)
@@ -104,10 +107,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 @cache
-def _parser() -> argparse.ArgumentParser:
+def _parser(*modules: ModuleType) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="haulometer", description="Operations metrics for a logistics marketplace.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function).replace("``", "")
         command = jobs.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
         command.set_defaults(job=function)

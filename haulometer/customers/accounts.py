@@ -7,6 +7,7 @@ few. Otherwise the join shuffles, and adaptive execution splits a hot customer's
 from pyspark.sql import DataFrame
 
 from haulometer.operators.joins import broadcast_if_small
+from haulometer.sources.tables import Tables
 
 CUSTOMER_TYPES = ("Business", "Personal")
 
@@ -34,6 +35,12 @@ def of_business_customers(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return of_known_customers(rows, accounts.where(f"{_BUSINESS} AND NOT is_internal"))
 
 
+def business_tables(tables: Tables) -> Tables:
+    """The same tables, with only the freight orders and app events ``of_business_customers``."""
+    names = ("freight_orders", "app_events")
+    return tables.replacing(**{name: of_business_customers(getattr(tables, name), tables.accounts) for name in names})
+
+
 def with_customer_type(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """The rows ``of_external_customers`` with their ``customer_type``; without an account it is Personal."""
     not_personal = accounts.where(f"is_internal OR {_BUSINESS}").select("customer_id", "is_internal")

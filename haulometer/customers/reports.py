@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from haulometer.customers import experiments, growth, retention, suppliers
-from haulometer.customers.accounts import of_business_customers, of_external_customers
+from haulometer.customers.accounts import business_tables, of_business_customers, of_external_customers
 from haulometer.freight.rules import customer_orders
 from haulometer.operators.periods import MONTHLY, Cut
 from haulometer.settings import TODAY
@@ -48,21 +48,29 @@ def owner_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.owner_supply(tables.freight_orders, tables.partners)
 
 
+def new_owner_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new truck owners start work, and how many are working the month after."""
+    tables = Tables(spark, data_dir)
+    return suppliers.new_owner_retention(tables.freight_orders, tables.partners)
+
+
 def pooled_retention(spark: SparkSession, data_dir: str, open_month: date = TODAY) -> DataFrame:
     """One retention figure per customer type for 1, 3, 6 and 12 months, ignoring the month that is still open."""
     tables = Tables(spark, data_dir)
     return retention.pooled_retention(tables.freight_orders, tables.accounts, open_month)
 
 
-def reactivation_rate(spark: SparkSession, data_dir: str, idle_days: int = 60) -> DataFrame:
+def reactivation_rate(
+    spark: SparkSession, data_dir: str, idle_days: int = 60, business_only: bool = False
+) -> DataFrame:
     """How many long-idle customers come back each month."""
-    tables = Tables(spark, data_dir)
+    tables = business_tables(Tables(spark, data_dir)) if business_only else Tables(spark, data_dir)
     return retention.reactivation_rate(tables.freight_orders, tables.accounts, idle_days)
 
 
-def repeat_and_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_and_frequency(spark: SparkSession, data_dir: str, business_only: bool = False) -> DataFrame:
     """How much of each month's business is repeat business, and how often its customers order."""
-    tables = Tables(spark, data_dir)
+    tables = business_tables(Tables(spark, data_dir)) if business_only else Tables(spark, data_dir)
     return retention.repeat_and_frequency(tables.freight_orders, tables.accounts)
 
 

@@ -149,12 +149,16 @@ def reactivation_rate(orders: DataFrame, accounts: DataFrame, idle_days: int = 6
     )
 
 
+def repeat_customers(orders: DataFrame) -> DataFrame:
+    """Each month's ordering ``customers``, and the ``repeat_customers`` who have ordered more than once by its end."""
+    counts = named(customers="count(*)", repeat_customers="count_if(lifetime > 1)")
+    return _with_lifetime(active_months(orders)).groupBy("month").agg(*counts)
+
+
 def repeat_and_frequency(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each month's lifetime repeat customers and repeat orders, and its customers by how often they ordered."""
-    so_far = F.sum("orders").over(Window.partitionBy("customer_id").orderBy("month"))
     return (
-        of_external_customers(active_months(orders), accounts)
-        .withColumn("lifetime", so_far)
+        _with_lifetime(of_external_customers(active_months(orders), accounts))
         .groupBy("month")
         .agg(
             *named(
@@ -168,6 +172,10 @@ def repeat_and_frequency(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def _with_lifetime(months: DataFrame) -> DataFrame:
+    return months.withColumn("lifetime", F.sum("orders").over(Window.partitionBy("customer_id").orderBy("month")))
+
+
 def _with_cohort(months: DataFrame, member: str) -> DataFrame:
     with_first = months.withColumn("cohort", F.min("month").over(Window.partitionBy(member)))
     months_since = F.expr("(year(month) - year(cohort)) * 12 + month(month) - month(cohort)")

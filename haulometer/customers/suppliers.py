@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulometer.freight.rules import COMPLETED, active_plates
+from haulometer.freight.rules import COMPLETED, TRUCK_OWNER, active_plates, owners_trucks
 from haulometer.functions.expressions import named
 from haulometer.functions.measures import count_where, percent
 from haulometer.functions.times import local_day, month_of
@@ -28,10 +28,10 @@ def owner_supply(orders: DataFrame, partners: DataFrame) -> DataFrame:
 
     An owner works in a month if one of their trucks is assigned to an order that was booked in it and completed.
     """
-    owners = partners.where("business_line = 'freight'")
-    fleets = owners.selectExpr("partner_id", "explode(array_distinct(vehicles.registration_number)) AS plate")
+    owners = partners.where(TRUCK_OWNER)
     working = (
-        _plate_months(orders).join(fleets, "plate")
+        _plate_months(orders)
+        .join(owners_trucks(partners), "plate")
         .groupBy("partner_id", "month")
         .agg(*named(trucks="count(*)"))
         .withColumn("next_active", F.lead("month").over(Window.partitionBy("partner_id").orderBy("month")))
@@ -54,6 +54,26 @@ def owner_supply(orders: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
+def new_owner_retention(orders: DataFrame, partners: DataFrame) -> DataFrame:
+    """Of the truck owners ``onboarded`` in each month, those who worked in it and those who worked in the next."""
+    working = _plate_months(orders).join(owners_trucks(partners), "plate")
+    months_worked = working.groupBy("partner_id").agg(*named(worked="collect_set(month)"))
+    return (
+        partners.where(f"{TRUCK_OWNER} AND onboarded_on IS NOT NULL")
+        .join(months_worked, "partner_id", "left")
+        .withColumn("month", month_of("onboarded_on"))
+        .groupBy("month")
+        .agg(
+            *named(
+                onboarded="count(*)",
+                started=count_where("array_contains(worked, month)"),
+                retained=count_where("array_contains(worked, add_months(month, 1))"),
+            )
+        )
+        .withColumn("retention_pct", percent("retained", "onboarded"))
+    )
+
+
 def _plate_months(orders: DataFrame) -> DataFrame:
     """The distinct (plate, month) of completed orders, in which even the busiest truck has few rows."""
     month = month_of(local_day("created_at")).alias("month")

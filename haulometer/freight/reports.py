@@ -5,7 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from haulometer.customers.accounts import of_business_customers
-from haulometer.freight import cancellations, clubbing, demand, fulfilment, margin, pacing, risk, routes, service, trips
+from haulometer.freight import (
+    cancellations,
+    clubbing,
+    demand,
+    fleet,
+    fulfilment,
+    margin,
+    pacing,
+    risk,
+    routes,
+    service,
+    trips,
+)
 from haulometer.freight.rules import customer_orders
 from haulometer.operators.periods import DAILY, MONTHLY, Calendar, Cut, add_months
 from haulometer.settings import REPORT_DATE
@@ -82,13 +94,13 @@ def cancellation_risk(spark: SparkSession, data_dir: str, cutoff: date = RISK_CU
 def truck_utilisation(spark: SparkSession, data_dir: str, cut: Cut = DAILY) -> DataFrame:
     """How full trucks run, per route."""
     tables = Tables(spark, data_dir)
-    return trips.truck_utilisation(customer_orders(tables), tables.batch_links, cut)
+    return trips.truck_utilisation(trips.trip_riders(customer_orders(tables), tables.batch_links), cut)
 
 
 def orders_per_trip(spark: SparkSession, data_dir: str, cut: Cut = DAILY) -> DataFrame:
     """How many orders a trip carries, solo trips included, per route."""
     tables = Tables(spark, data_dir)
-    return trips.orders_per_trip(customer_orders(tables), tables.batch_links, cut)
+    return trips.orders_per_trip(trips.trip_riders(customer_orders(tables), tables.batch_links), cut)
 
 
 def clubbed_orders_per_trip(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
@@ -103,7 +115,7 @@ def return_trip_share(spark: SparkSession, data_dir: str, cut: Cut = DAILY, two_
     orders = customer_orders(tables)
     if two_way_only:
         orders = orders.join(routes.two_way_routes(tables.routes), "route_id", "left_semi")
-    return trips.return_trip_share(orders, tables.batch_links, tables.routes, tables.partners, cut)
+    return trips.return_trip_share(trips.trip_riders(orders, tables.batch_links), tables.routes, tables.partners, cut)
 
 
 def batch_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,9 +176,35 @@ def pickup_drop_sla(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> D
 
 
 def perfect_orders(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
-    """How many orders keep every promise: pickup, delivery and weight."""
+    """How many orders keep every promise: pickup, delivery, weight and no damage."""
     tables = Tables(spark, data_dir)
-    return service.perfect_orders(customer_orders(tables), sheets.trip_log(tables.sheet_rows), cut)
+    trip_log = sheets.trip_log(tables.sheet_rows)
+    return service.perfect_orders(customer_orders(tables), trip_log, tables.freight_claims, cut)
+
+
+def owner_service_levels(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+    """How punctual each truck owner is at pickup and drop, and how often they are liable for damage."""
+    tables = Tables(spark, data_dir)
+    trip_log = sheets.trip_log(tables.sheet_rows)
+    return service.owner_service_levels(customer_orders(tables), tables.partners, trip_log, tables.freight_claims, cut)
+
+
+def clubbing_efficiency(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+    """Orders per trip and utilisation where sharing was possible, with the solo trips that missed the chance."""
+    tables = Tables(spark, data_dir)
+    return fleet.clubbing_efficiency(customer_orders(tables), tables.batch_links, cut)
+
+
+def fleet_activity(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+    """How many vehicles work, how many trips each runs, and what owners earn per trip and per vehicle."""
+    tables = Tables(spark, data_dir)
+    return fleet.fleet_activity(customer_orders(tables), tables.batch_links, sheets.trip_log(tables.sheet_rows), cut)
+
+
+def reallocation_rate(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+    """How often an order is moved to another vehicle, per pickup city and for the network."""
+    tables = Tables(spark, data_dir)
+    return fleet.reallocation_rate(customer_orders(tables), tables.routes, cut)
 
 
 def weight_profile(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:

@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulometer.freight.rules import COMPLETED, declared_grams, measured_grams, with_pickup_city
+from haulometer.freight.rules import (
+    COMPLETED,
+    active_plates,
+    declared_grams,
+    measured_grams,
+    owners_trucks,
+    with_pickup_city,
+)
 from haulometer.functions.expressions import named
 from haulometer.functions.lists import largest, smallest
-from haulometer.functions.measures import GRAMS_PER_KG, count_where, percent
+from haulometer.functions.measures import GRAMS_PER_KG, count_where, percent, share
 from haulometer.functions.times import elapsed_seconds, local_day, to_local, utc_time_on
 from haulometer.operators.grouping import pick_first
 from haulometer.operators.percentiles import percentiles
@@ -69,36 +76,40 @@ def pickup_drop_sla(orders: DataFrame, trip_log: DataFrame, cut: Cut = MONTHLY)
 
     Only orders ``logged`` with a drop time are in the base.
     """
-    logged = F.isnotnull("reached_drop")
-    in_grace = F.col("reached_pickup") <= to_local("pickup_slot_end + INTERVAL 1 HOUR")
-    dropped = F.col("reached_drop") <= to_local("estimated_delivery_ts")
-    promises = {
-        "pickup_pct": F.col("reached_pickup") <= to_local("pickup_slot_end"),
-        "pickup_grace_pct": in_grace,
-        "drop_pct": dropped,
-        "both_pct": in_grace & dropped,
-    }
+    completed = cut.label(orders.where(COMPLETED), "created_at", utc=True)
+    return _with_log_line(completed, trip_log).groupBy(cut.key).agg(*_punctuality())
+
+
+def owner_service_levels(
+    orders: DataFrame, partners: DataFrame, trip_log: DataFrame, claims: DataFrame, cut: Cut = MONTHLY
+) -> DataFrame:
+    """``pickup_drop_sla`` for each truck owner, and the percent of orders with damage that a partner is liable for.
+
+    An order counts once for every owner of a truck that is assigned to it.
+    """
+    completed = orders.where(COMPLETED)
+    carriers = completed.select("order_id", F.explode(active_plates()).alias("plate"))
+    carriers = carriers.join(owners_trucks(partners), "plate").select("order_id", "partner_id").distinct()
+    judged = _with_damage(_with_log_line(cut.label(completed, "created_at", utc=True), trip_log), claims)
     return (
-        _with_log_line(cut.label(orders.where(COMPLETED), "created_at", utc=True), trip_log)
-        .groupBy(cut.key)
-        .agg(
-            *named(completed="count(*)", logged=F.count_if(logged)),
-            *(percent(F.count_if(logged & kept), F.count_if(logged)).alias(name) for name, kept in promises.items()),
-        )
+        judged.join(carriers, "order_id")
+        .groupBy(cut.key, "partner_id")
+        .agg(*_punctuality(), share("partner_is_liable").alias("partner_damage_pct"))
+        .drop("pickup_pct")
     )
 
 
-def perfect_orders(orders: DataFrame, trip_log: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+def perfect_orders(orders: DataFrame, trip_log: DataFrame, claims: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Completed orders in which nothing went wrong, and how many failed each test.
 
-    A perfect order is picked up by the end of its slot, dropped by noon of the day after the slot's, and not found
-    to weigh other than declared. Only orders ``logged`` with both times are judged, so that gaps in the log do not
-    read as failures.
+    A perfect order is picked up by the end of its slot, dropped by noon of the day after the slot's, not found to
+    weigh other than declared, and has no damage claim. Only orders ``logged`` with both times are judged, so that
+    gaps in the log do not read as failures.
     """
     completed = cut.label(orders.where(COMPLETED), "created_at", utc=True)
     promised_by = to_local(utc_time_on(local_day("pickup_slot_start"), DELIVERY_HOURS))
     judged = _with_log_line(completed.withColumn("reweighed", measured_grams() != declared_grams()), trip_log)
-    judged = judged.withColumns(
+    judged = _with_damage(judged, claims).withColumns(
         {
             "picked_up": F.col("reached_pickup") <= to_local("pickup_slot_end"),
             "dropped": F.col("reached_drop") <= promised_by,
@@ -111,7 +122,8 @@ def perfect_orders(orders: DataFrame, trip_log: DataFrame, cut: Cut = MONTHLY) -
         late_pickups=count_where(logged, "picked_up IS NOT TRUE"),
         late_drops=count_where(logged, "dropped IS NOT TRUE"),
         reweighed=count_where(logged, "reweighed"),
-        perfect=count_where(logged, "picked_up", "dropped", "reweighed IS NOT TRUE"),
+        damaged=count_where(logged, "damaged"),
+        perfect=count_where(logged, "picked_up", "dropped", "reweighed IS NOT TRUE", "damaged IS NOT TRUE"),
     )
     return judged.groupBy(cut.key).agg(*counts).withColumn("perfect_pct", percent("perfect", "logged"))
 
@@ -143,3 +155,25 @@ def _with_log_line(orders: DataFrame, trip_log: DataFrame) -> DataFrame:
     """Add each order's line of the trip log; of several, the one furthest down."""
     lines = pick_first(trip_log.where("external_id IS NOT NULL"), ["external_id"], [F.desc("row_id")])
     return orders.join(lines, "external_id", "left")
+
+
+def _with_damage(orders: DataFrame, claims: DataFrame) -> DataFrame:
+    """Mark the orders that were claimed ``damaged``, whatever came of it, and whether a ``partner_is_liable``."""
+    damage = claims.where("lower(claim_type) = 'damage'").groupBy("external_id")
+    verdicts = named(damaged="true", partner_is_liable="bool_or(lower(assessment.liable_party) = 'partner')")
+    return orders.join(damage.agg(*verdicts), "external_id", "left")
+
+
+def _punctuality() -> list[Column]:
+    """Aggregates over completed orders with their log lines."""
+    logged = F.isnotnull("reached_drop")
+    in_grace = F.col("reached_pickup") <= to_local("pickup_slot_end + INTERVAL 1 HOUR")
+    dropped = F.col("reached_drop") <= to_local("estimated_delivery_ts")
+    promises = {
+        "pickup_pct": F.col("reached_pickup") <= to_local("pickup_slot_end"),
+        "pickup_grace_pct": in_grace,
+        "drop_pct": dropped,
+        "both_pct": in_grace & dropped,
+    }
+    rates = {name: percent(F.count_if(logged & kept), F.count_if(logged)) for name, kept in promises.items()}
+    return named(completed="count(*)", logged=F.count_if(logged), **rates)

@@ -1,4 +1,4 @@
--- How many orders keep every promise: pickup, delivery and weight.
+-- How many orders keep every promise: pickup, delivery, weight and no damage.
 -- What perfect_orders returns with its defaults, stated for DuckDB.
 WITH booked AS (
     SELECT *, (created_at + INTERVAL 330 MINUTE)::DATE AS day, date_trunc('month', day)::DATE AS month
@@ -27,7 +27,8 @@ judged AS (
                 AS late_drop,
         list_max([l.chargeable_weight FOR l IN loads IF l.entry_type = 'CUSTOMER_DECLARED']) AS said,
         list_max([l.chargeable_weight FOR l IN loads IF l.entry_type = 'OPS_DECLARED' AND l.is_active]) AS found,
-        known AND coalesce(said != found, false) AS other_weight
+        known AND coalesce(said != found, false) AS other_weight,
+        known AND external_id IN (SELECT external_id FROM freight_claims WHERE claim_type ILIKE 'damage') AS claimed
     FROM booked
     LEFT JOIN lines USING (external_id)
     WHERE state = 3
@@ -39,7 +40,8 @@ SELECT
     count(*) FILTER (late_pickup) AS late_pickups,
     count(*) FILTER (late_drop) AS late_drops,
     count(*) FILTER (other_weight) AS reweighed,
-    logged - count(*) FILTER (late_pickup OR late_drop OR other_weight) AS perfect,
+    count(*) FILTER (claimed) AS damaged,
+    logged - count(*) FILTER (late_pickup OR late_drop OR other_weight OR claimed) AS perfect,
     100 * perfect / nullif(logged, 0) AS perfect_pct
 FROM judged
 GROUP BY month

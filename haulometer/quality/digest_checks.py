@@ -63,15 +63,6 @@ def recompute_from_daily_sums(
 ) -> DataFrame:
     """(segment, metric, cell, recomputed) for the headline cells, sharing none of the digest's aggregation code."""
     periods = digest_periods(report_date)
-    days = Calendar("day", periods.span)
-
-    def contributions(name: str) -> DataFrame:
-        metric = CHECKED_METRICS[name]
-        orders = tables.move_orders.where(all_of(rules.INTRA_CITY, metric.population))
-        orders = orders if metric.amount else booked_orders(orders, tables.accounts)
-        return days.label(orders, metric.time).select(
-            "day", *named(metric=F.lit(name), is_nano=metric.is_nano, amount=f"double({metric.amount or 0})")
-        )
 
     def value_in(period: str) -> str:
         within = periods.ranges[period].holds("day")
@@ -84,7 +75,8 @@ def recompute_from_daily_sums(
         return f"try_divide({added}, {present})"
 
     daily = (
-        stack([contributions(name) for name in metrics])
+        Calendar("day", periods.span)
+        .label(_contributions(tables, metrics), "time")
         .groupBy("metric", "is_nano", "day")
         .agg(*named(amount=total("amount"), orders="count(*)"))
     )
@@ -98,6 +90,21 @@ def recompute_from_daily_sums(
     return to_rows(by_period, ["segment", "metric"], "cell", cells)
 
 
+def _contributions(tables: Tables, metrics: Sequence[str]) -> DataFrame:
+    """One row per order and metric that it counts in. The bookings take one pass over the orders, all means another."""
+    moves = tables.move_orders.where(rules.INTRA_CITY)
+    parts = []
+    for is_mean in (True, False):
+        variants = {
+            name: {"time": time, "is_nano": is_nano, "counts": population, "amount": f"double({amount or 0})"}
+            for name, (time, is_nano, population, amount) in CHECKED_METRICS.items()
+            if name in metrics and bool(amount) == is_mean
+        }
+        if variants:
+            parts.append(to_rows(moves if is_mean else booked_orders(moves, tables.accounts), [], "metric", variants))
+    return stack(parts).where("counts")
+
+
 def reconcile(card: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Each recomputed cell beside the scorecard's ``published`` one; ``ok`` when both are null or close."""
     published = card.unpivot(["segment", "metric"], list(HEADLINE_CELLS), "cell", "published")

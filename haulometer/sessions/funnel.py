@@ -9,7 +9,7 @@ from haulometer.functions.expressions import first_match, named
 from haulometer.functions.measures import percent, ratio
 from haulometer.functions.times import seconds_between
 from haulometer.operators.grouping import count_entities
-from haulometer.operators.joins import lookup
+from haulometer.operators.joins import lookup, stack
 from haulometer.operators.percentiles import percentiles
 from haulometer.operators.periods import MONTHLY, Cut
 from haulometer.sessions.events import (
@@ -72,6 +72,16 @@ def session_funnel(events: DataFrame, orders: DataFrame, accounts: DataFrame, cu
     )
 
 
+def sessions_per_step(events: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+    """The distinct sessions that ``viewed`` freight, were ``quoted`` and ``clicked`` to book, each on its own."""
+    events = events.where(IN_SESSION)
+    steps = stack([freight_views(events), events.where(f"{QUOTE_SHOWN} OR {BOOKING_CLICK}")])
+    steps = cut.label(steps, "event_timestamp", utc=True)
+    return count_entities(
+        steps, [cut.key], "app_session_id", viewed=LIST_SHOWN, quoted=QUOTE_SHOWN, clicked=BOOKING_CLICK
+    )
+
+
 def sessions_before_first_order(
     events: DataFrame, orders: DataFrame, accounts: DataFrame, cut: Cut = MONTHLY
 ) -> DataFrame:

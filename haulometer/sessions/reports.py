@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulometer.customers.accounts import of_business_customers, of_external_customers
+from haulometer.customers.accounts import business_tables, of_business_customers, of_external_customers
 from haulometer.operators.periods import ALL_TIME, MONTHLY, Cut, DateRange
 from haulometer.sessions import audience, funnel, listing
 from haulometer.sources.store import Store
@@ -21,15 +21,17 @@ def serviceable_reach(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) ->
     return listing.serviceable_reach(of_business_customers(tables.app_events, tables.accounts), cut)
 
 
-def session_funnel(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+def session_funnel(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY, business_only: bool = False) -> DataFrame:
     """Where sessions drop out between seeing freight and booking it, by kind of customer and variant."""
-    tables = Tables(spark, data_dir)
+    tables = business_tables(Tables(spark, data_dir)) if business_only else Tables(spark, data_dir)
     return funnel.session_funnel(tables.app_events, tables.freight_orders, tables.accounts, cut)
 
 
-def sessions_before_first_order(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+def sessions_before_first_order(
+    spark: SparkSession, data_dir: str, cut: Cut = MONTHLY, business_only: bool = False
+) -> DataFrame:
     """How often customers look at freight before they first use it."""
-    tables = Tables(spark, data_dir)
+    tables = business_tables(Tables(spark, data_dir)) if business_only else Tables(spark, data_dir)
     return funnel.sessions_before_first_order(tables.app_events, tables.freight_orders, tables.accounts, cut)
 
 
