@@ -11,12 +11,16 @@ from haulometer.digest import cities, sections
 from haulometer.digest.layout import NETWORK, SIZE
 from haulometer.digest.scorecard import full_scorecard, headline, scorecard, with_bands
 from haulometer.digest.windows import digest_periods, trend_weeks
+from haulometer.moving.arrival import START_TAP
+from haulometer.moving.rules import COMPLETED, INTRA_CITY
 from haulometer.operators.joins import stack
 from haulometer.operators.reshape import to_long
-from haulometer.quality import digest_checks
+from haulometer.plans.monthly_review import METRIC_TABLE
+from haulometer.quality import audit, digest_checks
 from haulometer.settings import REPORT_DATE
 from haulometer.sources.store import Store
 from haulometer.sources.tables import Tables
+from haulometer.sources.workspace import stage
 
 HEADLINE_METRICS = (*digest_checks.CHECKED_METRICS, "leads", "conversion_pct", "ota_pct", "tpo", "escalation_pct")
 SHOWN_METRICS = ("orders", "aov", "nps", "detractor_pct")
@@ -33,9 +37,13 @@ SECTIONS = {
     "escalations": (sections.escalations, None),
 }
 
+# The times by which any measure dates a move, and the columns that none reads.
+_TIME_BASES = ("created_ts", "updated_ts", "shifting_ts", "shifting_started_ts", "completed_ts")
+_UNUSED_COLUMNS = ("attempts", "cancelled_by", "discount_coupon", "vendor_order_fare")
+
 
 class DigestCheckError(RuntimeError):
-    """The digest failed one of its checks and was not published."""
+    """A digest failed one of its checks. A new one is then not published."""
 
 
 def publish_moving_digest(tables: Tables, store: Store, report_date: date) -> dict[str, DataFrame]:
@@ -46,7 +54,8 @@ def publish_moving_digest(tables: Tables, store: Store, report_date: date) -> di
     """
     tables.verify("move_orders", "move_leads", "accounts", "supervisor_actions", "support_tickets", "sheet_rows")
     with store.part(f"report_date={report_date}").release() as release:
-        measured = release.write_all(_measurements(tables, report_date))
+        recent = _reported_activity(tables, report_date)
+        measured = release.write_all(_measurements(tables, recent, report_date))
         by_section = stack([measured[f"sections/{name}"] for name in SECTIONS])
         by_city = stack([table for name, table in measured.items() if name.startswith("cities/")])
         grid = cities.mark_thin(cities.size_grid(by_city))
@@ -57,15 +66,14 @@ def publish_moving_digest(tables: Tables, store: Store, report_date: date) -> di
                 "city_grid": lambda: grid,
                 "grid_health": lambda: cities.grid_health(grid),
                 "city_trends": lambda: cities.weekly_trends(by_city),
-                "city_funnel": lambda: cities.funnel_movement(tables, report_date).withColumn("segment", F.lit("all")),
+                "city_funnel": lambda: cities.funnel_movement(recent, report_date).withColumn("segment", F.lit("all")),
             },
             partition_by=["segment"],
         )
-        order_counts = by_city.where("metric = 'orders'").withColumnRenamed("value", "orders")
         findings = release.write_all(
             {
                 "checks/daily_sums": lambda: digest_checks.reconcile(digest["headline"], measured["recomputed"]),
-                "checks/segments": lambda: digest_checks.segment_gaps(order_counts, ["period", "size"]),
+                "checks/segments": lambda: audit.check_digest(digest),
             }
         )
         for name, table in findings.items():
@@ -82,22 +90,52 @@ def moving_daily_digest(
     return digest["headline"].where(F.col("metric").isin(*SHOWN_METRICS))
 
 
-def _measurements(tables: Tables, report_date: date) -> Mapping[str, Callable[[], DataFrame]]:
-    """The steps that read the input tables. Everything after them works on a few thousand rows."""
+def stored_digest_audit(
+    spark: SparkSession,
+    digest_dir: str,
+    output_dir: str | None = None,
+    report_date: date = REPORT_DATE,
+    review_dir: str | None = None,
+    fail_on_findings: bool = False,
+) -> DataFrame:
+    """Audit a published digest, and the percentages of a monthly review if given; return every broken rule."""
+    digest = Store(spark, digest_dir).part(f"report_date={report_date}")
+    checks = [audit.check_digest({name: digest.require(name, schema) for name, schema in audit.DIGEST_TABLES.items()})]
+    if review_dir:
+        checks.append(audit.check_review(Store(spark, review_dir).require(METRIC_TABLE)))
+    result = audit.publish_audit(stack(checks), Store(spark, output_dir))
+    if fail_on_findings and not result.passed:
+        raise DigestCheckError(f"{result.broken} of {result.checked} audited cells break a rule")
+    return result.findings
+
+
+def _reported_activity(tables: Tables, report_date: date) -> Tables:
+    """The tables, with the moves and start taps cut down to the digest's seven months in one pass over history."""
+    span = digest_periods(report_date).span
+    in_span = " OR ".join(f"({span.holds(time)})" for time in _TIME_BASES)
+    moves = stage(tables.move_orders.where(INTRA_CITY).where(in_span).drop(*_UNUSED_COLUMNS), "reported-moves")
+    completed = span.keep(moves.where(COMPLETED), "completed_ts")
+    starts = tables.supervisor_actions.where(START_TAP).join(completed, "order_id", "left_semi")
+    return tables.replacing(move_orders=moves, supervisor_actions=stage(starts.drop("id"), "reported-starts"))
+
+
+def _measurements(tables: Tables, recent: Tables, report_date: date) -> Mapping[str, Callable[[], DataFrame]]:
+    """The steps that read more than a few thousand rows."""
 
     def section_values(name: str) -> DataFrame:
         compute, member = SECTIONS[name]
-        wide = compute(tables, report_date)
+        # An escalation can concern a move of any age.
+        wide = compute(tables if name == "escalations" else recent, report_date)
         wide = wide.withColumnRenamed(member, "member") if member else wide.withColumn("member", F.lit("all"))
         return to_long(wide, ["period", "segment", "member"]).withColumn("section", F.lit(name))
 
     return {
         **{f"sections/{name}": partial(section_values, name) for name in SECTIONS},
-        "cities/service": partial(cities.service_measures, tables, report_date),
-        "cities/tickets": partial(cities.ticket_measures, tables, report_date),
-        "cities/bookings": partial(cities.booking_measures, tables, digest_periods(report_date)),
-        "cities/funnel": partial(cities.funnel_measures, tables, trend_weeks(report_date)),
-        "cities/supply": partial(cities.supply_measures, tables, cities.grid_and_trend_periods(report_date)),
+        "cities/service": partial(cities.service_measures, recent, report_date),
+        "cities/tickets": partial(cities.ticket_measures, recent, report_date),
+        "cities/bookings": partial(cities.booking_measures, recent, digest_periods(report_date)),
+        "cities/funnel": partial(cities.funnel_measures, recent, trend_weeks(report_date)),
+        "cities/supply": partial(cities.supply_measures, recent, cities.grid_and_trend_periods(report_date)),
         "recomputed": partial(digest_checks.recompute_from_daily_sums, tables, report_date),
     }
 

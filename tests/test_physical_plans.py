@@ -5,15 +5,20 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from haulometer.digest.reports import digest_allocation
 from haulometer.freight import demand
 from haulometer.freight.reports import allocation_clock, daily_demand, rebooking_after_cancel, route_weekly_trend
 from haulometer.freight.rules import latest_links
+from haulometer.heavy.reports import revenue_by_distance, time_to_accept
 from haulometer.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from haulometer.operators.periods import Calendar, DateRange
 from haulometer.operators.sequences import with_previous
+from haulometer.plans.freight_digest import freight_daily_history
+from haulometer.plans.monthly_review import monthly_review_publish
+from haulometer.plans.moving_digest import moving_daily_digest
 from haulometer.sessions.reports import listing_engagement, session_funnel
 from haulometer.sources.tables import Tables
 from tests.rows import shipment
@@ -52,6 +57,18 @@ def test_a_table_partitioned_by_date_is_read_only_where_the_span_is(spark, tmp_p
     assert only_row(may)["placed"] == 2
 
 
+@pytest.mark.parametrize(
+    ("report", "predicates"),
+    [
+        (revenue_by_distance, ["EqualNullSafe(order_status,4)", "EqualTo(order_type,0)", "IsNull(deleted_at)"]),
+        (time_to_accept, ["GreaterThan(fo_trip_accepted_time,0)"]),
+    ],
+)
+def test_filters_pass_a_lookup_and_reach_the_scan(spark, sample_dir, report, predicates):
+    pushed = "".join(re.findall("PushedFilters: .*", plan_of(report(spark, sample_dir))))
+    assert [predicate for predicate in predicates if predicate not in pushed] == []
+
+
 def test_the_latest_row_is_picked_before_the_shuffle_too(spark, sample_dir):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(latest_links(Tables(spark, sample_dir).batch_links)))
 
@@ -88,7 +105,7 @@ def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, hot_value)
     )
     table = spark.range(1_000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("y"))
     with session_settings(spark, AS_IF_LARGE):
-        joined = lookup(rows, table, "key").where("x IS DISTINCT FROM string(y)")
+        joined = lookup(rows, table, "key", row_id="x").where("x IS DISTINCT FROM string(y)")
         assert largest_task_share(joined) < 0.1
 
 
@@ -100,3 +117,27 @@ def test_a_timeline_is_split_even_after_a_join_on_its_key(spark):
         filtered = rows.join(spark.range(-5, 0).toDF("key"), "key", "left_anti")
         paired = with_previous(filtered, ["key"], ["time", "id"], ["id"])
         assert largest_task_share(paired.where("previous.id IS DISTINCT FROM -1")) < 0.1
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (moving_daily_digest, {"move_orders": 5, "supervisor_actions": 1}),
+        (monthly_review_publish, {"move_orders": 1, "supervisor_actions": 1}),
+        (freight_daily_history, {"batch_links": 1}),
+    ],
+)
+def test_the_steps_of_a_job_share_their_scans(spark, sample_dir, monkeypatch, job, scans):
+    scanned = []
+
+    def note_scans(frame) -> None:
+        leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                scanned.append(leaf.relation().location().rootPaths().head().getName())
+
+    write, persist = DataFrameWriter.parquet, type(spark.range(0)).persist
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, *a, **k: note_scans(to._df) or write(to, *a, **k))
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda frame: note_scans(frame) or persist(frame))
+    job(spark, sample_dir)
+    assert {table: scanned.count(f"{table}.parquet") for table in scans} == scans
