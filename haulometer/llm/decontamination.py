@@ -9,7 +9,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.llm.alignment import MATCH, align
@@ -30,10 +30,14 @@ ENOUGH_WORDS = 13
 # The filter that keeps most n-grams of the corpus out of the join never takes more than this.
 FILTER_BYTES = 32 << 20
 
-# An n-gram costs its occurrences in the corpus times the items that have it. The bound is relative, so that at
-# least half of an item's n-grams are seeds even if a third of the corpus has copied it.
-_IS_RARE = "cost <= 2 * median_cost + 10"
+# An n-gram is rare, among the items or in the corpus, by the measure of its own item. At least half of every item's
+# n-grams are then rare, whatever the size of the corpus and even if a third of it has copied the item.
+_IS_RARE = "{0} <= 2 * median({0}) OVER (PARTITION BY item) + 10"
 
+# A fragment or rewording that is copied widely makes its own n-grams common, so this many count as a rare one.
+_COMMON_SEEDS = 3
+
+_ALIGNMENT = "points int, start_word int, end_word int"
 _NEW_COLUMNS = ("contaminated", "n_items", "item_id", "score", "start_word", "end_word")
 
 
@@ -83,7 +87,7 @@ def _find_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float, se
     passages = map_batches(texts.join(join_side(windows, "windows"), "fingerprint"), _cut_passages, schema).distinct()
 
     pairs = passages.join(join_side(items.drop("ngrams"), "item-words"), "item")
-    schema = f"fingerprint {FINGERPRINT}, item bigint, item_id bigint, n_words int, points int, start_word int, end_word int"
+    schema = f"fingerprint {FINGERPRINT}, item bigint, item_id bigint, n_words int, {_ALIGNMENT}"
     words_needed = F.expr(f"least(greatest({min_score} * n_words, {MIN_WORDS}), {ENOUGH_WORDS}, n_words)")
     aligned = map_batches(pairs, _align_passages, schema).where(F.col("points") >= MATCH * words_needed)
     return aligned.withColumn("score", F.col("points") / (MATCH * F.col("n_words")))
@@ -99,23 +103,34 @@ def _seeded_windows(texts: DataFrame, items: DataFrame, seed_words: int) -> Data
     find = partial(_possible_hits, texts.sparkSession.sparkContext.broadcast(_bit_filter(items)), seed_words)
     hits = stage(map_batches(texts, find, f"fingerprint {FINGERPRINT}, position int, ngram bigint"), "ngram-hits")
 
-    costs = ngrams.groupBy("ngram").agg(F.count("*").alias("n_items")).join(hits.groupBy("ngram").count(), "ngram", "left")
-    costs = stage(costs.selectExpr("ngram", "double(n_items) * coalesce(count, 0) AS cost"), "ngram-costs")
-    seeds = ngrams.join(costs, "ngram").withColumn("median_cost", F.median("cost").over(Window.partitionBy("item")))
-    seeds = seeds.where(f"cost > 0 AND {_IS_RARE}").drop("cost", "median_cost")
-
     # Seeds that put the item's start within its own length of each other share a window, with room for insertions.
     windows = (
-        hits.join(join_side(seeds, "seeds"), "ngram")
+        hits.join(join_side(_seeds(ngrams, hits), "seeds"), "ngram")
         .groupBy("fingerprint", "item", F.expr("(position - first_place) div n_words"))
         .agg(
             F.expr("int(greatest(min(position - last_place - n_words div 2), 0)) AS start"),
             F.expr("int(max(position - first_place + n_words + n_words div 2)) AS stop"),
+            F.expr("bool_or(is_rare) AS has_rare_seed"),
+            F.expr("bit_count(bit_or(shiftleft(1L, first_place % 64))) AS n_seeds"),
         )
+        .where(f"has_rare_seed OR n_seeds >= {_COMMON_SEEDS}")
     )
     return windows.groupBy("fingerprint").agg(F.collect_list(F.struct("item", "start", "stop")).alias("windows"))
 
 
+def _seeds(ngrams: DataFrame, hits: DataFrame) -> DataFrame:
+    """The items' n-grams that occur in the corpus, and whether each ``is_rare`` there.
+
+    Those that many items share, like the wording of a question, are left out; they would join everything.
+    """
+    in_items = ngrams.groupBy("ngram").agg(F.count("*").alias("n_items"))
+    counts = in_items.join(hits.groupBy("ngram").agg(F.count("*").alias("n_hits")), "ngram", "left").fillna(0)
+    seeds = ngrams.join(stage(counts, "ngram-counts"), "ngram").withColumns(
+        {"is_telling": F.expr(_IS_RARE.format("n_items")), "is_rare": F.expr(_IS_RARE.format("n_hits"))}
+    )
+    return seeds.where("is_telling AND n_hits > 0").select(*ngrams.columns, "is_rare")
+
+
 def _bit_filter(items: DataFrame) -> np.ndarray:
     """A bit for each n-gram of the items, chosen by its low bits. A fuller filter only sends more to the join."""
     n_ngrams = items.agg(F.sum(F.size("ngrams"))).first()[0] or 1
@@ -149,7 +164,8 @@ def _possible_hits(bit_filter: Broadcast, seed_words: int, batch: pa.RecordBatch
     ngrams, bits = ngrams.view(np.int64), bit_filter.value
     passing = np.flatnonzero(bits[ngrams >> 6 & len(bits) - 1] >> (ngrams & 63) & 1)
     rows = np.searchsorted(bounds, passing, side="right") - 1
-    return {"fingerprint": batch["fingerprint"].take(rows), "position": passing - bounds[rows], "ngram": ngrams[passing]}
+    positions = passing - bounds[rows]
+    return {"fingerprint": batch["fingerprint"].take(rows), "position": positions, "ngram": ngrams[passing]}
 
 
 def _cut_passages(batch: pa.RecordBatch) -> Columns:

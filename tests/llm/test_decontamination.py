@@ -46,7 +46,9 @@ def test_copies_and_edited_copies_are_found_with_their_scores(spark):
         " ".join(reversed(words)),
     ]
     texts = [f"{BEFORE} {passage} {AFTER}" for passage in passages]
-    benchmark = table(spark, [(7, ITEM.upper().replace(" ", ",\n")), *((n, prose(n, 30)) for n in range(10, 30))], SCHEMA)
+    benchmark = table(
+        spark, [(7, ITEM.upper().replace(" ", ",\n")), *((n, prose(n, 30)) for n in range(10, 30))], SCHEMA
+    )
     found = flag_contaminated(documents(spark, texts), benchmark).orderBy("doc_id").collect()
 
     assert [row.contaminated for row in found] == [True] * 6 + [False] * 2
@@ -54,9 +56,12 @@ def test_copies_and_edited_copies_are_found_with_their_scores(spark):
     assert found[0][-5:] == (1, 7, 1.0, 100, 140) and found[-1][-5:] == (0, None, None, None, None)
 
 
-def test_an_item_that_half_of_the_corpus_copies_still_has_seeds(spark, monkeypatch, no_broadcasts):
+@pytest.mark.parametrize(
+    "leak", [ITEM, edited(ITEM, range(3, 40, 4)), " ".join(ITEM.split()[5:18])], ids=["whole", "edited", "fragment"]
+)
+def test_an_item_that_half_of_the_corpus_copies_still_has_seeds(spark, monkeypatch, no_broadcasts, leak):
     monkeypatch.setattr(decontamination, "FILTER_BYTES", 8)
-    texts = [f"{prose(number, 20)} {ITEM * (number % 2)}" for number in range(400)]
+    texts = [f"{prose(number, 20)} {leak * (number % 2)}" for number in range(400)]
     kept = drop_contaminated(documents(spark, texts), table(spark, [(1, ITEM)], SCHEMA))
     assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 400, 2))
 
