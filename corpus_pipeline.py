@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulometer.llm import chosen_path, decontamination, language, secret_scan
-from haulometer.llm.queries import packing_layout, read_table
+from haulometer.llm.queries import packing_layout
+from haulometer.llm.tables import read_table
 from haulometer.sources.workspace import stage
 
 

@@ -168,7 +168,9 @@ def _settle_furniture(blocks: list[Block]) -> None:
     A list of links is a menu whatever it is called. A form, or a ``div`` called "sidebar-layout", that holds the
     main content is only a wrapper.
     """
-    held = {block: [block.chars, block.link_chars, block.links, block.tag == "h1", block.is_landmark] for block in blocks}
+    held = {
+        block: [block.chars, block.link_chars, block.links, block.tag == "h1", block.is_landmark] for block in blocks
+    }
     for block in reversed(blocks[1:]):
         chars, link_chars, links, headlines, landmarks = held[block]
         if block.tag == "article":

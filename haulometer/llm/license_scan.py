@@ -90,7 +90,9 @@ def _with_passages(files: DataFrame) -> DataFrame:
 
     files = files.selectExpr("doc_id", "string(path) AS path", "string(text) AS text")
     files = files.withColumn("steps", F.expr("filter(split(path, '/'), step -> step NOT IN ('', '.'))"))
-    files = files.withColumn("is_license_file", F.try_element_at("steps", F.lit(-1)).rlike(LICENSE_FILE).eqNullSafe(True))
+    files = files.withColumn(
+        "is_license_file", F.try_element_at("steps", F.lit(-1)).rlike(LICENSE_FILE).eqNullSafe(True)
+    )
 
     text, nothing = F.col("text"), F.array().cast("array<string>")
     sentences = F.filter(F.split(text, _SENTENCE_END), is_legal)
@@ -110,7 +112,9 @@ def _term_frequencies(rows: DataFrame, text: str, *keys: str) -> DataFrame:
     words = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(\.\d+)?"), 0)
 
     def with_pairs(words: Column) -> Column:
-        return F.concat(words, F.transform(F.slice(words, 2, F.size(words)), lambda w, n: F.concat_ws(" ", words[n], w)))
+        return F.concat(
+            words, F.transform(F.slice(words, 2, F.size(words)), lambda w, n: F.concat_ws(" ", words[n], w))
+        )
 
     # Everything up to the cosine is computed per text, so this is the only shuffle.
     terms = rows.repartition(*keys).select(*keys, F.explode(let(words, with_pairs)).alias("term"))

@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.llm.html_tree import CONTAINERS, Block, Outline, outline
 from haulometer.llm.keys import join_side
 from haulometer.llm.tasks import Columns, map_batches
+from haulometer.operators.joins import lookup
+from haulometer.sources.workspace import stage
 
 # A path wins with this share of its host's votes, so a host has at most ten.
 MIN_VOTE_SHARE = 0.1
@@ -55,10 +57,12 @@ def extract_main_text(pages: DataFrame, min_vote_share: float = MIN_VOTE_SHARE)
 def winning_paths(pages: DataFrame, min_vote_share: float = MIN_VOTE_SHARE) -> DataFrame:
     """For each ``host``, the ``paths`` that have at least ``min_vote_share`` of its votes, most votes first."""
     votes = map_batches(pages.select(*_host_and_html()), _vote, "host string, path string")
-    tally = votes.dropna().groupBy("host", "path").count()
-    tally = tally.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("host")))
+    tally = stage(votes.dropna().groupBy("host", "path").count(), "path-votes")
+    # A host whose class names are generated may have as many paths as pages, so its tally is not put in one window.
+    tally = lookup(tally, tally.groupBy("host").agg(F.sum("count").alias("votes")), "host", "inner")
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "path")))
-    return tally.where(F.col("share") >= min_vote_share).groupBy("host").agg(ranked["path"].alias("paths"))
+    winners = tally.where(F.col("count") / F.col("votes") >= min_vote_share)
+    return winners.groupBy("host").agg(ranked["path"].alias("paths"))
 
 
 def score_containers(page: Outline) -> list[Container]:

@@ -8,12 +8,14 @@ from haulometer.llm import (
     decontamination,
     embedding_dedup,
     language,
+    license_scan,
     main_text,
     packing,
     secret_scan,
     token_files,
     warc,
 )
+from haulometer.llm.tables import read_table
 from haulometer.llm.tokenizer import Encoder
 from haulometer.sources.workspace import work_folder
 
@@ -22,10 +24,6 @@ PACKING_END_ID = 1
 TOKEN_FILE_END_ID = 2
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
-
-
 def packing_layout(documents: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in the packed sequences, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(documents, Encoder(), PACKING_END_ID)
@@ -105,3 +103,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "path")
+
+
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document states or inherits. The documents need a ``path`` column."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))

@@ -71,7 +71,9 @@ def random_token_test(tokens: DataFrame, false_discovery_rate: float) -> Callabl
     share of truly random ones among them below ``false_discovery_rate``. It is run for each band of lengths
     apart: long tokens are easily shown to have structure, and would otherwise loosen the test for short ones.
     """
-    graded = tokens.select(F.xxhash64("token"), _band(F.col("token")).alias("band"), _grade(F.col("token")).alias("grade"))
+    graded = tokens.select(
+        F.xxhash64("token"), _band(F.col("token")).alias("band"), _grade(F.col("token")).alias("grade")
+    )
     band = Window.partitionBy("band")
     share_as_small = F.sum("count").over(band.orderBy(F.desc("grade"))) / F.sum("count").over(band)
     histogram = graded.distinct().groupBy("band", "grade").count().withColumn("share", share_as_small)

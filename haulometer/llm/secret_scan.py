@@ -52,7 +52,9 @@ def redact_secrets(
                 before = F.substr(text, covered[number] + 1, span.start - covered[number])
                 return F.when(span.start >= covered[number], F.concat(before, F.lit(mask)))
 
-            return F.concat(F.array_join(F.transform(spans, lead_in), ""), F.substr(text, F.element_at(covered, -1) + 1))
+            return F.concat(
+                F.array_join(F.transform(spans, lead_in), ""), F.substr(text, F.element_at(covered, -1) + 1)
+            )
 
         return F.when(F.size(spans) > 0, let(running(spans.end, F.greatest), with_covered)).otherwise(text)
 
@@ -70,12 +72,18 @@ def _spans(documents: DataFrame, false_discovery_rate: float) -> Column:
         return F.transform(matches, lambda match: F.struct(match.start.alias("start"), rank, match.end.alias("end")))
 
     spans = F.concat(
-        of_kind("assign", ASSIGNMENT, lambda value: F.length(F.regexp_extract(value, ASSIGNMENT, 2)) >= MIN_ASSIGNED_CHARS),
+        of_kind("assign", ASSIGNMENT, _assigns_enough),
         of_kind("access", ACCESS_KEY),
         of_kind("hex", HEX_NUMBER),
         of_kind("random", ENCODED_TOKEN, lambda value: ~value.rlike(PLAIN_TOKEN) & looks_random(value)),
     )
-    return F.transform(
-        F.sort_array(spans),
-        lambda span: F.struct(F.lit(list(KINDS))[span.rank].alias("kind"), span.start.alias("start"), span.end.alias("end")),
-    )
+    return F.transform(F.sort_array(spans), _with_kind)
+
+
+def _assigns_enough(assignment: Column) -> Column:
+    """Tested after matching, so that a match with too short a value still uses up its text."""
+    return F.length(F.regexp_extract(assignment, ASSIGNMENT, 2)) >= MIN_ASSIGNED_CHARS
+
+
+def _with_kind(span: Column) -> Column:
+    return F.struct(F.lit(list(KINDS))[span.rank].alias("kind"), span.start.alias("start"), span.end.alias("end"))

@@ -13,7 +13,10 @@ def brute_force(texts):
     split = [(text or "").lower().split() for text in texts]
     sets = [{tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} - {()} for words in split]
     return classes_of(
-        [[j for j, b in enumerate(sets) if i != j and a and 5 * len(a & b) >= 4 * len(a | b)] for i, a in enumerate(sets)]
+        [
+            [j for j, b in enumerate(sets) if i != j and a and 5 * len(a & b) >= 4 * len(a | b)]
+            for i, a in enumerate(sets)
+        ]
     )
 
 
@@ -51,7 +54,9 @@ def test_recall_at_the_threshold_and_nothing_below_it(spark):
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     a, b, c = (prose(seed, 200) for seed in "abc")
-    rows = [(5, a), (5, a), (None, a), (9, edited(a, [0])), (5, b), (None, c), (None, edited(c, [0])), (1, None), (1, None)]
+    rows = [
+        (5, a), (5, a), (None, a), (9, edited(a, [0])), (5, b), (None, c), (None, edited(c, [0])), (1, None), (1, None)
+    ]
     ids, texts = zip(*rows)
     given = documents(spark, texts, ids)
     expected = [(1, 0, 1)] * 2 + [(5, 0, 5), (5, 3, 5), (5, 3, 5), (9, 3, 5), (None, 3, 5)] + [(None, 1, None)] * 2

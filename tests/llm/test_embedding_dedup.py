@@ -29,7 +29,9 @@ def test_the_fast_transform_is_the_hadamard_matrix():
 
 def test_probes_save_tables_and_more_vectors_take_longer_keys():
     single, probing, large = (
-        CrossPolytopeHash.tuned(64, n_vectors, 0.95, 0.98, probes) for n_vectors, probes in ((10**5, 1), (10**5, 4), (10**9, 4))
+        CrossPolytopeHash.tuned(64, n_vectors, 0.95, 0.98, probes) for n_vectors, probes in (
+            (10**5, 1), (10**5, 4), (10**9, 4)
+        )
     )
     assert probing.tables < single.tables and probing.hashes < large.hashes
 

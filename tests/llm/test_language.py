@@ -6,7 +6,8 @@ import pytest
 
 from haulometer.llm import language
 from haulometer.llm.language import drop_unidentified, identify_languages, train_language_model
-from haulometer.llm.queries import document_languages, read_table
+from haulometer.llm.queries import document_languages
+from haulometer.llm.tables import read_table
 from tests.llm.support import documents, prose, strings, table, unordered
 
 SCHEMA = "lang string, text string"

@@ -36,7 +36,9 @@ def test_cosines_are_those_of_plain_tf_idf(spark):
         for name, wording in templates
         if (cosine := sum(weight * vector(wording)[term] for term, weight in vector(passage).items()))
     }
-    given = spark.sql("SELECT col AS notice, col AS passage FROM explode(split(:joined, ','))", {"joined": ",".join(passages)})
+    given = spark.sql(
+        "SELECT col AS notice, col AS passage FROM explode(split(:joined, ','))", {"joined": ",".join(passages)}
+    )
     found = match_templates(given, templates)
     assert not runs_python(found)
     assert {(row.notice, row.license): row.cosine for row in found.collect()} == pytest.approx(expected)

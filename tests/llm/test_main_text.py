@@ -10,13 +10,15 @@ from hypothesis import strategies as st
 
 from haulometer.llm.html_tree import outline
 from haulometer.llm.main_text import extract_main_text, score_containers, winning_paths
-from haulometer.llm.queries import page_texts, read_table
+from haulometer.llm.queries import page_texts
+from haulometer.llm.tables import read_table
 from tests.llm.support import prose, table, unordered
 
 SCHEMA = "page_id bigint, url string, html string"
 NOISE = prose("noise", 200)
 
-FURNISHED = f"""<!DOCTYPE html><html><head><title>No</title><style>p {{ }}</style><script>t = "</p><p>no"</script></head>
+FURNISHED = f"""<!DOCTYPE html><html><head><title>No</title><style>p {{ }}</style>
+<script>t = "</p><p>no"</script></head>
 <body class="sidebar-left"><header><h1>Site</h1></header><div id="cookieNotice">{NOISE}</div><nav>{NOISE}</nav>
 <form><div class="sidebar-layout"><main><ARTICLE class="post tag-cookies"><h1>Fish &amp; chips</h1><!-- <p>no</p> -->
 <div class="body"><p title="a > b">One<b>word</b>,\n two&nbsp;&#x1F600;<br>lines<p>1 < 2 &lt;p&gt;
@@ -73,7 +75,9 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
         assert row.n_chars == len(row.text)
 
 
-@pytest.mark.parametrize("markup", ["<div>x", "<nav>", "<a b='", "<!--", "<script ", "</p>", "<", "<p a=\"'", "<article>"])
+@pytest.mark.parametrize(
+    "markup", ["<div>x", "<nav>", "<a b='", "<!--", "<script ", "</p>", "<", "<p a=\"'", "<article>"]
+)
 def test_hostile_markup_takes_linear_time(markup):
     started = time.process_time()
     page = outline(markup * 50_000)

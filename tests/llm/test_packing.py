@@ -58,7 +58,9 @@ def test_sequences_hold_every_document_without_gaps(spark, plain_ids):
     texts = [None, "", "a " * 31, "a " * 32, prose(0, 3000), "same", "same", *(prose(n, n % 12) for n in range(200))]
     ids = [None, 1, 2, 3, 4, 5, 5, *range(10, 210)]
     packed = pack_pieces(cut_pieces(documents(spark, texts, ids), Encoder(), 1, capacity=32), capacity=32)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()
+    }
 
     expected = [
         (doc_id, start // 32, start, whole[start : start + 32])

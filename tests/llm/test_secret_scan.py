@@ -13,7 +13,8 @@ from haulometer.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.support import documents, prose, runs_python, unordered
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", re.I | re.A)
-FRAGMENTS = "token Secret API_KEY apikey paſſword = : \" ' abc 0123456789abcdef AKIA ABCDEFGH 😀 é .".split() + [" ", "\n"]
+FRAGMENTS = "token Secret API_KEY apikey paſſword = : \" ' abc 0123456789abcdef AKIA ABCDEFGH 😀 é .".split()
+FRAGMENTS += [" ", "\n"]
 
 
 def plain_spans(text):
@@ -43,13 +44,17 @@ def test_pattern_spans_are_those_of_plain_regular_expressions(spark, tmp_path):
     assert not runs_python(found)
     for text, row in zip(texts, sorted(found.collect()), strict=True):
         expected = plain_spans(text or "")
-        assert row[1:4] == tuple(sum(span.startswith(kind) for span in expected) for kind in ("assign", "access", "hex"))
+        assert row[1:4] == tuple(
+            sum(span.startswith(kind) for span in expected) for kind in ("assign", "access", "hex")
+        )
         assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == expected
 
 
 def test_encodings_are_inferred_from_the_characters(spark):
-    expected = {"09af": "hex", "09AF": "upper hex", "AZ27": "base32", "az09": "base36", "aZ0": "base62", "a+/": "base64"}
+    expected = {
+        "09af": "hex", "09AF": "upper hex", "AZ27": "base32", "az09": "base36", "aZ0": "base62", "a+/": "base64"
+    }
     found = documents(spark, list(expected)).select("text", alphabet_of(F.col("text")))
     assert dict(found.collect()) == {token: ALPHABETS[name] for token, name in expected.items()}
 
@@ -67,7 +72,9 @@ def test_each_test_catches_its_own_kind_of_structure(spark):
 
 
 def test_p_values_of_random_keys_are_not_too_small(spark):
-    keys = [key for name in ("hex", "base32", "base64") for length in (20, 64) for key in made_up_keys(name, length, 500)]
+    keys = [
+        key for name in ("hex", "base32", "base64") for length in (20, 64) for key in made_up_keys(name, length, 500)
+    ]
     p_values = [p for (p,) in documents(spark, keys).select(p_value(F.col("text"))).collect()]
     for level in (0.01, 0.05):
         assert level / 4 < sum(p <= level for p in p_values) / len(keys) < 1.5 * level
