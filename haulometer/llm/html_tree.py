@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from operator import add
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 
@@ -46,6 +47,8 @@ _FURNITURE_WORDS = frozenset(
 # A name that starts with one of these describes the page or its topic, as in "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_WORDS = frozenset("has with no without is tag category".split())
 
+_NEVER_WRAPPERS = _FURNITURE - {"header", "nav"}
+_STORY_CHARS = 400
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
 
@@ -85,56 +88,74 @@ class Outline:
 
 def outline(html: str) -> Outline:
     """Parse a page in one pass. Elements that are never closed end with their parent; stray end tags are ignored."""
-    current = Block("body", None, 0, "body")
-    parts, blocks, open_tags, in_link = [], [current], Counter(), False
-
-    def enter(tag: str, attributes: str) -> None:
-        nonlocal current
-        current = Block(tag, current, len(parts), *_describe(tag, attributes))
-        blocks.append(current)
-        open_tags[tag] += 1
-
-    def close() -> Block:
-        nonlocal current
-        closed, current = current, current.parent
-        closed.stop = len(parts)
-        open_tags[closed.tag] -= 1
-        return closed
-
+    reader = _Reader()
+    # Splitting gives each run of text, and after it the four groups of the markup that ends it.
     pieces = iter([*_MARKUP.split(html), None, None, None, None])
     for text, _, is_end, tag, attributes in zip(*[pieces] * 5):
         if text:
-            parts.append(unescape(text))
-            chars = len(parts[-1].strip())
-            current.chars += chars
-            current.link_chars += chars * in_link
-        tag = tag and tag.lower()
-        if tag == "span" and (current.tag == tag or not is_end and _describe(tag, attributes)[1]):
-            # A span is followed only if it is furniture, or inside one that is.
-            if is_end:
-                close()
-            else:
-                enter(tag, attributes)
+            reader.add_text(unescape(text))
+        if is_end:
+            reader.end_tag(tag.lower())
+        elif tag:
+            reader.start_tag(tag.lower(), attributes)
+    while reader.current:
+        reader.close()
+    _keep_headlines(reader.blocks)
+    _settle_furniture(reader.blocks)
+    return Outline(reader.parts, reader.blocks)
+
+
+class _Reader:
+    """Follows the nesting of blocks. A ``span`` counts as one only if it is furniture, or lies directly in such."""
+
+    def __init__(self) -> None:
+        self.current = Block("body", None, 0, "body")
+        self.parts: list[str] = []
+        self.blocks = [self.current]
+        self._open_tags = Counter()
+        self._in_link = False
+
+    def add_text(self, text: str) -> None:
+        self.parts.append(text)
+        chars = len(text.strip())
+        self.current.chars += chars
+        self.current.link_chars += chars * self._in_link
+
+    def start_tag(self, tag: str, attributes: str) -> None:
+        if tag in _BREAKS or tag == "svg" and attributes.endswith("/"):
+            self.parts.append(" ")
         elif tag in _BLOCKS:
-            parts.append(" ")
-            if not is_end:
-                while current.tag == "p" or current.tag in _ENDED_BY.get(tag, ()):
-                    close()
-                enter(tag, attributes)
-            elif open_tags[tag]:
-                in_link = False
-                while close().tag != tag:
-                    pass
+            self.parts.append(" ")
+            while self.current.tag == "p" or self.current.tag in _ENDED_BY.get(tag, ()):
+                self.close()
+            self._open(tag, attributes)
+        elif tag == "a":
+            self._in_link = "href" in attributes.lower()
+            self.current.links += self._in_link
+        elif tag == "span" and (self.current.tag == tag or _describe(tag, attributes)[1]):
+            self._open(tag, attributes)
+
+    def end_tag(self, tag: str) -> None:
+        if tag in _BLOCKS or tag in _BREAKS:
+            self.parts.append(" ")
+            self._in_link = False
+            while self._open_tags[tag] and self.close().tag != tag:
+                pass
         elif tag == "a":
-            in_link = not is_end and "href" in attributes.lower()
-            current.links += in_link
-        elif tag in _BREAKS:
-            parts.append(" ")
-    while current:
-        close()
-    _keep_headlines(blocks)
-    _settle_furniture(blocks)
-    return Outline(parts, blocks)
+            self._in_link = False
+        elif tag == self.current.tag == "span":
+            self.close()
+
+    def close(self) -> Block:
+        closed, self.current = self.current, self.current.parent
+        closed.stop = len(self.parts)
+        self._open_tags[closed.tag] -= 1
+        return closed
+
+    def _open(self, tag: str, attributes: str) -> None:
+        self.current = Block(tag, self.current, len(self.parts), *_describe(tag, attributes))
+        self.blocks.append(self.current)
+        self._open_tags[tag] += 1
 
 
 @lru_cache(maxsize=4096)
@@ -165,21 +186,19 @@ def _keep_headlines(blocks: list[Block]) -> None:
 def _settle_furniture(blocks: list[Block]) -> None:
     """Correct the first impression of each block by what it holds, children first.
 
-    A list of links is a menu whatever it is called. A form, or a ``div`` called "sidebar-layout", that holds the
-    main content is only a wrapper.
+    A list of links is a menu whatever it is called. A form, an unclosed header or a ``div`` called "sidebar-layout"
+    is only a wrapper if it holds the main content: a ``main`` element, or a headline with an article or much text.
     """
-    held = {
-        block: [block.chars, block.link_chars, block.links, block.tag == "h1", block.is_landmark] for block in blocks
-    }
+    # Characters, those in links, links, headlines and main contents, outside any furniture within the block.
+    held = {each: (each.chars, each.link_chars, each.links, each.tag == "h1", each.is_landmark) for each in blocks}
     for block in reversed(blocks[1:]):
-        chars, link_chars, links, headlines, landmarks = held[block]
-        if block.tag == "article":
-            block.is_landmark = True
-            landmarks += headlines
-        if landmarks and block.tag not in _FURNITURE:
+        chars, link_chars, links, headlines, contents = held[block]
+        block.is_landmark |= block.tag == "article"
+        if headlines and (block.is_landmark or chars - link_chars >= _STORY_CHARS):
+            contents += 1
+        if contents and block.tag not in _NEVER_WRAPPERS:
             block.is_furniture = False
         elif block.tag in ("ul", "ol", "div") and links >= _MENU_LINKS and link_chars >= _MENU_LINK_SHARE * chars:
             block.is_furniture = True
         if not block.is_furniture:
-            own = (chars, link_chars, links, headlines, landmarks)
-            held[block.parent] = [total + part for total, part in zip(held[block.parent], own)]
+            held[block.parent] = tuple(map(add, held[block.parent], (chars, link_chars, links, headlines, contents)))

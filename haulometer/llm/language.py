@@ -63,7 +63,8 @@ class LanguageModel:
         evidence = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_scored, 1))[:, None]
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         language = np.where(has_letter, np.array(self.languages)[totals.argmax(axis=1)], UNDETERMINED)
-        return language, np.where(has_letter & (n_scored > 0), 1 / np.exp(evidence).sum(axis=1), 0.0)
+        share_scored = n_scored / np.maximum(words.counts, 1)
+        return language, has_letter * share_scored / np.exp(evidence).sum(axis=1)
 
     def _score_words(self, words: pa.Array) -> np.ndarray:
         """Each word's log frequency in each language; zeros if not even one of its letters is known."""
@@ -117,6 +118,9 @@ def train_language_model(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, from 0 to 1, to each row, judging by its whole ``text`` alone.
 
+    The score is the probability of that language among the learned ones, times the share of the words that could be
+    scored at all, so that a text in an unknown script does not pass on the strength of one borrowed word.
+
     A text that is null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
     Any other gets a learned language: the first by name on a tie, with score 0 if none of its letters is known.
     All rows and columns are kept, but for columns that have the two new names.

@@ -22,7 +22,10 @@ UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
 
 # A sentence or line with one of these is legal text. They are searched for in lower case.
-_CUES = ("licens", "licenc", "copyright", "rights reserved", "permission", "warrant", "redistribut", "public domain")
+_CUES = (
+    *("licens", "licenc", "copyright", "rights reserved", "released under", "public domain"),
+    *("permission", "warrant", "redistribut"),
+)
 _SENTENCE_END = r"\n|(?<=\.)\s+(?=\p{Lu})"
 
 # The lowest is the best. Reserving all rights is what a notice says beside its licence, so it counts last.

@@ -33,9 +33,12 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\.)?([^/?#:\s]*)"
 
 
 class Container(NamedTuple):
+    """A block that could be the article. It ``is_titled`` if it is the closest container around a headline."""
+
     block: Block
     path: str
     score: float
+    is_titled: bool
 
 
 def extract_main_text(pages: DataFrame, min_vote_share: float = MIN_VOTE_SHARE) -> DataFrame:
@@ -80,19 +83,21 @@ def score_containers(page: Outline) -> list[Container]:
     for block in reversed(paths):
         if block is not root:
             weights[holder[block.parent]] += _INHERITED_SHARE * max(weights[block], 0)
+    titled = {holder[block] for block in holder if block.tag == "h1"} - {root}
     return [
-        Container(block, path, weights[block] * (_LANDMARK_FACTOR if block.is_landmark else 1))
+        Container(block, path, weights[block] * (_LANDMARK_FACTOR if block.is_landmark else 1), block in titled)
         for block, path in paths.items()
     ]
 
 
 def _best(containers: Sequence[Container]) -> Container:
-    """The container with the highest score, widened to the ``article`` element that it is a part of, if any."""
-    best = max(reversed(containers), key=lambda container: container.score)
+    """The best titled ``article`` or ``main``, else the best container, widened to the story that it is a part of."""
+    best = max(reversed(containers), key=lambda each: (each.is_titled and each.block.is_landmark, each.score))
+    stories = {each.block: each for each in containers if each.is_titled or each.block.tag == "article"}
     block = best.block
-    while block and block.tag != "article":
+    while block and block not in stories:
         block = block.parent
-    return next((container for container in containers if container.block is block), best)
+    return stories.get(block, best)
 
 
 def _host_and_html() -> tuple[Column, Column]:

@@ -33,6 +33,11 @@ def test_unknown_words_back_off_to_their_longest_known_ngrams(model):
     assert model.predict(strings("kitomatki", "mamam", "xkix", "xtx"))[0].tolist() == ["aa", "bb", "bb", "aa"]
 
 
+def test_words_in_an_unknown_script_lower_the_score(model):
+    alone, borrowed = model.predict(strings("kiki", "один два kiki три"))[1]
+    assert borrowed == pytest.approx(alone / 4)
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", "12 + 3", "́", "中文", "kiki " * 600_000, "ki" * 200_000, "mama", "mama"]
     given = documents(spark, texts, [0, 1, 2, 3, 4, 5, 6, None, None]).withColumnRenamed("rank", "score")

@@ -41,6 +41,10 @@ def test_pages_on_their_own(spark):
         "<table><tr><td>Home<td><p>The story itself<p>goes on here<tr><td>End</table>": "The story itself goes on here",
         "<div class=t1>First part</div><div>x</div><div class=t2>Second part</div>": "First part x Second part",
         f"<nav>Home</nav><div><p>{long}</div></b></section><p class=": long,
+        f"<form><div><h1>Wrapped</h1><svg/><p>{NOISE}</div></form>": f"Wrapped {NOISE}",
+        "<nav>Never closed<article><h1>Still</h1>found</article>": "Still found",
+        f"<div>Home</div><div><h1>Title</h1><div>{NOISE}</div></div><div>2020</div>": f"Title {NOISE}",
+        f"<article><h1>Short</h1>story</article><div>{NOISE}</div>": "Short story",
         "no markup &copy": "no markup ©",
         "<p>cut off<script>never closed": "cut off",
         f"<nav>{NOISE}</nav><article></article>": "",
