@@ -12,14 +12,22 @@ BROADCAST_ROWS = 2_000_000
 # A table that Spark estimates at a fifth of its own default broadcast threshold is not worth counting.
 UNCOUNTED_BYTES = 2 << 20
 
+_row_counts: dict[tuple[int, int], int] = {}
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether a narrow table is safe to broadcast.
 
-    Spark's estimate ignores how few rows a filter leaves, so a table that looks large is counted.
+    Spark's estimate ignores how few rows a filter leaves, so a table that looks large is counted. The count is
+    remembered for as long as the same plan reads the same number of bytes, since a job asks about few tables often.
     """
     estimated_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes <= UNCOUNTED_BYTES or table.count() <= BROADCAST_ROWS
+    if estimated_bytes <= UNCOUNTED_BYTES:
+        return True
+    key = (table.semanticHash(), estimated_bytes)
+    if key not in _row_counts:
+        _row_counts[key] = table.count()
+    return _row_counts[key] <= BROADCAST_ROWS
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

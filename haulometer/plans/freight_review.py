@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulometer.customers import retention, suppliers
-from haulometer.customers.accounts import of_business_customers
+from haulometer.customers.accounts import business_tables
 from haulometer.digest.layout import NETWORK
 from haulometer.freight import fleet, service
 from haulometer.freight.rules import customer_orders
@@ -82,17 +82,12 @@ def freight_product_review(
 
 def business_demand(tables: Tables) -> DataFrame:
     """Business customers' funnel, newcomers, repeat share and reactivation, in the months in which they ordered."""
-    accounts = tables.accounts
-    orders, events = (of_business_customers(rows, accounts) for rows in (tables.freight_orders, tables.app_events))
+    business = business_tables(tables)
+    orders, events, accounts = business.freight_orders, business.app_events, business.accounts
+    steps, newcomers = funnel.sessions_per_step(events), funnel.sessions_before_first_order(events, orders, accounts)
     fractions = [
-        _fractions(
-            funnel.sessions_per_step(events), view_to_quote=("quoted", "viewed"), quote_to_book=("clicked", "quoted")
-        ),
-        _fractions(
-            funnel.sessions_before_first_order(
-                events, orders, accounts
-            ), sessions_before_order=("sessions", "customers")
-        ),
+        _fractions(steps, view_to_quote=("quoted", "viewed"), quote_to_book=("clicked", "quoted")),
+        _fractions(newcomers, sessions_before_order=("sessions", "customers")),
         _fractions(retention.repeat_customers(orders), repeat_share=("repeat_customers", "customers")),
         _fractions(retention.reactivation_rate(orders, accounts), reactivation=("reactivated", "idle")),
     ]
