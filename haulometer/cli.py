@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache
+from types import ModuleType
 from typing import NamedTuple, get_args, get_origin
 
 from pyspark.sql import DataFrame
