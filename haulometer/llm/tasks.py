@@ -24,17 +24,21 @@ Columns = Mapping[str, Any]
 # Small enough for the allocator to reuse the working arrays of one batch for the next.
 BATCH_BYTES = 2_500_000
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def map_partitions(rows: DataFrame, step: Callable[[Batches], Iterator[Columns]], schema: str) -> DataFrame:
     """Apply ``step`` to each partition, as batches of at most ``BATCH_BYTES`` or one row, none of them empty."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
         for columns in step(part for batch in batches for part in _parts(batch)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker lives on for other tasks, which would otherwise add their peak to this one's.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -66,7 +70,7 @@ def batch_function(
     spark: SparkSession, step: Callable[[pa.Array], Sequence], schema: str
 ) -> Callable[[Column], Column]:
     """A column function whose struct has the fields that ``step`` returns. Other columns stay in the JVM."""
-    _supply_package(spark)
+    _prepare(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(values: pa.Array) -> pa.Array:
@@ -92,6 +96,16 @@ def _parts(batch: pa.RecordBatch) -> Batches:
         yield batch
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Supply the package and, unless the session has a size of its own, ask for small Arrow batches.
+
+    Spark holds several copies of a batch outside its heap, and by default allows each 64 MB.
+    """
+    _supply_package(spark)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, int(0.9 * BATCH_BYTES))
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it need not be installed on them."""
     if spark.sparkContext in _supplied:
