@@ -18,9 +18,9 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # How a run of ids is held in a binary column: little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-# Room for some two million words in each Python worker, and as much again for their index. The words met first
+# Room for about a million words in each Python worker, and as much again for their index. The words met first
 # are mostly the frequent ones, so a full cache is left as it is.
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 24 << 20
 
 # Latin-1 letters, whose lower case is beyond doubt, and any punctuation after them.
 _PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[[:punct:]]*)$"
@@ -81,7 +81,8 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the tokenizer only the words not met before, which is several times faster than whole texts."""
         split = pc.ascii_split_whitespace(texts)
-        ids, chunk_bounds = from_binary(self._cache.get(split.flatten(), self._encode_chunks), ID_TYPE)
+        # A chunk is cheap to put together again from its word, so only the frequent ones are worth their room.
+        ids, chunk_bounds = from_binary(self._cache.get(split.flatten(), self._encode_chunks, min_count=3), ID_TYPE)
         return ids, chunk_bounds[split.offsets.to_numpy()]
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
@@ -117,8 +118,8 @@ class _WordCache:
         self._bounds = np.frombuffer(bytearray(CACHE_BYTES // 2), np.int32)
         self._count = 2
 
-    def get(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-        """The ids of each word; ``encode`` is called for the distinct ones that are not stored."""
+    def get(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array], min_count: int = 1) -> pa.Array:
+        """The ids of each word. New ones go to ``encode``, and are stored if they occur ``min_count`` times."""
         coded = words.dictionary_encode()
         slots = hash_words(coded.dictionary) % len(self._slots)
         buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
@@ -126,10 +127,9 @@ class _WordCache:
         ids = stored.take(places + 1)
         is_new = pc.not_equal(stored.take(places), coded.dictionary.cast(pa.binary()))
         if is_new.true_count:
-            new_words = coded.dictionary.filter(is_new)
-            new_ids = encode(new_words)
-            self._add(slots[is_new.to_numpy(zero_copy_only=False)], new_words, new_ids)
-            ids = pc.replace_with_mask(ids, is_new, new_ids)
+            ids = pc.replace_with_mask(ids, is_new, encode(coded.dictionary.filter(is_new)))
+            is_kept = pc.and_(is_new, np.bincount(coded.indices.to_numpy()) >= min_count).to_numpy(zero_copy_only=False)
+            self._add(slots[is_kept], coded.dictionary.filter(is_kept), ids.filter(is_kept))
         return ids.take(coded.indices)
 
     def _add(self, slots: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
