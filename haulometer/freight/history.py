@@ -100,10 +100,10 @@ def read_coverage(store: Store) -> dict[str, date]:
 
 def write_history(release: Release, history: DataFrame, coverage: Mapping[str, date]) -> DataFrame:
     """Write a history with its coverage, and return it as read back."""
-    if coverage:
-        days = (f"DATE '{day}' AS {name}" for name, day in coverage.items())
-        release.write(COVERAGE_TABLE, release.spark.range(1, numPartitions=1).selectExpr(*days))
-    return release.write(HISTORY_TABLE, history)
+    tables = {HISTORY_TABLE: lambda: history}
+    if days := [f"DATE '{day}' AS {name}" for name, day in coverage.items()]:
+        tables[COVERAGE_TABLE] = lambda: release.spark.range(1, numPartitions=1).selectExpr(*days)
+    return release.write_all(tables)[HISTORY_TABLE]
 
 
 def merge_daily_history(history: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
