@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from haulometer.llm.arrays import bounds_of, from_binary, ranges, row_sums, to_binary
 from haulometer.llm.keys import join_side
-from haulometer.llm.tasks import Batches, Columns, batch_function, map_partitions
-from haulometer.llm.words import NOT_LETTERS, split_words
+from haulometer.llm.tasks import Batches, Columns, batch_function, map_batches, map_partitions
+from haulometer.llm.words import NOT_LETTERS, hash_words, split_words
 from haulometer.sources.workspace import stage
 
 UNDETERMINED = "und"
@@ -30,8 +30,9 @@ LONGEST_NGRAM = 5
 # whatever the size of the corpus, and in practice about a tenth of that.
 MIN_FREQUENCY = 5e-6
 
-# The model is broadcast as a table of features by languages; one with more cells than this is refused.
-MAX_MODEL_CELLS = 50_000_000
+# The model is broadcast, with at most 18 bytes for each feature of each language. This is room for over a hundred
+# languages; a larger model is refused.
+MAX_MODEL_ENTRIES = 15_000_000
 
 # The order of whole words; n-grams have their length as their order.
 WORD = 0
@@ -42,22 +43,50 @@ _UNSEEN_SHARE = 0.1
 _COUNTS_PER_FLUSH = 1_000_000
 
 
+@dataclass(frozen=True)
+class FeatureTable:
+    """The features of one order, by sorted hash. Feature ``i`` has the entries from ``bounds[i]`` to the next bound.
+
+    An entry is for a language that has the feature. Its gain is its log frequency there, less that of an unseen one.
+    """
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+
+    def find(self, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The first entry of each feature and its number of entries, which is 0 if no language has it."""
+        if not len(self.hashes):
+            return np.zeros(len(features), int), np.zeros(len(features), int)
+        distinct = features.dictionary_encode()
+        hashes, codes = hash_words(distinct.dictionary), distinct.indices.to_numpy()
+        rows = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
+        firsts = self.bounds[rows]
+        return firsts[codes], ((self.bounds[rows + 1] - firsts) * (self.hashes[rows] == hashes))[codes]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_frequencies[order][i, j]`` is that of ``features[order][i]`` in ``languages[j]``."""
+    """The names of the languages, and a table of features for each order."""
 
     languages: list[str]
-    features: dict[int, pa.Array]
-    log_frequencies: dict[int, np.ndarray]
+    tables: list[FeatureTable]
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The language and score of each text; see ``identify_languages``."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         words = split_words(texts, NOT_LETTERS)
-        scores = self._score_words(words.vocabulary)
-        totals = np.stack([row_sums(column.astype(float)[words.codes], words.bounds) for column in scores.T], axis=1)
-        n_scored = row_sums((scores.min(axis=1, initial=0) < 0).astype(int)[words.codes], words.bounds)
+        scored, languages, gains = self._score_words(words.vocabulary)
+
+        def per_text(of_word: np.ndarray) -> np.ndarray:
+            return row_sums(of_word[words.codes], words.bounds)
+
+        n_words = len(words.vocabulary)
+        by_language = (languages == number for number in range(len(self.languages)))
+        totals = np.stack([per_text(np.bincount(scored[own], gains[own], n_words)) for own in by_language], axis=1)
+        n_scored = per_text(np.sign(np.bincount(scored, minlength=n_words)))
 
         # Words are not independent witnesses, so the evidence counts as growing with the root of their number.
         evidence = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_scored, 1))[:, None]
@@ -66,22 +95,20 @@ class LanguageModel:
         share_scored = n_scored / np.maximum(words.counts, 1)
         return language, has_letter * share_scored / np.exp(evidence).sum(axis=1)
 
-    def _score_words(self, words: pa.Array) -> np.ndarray:
-        """Each word's log frequency in each language; zeros if not even one of its letters is known."""
-        scores = np.zeros((len(words), len(self.languages)), np.float32)
-        unscored = np.arange(len(words))
-        for order in (WORD, *range(max(self.features), 0, -1)):
+    def _score_words(self, words: pa.Array) -> tuple[np.ndarray, ...]:
+        """Triples of a word, a language and a part of its gain there; none if not even one of its letters is known."""
+        found, unscored = [], np.arange(len(words))
+        for order in (WORD, *range(len(self.tables) - 1, 0, -1)):
+            table = self.tables[order]
+            features, owners = _features(words.take(unscored), order)
+            firsts, counts = table.find(features)
+            n_known = np.bincount(owners[counts > 0], minlength=len(unscored))
+            entries, owners = ranges(firsts, counts), np.repeat(owners, counts)
+            found.append((unscored[owners], table.languages[entries], table.gains[entries] / n_known[owners]))
+            unscored = unscored[n_known == 0]
             if not len(unscored):
                 break
-            features, owners = _features(words.take(unscored), order)
-            rows = pc.index_in(features, value_set=self.features[order])
-            owners = unscored[owners[rows.is_valid().to_numpy(zero_copy_only=False)]]
-            rows = rows.drop_null().to_numpy()
-            n_known = np.bincount(owners, minlength=len(words))
-            for language, column in enumerate(self.log_frequencies[order].T):
-                scores[:, language] += np.bincount(owners, column[rows], len(words)) / np.maximum(n_known, 1)
-            unscored = unscored[n_known[unscored] == 0]
-        return scores
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def train_language_model(
@@ -183,16 +210,21 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
 
 
 def _gather(kept: DataFrame, longest_ngram: int, min_frequency: float) -> LanguageModel:
-    n_rows, n_languages = kept.agg(F.count("*"), F.count_distinct("lang")).first()
-    if n_rows * n_languages > MAX_MODEL_CELLS:
-        raise ValueError(f"{n_rows} features of {n_languages} languages are too many; raise min_frequency")
-    table = kept.toArrow()
-    languages = table["lang"].unique().sort()
-    features, log_frequencies = {}, {}
-    for order in range(longest_ngram + 1):
-        rows = table.filter(pc.field("order") == order)
-        coded = rows["feature"].combine_chunks().dictionary_encode()
-        frequencies = np.full((len(coded.dictionary), len(languages)), _UNSEEN_SHARE * min_frequency)
-        frequencies[coded.indices.to_numpy(), pc.index_in(rows["lang"], languages).to_numpy()] = rows["frequency"]
-        features[order], log_frequencies[order] = coded.dictionary, np.log(frequencies).astype(np.float32)
-    return LanguageModel(languages.to_pylist(), features, log_frequencies)
+    if (n_entries := kept.count()) > MAX_MODEL_ENTRIES:
+        raise ValueError(f"a model of {n_entries} entries is too large; raise min_frequency")
+    entries = map_batches(kept, _hash_features, "lang string, order int, feature bigint, frequency double").toArrow()
+    languages = entries["lang"].unique().sort()
+
+    def table_of(order: int) -> FeatureTable:
+        rows = entries.filter(pc.field("order") == order)
+        rows = rows.take(rows["feature"].to_numpy().view(np.uint64).argsort())
+        hashes, counts = np.unique(rows["feature"].to_numpy().view(np.uint64), return_counts=True)
+        numbers = pc.index_in(rows["lang"], languages).cast(pa.uint16()).to_numpy()
+        gains = np.log(rows["frequency"].to_numpy() / (_UNSEEN_SHARE * min_frequency))
+        return FeatureTable(hashes, bounds_of(counts).astype(np.int32), numbers, gains.astype(np.float32))
+
+    return LanguageModel(languages.to_pylist(), [table_of(order) for order in range(longest_ngram + 1)])
+
+
+def _hash_features(batch: pa.RecordBatch) -> Columns:
+    return dict(zip(batch.column_names, batch.columns)) | {"feature": hash_words(batch["feature"]).view(np.int64)}

@@ -56,8 +56,16 @@ def test_without_labels_only_texts_without_letters_go(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
+def test_a_model_grows_with_what_each_language_has_and_not_with_their_product(spark):
+    # Each language has two ideographs of its own, and one word that all share.
+    words = {f"l{number:03d}": chr(0x4E00 + 2 * number) + chr(0x4E01 + 2 * number) for number in range(300)}
+    many = train_language_model(table(spark, [(name, f"{word} ok") for name, word in words.items()], SCHEMA))
+    assert len(many.tables[language.WORD].gains) == 2 * len(words)
+    assert many.predict(strings(*(f"ok {word[::-1]}" for word in words.values())))[0].tolist() == list(words)
+
+
 def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_MODEL_CELLS", 10)
+    monkeypatch.setattr(language, "MAX_MODEL_ENTRIES", 10)
     with pytest.raises(ValueError, match="min_frequency"):
         train_language_model(table(spark, [("aa", prose(0, 20))], SCHEMA))
 
