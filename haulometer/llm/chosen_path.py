@@ -52,15 +52,18 @@ def jaccard_join(
     blank one links with nothing. Every row is a document, also if its doc_id is repeated or null (which counts
     as the highest). Other columns are ignored, and an empty table gives no rows.
     """
-    labelled = similarity.label_rows(*_link(documents, threshold, shingle_words, recall))
+    labelled = similarity.label_rows(*_link(documents, threshold, shingle_words, recall, similarity.link_nodes))
     return labelled.selectExpr("id AS doc_id", "n_links", "class_id", "id <=> class_id AS kept")
 
 
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, recall: float = RECALL
 ) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each class of ``jaccard_join``: one with the lowest doc_id."""
-    _, linked = _link(documents, threshold, shingle_words, recall)
+    """Keep exactly one row, with all its columns, of each class of ``jaccard_join``: one with the lowest doc_id.
+
+    Links are not counted, so documents that are already known to share a class are not compared.
+    """
+    _, linked = _link(documents, threshold, shingle_words, recall, similarity.classify_nodes)
     keyed = with_text_key(documents)
     leaders = keyed.join(linked.where("leads"), "fingerprint").where("bigint(row.doc_id) <=> id")
     unlinked = keyed.join(linked, "fingerprint", "left_anti")
@@ -77,7 +80,9 @@ def runs_needed(threshold: float, recall: float) -> int:
     return 1 if threshold == 1 else ceil(log(1 - recall) / log(1 - stays_together * below))
 
 
-def _link(documents: DataFrame, threshold: float, shingle_words: int, recall: float) -> tuple[DataFrame, DataFrame]:
+def _link(
+    documents: DataFrame, threshold: float, shingle_words: int, recall: float, link: Callable[..., DataFrame]
+) -> tuple[DataFrame, DataFrame]:
     runs = runs_needed(threshold, recall)
     texts = documents.selectExpr("bigint(doc_id) AS id", "string(text) AS text")
     texts = texts.withColumn("fingerprint", fingerprint("text"))
@@ -92,7 +97,7 @@ def _link(documents: DataFrame, threshold: float, shingle_words: int, recall: fl
     buckets = _leaf_buckets(nodes.select("node", "tokens"), runs, threshold)
     matcher = partial(_matcher, threshold, shingle_words)
     # A sketch bit agrees if its token is shared, and otherwise half of the time.
-    linked = similarity.link_nodes(nodes, buckets, (1 + threshold) / 2, with_text, matcher)
+    linked = link(nodes, buckets, (1 + threshold) / 2, with_text, matcher)
     return rows, join_side(linked, "near-duplicates")
 
 

@@ -8,6 +8,9 @@ another, or against itself, so a bucket of any size is spread over tasks of boun
 3. Cells with a candidate between them are compared exactly. A pair lies in one such tile, however many buckets
    it shared, so its link is counted once, and the full content of a node travels to few tasks.
 4. A tile returns one row per node: its number of links, and the node that stands for what it is connected to.
+
+Counting the links within a crowd of near copies takes all its tiles. Where only classes are wanted, the crowd is
+first tied together through a few of its members, and nodes that are then *known* to share a class never meet.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,6 +38,13 @@ SKETCH_BITS = 256
 BLOCK_NODES = 1024
 BLOCK_VALUES = 1 << 19
 
+# A bucket of more blocks than this is a crowd: its tiles cost more than one further pass over the contents.
+CROWD_BLOCKS = 8
+
+# About so many members of a crowd are the anchors that all of it is compared with; fewer if they are very large.
+_MOST_ANCHORS = 64
+_FEWEST_ANCHORS = 4
+
 # How many standard errors a sketch may fall short; a pair right at the threshold does so once in some 20,000.
 _SKETCH_MARGIN = 5.3
 
@@ -66,17 +76,27 @@ def link_nodes(
     expected to agree in ``bit_agreement`` of their bits. ``with_content`` adds a ``content`` column to some of the
     nodes, and ``matcher`` is the exact test on it. The node with the lowest id ``leads`` its class.
     """
-    screen = partial(_sketch_matcher, bit_agreement)
-    entries = stage(buckets.join(nodes.select("node", "sketch"), "node"), "buckets")
-    cells = join_side(_cells(nodes, entries, screen), "cells")
+    entries = _all_blocks_meet(_sketched(nodes, buckets))
+    return _classes(nodes, _find_links(_unknown(nodes), entries, bit_agreement, with_content, matcher))
 
-    labelled = _bucket_tiles(entries.join(cells.select("node", "cell"), "node"))
-    tiles = _map_tiles(labelled, partial(_cell_pairs, screen), "low bigint, high bigint").distinct()
-    sides = join_side(tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))), "tiles")
-    contents = with_content(cells).select("node", "weight", "content", F.col("cell").alias("block"))
-    verify = partial(_count_links, matcher)
-    findings = _map_tiles(contents.join(sides, "block"), verify, "node bigint, n_links bigint, root bigint")
-    return _classes(nodes, findings)
+
+def classify_nodes(
+    nodes: DataFrame,
+    buckets: DataFrame,
+    bit_agreement: float,
+    with_content: Callable[[DataFrame], DataFrame],
+    matcher: Matcher,
+) -> DataFrame:
+    """``link_nodes`` without ``n_links``: the same classes, in time that is linear in a crowd of near copies."""
+    entries = _sketched(nodes, buckets)
+    crowds = entries.where(F.col("members") > CROWD_BLOCKS * BLOCK_NODES)
+    find_links = partial(_find_links, bit_agreement=bit_agreement, with_content=with_content, matcher=matcher)
+    if crowds.isEmpty():
+        return _classes(nodes, find_links(_unknown(nodes), _all_blocks_meet(entries))).drop("n_links")
+
+    known = join_side(_anchored_classes(nodes, crowds, with_content, matcher), "known-classes")
+    findings = find_links(nodes.join(known, "node", "left"), _open_blocks_meet(entries.join(known, "node", "left")))
+    return _classes(nodes, findings.union(known.selectExpr("node", "1L", "known"))).drop("n_links")
 
 
 def label_rows(rows: DataFrame, linked: DataFrame) -> DataFrame:
@@ -86,29 +106,103 @@ def label_rows(rows: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
+def _sketched(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    return stage(buckets.join(nodes.select("node", "sketch"), "node"), "buckets")
+
+
+def _unknown(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("known", F.lit(None).cast("bigint"))
+
+
+def _find_links(
+    nodes: DataFrame,
+    entries: DataFrame,
+    bit_agreement: float,
+    with_content: Callable[[DataFrame], DataFrame],
+    matcher: Matcher,
+) -> DataFrame:
+    """The findings of all tiles of cells that have a candidate between them, outside any ``known`` class."""
+    screen = partial(_sketch_matcher, bit_agreement)
+    cells = join_side(_cells(nodes, entries, screen), "cells")
+
+    labelled = _bucket_tiles(entries.join(cells.selectExpr("node", "cell", "coalesce(known, node) AS known"), "node"))
+    tiles = _map_tiles(labelled, partial(_cell_pairs, screen), "low bigint, high bigint").distinct()
+    sides = join_side(tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))), "tiles")
+    contents = with_content(cells).select("node", "weight", "content", F.col("cell").alias("block"))
+    return _verify(contents.join(sides, "block"), matcher)
+
+
+def _verify(contents: DataFrame, matcher: Matcher) -> DataFrame:
+    return _map_tiles(contents, partial(_count_links, matcher), "node bigint, n_links bigint, root bigint")
+
+
+def _anchored_classes(
+    nodes: DataFrame, crowds: DataFrame, with_content: Callable[[DataFrame], DataFrame], matcher: Matcher
+) -> DataFrame:
+    """The ``known`` class of each ``node`` that has a verified link to an anchor of the largest crowd it is in."""
+    crowds = crowds.select("node", "bucket", "members").join(nodes.select("node", "size"), "node")
+    homes = crowds.groupBy("node", "size").agg(F.expr("max(struct(members, bucket)).bucket AS bucket"))
+    homes = _cut_cells(stage(homes.withColumn("cell", F.col("bucket")), "crowds"))
+    homes = homes.selectExpr("node", "bucket", "cell AS block", "cell AS low")
+
+    n_anchors = f"least(greatest({BLOCK_VALUES} div size, {_FEWEST_ANCHORS}), {_MOST_ANCHORS})"
+    anchors = crowds.where(f"pmod(xxhash64(node, bucket), members) < {n_anchors}")
+    anchors = anchors.groupBy("bucket").agg(F.collect_list("node").alias("anchors"))
+    visits = lookup(homes.select("bucket", "low").distinct(), anchors, "bucket", "inner")
+    places = homes.union(visits.selectExpr("explode(anchors)", "bucket", "bucket", "low"))
+    places = join_side(places.withColumnRenamed("bucket", "high"), "anchor-tiles")
+
+    wanted = join_side(nodes.select("node", "fingerprint", "id", "weight").join(places, "node", "left_semi"), "crowded")
+    findings = _verify(with_content(wanted).select("node", "weight", "content").join(places, "node"), matcher)
+    ties = findings.selectExpr("root AS a", "node AS b").where("a != b")
+    return connected_components(stage(ties, "anchor-links")).selectExpr("node", "component AS known")
+
+
 def _cells(nodes: DataFrame, entries: DataFrame, screen: Matcher) -> DataFrame:
-    """The nodes that have a candidate, each in its ``cell``. A cell that is larger than a block is cut up."""
+    """The nodes that have a candidate, each in its ``cell``. A ``known`` class shares its cells with no other node."""
     roots = _map_tiles(_bucket_tiles(entries), partial(_candidate_roots, screen), "node bigint, root bigint")
-    cells = roots.groupBy("node").agg(F.min("root").alias("cell"))
-    cells = stage(cells.join(nodes.select("node", "fingerprint", "id", "weight", "size"), "node"), "candidates")
+    cells = roots.groupBy("node").agg(F.min("root").alias("root")).join(nodes, "node")
+    cells = cells.selectExpr("node", "fingerprint", "id", "weight", "size", "known", "coalesce(~known, root) AS cell")
+    return _cut_cells(stage(cells, "candidates")).drop("size")
+
 
+def _cut_cells(cells: DataFrame) -> DataFrame:
+    """Cut up each ``cell`` that is larger than a block."""
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("size") / BLOCK_VALUES))
     large = join_side(cells.groupBy("cell").agg(blocks.alias("blocks")).where("blocks > 1"), "large-cells")
     cells = cells.join(large, "cell", "left").fillna({"blocks": 1})
-    return cells.select("node", "fingerprint", "id", "weight", _own_block("cell").alias("cell"))
+    return cells.withColumn("cell", F.xxhash64("cell", _place_among(F.col("blocks")))).drop("blocks")
+
+
+def _place_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _all_blocks_meet(entries: DataFrame) -> DataFrame:
+    """Give each entry the ``place`` of its block in the bucket, and say how many of the first blocks it ``meets``."""
+    blocks = F.ceil(F.col("members") / BLOCK_NODES)
+    return entries.select("node", "bucket", "sketch", _place_among(blocks).alias("place"), blocks.alias("meets"))
+
 
+def _open_blocks_meet(entries: DataFrame) -> DataFrame:
+    """Like ``_all_blocks_meet``, but a bucket's largest ``known`` class comes last and meets only the rest."""
+    classes = entries.where("known IS NOT NULL").groupBy("bucket", "known").agg(F.count("*").alias("members"))
+    largest = classes.groupBy("bucket").agg(F.max(F.struct("members", "known")).alias("largest"))
+    entries = entries.join(join_side(largest, "largest-classes"), "bucket", "left")
 
-def _own_block(group: str) -> Column:
-    return F.xxhash64(group, F.pmod(F.xxhash64("node"), "blocks"))
+    is_settled, n_settled = F.col("known") == F.col("largest.known"), F.zeroifnull("largest.members")
+    open_blocks, settled_blocks = F.ceil((F.col("members") - n_settled) / BLOCK_NODES), F.ceil(n_settled / BLOCK_NODES)
+    place = F.when(is_settled, open_blocks + _place_among(settled_blocks)).otherwise(_place_among(open_blocks))
+    meets = open_blocks + F.when(is_settled, 0).otherwise(settled_blocks)
+    return entries.select("node", "bucket", "sketch", place.alias("place"), meets.alias("meets")).where("meets > 0")
 
 
 def _bucket_tiles(entries: DataFrame) -> DataFrame:
     """Repeat each entry for every block of its bucket that its own block must meet."""
-    entries = entries.withColumn("blocks", F.ceil(F.col("members") / BLOCK_NODES))
-    entries = entries.withColumns({"block": _own_block("bucket"), "met": F.expr("explode(sequence(0, blocks - 1))")})
-    other = F.xxhash64("bucket", "met")
-    entries = entries.withColumns({"low": F.least("block", other), "high": F.greatest("block", other)})
-    return entries.drop("bucket", "members", "blocks", "met")
+    entries = entries.withColumn("met", F.expr("explode(sequence(0, meets - 1))"))
+    own, other = F.xxhash64("bucket", "place"), F.xxhash64("bucket", "met")
+    entries = entries.withColumns({"block": own, "low": F.least(own, other), "high": F.greatest(own, other)})
+    return entries.drop("bucket", "place", "meets", "met")
 
 
 def _map_tiles(entries: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -179,7 +273,11 @@ def _candidate_roots(screen: Matcher, batch: pa.RecordBatch) -> Columns:
 
 def _cell_pairs(screen: Matcher, batch: pa.RecordBatch) -> Columns:
     cells, codes = np.unique(batch["cell"].to_numpy(), return_inverse=True)
-    pairs = [pa.array(codes[a] * len(cells) + codes[b]).unique() for a, b in _matches(batch, "sketch", screen)]
+    known = batch["known"].to_numpy()
+    pairs = [
+        pa.array((codes[a] * len(cells) + codes[b])[known[a] != known[b]]).unique()
+        for a, b in _matches(batch, "sketch", screen)
+    ]
     a, b = np.divmod(pa.chunked_array(pairs, pa.int64()).unique().to_numpy(), len(cells))
     return {"low": cells[np.minimum(a, b)], "high": cells[np.maximum(a, b)]}
 

@@ -44,6 +44,31 @@ def test_deep_paths_and_split_buckets_give_the_same(spark, texts, monkeypatch, n
     assert unordered(jaccard_join(documents(spark, texts), recall=0.9999)) == unordered(brute_force(texts))
 
 
+def test_crowds_keep_the_same_documents_as_all_pairs(spark, texts, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(similarity, "BLOCK_NODES", 8)
+    monkeypatch.setattr(similarity, "CROWD_BLOCKS", 1)
+    # So few anchors that many members link to none of them, and must be found by the tiles.
+    monkeypatch.setattr(similarity, "_MOST_ANCHORS", 2)
+    leaders = {class_id for _, _, class_id, _ in brute_force(texts)}
+    kept = drop_near_duplicates(documents(spark, texts), recall=0.9999)
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == sorted(leaders)
+
+
+def test_members_of_a_crowd_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_NODES", 64)
+    map_tiles, tile_rows = similarity._map_tiles, []
+
+    def counting(entries, step, schema):
+        tile_rows.append(entries.count())
+        return map_tiles(entries, step, schema)
+
+    monkeypatch.setattr(similarity, "_map_tiles", counting)
+    base = prose("crowd", 200)
+    crowd = [f"{edited(base, [number % 200], number)} {number}" for number in range(2000)]
+    assert unordered(drop_near_duplicates(documents(spark, crowd)).select("doc_id")) == [(0,)]
+    assert sum(tile_rows) < 3 * len(crowd)
+
+
 def test_recall_at_the_threshold_and_nothing_below_it(spark):
     # A text of 104 words has 100 shingles; its first 84 words have 80 of them, and its first 83 have 79.
     wholes = [prose(number, 104).split() for number in range(600)]
