@@ -19,6 +19,9 @@ Wanted = Mapping[str, tuple[str, float]]
 # Order-preserving bins, each about 0.1% wide, that need no knowledge of the data's range. NaN sorts last.
 _BIN = "coalesce(floor(nanvl(signum(value) * log1p(abs(value)), double('inf')) * 1024), 0)"
 
+# A bin with more distinct values is cut into as many equally wide parts as it takes, between its own two ends.
+BIN_VALUES = 100_000
+
 # Ranks are counted in ten-thousandths, so that whole-number arithmetic finds their neighbours exactly.
 _UNIT = 10_000
 
@@ -86,7 +89,8 @@ def _rank(series: int, fraction: float) -> str:
 def _values_near(counts: DataFrame, ranks: Iterable[str]) -> DataFrame:
     """The values in the bins that hold the ranks, with the series' ``size`` and the weight ``through`` each.
 
-    Only the bins' totals are put in order to find those bins, and only the values inside them are sorted.
+    Only the bins' totals are put in order to find those bins, and only the values inside them are sorted, each
+    part of a large bin by a task of its own.
     """
     place = ["cell", "series", "bin"]
     binned = counts.withColumn("bin", F.expr(_BIN))
@@ -94,14 +98,25 @@ def _values_near(counts: DataFrame, ranks: Iterable[str]) -> DataFrame:
     holds_a_neighbour = (f"{rank} > (before - 1) * {_UNIT} AND {rank} < (before + weight) * {_UNIT}" for rank in ranks)
     bins = (
         binned.groupBy(*place)
-        .agg(weight.alias("weight"))
+        .agg(weight.alias("weight"), *named(low="min(value)", high="max(value)", n_values="count(*)"))
         .withColumn("before", weight.over(whole_series.orderBy("bin")) - F.col("weight"))
         .withColumn("size", weight.over(whole_series))
         .where(" OR ".join(holds_a_neighbour))
         .drop("weight")
     )
-    through = F.col("before") + weight.over(Window.partitionBy(*place).orderBy("value"))
-    return binned.join(bins, place).withColumn("through", through)
+    is_large = f"n_values > {BIN_VALUES}"
+    part = f"width_bucket(double(value), double(low), double(high), ceil(n_values / {BIN_VALUES}))"
+    near = binned.join(bins, place).withColumn("part", F.expr(f"coalesce(if({is_large}, {part}, NULL), 0)"))
+    parts = (
+        near.where(is_large)
+        .groupBy(*place, "part")
+        .agg(weight.alias("weight"))
+        .withColumn("earlier", weight.over(Window.partitionBy(*place).orderBy("part")) - F.col("weight"))
+        .drop("weight")
+    )
+    in_part = weight.over(Window.partitionBy(*place, "part").orderBy("value"))
+    through = F.col("before") + F.zeroifnull("earlier") + in_part
+    return near.join(parts, [*place, "part"], "left").withColumn("through", through)
 
 
 def _value_at(rank: str) -> str:

@@ -19,7 +19,9 @@ from haulometer.operators.sequences import fold_chains, with_next, with_previous
 from tests.support import assert_same_rows, only_row, rows_of
 
 
-def test_percentiles_match_numpy(spark):
+@pytest.mark.parametrize("bin_values", [100_000, 7])
+def test_percentiles_match_numpy(spark, monkeypatch, bin_values):
+    monkeypatch.setattr("haulometer.operators.percentiles.BIN_VALUES", bin_values)
     chance = random.Random(1)
     groups = {
         "spread": [chance.lognormvariate(0, 4) * chance.choice([-1, 1]) for _ in range(500)],

@@ -13,6 +13,7 @@ from haulometer.freight import demand
 from haulometer.freight.reports import allocation_clock, daily_demand, rebooking_after_cancel, route_weekly_trend
 from haulometer.freight.rules import latest_links
 from haulometer.heavy.reports import revenue_by_distance, time_to_accept
+from haulometer.operators import percentiles
 from haulometer.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from haulometer.operators.periods import Calendar, DateRange
 from haulometer.operators.sequences import with_previous
@@ -80,6 +81,14 @@ def test_percentiles_read_their_input_once(spark, sample_dir):
     assert final_plan.count("Scan parquet") == len(["freight_orders", "accounts"])
 
 
+def test_values_that_crowd_one_percentile_bin_are_sorted_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(percentiles, "BIN_VALUES", 200)
+    counts = spark.range(20_000).selectExpr("0 AS cell", "0 AS series", "1e9 + id / 1e3 AS value", "1L AS weight")
+    with session_settings(spark, AS_IF_LARGE):
+        near = percentiles._values_near(counts, [percentiles._rank(0, 0.5)])
+        assert largest_task_share(near.where("through > 0")) < 0.2
+
+
 @pytest.mark.parametrize("report", [session_funnel, listing_engagement])
 def test_event_json_is_parsed_once(spark, sample_dir, report):
     assert plan_of(report(spark, sample_dir)).count("from_json") == 1
