@@ -5,6 +5,7 @@ word pairs. A file that states no licence inherits that of the nearest directory
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,12 +22,21 @@ UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
 
-# A sentence or line with one of these is legal text. They are searched for in lower case.
+# These locate legal text; the sentence, paragraph and block around each are scored. They are searched in lower case.
 _CUES = (
     *("licens", "licenc", "copyright", "rights reserved", "released under", "public domain"),
     *("permission", "warrant", "redistribut"),
 )
-_SENTENCE_END = r"\n|(?<=\.)\s+(?=\p{Lu})"
+_ANY_CUE = "|".join(_CUES).replace(" ", r"\W+(?:(?:rem|dnl)\W+)?")
+
+# A block is a comment, or the text between two. Lines that are each a comment of their own make one block.
+_COMMENTED = r"\h*+(?:[#;%!]|//|--|(?:REM|dnl)\b)"
+_LAST_OF_ITS_KIND = rf"(?md)^(?:(?={_COMMENTED}).*+\n(?!{_COMMENTED})|(?!{_COMMENTED}).*+\n(?={_COMMENTED}))"
+_LINE_END = r"\*/\h*+\R\h*+/\*|-->\h*+\R\h*+<!--|\r\n?"
+_BLOCK_END = r"""\f|/\*|\*/|<!--|-->|"{3}|'{3}"""
+_MARGIN = r"(?md)^[^\p{L}\d\n]*+(?:(?:REM|dnl)\b[^\p{L}\d\n]*+)?"
+_PARAGRAPH_END = r"\n\s*\n"
+_SENTENCE_END = r"(?<=\.)(?<!\b[vV]\.)(?:\h*+\n|\s[^\p{L}\d.]*+(?=\p{Lu}))"
 
 # The lowest is the best. Reserving all rights is what a notice says beside its licence, so it counts last.
 _VERDICT = f"struct(int(license = '{RIGHTS_RESERVED}') AS rank, -cosine AS distance, license, cosine)"
@@ -40,16 +50,14 @@ def scan_licenses(
 
     Also returns the match's ``cosine``, its ``origin`` (``header``, ``license_file`` or ``inherited``) and the
     ``license_path`` of the file that states it; all four are null if there is none. A header may stand anywhere
-    in the text. A licence file that matches nothing gives ``NOASSERTION``, and hides those further up. Of several
-    matches the closest wins, then the first by name.
+    in the text, wrapped at any width. A licence file that matches nothing gives ``NOASSERTION``, and hides those
+    further up. Of several matches the closest wins, then the first by name, but no line overrules its own sentence.
 
     A null or empty text states nothing, and a file without a path neither inherits nor bequeaths. Repeated rows
     and null ids are kept as they are. Other columns are ignored, and an empty table gives no rows.
     """
     files = stage(_with_passages(files), "legal-passages")
-    notices = files.where("notice IS NOT NULL").select("notice", F.explode("passages").alias("passage")).distinct()
-    matches = match_templates(notices, templates).where(F.col("cosine") >= min_cosine)
-    verdicts = matches.groupBy("notice").agg(F.expr(f"min({_VERDICT}) AS own"))
+    verdicts = _verdicts(files, templates, min_cosine)
     files = files.drop("passages").join(join_side(verdicts, "license-matches"), "notice", "left")
     files = files.withColumn("own", F.expr(f"if(own IS NULL AND is_license_file, {_NO_VERDICT}, own)"))
 
@@ -81,16 +89,35 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
     )
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
-    """Each file's place in the tree, its legal ``passages``, and a ``notice`` that stands for them.
+def _verdicts(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
+    """The ``own`` verdict of each ``notice`` that matches a template.
 
-    The passages are each legal sentence or line, all of them together, and in a licence file also each paragraph
-    and the whole text.
+    Of a passage's readings, the matching one with the most lines names the licence. A part can lie closer to another
+    template just because it lacks the words that tell the two apart.
     """
+    passages = files.where("notice IS NOT NULL").select("notice", F.explode("passages").alias("readings")).distinct()
+    readings = passages.withColumn("source", F.xxhash64("readings")).withColumn("passage", F.explode("readings"))
+    key = F.struct("notice", "source", F.size(F.split("passage", "\n")).alias("n_lines"))
+    matches = match_templates(readings.select(key.alias("notice"), "passage"), templates)
+    preference = F.expr(f"struct(license = '{RIGHTS_RESERVED}', -n_lines, -cosine, license)")
+    return (
+        matches.where(F.col("cosine") >= min_cosine)
+        .select("notice.*", "license", "cosine")
+        .groupBy("notice", "source", "license")
+        .agg(F.min(preference).alias("preference"), F.max("cosine").alias("cosine"))
+        .groupBy("notice", "source")
+        .agg(F.expr(f"min_by({_VERDICT}, preference) AS own"))
+        .groupBy("notice")
+        .agg(F.min("own").alias("own"))
+    )
 
-    def is_legal(text: Column) -> Column:
-        return let(F.lower(text), lambda lowered: F.exists(F.lit(list(_CUES)), lambda cue: lowered.contains(cue)))
 
+def _with_passages(files: DataFrame) -> DataFrame:
+    """Each file's place in the tree, its legal ``passages``, and a ``notice`` that stands for them.
+
+    The passages are each block, paragraph and sentence with a cue, all those sentences together, and in a licence
+    file also every other paragraph and the whole text. Each is a list of readings; only a sentence has several.
+    """
     files = files.selectExpr("doc_id", "string(path) AS path", "string(text) AS text")
     files = files.withColumn("steps", F.expr("filter(split(path, '/'), step -> step NOT IN ('', '.'))"))
     files = files.withColumn(
@@ -98,10 +125,18 @@ def _with_passages(files: DataFrame) -> DataFrame:
     )
 
     text, nothing = F.col("text"), F.array().cast("array<string>")
-    sentences = F.filter(F.split(text, _SENTENCE_END), is_legal)
-    header = F.when(is_legal(text), let(sentences, lambda found: F.array_append(found, F.array_join(found, " "))))
-    whole = F.when(F.col("is_license_file"), F.array_append(F.split(text, r"\n\s*\n"), text))
-    files = files.withColumn("passages", F.array_union(F.coalesce(header, nothing), F.coalesce(whole, nothing)))
+    marked = F.regexp_replace(F.regexp_replace(text, _LINE_END, "\n"), _LAST_OF_ITS_KIND, "$0\f")
+    blocks = F.transform(_legal_parts(F.array(marked), _BLOCK_END), lambda block: F.regexp_replace(block, _MARGIN, ""))
+    files = files.withColumn("blocks", F.when(_is_legal(text), blocks))
+    files = files.withColumn("paragraphs", _legal_parts(F.col("blocks"), _PARAGRAPH_END))
+    files = files.withColumn("sentences", F.coalesce(_legal_parts(F.col("paragraphs"), _SENTENCE_END), nothing))
+
+    header = F.concat("blocks", "paragraphs", F.array(F.array_join("sentences", " ")))
+    whole = F.when(F.col("is_license_file"), F.array_append(F.split(text, _PARAGRAPH_END), text))
+    longer = F.array_except(F.concat(F.coalesce(header, nothing), F.coalesce(whole, nothing)), "sentences")
+    files = files.withColumn(
+        "passages", F.concat(F.transform("sentences", _readings), F.transform(longer, lambda part: F.array(part)))
+    )
     return files.select(
         *("doc_id", "path", "is_license_file", "passages"),
         F.expr("array_join(slice(steps, 1, greatest(size(steps) - 1, 0)), '/') AS directory"),
@@ -109,6 +144,30 @@ def _with_passages(files: DataFrame) -> DataFrame:
     )
 
 
+def _is_legal(text: Column) -> Column:
+    return F.lower(text).rlike(_ANY_CUE)
+
+
+def _legal_parts(texts: Column, end: str) -> Column:
+    return F.flatten(F.transform(texts, lambda text: F.filter(F.split(text, end), _is_legal)))
+
+
+def _readings(sentence: Column) -> Column:
+    """A sentence whole, without the lines before its first cue or after its last, and each line with a cue alone.
+
+    A line break may be a wrap, or may part a notice from unrelated lines that have no full stop.
+    """
+
+    def runs(lines: Column, legal: Column) -> Column:
+        first = F.array_position(legal, True).cast("int")
+        last = F.size(lines) + 1 - F.array_position(F.reverse(legal), True).cast("int")
+        bounds = [(start, stop) for start in (F.lit(1), F.greatest(first, F.lit(1))) for stop in (last, F.size(lines))]
+        joined = [F.array_join(F.slice(lines, start, stop - start + 1), "\n") for start, stop in bounds]
+        return F.array_union(F.array(*joined), F.filter(lines, lambda _, number: legal[number]))
+
+    return let(F.split(sentence, "\n"), lambda lines: let(F.transform(lines, _is_legal), partial(runs, lines)))
+
+
 def _term_frequencies(rows: DataFrame, text: str, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each word and pair of words. "Licence v2.0" has the words of "license 2"."""
     plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), r"v(?=\d)|(?<=\d)\.0\b", " ")

@@ -13,6 +13,31 @@ from tests.llm.support import prose, runs_python, table, unordered
 
 SCHEMA = "doc_id bigint, path string, text string"
 
+MOZILLA_HEADER = (
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+    "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+)
+BSD_HEADER = (
+    "Copyright 2008, Google Inc.\nAll rights reserved.\n\n"
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:\n\n"
+    "    * Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer.\n"
+    "    * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.\n{}\n"
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+    "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT OWNER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+    "INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF "
+    "SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY "
+    "THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING "
+    "IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+THIRD_CLAUSE = (
+    "    * Neither the name of Google Inc. nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.\n"
+)
+
 
 def longest_wording(license):
     return fill(max((wording for name, wording in TEMPLATES if name == license), key=len), 76)
@@ -66,6 +91,37 @@ def test_headers_are_recognised_anywhere_in_a_text(spark):
     assert [row.license for row in found] == [license for license, _ in expected]
 
 
+def test_wrapped_headers_are_read_whole(spark):
+    headers = {
+        "MPL-2.0": MOZILLA_HEADER,
+        "BSD-2-Clause": BSD_HEADER.format(""),
+        "BSD-3-Clause": BSD_HEADER.format(THIRD_CLAUSE),
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
+        "License.",
+        "CC0-1.0": "The data files are all released under CC0 1.0 Universal.",
+        "GPL-3.0": "This program is free software under the GNU General Public License, version 3.",
+    }
+    # The code and the prose around the headers are made up for the test.
+    code = "\n".join(f"call({prose(number, 6)})" for number in range(60))
+    styles = [
+        *(("", margin, "") for margin in ("# ", "// ", "-- ", "REM ")),
+        *(("/*\n", " * ", " */"), ("<!--\n", "  - ", " -->"), ('"""\n', "", '"""'), ("\n", "", "")),
+    ]
+    files = [
+        (name, f"{code}\n{opening}{indent(wrapped, margin, lambda _: True)}{closing}\n{code}".replace("\n", line_end))
+        for name, header in headers.items()
+        for width, line_end in [(24, "\n"), (32, "\n"), (46, "\n"), (60, "\r\n"), (69, "\n"), (80, "\n"), (999, "\n")]
+        for wrapped in ["\n".join(fill(line, width) for line in header.split("\n"))]
+        for opening, margin, closing in styles
+    ]
+    files += [(name, f"{code}\n{fill(headers[name], 46)}\n{code}") for name in ("CC-BY-NC-4.0", "GPL-3.0")]
+    files += [("ISC", f"{code}\nSPDX-License-Identifier: ISC\n{code}")]
+    rows = [(number, f"{number}/file", text) for number, (_, text) in enumerate(files)]
+    found = sorted(scan_licenses(table(spark, rows, SCHEMA)).collect())
+    wrong = [(row.doc_id, name, row.license, row.cosine) for row, (name, _) in zip(found, files) if row.license != name]
+    assert len(found) == len(files) and not wrong, f"{len(wrong)} of {len(files)}: {wrong}"
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark, no_broadcasts):
     title = f"GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\n{prose(0, 2000)}"
     # (path, text, licence, origin, the path that states it)
