@@ -4,6 +4,7 @@ Short n-grams that are rare for their item join it to the passages that hold the
 aligned with the item word by word, so that replaced, added and dropped words only lower its score.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from haulometer.llm.alignment import MATCH, align
 from haulometer.llm.arrays import bounds_of, from_binary, ranges, to_binary
 from haulometer.llm.keys import FINGERPRINT, fingerprint, join_side, with_text_key
-from haulometer.llm.tasks import Columns, map_batches
+from haulometer.llm.tasks import BATCH_BYTES, Batches, Columns, map_batches, map_partitions
 from haulometer.llm.words import NOT_LETTERS_OR_DIGITS, ngram_hashes, split_words
 from haulometer.sources.workspace import stage
 
@@ -30,9 +31,9 @@ ENOUGH_WORDS = 13
 # The filter that keeps most n-grams of the corpus out of the join never takes more than this.
 FILTER_BYTES = 32 << 20
 
-# An n-gram is rare, among the items or in the corpus, by the measure of its own item. At least half of every item's
-# n-grams are then rare, whatever the size of the corpus and even if a third of it has copied the item.
-_IS_RARE = "{0} <= 2 * median({0}) OVER (PARTITION BY item) + 10"
+# An n-gram is rare in the corpus by the measure of its own item. At least half of every item's n-grams are then
+# rare, whatever the size of the corpus and even if a third of it has copied the item.
+_IS_RARE = "n_hits <= 2 * median(n_hits) OVER (PARTITION BY item) + 10"
 
 # A fragment or rewording that is copied widely makes its own n-grams common, so this many count as a rare one.
 _COMMON_SEEDS = 3
@@ -48,7 +49,8 @@ def flag_contaminated(
 
     Also adds ``n_items``, the distinct item texts found, and for the best of them (the lowest id on a tie) its
     ``item_id``, its ``score`` up to 1, and the aligned words from ``start_word`` to before ``end_word``; these
-    four are null for a clean document. Words are runs of letters and digits, in lower case.
+    four are null for a clean document. Words are runs of letters and digits, in lower case. Each item is judged on
+    its own, so a passage that many items share is aligned with, and counts for, every one of them.
 
     A null or empty document is clean and such an item matches nothing; an item of fewer than ``seed_words``
     matches only a document of just those words. Ids play no part, so they may be null or repeated, and either
@@ -84,7 +86,8 @@ def _find_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float, se
     texts = documents.selectExpr("string(text) AS text").withColumn("fingerprint", fingerprint("text"))
     windows = _seeded_windows(texts, items, seed_words)
     schema = f"fingerprint {FINGERPRINT}, item bigint, start int, passage binary"
-    passages = map_batches(texts.join(join_side(windows, "windows"), "fingerprint"), _cut_passages, schema).distinct()
+    seeded = texts.join(join_side(windows, "windows"), "fingerprint")
+    passages = map_partitions(seeded, _cut_passages, schema).distinct()
 
     pairs = passages.join(join_side(items.drop("ngrams"), "item-words"), "item")
     schema = f"fingerprint {FINGERPRINT}, item bigint, item_id bigint, n_words int, {_ALIGNMENT}"
@@ -119,16 +122,10 @@ def _seeded_windows(texts: DataFrame, items: DataFrame, seed_words: int) -> Data
 
 
 def _seeds(ngrams: DataFrame, hits: DataFrame) -> DataFrame:
-    """The items' n-grams that occur in the corpus, and whether each ``is_rare`` there.
-
-    Those that many items share, like the wording of a question, are left out; they would join everything.
-    """
-    in_items = ngrams.groupBy("ngram").agg(F.count("*").alias("n_items"))
-    counts = in_items.join(hits.groupBy("ngram").agg(F.count("*").alias("n_hits")), "ngram", "left").fillna(0)
-    seeds = ngrams.join(stage(counts, "ngram-counts"), "ngram").withColumns(
-        {"is_telling": F.expr(_IS_RARE.format("n_items")), "is_rare": F.expr(_IS_RARE.format("n_hits"))}
-    )
-    return seeds.where("is_telling AND n_hits > 0").select(*ngrams.columns, "is_rare")
+    """The items' n-grams that occur in the corpus, and whether each ``is_rare`` there."""
+    counts = hits.groupBy("ngram").agg(F.count("*").alias("n_hits")).join(ngrams, "ngram", "left_semi")
+    seeds = ngrams.join(stage(counts, "ngram-counts"), "ngram", "left").fillna(0, "n_hits")
+    return seeds.withColumn("is_rare", F.expr(_IS_RARE)).where("n_hits > 0").select(*ngrams.columns, "is_rare")
 
 
 def _bit_filter(items: DataFrame) -> np.ndarray:
@@ -168,13 +165,19 @@ def _possible_hits(bit_filter: Broadcast, seed_words: int, batch: pa.RecordBatch
     return {"fingerprint": batch["fingerprint"].take(rows), "position": positions, "ngram": ngrams[passing]}
 
 
-def _cut_passages(batch: pa.RecordBatch) -> Columns:
-    words = split_words(batch["text"], NOT_LETTERS_OR_DIGITS)
-    rows = np.repeat(np.arange(batch.num_rows), batch["windows"].value_lengths())
-    item, start, stop = (field.to_numpy() for field in batch["windows"].flatten().flatten())
-    lengths = np.minimum(stop, words.counts[rows]) - start
-    passages = to_binary(words.hashes()[ranges(words.bounds[rows] + start, lengths)], bounds_of(lengths))
-    return {"fingerprint": batch["fingerprint"].take(rows), "item": item, "start": start, "passage": passages}
+def _cut_passages(batches: Batches) -> Iterator[Columns]:
+    """The words of every window, a few megabytes at a time, since one text can have a window for each item."""
+    for batch in batches:
+        words = split_words(batch["text"], NOT_LETTERS_OR_DIGITS)
+        hashes = words.hashes()
+        rows = np.repeat(np.arange(batch.num_rows), batch["windows"].value_lengths())
+        item, start, stop = (field.to_numpy() for field in batch["windows"].flatten().flatten())
+        firsts, lengths = words.bounds[rows] + start, np.minimum(stop, words.counts[rows]) - start
+        cuts = np.flatnonzero(np.diff(bounds_of(lengths)[:-1] * hashes.itemsize // BATCH_BYTES)) + 1
+        for part in np.split(np.arange(len(rows)), cuts):
+            passages = to_binary(hashes[ranges(firsts[part], lengths[part])], bounds_of(lengths[part]))
+            fingerprints = batch["fingerprint"].take(rows[part])
+            yield {"fingerprint": fingerprints, "item": item[part], "start": start[part], "passage": passages}
 
 
 def _align_passages(batch: pa.RecordBatch) -> Columns:

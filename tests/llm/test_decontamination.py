@@ -13,6 +13,8 @@ from tests.llm.support import documents, edited, prose, table, unordered
 SCHEMA = "item_id bigint, text string"
 ITEM = prose("item", 40)
 BEFORE, AFTER = prose("before", 100), prose("after", 50)
+SHARED = prose("shared", 20)
+ONE_SEED = " ".join(f"{word} indeed" if n and n % 2 == 0 else word for n, word in enumerate(SHARED.split()))
 
 
 def textbook_points(item, passage):
@@ -66,6 +68,19 @@ def test_an_item_that_half_of_the_corpus_copies_still_has_seeds(spark, monkeypat
     assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 400, 2))
 
 
+@pytest.mark.parametrize("n_sharing, copies", [(13, [SHARED, ONE_SEED]), (300, [ONE_SEED]), (300, [SHARED] * 40)])
+def test_a_passage_is_a_leak_of_every_item_that_shares_it(spark, n_sharing, copies):
+    # The last item is the shortest, so the passage is the largest share of it.
+    items = [(n, f"{SHARED} {prose(n, 30 if n == n_sharing - 1 else 40, 'qvwxyz')}") for n in range(n_sharing)]
+    passages = [*copies, " ".join(SHARED.split()[:12])]
+    texts = [f"{prose(-1 - n, 30)} {passage} {AFTER}" for n, passage in enumerate(passages)]
+    found = flag_contaminated(documents(spark, texts), table(spark, items, SCHEMA)).orderBy("doc_id").collect()
+
+    best_id, best = items[-1]
+    leaks = [(n_sharing, best_id, textbook_points(best.split(), text.split()) / 100) for text in texts[:-1]]
+    assert [(row.n_items, row.item_id, row.score) for row in found] == [*leaks, (0, None, None)]
+
+
 def test_odd_rows(spark):
     other, looping = prose("other", 20), "la " * 30
     items = [(3, ITEM), (3, ITEM), (2, f"{ITEM}!"), (None, other), (4, None), (5, ""), (6, "yes no"), (8, looping)]
