@@ -5,16 +5,18 @@ mean of its longest n-grams that are known, trying shorter and shorter ones.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.llm.arrays import bounds_of, from_binary, ranges, row_sums, to_binary
-from haulometer.llm.keys import join_side
+from haulometer.llm.keys import FINGERPRINT, join_side, with_text_key
 from haulometer.llm.tasks import Batches, Columns, batch_function, map_batches, map_partitions
 from haulometer.llm.words import NOT_LETTERS, hash_words, split_words
 from haulometer.sources.workspace import stage
@@ -26,22 +28,25 @@ MIN_SCORE = 0.5
 
 LONGEST_NGRAM = 5
 
-# Rarer features are left to the backoff. A language thus has at most 1 / MIN_FREQUENCY features of each order,
-# whatever the size of the corpus, and in practice about a tenth of that.
-MIN_FREQUENCY = 5e-6
+# A feature is rare if it is below this frequency in every language. At most 1 / RARE_FREQUENCY features of each order
+# reach it in one language, whatever the size of the corpus, and in practice about a tenth of that.
+RARE_FREQUENCY = 5e-6
 
-# The model is broadcast, with at most 18 bytes for each feature of each language. This is room for over a hundred
-# languages; a larger model is refused.
+# The model is broadcast, with at most 18 bytes for each feature of each language. Beyond the first size it leaves
+# its rare features in a table that texts are joined to. It is refused only if the rest is beyond the second.
+WHOLE_MODEL_ENTRIES = 4_000_000
 MAX_MODEL_ENTRIES = 15_000_000
 
 # The order of whole words; n-grams have their length as their order.
 WORD = 0
 
-# A feature that a language lacks counts as this share of the lowest frequency that is kept.
+# A feature that a language lacks counts as this share of the lowest frequency that is kept, or of a rare one.
 _UNSEEN_SHARE = 0.1
 
 _COUNTS_PER_FLUSH = 1_000_000
 
+_ENTRY = "lang string, order int, feature bigint, frequency double"
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -68,17 +73,25 @@ class FeatureTable:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The names of the languages, and a table of features for each order."""
+    """The names of the languages, and for each order a table of features and the frequency of an ``unseen`` one.
+
+    If the model is too large to broadcast, the entries of its rare features are in ``rare`` and not in the tables.
+    """
 
     languages: list[str]
     tables: list[FeatureTable]
+    unseen: list[float]
+    rare: DataFrame | None = None
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The language and score of each text; see ``identify_languages``."""
+    def predict(self, texts: pa.Array, rare_entries: pa.Table | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The language and score of each text, given any entries that the tables lack; see ``identify_languages``."""
+        if self.rare is not None:
+            raise ValueError("this model is not all in memory; use identify_languages")
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         words = split_words(texts, NOT_LETTERS)
-        scored, languages, gains = self._score_words(words.vocabulary)
+        joined = [] if rare_entries is None else [_tables(rare_entries, self.languages, self.unseen)]
+        scored, languages, gains = self._score_words(words.vocabulary, [self.tables, *joined])
 
         def per_text(of_word: np.ndarray) -> np.ndarray:
             return row_sums(of_word[words.codes], words.bounds)
@@ -95,16 +108,16 @@ class LanguageModel:
         share_scored = n_scored / np.maximum(words.counts, 1)
         return language, has_letter * share_scored / np.exp(evidence).sum(axis=1)
 
-    def _score_words(self, words: pa.Array) -> tuple[np.ndarray, ...]:
+    def _score_words(self, words: pa.Array, parts: list[list[FeatureTable]]) -> tuple[np.ndarray, ...]:
         """Triples of a word, a language and a part of its gain there; none if not even one of its letters is known."""
         found, unscored = [], np.arange(len(words))
         for order in (WORD, *range(len(self.tables) - 1, 0, -1)):
-            table = self.tables[order]
             features, owners = _features(words.take(unscored), order)
-            firsts, counts = table.find(features)
-            n_known = np.bincount(owners[counts > 0], minlength=len(unscored))
-            entries, owners = ranges(firsts, counts), np.repeat(owners, counts)
-            found.append((unscored[owners], table.languages[entries], table.gains[entries] / n_known[owners]))
+            hits = [(tables[order], *tables[order].find(features)) for tables in parts]
+            n_known = sum(np.bincount(owners[counts > 0], minlength=len(unscored)) for _, _, counts in hits)
+            for table, firsts, counts in hits:
+                entries, of_word = ranges(firsts, counts), np.repeat(owners, counts)
+                found.append((unscored[of_word], table.languages[entries], table.gains[entries] / n_known[of_word]))
             unscored = unscored[n_known == 0]
             if not len(unscored):
                 break
@@ -112,9 +125,9 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, longest_ngram: int = LONGEST_NGRAM, min_frequency: float = MIN_FREQUENCY
+    labelled: DataFrame, longest_ngram: int = LONGEST_NGRAM, min_frequency: float = 0.0
 ) -> LanguageModel:
-    """Count the words and n-grams of every ``text`` by its ``lang``, and keep those of at least ``min_frequency``.
+    """Count the words and n-grams of every ``text`` by its ``lang``, and keep all, unless given a ``min_frequency``.
 
     Rows with a null text or lang teach nothing, and repeated rows count each time. Without any labelled word the
     model knows no language.
@@ -152,7 +165,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Any other gets a learned language: the first by name on a tie, with score 0 if none of its letters is known.
     All rows and columns are kept, but for columns that have the two new names.
     """
-    return documents.drop("lang_pred", "score").select("*", F.inline(F.array(_prediction(documents, model))))
+    return _predicted(documents.drop("lang_pred", "score"), model).select("row.*", F.inline(F.array("prediction")))
 
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -162,14 +175,49 @@ def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: flo
     """
     if not model.languages:
         return documents.where(F.col("text").cast("string").rlike(r"\pL"))
-    return documents.where(_prediction(documents, model)["score"] >= min_score)
-
-
-def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    predict = batch_function(spark, lambda texts: shared.value.predict(texts), "lang_pred string, score double")
-    return predict(F.col("text").cast("string"))
+    return _predicted(documents, model).where(F.col("prediction.score") >= min_score).select("row.*")
+
+
+def _predicted(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each document as a struct ``row``, and its ``prediction``."""
+    spark, schema = documents.sparkSession, "lang_pred string, score double"
+    shared = spark.sparkContext.broadcast(replace(model, rare=None))
+    if model.rare is None:
+        predict = batch_function(spark, lambda texts: shared.value.predict(texts), schema)
+        return documents.select(F.struct("*").alias("row"), predict(F.expr("string(text)")).alias("prediction"))
+
+    rows, text = with_text_key(documents), F.expr("string(row.text) AS text")
+    wanted = f"fingerprint {FINGERPRINT}, order int, feature bigint"
+    missing = map_partitions(rows.select("fingerprint", text), partial(_missing_features, shared), wanted)
+    entries = missing.join(model.rare, ["order", "feature"]).groupBy("fingerprint")
+    entries = entries.agg(F.collect_set(F.struct(*model.rare.columns)).alias("entries"))
+    rows = rows.join(join_side(entries, "rare-entries"), "fingerprint", "left")
+    predict = batch_function(spark, partial(_predict_with_entries, shared), schema)
+    return rows.select("row", predict(F.struct(text, "entries")).alias("prediction"))
+
+
+def _missing_features(model: Broadcast, batches: Batches) -> Iterator[Columns]:
+    """The words of each text that the model's tables lack, and those n-grams of these words that they lack too."""
+    tables = model.value.tables
+    for batch in batches:
+        words = split_words(batch["text"], NOT_LETTERS)
+        pairs = np.repeat(np.arange(batch.num_rows), words.counts) << 32 | words.codes
+        pairs = np.unique(pairs[tables[WORD].find(words.vocabulary)[1][words.codes] == 0])
+        unknown = words.vocabulary.take(pairs & 0xFFFFFFFF)
+        for order, table in enumerate(tables if len(pairs) else []):
+            features, owners = _features(unknown, order)
+            if len(lacking := np.flatnonzero(table.find(features)[1] == 0)):
+                yield {
+                    "fingerprint": batch["fingerprint"].take(pairs[owners[lacking]] >> 32),
+                    "order": np.full(len(lacking), order),
+                    "feature": hash_words(features.take(lacking)).view(np.int64),
+                }
+
+
+def _predict_with_entries(model: Broadcast, rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    texts, entries = rows.flatten()
+    entries = pa.Table.from_struct_array(entries.flatten())
+    return model.value.predict(texts, entries.group_by(entries.column_names, use_threads=False).aggregate([]))
 
 
 def _features(words: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
@@ -210,20 +258,31 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
 
 
 def _gather(kept: DataFrame, longest_ngram: int, min_frequency: float) -> LanguageModel:
-    if (n_entries := kept.count()) > MAX_MODEL_ENTRIES:
-        raise ValueError(f"a model of {n_entries} entries is too large; raise min_frequency")
-    entries = map_batches(kept, _hash_features, "lang string, order int, feature bigint, frequency double").toArrow()
-    languages = entries["lang"].unique().sort()
-
+    orders = kept.groupBy("order").agg(F.count("*").alias("n"), F.min("frequency").alias("lowest")).collect()
+    lowest = {row.order: min(row.lowest, RARE_FREQUENCY) for row in orders}
+    unseen = [_UNSEEN_SHARE * (min_frequency or lowest.get(n, RARE_FREQUENCY)) for n in range(longest_ngram + 1)]
+    entries, rare = map_batches(kept, _hash_features, _ENTRY), None
+    if sum(row.n for row in orders) > min(WHOLE_MODEL_ENTRIES, MAX_MODEL_ENTRIES):
+        is_rare = F.expr("max(frequency) OVER (PARTITION BY order, feature)") < RARE_FREQUENCY
+        marked = stage(entries.withColumn("is_rare", is_rare), "language-entries")
+        entries, rare = (marked.where(side).drop("is_rare") for side in ("NOT is_rare", "is_rare"))
+        if (n_entries := entries.count()) > MAX_MODEL_ENTRIES:
+            raise ValueError(f"a model of {n_entries} entries is too large; raise min_frequency")
+    entries = entries.toArrow()
+    languages = entries["lang"].unique().sort().to_pylist()
+    return LanguageModel(languages, _tables(entries, languages, unseen), unseen, rare)
+
+
+def _tables(entries: pa.Table, languages: list[str], unseen: list[float]) -> list[FeatureTable]:
     def table_of(order: int) -> FeatureTable:
-        rows = entries.filter(pc.field("order") == order)
+        rows = entries.filter(pc.equal(entries["order"], order))
         rows = rows.take(rows["feature"].to_numpy().view(np.uint64).argsort())
         hashes, counts = np.unique(rows["feature"].to_numpy().view(np.uint64), return_counts=True)
-        numbers = pc.index_in(rows["lang"], languages).cast(pa.uint16()).to_numpy()
-        gains = np.log(rows["frequency"].to_numpy() / (_UNSEEN_SHARE * min_frequency))
+        numbers = pc.index_in(rows["lang"], pa.array(languages, pa.string())).cast(pa.uint16()).to_numpy()
+        gains = np.log(rows["frequency"].to_numpy() / unseen[order])
         return FeatureTable(hashes, bounds_of(counts).astype(np.int32), numbers, gains.astype(np.float32))
 
-    return LanguageModel(languages.to_pylist(), [table_of(order) for order in range(longest_ngram + 1)])
+    return [table_of(order) for order in range(len(unseen))]
 
 
 def _hash_features(batch: pa.RecordBatch) -> Columns:

@@ -70,6 +70,28 @@ def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
         train_language_model(table(spark, [("aa", prose(0, 20))], SCHEMA))
 
 
+def test_a_word_is_known_however_rare_it_is(spark):
+    # By its n-grams, "kikiki" would belong to bb.
+    labelled = [("aa", "mama " * 300_000 + "kikiki"), ("bb", "kikikiki")]
+    learned = train_language_model(table(spark, labelled, SCHEMA))
+    assert learned.predict(strings("kikiki"))[0].tolist() == ["aa"]
+
+
+def test_joined_rare_features_score_as_broadcast_ones(spark, monkeypatch, no_broadcasts):
+    labelled = [("aa", f"{'mama ' * 400_000} kiki {prose(0, 300)}"), ("bb", "kiki " * 400_000 + prose(1, 300))]
+    whole = train_language_model(table(spark, labelled, SCHEMA))
+    monkeypatch.setattr(language, "WHOLE_MODEL_ENTRIES", 1000)
+    split = train_language_model(table(spark, labelled, SCHEMA))
+    assert whole.rare is None and split.rare is not None
+
+    texts = [None, "", "kiki", "中文", prose(0, 9), *(prose(seed, n) for seed in range(4) for n in (1, 2, 9))]
+    languages, scores = whole.predict(strings(*texts))
+    found = identify_languages(documents(spark, texts), split).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in found] == languages.tolist()
+    assert [row.score for row in found] == pytest.approx(scores.tolist())
+    assert unordered(drop_unidentified(documents(spark, [None, "mama"]), split).select("text")) == [("mama",)]
+
+
 def test_held_out_accuracy_and_no_use_of_held_out_labels(spark, sample_dir, tmp_path):
     sample = read_table(spark, sample_dir, "documents")
     spoilt = sample.selectExpr("doc_id", "text", "if(crc32(string(doc_id)) % 3 = 1, 'leak', lang) AS lang")
