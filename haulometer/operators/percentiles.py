@@ -3,25 +3,33 @@
 Spark's own ``percentile`` keeps one counter per distinct value of a group, in one task's memory. That suits
 whole minutes or days, whose number the calendar bounds, and the jobs use it for those. Distances, money and
 fractional times can be as many as the rows, and go through ``percentiles`` here instead.
+
+That selects in rounds. At first each group's values are one *bin*. While a bin may be too large for a task to sort,
+it is cut into parts, the parts' totals tell which hold a wanted rank, and only those go on as the next round's bins.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulometer.functions.expressions import named
 from haulometer.functions.measures import rounded
+from haulometer.operators.joins import broadcast_if_small
+from haulometer.sources.workspace import stage, stage_measured
 
 # Output column -> (input column, fraction between 0 and 1 with at most four decimals).
 Wanted = Mapping[str, tuple[str, float]]
 
-# Order-preserving bins, each about 0.1% wide, that need no knowledge of the data's range. NaN sorts last.
-_BIN = "coalesce(floor(nanvl(signum(value) * log1p(abs(value)), double('inf')) * 1024), 0)"
-
-# A bin with more distinct values is cut into as many equally wide parts as it takes, between its own two ends.
+# The most distinct values that one task sorts.
 BIN_VALUES = 100_000
 
+# The parts that a bin is cut into in each round after the first.
+_QUANTILES = 64
+
+# A bin is known by the weight of all values ``before`` it.
+_BIN = ["cell", "series", "before"]
+
 # Ranks are counted in ten-thousandths, so that whole-number arithmetic finds their neighbours exactly.
 _UNIT = 10_000
 
@@ -32,6 +40,7 @@ def percentiles(
     """One row of percentiles per group that has any value. Nulls are skipped, and decimals stay exact.
 
     ``count_as`` adds a column of that name with the number of values in the group's fullest input column.
+    The rows are read once, during the call, since what they hold decides how many rounds are needed.
     """
     return read_percentiles(histogram(rows, by, wanted), by, wanted, digits, count_as)
 
@@ -41,7 +50,6 @@ def histogram(rows: DataFrame, by: Sequence[str], wanted: Wanted) -> DataFrame:
 
     Histograms add up, so their rows can be repeated under totals or periods before they are read.
     """
-    # Not ``unpivot``: its plan keeps Spark from reusing this shuffle, which ``read_percentiles`` reads twice.
     values = rows.selectExpr(*by, f"posexplode(array({', '.join(_inputs(wanted))})) AS (series, value)")
     return values.groupBy(*by, "series", "value").agg(*named(weight="count(*)"))
 
@@ -53,11 +61,9 @@ def read_percentiles(
     ranks = {name: _rank(_inputs(wanted).index(source), fraction) for name, (source, fraction) in wanted.items()}
     results = {count_as: F.max("size")} if count_as else {}
     results |= {name: rounded(_value_at(rank), digits) for name, rank in ranks.items()}
-    # The histogram is read twice, and computed once only if no filter is pushed into just one of its readers.
-    # Hence the join keys are never null, and a generator, which filters do not cross, unpacks the group at the end.
+    # As a struct, a group with null members joins like any other.
     values = counts.where("value IS NOT NULL").select(F.struct(*by).alias("cell"), "series", "value", "weight")
-    found = _values_near(values, ranks.values()).groupBy("cell").agg(*named(**results))
-    return found.select(F.inline(F.array("cell")), *results)
+    return _values_near(values, list(ranks.values())).groupBy("cell").agg(*named(**results)).select("cell.*", *results)
 
 
 def read_whole_number_percentiles(
@@ -86,37 +92,49 @@ def _rank(series: int, fraction: float) -> str:
     return f"if(series = {series}, {round(fraction * _UNIT)} * (size - 1), NULL)"
 
 
-def _values_near(counts: DataFrame, ranks: Iterable[str]) -> DataFrame:
-    """The values in the bins that hold the ranks, with the series' ``size`` and the weight ``through`` each.
+def _values_near(counts: DataFrame, ranks: Sequence[str]) -> DataFrame:
+    """The values in the bins that hold the ranks, with the series' ``size`` and the weight ``through`` each."""
+    values, largest_bin = stage_measured(counts, "histogram", "count(*)")
+    values, cut = values.selectExpr("*", "0L AS before", "bigint(NULL) AS size"), _cut_by_magnitude
+    while largest_bin > BIN_VALUES:
+        values, largest_bin = _parts_holding(cut(values), ranks)
+        cut = _cut_at_quantiles
+    weight, whole_bin = F.sum("weight"), Window.partitionBy(*_BIN)
+    through = F.col("before") + weight.over(whole_bin.orderBy("value"))
+    return values.withColumns({"size": F.coalesce("size", weight.over(whole_bin)), "through": through})
 
-    Only the bins' totals are put in order to find those bins, and only the values inside them are sorted, each
-    part of a large bin by a task of its own.
-    """
-    place = ["cell", "series", "bin"]
-    binned = counts.withColumn("bin", F.expr(_BIN))
-    weight, whole_series = F.sum("weight"), Window.partitionBy("cell", "series")
-    holds_a_neighbour = (f"{rank} > (before - 1) * {_UNIT} AND {rank} < (before + weight) * {_UNIT}" for rank in ranks)
-    bins = (
-        binned.groupBy(*place)
-        .agg(weight.alias("weight"), *named(low="min(value)", high="max(value)", n_values="count(*)"))
-        .withColumn("before", weight.over(whole_series.orderBy("bin")) - F.col("weight"))
-        .withColumn("size", weight.over(whole_series))
-        .where(" OR ".join(holds_a_neighbour))
-        .drop("weight")
-    )
-    is_large = f"n_values > {BIN_VALUES}"
-    part = f"width_bucket(double(value), double(low), double(high), ceil(n_values / {BIN_VALUES}))"
-    near = binned.join(bins, place).withColumn("part", F.expr(f"coalesce(if({is_large}, {part}, NULL), 0)"))
+
+def _cut_by_magnitude(values: DataFrame) -> DataFrame:
+    """Parts that are each about 0.1% wide, which takes no pass over the values. NaN sorts last."""
+    return values.withColumn("part", F.expr("floor(nanvl(signum(value) * log1p(abs(value)), double('inf')) * 1024)"))
+
+
+def _cut_at_quantiles(values: DataFrame) -> DataFrame:
+    """Parts with about equally many distinct values, however those crowd. A bin that is small enough stays whole."""
+    merged = values.groupBy(*_BIN, "size", "n_values", "low", "value").agg(*named(weight="sum(weight)"))
+    # Measured from the bin's lowest value, numbers that are too close for doubles can be told apart.
+    values = stage(merged.withColumn("above_low", F.expr("double(value - low)")), "percentile-bins")
+    fractions = [step / _QUANTILES for step in range(1, _QUANTILES)]
+    cuts = values.where(F.col("n_values") > BIN_VALUES).groupBy(*_BIN)
+    cuts = stage(cuts.agg(F.percentile_approx("above_low", fractions).alias("cuts")), "percentile-cuts")
+    part = "aggregate(cuts, 0, (passed, cut) -> passed + int(cut < above_low) + int(cut <= above_low))"
+    return values.join(broadcast_if_small(cuts), _BIN, "left").withColumn("part", F.zeroifnull(F.expr(part)))
+
+
+def _parts_holding(values: DataFrame, ranks: Sequence[str]) -> tuple[DataFrame, int]:
+    """One round: the values of the parts that hold a rank, each part now a bin, and the most that one of them has."""
+    weight, whole_bin = F.sum("weight"), Window.partitionBy(*_BIN)
+    holds_a_neighbour = (f"{rank} > (start - 1) * {_UNIT} AND {rank} < (start + weight) * {_UNIT}" for rank in ranks)
     parts = (
-        near.where(is_large)
-        .groupBy(*place, "part")
-        .agg(weight.alias("weight"))
-        .withColumn("earlier", weight.over(Window.partitionBy(*place).orderBy("part")) - F.col("weight"))
-        .drop("weight")
+        values.groupBy(*_BIN, "size", "part")
+        .agg(*named(weight=weight, low="min(value)", n_values="count(*)"))
+        .withColumn("start", F.col("before") + weight.over(whole_bin.orderBy("part")) - F.col("weight"))
+        .withColumn("size", F.coalesce("size", weight.over(whole_bin)))
+        .where(" OR ".join(holds_a_neighbour))
     )
-    in_part = weight.over(Window.partitionBy(*place, "part").orderBy("value"))
-    through = F.col("before") + F.zeroifnull("earlier") + in_part
-    return near.join(parts, [*place, "part"], "left").withColumn("through", through)
+    parts, largest = stage_measured(parts.drop("weight"), "percentile-parts", "max(n_values)")
+    kept = values.select(*_BIN, "part", "value", "weight").join(broadcast_if_small(parts), [*_BIN, "part"])
+    return kept.drop("before", "part").withColumnRenamed("start", "before"), largest
 
 
 def _value_at(rank: str) -> str:

@@ -1,9 +1,8 @@
 """Neighbours and chains in each key's timeline, without sorting a key's whole history in one task.
 
-A window over a key sends all its rows to one task, and one customer may hold a third of a table. These
-steps work in two passes instead. The first orders the rows within each (key, clock hour). Only the first and
-last row of an hour can touch another hour, so the second pass brings together just those: at most two per
-hour of history, however many rows the key has.
+Timelines are cut into ranges of about equal size, also where one customer has a third of the table within one
+second. A range finds its first row's neighbour in a row carried over from the range before. Chains are folded
+within each range first; only the first and last chain of a range can go on in another, and just those meet again.
 """
 
 from collections.abc import Sequence
@@ -12,20 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulometer.functions.expressions import Expr, named
-from haulometer.functions.times import clock_number
+from haulometer.operators.ranges import with_carried_rows, with_range
 
 
 def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct of the ``values`` of the key's row before; null for its first row.
 
-    ``order`` is a non-null timestamp column followed by tie-breaks that make it unique within a key.
+    ``order`` is usually a time, followed by tie-breaks that make it unique within a key.
     """
-    return _with_neighbour(rows, key, order, F.struct(*values), "previous", step=-1)
+    return _with_neighbour(rows, key, order, F.lag(F.struct(*values)), "previous", keep="NOT _is_carried")
 
 
 def with_next(rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add ``next``, a struct of the ``values`` of the key's row after; see ``with_previous``."""
-    return _with_neighbour(rows, key, order, F.struct(*values), "next", step=1)
+    return _with_neighbour(rows, key, order, F.lead(F.struct(*values)), "next", keep="_is_carried = _is_bound")
 
 
 def fold_chains(
@@ -43,25 +42,26 @@ def fold_chains(
     A chain has its key, its first row as ``head``, its last as ``tail``, and the totals of ``sums``.
     """
     row = F.struct(*order, *values)
-    singles = _split_by_hour(rows, key, order[0]).select(*key, *order, "_hour", *named(head=row, tail=row, **sums))
-    within_hours = _merge_pieces(singles, key, order, continues, list(sums))
-    across_hours = _merge_pieces(within_hours, key, order, F.col("_opens_hour") & continues, list(sums))
-    return across_hours.select(*key, "head", "tail", *sums)
+    singles = _by_range(with_range(rows, key, order), key).select(*key, "_range", *named(head=row, tail=row, **sums))
+    within_ranges = join_pieces(singles, [*key, "_range"], continues, list(sums))
+    # The first and last chain of each range lose its number, so that they meet those of the key's other ranges.
+    regrouped = within_ranges.withColumn("_range", F.expr("if(is_first OR is_last, NULL, _range)"))
+    across_ranges = join_pieces(regrouped, [*key, "_range"], F.col("is_first") & continues, list(sums))
+    return across_ranges.select(*key, "head", "tail", *sums)
 
 
-def _merge_pieces(
-    pieces: DataFrame, key: Sequence[str], order: Sequence[str], joins_previous: Column, sums: Sequence[str]
-) -> DataFrame:
-    """Merge the consecutive pieces of a chain that share an ``_hour``.
+def join_pieces(pieces: DataFrame, group: Sequence[str], continues: Column, sums: Sequence[str]) -> DataFrame:
+    """Join the consecutive pieces of a chain within each ``group``, whose rows one task must be able to sort.
 
-    A chain's start is carried down to its last piece, which alone is kept; its sums are differences of running
-    totals. The first and last chain lose their ``_hour``, so that they meet the other hours' in the next pass.
+    Pieces have a ``head``, a ``tail`` and ``sums``, as in ``fold_chains``, and so have the longer ones that come out.
+    These also tell whether they come first (``is_first``) or last (``is_last``) in their group.
     """
-    timeline = Window.partitionBy(*key, "_hour").orderBy(*order)
+    timeline = Window.partitionBy(*group).orderBy("head")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {f"_through_{name}": F.sum(name).over(so_far) for name in sums}
     before = {name: f"_through_{name} - {name}" for name in sums}
-    starts = F.isnull("previous") | ~joins_previous.eqNullSafe(True)
+    starts = F.isnull("previous") | ~continues.eqNullSafe(True)
+    # A chain's start is carried down to its last piece, which alone is kept.
     return (
         pieces.withColumns({"previous": F.lag("tail").over(timeline), **running})
         .withColumn("_start", F.when(starts, F.struct("head", *named(opens="previous IS NULL", **before))))
@@ -73,30 +73,25 @@ def _merge_pieces(
         )
         .where("_goes_on IS NOT TRUE")
         .selectExpr(
-            *key,
-            *order,
+            *group,
             "_chain.head",
             "tail",
             *(f"_through_{name} - _chain.{name} AS {name}" for name in sums),
-            "_chain.opens AS _opens_hour",
-            "if(_chain.opens OR _goes_on IS NULL, NULL, _hour) AS _hour",
+            "_chain.opens AS is_first",
+            "_goes_on IS NULL AS is_last",
         )
     )
 
 
-def _split_by_hour(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+def _by_range(ranged: DataFrame, key: Sequence[str]) -> DataFrame:
     # Explicit, because Spark would not reshuffle rows that an earlier join left partitioned by key alone.
-    return rows.withColumn("_hour", clock_number(time, "hour")).repartition(*key, "_hour")
+    return ranged.repartition(*key, "_range")
 
 
 def _with_neighbour(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: Column, name: str, step: int
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], neighbour: Column, name: str, keep: str
 ) -> DataFrame:
-    in_hour = Window.partitionBy(*key, "_hour").orderBy(*order)
-    inside = F.isnotnull(F.lag("_hour").over(in_hour)) & F.isnotnull(F.lead("_hour").over(in_hour))
-    first_pass = _split_by_hour(rows, key, order[0]).withColumns(
-        {name: F.lead(value, step).over(in_hour), "_inside_hour": F.when(inside, F.col("_hour"))}
-    )
-    across_hours = Window.partitionBy(*key, "_inside_hour").orderBy(*order)
-    neighbour = F.coalesce(name, F.lead(value, step).over(across_hours))
-    return first_pass.withColumn(name, neighbour).drop("_hour", "_inside_hour")
+    """Of a row that is in two ranges, the copy to ``keep`` is the one that shares its range with that neighbour."""
+    ranged = _by_range(with_carried_rows(rows, key, order), key)
+    paired = ranged.withColumn(name, neighbour.over(Window.partitionBy(*key, "_range").orderBy(*order)))
+    return paired.where(keep).drop("_range", "_is_bound", "_is_carried")

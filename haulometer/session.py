@@ -35,6 +35,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session deals a shuffle over, before adaptive execution merges the small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(
     spark: SparkSession, steps: Mapping[str, Callable[[], Result]], at_once: int = 8
 ) -> dict[str, Result]:

@@ -4,9 +4,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -33,6 +35,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_measured(rows: DataFrame, label: str, aggregate: str) -> tuple[DataFrame, Any]:
+    """``stage`` the rows, and also return a SQL aggregate of them that is taken while they are written."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, F.expr(aggregate).alias("value")), label)
+    return staged, observation.get["value"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block, so that its steps share one read. What is lost is read again."""

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from haulometer.operators.components import connected_components
 from haulometer.operators.grouping import count_entities, pick_first_with_ties, with_totals
 from haulometer.operators.joins import keep_matching, lookup
-from haulometer.operators.percentiles import percentiles
+from haulometer.operators.percentiles import percentiles, read_percentiles
 from haulometer.operators.periods import Calendar, DateRange, Periods, add_months
+from haulometer.operators.ranges import number_rows
 from haulometer.operators.reshape import label_grid, to_long
 from haulometer.operators.sequences import fold_chains, with_next, with_previous
 from tests.support import assert_same_rows, only_row, rows_of
@@ -26,6 +27,8 @@ def test_percentiles_match_numpy(spark, monkeypatch, bin_values):
     groups = {
         "spread": [chance.lognormvariate(0, 4) * chance.choice([-1, 1]) for _ in range(500)],
         "one bin": [1e6 + chance.random() for _ in range(300)],
+        "crowds within crowds": [1e6 + chance.random() * 10.0**-power for power in (0, 3, 6) for _ in range(300)],
+        "near zero": [10.0 ** -chance.uniform(4, 300) for _ in range(600)],
         "mostly copies": [7.0] * 200 + [chance.random() * 20 for _ in range(100)],
         "single": [3.5],
         None: [0.0, 1.0, 2.0, 3.0],
@@ -43,6 +46,18 @@ def test_percentiles_of_money_round_exactly(spark):
     assert only_row(percentiles(money, ["id"], {"median": ("x", 0.5)}, digits=2))["median"] == 1.01
 
 
+def test_rounds_end_on_values_that_doubles_cannot_tell_apart(spark, monkeypatch):
+    monkeypatch.setattr("haulometer.operators.percentiles.BIN_VALUES", 5)
+    close = spark.range(1001).selectExpr("0 AS id", "0 AS series", f"{2**62} + id AS value", "1L AS weight")
+    repeated = spark.range(50).selectExpr("1 AS id", "0 AS series", "7L AS value", "2L AS weight")
+    medians = read_percentiles(close.union(repeated), ["id"], {"median": ("x", 0.5)}, count_as="n")
+    assert rows_of(medians) == [(0, 1001, float(2**62 + 500)), (1, 100, 7.0)]
+
+
+def test_percentiles_of_no_rows(spark):
+    assert percentiles(spark.range(0).selectExpr("id", "id AS x"), ["id"], {"p80": ("x", 0.8)}).isEmpty()
+
+
 def test_percentile_fraction_is_checked(spark):
     with pytest.raises(ValueError, match="fraction"):
         percentiles(spark.range(1).selectExpr("id", "id AS x"), ["id"], {"p80": ("x", 80)})
@@ -62,6 +77,21 @@ def timelines(spark):
     return rows, spark.createDataFrame(shuffled, "key int, time timestamp_ntz, id int, sticky boolean")
 
 
+@pytest.fixture(params=[1, 128], ids=["short ranges", "long ranges"])
+def any_ranges(request, monkeypatch):
+    monkeypatch.setattr("haulometer.operators.ranges.ROWS_PER_CANDIDATE", request.param)
+
+
+@pytest.mark.usefixtures("any_ranges")
+def test_rows_are_numbered_as_in_a_sorted_list(timelines):
+    rows, frame = timelines
+    expected = [(row[2], place) for _, own in groupby(rows, key=lambda row: row[0]) for place, row in enumerate(own)]
+    hot_null = frame.withColumn("key", F.nullifzero("key"))
+    assert rows_of(number_rows(hot_null, ["key"], ["time"], "place", ties=["id"]), "id", "place") == sorted(expected)
+    assert rows_of(number_rows(frame, [], ["id"], "place"), "id", "place") == [(n, n) for n in range(len(rows))]
+
+
+@pytest.mark.usefixtures("any_ranges")
 def test_neighbours_match_a_sorted_list(timelines):
     rows, frame = timelines
     following = {a[2]: b[2] for a, b in pairwise(rows) if a[0] == b[0]}
@@ -71,6 +101,7 @@ def test_neighbours_match_a_sorted_list(timelines):
     assert_same_rows(rows_of(both, "id", "previous.id", "next.id"), expected)
 
 
+@pytest.mark.usefixtures("any_ranges")
 @pytest.mark.parametrize("always", [False, True])
 def test_chains_match_a_sequential_fold(timelines, always):
     rows, frame = timelines

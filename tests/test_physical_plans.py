@@ -1,11 +1,12 @@
 """Properties of the physical plans that the jobs depend on at scale."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from haulometer.digest.reports import digest_allocation
@@ -16,11 +17,12 @@ from haulometer.heavy.reports import revenue_by_distance, time_to_accept
 from haulometer.operators import percentiles
 from haulometer.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from haulometer.operators.periods import Calendar, DateRange
-from haulometer.operators.sequences import with_previous
+from haulometer.operators.sequences import fold_chains, with_previous
 from haulometer.plans.freight_digest import freight_daily_history
 from haulometer.plans.monthly_review import monthly_review_publish
 from haulometer.plans.moving_digest import moving_daily_digest
 from haulometer.sessions.reports import listing_engagement, session_funnel
+from haulometer.sources.schemas import SCHEMAS
 from haulometer.sources.tables import Tables
 from tests.rows import shipment
 from tests.support import arrow_table, only_row, plan_of, session_settings
@@ -40,6 +42,31 @@ def largest_task_share(frame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every frame that is written as a table during the test."""
+    frames = []
+    for name in ("parquet", "saveAsTable"):
+
+        def write(writer, *arguments, original=getattr(DataFrameWriter, name), **options):
+            frames.append(writer._df)
+            original(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, name, write)
+    return frames
+
+
+def scanned_tables(frames: list[DataFrame]) -> Counter:
+    """How often the frames' plans scan each input table."""
+    names = Counter()
+    for frame in frames:
+        leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                names[leaf.relation().location().rootPaths().head().getName().removesuffix(".parquet")] += 1
+    return Counter({name: count for name, count in names.items() if name in SCHEMAS})
+
+
 def test_date_bounds_and_the_column_list_reach_the_scan(spark, sample_dir):
     plan = plan_of(daily_demand(spark, sample_dir, Calendar("day", DateRange.month(date(2026, 5, 1)))))
     assert "GreaterThanOrEqual(created_at,2026-04-30T18:30), LessThan(created_at,2026-05-31T18:30)" in plan
@@ -65,8 +92,9 @@ def test_a_table_partitioned_by_date_is_read_only_where_the_span_is(spark, tmp_p
         (time_to_accept, ["GreaterThan(fo_trip_accepted_time,0)"]),
     ],
 )
-def test_filters_pass_a_lookup_and_reach_the_scan(spark, sample_dir, report, predicates):
-    pushed = "".join(re.findall("PushedFilters: .*", plan_of(report(spark, sample_dir))))
+def test_filters_pass_a_lookup_and_reach_the_scan(spark, sample_dir, written, report, predicates):
+    plans = "".join(map(plan_of, [report(spark, sample_dir), *written]))
+    pushed = "".join(re.findall("PushedFilters: .*", plans))
     assert [predicate for predicate in predicates if predicate not in pushed] == []
 
 
@@ -74,19 +102,23 @@ def test_the_latest_row_is_picked_before_the_shuffle_too(spark, sample_dir):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(latest_links(Tables(spark, sample_dir).batch_links)))
 
 
-def test_percentiles_read_their_input_once(spark, sample_dir):
+def test_percentiles_read_their_input_once_and_ordinary_ones_need_no_join(spark, sample_dir, written):
     result = allocation_clock(spark, sample_dir)
-    result.collect()
-    final_plan = plan_of(result).split("== Initial Plan ==")[0]
-    assert final_plan.count("Scan parquet") == len(["freight_orders", "accounts"])
+    assert scanned_tables([result, *written]) == {"freight_orders": 1, "accounts": 1}
+    assert len(written) == 1 and "Join" not in plan_of(result)
 
 
-def test_values_that_crowd_one_percentile_bin_are_sorted_by_many_tasks(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("value", "rounds"),
+    [("double(id)", 1), ("1e9 + id / 1e3", 3), ("1e9 + if(id < 10, id * 1e3, if(id < 20, id, id / 1e6))", 3)],
+    ids=["spread", "crowded", "crowded twice more"],
+)
+def test_percentile_bins_are_cut_until_a_task_can_sort_them(spark, monkeypatch, written, value, rounds):
     monkeypatch.setattr(percentiles, "BIN_VALUES", 200)
-    counts = spark.range(20_000).selectExpr("0 AS cell", "0 AS series", "1e9 + id / 1e3 AS value", "1L AS weight")
-    with session_settings(spark, AS_IF_LARGE):
-        near = percentiles._values_near(counts, [percentiles._rank(0, 0.5)])
-        assert largest_task_share(near.where("through > 0")) < 0.2
+    counts = spark.range(20_000).selectExpr("0 AS cell", "0 AS series", f"{value} AS value", "1L AS weight")
+    near = percentiles._values_near(counts, [percentiles._rank(0, 0.5)])
+    assert 2 <= near.count() <= 2 * percentiles.BIN_VALUES
+    assert sum("start" in frame.columns for frame in written) == rounds
 
 
 @pytest.mark.parametrize("report", [session_funnel, listing_engagement])
@@ -118,14 +150,19 @@ def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, hot_value)
         assert largest_task_share(joined) < 0.1
 
 
-def test_a_timeline_is_split_even_after_a_join_on_its_key(spark):
+@pytest.mark.parametrize("gap", ["10 SECONDS", "10 MILLISECONDS", "0 SECONDS"])
+def test_a_timeline_is_split_however_short_and_even_after_a_join_on_its_key(spark, gap):
     rows = spark.range(60_000).selectExpr(
-        "id", "if(id % 3 = 0, 0, id) AS key", "TIMESTAMP_NTZ '2026-01-01' + id * INTERVAL 10 SECONDS AS time"
+        "id", "if(id % 3 = 0, 0, id) AS key", f"TIMESTAMP_NTZ '2026-01-01' + id * INTERVAL {gap} AS time"
     )
     with session_settings(spark, AS_IF_LARGE):
         filtered = rows.join(spark.range(-5, 0).toDF("key"), "key", "left_anti")
         paired = with_previous(filtered, ["key"], ["time", "id"], ["id"])
-        assert largest_task_share(paired.where("previous.id IS DISTINCT FROM -1")) < 0.1
+        right = paired.where("previous.id <=> if(key = 0 AND id > 0, id - 3, NULL)")
+        assert right.count() == 60_000 and largest_task_share(right) < 0.1
+        chains = fold_chains(filtered, ["key"], ["time", "id"], [], F.expr("head.id % 6 != 0"), length="1")
+        right = chains.where("length = if(key = 0, 2, 1)")
+        assert right.count() == 50_000 and largest_task_share(right) < 0.1
 
 
 @pytest.mark.parametrize(
@@ -136,17 +173,8 @@ def test_a_timeline_is_split_even_after_a_join_on_its_key(spark):
         (freight_daily_history, {"batch_links": 1}),
     ],
 )
-def test_the_steps_of_a_job_share_their_scans(spark, sample_dir, monkeypatch, job, scans):
-    scanned = []
-
-    def note_scans(frame) -> None:
-        leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
-        for leaf in map(leaves.apply, range(leaves.size())):
-            if leaf.nodeName() == "LogicalRelation":
-                scanned.append(leaf.relation().location().rootPaths().head().getName())
-
-    write, persist = DataFrameWriter.parquet, type(spark.range(0)).persist
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, *a, **k: note_scans(to._df) or write(to, *a, **k))
-    monkeypatch.setattr(type(spark.range(0)), "persist", lambda frame: note_scans(frame) or persist(frame))
+def test_the_steps_of_a_job_share_their_scans(spark, sample_dir, monkeypatch, written, job, scans):
+    persist = type(spark.range(0)).persist
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda frame: written.append(frame) or persist(frame))
     job(spark, sample_dir)
-    assert {table: scanned.count(f"{table}.parquet") for table in scans} == scans
+    assert {table: scanned_tables(written)[table] for table in scans} == scans
