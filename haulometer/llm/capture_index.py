@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.llm import storage
-from haulometer.llm.tasks import map_rows, task_count
+from haulometer.llm.tasks import map_rows
+from haulometer.session import task_count
 
 BLOCK_LINES = 3_000
 

@@ -1,4 +1,4 @@
-"""The corpus tables of a data folder: ``documents``, ``pages``, ``embeddings`` and ``benchmark``."""
+"""The corpus tables of a data folder: ``documents``, ``pages``, ``embeddings``, ``benchmark``, ``conversations``."""
 
 from pyspark.sql import DataFrame, SparkSession
 

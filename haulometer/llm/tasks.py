@@ -81,11 +81,6 @@ def batch_function(
     return F.arrow_udf(run, schema)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to ask for where rows are tiny but stand for much work, so Spark would merge them all."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _parts(batch: pa.RecordBatch) -> Batches:
     if batch.num_rows > 1 and batch.nbytes > BATCH_BYTES:
         # Aiming a little low leaves room for rows of uneven length.

@@ -57,8 +57,8 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _cache(self) -> "_WordCache":
-        return _WordCache()
+    def _cache(self) -> "WordCache":
+        return WordCache()
 
     @cached_property
     def _ends_word(self) -> np.ndarray:
@@ -106,7 +106,7 @@ class Encoder:
         return pa.array([np.array(encode([text])[0].ids, ID_TYPE).tobytes() for text in texts.to_pylist()], pa.binary())
 
 
-class _WordCache:
+class WordCache:
     """Words and their ids, by turns, in one flat buffer: a fraction of the size of a dict, and read in bulk.
 
     Each slot of the hash table points at the last word that fell in it. The first entry is the empty word.

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from haulometer.llm import storage
 from haulometer.llm.capture_index import BLOCK_LINES, escaped, look_up, url_key, write_index
 from haulometer.llm.keys import join_side
-from haulometer.llm.tasks import map_rows, task_count
+from haulometer.llm.tasks import map_rows
+from haulometer.session import task_count
 from haulometer.sources.workspace import stage
 
 # Below this, a revisit record would be no smaller than the payload it saves.

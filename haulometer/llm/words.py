@@ -13,6 +13,10 @@ WHITE_SPACE = r"[\s\pZ\x{85}]+"
 NOT_LETTERS = r"[^\pL\pM]+"
 NOT_LETTERS_OR_DIGITS = r"[^\pL\pM\pN]+"
 
+# A character, with its marks, of a script that puts no spaces between words. In UTF-8 each has three bytes or more.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*)"
+_THREE_BYTE_LEAD = 0xE0
+
 # Few enough for the working arrays to stay in the processor's cache.
 _WORDS_AT_ONCE = 4096
 
@@ -45,14 +49,18 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return mix(sums)
 
 
-def split_words(texts: pa.Array, separators: str) -> Words:
+def split_words(texts: pa.Array, separators: str, cut_unspaced: bool = False) -> Words:
     """Lower-case the texts and cut them at ``separators``. A null text has no words.
 
+    With ``cut_unspaced``, each character of a script such as Chinese or Thai is a word of its own.
     Texts are first cut at ASCII white space, so that the slower Unicode steps see each distinct chunk once.
     """
     chunks = pc.ascii_split_whitespace(texts.fill_null(""))
     distinct = chunks.flatten().dictionary_encode()
-    parts = pc.split_pattern_regex(pc.utf8_lower(distinct.dictionary), separators)
+    lowered = pc.utf8_lower(distinct.dictionary)
+    if cut_unspaced and from_binary(lowered, "u1")[0].max(initial=0) >= _THREE_BYTE_LEAD:
+        lowered = pc.replace_substring_regex(lowered, _UNSPACED, r" \1 ")
+    parts = pc.split_pattern_regex(lowered, separators)
     is_word = pc.not_equal(parts.flatten(), "")
     words = parts.flatten().filter(is_word).dictionary_encode()
 

@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 from haulometer.llm import keys
 from haulometer.llm.tokenizer import DEFAULT_VOCABULARY
+from haulometer.operators import ranges
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,12 @@ def plain_ids():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.fixture
+def short_ranges(monkeypatch):
+    """Cut even a few rows into many ranges, as a large table is."""
+    monkeypatch.setattr(ranges, "ROWS_PER_CANDIDATE", 2)
+
+
 @pytest.fixture
 def no_broadcasts(spark, monkeypatch):
     """Make every join shuffle, as on very large tables."""

@@ -17,6 +17,12 @@ def prose(seed: object, n_words: int, letters: str = "abcdefghijklmnoprstu") ->
     return " ".join("".join(chance.choices(letters, k=chance.randint(1, 7))) for _ in range(n_words))
 
 
+def speech(seed: object, n_words: int, syllables: str = "ka lo mi nu pe ra si to va wen") -> str:
+    """A text in an invented language, whose words are made of a few syllables."""
+    chance = random.Random(str(seed))
+    return " ".join("".join(chance.choices(syllables.split(), k=chance.randint(1, 3))) for _ in range(n_words))
+
+
 def edited(text: str, places: Iterable[int], mark: object = "x") -> str:
     """The text with the words at those places replaced."""
     words = text.split()
