@@ -10,7 +10,10 @@ from haulometer.llm import (
     language,
     license_scan,
     main_text,
+    merkle,
     packing,
+    prefix_trie,
+    quality,
     secret_scan,
     token_files,
     warc,
@@ -106,5 +109,36 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence that each document states or inherits. The documents need a ``path`` column."""
-    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    """The licence that each document states or inherits. Without a ``path`` column, each lies in its source."""
+    documents = read_table(spark, data_dir, "documents")
+    if "path" not in documents.columns:
+        documents = documents.withColumn("path", F.concat_ws("/", "source", "doc_id"))
+    return license_scan.scan_licenses(documents)
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' trie, known by its lowest member and depth. A token is a byte here."""
+    return prefix_trie.with_ends_digest(prefix_trie.build_trie(turns, conversations)).selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        *("saved_bytes AS saved_tokens", "ends_sha256"),
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct way in which conversations begin, how many do, and the text that sharing it would save."""
+    return shared_openings(read_table(spark, data_dir, "conversations"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf in the Merkle tree of the corpus, with its proof and the root."""
+    return merkle.build_manifest(read_table(spark, data_dir, "documents"))
+
+
+def manifest_audit(spark: SparkSession, data_dir: str, manifest_dir: str, root: str) -> DataFrame:
+    """Whether each document is as a saved ``document_manifest`` lists it, and leads to the trusted ``root``."""
+    return merkle.verify_documents(read_table(spark, data_dir, "documents"), spark.read.parquet(manifest_dir), root)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of words and repetition, how it tokenises, and whether the quality rules keep it."""
+    return quality.judge_quality(read_table(spark, data_dir, "documents"))
