@@ -5,4 +5,4 @@ Each subject package holds functions from DataFrames to DataFrames, and a ``repo
 them over a folder of Parquet tables. ``plans`` and ``streaming`` hold the jobs that write outputs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -12,19 +12,29 @@ BROADCAST_ROWS = 2_000_000
 # A table that Spark estimates at a fifth of its own default broadcast threshold is not worth counting.
 UNCOUNTED_BYTES = 2 << 20
 
+# The second join column of a ``lookup``.
+SPREAD = "_spread"
+
+# Ids that were given out together lie close together, so a block of this many bits stands for a great many of them.
+_BLOCK_BITS = 14
+
 _row_counts: dict[tuple[int, int], int] = {}
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """What Spark expects the table to take, before reading any of it."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a narrow table is safe to broadcast.
 
     Spark's estimate ignores how few rows a filter leaves, so a table that looks large is counted. The count is
     remembered for as long as the same plan reads the same number of bytes, since a job asks about few tables often.
     """
-    estimated_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimated_bytes <= UNCOUNTED_BYTES:
+    if (size := estimated_bytes(table)) <= UNCOUNTED_BYTES:
         return True
-    key = (table.semanticHash(), estimated_bytes)
+    key = (table.semanticHash(), size)
     if key not in _row_counts:
         _row_counts[key] = table.count()
     return _row_counts[key] <= BROADCAST_ROWS
@@ -45,16 +55,35 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", row_i
     And it puts a shuffle directly below the join on both sides, the only shape in which adaptive execution
     splits a hot key; a plain join would inherit the table's partitioning and leave that key on one task.
     Spark still broadcasts the table instead when it measures it to be small.
+
+    Two sides from ``stage_lookup`` bring that column with them, and are joined bucket by bucket.
     """
+    if SPREAD in table.columns:
+        return rows.join(table, [key, SPREAD], how)
     spread = F.expr(f"if({key} IS NULL, {f'hash({row_id})' if row_id else 1}, 0)")
     unspread = F.expr(f"if({key} IS NULL, -1, 0)")
-    joined = rows.withColumn("_spread", spread).join(table.withColumn("_spread", unspread), [key, "_spread"], how)
-    return joined.drop("_spread")
+    return rows.withColumn(SPREAD, spread).join(table.withColumn(SPREAD, unspread), [key, SPREAD], how).drop(SPREAD)
 
 
 def keep_matching(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``other``; the key may be hot on either side."""
-    return lookup(rows, other.select(key).distinct(), key, "left_semi")
+    return lookup(rows, other.select(key, *{SPREAD}.intersection(other.columns)).distinct(), key, "left_semi")
+
+
+def keep_among(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
+    """Like ``keep_matching``, for picking few rows out of a long history, which is not shuffled if that can be helped.
+
+    The keys are broadcast if they are few enough. Failing that, whole-number ids are first matched by their blocks.
+    """
+    keys = recent.select(key)
+    if is_small(keys):
+        return history.join(F.broadcast(keys), key, "left_semi")
+    if keys.dtypes == [(key, "bigint")]:
+        block = F.shiftright(key, _BLOCK_BITS)
+        blocks = keys.select(block.alias("_block")).distinct()
+        if is_small(blocks):
+            history = history.join(F.broadcast(blocks), block == F.col("_block"), "left_semi")
+    return keep_matching(history, keys, key)
 
 
 def align(sections: Sequence[DataFrame], keys: Sequence[str], how: str = "full") -> DataFrame:

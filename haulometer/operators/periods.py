@@ -1,7 +1,7 @@
 """Cutting rows by time: into calendar periods, or into named periods that may overlap."""
 
 from calendar import MONDAY, monthrange
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from typing import ClassVar
@@ -15,6 +15,9 @@ from haulometer.settings import LOCAL_OFFSET
 
 ONE_DAY = timedelta(days=1)
 
+# The folder columns of a table that was laid out: two dates between which all of a row's ``<time>_date`` lie.
+ACTIVE_SPAN = ("active_from", "active_to")
+
 
 def add_months(day: date, months: int) -> date:
     """The same day of another month, clipped to that month's length."""
@@ -50,6 +53,10 @@ class DateRange:
         """The ``days`` days up to and including ``last``."""
         return cls(last - timedelta(days=days - 1), last)
 
+    def includes(self, day: date) -> bool:
+        """Whether a date is in the range."""
+        return (self.first or day) <= day <= (self.last or day)
+
     def holds(self, time: str, utc: bool = False) -> str:
         """The SQL condition that a date or timestamp column is in the range, and not null.
 
@@ -67,23 +74,47 @@ class DateRange:
             tests.append(f"{time} < {midnight(self.last + ONE_DAY)}")
         return " AND ".join(tests)
 
-    def keep(self, rows: DataFrame, time: str, utc: bool = False) -> DataFrame:
-        """The rows whose ``time`` the range ``holds``.
+    def finds(self, rows: DataFrame, time: str, utc: bool = False) -> str:
+        """The condition of ``holds``, with whatever else lets a scan of these rows skip files.
 
-        Spark does not skip Parquet row groups by timestamps without a zone. A large table should therefore be
-        partitioned by the date of its main time, in a column ``<time>_date``; whole folders are then left unread.
+        Spark does not skip Parquet data by timestamps without a zone. It does by the date of one, in a column
+        ``<time>_date``, and by the folders of a table that ``table_layout`` wrote.
         """
-        tests = [self.holds(time, utc)]
-        if (self.first or self.last) and f"{time}_date" in rows.columns:
+        tests, columns = [self.holds(time, utc)], rows.columns if self.first or self.last else []
+        if columns.count(f"{time}_date") == 1:
             # A day's margin covers the distance between a UTC date and the local one.
-            dates = DateRange(self.first and self.first - ONE_DAY, self.last and self.last + ONE_DAY) if utc else self
-            tests.append(dates.holds(f"{time}_date"))
-        return rows.where(" AND ".join(tests))
+            margin = ONE_DAY if utc else timedelta()
+            has_folders = all(columns.count(end) == 1 for end in ACTIVE_SPAN)
+            for start, end in [(f"{time}_date",) * 2, *[ACTIVE_SPAN] * has_folders]:
+                tests += [f"{end} >= DATE '{self.first - margin}'"] if self.first else []
+                tests += [f"{start} <= DATE '{self.last + margin}'"] if self.last else []
+        return f"({' AND '.join(tests)})"
+
+    def keep(self, rows: DataFrame, time: str, utc: bool = False) -> DataFrame:
+        """The rows whose ``time`` is in the range."""
+        return rows.where(self.finds(rows, time, utc))
 
 
 ALL_TIME = DateRange()
 
 
+def is_among(days: Collection[date], time: str, utc: bool = False) -> str:
+    """The SQL condition that a date or timestamp column falls on one of some local days."""
+    if not days:
+        return "false"
+    if (max(days) - min(days)).days < len(days):
+        return f"({DateRange(min(days), max(days)).holds(time, utc)})"
+    shift = LOCAL_OFFSET if utc else timedelta()
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return f"(date(to_timestamp_ntz({time}) + INTERVAL {shift.total_seconds():.0f} SECONDS) IN ({listed}))"
+
+
+def on_days(rows: DataFrame, days: Collection[date], *times: str, utc: bool = False) -> DataFrame:
+    """The rows of which any of the ``times`` falls on one of some local days."""
+    around = DateRange(min(days, default=None), max(days, default=None))
+    return rows.where(" OR ".join(f"{around.finds(rows, time, utc)} AND {is_among(days, time, utc)}" for time in times))
+
+
 @dataclass(frozen=True)
 class Calendar:
     """A cut into local days, weeks or months within ``span``.

@@ -32,6 +32,7 @@ def label_grid(spark: SparkSession, **labels: Iterable) -> DataFrame:
     return grid.select(*labels)
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table of no rows, which the optimizer knows to be empty."""
-    return spark.range(1).limit(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*")
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).limit(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*")

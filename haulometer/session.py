@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,6 +42,17 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def once(step: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that runs when its result is first asked for. Concurrent callers wait, and share that result."""
+    lock, remembered = Lock(), cache(step)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def run_together(
     spark: SparkSession, steps: Mapping[str, Callable[[], Result]], at_once: int = 8
 ) -> dict[str, Result]:

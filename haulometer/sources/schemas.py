@@ -5,6 +5,10 @@ Timestamps carry no zone. Those of house moves, wallets and heavy-vehicle orders
 Freight money is in hundredths and weights are in grams; other money is in major units.
 """
 
+from collections.abc import Collection
+
+from pyspark.sql.types import StructType
+
 SCHEMAS = {
     "accounts": """
         customer_id BIGINT, frequency INT, is_internal BOOLEAN,
@@ -110,3 +114,21 @@ SCHEMAS = {
         quotations ARRAY<STRUCT<uuid: STRING, google_distance_in_kms: DOUBLE>>
     """,
 }
+
+# The fact tables, and the times by which reports cut each, the main one first. Those that are not columns are derived.
+REPORTED_TIMES = {
+    "move_leads": ("opp_created_ts",),
+    "move_orders": ("created_ts", "updated_ts", "shifting_ts", "shifting_started_ts", "completed_ts", "last_attempt_at"),
+    "supervisor_actions": ("event_ts",),
+    "support_tickets": ("created_at",),
+    "freight_orders": ("created_at", "updated_at"),
+    "batch_links": ("created_at",),
+    "app_events": ("event_timestamp",),
+    "heavy_demand": ("order_time",),
+}
+DERIVED_TIMES = {"last_attempt_at": "array_max(attempts.completed_at)"}
+
+
+def declared_columns(table: str, without: Collection[str] = ()) -> list[str]:
+    """The names of a table's declared columns, ``without`` some."""
+    return [name for name in StructType.fromDDL(SCHEMAS[table]).names if name not in without]

@@ -5,9 +5,10 @@ Each run writes plain Parquet tables into a new folder, ``release-<number>-<atte
 so a failed run leaves the earlier outputs intact, on object stores too.
 """
 
+import json
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 
 PUBLISHED_MARK = "_PUBLISHED"
 
+_ANY_AGE = "365000d"
+
 
 class ConcurrentReleaseError(RuntimeError):
     """Two runs wrote to one store at once; the one that raises this published nothing and can be run again."""
@@ -35,6 +38,15 @@ class Release:
     number: int
     folder: str
 
+    @property
+    def name(self) -> str:
+        """The name of the release's folder."""
+        return self.folder.rpartition("/")[2]
+
+    def sibling(self, name: str) -> "Release":
+        """Another release of the same store."""
+        return _release(self.spark, self.folder.rpartition("/")[0], name)
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back, so that later steps do not compute it again."""
         rows.write.parquet(f"{self.folder}/{name}", partitionBy=list(partition_by) or None)
@@ -56,6 +68,25 @@ class Release:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.folder}/{name}")
 
+    def write_note(self, name: str, content: Mapping) -> None:
+        """Store a few facts about the release as JSON, which takes no Spark job. Dates become ISO text."""
+        files, path = _locate(self.spark, f"{self.folder}/{name}.json")
+        with closing(files.create(path, False)) as stream:
+            stream.write(json.dumps(content, default=str).encode())
+
+    def read_note(self, name: str) -> dict:
+        """What ``write_note`` stored, or nothing."""
+        files, path = _locate(self.spark, f"{self.folder}/{name}.json")
+        if not files.exists(path):
+            return {}
+        with closing(files.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def names_in(self, folder: str) -> list[str]:
+        """The data files and folders directly in a folder of the release."""
+        files, path = _locate(self.spark, f"{self.folder}/{folder}/[^._]*")
+        return [found.getPath().getName() for found in files.globStatus(path) or ()]
+
 
 class Store:
     """A job's output folder, on any file system that Spark can write."""
@@ -90,7 +121,11 @@ class Store:
     def releases(self) -> list[Release]:
         """The published releases, oldest first."""
         names = sorted(mark.getPath().getParent().getName() for mark in self._marks())
-        return [Release(self.spark, int(name.split("-")[1]), f"{self.folder}/{name}") for name in names]
+        return [_release(self.spark, self.folder, name) for name in names]
+
+    def latest(self) -> Release | None:
+        """The last published release, if there is one."""
+        return next(reversed(self.releases()), None)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame | None:
         """A table of the latest published release, or None when there is no release or it has no such table."""
@@ -113,6 +148,10 @@ class Store:
         """All rows that were appended to a log."""
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def stream_log(self, name: str, schema: str) -> DataFrame:
+        """A log as a stream; it need not have begun yet."""
+        return stream_files(self.spark, self.folder, name, schema)
+
     def _marks(self) -> Sequence:
         return self._files.globStatus(self._path(f"{self.folder}/release-*/{PUBLISHED_MARK}")) or ()
 
@@ -126,3 +165,31 @@ class Store:
             self._files.delete(mark, False)
             return False
         return True
+
+
+def stream_files(
+    spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet file ``name`` in a folder, or the files that arrive in the folder of that name, as a stream."""
+    # By default Spark skips a file that is a week older than the newest one, as a restored or copied file can be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A file source refuses a plain file but accepts a pattern, and this one matches a file or a folder.
+    return reader.parquet(f"{folder}/{{{name}}}")
+
+
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its file system and its whole path."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toString()
+
+
+def _release(spark: SparkSession, store_folder: str, name: str) -> Release:
+    return Release(spark, int(name.split("-")[1]), f"{store_folder}/{name}")
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system of a location, and its path there."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

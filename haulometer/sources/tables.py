@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from haulometer.operators.joins import broadcast_if_small
-from haulometer.sources.schemas import SCHEMAS
+from haulometer.sources.schemas import REPORTED_TIMES, SCHEMAS
+from haulometer.sources.store import stream_files
 
 # Reading a Parquet footer is a Spark job of its own, so a table is checked on its first use only.
 # Jobs that publish something call ``Tables.verify`` to check again.
-_verified_paths: set[str] = set()
-
-_ANY_AGE = "365000d"
+# The check also finds which ``<time>_date`` columns a table has.
+_date_columns: dict[str, list[str]] = {}
 
 
 class MissingColumnError(ValueError):
@@ -55,7 +55,10 @@ class Tables:
 
     def replacing(self, **given: DataFrame) -> "Tables":
         """These tables, with some of them given anew."""
-        return Tables(self.spark, self.folder, **self._given | given)
+        tables = Tables(self.spark, self.folder, **self._given | given)
+        # A table that was read keeps its list of files, so that all steps of a job see the same rows.
+        vars(tables).update({name: table for name, table in vars(self).items() if name in SCHEMAS.keys() - given.keys()})
+        return tables
 
     def verify(self, *names: str) -> None:
         """Stop if a table lacks a declared column or nested field, which Parquet would silently read as null."""
@@ -64,7 +67,8 @@ class Tables:
             if missing := _field_paths(StructType.fromDDL(SCHEMAS[name])) - _field_paths(stored.schema):
                 raise MissingColumnError(f"{name} lacks {', '.join(sorted(missing))}")
             if name not in self._given:
-                _verified_paths.add(self._path(name))
+                dates = (f"{time}_date" for time in REPORTED_TIMES.get(name, ()))
+                _date_columns[self._path(name)] = [column for column in dates if (column, "date") in stored.dtypes]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, in order of arrival. Its folder must exist, but may still be empty."""
@@ -73,20 +77,16 @@ class Tables:
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-        # By default Spark skips a file that is a week older than the newest one, as a restored or copied file can be.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file source refuses a plain file but accepts a pattern, and this one matches a file or a folder.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return stream_files(self.spark, self.folder, f"{name}.parquet", SCHEMAS[name], files_per_batch)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str) -> DataFrame:
-        if self._path(name) not in _verified_paths:
+        if self._path(name) not in _date_columns:
             self.verify(name)
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        schema = ", ".join([SCHEMAS[name], *(f"{column} DATE" for column in _date_columns[self._path(name)])])
+        table = self.spark.read.schema(schema).parquet(self._path(name))
         # Routes are only ever looked up, and shuffling orders by so few keys would leave most tasks idle.
         return broadcast_if_small(table) if name == "routes" else table
 

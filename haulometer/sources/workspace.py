@@ -1,8 +1,6 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -42,15 +40,6 @@ def stage_measured(rows: DataFrame, label: str, aggregate: str) -> tuple[DataFra
     return staged, observation.get["value"]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during a block, so that its steps share one read. What is lost is read again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="haulometer-")

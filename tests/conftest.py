@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from haulometer.operators import joins
 from haulometer.session import build_session
@@ -72,6 +73,20 @@ def nothing_is_small(monkeypatch) -> None:
     monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every frame that is written as a table during the test."""
+    frames = []
+    for name in ("parquet", "saveAsTable"):
+
+        def write(writer, *arguments, original=getattr(DataFrameWriter, name), **options):
+            frames.append(writer._df)
+            original(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, name, write)
+    return frames
+
+
 @pytest.fixture
 def make_tables(spark, tmp_path_factory):
     """Write the given rows as a data folder, in which all other tables are empty."""
