@@ -21,6 +21,18 @@ ON_TIME = "minutes_late < 30 AND nearest_km < 2"
 DELAYED = "started_at IS NOT NULL AND (minutes_late < 30 AND farthest_km < 2) IS NOT TRUE"
 LONG_DELAY = "minutes_late >= 60"
 
+# All that ``on_time_arrival`` reads of a move.
+ARRIVAL_COLUMNS = (
+    *("order_id", "shifting_type", "order_status", "package_name"),
+    *("shifting_ts", "completed_ts", "locations"),
+)
+
+
+def latest_starts(actions: DataFrame) -> DataFrame:
+    """Each move's latest start tap, and the others of the same instant if they are in other places."""
+    taps = actions.where(START_TAP).select("order_id", "action", "event_ts", "location")
+    return pick_first_with_ties(taps, ["order_id"], [F.desc("event_ts")])
+
 
 def pickup_point() -> Column:
     """The current version of an order's pickup address."""
@@ -33,12 +45,10 @@ def with_start(moves: DataFrame, actions: DataFrame, keep: Sequence[str]) -> Dat
     Adds ``started_at``, ``minutes_late``, and the distance from the pickup of the ``nearest_km`` and
     ``farthest_km`` of the taps tied on that time. An unknown distance is infinite, so it fails any test.
     """
-    taps = actions.where(START_TAP).select("order_id", "event_ts", "location")
-    starts = pick_first_with_ties(taps, ["order_id"], [F.desc("event_ts")])
     km = F.coalesce(distance_km("pickup", "location"), F.lit(float("inf")))
     return (
         moves.select("order_id", "shifting_ts", *keep, pickup_point().alias("pickup"))
-        .join(starts, "order_id", "left")
+        .join(latest_starts(actions), "order_id", "left")
         .withColumn("km", km)
         .groupBy("order_id", "shifting_ts", *keep)
         .agg(*named(started_at="max(event_ts)", nearest_km="min(km)", farthest_km="max(km)"))

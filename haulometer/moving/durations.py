@@ -10,6 +10,7 @@ from haulometer.operators.grouping import with_totals
 from haulometer.operators.percentiles import histogram, read_whole_number_percentiles
 from haulometer.operators.periods import MONTHLY, Cut
 
+STAGES = ("accept", "prepare", "travel", "pickup", "deliver", "trip")
 TIMED_MOVE = all_of(FINISHED_MOVE, "shifting_started_ts IS NOT NULL", "completed_ts IS NOT NULL")
 
 

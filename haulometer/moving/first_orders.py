@@ -19,7 +19,7 @@ from haulometer.moving.funnel import CHANNEL_TESTS, FUNNEL_COUNTS, funnel_events
 from haulometer.moving.rules import COMPLETED, FLAGGED_NOT_NANO, INTRA_CITY
 from haulometer.moving.tickets import RAISED_BY_CREW, count_by_stage, rates_by_stage
 from haulometer.operators.grouping import fan_out, pick_first
-from haulometer.operators.joins import keep_matching, lookup
+from haulometer.operators.joins import keep_matching
 from haulometer.operators.periods import MONTHLY, Cut
 
 # The columns that the sections read, which are all that needs staging.
@@ -58,10 +58,20 @@ def first_live_orders(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     return pick_first(live, ["sr_id"], ["created_ts", "order_id"]).select(*ORDER_COLUMNS)
 
 
-def first_order_funnel(leads: DataFrame, first_orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
-    """Conversion from ``reviewed_leads`` to first orders. A row is in every channel whose test it meets."""
-    origins = pick_first(leads.where("sr_id IS NOT NULL"), ["sr_id"], [F.desc("opp_id")])
-    orders = lookup(first_orders, origins.select("sr_id", "source", "source_details"), "sr_id")
+def lead_origins(leads: DataFrame) -> DataFrame:
+    """Where the highest-numbered lead of each request came from."""
+    latest = pick_first(leads.where("sr_id IS NOT NULL"), ["sr_id"], [F.desc("opp_id")])
+    return latest.select("sr_id", "source", "source_details")
+
+
+def first_order_funnel(
+    leads: DataFrame, first_orders: DataFrame, cut: Cut = MONTHLY, origins: DataFrame | None = None
+) -> DataFrame:
+    """Conversion from ``reviewed_leads`` to first orders. A row is in every channel whose test it meets.
+
+    ``origins`` are the ``lead_origins``, if they have been staged. Both sides of that join have one row per request.
+    """
+    orders = first_orders.join(lead_origins(leads) if origins is None else origins, "sr_id", "left")
     events = cut.label(funnel_events(leads, orders, "source", "source_details"), "created_ts")
     counts = (
         fan_out(events, "channel", {**CHANNEL_TESTS, "all": "true"})

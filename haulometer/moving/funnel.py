@@ -43,16 +43,25 @@ def booked_orders(orders: DataFrame, accounts: DataFrame, span: DateRange = ALL_
     return of_known_customers(booked, accounts)
 
 
+def funnel_orders(orders: DataFrame, accounts: DataFrame, span: DateRange = ALL_TIME) -> DataFrame:
+    """The ``booked_orders`` that are not known to be Nano ones."""
+    return booked_orders(orders, accounts, span).where(_NOT_KNOWN_NANO)
+
+
 def with_channel(leads: DataFrame) -> DataFrame:
     """Add each lead's ``channel``."""
     return leads.withColumn("channel", first_match(CHANNEL_TESTS, DEFAULT_CHANNEL))
 
 
-def with_lead_channel(orders: DataFrame, leads: DataFrame, latest_by: Sequence[str]) -> DataFrame:
-    """Give each order the ``channel`` of its request's last lead, judged by the ``latest_by`` columns."""
+def lead_channels(leads: DataFrame, latest_by: Sequence[str], *keep: str) -> DataFrame:
+    """The ``channel`` and ``keep`` expressions of each request's last lead, judged by the ``latest_by`` columns."""
     requests = with_channel(leads.where("sr_id IS NOT NULL"))
-    latest = pick_first(requests, ["sr_id"], [F.desc(name) for name in latest_by]).select("sr_id", "channel")
-    return lookup(orders, latest, "sr_id", row_id="order_id").fillna({"channel": DEFAULT_CHANNEL})
+    return pick_first(requests, ["sr_id"], [F.desc(name) for name in latest_by]).selectExpr("sr_id", "channel", *keep)
+
+
+def with_lead_channel(orders: DataFrame, channels: DataFrame) -> DataFrame:
+    """Give each order the ``channel`` of its request, from ``lead_channels``."""
+    return lookup(orders, channels, "sr_id", row_id="order_id").fillna({"channel": DEFAULT_CHANNEL})
 
 
 def funnel_events(leads: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
@@ -63,16 +72,23 @@ def funnel_events(leads: DataFrame, orders: DataFrame, *columns: str) -> DataFra
 
 
 def channel_funnel(
-    leads: DataFrame, orders: DataFrame, accounts: DataFrame, cut: Cut = MONTHLY, city: str | None = None
+    leads: DataFrame,
+    orders: DataFrame,
+    accounts: DataFrame,
+    cut: Cut = MONTHLY,
+    city: str | None = None,
+    booked: DataFrame | None = None,
 ) -> DataFrame:
     """Leads, non-Nano orders, conversion and mix for every channel of every period with any activity.
 
     Besides the four channels there are ``website`` (desktop and mobile) and ``all``. An order's channel is that
-    of the highest-numbered lead on its request, counted or not.
+    of the highest-numbered lead on its request, counted or not. A caller that has the ``funnel_orders`` with their
+    channels already passes them as ``booked``.
     """
-    enquired = counted_leads(in_city(leads, city), cut.span)
-    booked = booked_orders(in_city(orders, city), accounts, cut.span).where(_NOT_KNOWN_NANO)
-    events = funnel_events(with_channel(enquired), with_lead_channel(booked, leads, ["opp_id"]), "channel")
+    if booked is None:
+        booked = funnel_orders(in_city(orders, city), accounts, cut.span)
+        booked = with_lead_channel(booked, lead_channels(leads, ["opp_id"]))
+    events = funnel_events(with_channel(counted_leads(in_city(leads, city), cut.span)), booked, "channel")
     groups = {name: f"channel = '{name}'" for name in CHANNEL_TESTS}
     groups |= {"website": "channel IN ('desktop', 'mobile')", "all": "true"}
     wide = (
@@ -109,8 +125,7 @@ def funnel_trends(leads: DataFrame, orders: DataFrame, accounts: DataFrame, span
 
     A week that spans two months appears under each, with that month's days only and the same Monday.
     """
-    booked = booked_orders(orders, accounts, span).where(_NOT_KNOWN_NANO)
-    events = funnel_events(counted_leads(leads, span), booked, "pickup_city_name AS city")
+    events = funnel_events(counted_leads(leads, span), funnel_orders(orders, accounts, span), "pickup_city_name AS city")
     daily = DAILY.label(events, "created_ts").groupBy("day", "city").agg(*named(**FUNNEL_COUNTS))
     grains = {"day": {"period_start": "day"}, "week": {"period_start": week_of("day")}}
     return (

@@ -8,7 +8,7 @@ from haulometer.functions.lists import entries
 from haulometer.functions.measures import percent, ratio
 from haulometer.moving.rules import INTRA_CITY, MOVE_REFERENCE, NANO_SUBSTRING
 from haulometer.operators.grouping import count_entities
-from haulometer.operators.joins import keep_matching
+from haulometer.operators.joins import lookup
 from haulometer.operators.periods import MONTHLY, Cut
 from haulometer.operators.reshape import to_rows
 
@@ -40,14 +40,24 @@ VENDOR_ISSUES = {
 _SUPPORTED_MOVE = all_of(INTRA_CITY, MOVE_REFERENCE, f"NOT {NANO_SUBSTRING}")
 
 
-def tickets_per_order(orders: DataFrame, tickets: DataFrame, cut: Cut = MONTHLY, digits: int = 4) -> DataFrame:
+def move_references(orders: DataFrame) -> DataFrame:
+    """Each ``crn`` of an intra-city move, and whether one of its moves ``is_supported``: a full one, well referenced."""
+    moves = orders.where(all_of(INTRA_CITY, MOVE_REFERENCE))
+    return moves.groupBy("crn").agg(*named(is_supported=f"bool_or({_SUPPORTED_MOVE})"))
+
+
+def tickets_per_order(
+    orders: DataFrame, tickets: DataFrame, cut: Cut = MONTHLY, digits: int = 4, references: DataFrame | None = None
+) -> DataFrame:
     """Tickets raised in a period per move whose active allocation completed in it, by stage and raiser.
 
     A ticket that names no move type takes it from its order. A period without any ticket gives null.
+    If ``orders`` holds only the cut's own moves, pass the ``move_references`` of all as ``references``.
     """
+    references = move_references(orders) if references is None else references
     raised = tickets.where(all_of(MOVE_REFERENCE, ASKED_FOR_SUPPORT, "hs_package NOT ILIKE '%nano%'"))
     raised = cut.label(raised, "created_at", utc=True)
-    untyped = keep_matching(raised.where("shifting_type IS NULL"), orders.where(INTRA_CITY), "crn")
+    untyped = lookup(raised.where("shifting_type IS NULL"), references, "crn", "left_semi")
     counts = count_by_stage(raised.where(INTRA_CITY).unionByName(untyped), cut.key, "raised_by ILIKE 'vendor%'")
     return rates_by_stage(_completed_moves(orders, cut).join(counts, cut.key, "left"), cut.key, digits)
 
@@ -82,14 +92,18 @@ def rates_by_stage(counts: DataFrame, key: str, digits: int) -> DataFrame:
     )
 
 
-def vendor_ticket_issues(orders: DataFrame, tickets: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+def vendor_ticket_issues(
+    orders: DataFrame, tickets: DataFrame, cut: Cut = MONTHLY, references: DataFrame | None = None
+) -> DataFrame:
     """Vendor-raised tickets per move, and each followed issue as a percent of all tickets with an issue.
 
     A ticket exported under two issues counts for both in ``vendor_tpo``. An issue without tickets is null.
+    For ``references``, see ``tickets_per_order``.
     """
+    references = move_references(orders) if references is None else references
     raised = cut.label(tickets.where(all_of(NUMBERED, ASKED_FOR_SUPPORT, "issue IS NOT NULL")), "created_at", utc=True)
     issues = (
-        keep_matching(raised, orders.where(_SUPPORTED_MOVE), "crn")
+        lookup(raised, references.where("is_supported"), "crn", "left_semi")
         .groupBy(cut.key, "ticket_number", "issue")
         .agg(*named(by_vendor=f"max(if({RAISED_BY_CREW}, 1, NULL))"))
     )

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from haulometer.moving.catalog import SECTIONS
 from haulometer.operators.joins import stack
 from haulometer.operators.periods import Calendar, DateRange
+from haulometer.plans.review_inputs import stage_review_inputs
 from haulometer.sources.store import Store
 from haulometer.sources.tables import Tables
-from haulometer.sources.workspace import cached
 
 METRIC_TABLE = "monthly_metrics"
 HEADLINE_METRICS = ("leads_overall_intra_city", "allocation_pct", "completion_score_pct", "p80_trip_duration", "aov")
@@ -24,19 +24,19 @@ _SECTION_OPTIONS = {"tickets": {"digits": 2}}
 def publish_monthly_review(tables: Tables, store: Store, first_month: date | None = None) -> DataFrame:
     """Compute all sections from ``first_month`` on and publish them as (month, metric, value), nulls included.
 
-    The moves are read once for all sections. The new table takes the place of the earlier one as a whole, and
+    The sections share narrow staged tables. The new table takes the place of the earlier one as a whole, and
     only if every section succeeds.
     """
     tables.verify(*{name for section in SECTIONS.values() for name in section.inputs})
     cut = Calendar("month", DateRange.months(first_month, None))
-    with store.release() as release, cached(tables.move_orders) as moves:
-        tables = tables.replacing(move_orders=moves)
-        sections = release.write_all(
-            {
-                f"sections/{name}": partial(section.values, tables, cut, **_SECTION_OPTIONS.get(name, {}))
-                for name, section in SECTIONS.items()
-            }
-        )
+    inputs = stage_review_inputs(tables, cut.span)
+
+    def values(name: str) -> DataFrame:
+        staged, prepared = inputs.of_section(name)
+        return SECTIONS[name].values(staged, cut, **prepared, **_SECTION_OPTIONS.get(name, {}))
+
+    with store.release() as release:
+        sections = release.write_all({f"sections/{name}": partial(values, name) for name in SECTIONS})
         return release.write(METRIC_TABLE, stack(list(sections.values())))
 
 

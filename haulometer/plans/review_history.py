@@ -16,6 +16,7 @@ from haulometer.operators.joins import stack
 from haulometer.operators.periods import Calendar, DateRange, add_months
 from haulometer.operators.reshape import label_grid
 from haulometer.quality.drift import metric_drift, recent_months
+from haulometer.sources.buckets import stage_together
 from haulometer.sources.store import Release, Store
 from haulometer.sources.tables import Tables
 
@@ -100,18 +101,13 @@ def _review(tables: Tables, staging: Release, open_month: date) -> DataFrame:
     """One row for each of the two months, with all sections side by side, from freshly staged leads and orders."""
     months = [add_months(open_month, -1), open_month]
     cut = Calendar("month", DateRange.months(*months))
-    staged = staging.write_all(
-        {
-            "leads": lambda: first_orders.reviewed_leads(cut.span.keep(tables.move_leads, "opp_created_ts")),
-            "orders": lambda: first_orders.first_live_orders(
-                cut.span.keep(tables.move_orders, "created_ts"), tables.accounts
-            ),
-        }
-    )
-    leads, orders = staged["leads"], staged["orders"]
+    leads = staging.write("leads", first_orders.reviewed_leads(cut.span.keep(tables.move_leads, "opp_created_ts")))
+    orders = first_orders.first_live_orders(cut.span.keep(tables.move_orders, "created_ts"), tables.accounts)
+    orders, origins = stage_together(orders, first_orders.lead_origins(leads), "sr_id", f"{staging.folder}/orders")
 
     def funnel() -> DataFrame:
-        channels = first_orders.first_order_funnel(leads, orders, cut).withColumnRenamed("conversion_pct", "conversion")
+        channels = first_orders.first_order_funnel(leads, orders, cut, origins)
+        channels = channels.withColumnRenamed("conversion_pct", "conversion")
         return _spread(channels, "channel", ["all", *CHANNEL_TESTS]).drop("order_share_pct")
 
     def tickets() -> DataFrame:
