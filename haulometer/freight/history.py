@@ -10,19 +10,20 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 from operator import attrgetter
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.freight import demand, trips
+from haulometer.freight.riders import refresh_riders
 from haulometer.freight.rules import customer_orders
 from haulometer.operators.joins import stack
 from haulometer.operators.periods import Calendar, DateRange
 from haulometer.operators.reshape import empty_table, label_grid, to_long
+from haulometer.session import once
+from haulometer.sources.checksums import Checksums
 from haulometer.sources.store import Release, Store
 from haulometer.sources.tables import Tables
-from haulometer.sources.workspace import stage
 
 HISTORY_TABLE = "history"
 HISTORY_SCHEMA = """
@@ -31,23 +32,21 @@ HISTORY_SCHEMA = """
     linked_trips BIGINT, return_trips BIGINT, unique_demand BIGINT, fulfilled BIGINT
 """
 COVERAGE_TABLE = "coverage"
+RIDERS_STORE = "riders"
 RESTATED = timedelta(days=6)
 
 
 class FeedInputs:
-    """What the feeds are computed from. The riders are written on first use, so that links are ranked once."""
+    """What the feeds are computed from. The riders in ``store`` are brought up to date on first use."""
 
-    def __init__(self, tables: Tables) -> None:
+    def __init__(self, tables: Tables, store: Store | None = None, checksums: Checksums | None = None) -> None:
         self.tables = tables
         self.orders = customer_orders(tables)
-        self._riders, self._lock = None, Lock()
+        self._riders = once(partial(refresh_riders, tables, store or Store(tables.spark), checksums))
 
     @property
     def riders(self) -> DataFrame:
-        with self._lock:
-            if self._riders is None:
-                self._riders = stage(trips.trip_riders(self.orders, self.tables.batch_links), "riders")
-            return self._riders
+        return self._riders()
 
 
 @dataclass(frozen=True)
@@ -134,14 +133,19 @@ def days_to_restate(history: DataFrame, coverage: Mapping[str, date], report_day
 
 
 def refresh_history(
-    tables: Tables, store: Store, report_day: date, feeds: Sequence[str] = tuple(FEEDS)
+    tables: Tables,
+    store: Store,
+    report_day: date,
+    feeds: Sequence[str] = tuple(FEEDS),
+    checksums: Checksums | None = None,
 ) -> dict[str, DataFrame]:
     """Restate recent days of the named feeds, backfill what they never covered, and publish the merged history.
 
     A recent day can depend on any older order: one settled late, or its truck's previous trip. None is left out
     for its age. Returns the written tables: ``history``, and each feed's report for the days it recomputed.
+    ``checksums`` are those of the riders, if they have just been taken.
     """
-    inputs = FeedInputs(tables)
+    inputs = FeedInputs(tables, store.part(RIDERS_STORE), checksums)
     with store.release() as release:
         history, coverage = read_history(store), read_coverage(store)
         days = days_to_restate(history, coverage, report_day)

@@ -1,5 +1,7 @@
 """Truck trips, called batches: how full they are, how many orders share them, and whether trucks come home."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,34 +20,41 @@ from haulometer.functions.expressions import named
 from haulometer.functions.lists import largest
 from haulometer.functions.measures import GRAMS_PER_KG, percent, ratio, share
 from haulometer.functions.times import local_day
-from haulometer.operators.joins import broadcast_if_small, lookup
-from haulometer.operators.periods import DAILY, MONTHLY, Cut, DateRange
+from haulometer.operators.joins import keep_among, lookup, stack
+from haulometer.operators.periods import DAILY, MONTHLY, ONE_DAY, Cut, DateRange
 from haulometer.operators.sequences import with_previous
 from haulometer.sources.workspace import stage
 
 NO_ROUTE = -1
 
+# Most trucks have run within this time before a report's first day. The others are looked up in all history.
+_USUAL_GAP = timedelta(days=7)
 
-def trip_riders(orders: DataFrame, links: DataFrame, *keep: str) -> DataFrame:
-    """The completed orders that are on a trip, each with its latest link and its ``keep`` columns.
+
+def completed_loads(orders: DataFrame, *keep: str) -> DataFrame:
+    """The completed orders with what trips need of them, and their ``keep`` columns.
 
     An order weighs (``kg``) what operations measured, else what the customer declared, in whole kg. ``plates`` are
-    its trucks, and ``capacity`` is the largest among the finished jobs of its link.
+    its trucks.
     """
     weight = F.round(F.coalesce(measured_grams(), declared_grams(), F.lit(0)) / GRAMS_PER_KG).cast("bigint")
-    loads = orders.where(COMPLETED).select(
+    return orders.where(COMPLETED).select(
         "order_id", "route_id", "created_at", "pickup_slot_start", *keep, *named(kg=weight, plates=active_plates())
     )
+
+
+def trip_riders(orders: DataFrame, links: DataFrame, *keep: str) -> DataFrame:
+    """The ``completed_loads`` that are on a trip, each with its latest link.
+
+    ``capacity`` is the largest among the finished jobs of that link.
+    """
     trucks = latest_links(links).withColumn("capacity", largest("jobs", "weight_capacity", "it.job_status = 6"))
-    return loads.join(trucks.drop("jobs"), "order_id")
+    return completed_loads(orders, *keep).join(trucks.drop("jobs"), "order_id")
 
 
 def riders_of_trips_in(riders: DataFrame, days: DateRange, time: str) -> DataFrame:
     """All riders, however old, of the trips that have one whose ``time`` is in those days."""
-    if days.first is None:
-        return riders
-    touched = days.keep(riders, time, utc=True).select("batch_id").distinct()
-    return riders.join(broadcast_if_small(touched), "batch_id", "left_semi")
+    return keep_among(riders, days.keep(riders, time, utc=True), "batch_id") if days.first else riders
 
 
 def truck_utilisation(riders: DataFrame, cut: Cut = DAILY) -> DataFrame:
@@ -175,12 +184,11 @@ def return_trip_share(riders: DataFrame, routes: DataFrame, partners: DataFrame,
     after the truck's previous trip began. Trucks are followed over all history, whatever the cut. A trip counts
     in each period in which an order was linked to it.
     """
-    stints = stage(_truck_stints(_truck_loads(riders, cut.span), routes, partners), "truck-stints")
-    truck_trips = (
-        stints.where("plate IS NOT NULL")
-        .groupBy("plate", "batch_id")
-        .agg(*named(began="min(began)", headed_home="max(headed_home)"))
-    )
+    stints = stage(_truck_stints(_riders_around(riders, cut.span), routes, partners), "truck-stints")
+    truck_trips = stints.where("plate IS NOT NULL")
+    if cut.span.first:
+        truck_trips = stack([truck_trips, stage(_earlier_trips(riders, truck_trips, cut.span.first), "earlier-trips")])
+    truck_trips = truck_trips.groupBy("plate", "batch_id").agg(*named(began="min(began)", headed_home="max(headed_home)"))
     returns = (
         with_previous(truck_trips, ["plate"], ["began", "batch_id"], ["began"])
         .where("headed_home > previous.began")
@@ -197,18 +205,31 @@ def return_trip_share(riders: DataFrame, routes: DataFrame, partners: DataFrame,
     )
 
 
-def _truck_loads(riders: DataFrame, days: DateRange) -> DataFrame:
-    """One row per rider and ``plate``: those linked in the days, and the whole history of those trips' trucks."""
-    loads = riders.withColumn("plate", F.explode_outer("plates"))
+def _riders_around(riders: DataFrame, days: DateRange) -> DataFrame:
+    """The riders of the trips linked in those days, and of any trip that may have begun at the same instant as one."""
     if days.first is None:
-        return loads
-    trucks = riders_of_trips_in(riders, days, "linked_at").select(F.explode("plates").alias("plate")).distinct()
-    without_truck = days.keep(loads.where("plate IS NULL"), "linked_at", utc=True)
-    return loads.join(broadcast_if_small(trucks), "plate", "left_semi").unionByName(without_truck)
+        return riders
+    linked = riders_of_trips_in(riders, days, "linked_at")
+    before = DateRange(last=days.first - ONE_DAY).keep(linked, "linked_at", utc=True)
+    related = stack([days.keep(riders, "linked_at", utc=True), keep_among(riders, before, "linked_at")])
+    return keep_among(riders, related, "batch_id")
+
 
+def _earlier_trips(riders: DataFrame, stints: DataFrame, first_day: date) -> DataFrame:
+    """For each truck of the stints, a trip before all of them, if it ever had one. Any such trip will do."""
 
-def _truck_stints(loads: DataFrame, routes: DataFrame, partners: DataFrame) -> DataFrame:
+    def earliest(loads: DataFrame) -> DataFrame:
+        return loads.groupBy("plate").agg(*named(trip="min(struct(began, batch_id))")).select("plate", "trip.*")
+
+    loads = riders.selectExpr("explode(plates) AS plate", "linked_at AS began", "batch_id")
+    usual = earliest(DateRange(first_day - _USUAL_GAP, first_day).keep(loads, "began", utc=True))
+    firsts = earliest(stints).join(usual.selectExpr("plate", "began AS known"), "plate", "left")
+    return usual.union(earliest(keep_among(loads, firsts.where("(known < began) IS NOT TRUE"), "plate")))
+
+
+def _truck_stints(riders: DataFrame, routes: DataFrame, partners: DataFrame) -> DataFrame:
     """Per batch, plate and day: when its first order was linked (``began``), and its last one bound for home."""
+    loads = riders.withColumn("plate", F.explode_outer("plates"))
     drops = routes.where(ACTIVE_ROUTE).select("route_id", "drop_city")
     homes = (
         partners.select(F.inline("vehicles"))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulometer.freight import history, pacing, routes
+from haulometer.freight.riders import rider_checksums
 from haulometer.freight.rules import customer_orders
 from haulometer.operators.reshape import empty_table
-from haulometer.quality.inputs import feed_freshness
+from haulometer.quality.inputs import FeedWatch, StaleFeedError
 from haulometer.settings import REPORT_DATE
 from haulometer.sources.store import Store
 from haulometer.sources.tables import Tables
@@ -20,22 +21,18 @@ SHOWN_METRICS = ("orders", "net", "fulfilment", "aov")
 SHOWN_SCHEMA = "metric STRING, period STRING, value DOUBLE, prior DOUBLE, change DOUBLE, band STRING"
 
 
-class StaleFeedError(RuntimeError):
-    """The orders have not been loaded to the end of the report day."""
-
-
 def publish_freight_digest(tables: Tables, store: Store, report_day: date) -> dict[str, DataFrame]:
     """Refresh the history in ``store``, publish the day's digest under it, and return the digest's tables.
 
-    Nothing is written unless the order feed has reached 23:00 on the report day. Both steps recompute what they
-    write, so a stopped run is simply run again.
+    Nothing is written unless the order feed has reached 23:00 on the report day, which is seen while looking for
+    changed orders. All steps recompute what they write, so a stopped run is simply run again.
     """
     tables.verify("freight_orders", "accounts", "batch_links", "routes", "partners")
-    freshness = feed_freshness(tables, [report_day], ["freight_orders"]).first()
-    if not freshness.fresh:
-        raise StaleFeedError(f"orders reach only to {freshness.latest_local}, too early to report {report_day}")
+    watch = FeedWatch(tables, ["freight_orders"])
+    checksums = rider_checksums(watch.tables)
+    watch.require_fresh(report_day)
 
-    refreshed = history.refresh_history(tables, store, report_day)
+    refreshed = history.refresh_history(tables, store, report_day, checksums=checksums)
     days, orders = refreshed[history.HISTORY_TABLE], customer_orders(tables)
 
     def route_totals() -> DataFrame:

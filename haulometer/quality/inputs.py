@@ -1,9 +1,9 @@
 """Checks to run before reporting: are the feeds complete, do the joins behave, are orders stuck."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from haulometer.freight.rules import UNDER_WAY, with_pickup_city
@@ -37,13 +37,51 @@ LINKS = {
 STALE_DAYS = 7
 
 
+class StaleFeedError(RuntimeError):
+    """A feed has not been loaded to the end of the report day."""
+
+
+class FeedWatch:
+    """Takes the latest times of some feeds in passing, while another step reads or writes them.
+
+    That step reads ``tables``, once and whole. Filters do not reach the scan of a watched table, so other steps
+    should go on using the plain ones.
+    """
+
+    def __init__(self, tables: Tables, feeds: Iterable[str]) -> None:
+        self._plain, self._observations = tables, {feed: Observation() for feed in feeds}
+        watched = {
+            feed: getattr(tables, feed).observe(observation, _latest_local(feed).cast("string").alias("latest"))
+            for feed, observation in self._observations.items()
+        }
+        self.tables = tables.replacing(**watched)
+
+    def latest_local(self, feed: str) -> datetime | None:
+        """The feed's latest local time, once the step has run; None if it is empty."""
+        # When nothing of a scan's rows is left further on, Spark drops the scan from its plan, and its metrics too.
+        observation = self._observations[feed]
+        if observation._jo.getRow().length() and (latest := observation.get["latest"]):
+            return datetime.fromisoformat(latest)
+        return getattr(self._plain, feed).select(_latest_local(feed)).first()[0]
+
+    def require_fresh(self, report_day: date) -> None:
+        """Stop unless every feed reaches 23:00 on the report day."""
+        complete = datetime(report_day.year, report_day.month, report_day.day, COMPLETE_FROM_HOUR)
+        for feed in self._observations:
+            if ((latest := self.latest_local(feed)) or datetime.min) < complete:
+                raise StaleFeedError(f"{feed} reaches only to {latest}, too early to report {report_day}")
+
+
+def _latest_local(feed: str) -> Column:
+    time, utc = FEED_TIMES[feed]
+    return to_local(F.max(time)) if utc else F.max(time)
+
+
 def feed_freshness(tables: Tables, report_days: Iterable[date], feeds: Iterable[str] = tuple(FEED_TIMES)) -> DataFrame:
     """Each feed's latest local time, and whether that reaches 23:00 on each report day."""
 
     def latest(feed: str) -> DataFrame:
-        time, utc = FEED_TIMES[feed]
-        newest = to_local(F.max(time)) if utc else F.max(time)
-        return getattr(tables, feed).select(*named(feed=F.lit(feed), latest_local=newest))
+        return getattr(tables, feed).select(*named(feed=F.lit(feed), latest_local=_latest_local(feed)))
 
     day_complete = f"CAST(report_day AS TIMESTAMP_NTZ) + INTERVAL {COMPLETE_FROM_HOUR} HOURS"
     return (

@@ -1,17 +1,20 @@
 """What the whole jobs write, and how they behave when run again or when a step fails."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from haulometer.digest import measures
 from haulometer.freight import pacing
+from haulometer.freight.riders import rider_checksums
 from haulometer.moving import catalog, first_orders
 from haulometer.plans import freight_catalog, freight_digest, imports, monthly_review, moving_digest, review_history
 from haulometer.plans.freight_weekly import freight_weekly_report
 from haulometer.plans.heavy_pack import heavy_monthly_pack
+from haulometer.quality.inputs import FeedWatch
 from haulometer.sources.store import ConcurrentReleaseError, Store
 from haulometer.sources.tables import Tables
 from tests.rows import account, lead, move, route, sheet_line, shipment
@@ -97,6 +100,23 @@ def test_a_stale_feed_stops_the_freight_digest_before_any_write(spark, make_tabl
     assert not any(tmp_path.iterdir())
 
 
+def test_freshness_is_taken_in_passing_and_from_orders_that_do_not_count(spark, make_tables):
+    orders = [shipment("2026-07-29"), shipment("2026-07-30 17:30", state=0, customer_id=None)]
+    folder = make_tables(freight_orders=orders)
+    watch = FeedWatch(Tables(spark, folder), ["freight_orders"])
+    rider_checksums(watch.tables)
+    # Deliberately corrupted, so that reading it again would fail the test.
+    Path(folder, "freight_orders.parquet").write_text("not Parquet")
+    watch.require_fresh(date(2026, 7, 30))
+
+
+@pytest.mark.parametrize("orders", [[], [shipment("2026-07-30 17:30", state=0)]], ids=["none", "none completed"])
+def test_freshness_is_known_even_if_the_watched_step_keeps_no_row(spark, make_tables, orders):
+    watch = FeedWatch(Tables(spark, make_tables(freight_orders=orders)), ["freight_orders"])
+    rider_checksums(watch.tables)
+    assert watch.latest_local("freight_orders") == (datetime(2026, 7, 30, 23) if orders else None)
+
+
 def test_a_stopped_freight_digest_can_be_run_again(spark, make_tables, store, monkeypatch):
     day = date(2026, 7, 30)
     orders = [shipment("2026-06-05"), shipment("2026-07-23"), shipment("2026-07-30 17:30"), shipment("2026-07-31")]
