@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulometer.digest import measures
-from haulometer.digest.layout import CITY, NETWORK, SEGMENT_OF_BOOKING, SIZE, Dimension, Layout
+from haulometer.digest.layout import CITY, NETWORK, SIZE, Dimension, Layout
 from haulometer.digest.scorecard import improvement, mean_over, months_present, relative_change
+from haulometer.digest.tallies import CITY_FUNNEL, RowTallies
 from haulometer.digest.windows import ONE_WEEK, SAME_DAYS_MONTHS, digest_periods, grid_periods, trend_weeks, weeks_up_to
 from haulometer.functions.expressions import named
 from haulometer.functions.measures import percent, percent_change, settled, total
-from haulometer.moving.funnel import FUNNEL_COUNTS, booked_orders, counted_leads, funnel_events
 from haulometer.operators.joins import stack
 from haulometer.operators.periods import Periods
 from haulometer.operators.reshape import to_long, to_rows
-from haulometer.sources.tables import Tables
 
 # A grid cell with fewer booked orders than this is too thin to read much into.
 THIN_ORDERS = 30
@@ -39,47 +38,47 @@ def grid_and_trend_periods(report_date: date) -> Periods:
     return Periods({**grid_periods(report_date).ranges, **trend_weeks(report_date).ranges})
 
 
-def booking_measures(tables: Tables, periods: Periods) -> DataFrame:
+def booking_measures(source: RowTallies, periods: Periods) -> DataFrame:
     """Booked orders per city and size."""
-    return _long(measures.bookings(tables.move_orders, tables.accounts, Layout(periods, (CITY, SIZE))), ["orders"])
+    return _long(measures.bookings(source, Layout(periods, (CITY, SIZE))), ["orders"])
 
 
-def funnel_measures(tables: Tables, periods: Periods) -> DataFrame:
+def funnel_measures(source: RowTallies, periods: Periods) -> DataFrame:
     """Leads, orders and conversion where a city had both leads and orders. Only orders differ by segment."""
-    counts = _city_funnel(tables, Layout(periods, (CITY, _ANY_SIZE))).where("leads > 0 AND orders > 0")
+    counts = source.sums(CITY_FUNNEL, Layout(periods, (CITY, _ANY_SIZE))).where("leads > 0 AND orders > 0")
     counts = counts.withColumn("conversion_pct", percent("orders", "leads"))
     segments = {"all": {"orders": "orders"}, "nn": {"orders": "orders - nano"}, "nano": {"orders": "nano"}}
     wide = to_rows(counts, ["period", "city", "size", "leads", "conversion_pct"], "segment", segments)
     return _long(wide, ["leads", "orders", "conversion_pct"])
 
 
-def supply_measures(tables: Tables, periods: Periods) -> DataFrame:
+def supply_measures(source: RowTallies, periods: Periods) -> DataFrame:
     """Completion, cancellation and deallocation rates per city and size."""
-    rates = measures.allocation_rates(tables.move_orders, Layout(periods, (CITY, SIZE)))
+    rates = measures.allocation_rates(source, Layout(periods, (CITY, SIZE)))
     return _long(rates, ["completion_pct", "cancel_pct", "deallocation_pct"])
 
 
-def service_measures(tables: Tables, report_date: date) -> DataFrame:
+def service_measures(source: RowTallies, report_date: date) -> DataFrame:
     """Order value, surge, on-time starts, promoter score and detractors, for both views."""
-    orders, layout = tables.move_orders, Layout(grid_and_trend_periods(report_date), (CITY, SIZE))
+    layout = Layout(grid_and_trend_periods(report_date), (CITY, SIZE))
     return stack(
         [
-            _long(measures.order_value(orders, layout), ["aov"]),
-            _long(measures.surge(orders, layout), ["surge_pct"]),
-            _long(measures.punctuality(orders, tables.supervisor_actions, layout), ["ota_pct"]),
-            _long(measures.ratings(orders, layout), ["nps", "detractor_pct"]),
+            _long(measures.order_value(source, layout), ["aov"]),
+            _long(measures.surge(source, layout), ["surge_pct"]),
+            _long(measures.punctuality(source, layout), ["ota_pct"]),
+            _long(measures.ratings(source, layout), ["nps", "detractor_pct"]),
         ]
     )
 
 
-def ticket_measures(tables: Tables, report_date: date) -> DataFrame:
+def ticket_measures(source: RowTallies, report_date: date) -> DataFrame:
     """Tickets per order for both views, each counting the tickets raised since its own first day."""
     views = [
         Layout(grid_periods(report_date), (CITY, SIZE)).without_totals(),
         Layout(trend_weeks(report_date), (CITY, _ANY_SIZE)),
     ]
-    loads = (measures.ticket_load(tables.move_orders, tables.support_tickets, view, report_date) for view in views)
-    return stack([_long(load, ["tpo"]) for load in loads])
+    moves, tickets = source.completed_moves, source.tables.support_tickets
+    return stack([_long(measures.ticket_load(moves, tickets, view, report_date), ["tpo"]) for view in views])
 
 
 def size_grid(long: DataFrame) -> DataFrame:
@@ -132,12 +131,12 @@ def both_views(long: DataFrame) -> DataFrame:
     )
 
 
-def funnel_movement(tables: Tables, report_date: date) -> DataFrame:
+def funnel_movement(source: RowTallies, report_date: date) -> DataFrame:
     """Each city's month-to-date funnel against last month's, and whether leads and conversion moved together."""
     city = replace(CITY, member=f"coalesce({CITY.member}, '(No city yet)')")
     now, before = "period = 'mtd_this'", "period = 'mtd_last'"
     counts = (
-        _city_funnel(tables, Layout(digest_periods(report_date).only("mtd_this", "mtd_last"), (city,)))
+        source.sums(CITY_FUNNEL, Layout(digest_periods(report_date).only("mtd_this", "mtd_last"), (city,)))
         .groupBy("city")
         .agg(
             *named(
@@ -161,14 +160,14 @@ def funnel_movement(tables: Tables, report_date: date) -> DataFrame:
     )
 
 
-def trailing_week_baseline(orders: DataFrame, report_date: date) -> DataFrame:
+def trailing_week_baseline(source: RowTallies, report_date: date) -> DataFrame:
     """Month-to-date orders and allocation per city, against the 26 weeks before the last full one.
 
     The count is pooled and scaled to the days elapsed; the rate is the median of the weeks that had orders.
     """
     weeks = weeks_up_to(report_date - 2 * ONE_WEEK, TRAILING_WEEKS)
     periods = Periods({**digest_periods(report_date).only("mtd_this").ranges, **weeks.ranges})
-    cells = measures.allocation_rates(orders, Layout(periods, (CITY,))).where("segment = 'all'")
+    cells = measures.allocation_rates(source, Layout(periods, (CITY,))).where("segment = 'all'")
     return cells.groupBy("city").agg(
         *named(
             orders=total("orders", "period = 'mtd_this'"),
@@ -179,13 +178,5 @@ def trailing_week_baseline(orders: DataFrame, report_date: date) -> DataFrame:
     )
 
 
-def _city_funnel(tables: Tables, layout: Layout) -> DataFrame:
-    leads = counted_leads(tables.move_leads, layout.periods.span).withColumn("package_name", F.lit(None))
-    orders = booked_orders(tables.move_orders, tables.accounts, layout.periods.span)
-    events = funnel_events(leads, orders, "pickup_city_name", "tier", "package_name")
-    nano = f"count_if({SEGMENT_OF_BOOKING.member} = 'nano')"
-    return layout.sums(layout.mark(events, "created_ts"), **FUNNEL_COUNTS, nano=nano)
-
-
 def _long(wide: DataFrame, metrics: Iterable[str]) -> DataFrame:
     return to_long(wide, [*_CELL, "period"], metrics).where("value IS NOT NULL")

@@ -97,6 +97,11 @@ class Layout:
         """The histogram of each cell, for reading percentiles."""
         return self._spread(histogram(marked, ["period_bits", *self.names], wanted))
 
+    def merged_histogram(self, marked: DataFrame) -> DataFrame:
+        """Like ``histogram``, from rows that are parts of histograms already."""
+        by_value = marked.groupBy("period_bits", *self.names, "series", "value")
+        return self._spread(by_value.agg(*named(weight="sum(weight)")))
+
     def once_per(self, marked: DataFrame, *entity: str) -> DataFrame:
         """One row per entity and combination of members, marked with all the periods that it occurs in."""
         return marked.groupBy(*self.names, *entity).agg(*named(period_bits="bit_or(period_bits)"))

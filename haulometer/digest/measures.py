@@ -3,152 +3,99 @@
 The period sections, the city grids and the weekly trends all use these definitions.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulometer.digest import tallies
 from haulometer.digest.layout import SEGMENT_BY_FLAG, SEGMENT_BY_PREFIX, SEGMENT_OF_BOOKING, SEGMENT_OF_TICKET, Layout
+from haulometer.digest.tallies import RowTallies
 from haulometer.functions.expressions import all_of, named
-from haulometer.functions.measures import count_where, percent, ratio, total
-from haulometer.moving.allocation import OUTCOME_RATES, SUPERVISOR_CHANGED, SUPPLY_RATES
-from haulometer.moving.arrival import LONG_DELAY, ON_TIME, with_start
-from haulometer.moving.durations import stage_minutes
-from haulometer.moving.edits import HAS_ADD_ON, edit_counts, with_edits
-from haulometer.moving.funnel import booked_orders
-from haulometer.moving.rules import (
-    ALLOCATED,
-    CANCELLED_BY_ANYONE,
-    COMPLETED,
-    DETRACTOR,
-    HAS_VENDOR,
-    INTRA_CITY,
-    MOVE_REFERENCE,
-    PROMOTER,
-    RATED,
-    REAL_USER,
-    SURGE_DOWN,
-    SURGE_UP,
-    SURGED,
-)
+from haulometer.functions.measures import MINOR_UNITS, percent, ratio, total
+from haulometer.moving.rules import COMPLETED, INTRA_CITY, MOVE_REFERENCE
 from haulometer.moving.tickets import ASKED_FOR_SUPPORT, NUMBERED, RAISED_BY_CUSTOMER
 from haulometer.operators.joins import lookup, stack
 from haulometer.operators.percentiles import read_percentiles, read_whole_number_percentiles
 from haulometer.operators.periods import DateRange
 
-_REAL_MOVE = all_of(INTRA_CITY, REAL_USER)
-_COMPLETED_MOVE = all_of(INTRA_CITY, COMPLETED)
 
-
-def bookings(orders: DataFrame, accounts: DataFrame, layout: Layout) -> DataFrame:
+def bookings(source: RowTallies, layout: Layout) -> DataFrame:
     """Booked ``orders``, by booking time."""
-    layout = layout.by(SEGMENT_OF_BOOKING)
-    return layout.sums(layout.mark(booked_orders(orders, accounts), "created_ts"), orders="count(*)")
+    return source.sums(tallies.BOOKINGS, layout.by(SEGMENT_OF_BOOKING))
 
 
-def allocation_rates(orders: DataFrame, layout: Layout) -> DataFrame:
+def allocation_rates(source: RowTallies, layout: Layout) -> DataFrame:
     """Real users' ``orders`` with their supply, outcome and supervisor-change rates, by scheduled start."""
     layout = layout.by(SEGMENT_BY_FLAG)
-    rates = {**SUPPLY_RATES, **OUTCOME_RATES, "cancel_pct": CANCELLED_BY_ANYONE}
-    counts = layout.sums(
-        layout.mark(orders.where(_REAL_MOVE), "shifting_ts"),
-        **_counts(rates),
-        completed=count_where(COMPLETED),
-        handed_over=count_where(COMPLETED, SUPERVISOR_CHANGED),
-    )
-    return counts.select(
-        *layout.keys, "orders", *named(**_percents(rates), supervisor_changed_pct=percent("handed_over", "completed"))
-    )
+    rates = [*_percents(tallies.ALLOCATION_RATES), percent("handed_over", "completed").alias("supervisor_changed_pct")]
+    return source.sums(tallies.ALLOCATIONS, layout).select(*layout.keys, "orders", *rates)
 
 
-def allocation_spreads(orders: DataFrame, layout: Layout) -> DataFrame:
+def allocation_spreads(source: RowTallies, layout: Layout) -> DataFrame:
     """Percentiles of dry run, allocation minutes and, on completed moves, address deviation."""
     layout = layout.by(SEGMENT_BY_FLAG)
-    moves = layout.mark(orders.where(_REAL_MOVE), "shifting_ts").selectExpr(
-        "*",
-        f"if({ALLOCATED}, allocation_tat_minutes, NULL) AS wait",
-        f"if({COMPLETED}, pickup_km_deviation, NULL) AS pickup_km",
-        f"if({COMPLETED}, drop_km_deviation, NULL) AS drop_km",
-    )
-    wanted = {
-        "p75_dry_run": ("dry_run_distance_kms", 0.75),
-        "p80_allocation": ("wait", 0.8),
-        "p80_pickup_deviation": ("pickup_km", 0.8),
-        "p80_drop_deviation": ("drop_km", 0.8),
-    }
-    return read_percentiles(layout.histogram(moves, wanted), layout.keys, wanted)
+    return read_percentiles(source.histogram(tallies.DISTANCES, layout), layout.keys, tallies.DISTANCES.histogram)
 
 
-def order_value(orders: DataFrame, layout: Layout) -> DataFrame:
+def order_value(source: RowTallies, layout: Layout) -> DataFrame:
     """The average fare (``aov``) of real users' completed moves, by last update."""
     layout = layout.by(SEGMENT_BY_PREFIX)
-    moves = layout.mark(orders.where(all_of(_COMPLETED_MOVE, REAL_USER)), "updated_ts")
-    sums = layout.sums(moves, fares=total("total_order_fare"), orders="count(*)")
-    return sums.select(*layout.keys, ratio("double(fares)", "orders").alias("aov"))
+    return source.sums(tallies.ORDER_VALUES, layout).select(*layout.keys, ratio("double(fares)", "orders").alias("aov"))
 
 
-def surge(orders: DataFrame, layout: Layout) -> DataFrame:
+def surge(source: RowTallies, layout: Layout) -> DataFrame:
     """The percent of bookings, test users' included, priced off, above and below the base fare."""
     layout = layout.by(SEGMENT_BY_FLAG)
-    rates = {"surge_pct": SURGED, "surge_up_pct": SURGE_UP, "surge_down_pct": SURGE_DOWN}
-    return _rates(layout.mark(orders.where(INTRA_CITY), "created_ts"), layout, rates).drop("orders")
+    return source.sums(tallies.SURGES, layout).select(*layout.keys, *_percents(tallies.SURGE_RATES))
 
 
-def fare_increases(orders: DataFrame, layout: Layout) -> DataFrame:
+def fare_increases(source: RowTallies, layout: Layout) -> DataFrame:
     """How many real users' fares rose after the work began, and the median rise, by that start."""
     layout = layout.by(SEGMENT_BY_PREFIX)
-    moves = layout.mark(orders.where(_REAL_MOVE), "shifting_started_ts")
-    wanted = {"median_increase": ("fare_delta", 0.5)}
-    medians = read_percentiles(layout.histogram(moves.where("fare_delta > 0"), wanted), layout.keys, wanted)
-    return _rates(moves, layout, {"increased_pct": "fare_delta > 0"}).drop("orders").join(medians, layout.keys, "left")
+    medians = read_percentiles(source.histogram(tallies.FARE_RISES, layout), layout.keys, tallies.FARE_RISES.histogram)
+    median = (F.col("median_hundredths") / MINOR_UNITS).alias("median_increase")
+    counts = source.sums(tallies.FARE_CHANGES, layout).join(medians, layout.keys, "left")
+    return counts.select(*layout.keys, *_percents(["increased_pct"]), median)
 
 
-def stage_lengths(orders: DataFrame, layout: Layout) -> DataFrame:
+def stage_lengths(source: RowTallies, layout: Layout) -> DataFrame:
     """The 80th percentile of the whole minutes in each stage of completed moves, by scheduled start."""
-    layout = layout.by(SEGMENT_BY_PREFIX)
-    minutes = stage_minutes()
-    wanted = {f"p80_{stage}": (stage, 0.8) for stage in minutes}
-    moves = layout.mark(orders.where(_COMPLETED_MOVE), "shifting_ts").withColumns(minutes)
-    return read_whole_number_percentiles(layout.histogram(moves, wanted), layout.keys, wanted)
+    layout, tally = layout.by(SEGMENT_BY_PREFIX), tallies.STAGE_MINUTES
+    return read_whole_number_percentiles(source.histogram(tally, layout), layout.keys, tally.histogram)
 
 
-def booking_changes(orders: DataFrame, layout: Layout) -> DataFrame:
+def booking_changes(source: RowTallies, layout: Layout) -> DataFrame:
     """Edit and add-on rates of completed moves, by booking time."""
     layout = layout.by(SEGMENT_BY_PREFIX)
-    moves = with_edits(layout.mark(orders.where(_COMPLETED_MOVE), "created_ts"))
-    return layout.sums(moves, **edit_counts(), addon=count_where(HAS_ADD_ON)).select(
+    return source.sums(tallies.EDITS, layout).select(
         *layout.keys,
         *(percent(kind, "orders").alias(f"{kind}_pct") for kind in ("edited", "location", "support", "addon")),
         percent("late_edits", "edits").alias("late_edit_pct"),
     )
 
 
-def completion_score(orders: DataFrame, layout: Layout) -> DataFrame:
+def completion_score(source: RowTallies, layout: Layout) -> DataFrame:
     """Completed moves as a percent of those given a vendor, by scheduled start."""
     layout = layout.by(SEGMENT_BY_PREFIX)
-    moves = layout.mark(orders.where(INTRA_CITY), "shifting_ts")
-    counts = layout.sums(moves, completed=count_where(COMPLETED), assigned=count_where(HAS_VENDOR))
-    return counts.select(*layout.keys, percent("completed", "assigned").alias("completion_score_pct"))
+    score = percent("completed", "assigned").alias("completion_score_pct")
+    return source.sums(tallies.COMPLETIONS, layout).select(*layout.keys, score)
 
 
-def ratings(orders: DataFrame, layout: Layout) -> DataFrame:
+def ratings(source: RowTallies, layout: Layout) -> DataFrame:
     """The promoter score over rated moves and detractors among all completed ones, by completion time."""
     layout = layout.by(SEGMENT_BY_PREFIX)
-    moves = layout.mark(orders.where(_COMPLETED_MOVE), "completed_ts")
-    counts = layout.sums(moves, **_counts({"rated": RATED, "promoters": PROMOTER, "detractors": DETRACTOR}))
-    return counts.select(
+    return source.sums(tallies.RATINGS, layout).select(
         *layout.keys,
         *named(nps=percent("promoters - detractors", "rated"), detractor_pct=percent("detractors", "orders")),
     )
 
 
-def punctuality(orders: DataFrame, actions: DataFrame, layout: Layout) -> DataFrame:
+def punctuality(source: RowTallies, layout: Layout) -> DataFrame:
     """Completed ``orders`` with their on-time and long-delay rates, by completion time."""
     layout = layout.by(SEGMENT_BY_PREFIX)
-    moves = layout.mark(orders.where(_COMPLETED_MOVE), "completed_ts")
-    started = with_start(moves, actions, ["period_bits", *layout.names])
-    return _rates(started, layout, {"ota_pct": ON_TIME, "long_delay_pct": LONG_DELAY})
+    return source.sums(tallies.STARTS, layout).select(*layout.keys, "orders", *_percents(tallies.START_RATES))
 
 
 def ticket_load(
@@ -192,14 +139,15 @@ def _ticket_mentions(tickets: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     return lookup(mentions, shared, "ticket_number")
 
 
-def incidents(orders: DataFrame, escalations: DataFrame, tickets: DataFrame, layout: Layout) -> DataFrame:
+def incidents(source: RowTallies, escalations: DataFrame, layout: Layout) -> DataFrame:
     """Distinct escalations and damage claims, each by its own date, as percents of the ``completed`` moves.
 
     ``escalations`` are parsed sheet lines. They may concern an order of any status; a claim needs a completed one.
     """
     layout = layout.by(SEGMENT_OF_TICKET)
-    periods = layout.periods
-    known = orders.where(all_of(INTRA_CITY, "package_name IS NOT NULL", "crn IS NOT NULL"))
+    periods, tickets = layout.periods, source.tables.support_tickets
+    is_known = all_of(INTRA_CITY, "package_name IS NOT NULL", "crn IS NOT NULL")
+    known, completed = source.tables.move_orders.where(is_known), source.completed_moves.where(is_known)
     moves = layout.classify(known).groupBy("crn", *layout.names).agg(*named(was_completed=f"bool_or({COMPLETED})"))
 
     escalated = periods.span.keep(escalations.where("escalation_key IS NOT NULL"), "received_on").select(
@@ -214,7 +162,7 @@ def incidents(orders: DataFrame, escalations: DataFrame, tickets: DataFrame, lay
         matched, "incident", escalations="NOT is_damage", damages="is_damage AND was_completed"
     )
     return (
-        layout.distinct_counts(layout.mark(known.where(COMPLETED), "completed_ts"), "crn", completed="true")
+        layout.distinct_counts(layout.mark(completed.where(COMPLETED), "completed_ts"), "crn", completed="true")
         .join(counts, layout.keys, "left")
         .fillna(0)
         .withColumns(
@@ -223,14 +171,6 @@ def incidents(orders: DataFrame, escalations: DataFrame, tickets: DataFrame, lay
     )
 
 
-def _counts(conditions: Mapping[str, str]) -> dict:
-    return {"orders": "count(*)", **{name: count_where(condition) for name, condition in conditions.items()}}
-
-
-def _percents(conditions: Mapping[str, str]) -> dict:
-    return {name: percent(name, "orders") for name in conditions}
-
-
-def _rates(marked: DataFrame, layout: Layout, conditions: Mapping[str, str]) -> DataFrame:
-    """Each cell's ``orders`` and the percent of them that meet each condition."""
-    return layout.sums(marked, **_counts(conditions)).withColumns(_percents(conditions))
+def _percents(counts: Iterable[str]) -> list[Column]:
+    """Some counts as percents of the cell's orders, under the same names."""
+    return [percent(name, "orders").alias(name) for name in counts]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulometer.digest import cities, measures, sections
 from haulometer.digest.layout import Layout
 from haulometer.digest.scorecard import full_scorecard, with_bands
+from haulometer.digest.tallies import RowTallies
 from haulometer.digest.windows import digest_periods, grid_periods, trend_weeks
 from haulometer.operators.reshape import to_long
 from haulometer.settings import REPORT_DATE
@@ -19,48 +20,48 @@ _WHOLE_BUSINESS = "segment = 'all'"
 
 def digest_funnel(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Leads, orders, conversion and channel mix in each comparison period and segment."""
-    return sections.funnel(Tables(spark, data_dir), report_date)
+    return sections.funnel(_rows(spark, data_dir), report_date)
 
 
 def digest_allocation(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Allocation, cancellations and deviations in each comparison period, segment and booking bucket."""
-    return sections.allocation(Tables(spark, data_dir), report_date)
+    return sections.allocation(_rows(spark, data_dir), report_date)
 
 
 def digest_pricing(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Order value, fare increases and surge in each comparison period and segment."""
-    return sections.pricing(Tables(spark, data_dir), report_date)
+    return sections.pricing(_rows(spark, data_dir), report_date)
 
 
 def digest_trip_edits(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Stage lengths, edits and add-ons of completed moves in each comparison period and segment."""
-    return sections.trip_edits(Tables(spark, data_dir), report_date)
+    return sections.trip_edits(_rows(spark, data_dir), report_date)
 
 
 def digest_experience(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Completion and customer ratings in each comparison period and segment, overall and by vendor tier."""
-    return sections.experience(Tables(spark, data_dir), report_date)
+    return sections.experience(_rows(spark, data_dir), report_date)
 
 
 def digest_on_time(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Punctual and very late starts in each comparison period and segment."""
-    return sections.on_time(Tables(spark, data_dir), report_date)
+    return sections.on_time(_rows(spark, data_dir), report_date)
 
 
 def digest_tickets(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Tickets per move in each comparison period and segment; a ticket counts where its order does."""
-    return sections.tickets(Tables(spark, data_dir), report_date)
+    return sections.tickets(_rows(spark, data_dir), report_date)
 
 
 def digest_escalations(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Escalations and damage claims per completed move in each comparison period and segment."""
-    return sections.escalations(Tables(spark, data_dir), report_date)
+    return sections.escalations(_rows(spark, data_dir), report_date)
 
 
 def comparison_scorecard(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Orders, allocation and deallocation with their periods side by side, baselines and bands."""
     metrics = ["orders", "allocation_pct", "deallocation_pct"]
-    rates = measures.allocation_rates(Tables(spark, data_dir).move_orders, Layout(digest_periods(report_date)))
+    rates = measures.allocation_rates(_rows(spark, data_dir), Layout(digest_periods(report_date)))
     return with_bands(full_scorecard(to_long(rates, ["segment", "period"], metrics), metrics), report_date)
 
 
@@ -72,20 +73,20 @@ def city_size_grid(
     Publishes the ``grid`` and, as ``grid_health``, the number of worse cells per metric.
     """
     with Store(spark, output_dir).release() as release:
-        grid = release.write("grid", _supply_grid(Tables(spark, data_dir), report_date))
+        grid = release.write("grid", _supply_grid(_rows(spark, data_dir), report_date))
         release.write("grid_health", cities.grid_health(grid))
     return grid.select("city", "size", "metric", "value", "baseline", "months_present", "thin", "worse")
 
 
 def grid_health(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """How widespread a decline is: the worse, other and thin cells of the city-by-size grid, per metric."""
-    return cities.grid_health(_supply_grid(Tables(spark, data_dir), report_date)).drop("segment")
+    return cities.grid_health(_supply_grid(_rows(spark, data_dir), report_date)).drop("segment")
 
 
 def city_weekly_trends(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Thirteen weeks of funnel and cancellation measures per city and for the network, against their own means."""
-    tables, weeks = Tables(spark, data_dir), trend_weeks(report_date)
-    long = cities.funnel_measures(tables, weeks).unionByName(cities.supply_measures(tables, weeks))
+    source, weeks = _rows(spark, data_dir), trend_weeks(report_date)
+    long = cities.funnel_measures(source, weeks).unionByName(cities.supply_measures(source, weeks))
     return cities.weekly_trends(long.where(_WHOLE_BUSINESS)).drop("segment", "mean")
 
 
@@ -95,22 +96,26 @@ def city_service_breakdowns(spark: SparkSession, data_dir: str, report_date: dat
     ``grid`` rows hold month to date per move size, with the six-month mean as ``baseline``. ``trend`` rows hold
     one of 13 weeks, with the mean of the weeks as ``baseline``. ``change`` is relative to the baseline.
     """
-    tables = Tables(spark, data_dir)
-    long = cities.service_measures(tables, report_date).unionByName(cities.ticket_measures(tables, report_date))
+    source = _rows(spark, data_dir)
+    long = cities.service_measures(source, report_date).unionByName(cities.ticket_measures(source, report_date))
     return cities.both_views(stage(long, "city-measures"))
 
 
 def city_funnel_movement(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Whether each city's orders moved because of its leads, its conversion or both, since last month."""
-    return cities.funnel_movement(Tables(spark, data_dir), report_date)
+    return cities.funnel_movement(_rows(spark, data_dir), report_date)
 
 
 def trailing_week_baseline(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Month-to-date orders and allocation per city against half a year of earlier weeks."""
-    return cities.trailing_week_baseline(Tables(spark, data_dir).move_orders, report_date)
+    return cities.trailing_week_baseline(_rows(spark, data_dir), report_date)
 
 
-def _supply_grid(tables: Tables, report_date: date) -> DataFrame:
+def _rows(spark: SparkSession, data_dir: str) -> RowTallies:
+    return RowTallies(Tables(spark, data_dir))
+
+
+def _supply_grid(source: RowTallies, report_date: date) -> DataFrame:
     periods = grid_periods(report_date)
-    long = cities.booking_measures(tables, periods).unionByName(cities.supply_measures(tables, periods))
+    long = cities.booking_measures(source, periods).unionByName(cities.supply_measures(source, periods))
     return cities.mark_thin(cities.size_grid(long.where(_WHOLE_BUSINESS)))

@@ -6,42 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.digest import measures
-from haulometer.digest.layout import SEGMENT_OF_BOOKING, SEGMENTS, Dimension, Layout
+from haulometer.digest.layout import SEGMENTS, Dimension, Layout
+from haulometer.digest.tallies import CHANNEL_FUNNEL, RowTallies
 from haulometer.digest.windows import digest_periods
 from haulometer.functions.expressions import named
 from haulometer.functions.measures import percent, ratio, total
 from haulometer.moving.allocation import BUCKET
-from haulometer.moving.funnel import (
-    CHANNEL_TESTS,
-    FUNNEL_COUNTS,
-    booked_orders,
-    counted_leads,
-    funnel_events,
-    with_channel,
-    with_lead_channel,
-)
+from haulometer.moving.funnel import CHANNEL_TESTS
 from haulometer.operators.joins import align
 from haulometer.operators.reshape import label_grid
 from haulometer.sources import sheets
-from haulometer.sources.tables import Tables
 
 _KEYS = ["period", "segment"]
 
 
-def funnel(tables: Tables, report_date: date) -> DataFrame:
+def funnel(source: RowTallies, report_date: date) -> DataFrame:
     """Leads, orders, conversion and order mix per channel, for periods with both leads and orders.
 
     A lead has no package, so leads and conversion are the same in every segment. An order's channel is that of
     the last lead created on its request.
     """
     layout = _layout(report_date).by(Dimension("came_by", "channel"), Dimension("package", "package"))
-    leads = with_channel(counted_leads(tables.move_leads, layout.periods.span)).withColumn("package", F.lit("none"))
-    booked = booked_orders(tables.move_orders, tables.accounts, layout.periods.span)
-    orders = with_lead_channel(booked, tables.move_leads, ["opp_created_ts", "opp_id"])
-    events = funnel_events(leads, orders.withColumn("package", F.expr(SEGMENT_OF_BOOKING.member)), "channel", "package")
     in_channel, in_segment = "channel IN ('all', came_by)", "segment IN ('all', package)"
     cells = (
-        layout.sums(layout.mark(events, "created_ts"), **FUNNEL_COUNTS)
+        source.sums(CHANNEL_FUNNEL, layout)
         .withColumn("segment", F.explode(F.lit(list(SEGMENTS))))
         .withColumn("channel", F.explode(F.lit(["all", *CHANNEL_TESTS])))
         .groupBy(*_KEYS, "channel")
@@ -64,12 +52,12 @@ def funnel(tables: Tables, report_date: date) -> DataFrame:
     )
 
 
-def allocation(tables: Tables, report_date: date) -> DataFrame:
+def allocation(source: RowTallies, report_date: date) -> DataFrame:
     """Allocation, cancellation and deviation measures for spot, scheduled and all moves."""
     layout = _layout(report_date).by(Dimension("bucket", BUCKET, "all"))
     keys = [*_KEYS, "bucket"]
-    rates = measures.allocation_rates(tables.move_orders, layout)
-    return rates.join(measures.allocation_spreads(tables.move_orders, layout), keys, "left").select(
+    rates = measures.allocation_rates(source, layout)
+    return rates.join(measures.allocation_spreads(source, layout), keys, "left").select(
         *keys,
         "allocation_pct",
         "deallocation_pct",
@@ -89,45 +77,44 @@ def allocation(tables: Tables, report_date: date) -> DataFrame:
     )
 
 
-def pricing(tables: Tables, report_date: date) -> DataFrame:
+def pricing(source: RowTallies, report_date: date) -> DataFrame:
     """Order value, fare increases and surge, each on its own date, for every period and segment."""
-    layout, orders = _layout(report_date), tables.move_orders
-    every_cell = label_grid(tables.spark, period=layout.periods.ranges, segment=SEGMENTS)
-    parts = (measure(orders, layout) for measure in (measures.order_value, measures.fare_increases, measures.surge))
+    layout = _layout(report_date)
+    every_cell = label_grid(source.tables.spark, period=layout.periods.ranges, segment=SEGMENTS)
+    parts = (measure(source, layout) for measure in (measures.order_value, measures.fare_increases, measures.surge))
     return align([every_cell, *parts], _KEYS, "left")
 
 
-def trip_edits(tables: Tables, report_date: date) -> DataFrame:
+def trip_edits(source: RowTallies, report_date: date) -> DataFrame:
     """Stage lengths and edit rates of completed moves, where there are moves on both time bases."""
-    layout, orders = _layout(report_date), tables.move_orders
-    return measures.stage_lengths(orders, layout).join(measures.booking_changes(orders, layout), _KEYS)
+    layout = _layout(report_date)
+    return measures.stage_lengths(source, layout).join(measures.booking_changes(source, layout), _KEYS)
 
 
-def experience(tables: Tables, report_date: date) -> DataFrame:
+def experience(source: RowTallies, report_date: date) -> DataFrame:
     """Completion score, promoter score and detractors, per vendor tier and ``Overall``."""
     layout = _layout(report_date).by(Dimension("vendor_tier", "coalesce(vendor_bucket_type, 'Unknown')", "Overall"))
-    parts = [measures.completion_score(tables.move_orders, layout), measures.ratings(tables.move_orders, layout)]
+    parts = [measures.completion_score(source, layout), measures.ratings(source, layout)]
     return align(parts, [*_KEYS, "vendor_tier"])
 
 
-def on_time(tables: Tables, report_date: date) -> DataFrame:
+def on_time(source: RowTallies, report_date: date) -> DataFrame:
     """On-time and long-delay rates of completed moves."""
-    return measures.punctuality(tables.move_orders, tables.supervisor_actions, _layout(report_date))
+    return measures.punctuality(source, _layout(report_date))
 
 
-def tickets(tables: Tables, report_date: date) -> DataFrame:
+def tickets(source: RowTallies, report_date: date) -> DataFrame:
     """Tickets per order. The headline form, for this month and last, ignores tickets from before last month."""
     layout = _layout(report_date)
     last_month = layout.periods.ranges["mtd_last"].first
-    load = measures.ticket_load(tables.move_orders, tables.support_tickets, layout, report_date, last_month)
+    load = measures.ticket_load(source.completed_moves, source.tables.support_tickets, layout, report_date, last_month)
     headline = F.when(F.expr("period IN ('mtd_this', 'mtd_last')"), ratio("recent_tickets", "orders"))
     return load.withColumn("headline_tpo", headline).drop("recent_tickets")
 
 
-def escalations(tables: Tables, report_date: date) -> DataFrame:
+def escalations(source: RowTallies, report_date: date) -> DataFrame:
     """Escalations from the two hand-kept sheets and damage claims, per completed move."""
-    escalated = sheets.escalations(tables.sheet_rows)
-    return measures.incidents(tables.move_orders, escalated, tables.support_tickets, _layout(report_date))
+    return measures.incidents(source, sheets.escalations(source.tables.sheet_rows), _layout(report_date))
 
 
 def _layout(report_date: date) -> Layout:

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulometer.digest import cities, sections
+from haulometer.digest.daily import StoredTallies
 from haulometer.digest.layout import NETWORK, SIZE
 from haulometer.digest.scorecard import full_scorecard, headline, scorecard, with_bands
 from haulometer.digest.windows import digest_periods, trend_weeks
-from haulometer.moving.arrival import START_TAP
-from haulometer.moving.rules import COMPLETED, INTRA_CITY
 from haulometer.operators.joins import stack
 from haulometer.operators.reshape import to_long
 from haulometer.plans.monthly_review import METRIC_TABLE
@@ -20,7 +19,6 @@ from haulometer.quality import audit, digest_checks
 from haulometer.settings import REPORT_DATE
 from haulometer.sources.store import Store
 from haulometer.sources.tables import Tables
-from haulometer.sources.workspace import stage
 
 HEADLINE_METRICS = (*digest_checks.CHECKED_METRICS, "leads", "conversion_pct", "ota_pct", "tpo", "escalation_pct")
 SHOWN_METRICS = ("orders", "aov", "nps", "detractor_pct")
@@ -37,9 +35,7 @@ SECTIONS = {
     "escalations": (sections.escalations, None),
 }
 
-# The times by which any measure dates a move, and the columns that none reads.
-_TIME_BASES = ("created_ts", "updated_ts", "shifting_ts", "shifting_started_ts", "completed_ts")
-_UNUSED_COLUMNS = ("attempts", "cancelled_by", "discount_coupon", "vendor_order_fare")
+DAYS_STORE = "days"
 
 
 class DigestCheckError(RuntimeError):
@@ -51,11 +47,12 @@ def publish_moving_digest(tables: Tables, store: Store, report_date: date) -> di
 
     They are ``headline``, ``scorecards``, ``city_grid``, ``grid_health``, ``city_trends`` and ``city_funnel``, each
     partitioned by segment. The findings of the checks are written beside them, even when they stop the release.
+    Sums and histograms are kept by day in the store, and only the days that changed since the last run are counted.
     """
     tables.verify("move_orders", "move_leads", "accounts", "supervisor_actions", "support_tickets", "sheet_rows")
     with store.part(f"report_date={report_date}").release() as release:
-        recent = _reported_activity(tables, report_date)
-        measured = release.write_all(_measurements(tables, recent, report_date))
+        source = StoredTallies(tables, store.part(DAYS_STORE), digest_periods(report_date).span)
+        measured = release.write_all(_measurements(source, report_date))
         by_section = stack([measured[f"sections/{name}"] for name in SECTIONS])
         by_city = stack([table for name, table in measured.items() if name.startswith("cities/")])
         grid = cities.mark_thin(cities.size_grid(by_city))
@@ -66,7 +63,7 @@ def publish_moving_digest(tables: Tables, store: Store, report_date: date) -> di
                 "city_grid": lambda: grid,
                 "grid_health": lambda: cities.grid_health(grid),
                 "city_trends": lambda: cities.weekly_trends(by_city),
-                "city_funnel": lambda: cities.funnel_movement(recent, report_date).withColumn("segment", F.lit("all")),
+                "city_funnel": lambda: cities.funnel_movement(source, report_date).withColumn("segment", F.lit("all")),
             },
             partition_by=["segment"],
         )
@@ -109,34 +106,24 @@ def stored_digest_audit(
     return result.findings
 
 
-def _reported_activity(tables: Tables, report_date: date) -> Tables:
-    """The tables, with the moves and start taps cut down to the digest's seven months in one pass over history."""
-    span = digest_periods(report_date).span
-    in_span = " OR ".join(f"({span.holds(time)})" for time in _TIME_BASES)
-    moves = stage(tables.move_orders.where(INTRA_CITY).where(in_span).drop(*_UNUSED_COLUMNS), "reported-moves")
-    completed = span.keep(moves.where(COMPLETED), "completed_ts")
-    starts = tables.supervisor_actions.where(START_TAP).join(completed, "order_id", "left_semi")
-    return tables.replacing(move_orders=moves, supervisor_actions=stage(starts.drop("id"), "reported-starts"))
-
-
-def _measurements(tables: Tables, recent: Tables, report_date: date) -> Mapping[str, Callable[[], DataFrame]]:
+def _measurements(source: StoredTallies, report_date: date) -> Mapping[str, Callable[[], DataFrame]]:
     """The steps that read more than a few thousand rows."""
 
     def section_values(name: str) -> DataFrame:
         compute, member = SECTIONS[name]
-        # An escalation can concern a move of any age.
-        wide = compute(tables if name == "escalations" else recent, report_date)
+        wide = compute(source, report_date)
         wide = wide.withColumnRenamed(member, "member") if member else wide.withColumn("member", F.lit("all"))
         return to_long(wide, ["period", "segment", "member"]).withColumn("section", F.lit(name))
 
+    # The steps that count rows take longest, so they start first.
     return {
-        **{f"sections/{name}": partial(section_values, name) for name in SECTIONS},
-        "cities/service": partial(cities.service_measures, recent, report_date),
-        "cities/tickets": partial(cities.ticket_measures, recent, report_date),
-        "cities/bookings": partial(cities.booking_measures, recent, digest_periods(report_date)),
-        "cities/funnel": partial(cities.funnel_measures, recent, trend_weeks(report_date)),
-        "cities/supply": partial(cities.supply_measures, recent, cities.grid_and_trend_periods(report_date)),
-        "recomputed": partial(digest_checks.recompute_from_daily_sums, tables, report_date),
+        "cities/tickets": partial(cities.ticket_measures, source, report_date),
+        "recomputed": partial(digest_checks.recompute_from_daily_sums, source.tables, report_date),
+        **{f"sections/{name}": partial(section_values, name) for name in reversed(SECTIONS)},
+        "cities/service": partial(cities.service_measures, source, report_date),
+        "cities/bookings": partial(cities.booking_measures, source, digest_periods(report_date)),
+        "cities/funnel": partial(cities.funnel_measures, source, trend_weeks(report_date)),
+        "cities/supply": partial(cities.supply_measures, source, cities.grid_and_trend_periods(report_date)),
     }
 
 

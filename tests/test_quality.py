@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from haulometer.digest import measures
 from haulometer.digest.layout import Layout
 from haulometer.digest.scorecard import scorecard
+from haulometer.digest.tallies import RowTallies
 from haulometer.digest.windows import digest_periods
 from haulometer.operators.reshape import to_long
 from haulometer.quality import reports
@@ -60,7 +61,7 @@ def test_a_baseline_with_other_columns_is_refused(spark, tmp_path):
 
 def test_one_altered_scorecard_cell_is_found_and_reported(spark, sample_dir, caplog):
     tables, report_date = Tables(spark, sample_dir), date(2026, 3, 31)
-    ratings = measures.ratings(tables.move_orders, Layout(digest_periods(report_date)))
+    ratings = measures.ratings(RowTallies(tables), Layout(digest_periods(report_date)))
     card = scorecard(to_long(ratings, ["segment", "period"]), ["segment"])
     altered = card.withColumn("full3", F.expr("full3 + if(segment = 'nn' AND metric = 'nps', 0.1, 0)"))
     with caplog.at_level(logging.WARNING):
