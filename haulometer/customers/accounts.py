@@ -41,12 +41,17 @@ def business_tables(tables: Tables) -> Tables:
     return tables.replacing(**{name: of_business_customers(getattr(tables, name), tables.accounts) for name in names})
 
 
-def with_customer_type(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The rows ``of_external_customers`` with their ``customer_type``; without an account it is Personal."""
+def with_account_flags(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """All rows, with whether ``of_external_customers`` and ``of_business_customers`` would keep them."""
     not_personal = accounts.where(f"is_internal OR {_BUSINESS}").select("customer_id", "is_internal")
-    return (
-        rows.where("customer_id IS NOT NULL")
-        .join(broadcast_if_small(not_personal), "customer_id", "left")
-        .where("is_internal IS NOT TRUE")
-        .selectExpr(*rows.columns, "if(is_internal IS NULL, 'Personal', 'Business') AS customer_type")
+    return rows.join(broadcast_if_small(not_personal), "customer_id", "left").selectExpr(
+        *rows.columns,
+        "customer_id IS NOT NULL AND is_internal IS NOT TRUE AS is_external",
+        "is_internal IS FALSE AS is_business",
     )
+
+
+def with_customer_type(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The rows ``of_external_customers`` with their ``customer_type``; without an account it is Personal."""
+    flagged = with_account_flags(rows, accounts).where("is_external")
+    return flagged.selectExpr(*rows.columns, "if(is_business, 'Business', 'Personal') AS customer_type")

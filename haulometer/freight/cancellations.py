@@ -1,13 +1,15 @@
 """When and why freight orders are cancelled, and whether the customer comes back."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulometer.freight.demand import shipment_cell
 from haulometer.freight.rules import CANCELLED, COMPLETED, cancelled_at, cancelled_quickly, driver_found
 from haulometer.functions.expressions import first_match, named
+from haulometer.functions.lists import has_entry
 from haulometer.functions.measures import percent, share, total
 from haulometer.functions.times import elapsed_seconds, local_day, seconds_between
+from haulometer.operators.grouping import with_totals
 from haulometer.operators.joins import lookup
 from haulometer.operators.percentiles import histogram, read_percentiles
 from haulometer.operators.periods import MONTHLY, Cut, DateRange
@@ -26,6 +28,11 @@ LIFE_BANDS = {
     "over_30": "value > 30",
 }
 
+# Words in a recorded reason that tell who is responsible, in order of precedence.
+DRIVER_WORDS = ("driver",)
+PLATFORM_WORDS = ("too long",)
+CUSTOMER_WORDS = ("mistake", "cheaper", "not ready", "wrong weight")
+
 
 def cancellation_stage(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Cancellations by whether a driver had been found and by whole hours before or after the pickup slot.
@@ -45,14 +52,13 @@ def cancellation_stage(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
         .when(F.expr("timing = 'after_slot'"), elapsed_seconds("pickup_slot_end", "called_off_at"))
         .otherwise(0)
     )
-    counted = F.expr(CANCELLED) & ~cancelled_quickly()
     groups = (
         cut.label(orders, "created_at", utc=True)
         .withColumn("called_off_at", cancelled_at())
         .withColumn("timing", timing)
         .groupBy(
             cut.key,
-            F.when(counted, first_match({"after_driver": driver_found()}, "before_driver")).alias("stage"),
+            _stage_if_counted().alias("stage"),
             "timing",
             F.least(F.floor(seconds_off / 3600), F.lit(MOST_HOURS_OFF)).cast("int").alias("hours_off"),
         )
@@ -62,6 +68,37 @@ def cancellation_stage(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     return groups.withColumn("share_pct", percent("cancelled", all_orders)).where("stage IS NOT NULL")
 
 
+def cancellation_attribution(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+    """Cancellations before and after a driver was found, and ``all`` of them, by the ``party`` that is responsible.
+
+    A complaint about the driver is the partner's once there is one, and the platform's before. Quick cancellations
+    are not counted, but stay in the base of ``placed_pct``, which is all orders. ``share_pct`` is within a stage.
+    """
+
+    def mentions(words: tuple[str, ...]) -> Column:
+        return has_entry("cancellations", " OR ".join(f"contains(lower(it.reason), '{word}')" for word in words))
+
+    parties = {
+        "partner": mentions(DRIVER_WORDS) & driver_found(),
+        "platform": mentions(DRIVER_WORDS + PLATFORM_WORDS),
+        "customer": mentions(CUSTOMER_WORDS),
+    }
+    groups = (
+        cut.label(orders, "created_at", utc=True)
+        .groupBy(cut.key, *named(stage=_stage_if_counted(), party=first_match(parties, "unknown")))
+        .agg(*named(orders="count(*)"))
+        .withColumn("placed", F.sum("orders").over(Window.partitionBy(cut.key)))
+    )
+    return (
+        with_totals(groups.where("stage IS NOT NULL"), stage="all")
+        .groupBy(cut.key, "stage", "party")
+        .agg(*named(cancelled="sum(orders)", placed="max(placed)"))
+        .withColumn("share_pct", percent("cancelled", F.sum("cancelled").over(Window.partitionBy(cut.key, "stage"))))
+        .withColumn("placed_pct", percent("cancelled", "placed"))
+        .drop("placed")
+    )
+
+
 def cancellation_profile(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Cancelled orders and the minutes they lived, overall and under each reason and source they recorded."""
     reason = "if(it.reason ILIKE 'other%', 'Text Box', coalesce(it.reason, 'Unknown'))"
@@ -149,3 +186,9 @@ def rebooking_rates(orders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
             *(share(f"latency IN ({listed})").alias(f"within_{band}_pct") for band, listed in within.items()),
         )
     )
+
+
+def _stage_if_counted() -> Column:
+    """Null unless the order was cancelled after its first minute, or at an unknown time."""
+    counted = F.expr(CANCELLED) & ~cancelled_quickly()
+    return F.when(counted, first_match({"after_driver": driver_found()}, "before_driver"))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.digest.layout import NETWORK
-from haulometer.freight.rules import ACTIVE_ROUTE, COMPLETED, DELIVERED
-from haulometer.freight.trips import trip_riders
+from haulometer.freight.rules import ACTIVE_ROUTE, COMPLETED, DELIVERED, latest_links, owners_trucks
+from haulometer.freight.trips import riders_of_trips_in, trip_riders
 from haulometer.functions.expressions import named
-from haulometer.functions.measures import percent, ratio, total
+from haulometer.functions.measures import percent, ratio, share, total
 from haulometer.functions.times import local_day
 from haulometer.operators.grouping import with_totals
 from haulometer.operators.joins import lookup
@@ -15,21 +15,26 @@ from haulometer.operators.periods import MONTHLY, Cut
 from haulometer.sources.workspace import stage
 
 
-def clubbing_efficiency(orders: DataFrame, links: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+def fleet_riders(orders: DataFrame, links: DataFrame) -> DataFrame:
+    """The delivered ``trip_riders``, with what the two reports on them need."""
+    return trip_riders(orders, links, "external_id", "pickup_slot_end").where(DELIVERED)
+
+
+def clubbing_efficiency(orders: DataFrame, riders: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Orders per trip and utilisation of the trips that could have been shared, so that solo trips show.
 
     An order could be clubbed if another completed one, on a trip or not, has its route and local pickup day. A trip
     counts if it has such an order, on the earliest such day, and then with all its orders.
     """
-    slots = orders.where(COMPLETED).withColumn("slot_day", local_day("pickup_slot_end"))
-    slots = slots.withColumn(
-        "slot", F.expr("if(route_id IS NULL OR slot_day IS NULL, NULL, struct(route_id, slot_day))")
-    )
-    crowded = slots.groupBy("slot").agg(*named(could_share="count(*) > 1")).where("could_share")
-    marked = lookup(slots, crowded, "slot", row_id="order_id")
+
+    def with_slot(rows: DataFrame) -> DataFrame:
+        slot = F.expr("if(route_id IS NULL OR slot_day IS NULL, NULL, struct(route_id, slot_day))")
+        return rows.withColumn("slot_day", local_day("pickup_slot_end")).withColumn("slot", slot)
+
+    slots = with_slot(orders.where(COMPLETED)).groupBy("slot").agg(*named(could_share="count(*) > 1"))
+    riders = with_slot(riders_of_trips_in(riders, cut.span, "pickup_slot_end"))
     trips = (
-        trip_riders(marked, links, "slot_day", "could_share")
-        .where(DELIVERED)
+        lookup(riders, slots.where("could_share"), "slot", row_id="order_id")
         .groupBy("batch_id")
         .agg(
             *named(
@@ -50,13 +55,13 @@ def clubbing_efficiency(orders: DataFrame, links: DataFrame, cut: Cut = MONTHLY)
     return cut.label(trips, "first_chance").groupBy(cut.key).agg(*measures)
 
 
-def fleet_activity(orders: DataFrame, links: DataFrame, trip_log: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+def fleet_activity(riders: DataFrame, trip_log: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Trips by their first booking, the distinct vehicles that ran them, and what the owners were paid.
 
     The log repeats a trip's whole cost on its orders' lines, so the largest counts, once.
     """
     payouts = trip_log.groupBy("external_id").agg(*named(payout="max(cost)"))
-    riders = trip_riders(orders, links, "external_id").where(DELIVERED).join(payouts, "external_id", "left")
+    riders = riders_of_trips_in(riders, cut.span, "created_at").join(payouts, "external_id", "left")
     riders = stage(riders.select("batch_id", "created_at", "plates", "payout"), "paid-riders")
     trips = riders.groupBy("batch_id").agg(*named(first_booked="min(created_at)", payout="max(payout)"))
 
@@ -83,6 +88,33 @@ def fleet_activity(orders: DataFrame, links: DataFrame, trip_log: DataFrame, cut
     )
 
 
+def owner_batch_completion(orders: DataFrame, links: DataFrame, partners: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+    """The batches that each truck owner accepted, by their first booking, and how many of them the owner completed.
+
+    Acceptance is not recorded, so any assignment of an owner's truck to an order now on the batch stands for it.
+    The batch is theirs to the end if such an assignment is still active on a delivered order of a finished batch.
+    """
+    carried = f"{COMPLETED} AND {DELIVERED} AND batch_status = 2"
+    trucks = "transform(assignments, it -> struct(it.registration_number AS plate, it.is_active AND carried AS kept))"
+    on_batches = orders.join(latest_links(links), "order_id").withColumn("carried", F.expr(carried))
+    # An order without a truck still dates its batch.
+    tries = (
+        on_batches.selectExpr("batch_id", "created_at", f"inline_outer({trucks})")
+        .groupBy("batch_id", "plate")
+        .agg(*named(first_booked="min(created_at)", kept="bool_or(kept)"))
+    )
+    tries = stage(tries, "batch-trucks")
+    batches = cut.label(tries.groupBy("batch_id").agg(*named(began="min(first_booked)")), "began", utc=True)
+    accepted = (
+        lookup(tries, batches, "batch_id", "inner")
+        .join(owners_trucks(partners), "plate")
+        .groupBy(cut.key, "partner_id", "batch_id")
+        .agg(*named(kept="bool_or(kept)"))
+    )
+    counts = named(accepted="count(*)", completed="count_if(kept)", completion_pct=share("kept"))
+    return accepted.groupBy(cut.key, "partner_id").agg(*counts)
+
+
 def reallocation_rate(orders: DataFrame, routes: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Of the orders that were ever given a vehicle, those given two or more different ones, per city and overall."""
     cities = routes.where(ACTIVE_ROUTE).selectExpr("route_id", "pickup_city AS city")

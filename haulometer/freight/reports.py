@@ -71,6 +71,11 @@ def cancellation_stage(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -
     return cancellations.cancellation_stage(customer_orders(Tables(spark, data_dir)), cut)
 
 
+def cancellation_attribution(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+    """Whether the customer, the partner or the platform is behind cancellations before and after a driver is found."""
+    return cancellations.cancellation_attribution(customer_orders(Tables(spark, data_dir)), cut)
+
+
 def cancellation_profile(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
     """Why and through whom orders are cancelled, and how long they had lived."""
     return cancellations.cancellation_profile(customer_orders(Tables(spark, data_dir)), cut)
@@ -175,6 +180,13 @@ def pickup_drop_sla(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> D
     return service.pickup_drop_sla(customer_orders(tables), sheets.trip_log(tables.sheet_rows), cut)
 
 
+def batching_sla_breaches(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+    """How much more often pickups and drops are late on shared trips than on solo ones."""
+    tables = Tables(spark, data_dir)
+    trip_log = sheets.trip_log(tables.sheet_rows)
+    return service.batching_sla_breaches(customer_orders(tables), tables.batch_links, trip_log, cut)
+
+
 def perfect_orders(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
     """How many orders keep every promise: pickup, delivery, weight and no damage."""
     tables = Tables(spark, data_dir)
@@ -192,13 +204,21 @@ def owner_service_levels(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY)
 def clubbing_efficiency(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
     """Orders per trip and utilisation where sharing was possible, with the solo trips that missed the chance."""
     tables = Tables(spark, data_dir)
-    return fleet.clubbing_efficiency(customer_orders(tables), tables.batch_links, cut)
+    orders = customer_orders(tables)
+    return fleet.clubbing_efficiency(orders, fleet.fleet_riders(orders, tables.batch_links), cut)
 
 
 def fleet_activity(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
     """How many vehicles work, how many trips each runs, and what owners earn per trip and per vehicle."""
     tables = Tables(spark, data_dir)
-    return fleet.fleet_activity(customer_orders(tables), tables.batch_links, sheets.trip_log(tables.sheet_rows), cut)
+    riders = fleet.fleet_riders(customer_orders(tables), tables.batch_links)
+    return fleet.fleet_activity(riders, sheets.trip_log(tables.sheet_rows), cut)
+
+
+def owner_batch_completion(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
+    """How many of the batches that each truck owner took on they carried to completion."""
+    tables = Tables(spark, data_dir)
+    return fleet.owner_batch_completion(customer_orders(tables), tables.batch_links, tables.partners, cut)
 
 
 def reallocation_rate(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:

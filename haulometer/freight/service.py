@@ -7,6 +7,7 @@ from haulometer.freight.rules import (
     COMPLETED,
     active_plates,
     declared_grams,
+    delivered_links,
     measured_grams,
     owners_trucks,
     with_pickup_city,
@@ -16,9 +17,11 @@ from haulometer.functions.lists import largest, smallest
 from haulometer.functions.measures import GRAMS_PER_KG, count_where, percent, share
 from haulometer.functions.times import elapsed_seconds, local_day, to_local, utc_time_on
 from haulometer.operators.grouping import pick_first
+from haulometer.operators.joins import lookup
 from haulometer.operators.percentiles import percentiles
 from haulometer.operators.periods import MONTHLY, Cut
 from haulometer.operators.reshape import to_rows
+from haulometer.sources.workspace import stage
 
 # Vehicles for a slot are not looked for before this local hour of its day.
 DISPATCH_OPENS_HOUR = 8
@@ -99,6 +102,35 @@ def owner_service_levels(
     )
 
 
+def batching_sla_breaches(orders: DataFrame, links: DataFrame, trip_log: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
+    """Late pickups, late drops and ``either``, on shared against solo trips, and the excess in percentage points.
+
+    A trip is shared if it delivered another of these orders, of whatever period and logged or not. A pickup has an
+    hour's grace. Each leg measures only the orders that have its times and deadlines.
+    """
+    delivered = orders.where(COMPLETED).join(delivered_links(links), "order_id")
+    columns = ("external_id", "batch_id", "created_at", "pickup_slot_end", "estimated_delivery_ts")
+    delivered = stage(delivered.select(*columns), "delivered-orders")
+    trips = delivered.groupBy("batch_id").agg(*named(is_shared="count(*) > 1"))
+    logged = _with_log_line(lookup(cut.label(delivered, "created_at", utc=True), trips, "batch_id"), trip_log)
+    pickup, drop = ~_picked_up_in_grace(), ~_dropped_in_time()
+    legs = {"pickup": pickup, "drop": drop, "either": F.when(pickup.isNotNull() & drop.isNotNull(), pickup | drop)}
+    return (
+        to_rows(logged, [cut.key, "is_shared"], "leg", {leg: {"breached": late} for leg, late in legs.items()})
+        .where("breached IS NOT NULL")
+        .groupBy(cut.key, "leg")
+        .agg(
+            *named(
+                shared_orders="count_if(is_shared)",
+                solo_orders="count_if(NOT is_shared)",
+                shared_breach_pct=share("breached", "is_shared"),
+                solo_breach_pct=share("breached", "NOT is_shared"),
+            )
+        )
+        .withColumn("excess_points", F.expr("shared_breach_pct - solo_breach_pct"))
+    )
+
+
 def perfect_orders(orders: DataFrame, trip_log: DataFrame, claims: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     """Completed orders in which nothing went wrong, and how many failed each test.
 
@@ -164,11 +196,17 @@ def _with_damage(orders: DataFrame, claims: DataFrame) -> DataFrame:
     return orders.join(damage.agg(*verdicts), "external_id", "left")
 
 
+def _picked_up_in_grace() -> Column:
+    return F.col("reached_pickup") <= to_local("pickup_slot_end + INTERVAL 1 HOUR")
+
+
+def _dropped_in_time() -> Column:
+    return F.col("reached_drop") <= to_local("estimated_delivery_ts")
+
+
 def _punctuality() -> list[Column]:
     """Aggregates over completed orders with their log lines."""
-    logged = F.isnotnull("reached_drop")
-    in_grace = F.col("reached_pickup") <= to_local("pickup_slot_end + INTERVAL 1 HOUR")
-    dropped = F.col("reached_drop") <= to_local("estimated_delivery_ts")
+    logged, in_grace, dropped = F.isnotnull("reached_drop"), _picked_up_in_grace(), _dropped_in_time()
     promises = {
         "pickup_pct": F.col("reached_pickup") <= to_local("pickup_slot_end"),
         "pickup_grace_pct": in_grace,

@@ -43,6 +43,12 @@ def partner_engagement(spark: SparkSession, data_dir: str, span: DateRange = ALL
     return supply.partner_engagement(Tables(spark, data_dir).partners, span)
 
 
+def heavy_supply_balance(spark: SparkSession, data_dir: str, span: DateRange = ALL_TIME) -> DataFrame:
+    """Each day's requests against the drivers at work in each region, to show where supply is short."""
+    tables = Tables(spark, data_dir)
+    return supply.supply_balance(reported_requests(tables.heavy_demand, tables.accounts), tables.partners, span)
+
+
 def heavy_cancellations(spark: SparkSession, data_dir: str, cut: Cut = MONTHLY) -> DataFrame:
     """Whether requests are lost before or after a vehicle is found, and who is responsible, by category."""
     tables = Tables(spark, data_dir)

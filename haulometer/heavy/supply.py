@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from haulometer.functions.expressions import all_of, named
 from haulometer.functions.measures import ratio, share
-from haulometer.heavy.demand import REPORTED_VEHICLE
-from haulometer.operators.periods import ALL_TIME, MONTHLY, Cut, DateRange
+from haulometer.heavy.demand import CLOSED, COMPLETED, REPORTED_VEHICLE
+from haulometer.operators.joins import stack
+from haulometer.operators.periods import ALL_TIME, MONTHLY, Calendar, Cut, DateRange
 
 # A partner works on a day when logged in for longer than this in one region.
 WORKING_HOURS = 0.5
@@ -34,6 +35,19 @@ def active_partners(partners: DataFrame, cut: Cut = MONTHLY) -> DataFrame:
     return shifts.groupBy(cut.key).agg(*named(active_partners="count(DISTINCT partner_id)"))
 
 
+def supply_balance(requests: DataFrame, partners: DataFrame, span: DateRange = ALL_TIME) -> DataFrame:
+    """Each day's closed requests in each region against the partners who worked there, whoever drove."""
+    asked = Calendar("day", span).label(requests.where(all_of(CLOSED, "geo_region_id IS NOT NULL")), "order_time")
+    asked = asked.selectExpr("day", "geo_region_id", f"{COMPLETED} AS is_completed")
+    return (
+        stack([asked, working_shifts(partners, span)])
+        .groupBy("day", "geo_region_id")
+        .agg(*named(demand="count(is_completed)", completed="count_if(is_completed)", active_partners="count(hours)"))
+        .withColumn("partners_per_demand", ratio("active_partners", "demand"))
+        .withColumn("orders_per_partner", ratio("completed", "active_partners"))
+    )
+
+
 def partner_engagement(partners: DataFrame, span: DateRange = ALL_TIME) -> DataFrame:
     """Per month: how many days its active partners worked, how many are regulars, and the hours of a working day."""
     return (

@@ -2,56 +2,71 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulometer.customers import retention, suppliers
-from haulometer.customers.accounts import business_tables
+from haulometer.customers.accounts import of_business_customers, with_account_flags
 from haulometer.digest.layout import NETWORK
 from haulometer.freight import fleet, service
-from haulometer.freight.rules import customer_orders
+from haulometer.freight.rules import COMPLETED
 from haulometer.functions.measures import ratio
 from haulometer.operators.joins import stack
-from haulometer.operators.periods import Calendar, DateRange
-from haulometer.operators.reshape import to_long, to_rows
+from haulometer.operators.periods import ONE_DAY, Calendar, DateRange
+from haulometer.operators.reshape import empty_table, to_long, to_rows
 from haulometer.quality.audit import check_percentages
+from haulometer.session import run_together
 from haulometer.sessions import funnel
+from haulometer.sessions.events import BOOKING_CLICK, LIST_SHOWN, QUOTE_SHOWN, may_name_freight
 from haulometer.sources import sheets
+from haulometer.sources.schemas import SCHEMAS
 from haulometer.sources.store import Store
 from haulometer.sources.tables import Tables
+from haulometer.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
 _INPUTS = (
     "freight_orders", "accounts", "app_events", "batch_links", "partners", "routes", "sheet_rows", "freight_claims"
 )
+_ORDER_COLUMNS = (
+    *("order_id", "external_id", "customer_id", "route_id", "state", "created_at"),
+    *("pickup_slot_start", "pickup_slot_end", "estimated_delivery_ts", "loads", "assignments"),
+)
+_EVENT_COLUMNS = ("customer_id", "app_session_id", "event_name", "event_timestamp", "variable_attr")
 
 
 def publish_freight_review(tables: Tables, store: Store, months: DateRange) -> dict[str, DataFrame]:
     """Publish the review of some months in place of the earlier one, and return its tables.
 
     They are ``review`` (section, month, metric, value, change), ``demand`` with its numerators and denominators,
-    ``owner_service_levels``, and the percentages that are ``out_of_range``. Sections are computed over all history
-    and cut afterwards, since first orders, idle spells and the first month's change depend on earlier months.
+    ``owner_service_levels``, and the percentages that are ``out_of_range``. First orders and idle spells depend on all
+    history. The other sections take only the months themselves and their neighbours, for changes and retention.
     """
     tables.verify(*_INPUTS)
-    orders, links, claims = customer_orders(tables), tables.batch_links, tables.freight_claims
-    trip_log = sheets.trip_log(tables.sheet_rows)
+    around = DateRange.months(months.first and months.first - ONE_DAY, months.last and months.last + ONE_DAY)
+    staged, cut, claims = _stage_inputs(tables, around), Calendar("month", around), tables.freight_claims
+    orders, riders, trip_log = staged["orders"].where("is_external"), staged["riders"], staged["trip_log"]
 
     def network_reallocations() -> DataFrame:
-        return fleet.reallocation_rate(orders, tables.routes).where(F.col("city") == NETWORK).drop("city")
+        return fleet.reallocation_rate(orders, tables.routes, cut).where(F.col("city") == NETWORK).drop("city")
+
+    def owner_supply() -> DataFrame:
+        return suppliers.owner_supply(around.keep(staged["orders"], "created_at", utc=True), tables.partners)
 
     def section(name: str, report: DataFrame) -> DataFrame:
         return months.keep(_with_change(to_long(report, ["month"])), "month").withColumn("section", F.lit(name))
 
+    demand = business_demand(orders.where("is_business"), staged["events"], cut)
     parts = {
-        "demand": lambda: months.keep(_with_change(business_demand(tables)), "month"),
-        "parts/perfect_orders": lambda: section("marketplace", service.perfect_orders(orders, trip_log, claims)),
-        "parts/clubbing": lambda: section("marketplace", fleet.clubbing_efficiency(orders, links)),
+        "demand": lambda: months.keep(_with_change(demand), "month"),
+        "parts/perfect_orders": lambda: section("marketplace", service.perfect_orders(orders, trip_log, claims, cut)),
+        "parts/clubbing": lambda: section("marketplace", fleet.clubbing_efficiency(orders, riders, cut)),
         "parts/reallocations": lambda: section("marketplace", network_reallocations()),
-        "parts/owners": lambda: section("supply", suppliers.owner_supply(tables.freight_orders, tables.partners)),
-        "parts/fleet": lambda: section("supply", fleet.fleet_activity(orders, links, trip_log)),
+        "parts/owners": lambda: section("supply", owner_supply()),
+        "parts/fleet": lambda: section("supply", fleet.fleet_activity(riders, trip_log, cut)),
     }
     owners = service.owner_service_levels(orders, tables.partners, trip_log, claims, Calendar("month", months))
     with store.release() as release:
@@ -80,11 +95,28 @@ def freight_product_review(
     return publish_freight_review(Tables(spark, data_dir), Store(spark, output_dir), months)["demand"]
 
 
-def business_demand(tables: Tables) -> DataFrame:
-    """Business customers' funnel, newcomers, repeat share and reactivation, in the months in which they ordered."""
-    business = business_tables(tables)
-    orders, events, accounts = business.freight_orders, business.app_events, business.accounts
-    steps, newcomers = funnel.sessions_per_step(events), funnel.sessions_before_first_order(events, orders, accounts)
+def _stage_inputs(tables: Tables, months: DateRange) -> dict[str, DataFrame]:
+    """Write the narrow tables that the sections share, each from one scan of its source."""
+    orders, accounts = tables.freight_orders, tables.accounts
+    orders = orders.where(f"{COMPLETED} OR {months.finds(orders, 'created_at', utc=True)}").select(*_ORDER_COLUMNS)
+    events = DateRange(last=months.last).keep(tables.app_events, "event_timestamp", utc=True)
+    events = events.where(F.expr(f"{QUOTE_SHOWN} OR {BOOKING_CLICK}") | F.expr(LIST_SHOWN) & may_name_freight())
+    sources = {
+        "orders": with_account_flags(orders, accounts),
+        "events": of_business_customers(events.select(*_EVENT_COLUMNS), accounts),
+        "trip_log": sheets.trip_log(tables.sheet_rows),
+    }
+    staged = run_together(tables.spark, {name: partial(stage, rows, name) for name, rows in sources.items()})
+    riders = fleet.fleet_riders(staged["orders"].where("is_external"), tables.batch_links)
+    return staged | {"riders": stage(riders, "riders")}
+
+
+def business_demand(orders: DataFrame, events: DataFrame, cut: Calendar) -> DataFrame:
+    """The funnel, newcomers, repeat share and reactivation in the months with orders, from business customers' rows."""
+    # The rows are those of external customers already, so there is no account left to exclude.
+    accounts = empty_table(orders.sparkSession, SCHEMAS["accounts"])
+    steps = funnel.sessions_per_step(events, cut)
+    newcomers = funnel.sessions_before_first_order(events, orders, accounts, cut)
     fractions = [
         _fractions(steps, view_to_quote=("quoted", "viewed"), quote_to_book=("clicked", "quoted")),
         _fractions(newcomers, sessions_before_order=("sessions", "customers")),

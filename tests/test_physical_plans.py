@@ -6,7 +6,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.digest.reports import digest_allocation
@@ -19,41 +19,14 @@ from haulometer.operators.joins import BROADCAST_ROWS, broadcast_if_small, looku
 from haulometer.operators.periods import Calendar, DateRange
 from haulometer.operators.sequences import fold_chains, with_previous
 from haulometer.plans.freight_digest import freight_daily_history
+from haulometer.plans.freight_review import freight_product_review
 from haulometer.plans.monthly_review import monthly_review_publish
 from haulometer.plans.moving_digest import moving_daily_digest
 from haulometer.sessions.reports import listing_engagement, session_funnel
 from haulometer.sources.schemas import SCHEMAS
 from haulometer.sources.tables import Tables
 from tests.rows import shipment
-from tests.support import arrow_table, only_row, plan_of, session_settings
-
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
-
-
-def largest_task_share(frame) -> float:
-    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
-@pytest.fixture
-def written(monkeypatch) -> list[DataFrame]:
-    """Every frame that is written as a table during the test."""
-    frames = []
-    for name in ("parquet", "saveAsTable"):
-
-        def write(writer, *arguments, original=getattr(DataFrameWriter, name), **options):
-            frames.append(writer._df)
-            original(writer, *arguments, **options)
-
-        monkeypatch.setattr(DataFrameWriter, name, write)
-    return frames
+from tests.support import AS_IF_LARGE, arrow_table, largest_task_share, only_row, plan_of, session_settings
 
 
 def scanned_tables(frames: list[DataFrame]) -> Counter:
@@ -171,10 +144,10 @@ def test_a_timeline_is_split_however_short_and_even_after_a_join_on_its_key(spar
         (moving_daily_digest, {"move_orders": 5, "supervisor_actions": 1}),
         (monthly_review_publish, {"move_orders": 1, "supervisor_actions": 1}),
         (freight_daily_history, {"batch_links": 1}),
+        (freight_product_review, {"freight_orders": 1, "app_events": 1, "batch_links": 1, "sheet_rows": 1}),
     ],
 )
-def test_the_steps_of_a_job_share_their_scans(spark, sample_dir, monkeypatch, written, job, scans):
-    persist = type(spark.range(0)).persist
-    monkeypatch.setattr(type(spark.range(0)), "persist", lambda frame: written.append(frame) or persist(frame))
+def test_the_steps_of_a_job_share_their_scans(spark, sample_dir, written, job, scans):
     job(spark, sample_dir)
-    assert {table: scanned_tables(written)[table] for table in scans} == scans
+    scanned = scanned_tables(written)
+    assert {table: scanned[table] for table in scans} == scans
