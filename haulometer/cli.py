@@ -31,8 +31,10 @@ from haulometer.plans import (
     imports,
     metric_requests,
     monthly_review,
+    move_mart,
     moving_digest,
     review_history,
+    table_layout,
 )
 from haulometer.quality import reports as quality
 from haulometer.session import build_session
@@ -41,6 +43,8 @@ from haulometer.streaming import chains, demand, sessions
 
 _REPORTS = (moving, digest, freight, heavy, customers, app, quality)
 _JOBS = (
+    table_layout,
+    move_mart,
     monthly_review,
     review_history,
     metric_requests,

@@ -31,8 +31,9 @@ def route_totals(orders: DataFrame, routes: DataFrame, report_day: date) -> Data
     """
     days = DateRange.ending(report_day, RECENT_DAYS)
     booked, paid = days.holds("created_at", utc=True), all_of(COMPLETED, days.holds("updated_at", utc=True))
+    either = f"{days.finds(orders, 'created_at', utc=True)} OR {days.finds(orders, 'updated_at', utc=True)}"
     totals = (
-        with_route_label(orders.where(f"({booked}) OR ({paid})"), routes)
+        with_route_label(orders.where(either), routes)
         .groupBy("route")
         .agg(
             *named(

@@ -15,6 +15,7 @@ from tests.support import rows_of
 REQUIRED_OPTIONS = {
     "duration_baseline_check": ["--baseline-csv", "baseline.csv"],
     "metric_request": ["--metric", "nps"],
+    "move_mart": ["--open-month", "2026-07"],
     "review_history_refresh": ["--open-month", "2026-07"],
     "snapshot_import": ["--fields", "orders", "fare"],
 }
