@@ -21,6 +21,7 @@ from haulometer.operators.sequences import fold_chains
 
 COORDINATES = ("pickup_lat", "pickup_lng", "drop_lat", "drop_lng")
 CHAIN_ORDER = ("created_at", "external_id", "order_id")
+CHAIN_VALUES = ("day", "completed", "pickup", "dropoff")
 
 
 def daily_demand(orders: DataFrame, cut: Cut = DAILY) -> DataFrame:
@@ -67,29 +68,28 @@ def chain_steps(orders: DataFrame, keep_unrecorded: bool = False) -> DataFrame:
     )
 
 
-def demand_chains(steps: DataFrame) -> DataFrame:
-    """Fold ``chain_steps`` into one row per shipment that a customer tried to send.
+def another_try() -> Column:
+    """Whether the step ``head`` is another try at sending the shipment of the step before it, ``previous``.
 
-    An order is another try at the one before it when that did not complete, was placed on the same or the
-    previous day, and has both ends in the same places. A chain runs from ``day`` to ``last_day``, and
-    ``position`` is where it starts in the customer's timeline.
+    It is when that did not complete, was placed on the same or the previous day, and has both ends in the same places.
     """
-    another_try = (
+    return (
         F.expr("NOT previous.completed AND datediff(head.day, previous.day) <= 1")
         & same_place("previous.pickup", "head.pickup")
         & same_place("previous.dropoff", "head.dropoff")
     )
-    values = ["day", "completed", "pickup", "dropoff"]
+
+
+def demand_chains(steps: DataFrame) -> DataFrame:
+    """Fold ``chain_steps`` into one row per shipment that a customer tried to send."""
+    return described_chains(fold_chains(steps, ["customer_id"], CHAIN_ORDER, CHAIN_VALUES, another_try(), orders="1"))
+
+
+def described_chains(chains: DataFrame, *keep: str) -> DataFrame:
+    """Folded chains as they are reported, each dated by its first order."""
     # Nothing follows a completed order, so a chain is fulfilled exactly when its last order completed.
-    return fold_chains(steps, ["customer_id"], CHAIN_ORDER, values, another_try, orders="1").selectExpr(
-        "head.order_id AS first_order_id",
-        "customer_id",
-        "head.day AS day",
-        "orders",
-        "tail.completed AS fulfilled",
-        "tail.day AS last_day",
-        "struct(head.created_at, head.external_id, head.order_id) AS position",
-    )
+    first = ("head.order_id AS first_order_id", "customer_id", "head.day AS day")
+    return chains.selectExpr(*first, "orders", "tail.completed AS fulfilled", *keep)
 
 
 def unique_demand(orders: DataFrame, cut: Cut = DAILY, keep_unrecorded: bool = False) -> DataFrame:

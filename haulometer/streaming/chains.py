@@ -1,30 +1,47 @@
 """Demand chains, kept right as orders arrive out of order.
 
-A late order can extend, join or split chains from any time, so the orders are kept in a table and not in executor
-memory. A batch rebuilds only the end of each affected customer's timeline, from the first chain it can touch.
+A late order can extend, join or split chains from any time, so nothing is ever forgotten and there is no watermark.
+The state lies in RocksDB, where a batch looks up its own keys and touches no others.
+
+It has two levels, so that a busy customer is not one huge entry. The first stream keeps each customer's orders by
+clock hour, and folds the hours that a batch touches into pieces of chains. Only an hour's first and last piece can
+go on in another hour. The second stream keeps just those by customer, and joins them up for the customers touched.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from haulometer.freight.demand import CHAIN_ORDER, chain_steps, demand_chains
+from haulometer.freight.demand import CHAIN_ORDER, CHAIN_VALUES, another_try, chain_steps, described_chains
 from haulometer.functions.expressions import named
-from haulometer.operators.joins import lookup
+from haulometer.functions.times import clock_number
+from haulometer.operators.grouping import pick_first
+from haulometer.operators.sequences import join_pieces
 from haulometer.sources.store import Release, Store
 from haulometer.sources.tables import Tables
-from haulometer.streaming.changes import ChangingTable, GrowingTable, in_buckets_of, once_per_batch
+from haulometer.streaming.changes import ChangingTable, once_per_batch
 from haulometer.streaming.demand import arriving_orders
 from haulometer.streaming.runner import catch_up
 
-STEPS = GrowingTable("steps", owner="customer_id")
+# A batch replaces whole parts: the inner chains of a customer's hour, or all that were joined across their hours.
 CHAINS = ChangingTable(
     "chains",
-    key="first_order_id",
+    key="part",
     owner="customer_id",
     schema="first_order_id BIGINT, customer_id BIGINT, day DATE, orders BIGINT, fulfilled BOOLEAN",
 )
+ACROSS_HOURS = -1
+
+PIECE_LOG = "pieces"
+_LOG_SCHEMA = "customer_id BIGINT, hour BIGINT, version BIGINT, outer_pieces STRING, inner_pieces STRING"
+_PART_SCHEMA = "customer_id BIGINT, hour BIGINT, version BIGINT, pieces STRING"
+
+# Pieces pass through the second state as text, so that the rules stay in one place.
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def stream_demand_chains(
@@ -32,31 +49,69 @@ def stream_demand_chains(
 ) -> DataFrame:
     """Bring the table of demand chains up to date and return it, with the chains that are still open."""
     store = Store(spark, output_dir)
-    steps = chain_steps(arriving_orders(Tables(spark, data_dir), files_per_batch))
-    catch_up(steps, store, once_per_batch(store, update_chains))
+    by_hour = store.part("hours")
+    hours = (
+        chain_steps(arriving_orders(Tables(spark, data_dir), files_per_batch))
+        .groupBy("customer_id", clock_number("created_at", "hour").alias("hour"))
+        .agg(F.collect_list(F.struct(*CHAIN_ORDER, *CHAIN_VALUES)).alias("steps"))
+    )
+
+    def log_pieces(touched: DataFrame, batch_id: int) -> None:
+        # A row replaces its hour's earlier versions, so logging a batch twice does no harm.
+        by_hour.append_log(PIECE_LOG, _hour_pieces(touched).withColumn("version", F.lit(batch_id).cast("bigint")))
+
+    catch_up(hours, by_hour, log_pieces, mode="update", large_state=True)
+    step_type = hours.schema["steps"].dataType.elementType.simpleString()
+    update = once_per_batch(store, partial(_replace_parts, step_type))
+    catch_up(_touched_parts(by_hour.stream_log(PIECE_LOG, _LOG_SCHEMA)), store, update, mode="update", large_state=True)
     return CHAINS.read(store)
 
 
-def update_chains(batch: DataFrame, release: Release, earlier: Sequence[Release]) -> None:
-    """Record a batch of ``chain_steps`` and replace the chains that it can change."""
-    steps = STEPS.append(release, earlier, batch)
-    if not earlier:
-        CHAINS.write(release, earlier, demand_chains(steps), retired=None)
-        return
+def _hour_pieces(hours: DataFrame) -> DataFrame:
+    """Each hour's first and last piece, and its inner ones if it has enough orders ever to have had any."""
+    singles = hours.select("customer_id", "hour", F.explode("steps").alias("head"))
+    singles = singles.selectExpr("*", "head AS tail", "1 AS orders")
+
+    def pieces(where: str) -> Column:
+        return F.to_json(F.expr(f"collect_list(struct(head, tail, orders, is_first)) FILTER ({where})"), _EXACT_TIMES)
+
+    inner = F.when(F.sum("orders") > 2, pieces("WHERE NOT (is_first OR is_last)"))
+    return (
+        join_pieces(singles, ["customer_id", "hour"], another_try(), ["orders"])
+        .groupBy("customer_id", "hour")
+        .agg(*named(outer_pieces=pieces("WHERE is_first OR is_last"), inner_pieces=inner))
+    )
+
+
+def _touched_parts(logged: DataFrame) -> DataFrame:
+    """The stream of parts to replace, each with all its ``pieces``."""
+    inner = logged.where("inner_pieces IS NOT NULL").select("customer_id", "hour", "version", "inner_pieces")
+    outer = logged.drop("inner_pieces").groupBy("customer_id")
+    state_schema = "hours ARRAY<BIGINT>, pieces ARRAY<STRING>"
+    remembered = outer.applyInPandasWithState(_keeper(), _PART_SCHEMA, state_schema, "update", GroupStateTimeout.NoTimeout)
+    return remembered.union(inner)
+
+
+def _keeper() -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """The state function. It is a closure so that Spark ships it whole and executors need only pandas."""
 
-    # A chain that ended two days or more before a customer's earliest new order is out of its reach.
-    # The same bounds, taken over the whole batch, let the scans skip the files of older batches.
-    reach = steps.groupBy("customer_id").agg(*named(reach="date_sub(min(day), 1)"))
-    buckets = in_buckets_of(steps, "customer_id")
-    recent = CHAINS.current(earlier, buckets).where(F.col("last_day") >= _least(reach, "reach"))
-    outdated = release.write("outdated", lookup(recent, reach, "customer_id", "inner").where("last_day >= reach"))
+    def keep_hours(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        hours = dict(zip(*state.get)) if state.exists else {}
+        arrived = (row for rows in batches for row in zip(rows["version"], rows["hour"], rows["outer_pieces"]))
+        hours.update((hour, pieces[1:-1]) for _, hour, pieces in sorted(arrived))
+        state.update((list(hours), list(hours.values())))
+        pieces = f"[{','.join(hours.values())}]"
+        yield pd.DataFrame({"customer_id": [key[0]], "hour": [ACROSS_HOURS], "version": [0], "pieces": [pieces]})
 
-    restarts = outdated.groupBy("customer_id").agg(*named(restart="min(position)"))
-    stored = STEPS.current(earlier, buckets).where(F.col("day") >= _least(outdated, "day"))
-    replayed = lookup(stored, restarts, "customer_id", "inner").where(F.struct(*CHAIN_ORDER) >= F.col("restart"))
-    CHAINS.write(release, earlier, demand_chains(steps.unionByName(replayed.drop("restart"))), outdated)
+    return keep_hours
 
 
-def _least(rows: DataFrame, day: str) -> Column:
-    """The earliest ``day`` as a literal, which unlike a subquery can be pushed down to Parquet."""
-    return F.lit(rows.agg(F.min(day)).first()[0]).cast("date")
+def _replace_parts(step_type: str, batch: DataFrame, release: Release, earlier: Sequence[Release]) -> None:
+    latest = pick_first(batch, ["customer_id", "hour"], [F.desc("version")])
+    parts = release.write("parts", latest.select("customer_id", F.struct("customer_id", "hour").alias("part"), "pieces"))
+    piece_type = f"array<struct<head: {step_type}, tail: {step_type}, orders: bigint, is_first: boolean>>"
+    pieces = parts.select("customer_id", "part", F.inline_outer(F.from_json("pieces", piece_type, _EXACT_TIMES)))
+    continues = F.col("is_first") & another_try()
+    chains = join_pieces(pieces.where("orders > 0"), ["customer_id", "part"], continues, ["orders"])
+    outdated = parts.withColumn("written_in", F.lit(release.number - 1).cast("bigint"))
+    CHAINS.write(release, earlier, described_chains(chains, "part"), outdated)

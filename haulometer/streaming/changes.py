@@ -67,7 +67,7 @@ class GrowingTable:
 
 @dataclass(frozen=True)
 class ChangingTable:
-    """A table with one current row per ``key``, whose published columns are those of ``schema``."""
+    """A table in which batches replace the rows of a ``key``. Its published columns are those of ``schema``."""
 
     name: str
     key: str
@@ -75,9 +75,9 @@ class ChangingTable:
     schema: str
 
     def write(self, release: Release, earlier: Sequence[Release], added: DataFrame, retired: DataFrame | None) -> None:
-        """Add rows and retire others, which were taken from ``current``. The first batch has none to retire."""
+        """Add rows, and retire those of some keys up to the batch ``written_in``. The first batch retires none."""
         if earlier and _is_whole(release):
-            kept = self.current(earlier).join(retired, [self.key, "written_in"], "left_anti")
+            kept = self._without(self.current(earlier), retired)
             added = added.unionByName(kept.drop("written_in"))
         elif earlier:
             keys = _clustered(retired, self.owner).select("bucket", self.key, "written_in")
@@ -90,8 +90,7 @@ class ChangingTable:
         releases = _since_whole(releases)
         rows = _read(releases, self.name).where(buckets)
         if changes := releases[1:]:
-            retired = _read(changes, f"{self.name}_retired").where(buckets)
-            rows = rows.join(retired, [self.key, "written_in"], "left_anti")
+            rows = self._without(rows, _read(changes, f"{self.name}_retired").where(buckets))
         return rows.drop("bucket")
 
     def read(self, store: Store) -> DataFrame:
@@ -99,6 +98,10 @@ class ChangingTable:
         empty, releases = empty_table(store.spark, self.schema), store.releases()
         return self.current(releases).select(*empty.columns) if releases else empty
 
+    def _without(self, rows: DataFrame, retired: DataFrame) -> DataFrame:
+        retired = retired.selectExpr(f"{self.key} AS retired_key", "written_in AS retired_through")
+        return rows.join(retired, F.expr(f"{self.key} = retired_key AND written_in <= retired_through"), "left_anti")
+
 
 def _is_whole(release: Release) -> bool:
     return release.number % WHOLE_EVERY == 0

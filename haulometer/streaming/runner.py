@@ -1,25 +1,56 @@
 """Running a stream against an output folder, which also keeps its progress."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from haulometer.sources.store import Store
 
+# State on the executors' disks, of which a batch reads its own keys and saves only its own changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def catch_up(stream: DataFrame, store: Store, apply: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+_starting = Lock()
+
+
+def catch_up(
+    stream: DataFrame,
+    store: Store,
+    apply: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    large_state: bool = False,
+) -> None:
     """Pass every file that has arrived since the last call through ``apply``, batch by batch, and return.
 
     After a stop Spark repeats the unfinished batch under the same number, so ``apply`` must tolerate that.
+    ``large_state`` is for state that grows with the data, and keeps it in RocksDB.
     """
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(apply)
-        .option("checkpointLocation", f"{store.folder}/progress")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(mode).foreachBatch(apply).trigger(availableNow=True)
+    with _settings(stream.sparkSession, LARGE_STATE if large_state else {}):
+        query = writer.option("checkpointLocation", f"{store.folder}/progress").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need hold no longer than that."""
+    with _starting:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.unset(name)
+                if value is not None:
+                    spark.conf.set(name, value)

@@ -98,7 +98,7 @@ def test_a_batch_reads_nothing_older_than_a_compaction(spark, rough_dir, inbox,
     run = partial(getattr(module, name), spark, str(inbox), str(output), files_per_batch=1)
     for part in range(5):
         deliver(inbox, table, rows[part::6])
-    run()
+        run()
     # Deliberately corrupted, so that reading them would fail the test.
     for outdated in output.glob("release-0000000[0-3]-*/*/*.parquet"):
         outdated.write_text("not Parquet")
@@ -149,6 +149,35 @@ def test_late_orders_join_and_split_chains(spark, inbox, tmp_path, monkeypatch):
     assert chains_after(attempt(9)) == [(1, 1, False), (9, 4, True), (12, 1, False)]
 
 
+def test_a_batch_of_chains_touches_only_its_own_customers_and_hours(spark, rough_dir, inbox, tmp_path):
+    def tries(*minutes: int) -> list[dict]:
+        # Each has another pickup than the one before, but for the late one at minute 25.
+        attempt = partial(cancelled_shipment, customer_id=-7)
+        return [attempt(f"2026-05-01 05:{minute}", order_id=-minute, pickup_lat=minute // 10) for minute in minutes]
+
+    store = Store(spark, str(tmp_path / "output"))
+    deliver(inbox, "freight_orders", pq.read_table(f"{rough_dir}/freight_orders.parquet"))
+    deliver(inbox, "freight_orders", arrow_table("freight_orders", tries(10, 20, 30)))
+    chains.stream_demand_chains(spark, str(inbox), store.folder)
+    # The stored chains are deliberately corrupted while the next batch runs, so that reading them would fail the test.
+    stored = {file: file.read_bytes() for file in tmp_path.glob("output/release-*/*/*.parquet")}
+    for file in stored:
+        file.write_text("not Parquet")
+    deliver(inbox, "freight_orders", arrow_table("freight_orders", tries(25)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(changes.ChangingTable, "read", lambda *_: None)
+        chains.stream_demand_chains(spark, str(inbox), store.folder)
+    for file, content in stored.items():
+        file.write_bytes(content)
+
+    expected = [(-30, 1), (-20, 2), (-10, 1)]
+    assert rows_of(store.read("chains"), "first_order_id", "orders") == expected
+    assert rows_of(chains.CHAINS.read(store).where("customer_id = -7"), "first_order_id", "orders") == expected
+    assert store.part("hours").read_log(chains.PIECE_LOG).where("version = 1").count() == 1
+    assert any(tmp_path.glob("output/progress/state/*/*/*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_streamed_demand_leaves_other_feeds_alone(spark, inbox, tmp_path):
     store = Store(spark, str(tmp_path / "history"))
     with store.release() as release:
