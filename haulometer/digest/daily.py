@@ -31,7 +31,8 @@ DAILY_SUMS = MonthlyTable("sums", "day")
 DAILY_HISTOGRAMS = MonthlyTable("histograms", "day")
 
 _KEPT_IN = {DAILY_SUMS: SUMMED, DAILY_HISTOGRAMS: HISTOGRAMS}
-_TIMES = tuple(dict.fromkeys(tally.time for tally in (*SUMMED, *HISTOGRAMS)))
+_TALLIES = (*SUMMED, *HISTOGRAMS)
+_TIMES = tuple(dict.fromkeys(tally.time for tally in _TALLIES))
 
 # The columns that no tally reads, and those that distinct counts of completed moves do.
 _UNUSED_OF_MOVES = (
@@ -68,12 +69,12 @@ def refresh_days(tables: Tables, store: Store, span: DateRange) -> dict[str, Dat
     """Make the stored days those of ``span``, counting only the new and the changed ones, and return both tables.
 
     A day has changed if a move, booking or lead that is dated on it has, or a lead or tap that its moves draw on or
-    drew on. The release notes these days. If nothing whole is stored, all are counted.
+    drew on. The release notes these days. If nothing whole is stored, or a tally is defined anew, all are counted.
     """
     checksums = _checksums(tables, span)
     with store.release() as release:
         earlier = store.latest()
-        before = Checksums.read(earlier) if all(table.is_whole(earlier) for table in _KEPT_IN) else None
+        before = checksums.stored_in(earlier) if all(table.is_whole(earlier) for table in _KEPT_IN) else None
         stale = set().union(*(checksums.changed_since(before, name) for name in ("moves", "bookings", "dated_leads")))
         if before:
             used = {CHANNEL_FUNNEL: "leads", STARTS: "taps"}
@@ -105,7 +106,7 @@ def _checksums(tables: Tables, span: DateRange) -> Checksums:
         taps=hashed_by_day(taps, F.to_date("event_ts")),
     )
     dated = {day: checksum for day, checksum in sums.inputs["leads"].items() if span.includes(date.fromisoformat(day))}
-    return Checksums({**sums.inputs, "dated_leads": dated})
+    return Checksums({**sums.inputs, "dated_leads": dated}, "\n".join([sums.recipe, *map(str, _TALLIES)]))
 
 
 def _dependent_days(tables: Tables, span: DateRange, stored: DataFrame, changed: dict[Tally, set[date]]) -> set[date]:

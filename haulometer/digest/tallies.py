@@ -63,6 +63,9 @@ class Tally:
     histogram: Wanted | None = None
     prepare: Callable[[DataFrame, Tables, DateRange], DataFrame] = lambda moves, tables, span: moves
 
+    def __str__(self) -> str:
+        return f"{self.name}: {self.histogram or self.sums()} of {self.population} by {self.time} and {self.members}"
+
     def rows(self, tables: Tables, span: DateRange) -> DataFrame:
         """The rows that count within a span."""
         return self.prepare(span.keep(tables.move_orders.where(self.population), self.time), tables, span)

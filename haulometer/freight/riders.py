@@ -41,7 +41,7 @@ def refresh_riders(tables: Tables, store: Store, checksums: Checksums | None = N
     orders = customer_orders(tables).where(COMPLETED).withColumn("day", local_day("created_at"))
     with store.release() as release:
         earlier = store.latest()
-        before = Checksums.read(earlier) if RIDERS.is_whole(earlier) else None
+        before = checksums.stored_in(earlier) if RIDERS.is_whole(earlier) else None
         stale, links = checksums.changed_since(before, "orders"), tables.batch_links
         if before:
             stale |= _relinked_days(orders, links, RIDERS.read(earlier), checksums.changed_since(before, "links"))

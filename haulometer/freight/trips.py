@@ -185,10 +185,10 @@ def return_trip_share(riders: DataFrame, routes: DataFrame, partners: DataFrame,
     in each period in which an order was linked to it.
     """
     stints = stage(_truck_stints(_riders_around(riders, cut.span), routes, partners), "truck-stints")
-    truck_trips = stints.where("plate IS NOT NULL")
+    driven = stints.where("plate IS NOT NULL")
     if cut.span.first:
-        truck_trips = stack([truck_trips, stage(_earlier_trips(riders, truck_trips, cut.span.first), "earlier-trips")])
-    truck_trips = truck_trips.groupBy("plate", "batch_id").agg(*named(began="min(began)", headed_home="max(headed_home)"))
+        driven = stack([driven, stage(_earlier_trips(riders, driven, cut.span.first), "earlier-trips")])
+    truck_trips = driven.groupBy("plate", "batch_id").agg(*named(began="min(began)", headed_home="max(headed_home)"))
     returns = (
         with_previous(truck_trips, ["plate"], ["began", "batch_id"], ["began"])
         .where("headed_home > previous.began")

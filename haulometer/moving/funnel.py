@@ -125,7 +125,8 @@ def funnel_trends(leads: DataFrame, orders: DataFrame, accounts: DataFrame, span
 
     A week that spans two months appears under each, with that month's days only and the same Monday.
     """
-    events = funnel_events(counted_leads(leads, span), funnel_orders(orders, accounts, span), "pickup_city_name AS city")
+    booked = funnel_orders(orders, accounts, span)
+    events = funnel_events(counted_leads(leads, span), booked, "pickup_city_name AS city")
     daily = DAILY.label(events, "created_ts").groupBy("day", "city").agg(*named(**FUNNEL_COUNTS))
     grains = {"day": {"period_start": "day"}, "week": {"period_start": week_of("day")}}
     return (

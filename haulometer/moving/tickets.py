@@ -41,7 +41,7 @@ _SUPPORTED_MOVE = all_of(INTRA_CITY, MOVE_REFERENCE, f"NOT {NANO_SUBSTRING}")
 
 
 def move_references(orders: DataFrame) -> DataFrame:
-    """Each ``crn`` of an intra-city move, and whether one of its moves ``is_supported``: a full one, well referenced."""
+    """Each ``crn`` of an intra-city move, and whether it ``is_supported``, which takes a move that is not Nano."""
     moves = orders.where(all_of(INTRA_CITY, MOVE_REFERENCE))
     return moves.groupBy("crn").agg(*named(is_supported=f"bool_or({_SUPPORTED_MOVE})"))
 

@@ -83,7 +83,7 @@ def number_rows(
         ranged.where(F.isnotnull("_bound") & (group == group_of_bound))
         .groupBy(group, (F.col("_range") + 1).alias("_range"))
         .count()
-        .select("_group", "_range", F.sum("count").over(Window.partitionBy("_group").orderBy("_range")).alias("_before"))
+        .selectExpr("_group", "_range", "sum(count) OVER (PARTITION BY _group ORDER BY _range) AS _before")
     )
     in_range = F.row_number().over(Window.partitionBy(*key, "_range").orderBy(*order, *ties))
     return (

@@ -13,9 +13,9 @@ from haulometer.sources.store import absolute
 
 BUCKET_BYTES = 16 << 20
 
-# A key is hot if it alone would fill this share of a bucket.
-_HOT_SHARE = 0.25
-_LEAST_SUPPORT = 1e-4
+# A key is hot if it alone would fill a part of a bucket. Parts are limited, since each repeats every hot key.
+_PARTS_PER_BUCKET = 4
+_MAX_PARTS = 2048
 
 
 def stage_together(left: DataFrame, right: DataFrame, key: str, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -30,8 +30,8 @@ def stage_lookup(rows: DataFrame, table: DataFrame, key: str, folder: str) -> tu
     that may be hot. Their rows are dealt over all buckets, and their row of ``table`` is repeated for each.
     """
     n_buckets = _bucket_count(rows, table)
-    candidates = rows.where(F.isnotnull(key)).freqItems([key], max(_HOT_SHARE / n_buckets, _LEAST_SUPPORT)).first()[0]
-    is_hot, n_parts = F.col(key).isin(candidates), round(n_buckets / _HOT_SHARE)
+    n_parts = min(_PARTS_PER_BUCKET * n_buckets, _MAX_PARTS)
+    is_hot = F.col(key).isin(rows.where(F.isnotnull(key)).freqItems([key], 1 / n_parts).first()[0])
     dealt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*rows.columns), F.lit(n_parts))).otherwise(0)
     repeated = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_parts - 1).otherwise(0)))
     rows, table = rows.withColumn(SPREAD, dealt), table.withColumn(SPREAD, repeated)

@@ -41,9 +41,10 @@ def redone_days(release: Release) -> list[date]:
 
 @dataclass(frozen=True)
 class Checksums:
-    """A checksum for each input and day, with days as ISO text."""
+    """A checksum for each input and day, with days as ISO text. ``recipe`` stands for what is made from them."""
 
     inputs: Mapping[str, Mapping[str, str]]
+    recipe: str = __version__
 
     @classmethod
     def take(cls, **inputs: DataFrame) -> "Checksums":
@@ -52,16 +53,15 @@ class Checksums:
         sums = rows.groupBy("input", "day").agg(F.expr("string(sum(CAST(hash AS DECIMAL(20))))")).collect()
         return cls({name: {str(day): total for source, day, total in sums if source == name} for name in inputs})
 
-    @classmethod
-    def read(cls, release: Release | None) -> "Checksums | None":
-        """Those that a release was built from. Another version of the library may have built it otherwise."""
+    def stored_in(self, release: Release | None) -> "Checksums | None":
+        """Those that a release was built from, unless it was built by another recipe."""
         note = release.read_note(_NOTE) if release else {}
-        return cls(note["inputs"]) if note.get("version") == __version__ else None
+        return Checksums(note["inputs"], self.recipe) if note.get("recipe") == self.recipe else None
 
     def write(self, release: Release, redone: Collection[date]) -> None:
         """Record that a release was built from these, and which days it computed anew for that."""
         log.info("%d days are computed anew for %s", len(redone), release.folder)
-        release.write_note(_NOTE, {"version": __version__, "inputs": self.inputs, "redone": sorted(redone)})
+        release.write_note(_NOTE, {"recipe": self.recipe, "inputs": self.inputs, "redone": sorted(redone)})
 
     def changed_since(self, earlier: "Checksums | None", name: str) -> set[date]:
         """The days of one input that are new, gone or different."""

@@ -118,7 +118,9 @@ SCHEMAS = {
 # The fact tables, and the times by which reports cut each, the main one first. Those that are not columns are derived.
 REPORTED_TIMES = {
     "move_leads": ("opp_created_ts",),
-    "move_orders": ("created_ts", "updated_ts", "shifting_ts", "shifting_started_ts", "completed_ts", "last_attempt_at"),
+    "move_orders": (
+        "created_ts", "updated_ts", "shifting_ts", "shifting_started_ts", "completed_ts", "last_attempt_at"
+    ),
     "supervisor_actions": ("event_ts",),
     "support_tickets": ("created_at",),
     "freight_orders": ("created_at", "updated_at"),

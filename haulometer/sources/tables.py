@@ -57,7 +57,7 @@ class Tables:
         """These tables, with some of them given anew."""
         tables = Tables(self.spark, self.folder, **self._given | given)
         # A table that was read keeps its list of files, so that all steps of a job see the same rows.
-        vars(tables).update({name: table for name, table in vars(self).items() if name in SCHEMAS.keys() - given.keys()})
+        vars(tables).update({name: table for name, table in vars(self).items() if name in SCHEMAS} | given)
         return tables
 
     def verify(self, *names: str) -> None:

@@ -39,6 +39,7 @@ ACROSS_HOURS = -1
 PIECE_LOG = "pieces"
 _LOG_SCHEMA = "customer_id BIGINT, hour BIGINT, version BIGINT, outer_pieces STRING, inner_pieces STRING"
 _PART_SCHEMA = "customer_id BIGINT, hour BIGINT, version BIGINT, pieces STRING"
+_STATE_SCHEMA = "hours ARRAY<BIGINT>, pieces ARRAY<STRING>"
 
 # Pieces pass through the second state as text, so that the rules stay in one place.
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -87,9 +88,8 @@ def _touched_parts(logged: DataFrame) -> DataFrame:
     """The stream of parts to replace, each with all its ``pieces``."""
     inner = logged.where("inner_pieces IS NOT NULL").select("customer_id", "hour", "version", "inner_pieces")
     outer = logged.drop("inner_pieces").groupBy("customer_id")
-    state_schema = "hours ARRAY<BIGINT>, pieces ARRAY<STRING>"
-    remembered = outer.applyInPandasWithState(_keeper(), _PART_SCHEMA, state_schema, "update", GroupStateTimeout.NoTimeout)
-    return remembered.union(inner)
+    kept = outer.applyInPandasWithState(_keeper(), _PART_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    return kept.union(inner)
 
 
 def _keeper() -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
@@ -108,7 +108,7 @@ def _keeper() -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[
 
 def _replace_parts(step_type: str, batch: DataFrame, release: Release, earlier: Sequence[Release]) -> None:
     latest = pick_first(batch, ["customer_id", "hour"], [F.desc("version")])
-    parts = release.write("parts", latest.select("customer_id", F.struct("customer_id", "hour").alias("part"), "pieces"))
+    parts = release.write("parts", latest.selectExpr("customer_id", "struct(customer_id, hour) AS part", "pieces"))
     piece_type = f"array<struct<head: {step_type}, tail: {step_type}, orders: bigint, is_first: boolean>>"
     pieces = parts.select("customer_id", "part", F.inline_outer(F.from_json("pieces", piece_type, _EXACT_TIMES)))
     continues = F.col("is_first") & another_try()

@@ -1,6 +1,7 @@
 """Freight, retention and supply reports on a few rows each, with nulls, ties and bounds worked out by hand."""
 
 from datetime import date
+from functools import partial
 
 from haulometer.customers import reports as customers
 from haulometer.freight import reports as freight
@@ -16,9 +17,10 @@ def on_truck(plate: str | None, is_active: bool = True) -> dict:
 
 
 def test_offline_orders_count_by_reference_but_their_fares_by_line(spark, make_tables):
-    orders = [shipment("2026-04-30 18:30"), shipment("2026-05-02", estimated_fare=None), shipment("2026-05-02", state=1)]
-    orders += [shipment("2026-05-02", state=4, assignments=[]), shipment("2026-05-02", state=4, **on_truck(None, False))]
-    orders += [shipment("2026-05-02", customer_id=other) for other in (2, 3, 4, None)]
+    in_may = partial(shipment, "2026-04-30 18:30")
+    orders = [in_may(), in_may(estimated_fare=None), in_may(state=1)]
+    orders += [in_may(state=4, assignments=[]), in_may(state=4, **on_truck(None, False))]
+    orders += [in_may(customer_id=other) for other in (2, 3, 4, None)]
     offline = [("X", "completed", "50.50")] * 2 + [("Y", "cancelled", "9"), ("Z", "Completed", "9")]
     lines = [sheet_line("offline_orders", *cells, "2026-05-01") for cells in offline]
     folder = make_tables(
@@ -53,7 +55,8 @@ def test_retention_by_cohort_pooled_and_into_the_next_month(spark, make_tables):
     business = [(1, 3, 1, 100 / 3), (3, 3, 1, 100 / 3), (6, 2, 1, 50.0), (12, 0, 0, None)]
     pooled = [("Business", *row) for row in business] + [("Personal", offset, 1, 0, 0.0) for offset in (1, 3, 6, 12)]
     assert_same_rows(rows_of(customers.pooled_retention(spark, folder)), pooled)
-    assert rows_of(customers.next_month_retention(spark, folder))[:2] == [(JANUARY, 2, 2, 1, 50), (FEBRUARY, 2, 1, 0, 0)]
+    into_next_month = rows_of(customers.next_month_retention(spark, folder))
+    assert into_next_month[:2] == [(JANUARY, 2, 2, 1, 50), (FEBRUARY, 2, 1, 0, 0)]
 
 
 def test_vendors_are_found_by_plates_however_they_are_typed(spark, make_tables):
@@ -65,7 +68,8 @@ def test_vendors_are_found_by_plates_however_they_are_typed(spark, make_tables):
         batch_links=[link(order_id, 1, status=4) for order_id in (1, 2, 3, 4)],
         sheet_rows=[sheet_line("vendor_plates", *cells) for cells in plates],
     )
-    assert rows_of(customers.vendor_cohort_retention(spark, folder)) == [(JANUARY, 0, 2, 2, 100), (JANUARY, 1, 2, 1, 50)]
+    cohorts = rows_of(customers.vendor_cohort_retention(spark, folder))
+    assert cohorts == [(JANUARY, 0, 2, 2, 100), (JANUARY, 1, 2, 1, 50)]
 
 
 def test_a_customer_counts_on_each_route_and_a_revised_fare_beats_the_quote(spark, make_tables):
@@ -101,10 +105,11 @@ def test_activation_includes_its_last_day_and_skips_those_who_ordered_first(spar
 
 
 def test_a_cluster_is_one_utc_hour_and_one_cell(spark, make_tables):
-    orders = [shipment("2026-04-30 18:29", pickup_lat=12.0005), shipment("2026-04-30 18:59", pickup_lat=12.0014)]
-    orders += [shipment("2026-04-30 18:59", pickup_lat=12.0004, state=4), shipment("2026-04-30 19:00", pickup_lat=12.001)]
+    tries = [("18:29", 12.0005, 3), ("18:59", 12.0014, 3), ("18:59", 12.0004, 4), ("19:00", 12.001, 3)]
+    orders = [shipment(f"2026-04-30 {at}", pickup_lat=lat, state=state) for at, lat, state in tries]
     folder = make_tables(freight_orders=[*orders, shipment("2026-05-02", drop_lng=None)])
-    assert rows_of(freight.clustered_demand(spark, folder)) == [(APRIL, 1, 2, 2, 1, 200, 100), (MAY, 2, 2, 1, 1, 50, 50)]
+    clusters = rows_of(freight.clustered_demand(spark, folder))
+    assert clusters == [(APRIL, 1, 2, 2, 1, 200, 100), (MAY, 2, 2, 1, 1, 50, 50)]
 
 
 def test_a_cancellation_counts_once_under_each_of_its_reasons(spark, make_tables):
@@ -128,10 +133,11 @@ def test_five_views_of_the_same_trips(spark, make_tables):
     slot, suggested = {"pickup_slot_start": "2026-05-10 04:00"}, [{"order_ids": "FR1, FR2", "total_distance_km": 5.0}]
     orders = [shipment("2026-05-09 18:29", order_id=1, combos=suggested, **slot)]
     orders += [shipment("2026-05-09 18:30", order_id=n, route_id=2, **slot) for n in (2, 3, 4, 6)]
+    orders += [shipment("2026-05-09", order_id=5, state=1), shipment("2026-05-09", order_id=7, state=4)]
     # Order 3 was moved from trip 1 to trip 2, order 4 was taken off trip 2, and order 6 never had one.
     links = [link(1, 1), link(2, 1), link(3, 1), link(3, 2), link(4, 2, status=4), link(5, 2)]
     folder = make_tables(
-        freight_orders=[*orders, shipment("2026-05-09", order_id=5, state=1), shipment("2026-05-09", order_id=7, state=4)],
+        freight_orders=orders,
         batch_links=[*links, link(7, 3)],
         routes=[route(1, "A-B", corridor="North"), route(2, "C-D", route_name=" C - D ")],
     )
@@ -159,18 +165,19 @@ def test_the_lowest_log_line_counts_and_deadlines_are_inclusive(spark, make_tabl
 def test_only_an_active_measurement_beats_the_declared_weight(spark, make_tables):
     def weighing(declared: int | None, measured: int | None, is_active: bool = True, **columns) -> dict:
         entries = {"CUSTOMER_DECLARED": declared, "OPS_DECLARED": measured}
-        loads = [{"entry_type": kind, "chargeable_weight": grams, "is_active": is_active} for kind, grams in entries.items()]
-        return shipment("2026-05-02", loads=loads, **columns)
+        loads = [{"entry_type": kind, "chargeable_weight": grams} for kind, grams in entries.items()]
+        return shipment("2026-05-02", loads=[load | {"is_active": is_active} for load in loads], **columns)
 
-    orders = [weighing(100_000, 2_500_000), weighing(300_000, 9, False), weighing(200_000, 200_000), weighing(None, None)]
-    folder = make_tables(freight_orders=[*orders, weighing(3_000_000, 2_500_500, route_id=9)], routes=[route(1, "A-B")])
+    orders = [weighing(100_000, 2_500_000), weighing(300_000, 9, False), weighing(200_000, 200_000)]
+    orders += [weighing(None, None), weighing(3_000_000, 2_500_500, route_id=9)]
+    folder = make_tables(freight_orders=orders, routes=[route(1, "A-B")])
     expected = [(MAY, "A", 3, 2, 1, 0, 1000.0, 1000.0), (MAY, "Unknown", 1, 1, 0, 1, 2500.5, None)]
     assert rows_of(freight.weight_profile(spark, folder)) == expected
 
 
 def test_routes_of_equal_volume_share_a_tier(spark, make_tables):
     volumes = {1: 4, 2: 2, 3: 2, 4: 1, 5: 1, 6: 9}
-    orders = [shipment("2026-05-02", route_id=at, state=3 + n % 2) for at, count in volumes.items() for n in range(count)]
+    orders = [shipment("2026-05-02", route_id=at, state=3 + n % 2) for at in volumes for n in range(volumes[at])]
     routes = [route(number, "A-B", route_name=f"{number} " if number < 6 else None) for number in volumes]
     tiers = freight.route_volume_tiers(spark, make_tables(freight_orders=orders, routes=routes))
     assert rows_of(tiers.drop("month")) == [

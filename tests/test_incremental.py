@@ -38,7 +38,8 @@ def test_riders_follow_every_kind_of_change_whatever_its_timestamps(spark, make_
     orders[2] |= {"loads": [{"entry_type": "CUSTOMER_DECLARED", "chargeable_weight": 7000}]}
     links["late"] = link(4, 44, "2026-04-20")
     del orders[3], links["newer"]
-    assert refreshed([account(6, is_internal=True)]) == [(1, 1, 0), (2, 2, 7), (4, 44, 0), (5, 5, 0), (7, 7, 0), (8, 8, 0)]
+    riders = refreshed([account(6, is_internal=True)])
+    assert riders == [(1, 1, 0), (2, 2, 7), (4, 44, 0), (5, 5, 0), (7, 7, 0), (8, 8, 0)]
     assert redone_days(store.latest()) == [date(2026, month, 10) for month in range(2, 7)]
     holders = {month.month: holder.number for month, holder in RIDERS.holders(store.latest()).items()}
     assert holders == {1: 1, 2: 2, 4: 2, 5: 2, 7: 1, 8: 1}

@@ -19,7 +19,8 @@ def test_starts_edits_and_tickets_at_their_bounds(spark, make_tables):
     moves = [move(order_id=1, crn="A", modifications=edits), move(order_id=2, crn="A"), move(order_id=3, crn=None)]
     moves += [move(order_id=4), move(order_id=5, order_status="cancelled"), move(order_id=6, shifting_ts=None)]
     taps = [start_tap(1, "2026-05-10 10:30", place) for place in (near, far, None)]
-    taps += [start_tap(2, "2026-05-10 10:00"), start_tap(2, "2026-05-10 10:30:01"), start_tap(3, "2026-05-10 10:00", far)]
+    taps += [start_tap(2, "2026-05-10 10:00"), start_tap(2, "2026-05-10 10:30:01")]
+    taps += [start_tap(3, "2026-05-10 10:00", far)]
     taps += [start_tap(order_id, "2026-05-10 11:15:59") for order_id in (4, 5, 6)]
     tickets = [ticket("A", "2026-05-11", ticket_number=number) for number in ("T1", "T1", "T2")]
     tickets += [ticket(crn, "2026-05-11") for crn in ("a", None)]

@@ -133,6 +133,7 @@ def test_a_timeline_is_split_however_short_and_even_after_a_join_on_its_key(spar
         paired = with_previous(filtered, ["key"], ["time", "id"], ["id"])
         right = paired.where("previous.id <=> if(key = 0 AND id > 0, id - 3, NULL)")
         assert right.count() == 60_000 and largest_task_share(right) < 0.1
+        assert "_bounds" not in plan_of(right) and len(re.findall(r"\) Window", plan_of(right))) == 1
         chains = fold_chains(filtered, ["key"], ["time", "id"], [], F.expr("head.id % 6 != 0"), length="1")
         right = chains.where("length = if(key = 0, 2, 1)")
         assert right.count() == 50_000 and largest_task_share(right) < 0.1

@@ -47,8 +47,8 @@ def test_tickets_and_edits_of_first_orders_only(spark, make_tables):
     rates = rows_of(moving.same_month_tickets(spark, folder))
     assert len(rates) == 6
     assert [row for row in rates if row[3]] == [(MAY, "all", 2, 1.0, 0.5, 0.5), (MAY, "pre_trip", 2, 0.5, 0.5, 0.0)]
-    edited = only_row(moving.edits_from_log(spark, folder))
-    assert [edited[name] for name in ("orders", "edits", "support_pct", "slot_pct", "late_edit_pct")] == [2, 2, 50, 0, 50]
+    edited = moving.edits_from_log(spark, folder)
+    assert rows_of(edited, "orders", "edits", "support_pct", "slot_pct", "late_edit_pct") == [(2, 2, 50, 0, 50)]
 
 
 def test_leads_can_rise_while_conversion_falls(spark, make_tables):
@@ -88,8 +88,9 @@ def test_a_grid_cell_is_held_against_the_same_days_and_a_week_against_its_mean(s
 
 
 def test_a_move_without_a_package_or_a_city_shows_as_a_gap(spark, make_tables):
-    orders = [move(), move(package_name="nano"), move(package_name=None, pickup_city_name=None), move(completed_ts=None)]
-    assert rows_of(quality.segment_consistency(spark, make_tables(move_orders=orders))) == [
+    orders = [move(), move(package_name="nano"), move(package_name=None, pickup_city_name=None)]
+    folder = make_tables(move_orders=[*orders, move(completed_ts=None)])
+    assert rows_of(quality.segment_consistency(spark, folder)) == [
         (date(2026, 5, 4), "Network", 3, 1, 1, 1, 1, False),
         (date(2026, 5, 4), "Varnika", 2, 1, 1, 0, None, True),
     ]
@@ -97,7 +98,8 @@ def test_a_move_without_a_package_or_a_city_shows_as_a_gap(spark, make_tables):
 
 def test_join_health_counts_what_a_left_join_would_do(spark, make_tables):
     orders, leads = [move(sr_id=n) for n in (1, 1, 2, 3, None)], [lead(sr_id=n) for n in (1, 1, 1, 2, 4, None)]
-    health = {row[0]: row[1:] for row in rows_of(quality.join_health(spark, make_tables(move_orders=orders, move_leads=leads)))}
+    folder = make_tables(move_orders=orders, move_leads=leads)
+    health = {row[0]: row[1:] for row in rows_of(quality.join_health(spark, folder))}
     assert len(health) == 5 and health["order_leads"] == (5, 1, 1, 2, 9, 3, 80.0)
     assert health["order_links"] == (0, 0, 0, 0, 0, 0, None)
 
@@ -150,6 +152,7 @@ def test_conversion_counts_every_session_and_reach_those_shown_a_list(spark, mak
 
     events = [shown("a", "[1159]}"), shown("b", "[3, -1]}"), shown("c", "[11590]}"), shown("d", "[-1")]
     events += [event("order_placed", "2026-05-02", session) for session in ("a", "a", "c", None)]
-    folder = make_tables(accounts=[account(1)], app_events=[*events, event("order_placed", "2026-05-02", customer_id=2)])
+    events += [event("order_placed", "2026-05-02", customer_id=2)]
+    folder = make_tables(accounts=[account(1)], app_events=events)
     assert rows_of(app.session_conversion(spark, folder)) == [(MAY, 5, 3, 60.0)]
     assert rows_of(app.serviceable_reach(spark, folder)) == [(MAY, 4, 2, 50.0, 0.0, 0.0, 50.0)]

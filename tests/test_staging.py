@@ -4,8 +4,6 @@ import re
 from datetime import date
 from functools import partial
 
-import pytest
-
 from haulometer.moving.arrival import with_start
 from haulometer.moving.catalog import SECTIONS
 from haulometer.moving.funnel import with_lead_channel
