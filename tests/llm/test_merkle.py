@@ -64,7 +64,8 @@ def assert_plain(manifest, rows, arity=2):
         (row[0], leaf, subroot, root, proof, digest(*map("".join, proof)), root)
         for row, leaf, subroot, root, proof in plain_manifest(rows, arity)
     ]
-    assert unordered((*row[:4], list(map(tuple, row.proof)), *row[5:]) for row in found.collect()) == unordered(expected)
+    found = [(*row[:4], list(map(tuple, row.proof)), *row[5:]) for row in found.collect()]
+    assert unordered(found) == unordered(expected)
 
 
 @pytest.mark.usefixtures("short_ranges", "no_broadcasts")

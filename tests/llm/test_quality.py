@@ -110,7 +110,8 @@ def test_odd_rows(spark):
     texts = [None, "", " \n ", speech(0, 400_000), f"{plain_text(0, 20)} {'x' * 1_000_000}", *[plain_text(1)] * 2]
     given = documents(spark, texts, [0, 1, 2, 3, 4, None, None]).withColumnRenamed("rank", "kept")
     found = judge_quality(given).select("doc_id", "n_words", "base_failed", "reason")
-    expected = [(n, 0, True, "too_short") for n in range(3)] + [(3, 400_000, False, None), (4, 21, False, "low_entropy")]
+    expected = [(n, 0, True, "too_short") for n in range(3)]
+    expected += [(3, 400_000, False, None), (4, 21, False, "low_entropy")]
     assert unordered(found) == expected + [(None, 150, False, None)] * 2
     assert judge_quality(documents(spark, [])).collect() == []
 
