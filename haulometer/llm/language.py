@@ -2,22 +2,25 @@
 
 A word that any language is known to use is scored by its log frequency in each. Any other word is scored by the
 mean of its longest n-grams that are known, trying shorter and shorter ones.
+
+The model is fitted on a sample of bounded size and keeps everything that it saw there. It can therefore always be
+broadcast, and scoring shuffles nothing.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.llm.arrays import bounds_of, from_binary, ranges, row_sums, to_binary
-from haulometer.llm.keys import FINGERPRINT, join_side, with_text_key
-from haulometer.llm.tasks import Batches, Columns, batch_function, map_batches, map_partitions
+from haulometer.llm.keys import join_side
+from haulometer.llm.tasks import Batches, Columns, batch_function, map_partitions
 from haulometer.llm.words import NOT_LETTERS, hash_words, split_words
 from haulometer.sources.workspace import stage
 
@@ -28,24 +31,17 @@ MIN_SCORE = 0.5
 
 LONGEST_NGRAM = 5
 
-# A feature is rare if it is below this frequency in every language. At most 1 / RARE_FREQUENCY features of each order
-# reach it in one language, whatever the size of the corpus, and in practice about a tenth of that.
-RARE_FREQUENCY = 5e-6
-
-# The model is broadcast, with at most 18 bytes for each feature of each language. Beyond the first size it leaves
-# its rare features in a table that texts are joined to. It is refused only if the rest is beyond the second.
-WHOLE_MODEL_ENTRIES = 4_000_000
-MAX_MODEL_ENTRIES = 15_000_000
+# The UTF-8 bytes of labelled text that a model is fitted on, at most. Prose gives one entry of the model, of 18
+# bytes, for every 20 or so of them, and even random letters give fewer than two for each.
+SAMPLE_BYTES = 8_000_000
 
 # The order of whole words; n-grams have their length as their order.
 WORD = 0
 
-# A feature that a language lacks counts as this share of the lowest frequency that is kept, or of a rare one.
+# A feature that a language lacks counts as this share of the lowest frequency of its order.
 _UNSEEN_SHARE = 0.1
 
-_COUNTS_PER_FLUSH = 1_000_000
-
-_ENTRY = "lang string, order int, feature bigint, frequency double"
+_FOLDS = 2
 
 
 @dataclass(frozen=True)
@@ -73,25 +69,21 @@ class FeatureTable:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The names of the languages, and for each order a table of features and the frequency of an ``unseen`` one.
+    """The names of the languages, and a table of features for each order.
 
-    If the model is too large to broadcast, the entries of its rare features are in ``rare`` and not in the tables.
+    ``coverage`` is the share of the words in a new text of each language that the model can expect to know.
     """
 
     languages: list[str]
     tables: list[FeatureTable]
-    unseen: list[float]
-    rare: DataFrame | None = None
+    coverage: np.ndarray
 
-    def predict(self, texts: pa.Array, rare_entries: pa.Table | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The language and score of each text, given any entries that the tables lack; see ``identify_languages``."""
-        if self.rare is not None:
-            raise ValueError("this model is not all in memory; use identify_languages")
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The language and score of each text; see ``identify_languages``."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        words = split_words(texts, NOT_LETTERS)
-        joined = [] if rare_entries is None else [_tables(rare_entries, self.languages, self.unseen)]
-        scored, languages, gains = self._score_words(words.vocabulary, [self.tables, *joined])
+        words = split_words(texts, NOT_LETTERS, cut_unspaced=True)
+        scored, languages, gains, familiarity = self._score_words(words.vocabulary)
 
         def per_text(of_word: np.ndarray) -> np.ndarray:
             return row_sums(of_word[words.codes], words.bounds)
@@ -99,125 +91,117 @@ class LanguageModel:
         n_words = len(words.vocabulary)
         by_language = (languages == number for number in range(len(self.languages)))
         totals = np.stack([per_text(np.bincount(scored[own], gains[own], n_words)) for own in by_language], axis=1)
-        n_scored = per_text(np.sign(np.bincount(scored, minlength=n_words)))
+        best, n_scored = totals.argmax(axis=1), per_text(np.sign(familiarity))
 
         # Words are not independent witnesses, so the evidence counts as growing with the root of their number.
         evidence = (totals - totals.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_scored, 1))[:, None]
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        language = np.where(has_letter, np.array(self.languages)[totals.argmax(axis=1)], UNDETERMINED)
-        share_scored = n_scored / np.maximum(words.counts, 1)
-        return language, has_letter * share_scored / np.exp(evidence).sum(axis=1)
-
-    def _score_words(self, words: pa.Array, parts: list[list[FeatureTable]]) -> tuple[np.ndarray, ...]:
-        """Triples of a word, a language and a part of its gain there; none if not even one of its letters is known."""
-        found, unscored = [], np.arange(len(words))
-        for order in (WORD, *range(len(self.tables) - 1, 0, -1)):
-            features, owners = _features(words.take(unscored), order)
-            hits = [(tables[order], *tables[order].find(features)) for tables in parts]
-            n_known = sum(np.bincount(owners[counts > 0], minlength=len(unscored)) for _, _, counts in hits)
-            for table, firsts, counts in hits:
-                entries, of_word = ranges(firsts, counts), np.repeat(owners, counts)
-                found.append((unscored[of_word], table.languages[entries], table.gains[entries] / n_known[of_word]))
+        n_recognised = np.minimum(per_text(familiarity) / self.coverage[best], n_scored)
+        has_letter = _has_letter(texts)
+        scores = has_letter * n_recognised / np.maximum(words.counts, 1) / np.exp(evidence).sum(axis=1)
+        return np.where(has_letter, np.array(self.languages)[best], UNDETERMINED), scores
+
+    def accepts(self, texts: pa.Array, min_score: float) -> np.ndarray:
+        """Whether each text reaches a score. Without any language, there are no grounds to reject one with a letter."""
+        return self.predict(texts)[1] >= min_score if self.languages else _has_letter(texts)
+
+    def _score_words(self, words: pa.Array) -> tuple[np.ndarray, ...]:
+        """Triples of a word, a language and a part of its gain there, and how familiar each word is, from 0 to 1."""
+        found, unscored, familiarity = [], np.arange(len(words)), np.zeros(len(words))
+        longest = len(self.tables) - 1
+        for order in (WORD, *range(longest, 0, -1)):
+            table, (features, owners) = self.tables[order], _features(words.take(unscored), order)
+            firsts, counts = table.find(features)
+            n_known = np.bincount(owners[counts > 0], minlength=len(unscored))
+            entries, of_word = ranges(firsts, counts), np.repeat(owners, counts)
+            found.append((unscored[of_word], table.languages[entries], table.gains[entries] / n_known[of_word]))
+            n_features = np.maximum(np.bincount(owners, minlength=len(unscored)), 1)
+            familiarity[unscored] = n_known / n_features * (1 if order == WORD else order / longest)
             unscored = unscored[n_known == 0]
             if not len(unscored):
                 break
-        return tuple(map(np.concatenate, zip(*found)))
+        return *map(np.concatenate, zip(*found)), familiarity
 
 
 def train_language_model(
-    labelled: DataFrame, longest_ngram: int = LONGEST_NGRAM, min_frequency: float = 0.0
+    labelled: DataFrame, longest_ngram: int = LONGEST_NGRAM, sample_bytes: int = SAMPLE_BYTES
 ) -> LanguageModel:
-    """Count the words and n-grams of every ``text`` by its ``lang``, and keep all, unless given a ``min_frequency``.
+    """Count all words and n-grams in the ``training_sample`` of rows with a ``text`` and its ``lang``.
 
-    Rows with a null text or lang teach nothing, and repeated rows count each time. Without any labelled word the
-    model knows no language.
+    Without any labelled word, as in an empty table, the model knows no language.
+    """
+    return _fit(training_sample(labelled, sample_bytes), longest_ngram)
+
+
+def training_sample(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """Distinct, whole (``lang``, ``text``) of at most ``sample_bytes``, in which every language has an equal share.
+
+    Rows with a null text or lang are left out. The others are dealt into lots by their hash, each some 4% likelier
+    than the one before, and a language takes its lots in that order while they fit. One that is too large by
+    itself, such as a crowd of copies, is passed over. The choice does not depend on the order of the rows.
     """
     texts = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
-    words = map_partitions(texts, _count_words, "lang string, word string, n bigint")
-    words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-
-    padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    ngrams = [
-        F.regexp_extract_all(padded if order > 1 else "word", F.lit(f"(?=(.{{{order}}}))."))
-        for order in range(1, longest_ngram + 1)
-    ]
-    counts = (
-        words.select("lang", "n", F.posexplode(F.array(F.array("word"), *ngrams)).alias("order", "features"))
-        .select("lang", "n", "order", F.explode("features").alias("feature"))
-        .groupBy("lang", "order", "feature")
-        .agg(F.sum("n").alias("n"))
-    )
-    counts = stage(counts, "language-features")
-    # One is added to each total for all that was not seen, which keeps every log frequency below zero.
-    totals = counts.groupBy("lang", "order").agg((F.sum("n") + 1).alias("total"))
-    kept = counts.join(join_side(totals, "language-totals"), ["lang", "order"])
-    kept = kept.selectExpr("lang", "order", "feature", "n / total AS frequency")
-    return _gather(kept.where(F.col("frequency") >= min_frequency), longest_ngram, min_frequency)
+    texts = texts.withColumn("lot", F.expr("int(16 * log2(1D + shiftrightunsigned(xxhash64(text), 1)))"))
+    lots = stage(texts.groupBy("lang", "lot").agg(F.expr("sum(octet_length(text)) AS size")), "language-lots")
+    share = sample_bytes // max(lots.select("lang").distinct().count(), 1)
+    lots = lots.where(f"size <= {share}").selectExpr("*", "sum(size) OVER (PARTITION BY lang ORDER BY lot) AS total")
+    drawn = join_side(lots.where(f"total <= {share}"), "drawn-lots")
+    return texts.join(drawn, ["lang", "lot"], "left_semi").select("lang", "text").distinct()
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, from 0 to 1, to each row, judging by its whole ``text`` alone.
 
-    The score is the probability of that language among the learned ones, times the share of the words that could be
-    scored at all, so that a text in an unknown script does not pass on the strength of one borrowed word.
+    The score is the probability of that language among the learned ones, times the share of the words that are
+    recognised. A word that is known only by a few short n-grams counts for little there, so that neither an unknown
+    script nor random letters pass for the language that they are least unlike.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
     Any other gets a learned language: the first by name on a tie, with score 0 if none of its letters is known.
-    All rows and columns are kept, but for columns that have the two new names.
+    All rows, repeated or not, and all columns are kept, but for columns that have the two new names. An empty
+    table gives no rows.
     """
-    return _predicted(documents.drop("lang_pred", "score"), model).select("row.*", F.inline(F.array("prediction")))
+    spark, documents = documents.sparkSession, documents.drop("lang_pred", "score")
+    shared = spark.sparkContext.broadcast(model)
+    predict = batch_function(spark, lambda texts: shared.value.predict(texts), "lang_pred string, score double")
+    predicted = documents.select(F.struct("*").alias("row"), predict(F.expr("string(text)")).alias("prediction"))
+    return predicted.select("row.*", F.inline(F.array("prediction")))
+
+
+def drop_unidentified(
+    documents: DataFrame,
+    model: LanguageModel | None = None,
+    min_score: float = MIN_SCORE,
+    sample_bytes: int = SAMPLE_BYTES,
+) -> DataFrame:
+    """Keep the rows, with all their columns, that ``identify_languages`` gives at least ``min_score``.
+
+    Without a ``model``, the languages are learned from the documents' own ``lang``. The texts are then dealt into
+    two halves, copies together, and each is judged by a model of the other, so that none vouches for itself.
+    A model that knows no language rejects only the texts without a letter.
+    """
+    spark, text, models = documents.sparkSession, F.expr("string(text)"), [model]
+    if model is None:
+        sample = stage(training_sample(documents, sample_bytes), "language-sample")
+        models = [_fit(sample.where(_fold(text, _FOLDS) != fold), LONGEST_NGRAM) for fold in range(_FOLDS)]
+    judge = batch_function(spark, partial(_accepted, spark.sparkContext.broadcast(models), min_score), "kept boolean")
+    return documents.where(judge(F.struct(text.alias("text"), _fold(text, len(models)).alias("fold"))).kept)
 
 
-def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """Keep the rows, with all their columns, whose language has at least ``min_score``.
+def _fold(text: Column, n_folds: int) -> Column:
+    return F.pmod(F.hash(text), F.lit(n_folds))
 
-    A model that knows no language has no grounds to reject a text, unless it has no letter.
-    """
-    if not model.languages:
-        return documents.where(F.col("text").cast("string").rlike(r"\pL"))
-    return _predicted(documents, model).where(F.col("prediction.score") >= min_score).select("row.*")
-
-
-def _predicted(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each document as a struct ``row``, and its ``prediction``."""
-    spark, schema = documents.sparkSession, "lang_pred string, score double"
-    shared = spark.sparkContext.broadcast(replace(model, rare=None))
-    if model.rare is None:
-        predict = batch_function(spark, lambda texts: shared.value.predict(texts), schema)
-        return documents.select(F.struct("*").alias("row"), predict(F.expr("string(text)")).alias("prediction"))
-
-    rows, text = with_text_key(documents), F.expr("string(row.text) AS text")
-    wanted = f"fingerprint {FINGERPRINT}, order int, feature bigint"
-    missing = map_partitions(rows.select("fingerprint", text), partial(_missing_features, shared), wanted)
-    entries = missing.join(model.rare, ["order", "feature"]).groupBy("fingerprint")
-    entries = entries.agg(F.collect_set(F.struct(*model.rare.columns)).alias("entries"))
-    rows = rows.join(join_side(entries, "rare-entries"), "fingerprint", "left")
-    predict = batch_function(spark, partial(_predict_with_entries, shared), schema)
-    return rows.select("row", predict(F.struct(text, "entries")).alias("prediction"))
-
-
-def _missing_features(model: Broadcast, batches: Batches) -> Iterator[Columns]:
-    """The words of each text that the model's tables lack, and those n-grams of these words that they lack too."""
-    tables = model.value.tables
-    for batch in batches:
-        words = split_words(batch["text"], NOT_LETTERS)
-        pairs = np.repeat(np.arange(batch.num_rows), words.counts) << 32 | words.codes
-        pairs = np.unique(pairs[tables[WORD].find(words.vocabulary)[1][words.codes] == 0])
-        unknown = words.vocabulary.take(pairs & 0xFFFFFFFF)
-        for order, table in enumerate(tables if len(pairs) else []):
-            features, owners = _features(unknown, order)
-            if len(lacking := np.flatnonzero(table.find(features)[1] == 0)):
-                yield {
-                    "fingerprint": batch["fingerprint"].take(pairs[owners[lacking]] >> 32),
-                    "order": np.full(len(lacking), order),
-                    "feature": hash_words(features.take(lacking)).view(np.int64),
-                }
+
+def _accepted(models: Broadcast, min_score: float, rows: pa.StructArray) -> Sequence[np.ndarray]:
+    texts, folds = rows.flatten()
+    accepted = np.zeros(len(rows), bool)
+    for fold, model in enumerate(models.value):
+        if len(own := np.flatnonzero(folds.to_numpy() == fold)):
+            accepted[own] = model.accepts(texts.take(own), min_score)
+    return [accepted]
 
 
-def _predict_with_entries(model: Broadcast, rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    texts, entries = rows.flatten()
-    entries = pa.Table.from_struct_array(entries.flatten())
-    return model.value.predict(texts, entries.group_by(entries.column_names, use_threads=False).aggregate([]))
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
 
 
 def _features(words: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
@@ -236,54 +220,44 @@ def _features(words: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
     return ngrams, np.repeat(np.arange(len(words)), counts)
 
 
-def _count_words(batches: Batches) -> Iterator[Columns]:
-    """Counts of (lang, word), summed over as many batches as fit in memory."""
+def _fit(sample: DataFrame, longest_ngram: int) -> LanguageModel:
+    schema = "lang string, order tinyint, feature bigint, n bigint"
+    counts = map_partitions(sample, partial(_count_features, longest_ngram), schema)
+    entries = counts.groupBy("lang", "order", "feature").agg(F.sum("n").cast("int").alias("n")).toArrow()
+    names = entries["lang"].unique().sort()
+    languages = pc.index_in(entries["lang"], names).cast(pa.uint16()).to_numpy()
+    orders, features, counts = (entries[name].to_numpy() for name in ("order", "feature", "n"))
 
-    def summed(parts: list[pa.Table]) -> Columns:
-        sums = pa.concat_tables(parts).group_by(["lang", "word"], use_threads=False).aggregate([("n", "sum")])
-        return {name.removesuffix("_sum"): sums[name].combine_chunks() for name in sums.column_names}
+    def totals(rows: np.ndarray) -> np.ndarray:
+        """One is added for all that was not seen, which keeps every frequency between 0 and 1."""
+        return np.bincount(languages[rows], counts[rows], len(names)) + 1
 
-    parts = []
-    for batch in batches:
-        words, languages = split_words(batch["text"], NOT_LETTERS), batch["lang"].dictionary_encode()
-        pairs = np.repeat(languages.indices.to_numpy().astype(np.int64), words.counts) << 32 | words.codes
-        pairs, counts = np.unique(pairs, return_counts=True)
-        lang, word = languages.dictionary.take(pairs >> 32), words.vocabulary.take(pairs & 0xFFFFFFFF)
-        parts.append(pa.table({"lang": lang, "word": word, "n": counts}))
-        if sum(map(len, parts)) >= _COUNTS_PER_FLUSH:
-            yield summed(parts)
-            parts = []
-    if parts:
-        yield summed(parts)
-
-
-def _gather(kept: DataFrame, longest_ngram: int, min_frequency: float) -> LanguageModel:
-    orders = kept.groupBy("order").agg(F.count("*").alias("n"), F.min("frequency").alias("lowest")).collect()
-    lowest = {row.order: min(row.lowest, RARE_FREQUENCY) for row in orders}
-    unseen = [_UNSEEN_SHARE * (min_frequency or lowest.get(n, RARE_FREQUENCY)) for n in range(longest_ngram + 1)]
-    entries, rare = map_batches(kept, _hash_features, _ENTRY), None
-    if sum(row.n for row in orders) > min(WHOLE_MODEL_ENTRIES, MAX_MODEL_ENTRIES):
-        is_rare = F.expr("max(frequency) OVER (PARTITION BY order, feature)") < RARE_FREQUENCY
-        marked = stage(entries.withColumn("is_rare", is_rare), "language-entries")
-        entries, rare = (marked.where(side).drop("is_rare") for side in ("NOT is_rare", "is_rare"))
-        if (n_entries := entries.count()) > MAX_MODEL_ENTRIES:
-            raise ValueError(f"a model of {n_entries} entries is too large; raise min_frequency")
-    entries = entries.toArrow()
-    languages = entries["lang"].unique().sort().to_pylist()
-    return LanguageModel(languages, _tables(entries, languages, unseen), unseen, rare)
-
-
-def _tables(entries: pa.Table, languages: list[str], unseen: list[float]) -> list[FeatureTable]:
     def table_of(order: int) -> FeatureTable:
-        rows = entries.filter(pc.equal(entries["order"], order))
-        rows = rows.take(rows["feature"].to_numpy().view(np.uint64).argsort())
-        hashes, counts = np.unique(rows["feature"].to_numpy().view(np.uint64), return_counts=True)
-        numbers = pc.index_in(rows["lang"], pa.array(languages, pa.string())).cast(pa.uint16()).to_numpy()
-        gains = np.log(rows["frequency"].to_numpy() / unseen[order])
-        return FeatureTable(hashes, bounds_of(counts).astype(np.int32), numbers, gains.astype(np.float32))
+        rows = np.flatnonzero(orders == order)
+        rows = rows[features[rows].view(np.uint64).argsort()]
+        hashes, n_entries = np.unique(features[rows].view(np.uint64), return_counts=True)
+        frequencies = counts[rows] / totals(rows)[languages[rows]]
+        gains = np.log(frequencies / (_UNSEEN_SHARE * frequencies.min(initial=1)))
+        return FeatureTable(hashes, bounds_of(n_entries).astype(np.int32), languages[rows], gains.astype(np.float32))
 
-    return [table_of(order) for order in range(len(unseen))]
+    # By Good and Turing, new words are as frequent as those that were seen just once.
+    coverage = totals((orders == WORD) & (counts > 1)) / totals(orders == WORD)
+    return LanguageModel(names.to_pylist(), [table_of(order) for order in range(longest_ngram + 1)], coverage)
 
 
-def _hash_features(batch: pa.RecordBatch) -> Columns:
-    return dict(zip(batch.column_names, batch.columns)) | {"feature": hash_words(batch["feature"]).view(np.int64)}
+def _count_features(longest_ngram: int, batches: Batches) -> Iterator[Columns]:
+    """How often each feature occurs in each language of each batch. A word's n-grams are cut once."""
+    for batch in batches:
+        for lang in batch["lang"].unique():
+            words = split_words(batch["text"].filter(pc.equal(batch["lang"], lang)), NOT_LETTERS, cut_unspaced=True)
+            occurrences = np.bincount(words.codes)
+            for order in range(longest_ngram + 1 if len(occurrences) else 0):
+                features, owners = _features(words.vocabulary, order)
+                distinct = features.dictionary_encode()
+                counts = np.bincount(distinct.indices.to_numpy(), occurrences[owners]).astype(np.int64)
+                yield {
+                    "lang": pa.repeat(lang, len(counts)),
+                    "order": np.full(len(counts), order, np.int8),
+                    "feature": hash_words(distinct.dictionary).view(np.int64),
+                    "n": counts,
+                }

@@ -1,28 +1,78 @@
-"""Language identification, by held-out accuracy and by cases worked out by hand. The languages are invented."""
+"""Language identification, against plain dictionaries and by held-out accuracy. The languages are invented."""
 
-from math import sqrt
+import random
+import re
+from collections import Counter, defaultdict
+from math import exp, log, sqrt
+from statistics import mean
+from string import ascii_lowercase
 
 import pytest
 
 from haulometer.llm import language
-from haulometer.llm.language import drop_unidentified, identify_languages, train_language_model
+from haulometer.llm.language import drop_unidentified, identify_languages, train_language_model, training_sample
 from haulometer.llm.queries import document_languages
 from haulometer.llm.tables import read_table
-from tests.llm.support import documents, prose, strings, table, unordered
+from tests.llm.support import documents, prose, speech, strings, table, unordered
 
 SCHEMA = "lang string, text string"
+OTHER_SYLLABLES = "bä dü fö gy hul zet ka"
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     labelled = [("aa", "mama mama Tomato, both"), ("bb", "kiki kiki mamamamo both"), (None, "zzz"), ("cc", None)]
-    return train_language_model(table(spark, labelled, SCHEMA), min_frequency=0.01)
+    return train_language_model(table(spark, labelled, SCHEMA))
+
+
+def plain_features(word, order):
+    padded = f" {word} " if order > 1 else word
+    return [padded[at : at + order] for at in range(len(padded) - order + 1)] if order else [word]
+
+
+def plain_predictor(labelled):
+    """The method with a dictionary of counts for each language and order."""
+    counts = defaultdict(Counter)
+    for lang, text in labelled:
+        for order in range(6):
+            counts[lang, order].update(feature for word in text.split() for feature in plain_features(word, order))
+    names = sorted({lang for lang, _ in labelled})
+    shares = {key: {feature: n / (seen.total() + 1) for feature, n in seen.items()} for key, seen in counts.items()}
+    unseen = [0.1 * min(min(shares[name, order].values()) for name in names) for order in range(6)]
+
+    def predict(text):
+        totals, familiar, n_scored, words = dict.fromkeys(names, 0), 0, 0, re.findall(r"[^\W\d_]+", text.lower())
+        for word in words:
+            for order in (0, 5, 4, 3, 2, 1):
+                features = plain_features(word, order)
+                if known := [each for each in features if any(each in counts[name, order] for name in names)]:
+                    for name in names:
+                        totals[name] += mean(log(shares[name, order].get(each, unseen[order])) for each in known)
+                    familiar, n_scored = familiar + len(known) / len(features) * (order / 5 or 1), n_scored + 1
+                    break
+        best = max(names, key=totals.get)
+        coverage = (1 + sum(n for n in counts[best, 0].values() if n > 1)) / (1 + counts[best, 0].total())
+        odds = sum(exp((total - totals[best]) / sqrt(n_scored or 1)) for total in totals.values())
+        return best, min(familiar / coverage, n_scored) / len(words) / odds
+
+    return predict
+
+
+def test_languages_and_scores_are_those_of_plain_dictionaries(spark, no_broadcasts):
+    labelled = [("aa", speech(n, 40)) for n in range(9)] + [("bb", speech(n, 30, OTHER_SYLLABLES)) for n in range(6)]
+    labelled.append(("cc", prose(0, 200)))
+    writers = (speech, prose, lambda *given: speech(*given, OTHER_SYLLABLES).title())
+    texts = [write(-seed, n) for write in writers for seed in range(1, 9) for n in (1, 2, 9, 200)] + ["да 7 kalo", "да"]
+    found = identify_languages(documents(spark, texts), train_language_model(table(spark, labelled * 2, SCHEMA)))
+    found, expected = sorted(found.collect()), list(map(plain_predictor(labelled), texts))
+    assert [row.lang_pred for row in found] == [name for name, _ in expected]
+    assert [row.score for row in found] == pytest.approx([score for _, score in expected], abs=1e-5)
 
 
 def test_known_words_are_scored_by_their_frequency(model):
     assert model.languages == ["aa", "bb"]
     # "mama" is two of four words, plus one, in aa. In bb it has a tenth of the lowest frequency.
-    odds = (2 / 5) / 0.001
+    odds = (2 / 5) / 0.02
     languages, scores = model.predict(strings("MAMA!", "mama both", "both"))
     assert languages.tolist() == ["aa"] * 3
     assert scores == pytest.approx([odds / (odds + 1), 1 / (1 + odds ** -sqrt(0.5)), 0.5])
@@ -44,8 +94,9 @@ def test_odd_rows(spark, model):
     found = identify_languages(given, model).selectExpr("doc_id", "lang_pred", "score > 0")
     expected = [(n, "und", False) for n in range(4)] + [(4, "aa", False), (5, "bb", True), (6, "bb", True)]
     assert unordered(found) == expected + [(None, "aa", True)] * 2
+    # The one long word is nearest to bb, but hardly any of its n-grams are known.
     kept = drop_unidentified(given, model)
-    assert kept.columns == given.columns and unordered(kept.select("doc_id")) == [(5,), (6,), (None,), (None,)]
+    assert kept.columns == given.columns and unordered(kept.select("doc_id")) == [(5,), (None,), (None,)]
 
 
 def test_without_labels_only_texts_without_letters_go(spark, model):
@@ -57,17 +108,20 @@ def test_without_labels_only_texts_without_letters_go(spark, model):
 
 
 def test_a_model_grows_with_what_each_language_has_and_not_with_their_product(spark):
-    # Each language has two ideographs of its own, and one word that all share.
+    # Each language has two ideographs of its own, which are a word each, and one word that all share.
     words = {f"l{number:03d}": chr(0x4E00 + 2 * number) + chr(0x4E01 + 2 * number) for number in range(300)}
     many = train_language_model(table(spark, [(name, f"{word} ok") for name, word in words.items()], SCHEMA))
-    assert len(many.tables[language.WORD].gains) == 2 * len(words)
+    assert len(many.tables[language.WORD].gains) == 3 * len(words)
     assert many.predict(strings(*(f"ok {word[::-1]}" for word in words.values())))[0].tolist() == list(words)
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_MODEL_ENTRIES", 10)
-    with pytest.raises(ValueError, match="min_frequency"):
-        train_language_model(table(spark, [("aa", prose(0, 20))], SCHEMA))
+def test_the_sample_keeps_its_bound_and_gives_each_language_its_share(spark):
+    labelled = [("aa", speech(n, 20)) for n in range(3000)] + [("aa", speech(0, 20))] * 2000
+    labelled += [("bb", "kiki"), ("bb", "koko"), ("bb", "ki " * 20_000)]
+    sample = unordered(training_sample(table(spark, labelled, SCHEMA), 40_000))
+    assert 17_000 < sum(len(text) for lang, text in sample if lang == "aa") <= 20_000
+    assert sample[-2:] == [("bb", "kiki"), ("bb", "koko")] and len(set(sample)) == len(sample)
+    assert unordered(training_sample(table(spark, labelled[::-1], SCHEMA), 40_000)) == sample
 
 
 def test_a_word_is_known_however_rare_it_is(spark):
@@ -77,19 +131,14 @@ def test_a_word_is_known_however_rare_it_is(spark):
     assert learned.predict(strings("kikiki"))[0].tolist() == ["aa"]
 
 
-def test_joined_rare_features_score_as_broadcast_ones(spark, monkeypatch, no_broadcasts):
-    labelled = [("aa", f"{'mama ' * 400_000} kiki {prose(0, 300)}"), ("bb", "kiki " * 400_000 + prose(1, 300))]
-    whole = train_language_model(table(spark, labelled, SCHEMA))
-    monkeypatch.setattr(language, "WHOLE_MODEL_ENTRIES", 1000)
-    split = train_language_model(table(spark, labelled, SCHEMA))
-    assert whole.rare is None and split.rare is not None
-
-    texts = [None, "", "kiki", "中文", prose(0, 9), *(prose(seed, n) for seed in range(4) for n in (1, 2, 9))]
-    languages, scores = whole.predict(strings(*texts))
-    found = identify_languages(documents(spark, texts), split).orderBy("doc_id").collect()
-    assert [row.lang_pred for row in found] == languages.tolist()
-    assert [row.score for row in found] == pytest.approx(scores.tolist())
-    assert unordered(drop_unidentified(documents(spark, [None, "mama"]), split).select("text")) == [("mama",)]
+def test_a_wrong_label_does_not_vouch_for_a_text_or_its_copies(spark):
+    chance = random.Random(0)
+    clean = [("aa", speech(n, 80)) for n in range(30)] + [("bb", speech(n, 80, OTHER_SYLLABLES)) for n in range(30)]
+    clean += [(None, speech("unlabelled", 80)), ("bb", speech("mislabelled", 80))]
+    gibberish = " ".join("".join(chance.choices(ascii_lowercase, k=chance.randint(3, 9))) for _ in range(80))
+    foreign = [("aa", "это придуманный текст на совсем другом языке")] * 5 + [("aa", gibberish)]
+    kept = drop_unidentified(table(spark, clean + foreign, SCHEMA))
+    assert unordered(kept.select("lang", "text")) == unordered(clean)
 
 
 def test_held_out_accuracy_and_no_use_of_held_out_labels(spark, sample_dir, tmp_path):

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import edited, prose, table, unordered
+from tests.llm.support import edited, speech, table, unordered
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-ITEM, ORIGINAL, CLEAN = prose("item", 30), prose("original", 300), prose("clean", 100, "vwxyzäö")
+ITEM, ORIGINAL, CLEAN = speech("item", 30), speech("original", 300), speech("clean", 100)
 
 # The credential is made up.
 TEXTS = {
@@ -19,14 +19,17 @@ TEXTS = {
     4: ORIGINAL,
     5: ORIGINAL,
     6: edited(ORIGINAL, [7]),
-    7: f"{prose(7, 50)} {edited(ITEM, [9])}",
-    8: f"{prose(8, 50)} password=hunter22 end",
-    None: prose(9, 60),
+    7: f"{speech(7, 50)} {edited(ITEM, [9])}",
+    8: f"{speech(8, 50)} password=hunter22 end",
+    9: speech("long", 150_000),
+    10: "",
+    11: "текст на другом языке",
+    None: speech(9, 60),
 }
 
 
 def write_folder(spark, folder, texts):
-    rows = [(doc_id, text, "bb" if text == CLEAN else "aa", None, text and len(text)) for doc_id, text in texts.items()]
+    rows = [(doc_id, text, "aa", None, None if text is None else len(text)) for doc_id, text in texts.items()]
     table(spark, rows + rows[:1], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     table(spark, [(0, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -35,7 +38,7 @@ def write_folder(spark, folder, texts):
 def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path, plain_ids):
     folder = write_folder(spark, tmp_path, TEXTS)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    survivors = ([1, 1, 4, 5, 6, 7, 8, None], [1, 4, 7, 8, None], [1, 4, 8, None], [1, 4, 8, None])
+    survivors = ([1, 1, 4, 5, 6, 7, 8, 9, None], [1, 4, 7, 8, 9, None], [1, 4, 8, 9, None], [1, 4, 8, 9, None])
     for (name, step), doc_ids in zip(corpus_pipeline.STAGES, survivors):
         step(spark, docs, folder).write.parquet(f"{folder}/{name}")
         given, docs = docs, spark.read.parquet(f"{folder}/{name}")
@@ -45,8 +48,12 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path, plain_
     final = {doc_id: TEXTS[doc_id].replace("password=hunter22", "[SECRET]") for doc_id in survivors[-1]}
     assert unordered(docs.select("text", "n_chars")) == unordered((text, len(text)) for text in final.values())
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    checksums = {key: zlib.crc32(np.array([*plain_ids(text), 1], "<u4")) for key, text in final.items()}
-    assert dict(packed.select("doc_id", "ids_crc32").collect()) == checksums
+    checksums = [
+        (doc_id, start, zlib.crc32(np.array(ids[start : start + 4096], "<u4")))
+        for doc_id, ids in ((doc_id, [*plain_ids(text), 1]) for doc_id, text in final.items())
+        for start in range(0, len(ids), 4096)
+    ]
+    assert unordered(packed.select("doc_id", "start", "ids_crc32")) == unordered(checksums)
 
 
 @pytest.mark.parametrize("texts", [{}, {1: CLEAN}])
