@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns they were given. Nulls, repeated rows and empty tables are handled as each operator describes.
+return the columns they were given, whatever their names. Every stage reads texts of any length whole, and gives no
+rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +15,43 @@ from haulometer.sources.workspace import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop those that are in none of them."""
-    return language.drop_unidentified(docs, language.train_language_model(docs))
+    """Learn the languages from the documents' labels, and drop those that are in none of them.
+
+    No text is judged by a model that has seen it, so a wrong label does not save one. Null and empty texts go, like
+    all without a letter. A row without a lang is judged like any other, and repeated rows share their verdict.
+    """
+    return language.drop_unidentified(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the lowest doc_id."""
+    """Of each group of exact and near copies, keep the document with the lowest doc_id.
+
+    Repeated rows are copies, of which one stays, and a null id counts last. Null and empty texts have no copies.
+    """
     return chosen_path.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table, copied or edited."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table, copied or edited.
+
+    Only the text counts, so ids may be null and repeated rows share their verdict. Null and empty texts stay.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` brought up to date."""
+    """Keep every document, repeated or not, with its secrets masked and ``n_chars`` brought up to date.
+
+    An empty text stays empty, and a null one stays null with a null ``n_chars``.
+    """
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its place in a sequence of at most 4096 tokens."""
+    """One row for each piece of a document, with its place in a sequence of at most 4096 tokens.
+
+    A null or empty text is one piece, of the end id alone. Every row is packed, also if its id is null or repeated.
+    """
     return packing_layout(docs)
 
 
