@@ -17,7 +17,7 @@ from haulometer.llm.alignment import MATCH, align
 from haulometer.llm.arrays import bounds_of, from_binary, ranges, to_binary
 from haulometer.llm.keys import FINGERPRINT, fingerprint, join_side, with_text_key
 from haulometer.llm.tasks import BATCH_BYTES, Batches, Columns, map_batches, map_partitions
-from haulometer.llm.words import NOT_LETTERS_OR_DIGITS, ngram_hashes, split_words
+from haulometer.llm.words import NOT_LETTERS_OR_DIGITS, Words, ngram_hashes, split_words
 from haulometer.sources.workspace import stage
 
 SEED_WORDS = 3
@@ -31,32 +31,45 @@ ENOUGH_WORDS = 13
 # The filter that keeps most n-grams of the corpus out of the join never takes more than this.
 FILTER_BYTES = 32 << 20
 
-# An n-gram is rare in the corpus by the measure of its own item. At least half of every item's n-grams are then
-# rare, whatever the size of the corpus and even if a third of it has copied the item.
-_IS_RARE = "n_hits <= 2 * median(n_hits) OVER (PARTITION BY item) + 10"
+# A stock phrase has many different words both before and after it. An n-gram of a passage that is copied, however
+# often, does not. Rarity therefore goes by that variety, and by the measure of the n-gram's own item: at least half
+# of every item's n-grams are rare, whatever the size of the corpus.
+_IS_RARE = "variety <= 2 * median(variety) OVER (PARTITION BY item) + 10"
 
-# A fragment or rewording that is copied widely makes its own n-grams common, so this many count as a rare one.
+# This many different stock phrases of an item, in one place, count as a rare n-gram.
 _COMMON_SEEDS = 3
 
+# A text with more windows than this is joined to them in several rows.
+_WINDOWS_PER_ROW = 10_000
+
 _ALIGNMENT = "points int, start_word int, end_word int"
 _NEW_COLUMNS = ("contaminated", "n_items", "item_id", "score", "start_word", "end_word")
 
 
 def flag_contaminated(
-    documents: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, seed_words: int = SEED_WORDS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    min_score: float = MIN_SCORE,
+    seed_words: int = SEED_WORDS,
+    every_seed: bool = False,
 ) -> DataFrame:
     """Add to each document whether its ``text`` is ``contaminated`` by the ``text`` of a benchmark item.
 
     Also adds ``n_items``, the distinct item texts found, and for the best of them (the lowest id on a tie) its
     ``item_id``, its ``score`` up to 1, and the aligned words from ``start_word`` to before ``end_word``; these
-    four are null for a clean document. Words are runs of letters and digits, in lower case. Each item is judged on
-    its own, so a passage that many items share is aligned with, and counts for, every one of them.
+    four are null for a clean document. Words are runs of letters and digits in lower case, and single characters in
+    scripts without spaces. Each item is judged on its own, so a passage that many items share is aligned with, and
+    counts for, every one of them.
+
+    A passage is aligned if it has a rare n-gram of the item, or three of its stock phrases. How many documents hold
+    the passage makes no difference. With ``every_seed`` any one n-gram will do, at the price of an alignment wherever
+    a stock phrase occurs.
 
     A null or empty document is clean and such an item matches nothing; an item of fewer than ``seed_words``
     matches only a document of just those words. Ids play no part, so they may be null or repeated, and either
     table may be empty. All rows and columns are kept, but for columns that have the new names.
     """
-    leaks = _find_leaks(documents, benchmark, min_score, seed_words)
+    leaks = _find_leaks(documents, benchmark, min_score, seed_words, every_seed)
     best = F.min(F.expr("struct(-score, item_id IS NULL, item_id, score, start_word, end_word)"))
     found = leaks.groupBy("fingerprint").agg(F.count_distinct("item").alias("n_items"), best.alias("best"))
     flagged = with_text_key(documents.drop(*_NEW_COLUMNS)).join(join_side(found, "leaks"), "fingerprint", "left")
@@ -69,14 +82,20 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, seed_words: int = SEED_WORDS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    min_score: float = MIN_SCORE,
+    seed_words: int = SEED_WORDS,
+    every_seed: bool = False,
 ) -> DataFrame:
     """The documents, with all their columns, that ``flag_contaminated`` finds clean."""
-    leaking = _find_leaks(documents, benchmark, min_score, seed_words).select("fingerprint").distinct()
+    leaking = _find_leaks(documents, benchmark, min_score, seed_words, every_seed).select("fingerprint").distinct()
     return with_text_key(documents).join(join_side(leaking, "leaks"), "fingerprint", "left_anti").select("row.*")
 
 
-def _find_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float, seed_words: int) -> DataFrame:
+def _find_leaks(
+    documents: DataFrame, benchmark: DataFrame, min_score: float, seed_words: int, every_seed: bool
+) -> DataFrame:
     """One row for each passage of a distinct text that aligns well enough with a distinct item."""
     items = benchmark.groupBy(F.expr("string(text) AS text")).agg(F.expr("min(bigint(item_id)) AS item_id"))
     schema = "item_id bigint, n_words int, words binary, ngrams array<bigint>"
@@ -84,7 +103,7 @@ def _find_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float, se
     items = stage(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
 
     texts = documents.selectExpr("string(text) AS text").withColumn("fingerprint", fingerprint("text"))
-    windows = _seeded_windows(texts, items, seed_words)
+    windows = _seeded_windows(texts, items, seed_words, every_seed)
     schema = f"fingerprint {FINGERPRINT}, item bigint, start int, passage binary"
     seeded = texts.join(join_side(windows, "windows"), "fingerprint")
     passages = map_partitions(seeded, _cut_passages, schema).distinct()
@@ -96,7 +115,7 @@ def _find_leaks(documents: DataFrame, benchmark: DataFrame, min_score: float, se
     return aligned.withColumn("score", F.col("points") / (MATCH * F.col("n_words")))
 
 
-def _seeded_windows(texts: DataFrame, items: DataFrame, seed_words: int) -> DataFrame:
+def _seeded_windows(texts: DataFrame, items: DataFrame, seed_words: int, every_seed: bool) -> DataFrame:
     """For each text that holds a seed, the ``windows`` of words in which the seed's item could lie."""
     ngrams = (
         items.select("item", "n_words", F.posexplode("ngrams").alias("place", "ngram"))
@@ -104,28 +123,34 @@ def _seeded_windows(texts: DataFrame, items: DataFrame, seed_words: int) -> Data
         .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
     )
     find = partial(_possible_hits, texts.sparkSession.sparkContext.broadcast(_bit_filter(items)), seed_words)
-    hits = stage(map_batches(texts, find, f"fingerprint {FINGERPRINT}, position int, ngram bigint"), "ngram-hits")
+    schema = f"fingerprint {FINGERPRINT}, position int, ngram bigint, before int, after int"
+    hits = stage(map_batches(texts, find, schema), "ngram-hits")
+    seeds = ngrams.withColumn("is_rare", F.lit(True)) if every_seed else _seeds(ngrams, hits)
 
     # Seeds that put the item's start within its own length of each other share a window, with room for insertions.
     windows = (
-        hits.join(join_side(_seeds(ngrams, hits), "seeds"), "ngram")
+        hits.join(join_side(seeds, "seeds"), "ngram")
         .groupBy("fingerprint", "item", F.expr("(position - first_place) div n_words"))
         .agg(
             F.expr("int(greatest(min(position - last_place - n_words div 2), 0)) AS start"),
             F.expr("int(max(position - first_place + n_words + n_words div 2)) AS stop"),
             F.expr("bool_or(is_rare) AS has_rare_seed"),
-            F.expr("bit_count(bit_or(shiftleft(1L, first_place % 64))) AS n_seeds"),
+            F.expr("count(DISTINCT ngram) AS n_seeds"),
         )
         .where(f"has_rare_seed OR n_seeds >= {_COMMON_SEEDS}")
+        .withColumn("place", F.expr("row_number() OVER (PARTITION BY fingerprint ORDER BY item, start, stop)"))
     )
-    return windows.groupBy("fingerprint").agg(F.collect_list(F.struct("item", "start", "stop")).alias("windows"))
+    rows = windows.groupBy("fingerprint", F.expr(f"place div {_WINDOWS_PER_ROW} AS part"))
+    return rows.agg(F.collect_list(F.struct("item", "start", "stop")).alias("windows")).drop("part")
 
 
 def _seeds(ngrams: DataFrame, hits: DataFrame) -> DataFrame:
     """The items' n-grams that occur in the corpus, and whether each ``is_rare`` there."""
-    counts = hits.groupBy("ngram").agg(F.count("*").alias("n_hits")).join(ngrams, "ngram", "left_semi")
-    seeds = ngrams.join(stage(counts, "ngram-counts"), "ngram", "left").fillna(0, "n_hits")
-    return seeds.withColumn("is_rare", F.expr(_IS_RARE)).where("n_hits > 0").select(*ngrams.columns, "is_rare")
+    variety = F.expr("least(count(DISTINCT before), count(DISTINCT after)) AS variety")
+    true_hits = hits.join(join_side(ngrams.select("ngram").distinct(), "item-ngrams"), "ngram", "left_semi")
+    varieties = stage(true_hits.groupBy("ngram").agg(variety), "ngram-varieties")
+    seeds = ngrams.join(varieties, "ngram", "left").fillna(0, "variety")
+    return seeds.withColumn("is_rare", F.expr(_IS_RARE)).where("variety > 0").select(*ngrams.columns, "is_rare")
 
 
 def _bit_filter(items: DataFrame) -> np.ndarray:
@@ -143,8 +168,12 @@ def _bit_filter(items: DataFrame) -> np.ndarray:
     return bit_filter
 
 
+def _words(batch: pa.RecordBatch) -> Words:
+    return split_words(batch["text"], NOT_LETTERS_OR_DIGITS, cut_unspaced=True)
+
+
 def _hash_items(seed_words: int, batch: pa.RecordBatch) -> Columns:
-    words = split_words(batch["text"], NOT_LETTERS_OR_DIGITS)
+    words = _words(batch)
     hashes = words.hashes()
     ngrams, bounds = ngram_hashes(hashes, words.bounds, seed_words)
     return {
@@ -156,19 +185,31 @@ def _hash_items(seed_words: int, batch: pa.RecordBatch) -> Columns:
 
 
 def _possible_hits(bit_filter: Broadcast, seed_words: int, batch: pa.RecordBatch) -> Columns:
-    words = split_words(batch["text"], NOT_LETTERS_OR_DIGITS)
-    ngrams, bounds = ngram_hashes(words.hashes(), words.bounds, seed_words)
+    words = _words(batch)
+    hashes = words.hashes()
+    ngrams, bounds = ngram_hashes(hashes, words.bounds, seed_words)
     ngrams, bits = ngrams.view(np.int64), bit_filter.value
     passing = np.flatnonzero(bits[ngrams >> 6 & len(bits) - 1] >> (ngrams & 63) & 1)
     rows = np.searchsorted(bounds, passing, side="right") - 1
     positions = passing - bounds[rows]
-    return {"fingerprint": batch["fingerprint"].take(rows), "position": positions, "ngram": ngrams[passing]}
+
+    def word_at(places: np.ndarray) -> np.ndarray:
+        is_inside = (places >= 0) & (places < words.counts[rows])
+        return hashes.take(words.bounds[rows] + places, mode="clip").astype(np.int32) * is_inside
+
+    return {
+        "fingerprint": batch["fingerprint"].take(rows),
+        "position": positions,
+        "ngram": ngrams[passing],
+        "before": word_at(positions - 1),
+        "after": word_at(positions + seed_words),
+    }
 
 
 def _cut_passages(batches: Batches) -> Iterator[Columns]:
     """The words of every window, a few megabytes at a time, since one text can have a window for each item."""
     for batch in batches:
-        words = split_words(batch["text"], NOT_LETTERS_OR_DIGITS)
+        words = _words(batch)
         hashes = words.hashes()
         rows = np.repeat(np.arange(batch.num_rows), batch["windows"].value_lengths())
         item, start, stop = (field.to_numpy() for field in batch["windows"].flatten().flatten())

@@ -1,5 +1,7 @@
 """Decontamination, against the textbook alignment of every document with every item. All items are made up."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -81,6 +83,53 @@ def test_a_passage_is_a_leak_of_every_item_that_shares_it(spark, n_sharing, copi
     assert [(row.n_items, row.item_id, row.score) for row in found] == [*leaks, (0, None, None)]
 
 
+def test_a_rewording_is_found_however_many_documents_have_it(spark):
+    items = {copies: prose(f"item {copies}", 20) for copies in (10, 11, 1000)}
+    texts = [
+        f"{prose((copies, number), 12)} {reworded} {prose((number, copies, 0), 12)}"
+        for copies, item in items.items()
+        for reworded in [" ".join(f"{word} so" if n and n % 2 == 0 else word for n, word in enumerate(item.split()))]
+        for number in range(copies)
+    ]
+    found = flag_contaminated(documents(spark, texts), table(spark, list(items.items()), SCHEMA))
+    assert dict(found.groupBy("item_id").count().collect()) == {copies: copies for copies in items}
+
+
+def test_recall_against_aligning_every_document_with_every_item(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_WINDOWS_PER_ROW", 2)
+    chance, vocabulary = random.Random(0), [f"w{rank}" for rank in range(1, 3000)]
+    weights = [rank**-1.15 for rank in range(1, 3000)]
+
+    def reworded(words):
+        rate = chance.uniform(0, 0.5)
+        edits = [[], *(chance.choices(vocabulary, weights, k=n) for n in (1, 1, 2))]
+        return [new for word in words for new in (chance.choice(edits) if chance.random() < rate else [word])]
+
+    items = [chance.choices(vocabulary, weights, k=30) for _ in range(20)]
+    texts = [chance.choices(vocabulary, weights, k=150) for _ in range(600)]
+    for text in texts[::2]:
+        text[70:70] = reworded(chance.choice(items))
+    hashed = [[np.array([int(word[1:]) + 1 for word in words], np.uint64) for words in side] for side in (items, texts)]
+    best = np.max([align([item] * len(texts), hashed[1])[0] for item in hashed[0]], axis=0)
+    leaks = set(np.flatnonzero(best >= 2 * decontamination.ENOUGH_WORDS).tolist())
+
+    given = documents(spark, list(map(" ".join, texts)))
+    benchmark = table(spark, list(enumerate(map(" ".join, items))), SCHEMA)
+    by_rare, by_all = (
+        {row.doc_id for row in flag_contaminated(given, benchmark, every_seed=every).where("contaminated").collect()}
+        for every in (False, True)
+    )
+    print(f"{len(leaks)} leaks, {len(by_all)} found by every seed, {len(by_rare)} by rare ones")
+    assert by_rare <= by_all <= leaks and len(by_rare) >= 0.98 * len(leaks) > 200
+
+
+def test_an_item_is_found_within_a_sentence_without_spaces(spark):
+    item = "一只蓝色的猫在星期三买了七个苹果还剩几个"
+    texts = [f"老师今天问我们{item}大家都答不上来", f"老师问{item.replace('七', '九')}呢", "大家在星期三都答不上来"]
+    found = flag_contaminated(documents(spark, texts), table(spark, [(1, item)], SCHEMA))
+    assert [row.contaminated for row in sorted(found.collect())] == [True, True, False]
+
+
 def test_odd_rows(spark):
     other, looping = prose("other", 20), "la " * 30
     items = [(3, ITEM), (3, ITEM), (2, f"{ITEM}!"), (None, other), (4, None), (5, ""), (6, "yes no"), (8, looping)]
