@@ -2,11 +2,14 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from operator import add
 
+from haulometer.llm.html_names import Look, look_of_name
+
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 
 # Markup without content, then any other tag. Every branch also ends at the end of the page, so none backtracks.
@@ -21,33 +24,30 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# Eight digits are already beyond any code point, and Python refuses to read a number of some thousands.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 # Elements that break the flow of text, by their part in the outline. Any other is inline.
-CONTAINERS = frozenset("article main section div td center".split())
-_FURNITURE = frozenset("nav header footer aside menu dialog button select svg template video audio object".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CONTAINERS = frozenset("article main section div td center form".split())
+_SEALED = frozenset("footer aside menu dialog button select svg template video audio object".split())
+_FURNITURE = frozenset("nav header form".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _OTHER_BLOCKS = frozenset(
     "p ul ol li dl dt dd table caption thead tbody tfoot tr th pre blockquote figure figcaption address details "
-    "summary hgroup fieldset legend form".split()
+    "summary hgroup fieldset legend".split()
 )
-_BLOCKS = CONTAINERS | _FURNITURE | _HEADINGS | _OTHER_BLOCKS
+_BLOCKS = CONTAINERS | _SEALED | _FURNITURE | HEADINGS | _OTHER_BLOCKS
+_SECTIONS = frozenset(["article", "section", "main"])
 _BREAKS = frozenset(["br", "hr"])
 
 # The open elements that a start tag ends without saying so.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
 
-# Words in a class, id or role that mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner nav navbar navigation "
-    "menu menubar breadcrumb breadcrumbs pagination header masthead footer contentinfo sidebar complementary widget "
-    "related share sharing social cookie cookies consent notice alert popup modal dialog newsletter subscribe signup "
-    "login search comment comments replies".split()
-)
-
-# A name that starts with one of these describes the page or its topic, as in "has-sidebar" or "tag-cookies".
-_DESCRIPTIVE_WORDS = frozenset("has with no without is tag category".split())
+# The names of these, and of anything within code, only say how to style a part of the text.
+_NEVER_NAMED = HEADINGS | frozenset("caption thead tbody tfoot tr th dt dd pre".split())
+_CODE = frozenset(["pre", "code"])
 
-_NEVER_WRAPPERS = _FURNITURE - {"header", "nav"}
 _STORY_CHARS = 400
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
@@ -55,19 +55,33 @@ _MENU_LINK_SHARE = 0.8
 
 @dataclass(slots=True, eq=False)
 class Block:
-    """An element whose text is ``parts[start:stop]`` of its page. The counts leave out its child blocks."""
+    """An element whose text is ``parts[start:stop]`` of its page. The counts leave out its child blocks.
+
+    One that ``is_furniture`` is left out of the text around it. One that ``is_doubtful``, as a list of links is, could
+    as well be a part of the article; the page alone cannot tell.
+    """
 
     tag: str
     parent: "Block | None"
     start: int
     step: str
-    is_furniture: bool = False
+    look: Look = Look.PLAIN
     is_landmark: bool = False
+    is_furniture: bool = False
+    is_doubtful: bool = False
+    is_link_list: bool = False
     stop: int | None = None
     chars: int = 0
     link_chars: int = 0
     links: int = 0
 
+    def lineage(self) -> Iterator["Block"]:
+        """This block and those around it, outwards."""
+        block = self
+        while block:
+            yield block
+            block = block.parent
+
 
 @dataclass(frozen=True)
 class Outline:
@@ -76,11 +90,19 @@ class Outline:
     parts: list[str]
     blocks: list[Block]
 
-    def text(self, chosen: list[Block]) -> str:
-        """The text of blocks that do not contain each other, without the furniture inside them."""
-        parts, kept_from = self.parts.copy(), 0
+    def within(self, chosen: Sequence[Block]) -> Iterator[Block]:
+        """The blocks inside the chosen ones, in page order."""
+        inside = set(chosen)
         for block in self.blocks:
-            if block.is_furniture and block.start >= kept_from:
+            if block.parent in inside:
+                inside.add(block)
+                yield block
+
+    def text(self, chosen: Sequence[Block], without: Collection[Block] = ()) -> str:
+        """The text of blocks that do not contain each other, ``without`` some others and any furniture inside them."""
+        parts, kept_from = self.parts.copy(), 0
+        for block in self.within(chosen):
+            if (block.is_furniture or block in without) and block.start >= kept_from:
                 parts[block.start : block.stop] = [" "] * (block.stop - block.start)
                 kept_from = block.stop
         return " ".join(" ".join("".join(parts[block.start : block.stop]) for block in chosen).split())
@@ -93,7 +115,7 @@ def outline(html: str) -> Outline:
     pieces = iter([*_MARKUP.split(html), None, None, None, None])
     for text, _, is_end, tag, attributes in zip(*[pieces] * 5):
         if text:
-            reader.add_text(unescape(text))
+            reader.add_text(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         if is_end:
             reader.end_tag(tag.lower())
         elif tag:
@@ -113,7 +135,7 @@ class _Reader:
         self.parts: list[str] = []
         self.blocks = [self.current]
         self._open_tags = Counter()
-        self._in_link = False
+        self._in_link = self._in_code = False
 
     def add_text(self, text: str) -> None:
         self.parts.append(text)
@@ -132,10 +154,12 @@ class _Reader:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
             self.current.links += self._in_link
-        elif tag == "span" and (self.current.tag == tag or _describe(tag, attributes)[1]):
+        elif tag == "span" and (self.current.tag == tag or self._describe(tag, attributes)[1] >= Look.FURNITURE):
             self._open(tag, attributes)
+        self._in_code |= tag in _CODE
 
     def end_tag(self, tag: str) -> None:
+        self._in_code &= tag not in _CODE and tag not in _BLOCKS
         if tag in _BLOCKS or tag in _BREAKS:
             self.parts.append(" ")
             self._in_link = False
@@ -153,52 +177,67 @@ class _Reader:
         return closed
 
     def _open(self, tag: str, attributes: str) -> None:
-        self.current = Block(tag, self.current, len(self.parts), *_describe(tag, attributes))
+        step, look, is_main = self._describe(tag, attributes)
+        self.current = Block(tag, self.current, len(self.parts), step, look, is_main, look >= Look.FURNITURE)
         self.blocks.append(self.current)
         self._open_tags[tag] += 1
 
+    def _describe(self, tag: str, attributes: str) -> tuple[str, Look, bool]:
+        return _describe(tag, attributes, tag in _NEVER_NAMED or self._in_code or self._open_tags["pre"] > 0)
+
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's step in a path, whether it looks like furniture, and whether it declares itself the content.
+def _describe(tag: str, attributes: str, is_text: bool) -> tuple[str, Look, bool]:
+    """An element's step in a path, what it looks like, and whether it declares itself the content.
 
-    The step is the tag and its first class or else its id, without digits, which differ from page to page.
+    The step is the tag, its first class or else its id, and any name that marks it as furniture. Digits are left
+    out, since they differ from page to page.
     """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    worded = (re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", name).lower()) for name in names)
-    is_named = any(words and words[0] not in _DESCRIPTIVE_WORDS and _FURNITURE_WORDS & {*words} for words in worded)
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
-    is_main = tag == "main" or values.get("role") == "main" or values.get("itemprop") == "articleBody"
-    step = ".".join([tag, *(re.sub(r"\d+", "", name.lower()) for name in names[:1])])
-    return step, not is_main and (tag in _FURNITURE or tag == "form" or is_named or is_hidden), is_main
+    names = [(kind, name) for kind in ("class", "id", "role") for name in values.get(kind, "").split()]
+    looks = [] if is_text else [(look_of_name(tag, kind, name), name) for kind, name in names]
+    look, telling = max(looks, default=(Look.PLAIN, ""))
+    shown = dict.fromkeys([*(name for _, name in names[:1]), *[telling] * (look >= Look.FURNITURE)])
+    step = ".".join([tag, *(re.sub(r"[\d>]+", "", name.lower()) for name in shown)])
+
+    if tag == "main" or values.get("role") == "main" or values.get("itemprop") == "articleBody":
+        return step, Look.PLAIN, True
+    if tag in _SEALED or "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower():
+        return step, Look.SEALED, False
+    return step, max(look, Look.FURNITURE if tag in _FURNITURE else Look.PLAIN), False
 
 
 def _keep_headlines(blocks: list[Block]) -> None:
     """The header of an article holds its title, so only the other blocks in it are furniture."""
-    headers = {block.parent for block in blocks if block.tag in _HEADINGS and block.parent.tag == "header"}
-    titled = {header for header in headers if header.parent.tag == "article"}
+    headers = {block.parent for block in blocks if block.tag in HEADINGS and "header" in block.parent.step}
+    titled = {header for header in headers if header.look == Look.FURNITURE and header.parent.tag in _SECTIONS}
     for block in blocks if titled else ():
         if block in titled or block.parent in titled:
-            block.is_furniture = block not in titled and block.tag not in _HEADINGS
+            block.is_furniture = block not in titled and block.tag not in HEADINGS
 
 
 def _settle_furniture(blocks: list[Block]) -> None:
     """Correct the first impression of each block by what it holds, children first.
 
-    A list of links is a menu whatever it is called. A form, an unclosed header or a ``div`` called "sidebar-layout"
-    is only a wrapper if it holds the main content: a ``main`` element, or a headline with an article or much text.
+    A form, an unclosed header or a ``div`` called "sidebar-layout" is only a wrapper if it holds the main content: a
+    ``main`` element, or a headline with an article or much text. A name that hints at furniture is believed of a
+    list of links. Either sign alone leaves a block doubtful, unless there is such a block within it.
     """
-    # Characters, those in links, links, headlines and main contents, outside any furniture within the block.
-    held = {each: (each.chars, each.link_chars, each.links, each.tag == "h1", each.is_landmark) for each in blocks}
+    # Characters, those in links, links, headlines and main contents outside any furniture within, and doubtful blocks.
+    held = {each: (each.chars, each.link_chars, each.links, each.tag == "h1", each.is_landmark, 0) for each in blocks}
     for block in reversed(blocks[1:]):
-        chars, link_chars, links, headlines, contents = held[block]
+        chars, link_chars, links, headlines, contents, doubts = held[block]
         block.is_landmark |= block.tag == "article"
         if headlines and (block.is_landmark or chars - link_chars >= _STORY_CHARS):
             contents += 1
-        if contents and block.tag not in _NEVER_WRAPPERS:
+        if contents and block.tag not in _SEALED:
             block.is_furniture = False
         elif block.tag in ("ul", "ol", "div") and links >= _MENU_LINKS and link_chars >= _MENU_LINK_SHARE * chars:
-            block.is_furniture = True
+            block.is_link_list = True
+            block.is_furniture |= block.look == Look.HINTED
         if not block.is_furniture:
-            held[block.parent] = tuple(map(add, held[block.parent], (chars, link_chars, links, headlines, contents)))
+            block.is_doubtful = not (doubts or contents) and (block.is_link_list or block.look == Look.HINTED)
+            own = (chars, link_chars, links, headlines, contents, doubts + block.is_doubtful)
+        else:
+            own = (0, 0, 0, 0, 0, doubts)
+        held[block.parent] = tuple(map(add, held[block.parent], own))

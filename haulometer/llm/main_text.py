@@ -2,43 +2,82 @@
 
 A page alone can mislead: its comments may be longer than its article. But a host builds its pages from a few
 templates, so each page votes for the path of its best container, and all are then cut along the winning paths.
+The vote also settles the doubtful blocks within: one that reads the same beside most articles is part of the template.
 """
 
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from hashlib import blake2b
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulometer.llm.html_tree import CONTAINERS, Block, Outline, outline
+from haulometer.functions.expressions import named
+from haulometer.llm.html_names import Look
+from haulometer.llm.html_tree import CONTAINERS, HEADINGS, Block, Outline, outline
 from haulometer.llm.keys import join_side
 from haulometer.llm.tasks import Columns, map_batches
-from haulometer.operators.joins import lookup
+from haulometer.operators.joins import lookup, stack
 from haulometer.sources.workspace import stage
 
 # A path wins with this share of its host's votes, so a host has at most ten.
 MIN_VOTE_SHARE = 0.1
 
+# A doubtful block belongs to the template if this share of a path's voters have it, and at least this many.
+MIN_REPEAT_SHARE = 0.5
+MIN_REPEATS = 3
+
 # A container is credited with this share of the text of those inside it. It so beats its best child only if it
 # has about half as much text again.
 _INHERITED_SHARE = 0.7
 _LANDMARK_FACTOR = 2.0
 
-# Only the end of a longer path is kept, so that deep nesting costs no more than its length.
-_PATH_CHARS = 300
+# What is left of a container's score for each piece of furniture that it is, or lies in.
+_FURNITURE_FACTOR = 0.5
+_STORY_CHARS = 200
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\.)?([^/?#:\s]*)"
 
 
 class Container(NamedTuple):
-    """A block that could be the article. It ``is_titled`` if it is the closest container around a headline."""
+    """A block that could be the article. It ``is_titled`` if it is the closest container around a headline.
+
+    ``path`` is the number of its path on this page. ``suspicion`` counts the furniture that it is or lies in, and it
+    ``is_story`` if it looks like an article for all that.
+    """
 
     block: Block
-    path: str
+    path: int
     score: float
     is_titled: bool
+    suspicion: int
+    is_story: bool
+
+
+class Paths:
+    """The paths of one page, numbered so that nesting of any depth costs no more than its length."""
+
+    def __init__(self) -> None:
+        self._numbers: dict[tuple[int | None, str], int] = {}
+
+    def below(self, parent: int | None, step: str) -> int:
+        return self._numbers.setdefault((parent, step), len(self._numbers))
+
+    def number(self, path: str) -> int:
+        number = None
+        for step in path.split(">"):
+            number = self.below(number, step)
+        return number
+
+    def spelt(self, number: int | None) -> str:
+        links, steps = list(self._numbers), []
+        while number is not None:
+            number, step = links[number]
+            steps.append(step)
+        return ">".join(reversed(steps))
 
 
 def extract_main_text(pages: DataFrame, min_vote_share: float = MIN_VOTE_SHARE) -> DataFrame:
@@ -47,9 +86,10 @@ def extract_main_text(pages: DataFrame, min_vote_share: float = MIN_VOTE_SHARE)
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left out.
     Character references are decoded, and all white space, within and between blocks, becomes one space.
 
-    A page that has none of its host's winning paths, or has no host, is cut along its own best one. Null or empty
-    html gives an empty text. Every row is a page and has a vote, also if it is repeated or its page_id is null.
-    Other columns are ignored, and an empty table gives no rows.
+    A page is cut along the winning path of its host that scores best on it, the one with more votes on a tie. If it
+    has none of them, or no host, it is cut along its own best one. Null or empty html gives an empty text. Every row
+    is a page and has a vote, also if it is repeated or its page_id is null. Other columns are ignored, and an empty
+    table gives no rows.
     """
     winners = join_side(winning_paths(pages, min_vote_share), "host-paths")
     pages = pages.select(F.expr("bigint(page_id) AS page_id"), F.expr("string(url) AS url"), *_host_and_html())
@@ -58,46 +98,84 @@ def extract_main_text(pages: DataFrame, min_vote_share: float = MIN_VOTE_SHARE)
 
 
 def winning_paths(pages: DataFrame, min_vote_share: float = MIN_VOTE_SHARE) -> DataFrame:
-    """For each ``host``, the ``paths`` that have at least ``min_vote_share`` of its votes, most votes first."""
-    votes = map_batches(pages.select(*_host_and_html()), _vote, "host string, path string")
-    tally = stage(votes.dropna().groupBy("host", "path").count(), "path-votes")
-    # A host whose class names are generated may have as many paths as pages, so its tally is not put in one window.
-    tally = lookup(tally, tally.groupBy("host").agg(F.sum("count").alias("votes")), "host", "inner")
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "path")))
-    winners = tally.where(F.col("count") / F.col("votes") >= min_vote_share)
-    return winners.groupBy("host").agg(ranked["path"].alias("paths"))
-
+    """For each ``host``, the ``paths`` that have at least ``min_vote_share`` of its votes, most votes first.
 
-def score_containers(page: Outline) -> list[Container]:
-    """The containers outside all furniture, in page order, scored by their text; that of links counts against them."""
+    ``repeated`` holds the signatures of the doubtful blocks that belong to those paths' templates.
+    """
+    schema = "host string, path string, article binary, blocks array<binary>"
+    tally = (
+        map_batches(pages.select(*_host_and_html()), _vote, schema)
+        .dropna(subset=["host", "path"])
+        .withColumn("block", F.explode(F.expr("array_append(blocks, NULL)")))
+        .groupBy("host", "path", "block")
+        .agg(*named(count="count(*)", varies="min(xxhash64(article)) != max(xxhash64(article))"))
+    )
+    tally = stage(tally, "path-votes")
+    # A host whose class names are generated may have as many paths as pages, so its tally is not put in one window.
+    paths = tally.where("block IS NULL").selectExpr("host", "path", "count AS votes")
+    paths = lookup(paths, paths.groupBy("host").agg(F.sum("votes").alias("all_votes")), "host", "inner")
+    winners = stage(paths.where(F.col("votes") / F.col("all_votes") >= min_vote_share), "winning-paths")
+    # Copies of one page say nothing about a template, hence the articles must vary.
+    repeated = (
+        tally.where(f"block IS NOT NULL AND varies AND count >= {MIN_REPEATS}")
+        .join(winners, ["host", "path"])
+        .where(f"count >= {MIN_REPEAT_SHARE} * votes")
+    )
+    ranked = "sort_array(collect_list(struct(-votes, path)) FILTER (WHERE block IS NULL)).path"
+    return stack([winners, repeated]).groupBy("host").agg(*named(paths=ranked, repeated="collect_set(block)"))
+
+
+def score_containers(page: Outline, paths: Paths) -> list[Container]:
+    """The containers in page order, scored by their text outside any furniture; that of links counts against them."""
     root = page.blocks[0]
-    paths, holder, weights = {root: root.step}, {root: root}, defaultdict(float)
+    # Text counts for the closest container, piece of furniture or list of links around it: its holder.
+    holder, numbers, weights = {root: root}, {root: paths.below(None, root.step)}, defaultdict(float)
+    suspicion, is_comment, headings = {root: 0}, {root: False}, defaultdict(set)
     for block in page.blocks:
-        if block.parent in holder and not block.is_furniture:
-            holder[block] = holder[block.parent]
-            if block.tag in CONTAINERS:
-                paths[block] = f"{paths[holder[block]]}>{block.step}"[-_PATH_CHARS:]
-                holder[block] = block
+        if block.parent in holder and not (block.is_furniture and block.look == Look.SEALED):
+            outer = holder[block] = holder[block.parent]
+            if block.tag in CONTAINERS or block.is_furniture or block.is_link_list:
+                holder[block], numbers[block] = block, paths.below(numbers[outer], block.step)
+                suspicion[block] = suspicion[outer] + block.is_furniture
+                is_comment[block] = is_comment[outer] or block.is_furniture and block.look == Look.COMMENTS
         if block in holder:
             weights[holder[block]] += block.chars - 2 * block.link_chars
-    for block in reversed(paths):
-        if block is not root:
+            if block.tag in ("h1", "h2"):
+                headings[holder[block]].add(block.tag)
+    for block in reversed(numbers):
+        if block is not root and not block.is_furniture:
             weights[holder[block.parent]] += _INHERITED_SHARE * max(weights[block], 0)
-    titled = {holder[block] for block in holder if block.tag == "h1"} - {root}
-    return [
-        Container(block, path, weights[block] * (_LANDMARK_FACTOR if block.is_landmark else 1), block in titled)
-        for block, path in paths.items()
-    ]
+
+    def scored(block: Block) -> Container:
+        score = weights[block] * (_LANDMARK_FACTOR if block.is_landmark else 1) * _FURNITURE_FACTOR ** suspicion[block]
+        # A heading or much text makes a story; of furniture itself, it takes both.
+        signs = bool(headings[block]) + (weights[block] >= _STORY_CHARS)
+        is_story = score > 0 and not is_comment[block] and (block.is_landmark or signs > block.is_furniture)
+        is_titled = "h1" in headings[block] and block is not root
+        return Container(block, numbers[block], score, is_titled, suspicion[block], is_story)
+
+    return [scored(block) for block in numbers if block.tag in CONTAINERS or block is root]
+
+
+def _read(html: str) -> tuple[Outline, Paths, list[Container]]:
+    """A page and its containers. Furniture around a story that outscores all else, even so, is only a wrapper."""
+    page, paths = outline(html), Paths()
+    containers = score_containers(page, paths)
+    best = max((each for each in containers if each.is_story or not each.suspicion), key=lambda each: each.score)
+    if best.suspicion and not any(each.block.tag == "article" and not each.suspicion for each in containers):
+        for wrapper in best.block.lineage():
+            wrapper.is_furniture = False
+        containers = score_containers(page, paths)
+    return page, paths, containers
 
 
 def _best(containers: Sequence[Container]) -> Container:
     """The best titled ``article`` or ``main``, else the best container, widened to the story that it is a part of."""
+    least = min(each.suspicion for each in containers)
+    containers = [each for each in containers if each.suspicion == least]
     best = max(reversed(containers), key=lambda each: (each.is_titled and each.block.is_landmark, each.score))
     stories = {each.block: each for each in containers if each.is_titled or each.block.tag == "article"}
-    block = best.block
-    while block and block not in stories:
-        block = block.parent
-    return stories.get(block, best)
+    return next((stories[block] for block in best.block.lineage() if block in stories), best)
 
 
 def _host_and_html() -> tuple[Column, Column]:
@@ -105,23 +183,52 @@ def _host_and_html() -> tuple[Column, Column]:
     return host.alias("host"), F.expr("coalesce(string(html), '') AS html")
 
 
+def _signature(page: Outline, block: Block) -> bytes:
+    """Stands for a block's name and text, without the digits of its counters and dates."""
+    text = re.sub(r"[\d\s]+", "", "".join(page.parts[block.start : block.stop]))
+    return blake2b(f"{block.step}>{text}".encode(), digest_size=8).digest()
+
+
 def _vote(batch: pa.RecordBatch) -> Columns:
-    bests = (_best(score_containers(outline(html))) for html in batch["html"].to_pylist())
-    return {"host": batch["host"], "path": [best.path if best.score > 0 else None for best in bests]}
+    paths, articles, blocks = zip(*map(_ballot, batch["html"].to_pylist()))
+    return {"host": batch["host"], "path": paths, "article": articles, "blocks": blocks}
+
+
+def _ballot(html: str) -> tuple[str | None, bytes | None, list[bytes]]:
+    """The path that a page votes for, and the signatures of its article and of the doubtful blocks in that."""
+    page, paths, containers = _read(html)
+    best = _best(containers)
+    blocks = list({_signature(page, block) for block in page.within([best.block]) if block.is_doubtful})
+    return paths.spelt(best.path) if best.score > 0 else None, _signature(page, best.block) if blocks else None, blocks
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
-    texts, paths = zip(*map(_cut, batch["html"].to_pylist(), batch["paths"].to_pylist()))
+    texts, paths = zip(*map(_cut, *(batch[name].to_pylist() for name in ("html", "paths", "repeated"))))
     return {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "path": paths}
 
 
-def _cut(html: str, winners: list[str] | None) -> tuple[str, str]:
-    page = outline(html)
-    containers = score_containers(page)
-    present = {container.path for container in containers}
-    path = next((path for path in winners or () if path in present), None) or _best(containers).path
-    matching = [container for container in containers if container.path == path]
+def _cut(html: str, winners: list[str] | None, repeated: list[bytes] | None) -> tuple[str, str]:
+    page, paths, containers = _read(html)
+    own = _best(containers)
+    elected = (each for path in map(paths.number, winners or ()) for each in containers if each.path == path)
+    chosen = max(elected, key=lambda each: each.score, default=own)
+    if chosen.score <= 0 and own.is_story and (own.is_titled or own.block.is_landmark):
+        chosen = own
+
+    matching = [each for each in containers if each.path == chosen.path]
     # Namesakes are parts of one article, unless they are nameless boxes, which only share a place in the layout.
-    if matching[0].block.step in ("div", "td"):
+    if chosen.block.step in ("div", "td", "form"):
         matching = [_best(matching)]
-    return page.text([container.block for container in matching]), path
+    blocks = [each.block for each in matching]
+    dropped = set(_bare_menus(page)) if blocks == page.blocks[:1] else set()
+    if repeated:
+        dropped.update(each for each in page.within(blocks) if each.is_doubtful and _signature(page, each) in repeated)
+    return page.text(blocks, dropped), paths.spelt(chosen.path)
+
+
+def _bare_menus(page: Outline) -> Iterable[Block]:
+    """Where no container holds the article, the lists of links before its first paragraph and after its last."""
+    furniture = [block for block in page.blocks if block.is_furniture]
+    unread = {*furniture, *page.within(furniture)}
+    starts = [block.start for block in page.blocks if block.tag in {"p", *HEADINGS} and block not in unread] or [0]
+    return (block for block in page.blocks if block.is_link_list and not starts[0] < block.start < starts[-1])

@@ -1,7 +1,9 @@
 """Main-text extraction, on made-up pages whose article is known."""
 
+import random
 import re
 import time
+from collections import Counter
 from html import unescape
 
 import pytest
@@ -9,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from haulometer.llm.html_tree import outline
-from haulometer.llm.main_text import extract_main_text, score_containers, winning_paths
+from haulometer.llm.main_text import Paths, extract_main_text, score_containers, winning_paths
 from haulometer.llm.queries import page_texts
 from haulometer.llm.tables import read_table
 from tests.llm.support import prose, table, unordered
@@ -36,7 +38,7 @@ def texts_of(spark, pages):
 def test_pages_on_their_own(spark):
     long = prose(0, 500_000)
     expected = {
-        FURNISHED: "Fish & chips Oneword, two 😀 lines 1 < 2 <p> salt a link",
+        FURNISHED: "Fish & chips Oneword, two 😀 lines 1 < 2 <p> Up Back On salt a link",
         "<article><header><h1>Title</h1><p>By me</p></header><p>Body</p></article>": "Title Body",
         "<table><tr><td>Home<td><p>The story itself<p>goes on here<tr><td>End</table>": "The story itself goes on here",
         "<div class=t1>First part</div><div>x</div><div class=t2>Second part</div>": "First part x Second part",
@@ -54,6 +56,70 @@ def test_pages_on_their_own(spark):
     assert texts_of(spark, [(None, html) for html in expected]) == list(expected.values())
 
 
+def test_names_and_links_do_not_cost_an_article_its_text(spark):
+    story, links = "<h2>Title</h2><p>The story.</p>", "".join(f"<li><a href=/{n}>Link {n}</a>" for n in range(3))
+    around = f"<nav>Home</nav><div id=cookie-notice>{NOISE}</div>{{}}<div class=comments><h2>Replies</h2>{NOISE}</div>"
+    wrapped = [
+        f'<article class="post comments-open">{story}</article>',
+        f'<div class="post comments-open">{story}</div>',
+        f"<div class=content-sidebar-wrap><article>{story}</article><div class=sidebar>{NOISE}</div></div>",
+        f"<div class=content-sidebar-wrap><div class=entry>{story}</div></div>",
+        f"<form action=/><article>{story}</article></form>",
+        f"<main><form><div>{story}</div></form></main>",
+        f"<ul>{links}</ul>{story}<ul>{links}</ul>",
+    ]
+    inside = {
+        '<section id="market-share">Rising</section><section id="social-history">Long</section>': "Rising Long",
+        '<h2 id="binary-search">Halving</h2><h3 id="comments">On comments</h3>': "Halving On comments",
+        '<table><tr class="header"><th>Year<td class=header>Sales</table>': "Year Sales",
+        '<pre><span class="comment"># a</span></pre><p><code><span class="hljs-comment">// b</span></code>': "# a // b",
+        '<p>Then <span class="hljs-comment">// c</span>': "Then // c",
+        f"<ul>{links}</ul>": "Link 0 Link 1 Link 2",
+        f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;": "\ufffd A",
+        '<ol class="commentlist"><li>First!</ol><div class="acme-ad">Buy</div><p>End': "End",
+        f'<ul class="acme-share-icons">{links}</ul><div class=notice>We have moved</div><p>End': "End",
+    }
+    pages = [*wrapped, *(f"<article>{story}{part}</article>" for part in inside)]
+    expected = ["Title The story."] * len(wrapped) + [f"Title The story. {text}" for text in inside.values()]
+    assert texts_of(spark, [(None, around.format(page)) for page in pages]) == expected
+
+
+def test_the_vote_is_that_of_a_plain_count_over_several_templates(spark):
+    chance, boxes = random.Random(0), ("first", "second", "third", "fourth")
+    # The boxes differ only at the start of a long path.
+    deep, ends = "<div class=a-rather-long-name>" * 20, "</div>" * 21
+    pages = []
+    for number in range(300):
+        host = chance.randrange(4)
+        longest = chance.choices(boxes, [12, 5, 1, host])[0]
+        present = {longest, *chance.sample(boxes, 2)}
+        texts = {box: prose((number, box), 300 if box == longest else chance.randint(1, 20)) for box in sorted(present)}
+        pages.append((host, texts))
+
+    votes, expected = Counter((host, max(texts, key=lambda box: len(texts[box]))) for host, texts in pages), []
+    for host, texts in pages:
+        all_votes = sum(votes[host, box] for box in boxes)
+        elected = sorted((box for box in texts if votes[host, box] >= 0.1 * all_votes), key=lambda b: -votes[host, b])
+        expected.append(max(map(texts.get, elected or texts), key=len))
+    html = ("".join(f"<div class={box}>{deep}<h1>{text}</h1>{ends}" for box, text in own.items()) for _, own in pages)
+    assert texts_of(spark, zip((f"http://h{host}.example/" for host, _ in pages), html)) == expected
+
+
+def test_a_host_decides_on_doubtful_blocks_and_rescues_an_article(spark):
+    def links(seed):
+        return "".join(f"<li><a href=/>{word}</a>" for word in prose(seed, 3).split())
+
+    def page(n):
+        teaser = f"<div class=acme-notice>Read {n} times</div>"
+        return f"<article><p>{prose(n, 50)}<ul>{links('menu')}</ul>{teaser}<ul>{links(-n)}</ul></article>"
+
+    pages = [("http://one.example/", page(n)) for n in range(1, 7)] + [("http://copies.example/", page(1))] * 5
+    pages += [("http://two.example/", f"<div class=nav-wrap><div>{prose(n, n * 40 + 2)}</div></div>") for n in range(4)]
+    expected = [f"{prose(n, 50)} {prose(-n, 3)}" for n in range(1, 7)]
+    expected += [f"{prose(1, 50)} {prose('menu', 3)} Read 1 times {prose(-1, 3)}"] * 5
+    assert texts_of(spark, pages) == expected + [prose(n, n * 40 + 2) for n in range(4)]
+
+
 def test_a_host_outvotes_a_page_whose_unmarked_comments_are_longer(spark, no_broadcasts):
     def page(number, n_article, n_comments):
         return f"<div class=a{number}><p>{prose(number, n_article)}</div><div class=b><p>{prose(0, n_comments)}</div>"
@@ -68,7 +134,7 @@ def test_a_host_outvotes_a_page_whose_unmarked_comments_are_longer(spark, no_bro
 def test_tied_paths_win_in_order_of_name_and_repeated_rows_stay(spark):
     rows = [(None, "http://a.example/", html) for html in ("<section>s</section>", "<article>a</article>")] * 2
     pages = table(spark, rows, SCHEMA)
-    assert unordered(winning_paths(pages)) == [("a.example", ["body>article", "body>section"])]
+    assert unordered(winning_paths(pages)) == [("a.example", ["body>article", "body>section"], [])]
     assert unordered(extract_main_text(pages).select("page_id", "text")) == [(None, "a")] * 2 + [(None, "s")] * 2
 
 
@@ -85,7 +151,7 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
 def test_hostile_markup_takes_linear_time(markup):
     started = time.process_time()
     page = outline(markup * 50_000)
-    page.text([score_containers(page)[0].block])
+    page.text([score_containers(page, Paths())[0].block])
     assert time.process_time() - started < 10
 
 
