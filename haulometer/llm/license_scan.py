@@ -4,6 +4,7 @@ The legal passages of a file are compared with templates by the cosine of their
 word pairs. A file that states no licence inherits that of the nearest directory above it with a licence file.
 """
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from haulometer.llm.expressions import let
 from haulometer.llm.keys import fingerprint, join_side
 from haulometer.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from haulometer.session import task_count
 from haulometer.sources.workspace import stage
 
 MIN_COSINE = 0.5
@@ -38,9 +40,17 @@ _MARGIN = r"(?md)^[^\p{L}\d\n]*+(?:(?:REM|dnl)\b[^\p{L}\d\n]*+)?"
 _PARAGRAPH_END = r"\n\s*\n"
 _SENTENCE_END = r"(?<=\.)(?<!\b[vV]\.)(?:\h*+\n|\s[^\p{L}\d.]*+(?=\p{Lu}))"
 
-# The lowest is the best. Reserving all rights is what a notice says beside its licence, so it counts last.
-_VERDICT = f"struct(int(license = '{RIGHTS_RESERVED}') AS rank, -cosine AS distance, license, cosine)"
-_NO_VERDICT = f"struct(2 AS rank, 0D AS distance, '{UNRECOGNISED}' AS license, double(NULL) AS cosine)"
+# The versions that a text states: numbers that are called one or look like one, and failing those any lone digit.
+_STATED_VERSION = r"(?i)(?:(?:\bversion|\bv|gplv)\W*|(?<![\d.])(?=\d\.\d\b))(\d+(?:\.\d+)?)"
+_LONE_DIGIT = r"\b(\d)\b"
+# The version in a licence's id. CC0 has only ever had one, so it goes without saying.
+_VERSION_OF_ID = r"^(?!CC0).*-(\d+\.\d+)$"
+
+# The lowest is the best. Reserving all rights is what a notice says beside its licence, so it counts last. Before
+# it comes a part of a licence that leaves the version open, which another part may state.
+_RANK = f"CASE WHEN license = '{RIGHTS_RESERVED}' THEN 2 WHEN version > 0 AND size(stated) = 0 THEN 1 ELSE 0 END"
+_VERDICT = "struct(rank, -cosine AS distance, license, cosine)"
+_NO_VERDICT = f"struct(3 AS rank, 0D AS distance, '{UNRECOGNISED}' AS license, double(NULL) AS cosine)"
 
 
 def scan_licenses(
@@ -52,6 +62,7 @@ def scan_licenses(
     ``license_path`` of the file that states it; all four are null if there is none. A header may stand anywhere
     in the text, wrapped at any width. A licence file that matches nothing gives ``NOASSERTION``, and hides those
     further up. Of several matches the closest wins, then the first by name, but no line overrules its own sentence.
+    A text that does not state the version of its closest template gives ``NOASSERTION`` too.
 
     A null or empty text states nothing, and a file without a path neither inherits nor bequeaths. Repeated rows
     and null ids are kept as they are. Other columns are ignored, and an empty table gives no rows.
@@ -73,37 +84,55 @@ def scan_licenses(
     )
 
 
-def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """The ``cosine`` of each distinct row (``notice``, ``passage``) to each template's ``license``, where above 0."""
-    postings = _template_postings(passages.sparkSession, templates)
-    terms = _term_frequencies(passages.withColumn("id", F.xxhash64("passage")), "passage", "notice", "id")
+def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float = 0.0) -> DataFrame:
+    """The ``cosine`` of each distinct row (``notice``, ``passage``) to each template's ``license``.
+
+    Only cosines above 0 and of at least ``min_cosine`` are returned.
+    """
     # The templates come from the caller's memory, so they are small enough to broadcast.
-    terms = terms.join(F.broadcast(postings), "term", "left")
-    terms = terms.withColumn("weight", F.col("tf") * _idf(F.coalesce(F.array_size("postings"), F.lit(0)), templates))
+    postings = F.broadcast(stage(_template_postings(passages.sparkSession, templates), "license-terms"))
+    rarities = postings.select("term", F.array_size("postings").alias("n_templates"))
+    terms = _term_frequencies(passages.withColumn("id", F.xxhash64("passage")), "passage", "notice", "id")
+    vectors = (
+        terms.join(rarities, "term", "left")
+        .withColumn("weight", F.col("tf") * _idf(F.zeroifnull("n_templates"), templates))
+        .groupBy("notice", "id")
+        .agg(
+            F.expr("sqrt(sum(weight * weight)) AS norm"),
+            F.expr("sqrt(sum(weight * weight) FILTER (WHERE n_templates > 0)) AS known_norm"),
+            F.expr("collect_list(struct(term, weight)) FILTER (WHERE n_templates > 0) AS known"),
+        )
+    )
+    # No cosine exceeds the share of a vector that lies in the templates' terms, which rules out most prose at once.
     return (
-        _normalised(terms, "notice", "id")
-        .select("notice", "id", "weight", F.inline("postings"))
+        vectors.where(F.round(F.col("known_norm") / F.col("norm"), 9) >= min_cosine)
+        .select("notice", "id", "norm", F.inline("known"))
+        .join(postings, "term")
+        .select("notice", "id", F.expr("weight / norm AS weight"), F.inline("postings"))
         .groupBy("notice", "id", "template", "license")
         .agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("cosine"))
+        .where(F.col("cosine") >= min_cosine)
         .drop("id", "template")
     )
 
 
 def _verdicts(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
-    """The ``own`` verdict of each ``notice`` that matches a template.
+    """The ``own`` verdict of each ``notice`` that matches a template. A wording that many share is scored once.
 
     Of a passage's readings, the matching one with the most lines names the licence. A part can lie closer to another
     template just because it lacks the words that tell the two apart.
     """
-    passages = files.where("notice IS NOT NULL").select("notice", F.explode("passages").alias("readings")).distinct()
-    readings = passages.withColumn("source", F.xxhash64("readings")).withColumn("passage", F.explode("readings"))
-    key = F.struct("notice", "source", F.size(F.split("passage", "\n")).alias("n_lines"))
-    matches = match_templates(readings.select(key.alias("notice"), "passage"), templates)
+    readings = (
+        files.where("notice IS NOT NULL")
+        .select("notice", F.posexplode("passages").alias("source", "readings"))
+        .select("notice", "source", F.explode("readings").alias("passage"))
+    )
+    closest = join_side(_closest(readings.select("passage").distinct(), templates, min_cosine), "wordings")
     preference = F.expr(f"struct(license = '{RIGHTS_RESERVED}', -n_lines, -cosine, license)")
     return (
-        matches.where(F.col("cosine") >= min_cosine)
-        .select("notice.*", "license", "cosine")
-        .groupBy("notice", "source", "license")
+        readings.select("notice", "source", fingerprint("passage").alias("wording"))
+        .join(closest, "wording")
+        .groupBy("notice", "source", "license", "rank")
         .agg(F.min(preference).alias("preference"), F.max("cosine").alias("cosine"))
         .groupBy("notice", "source")
         .agg(F.expr(f"min_by({_VERDICT}, preference) AS own"))
@@ -112,6 +141,27 @@ def _verdicts(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine
     )
 
 
+def _closest(passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
+    """For each ``wording`` that matches: the ``license`` of its closest template if their versions agree, or none."""
+    stated, digits = (F.regexp_extract_all("passage", F.lit(pattern)) for pattern in (_STATED_VERSION, _LONE_DIGIT))
+    described = F.struct(
+        fingerprint("passage").alias("wording"),
+        F.size(F.split("passage", "\n")).alias("n_lines"),
+        F.when(F.size(stated) > 0, stated).otherwise(digits).cast("array<double>").alias("stated"),
+    )
+    matches = match_templates(passages.select(described.alias("notice"), "passage"), templates, min_cosine)
+    return (
+        matches.withColumn("version", F.regexp_extract("license", _VERSION_OF_ID, 1).try_cast("double"))
+        .withColumn("agrees", F.expr("version IS NULL OR array_contains(notice.stated, version)"))
+        .groupBy("notice")
+        .agg(F.expr("min(struct(-cosine, NOT agrees, license, cosine, version, agrees)) AS best"))
+        .select("notice.*", "best.*")
+        .selectExpr(
+            "wording", "n_lines", "cosine", f"{_RANK} AS rank", f"if(agrees, license, '{UNRECOGNISED}') AS license"
+        )
+    )
+
+
 def _with_passages(files: DataFrame) -> DataFrame:
     """Each file's place in the tree, its legal ``passages``, and a ``notice`` that stands for them.
 
@@ -178,8 +228,10 @@ def _term_frequencies(rows: DataFrame, text: str, *keys: str) -> DataFrame:
             words, F.transform(F.slice(words, 2, F.size(words)), lambda w, n: F.concat_ws(" ", words[n], w))
         )
 
-    # Everything up to the cosine is computed per text, so this is the only shuffle.
-    terms = rows.repartition(*keys).select(*keys, F.explode(let(words, with_pairs)).alias("term"))
+    # Everything up to the cosine is computed per text, so this is the only shuffle. It is given its number of tasks,
+    # since Spark would size them by the texts and not by the many more terms.
+    spread = rows.repartition(task_count(rows.sparkSession), *keys)
+    terms = spread.select(*keys, F.explode(let(words, with_pairs)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -188,19 +240,16 @@ def _idf(n_templates_with_term: Column, templates: Sequence[tuple[str, str]]) ->
     return 1 + F.log((1 + len(templates)) / (1 + n_templates_with_term))
 
 
-def _normalised(terms: DataFrame, *keys: str) -> DataFrame:
-    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*keys)))
-    return terms.withColumn("weight", F.col("weight") / norm)
-
-
 def _template_postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """An inverted index: for each ``term``, the templates that have it and its weight there."""
-    rows = spark.range(1).select(F.posexplode(F.lit([list(template) for template in templates])))
+    listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.posexplode(listed))
     rows = rows.selectExpr("pos AS template", "col[0] AS license", "col[1] AS wording")
     terms = _term_frequencies(rows, "wording", "template", "license")
     terms = terms.withColumn("weight", F.col("tf") * _idf(F.count("*").over(Window.partitionBy("term")), templates))
-    posting = F.struct("template", "license", F.col("weight").alias("template_weight"))
-    return _normalised(terms, "template").groupBy("term").agg(F.collect_list(posting).alias("postings"))
+    terms = terms.withColumn("norm", F.expr("sqrt(sum(weight * weight) OVER (PARTITION BY template, license))"))
+    posting = F.struct("template", "license", F.expr("weight / norm AS template_weight"))
+    return terms.groupBy("term").agg(F.collect_list(posting).alias("postings"))
 
 
 def _nearest_licenses(files: DataFrame) -> DataFrame:

@@ -2,6 +2,28 @@
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Licences that come in versions: those, and what they are called in a one-line notice.
+_FAMILIES = {
+    "Apache": (("1.1", "2.0"), ["the Apache License, Version {}", "the Apache {} License"]),
+    "MPL": (("1.0", "1.1", "2.0"), ["the Mozilla Public License, Version {}"]),
+    "EPL": (("1.0", "2.0"), ["the Eclipse Public License, Version {}"]),
+    "GPL": (("1.0", "2.0", "3.0"), ["the GNU General Public License, version {}", "the GNU GPL v{}"]),
+    "LGPL": (("2.1", "3.0"), ["the GNU Lesser General Public License, version {}"]),
+    "AGPL": (("3.0",), ["the GNU Affero General Public License, version {}"]),
+    "GFDL": (("1.2", "1.3"), ["the GNU Free Documentation License, Version {}"]),
+}
+
+# The conditions and editions of the Creative Commons licences.
+_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_EDITIONS = {"3.0": "Unported", "4.0": "International"}
+
 # What each licence is called in a one-line notice.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -9,20 +31,21 @@ _NAMES = {
     "Unlicense": ["the Unlicense"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3"],
-    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
+    **{
+        f"{family}-{version}": [name.format(version) for name in names]
+        for family, (versions, names) in _FAMILIES.items()
+        for version in versions
+    },
+    **{
+        f"CC-{short}-{version}": [
+            f"CC {short} {version}",
+            f"a Creative Commons {long} {version} {edition} License".replace("Derivatives 3", "Derivs 3"),
+        ]
+        for short, long in _CONDITIONS.items()
+        for version, edition in _EDITIONS.items()
+    },
 }
 
 _NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
@@ -91,10 +114,20 @@ _TEXTS = [
         "was not distributed with this file, You can obtain one at.",
     ),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-1.0", "Mozilla Public License Version 1.0"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("GPL-1.0", _GNU_HEADER.format("", "1")),
+    ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1, February 1989"),
     ("GPL-2.0", _GNU_HEADER.format("", "2")),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("GPL-3.0", _GNU_HEADER.format("", "3")),
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.0", _GNU_HEADER.format("Library ", "2")),
+    ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("LGPL-2.1", _GNU_HEADER.format("Lesser ", "2.1")),
     ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser ", "3")),

@@ -9,6 +9,8 @@ import pytest
 
 from haulometer.llm.license_scan import match_templates, scan_licenses
 from haulometer.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from haulometer.llm.queries import file_licenses
+from haulometer.llm.tables import read_table
 from tests.llm.support import prose, runs_python, table, unordered
 
 SCHEMA = "doc_id bigint, path string, text string"
@@ -143,5 +145,37 @@ def test_files_inherit_from_the_nearest_licence_file(spark, no_broadcasts):
     assert unordered(found.drop("doc_id", "cosine")) == unordered((path, *verdict) for path, _, *verdict in tree)
 
 
+def test_long_names_and_other_versions_are_named_rightly_or_not_at_all(spark):
+    def licence_file(title, body_of):
+        return f"{title}\n\n{prose(0, 300)}\n\n{longest_wording(body_of).partition('later version.')[2]}"
+
+    commons = "This work is licensed under a Creative Commons Attribution-NonCommercial-{} License."
+    expected = [
+        ("CC-BY-NC-SA-4.0", commons.format("ShareAlike 4.0 International")),
+        ("CC-BY-NC-ND-4.0", commons.format("NoDerivatives 4.0 International")),
+        ("CC-BY-NC-SA-3.0", commons.format("ShareAlike 3.0 Unported")),
+        ("MPL-1.1", "   MOZILLA PUBLIC LICENSE\n      Version 1.1\n\n1. Definitions."),
+        ("GPL-1.0", licence_file("GNU GENERAL PUBLIC LICENSE\n Version 1, February 1989", "GPL-3.0")),
+        ("LGPL-2.0", licence_file("GNU LIBRARY GENERAL PUBLIC LICENSE\n Version 2, June 1991", "GPL-2.0")),
+        # These versions have no template, and the last two are made up.
+        ("NOASSERTION", commons.format("ShareAlike 2.5 Generic")),
+        ("NOASSERTION", "Released under the GNU General Public License."),
+        ("NOASSERTION", "Licensed under the Apache License, Version 3.0."),
+        ("NOASSERTION", licence_file("GNU GENERAL PUBLIC LICENSE\n Version 4, May 2040", "GPL-3.0")),
+    ]
+    files = [(n, f"{n}/{name}", text) for n, (_, text) in enumerate(expected) for name in ("LICENSE", "main.c")]
+    found = sorted(scan_licenses(table(spark, files, SCHEMA)).collect())
+    assert [row.license for row in found] == [license for license, _ in expected for _ in range(2)]
+
+
+def test_the_sample_documents_get_the_licences_that_they_state(spark, sample_dir):
+    lines = {"MIT License": "MIT", "Apache License": "Apache-2.0", "General Public": "GPL-3.0", "NC 4": "CC-BY-NC-4.0"}
+    documents = read_table(spark, sample_dir, "documents")
+    rows = file_licenses(spark, sample_dir).join(documents, "doc_id").collect()
+    stated = [(row.license, {license for line, license in lines.items() if line in row.text}) for row in rows]
+    assert len(rows) == documents.count() and sum(bool(own) for _, own in stated) > 10
+    assert [(license, own) for license, own in stated if own and license not in own] == []
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(table(spark, [], SCHEMA)).collect() == []
