@@ -170,9 +170,9 @@ class Store:
 def stream_files(
     spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet file ``name`` in a folder, or the files that arrive in the folder of that name, as a stream."""
+    """The Parquet file ``name`` in a folder, or the files that arrive anywhere below that name, as a stream."""
     # By default Spark skips a file that is a week older than the newest one, as a restored or copied file can be.
-    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    reader = spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file source refuses a plain file but accepts a pattern, and this one matches a file or a folder.

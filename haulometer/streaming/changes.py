@@ -33,7 +33,10 @@ def once_per_batch(store: Store, update: Update) -> Callable[[DataFrame, int], N
         if batch_id == last_applied + 1:
             with store.release(batch_id) as release:
                 update(batch, release, earlier)
-        elif batch_id != last_applied:
+        elif batch_id == last_applied:
+            # Any state in the stream is saved only when its batch is read to the end.
+            batch.write.format("noop").mode("append").save()
+        else:
             raise RuntimeError(f"{store.folder} ends at batch {last_applied}, but its saved progress is at {batch_id}")
 
     return apply

@@ -22,7 +22,9 @@ def by_month(spark, rough_dir):
     return store.latest()
 
 
-@pytest.mark.parametrize("name", ["digest_pricing", "digest_tickets", "route_weekly_trend", "freight_daily_digest"])
+@pytest.mark.parametrize(
+    "name", ["digest_pricing", "digest_tickets", "route_weekly_trend", "freight_daily_digest", "stream_route_week"]
+)
 def test_reports_give_the_same_answers(spark, rough_dir, by_month, name):
     assert_matches_sql(commands()[name](spark, by_month.folder), SQL_FILES[name], rough_dir)
 
