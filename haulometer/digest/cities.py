@@ -77,7 +77,7 @@ def ticket_measures(source: RowTallies, report_date: date) -> DataFrame:
         Layout(grid_periods(report_date), (CITY, SIZE)).without_totals(),
         Layout(trend_weeks(report_date), (CITY, _ANY_SIZE)),
     ]
-    moves, tickets = source.completed_moves, source.tables.support_tickets
+    moves, tickets = source.completed_moves(), source.tables.support_tickets
     return stack([_long(measures.ticket_load(moves, tickets, view, report_date), ["tpo"]) for view in views])
 
 

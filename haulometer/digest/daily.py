@@ -10,8 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulometer.digest import tallies
 from haulometer.digest.layout import Layout
-from haulometer.digest.tallies import CHANNEL_FUNNEL, HISTOGRAMS, STARTS, SUMMED, RowTallies, Tally
+from haulometer.digest.tallies import CHANNEL_FUNNEL, STARTS, RowTallies, Tally
 from haulometer.functions.expressions import named
 from haulometer.moving.arrival import START_TAP
 from haulometer.moving.funnel import booked_orders
@@ -23,16 +24,21 @@ from haulometer.session import once, run_together
 from haulometer.sources.checksums import Checksums, days_in, hashed_by_day
 from haulometer.sources.monthly import MonthlyTable
 from haulometer.sources.schemas import declared_columns
-from haulometer.sources.store import Store
+from haulometer.sources.store import Release, Store
 from haulometer.sources.tables import Tables
 from haulometer.sources.workspace import stage
 
-DAILY_SUMS = MonthlyTable("sums", "day")
-DAILY_HISTOGRAMS = MonthlyTable("histograms", "day")
+# The stored tables, and the tallies in each.
+TABLES = {
+    MonthlyTable("funnel", "day"): (tallies.BOOKINGS, tallies.CITY_FUNNEL, CHANNEL_FUNNEL),
+    MonthlyTable("prices", "day"): (tallies.ORDER_VALUES, tallies.SURGES, tallies.FARE_CHANGES),
+    MonthlyTable("service", "day"): (tallies.ALLOCATIONS, tallies.EDITS, tallies.COMPLETIONS, tallies.RATINGS),
+    MonthlyTable("starts", "day"): (STARTS,),
+    MonthlyTable("histograms", "day"): (tallies.DISTANCES, tallies.FARE_RISES, tallies.STAGE_MINUTES),
+}
 
-_KEPT_IN = {DAILY_SUMS: SUMMED, DAILY_HISTOGRAMS: HISTOGRAMS}
-_TALLIES = (*SUMMED, *HISTOGRAMS)
-_TIMES = tuple(dict.fromkeys(tally.time for tally in _TALLIES))
+_TABLE_OF = {tally: table for table, kept in TABLES.items() for tally in kept}
+_TIMES = tuple(dict.fromkeys(tally.time for tally in _TABLE_OF))
 
 # The columns that no tally reads, and those that distinct counts of completed moves do.
 _UNUSED_OF_MOVES = (
@@ -51,44 +57,45 @@ class StoredTallies(RowTallies):
 
     def __init__(self, tables: Tables, store: Store, span: DateRange) -> None:
         completed = span.keep(tables.move_orders.where(INTRA_CITY), "completed_ts").select(*_REFERENCE_COLUMNS)
-        super().__init__(tables, stage(completed, "completed-moves"))
+        super().__init__(tables)
+        self._completed = once(partial(stage, completed, "completed-moves"))
         self._days = once(partial(refresh_days, tables, store, span))
 
+    def completed_moves(self) -> DataFrame:
+        return self._completed()
+
     def sums(self, tally: Tally, layout: Layout) -> DataFrame:
-        marked = self._stored(DAILY_SUMS, tally, layout)
-        return layout.sums(marked, **{name: f"sum({name})" for name in tally.sums()})
+        return layout.sums(self._marked(tally, layout), **{name: f"sum({name})" for name in tally.sums()})
 
     def histogram(self, tally: Tally, layout: Layout) -> DataFrame:
-        return layout.merged_histogram(self._stored(DAILY_HISTOGRAMS, tally, layout))
+        return layout.merged_histogram(self._marked(tally, layout))
 
-    def _stored(self, table: MonthlyTable, tally: Tally, layout: Layout) -> DataFrame:
-        return layout.mark(self._days()[table.name].where(f"tally = '{tally.name}'"), "day")
+    def _marked(self, tally: Tally, layout: Layout) -> DataFrame:
+        return layout.mark(self._days()[_TABLE_OF[tally].name].where(f"tally = '{tally.name}'"), "day")
 
 
 def refresh_days(tables: Tables, store: Store, span: DateRange) -> dict[str, DataFrame]:
-    """Make the stored days those of ``span``, counting only the new and the changed ones, and return both tables.
+    """Make the stored days those of ``span``, counting only the new and the changed ones, and return the tables.
 
     A day has changed if a move, booking or lead that is dated on it has, or a lead or tap that its moves draw on or
     drew on. The release notes these days. If nothing whole is stored, or a tally is defined anew, all are counted.
     """
-    checksums = _checksums(tables, span)
+    checksums = once(partial(_checksums, tables, span))
     with store.release() as release:
         earlier = store.latest()
-        before = checksums.stored_in(earlier) if all(table.is_whole(earlier) for table in _KEPT_IN) else None
-        stale = set().union(*(checksums.changed_since(before, name) for name in ("moves", "bookings", "dated_leads")))
-        if before:
-            used = {CHANNEL_FUNNEL: "leads", STARTS: "taps"}
-            changed = {tally: checksums.changed_since(before, name) for tally, name in used.items()}
-            stale |= _dependent_days(tables, span, DAILY_SUMS.read(earlier), changed)
+        before = checksums().stored_in(earlier) if all(table.is_whole(earlier) for table in TABLES) else None
+        stale = _stale_days(tables, span, earlier, before, checksums()) if before else span.days()
         recounted = sorted(filter(span.includes, stale))
-        checksums.write(release, recounted)
-        inputs = _inputs_of(tables, recounted, is_few=before is not None)
+        inputs = once(partial(_inputs_of, tables, recounted, is_few=before is not None))
 
         def replace(table: MonthlyTable) -> DataFrame:
-            fresh = stack([_by_day(tally, inputs, span) for tally in _KEPT_IN[table]])
+            fresh = stack([_by_day(tally, inputs(), span) for tally in TABLES[table]])
             return table.replace_days(release, before and earlier, fresh.where(is_among(recounted, "day")), stale)
 
-        return run_together(tables.spark, {table.name: partial(replace, table) for table in _KEPT_IN})
+        steps = {table.name: partial(replace, table) for table in TABLES}
+        written = run_together(tables.spark, steps | {"checksums": checksums})
+        written.pop("checksums").write(release, recounted)
+    return written
 
 
 def _checksums(tables: Tables, span: DateRange) -> Checksums:
@@ -106,18 +113,20 @@ def _checksums(tables: Tables, span: DateRange) -> Checksums:
         taps=hashed_by_day(taps, F.to_date("event_ts")),
     )
     dated = {day: checksum for day, checksum in sums.inputs["leads"].items() if span.includes(date.fromisoformat(day))}
-    return Checksums({**sums.inputs, "dated_leads": dated}, "\n".join([sums.recipe, *map(str, _TALLIES)]))
+    return Checksums({**sums.inputs, "dated_leads": dated}, "\n".join([sums.recipe, *map(str, _TABLE_OF)]))
 
 
-def _dependent_days(tables: Tables, span: DateRange, stored: DataFrame, changed: dict[Tally, set[date]]) -> set[date]:
-    """The days whose moves have a lead or a tap of the ``changed`` days, or were counted with one."""
+def _stale_days(tables: Tables, span: DateRange, earlier: Release, before: Checksums, now: Checksums) -> set[date]:
+    """The days that changed, and those whose moves have, or were counted with, a lead or tap of such a day."""
+    own = set().union(*(now.changed_since(before, name) for name in ("moves", "bookings", "dated_leads")))
+    changed = {CHANNEL_FUNNEL: now.changed_since(before, "leads"), STARTS: now.changed_since(before, "taps")}
     daily, moves = Calendar("day", span), tables.move_orders.where(INTRA_CITY)
     leads = on_days(tables.move_leads, changed[CHANNEL_FUNNEL], "opp_created_ts")
     taps = on_days(tables.supervisor_actions.where(START_TAP), changed[STARTS], "event_ts")
-    return days_in(
+    return own | days_in(
         keep_among(daily.label(moves, CHANNEL_FUNNEL.time), leads, "sr_id"),
         keep_among(daily.label(moves, STARTS.time), taps, "order_id"),
-        *(stored.where(f"tally = '{tally.name}' AND {is_among(days, 'used_day')}") for tally, days in changed.items()),
+        *(_TABLE_OF[tally].read(earlier).where(is_among(days, "used_day")) for tally, days in changed.items()),
     )
 
 

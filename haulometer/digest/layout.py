@@ -7,9 +7,8 @@ set of periods and its own members, aggregated once, and only the resulting few
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from haulometer.functions.expressions import Expr, named
+from haulometer.functions.expressions import Expr, column, named
 from haulometer.moving.rules import NANO_FLAG, NANO_PREFIX, NANO_SUBSTRING
 from haulometer.operators.grouping import fan_out, with_totals
 from haulometer.operators.percentiles import Wanted, histogram
@@ -79,7 +78,7 @@ class Layout:
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add each row's members, and drop the rows that are in no cell for lack of one."""
-        rows = rows.withColumns({dimension.name: F.expr(dimension.member) for dimension in self.dimensions})
+        rows = rows.withColumns({dimension.name: column(dimension.member) for dimension in self.dimensions})
         required = [dimension.name for dimension in self.dimensions if not dimension.total]
         return rows.dropna(subset=required) if required else rows
 
@@ -91,7 +90,7 @@ class Layout:
     def sums(self, marked: DataFrame, **additive: Expr) -> DataFrame:
         """One row per cell that has rows, with aggregates that add up, such as counts and sums."""
         partial = marked.groupBy("period_bits", *self.names).agg(*named(**additive))
-        return self._spread(partial).groupBy(*self.keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in additive))
+        return self._spread(partial).groupBy(*self.keys).agg(*(column(f"sum({name}) AS {name}") for name in additive))
 
     def histogram(self, marked: DataFrame, wanted: Wanted) -> DataFrame:
         """The histogram of each cell, for reading percentiles."""

@@ -147,7 +147,7 @@ def incidents(source: RowTallies, escalations: DataFrame, layout: Layout) -> Dat
     layout = layout.by(SEGMENT_OF_TICKET)
     periods, tickets = layout.periods, source.tables.support_tickets
     is_known = all_of(INTRA_CITY, "package_name IS NOT NULL", "crn IS NOT NULL")
-    known, completed = source.tables.move_orders.where(is_known), source.completed_moves.where(is_known)
+    known, completed = source.tables.move_orders.where(is_known), source.completed_moves().where(is_known)
     moves = layout.classify(known).groupBy("crn", *layout.names).agg(*named(was_completed=f"bool_or({COMPLETED})"))
 
     escalated = periods.span.keep(escalations.where("escalation_key IS NOT NULL"), "received_on").select(

@@ -107,7 +107,8 @@ def tickets(source: RowTallies, report_date: date) -> DataFrame:
     """Tickets per order. The headline form, for this month and last, ignores tickets from before last month."""
     layout = _layout(report_date)
     last_month = layout.periods.ranges["mtd_last"].first
-    load = measures.ticket_load(source.completed_moves, source.tables.support_tickets, layout, report_date, last_month)
+    moves, raised = source.completed_moves(), source.tables.support_tickets
+    load = measures.ticket_load(moves, raised, layout, report_date, last_month)
     headline = F.when(F.expr("period IN ('mtd_this', 'mtd_last')"), ratio("recent_tickets", "orders"))
     return load.withColumn("headline_tpo", headline).drop("recent_tickets")
 

@@ -72,11 +72,14 @@ class Tally:
 
 
 class RowTallies:
-    """Tallies counted from the rows of ``tables``. ``completed_moves`` holds at least the moves that were completed."""
+    """Tallies counted from the rows of ``tables``."""
 
-    def __init__(self, tables: Tables, completed_moves: DataFrame | None = None) -> None:
+    def __init__(self, tables: Tables) -> None:
         self.tables = tables
-        self.completed_moves = tables.move_orders if completed_moves is None else completed_moves
+
+    def completed_moves(self) -> DataFrame:
+        """At least the moves that were completed, for the distinct counts that no tally can give."""
+        return self.tables.move_orders
 
     def sums(self, tally: Tally, layout: Layout) -> DataFrame:
         """The tally's sums in each cell that has rows."""
@@ -219,9 +222,3 @@ STAGE_MINUTES = Tally(
     histogram={f"p80_{stage}": (stage, 0.8) for stage in STAGES},
     prepare=lambda moves, *_: moves.withColumns(stage_minutes()),
 )
-
-SUMMED = (
-    *(BOOKINGS, CITY_FUNNEL, CHANNEL_FUNNEL, ALLOCATIONS, ORDER_VALUES, SURGES),
-    *(FARE_CHANGES, EDITS, COMPLETIONS, RATINGS, STARTS),
-)
-HISTOGRAMS = (DISTANCES, FARE_RISES, STAGE_MINUTES)

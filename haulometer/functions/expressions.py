@@ -1,21 +1,28 @@
 """Business rules are written as SQL conditions; these helpers combine them and turn them into Columns."""
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Expr = Column | str
 
+# Each new Column takes several calls into the JVM, and a job uses the same few expressions over and over.
+_parsed = lru_cache(maxsize=4096)(F.expr)
+
 
 def column(expression: Expr) -> Column:
     """Accept a Column, a column name or a SQL expression."""
-    return F.expr(expression) if isinstance(expression, str) else expression
+    return _parsed(expression) if isinstance(expression, str) else expression
 
 
 def named(**expressions: Expr) -> list[Column]:
     """Name each expression after its keyword, for ``select`` and ``agg``."""
-    return [column(expression).alias(name) for name, expression in expressions.items()]
+    return [
+        _parsed(f"{expression} AS `{name}`") if isinstance(expression, str) else expression.alias(name)
+        for name, expression in expressions.items()
+    ]
 
 
 def all_of(*conditions: str) -> str:

@@ -30,7 +30,7 @@ def percent(numerator: Expr, denominator: Expr, digits: int | None = None) -> Co
 
 def count_where(*conditions: str) -> Column:
     """Aggregate: the number of rows that meet all the conditions."""
-    return F.expr(f"count_if({all_of(*conditions)})")
+    return column(f"count_if({all_of(*conditions)})")
 
 
 def share(condition: str, among: str = "true", digits: int | None = None) -> Column:

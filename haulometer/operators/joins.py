@@ -26,6 +26,11 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_tiny(table: DataFrame) -> bool:
+    """Whether Spark can tell from the files alone that one task could take the whole table."""
+    return estimated_bytes(table) <= UNCOUNTED_BYTES
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a narrow table is safe to broadcast.
 

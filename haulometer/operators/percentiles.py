@@ -21,8 +21,8 @@ from haulometer.sources.workspace import stage, stage_measured
 # Output column -> (input column, fraction between 0 and 1 with at most four decimals).
 Wanted = Mapping[str, tuple[str, float]]
 
-# The most distinct values that one task sorts.
-BIN_VALUES = 100_000
+# The most distinct values that one task sorts, which takes it about as long as another round would.
+BIN_VALUES = 1_000_000
 
 # The parts that a bin is cut into in each round after the first.
 _QUANTILES = 64

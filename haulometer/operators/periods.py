@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulometer.functions.expressions import column
 from haulometer.functions.times import period_start, to_local
 from haulometer.operators.grouping import fan_out
 from haulometer.settings import LOCAL_OFFSET
@@ -53,6 +54,10 @@ class DateRange:
         """The ``days`` days up to and including ``last``."""
         return cls(last - timedelta(days=days - 1), last)
 
+    def days(self) -> list[date]:
+        """Every day of a closed range."""
+        return [self.first + timedelta(days=offset) for offset in range((self.last - self.first).days + 1)]
+
     def includes(self, day: date) -> bool:
         """Whether a date is in the range."""
         return (self.first or day) <= day <= (self.last or day)
@@ -178,7 +183,7 @@ class Periods:
         if len(self.ranges) > self.MAX_BITS:
             raise ValueError(f"at most {self.MAX_BITS} periods fit in a bit set, not {len(self.ranges)}")
         terms = (f"if({days.holds(time, utc)}, {1 << bit}L, 0L)" for bit, days in enumerate(self.ranges.values()))
-        return F.expr(" + ".join(terms))
+        return column(" + ".join(terms))
 
     def expand(self, rows: DataFrame) -> DataFrame:
         """Repeat each row under every period in its ``period_bits`` column."""

@@ -3,6 +3,7 @@
 Timelines are cut into ranges of about equal size, also where one customer has a third of the table within one
 second. A range finds its first row's neighbour in a row carried over from the range before. Chains are folded
 within each range first; only the first and last chain of a range can go on in another, and just those meet again.
+A table of a megabyte or two is left as one range.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulometer.functions.expressions import Expr, named
+from haulometer.operators.joins import is_tiny
 from haulometer.operators.ranges import with_carried_rows, with_range
 
 
@@ -42,7 +44,10 @@ def fold_chains(
     A chain has its key, its first row as ``head``, its last as ``tail``, and the totals of ``sums``.
     """
     row = F.struct(*order, *values)
-    singles = _by_range(with_range(rows, key, order), key).select(*key, "_range", *named(head=row, tail=row, **sums))
+    single = named(head=row, tail=row, **sums)
+    if is_tiny(rows):
+        return join_pieces(rows.select(*key, *single), key, continues, list(sums)).select(*key, "head", "tail", *sums)
+    singles = _by_range(with_range(rows, key, order), key).select(*key, "_range", *single)
     within_ranges = join_pieces(singles, [*key, "_range"], continues, list(sums))
     # The first and last chain of each range lose its number, so that they meet those of the key's other ranges.
     regrouped = within_ranges.withColumn("_range", F.expr("if(is_first OR is_last, NULL, _range)"))
@@ -92,6 +97,8 @@ def _with_neighbour(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], neighbour: Column, name: str, keep: str
 ) -> DataFrame:
     """Of a row that is in two ranges, the copy to ``keep`` is the one that shares its range with that neighbour."""
+    if is_tiny(rows):
+        return rows.withColumn(name, neighbour.over(Window.partitionBy(*key).orderBy(*order)))
     ranged = _by_range(with_carried_rows(rows, key, order), key)
     paired = ranged.withColumn(name, neighbour.over(Window.partitionBy(*key, "_range").orderBy(*order)))
     return paired.where(keep).drop("_range", "_is_bound", "_is_carried")

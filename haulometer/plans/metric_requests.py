@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
-from datetime import date, timedelta
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -159,7 +159,7 @@ def _periods(request: Request, section: Section, today: date) -> dict[date, Date
 
 def _break_down(month: DateRange, grain: str) -> dict[date, DateRange]:
     """A month's days, or its weeks, which are clipped to the month but labelled with their Mondays."""
-    days = [month.first + timedelta(days=offset) for offset in range(month.last.day)]
+    days = month.days()
     if grain == "day":
         return {day: DateRange(day, day) for day in days}
     weeks = map(DateRange.week, days)

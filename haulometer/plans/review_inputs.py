@@ -4,6 +4,7 @@ The moves are cut down to the reviewed months and the columns in use, in one sca
 then gets its two sides as a pair of tables in the same buckets, so that no section shuffles them to join them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from haulometer.moving import arrival, funnel, tickets
 from haulometer.moving.rules import FINISHED_MOVE, FULL_SERVICE, INTRA_CITY
 from haulometer.operators.joins import keep_among
 from haulometer.operators.periods import DateRange
-from haulometer.session import run_together
+from haulometer.session import once
 from haulometer.sources.buckets import stage_lookup, stage_together
 from haulometer.sources.schemas import DERIVED_TIMES, declared_columns
 from haulometer.sources.tables import Tables
@@ -29,27 +30,27 @@ Pair = tuple[DataFrame, DataFrame]
 
 @dataclass(frozen=True)
 class ReviewInputs:
-    """The staged ``moves``, and three pairs of bucketed tables.
+    """The staged ``moves``, and three pairs of bucketed tables, each staged when a section first asks for it.
 
-    ``channels`` holds the bookings and their requests' channels, ``tickets`` the tickets and the moves that they can
+    ``channels`` gives the bookings and their requests' channels, ``tickets`` the tickets and the moves that they can
     refer to, and ``starts`` the finished moves and their last start taps.
     """
 
     tables: Tables
     moves: DataFrame
-    channels: Pair
-    tickets: Pair
-    starts: Pair
+    channels: Callable[[], Pair]
+    tickets: Callable[[], Pair]
+    starts: Callable[[], Pair]
 
     def of_section(self, name: str) -> tuple[Tables, dict[str, DataFrame]]:
         """The tables that a catalog section is to read, and the prepared frames that it takes as options."""
         given, options = {"move_orders": self.moves}, {}
         if name == "funnel":
-            options["booked"] = funnel.with_lead_channel(*self.channels)
+            options["booked"] = funnel.with_lead_channel(*self.channels())
         elif name == "arrival":
-            given["move_orders"], given["supervisor_actions"] = self.starts
+            given["move_orders"], given["supervisor_actions"] = self.starts()
         elif name in ("tickets", "vendor_tickets"):
-            given["support_tickets"], options["references"] = self.tickets
+            given["support_tickets"], options["references"] = self.tickets()
         return self.tables.replacing(**given), options
 
 
@@ -80,8 +81,7 @@ def stage_review_inputs(tables: Tables, months: DateRange) -> ReviewInputs:
         taps = arrival.latest_starts(referred_to(tables.supervisor_actions, finished, "order_id"))
         return stage_together(finished, taps, "order_id", work_folder(spark, "review-starts"))
 
-    pairs = run_together(spark, {"channels": channels, "tickets": ticket_moves, "starts": starts})
-    return ReviewInputs(tables, moves, **pairs)
+    return ReviewInputs(tables, moves, once(channels), once(ticket_moves), once(starts))
 
 
 def _reviewed_moves(orders: DataFrame, months: DateRange) -> DataFrame:

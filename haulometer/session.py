@@ -54,7 +54,7 @@ def once(step: Callable[[], Result]) -> Callable[[], Result]:
 
 
 def run_together(
-    spark: SparkSession, steps: Mapping[str, Callable[[], Result]], at_once: int = 8
+    spark: SparkSession, steps: Mapping[str, Callable[[], Result]], at_once: int = 16
 ) -> dict[str, Result]:
     """Run independent steps as concurrent Spark jobs and return their results by name.
 

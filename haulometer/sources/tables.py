@@ -1,10 +1,13 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder of files)."""
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from haulometer.operators.joins import broadcast_if_small
+from haulometer.session import run_together
 from haulometer.sources.schemas import REPORTED_TIMES, SCHEMAS
 from haulometer.sources.store import stream_files
 
@@ -62,18 +65,12 @@ class Tables:
 
     def verify(self, *names: str) -> None:
         """Stop if a table lacks a declared column or nested field, which Parquet would silently read as null."""
-        for name in names:
-            stored = self._given[name] if name in self._given else self.spark.read.parquet(self._path(name))
-            if missing := _field_paths(StructType.fromDDL(SCHEMAS[name])) - _field_paths(stored.schema):
-                raise MissingColumnError(f"{name} lacks {', '.join(sorted(missing))}")
-            if name not in self._given:
-                dates = (f"{time}_date" for time in REPORTED_TIMES.get(name, ()))
-                _date_columns[self._path(name)] = [column for column in dates if (column, "date") in stored.dtypes]
+        run_together(self.spark, {name: partial(self._verify, name) for name in names})
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, in order of arrival. Its folder must exist, but may still be empty."""
         try:
-            self.verify(name)
+            self._verify(name)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
@@ -82,9 +79,17 @@ class Tables:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def _verify(self, name: str) -> None:
+        stored = self._given[name] if name in self._given else self.spark.read.parquet(self._path(name))
+        if missing := _field_paths(StructType.fromDDL(SCHEMAS[name])) - _field_paths(stored.schema):
+            raise MissingColumnError(f"{name} lacks {', '.join(sorted(missing))}")
+        if name not in self._given:
+            dates = (f"{time}_date" for time in REPORTED_TIMES.get(name, ()))
+            _date_columns[self._path(name)] = [column for column in dates if (column, "date") in stored.dtypes]
+
     def _read(self, name: str) -> DataFrame:
         if self._path(name) not in _date_columns:
-            self.verify(name)
+            self._verify(name)
         schema = ", ".join([SCHEMAS[name], *(f"{column} DATE" for column in _date_columns[self._path(name)])])
         table = self.spark.read.schema(schema).parquet(self._path(name))
         # Routes are only ever looked up, and shuffling orders by so few keys would leave most tasks idle.

@@ -12,3 +12,14 @@ JOBS = commands()
 def test_matches_its_statement(spark, compared_dir, name):
     rows = assert_matches_sql(JOBS[name](spark, compared_dir), SQL_FILES[name], compared_dir)
     assert rows > 0
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(
+    "name",
+    ["unique_demand_chains", "unique_fulfilment", "return_trip_share", "rebooking_after_cancel", "fare_movement"],
+)
+def test_matches_when_cut_into_ranges_and_bins_as_a_large_table_is(spark, rough_dir, monkeypatch, name):
+    monkeypatch.setattr("haulometer.operators.ranges.ROWS_PER_CANDIDATE", 2)
+    monkeypatch.setattr("haulometer.operators.percentiles.BIN_VALUES", 3)
+    assert_matches_sql(JOBS[name](spark, rough_dir), SQL_FILES[name], rough_dir)

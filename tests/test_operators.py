@@ -78,7 +78,7 @@ def timelines(spark):
 
 
 @pytest.fixture(params=[1, 128], ids=["short ranges", "long ranges"])
-def any_ranges(request, monkeypatch):
+def any_ranges(request, monkeypatch, nothing_is_small):
     monkeypatch.setattr("haulometer.operators.ranges.ROWS_PER_CANDIDATE", request.param)
 
 

@@ -47,12 +47,13 @@ def test_the_review_stages_only_its_months_and_joins_them_without_a_shuffle(spar
     )
     with session_settings(spark, AS_IF_LARGE):
         inputs = stage_review_inputs(Tables(spark, folder), DateRange(MAY))
-        joined = with_lead_channel(*inputs.channels), lookup(*inputs.tickets, "crn"), with_start(*inputs.starts, [])
+        channels, tickets, starts = inputs.channels(), inputs.tickets(), inputs.starts()
+        joined = with_lead_channel(*channels), lookup(*tickets, "crn"), with_start(*starts, [])
         assert [plan for plan in map(plan_of, joined) if "Exchange" in plan or "Join" not in plan] == []
     assert rows_of(inputs.moves, "order_id") == [(1,), (2,)]
-    assert rows_of(inputs.channels[1].select("sr_id", "channel").distinct()) == [(1, "others")]
-    assert rows_of(inputs.tickets[1].select("crn").distinct()) == [("MOV4",)]
-    assert rows_of(inputs.starts[1], "order_id") == [(1,)]
+    assert rows_of(channels[1].select("sr_id", "channel").distinct()) == [(1, "others")]
+    assert rows_of(tickets[1].select("crn").distinct()) == [("MOV4",)]
+    assert rows_of(starts[1], "order_id") == [(1,)]
 
 
 def test_the_review_equals_its_sections_on_the_raw_tables_and_stages_no_unused_column(spark, rough_dir, written):
