@@ -135,14 +135,15 @@ def train_language_model(
 def training_sample(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> DataFrame:
     """Distinct, whole (``lang``, ``text``) of at most ``sample_bytes``, in which every language has an equal share.
 
-    Rows with a null text or lang are left out. The others are dealt into lots by their hash, each some 4% likelier
-    than the one before, and a language takes its lots in that order while they fit. One that is too large by
-    itself, such as a crowd of copies, is passed over. The choice does not depend on the order of the rows.
+    What a small language leaves of its share goes to the others. Rows with a null text or lang are left out. The rest
+    are dealt into lots by their hash, each some 4% likelier than the one before, and a language takes its lots in that
+    order while they fit. One that is too large by itself, such as a crowd of copies, is passed over. The choice does
+    not depend on the order of the rows.
     """
     texts = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
     texts = texts.withColumn("lot", F.expr("int(16 * log2(1D + shiftrightunsigned(xxhash64(text), 1)))"))
     lots = stage(texts.groupBy("lang", "lot").agg(F.expr("sum(octet_length(text)) AS size")), "language-lots")
-    share = sample_bytes // max(lots.select("lang").distinct().count(), 1)
+    share = _equal_share(lots.groupBy("lang").agg(F.sum("size").alias("size")), sample_bytes)
     lots = lots.where(f"size <= {share}").selectExpr("*", "sum(size) OVER (PARTITION BY lang ORDER BY lot) AS total")
     drawn = join_side(lots.where(f"total <= {share}"), "drawn-lots")
     return texts.join(drawn, ["lang", "lot"], "left_semi").select("lang", "text").distinct()
@@ -187,6 +188,13 @@ def drop_unidentified(
     return documents.where(judge(F.struct(text.alias("text"), _fold(text, len(models)).alias("fold"))).kept)
 
 
+def _equal_share(languages: DataFrame, budget: int) -> int:
+    """The most that each language can take from a budget, if none takes more than its own ``size``."""
+    smaller = "OVER (ORDER BY size ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    share = f"({budget} - zeroifnull(sum(size) {smaller})) div (count(*) OVER () - count(*) {smaller})"
+    return languages.select(F.expr(share).alias("share")).agg(F.max("share")).first()[0] or 0
+
+
 def _fold(text: Column, n_folds: int) -> Column:
     return F.pmod(F.hash(text), F.lit(n_folds))
 

@@ -124,6 +124,13 @@ def test_the_sample_keeps_its_bound_and_gives_each_language_its_share(spark):
     assert unordered(training_sample(table(spark, labelled[::-1], SCHEMA), 40_000)) == sample
 
 
+def test_stray_labels_take_no_more_of_the_sample_than_they_have(spark):
+    labelled = [("aa", speech(n, 20)) for n in range(3000)] + [(f"stray {n}", "ten letter") for n in range(500)]
+    sample = unordered(training_sample(table(spark, labelled, SCHEMA), 40_000))
+    assert 31_000 < sum(len(text) for lang, text in sample if lang == "aa") <= 35_000
+    assert len(dict(sample)) == 501
+
+
 def test_a_word_is_known_however_rare_it_is(spark):
     # By its n-grams, "kikiki" would belong to bb.
     labelled = [("aa", "mama " * 300_000 + "kikiki"), ("bb", "kikikiki")]
