@@ -26,6 +26,22 @@ def sequences_for(lengths, capacity, groups=64, small_share=0.25):
     return sum(layout.copies for layout in layouts)
 
 
+def fewest_sequences(lengths, capacity):
+    """The optimum, by trying every piece as the last of every subset."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        ways = ((*best[subset ^ 1 << last], length) for last, length in enumerate(lengths) if subset >> last & 1)
+        best.append(min((n, used + size) if used + size <= capacity else (n + 1, size) for n, used, size in ways))
+    return best[-1][0]
+
+
+def test_small_plans_are_at_most_one_sequence_above_the_exhaustive_optimum():
+    chance = np.random.default_rng(0)
+    cases = [chance.integers(low, high, 10).tolist() for low, high in [(1, 101), (20, 60), (5, 40)] * 50]
+    excess = Counter(sequences_for(lengths, 100) - fewest_sequences(lengths, 100) for lengths in cases)
+    assert excess.keys() <= {0, 1} and excess[0] >= 0.9 * len(cases)
+
+
 def test_groups_have_equal_cardinality_and_round_up():
     sizes, demands = round_up(np.bincount([3, 4, 5, 6, 7, 9]), 3)
     assert (sizes.tolist(), demands.tolist()) == ([4, 6, 9], [2, 2, 2])

@@ -3,6 +3,9 @@
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import pairwise
+from math import cbrt, erfc, floor, log2, sqrt
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +27,44 @@ def plain_spans(text):
     return [f"{('assign', 'access', 'hex')[kind]}:{start}:{end}" for start, kind, end in sorted(spans)]
 
 
+def plain_battery(token):
+    """The four p-values, with the exact normal tail."""
+    alphabet = next(symbols for symbols in ALPHABETS.values() if set(token) <= set(symbols))
+    n, k = len(token), len(alphabet)
+
+    def above(z):
+        return erfc(z / sqrt(2)) / 2
+
+    def chi_squared(statistic, freedom):
+        return above((cbrt(statistic / freedom) - 1 + 2 / (9 * freedom)) / sqrt(2 / (9 * freedom)))
+
+    def pearson(kind):
+        seen, sizes = Counter(map(kind, token)), Counter(map(kind, alphabet))
+        return sum((seen[each] - n * size / k) ** 2 / (n * size / k) for each, size in sizes.items()), len(sizes) - 1
+
+    (statistic, mean), variance = pearson(str), 2 * (k - 1) * (n - 1) / n
+    freedom = 2 * variance * (n / (k + 2 * n - 6)) ** 2
+    products = [a * b for a, b in pairwise(alphabet.index(symbol) - (k - 1) / 2 for symbol in token)]
+    crossings = sum(product < 0 for product in products)
+    return (
+        chi_squared(freedom + (statistic - mean) * sqrt(2 * freedom / variance), freedom),
+        chi_squared(*pearson(lambda symbol: (symbol.isupper(), symbol.islower()))),
+        2 * above(abs(n - 1 - 2 * crossings) / sqrt(n - 1)),
+        2 * above(abs(sum(products)) / ((k * k - 1) / 12) / sqrt(n - 1)),
+    )
+
+
+def plain_discoveries(p_values, rate):
+    """The tokens that the Benjamini-Hochberg procedure rejects, band by band of length."""
+    bands, discovered = defaultdict(list), set()
+    for token in sorted(p_values, key=p_values.get):
+        bands[floor(2 * log2(len(token)))].append(token)
+    for tokens in bands.values():
+        passing = [rank for rank, token in enumerate(tokens, 1) if p_values[token] <= rate * rank / len(tokens)]
+        discovered.update(tokens[: max(passing, default=0)])
+    return discovered
+
+
 def made_up_keys(encoding, length, count):
     chance = random.Random(f"{encoding}{length}")
     return ["".join(chance.choices(ALPHABETS[encoding], k=length)) for _ in range(count)]
@@ -71,6 +112,20 @@ def test_each_test_catches_its_own_kind_of_structure(spark):
         assert telling[token] == "symbols" or p_values.symbols > 0.3
 
 
+def test_the_battery_and_the_discoveries_are_those_of_plain_python(spark):
+    keys = [key for name in ("hex", "base32", "base62") for size in (24, 60) for key in made_up_keys(name, size, 80)]
+    # Sorting more and more of a key gives p-values of every size.
+    tokens = [f"{''.join(sorted(key[: n % 40]))}{key[n % 40 :]}2" for n, key in enumerate(keys)]
+    expected = {token: plain_battery(token) for token in tokens}
+    for token, p_values in documents(spark, tokens).select("text", battery(F.col("text"))).collect():
+        assert tuple(p_values) == pytest.approx(expected[token], rel=0.004)
+
+    # P-values are counted on a grid whose steps are 9% apart, which only ever errs towards reporting a token.
+    combined = {token: min(4 * min(p_values), 1) for token, p_values in expected.items()}
+    surely, at_most = (plain_discoveries(combined, 0.01 * factor) for factor in (0.91, 1.004))
+    assert len(surely) > 50 and surely <= set(tokens) - flagged(spark, tokens) <= at_most
+
+
 def test_p_values_of_random_keys_are_not_too_small(spark):
     keys = [
         key for name in ("hex", "base32", "base64") for length in (20, 64) for key in made_up_keys(name, length, 500)
