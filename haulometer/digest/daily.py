@@ -4,6 +4,7 @@ A stored day keeps the columns that layouts break down by, and periods, totals a
 days. Distinct tickets and escalations do not add up over days, and are not kept here.
 """
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -14,6 +15,7 @@ from haulometer.digest import tallies
 from haulometer.digest.layout import Layout
 from haulometer.digest.tallies import CHANNEL_FUNNEL, STARTS, RowTallies, Tally
 from haulometer.functions.expressions import named
+from haulometer.functions.measures import total
 from haulometer.moving.arrival import START_TAP
 from haulometer.moving.funnel import booked_orders
 from haulometer.moving.rules import INTRA_CITY
@@ -98,6 +100,20 @@ def refresh_days(tables: Tables, store: Store, span: DateRange) -> dict[str, Dat
     return written
 
 
+def day_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """The main counts of the stored tables for the whole business, each on its own time basis, per day with any."""
+    counts = {
+        "leads": (tallies.CITY_FUNNEL, "leads"),
+        "booked": (tallies.BOOKINGS, "orders"),
+        "scheduled": (tallies.COMPLETIONS, "orders"),
+        "completed": (tallies.RATINGS, "orders"),
+        "started_on_time": (STARTS, "ota_pct"),
+        "fare_rises": (tallies.FARE_RISES, "weight"),
+    }
+    sums = {name: total(column, f"tally = '{tally.name}'") for name, (tally, column) in counts.items()}
+    return stack(list(stored.values())).groupBy("day").agg(*named(**sums)).where(F.greatest(*counts) > 0)
+
+
 def _checksums(tables: Tables, span: DateRange) -> Checksums:
     moves = tables.move_orders.where(INTRA_CITY)
     moves = moves.where(" OR ".join(span.finds(moves, time) for time in _TIMES))

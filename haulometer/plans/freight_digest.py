@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulometer.freight import history, pacing, routes
-from haulometer.freight.riders import rider_checksums
+from haulometer.freight.riders import refresh_riders, rider_checksums
 from haulometer.freight.rules import customer_orders
 from haulometer.operators.reshape import empty_table
 from haulometer.quality.inputs import FeedWatch, StaleFeedError
@@ -89,6 +89,12 @@ def freight_daily_history(
     return history.refresh_history(tables, store, report_day)[history.HISTORY_TABLE]
 
 
+def stored_riders(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Bring the history's table of completed orders on trips up to date, and return each order's trip and load."""
+    riders = refresh_riders(Tables(spark, data_dir), Store(spark, history_dir).part(history.RIDERS_STORE))
+    return riders.select("order_id", "day", "route_id", "kg", "batch_id", "link_status", "linked_at", "capacity")
+
+
 def pacing_scorecard(
     spark: SparkSession, data_dir: str, history_dir: str | None = None, report_day: date = REPORT_DATE
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulometer.digest import cities, sections
-from haulometer.digest.daily import StoredTallies
+from haulometer.digest.daily import StoredTallies, day_totals, refresh_days
 from haulometer.digest.layout import NETWORK, SIZE
 from haulometer.digest.scorecard import full_scorecard, headline, scorecard, with_bands
 from haulometer.digest.windows import digest_periods, trend_weeks
@@ -87,6 +87,14 @@ def moving_daily_digest(
     return digest["headline"].where(F.col("metric").isin(*SHOWN_METRICS))
 
 
+def stored_digest_days(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Bring the digest's stored days up to date without publishing it, and return each day's main counts."""
+    store = Store(spark, output_dir).part(DAYS_STORE)
+    return day_totals(refresh_days(Tables(spark, data_dir), store, digest_periods(report_date).span))
+
+
 def stored_digest_audit(
     spark: SparkSession,
     digest_dir: str,
