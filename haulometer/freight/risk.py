@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from haulometer.freight.rules import CANCELLED, CLOSED, declared_grams
 from haulometer.functions.expressions import all_of, named
 from haulometer.functions.times import minutes_between, to_local
-from haulometer.sources.workspace import stage
+from haulometer.sources.workspace import stage, work_folder
 
 HASHED_FEATURES = 1 << 13
 REGULARISATION = 0.01
@@ -60,4 +60,8 @@ def cancellation_risk(orders: DataFrame, cutoff: date) -> DataFrame:
             LogisticRegression(weightCol="orders", regParam=REGULARISATION, maxIter=ITERATIONS),
         ]
     ).fit(history)
-    return model.transform(bookings).select("order_id", vector_to_array("probability")[1].alias("risk"))
+    # A model that was just fitted takes its session along to the tasks, which fails once that has observed metrics.
+    path = work_folder(orders.sparkSession, "cancellation-model")
+    model.save(path)
+    scored = PipelineModel.load(path).transform(bookings)
+    return scored.select("order_id", vector_to_array("probability")[1].alias("risk"))

@@ -45,7 +45,8 @@ class FeedWatch:
     """Takes the latest times of some feeds in passing, while another step reads or writes them.
 
     That step reads ``tables``, once and whole. Filters do not reach the scan of a watched table, so other steps
-    should go on using the plain ones.
+    should go on using the plain ones. In Spark 4.1, a session that has observed anything can no longer be sent to
+    tasks; an MLlib model with a training summary must then be saved and loaded before it scores.
     """
 
     def __init__(self, tables: Tables, feeds: Iterable[str]) -> None:

@@ -5,8 +5,7 @@ from functools import cache
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -34,10 +33,9 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 
 def stage_measured(rows: DataFrame, label: str, aggregate: str) -> tuple[DataFrame, Any]:
-    """``stage`` the rows, and also return a SQL aggregate of them that is taken while they are written."""
-    observation = Observation()
-    staged = stage(rows.observe(observation, F.expr(aggregate).alias("value")), label)
-    return staged, observation.get["value"]
+    """``stage`` the rows, and also return a SQL aggregate of what was written."""
+    staged = stage(rows, label)
+    return staged, staged.selectExpr(aggregate).collect()[0][0]
 
 
 @cache

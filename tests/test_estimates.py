@@ -4,6 +4,8 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from haulometer.freight.reports import cancellation_risk
 from haulometer.operators.periods import DateRange
@@ -17,6 +19,8 @@ from tests.support import rows_of, run_sql
 
 def test_risk_ranks_held_out_cancellations_higher(spark, data_root):
     folder = str(data_root / "sf0.1")
+    # Other jobs observe metrics, and scoring has to work in the same session.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     scored = cancellation_risk(spark, folder).join(Tables(spark, folder).freight_orders, "order_id")
     risks, states = np.array(rows_of(scored, "risk", "state")).T
     assert ((risks > 0) & (risks < 1)).all()
