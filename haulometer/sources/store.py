@@ -68,6 +68,11 @@ class Release:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.folder}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether the release holds a table or file of that name."""
+        files, path = _locate(self.spark, f"{self.folder}/{name}")
+        return files.exists(path)
+
     def write_note(self, name: str, content: Mapping) -> None:
         """Store a few facts about the release as JSON, which takes no Spark job. Dates become ISO text."""
         files, path = _locate(self.spark, f"{self.folder}/{name}.json")
@@ -95,8 +100,6 @@ class Store:
         """Without a ``folder``, the outputs go to a new one in the session's working storage."""
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else work_folder(spark, "output")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def part(self, name: str) -> "Store":
         """A sub-folder with releases of its own, such as that of one report date."""
@@ -129,10 +132,8 @@ class Store:
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame | None:
         """A table of the latest published release, or None when there is no release or it has no such table."""
-        for latest in self.releases()[-1:]:
-            if self._files.exists(self._path(f"{latest.folder}/{name}")):
-                return latest.read(name, schema)
-        return None
+        latest = self.latest()
+        return latest.read(name, schema) if latest and latest.has(name) else None
 
     def require(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Like ``read``, for a table that must have been published."""
@@ -153,16 +154,17 @@ class Store:
         return stream_files(self.spark, self.folder, name, schema)
 
     def _marks(self) -> Sequence:
-        return self._files.globStatus(self._path(f"{self.folder}/release-*/{PUBLISHED_MARK}")) or ()
+        files, marks = _locate(self.spark, f"{self.folder}/release-*/{PUBLISHED_MARK}")
+        return files.globStatus(marks) or ()
 
     def _publish(self, release: Release, n_earlier: int) -> bool:
         """Mark a release if it is the only new one. Of two that are marked at the same moment, one sees the other."""
         if len(self._marks()) > n_earlier:
             return False
-        mark = self._path(f"{release.folder}/{PUBLISHED_MARK}")
-        self._files.create(mark, False).close()
+        files, mark = _locate(self.spark, f"{release.folder}/{PUBLISHED_MARK}")
+        files.create(mark, False).close()
         if len(self._marks()) > n_earlier + 1:
-            self._files.delete(mark, False)
+            files.delete(mark, False)
             return False
         return True
 

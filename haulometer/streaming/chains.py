@@ -31,7 +31,6 @@ from haulometer.streaming.runner import catch_up
 CHAINS = ChangingTable(
     "chains",
     key="part",
-    owner="customer_id",
     schema="first_order_id BIGINT, customer_id BIGINT, day DATE, orders BIGINT, fulfilled BOOLEAN",
 )
 ACROSS_HOURS = -1
@@ -113,5 +112,4 @@ def _replace_parts(step_type: str, batch: DataFrame, release: Release, earlier:
     pieces = parts.select("customer_id", "part", F.inline_outer(F.from_json("pieces", piece_type, _EXACT_TIMES)))
     continues = F.col("is_first") & another_try()
     chains = join_pieces(pieces.where("orders > 0"), ["customer_id", "part"], continues, ["orders"])
-    outdated = parts.withColumn("written_in", F.lit(release.number - 1).cast("bigint"))
-    CHAINS.write(release, earlier, described_chains(chains, "part"), outdated)
+    CHAINS.replace(described_chains(chains, "part"), release, earlier, keys=parts)

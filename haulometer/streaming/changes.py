@@ -1,25 +1,21 @@
 """Tables that are too large to rewrite for each micro-batch.
 
-A batch publishes one release with only the rows it adds and the keys of the rows it retires; the current table is
-the added rows without the retired ones. Now and then a batch writes the whole table instead, so that readers never
-have many releases to combine. Releases are numbered after their batches, which is how a repeated batch is skipped.
-
-Every row has an *owner*, such as its customer, and rows are stored in the order of their owner's hash bucket. A
-batch asks for the buckets of its own owners only, so that Parquet can skip the row groups of all others.
+A batch publishes one release with only the keys that it replaces and their new rows; the current table has each key's
+rows from the last release that named it. Now and then a batch also writes all other rows, so that readers never have
+many releases to combine. Releases are numbered after their batches, which is how a repeated batch is skipped.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulometer.operators.reshape import empty_table
 from haulometer.sources.store import Release, Store
 
-# Part of the stored layout: output folders written with some values cannot be read with others.
+# Part of the stored layout: output folders written with one value cannot be read with another.
 WHOLE_EVERY = 32
-BUCKETS = 1024
 
 Update = Callable[[DataFrame, Release, Sequence[Release]], None]
 
@@ -42,87 +38,41 @@ def once_per_batch(store: Store, update: Update) -> Callable[[DataFrame, int], N
     return apply
 
 
-def in_buckets_of(rows: DataFrame, owner: str) -> Column:
-    """A condition that holds for the stored rows of these rows' owners, and for some others."""
-    return F.col("bucket").isin(rows.agg(F.collect_set(_bucket(owner))).first()[0])
-
-
-@dataclass(frozen=True)
-class GrowingTable:
-    """A table to which every batch adds rows."""
-
-    name: str
-    owner: str
-
-    def append(self, release: Release, earlier: Sequence[Release], rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back."""
-        added = release.write(self.name, _clustered(rows, self.owner)).drop("bucket")
-        if earlier and _is_whole(release):
-            release.write(f"{self.name}_before", _clustered(self.current(earlier), self.owner))
-        return added
-
-    def current(self, releases: Sequence[Release], where: Column | str = "true") -> DataFrame:
-        """All rows so far that meet a condition, which may be that of ``in_buckets_of``."""
-        whole, *later = _since_whole(releases)
-        before = [f"{whole.folder}/{self.name}_before"] if whole.number else []
-        return _read([whole, *later], self.name, *before).where(where).drop("bucket")
-
-
 @dataclass(frozen=True)
 class ChangingTable:
     """A table in which batches replace the rows of a ``key``. Its published columns are those of ``schema``."""
 
     name: str
     key: str
-    owner: str
     schema: str
 
-    def write(self, release: Release, earlier: Sequence[Release], added: DataFrame, retired: DataFrame | None) -> None:
-        """Add rows, and retire those of some keys up to the batch ``written_in``. The first batch retires none."""
-        if earlier and _is_whole(release):
-            kept = self._without(self.current(earlier), retired)
-            added = added.unionByName(kept.drop("written_in"))
+    def replace(
+        self, rows: DataFrame, release: Release, earlier: Sequence[Release], keys: DataFrame | None = None
+    ) -> None:
+        """Put ``rows`` in place of the earlier ones of their keys, or of all ``keys`` if some are left without rows."""
+        rows = release.write(self.name, _stamped(rows, release))
+        keys = _stamped((rows if keys is None else keys).select(self.key), release)
+        if release.number % WHOLE_EVERY:
+            release.write(f"{self.name}_replaced", keys)
         elif earlier:
-            keys = _clustered(retired, self.owner).select("bucket", self.key, "written_in")
-            release.write(f"{self.name}_retired", keys)
-        added = added.withColumn("written_in", F.lit(release.number).cast("bigint"))
-        release.write(self.name, _clustered(added, self.owner))
-
-    def current(self, releases: Sequence[Release], buckets: Column | str = "true") -> DataFrame:
-        """The rows in some ``buckets`` that no batch has retired, with all stored columns."""
-        releases = _since_whole(releases)
-        rows = _read(releases, self.name).where(buckets)
-        if changes := releases[1:]:
-            rows = self._without(rows, _read(changes, f"{self.name}_retired").where(buckets))
-        return rows.drop("bucket")
+            release.write(f"{self.name}_kept", self._without(self._current(earlier), keys))
 
     def read(self, store: Store) -> DataFrame:
         """The table as it stands in a stream's output folder; empty before the first batch."""
         empty, releases = empty_table(store.spark, self.schema), store.releases()
-        return self.current(releases).select(*empty.columns) if releases else empty
-
-    def _without(self, rows: DataFrame, retired: DataFrame) -> DataFrame:
-        retired = retired.selectExpr(f"{self.key} AS retired_key", "written_in AS retired_through")
-        return rows.join(retired, F.expr(f"{self.key} = retired_key AND written_in <= retired_through"), "left_anti")
-
-
-def _is_whole(release: Release) -> bool:
-    return release.number % WHOLE_EVERY == 0
-
-
-def _since_whole(releases: Sequence[Release]) -> Sequence[Release]:
-    """The last release that holds whole tables, and those after it."""
-    return releases[-1 - releases[-1].number % WHOLE_EVERY :]
-
-
-def _read(releases: Sequence[Release], name: str, *further_folders: str) -> DataFrame:
-    return releases[0].spark.read.parquet(*further_folders, *(f"{release.folder}/{name}" for release in releases))
+        return self._current(releases).select(*empty.columns) if releases else empty
 
+    def _current(self, releases: Sequence[Release]) -> DataFrame:
+        whole, *later = releases[-1 - releases[-1].number % WHOLE_EVERY :]
+        kept = [f"{whole.folder}/{self.name}_kept"] if whole.number else []
+        rows = whole.spark.read.parquet(*kept, *(f"{release.folder}/{self.name}" for release in [whole, *later]))
+        replaced = [f"{release.folder}/{self.name}_replaced" for release in later]
+        return self._without(rows, whole.spark.read.parquet(*replaced)) if later else rows
 
-def _bucket(owner: str) -> Column:
-    return F.pmod(F.xxhash64(owner), F.lit(BUCKETS)).cast("int")
+    def _without(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+        replaced = replaced.selectExpr(f"{self.key} AS replaced_key", "written_in AS replaced_in")
+        return rows.join(replaced, F.expr(f"{self.key} = replaced_key AND written_in < replaced_in"), "left_anti")
 
 
-def _clustered(rows: DataFrame, owner: str) -> DataFrame:
-    """Each bucket's rows together. Rebalancing, unlike repartitioning, splits the bucket of a hot owner."""
-    return rows.withColumn("bucket", _bucket(owner)).hint("rebalance", "bucket").sortWithinPartitions("bucket")
+def _stamped(rows: DataFrame, release: Release) -> DataFrame:
+    return rows.withColumn("written_in", F.lit(release.number).cast("bigint"))

@@ -1,29 +1,25 @@
 """Each app session's progress, from a click stream whose events may come late or twice.
 
-An event can be sent again at any distance, so the ids seen are kept in a table and not in executor memory. A batch
-consults it only for the sessions that it continues, and only since the oldest of those was first seen.
+An event can be sent again at any distance, so there is no watermark. The ids seen and each session's totals lie in
+RocksDB, one entry apiece, and a batch touches only those of its own events.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulometer.functions.expressions import named
-from haulometer.operators.joins import keep_matching
+from haulometer.operators.joins import stack
 from haulometer.sessions.events import BOOKING_CLICK, LIST_SHOWN, ORDER_PLACED, QUOTE_SHOWN
-from haulometer.sources.store import Release, Store
+from haulometer.sources.store import Store
 from haulometer.sources.tables import Tables
-from haulometer.streaming.changes import ChangingTable, GrowingTable, in_buckets_of, once_per_batch
+from haulometer.streaming.changes import ChangingTable, once_per_batch
 from haulometer.streaming.runner import catch_up
 
 _KEY = "app_session_id"
 
-EVENTS = GrowingTable("events", owner=_KEY)
 SESSIONS = ChangingTable(
     "sessions",
     key=_KEY,
-    owner=_KEY,
     schema="""app_session_id STRING, events BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ,
               viewed BOOLEAN, quoted BOOLEAN, clicked BOOLEAN, ordered BOOLEAN""",
 )
@@ -35,39 +31,16 @@ def stream_session_progress(
 ) -> DataFrame:
     """Bring the table of sessions up to date and return it: distinct events, first and last time, steps reached."""
     store = Store(spark, output_dir)
-    events = (
-        Tables(spark, data_dir)
-        .stream("app_events", files_per_batch)
-        .where(F.isnotnull(_KEY))
-        .select(_KEY, "event_id", *named(started_at="event_timestamp", ended_at="event_timestamp", **FUNNEL_STEPS))
+    events = Tables(spark, data_dir).stream("app_events", files_per_batch).where(F.isnotnull(_KEY))
+    # An event counts once, but its time and name count in every form in which it was sent.
+    first_seen = events.select(_KEY, "event_id").dropDuplicates()
+    sent = events.select(_KEY, "event_timestamp", *named(**FUNNEL_STEPS))
+    progress = named(
+        events="count(event_id)",
+        started_at="min(event_timestamp)",
+        ended_at="max(event_timestamp)",
+        **{step: f"bool_or({step})" for step in FUNNEL_STEPS},
     )
-    catch_up(events, store, once_per_batch(store, update_sessions))
+    touched = stack([first_seen, sent]).groupBy(_KEY).agg(*progress)
+    catch_up(touched, store, once_per_batch(store, SESSIONS.replace), mode="update", large_state=True)
     return SESSIONS.read(store)
-
-
-def update_sessions(batch: DataFrame, release: Release, earlier: Sequence[Release]) -> None:
-    """Record a batch of events and upsert the sessions they belong to."""
-    progress = [
-        *named(started_at="min(started_at)", ended_at="max(ended_at)"),
-        *(F.bool_or(step).alias(step) for step in FUNNEL_STEPS),
-    ]
-    distinct_events = batch.groupBy(_KEY, "event_id").agg(*progress).withColumn("first_batch", F.lit(release.number))
-    arrived = EVENTS.append(release, earlier, distinct_events)
-    parts = arrived.withColumn("events", F.lit(1))
-    outdated = None
-    if earlier:
-        nearby = SESSIONS.current(earlier, in_buckets_of(arrived, _KEY))
-        outdated = release.write("outdated", keep_matching(nearby, arrived, _KEY))
-        parts = _uncount_seen(parts, outdated, earlier).unionByName(outdated, allowMissingColumns=True)
-    sessions = parts.groupBy(_KEY).agg(*named(events="sum(events)", first_batch="min(first_batch)"), *progress)
-    SESSIONS.write(release, earlier, sessions, outdated)
-
-
-def _uncount_seen(arrived: DataFrame, known_sessions: DataFrame, earlier: Sequence[Release]) -> DataFrame:
-    """Set ``events`` to 0 on the arrivals that an earlier batch has counted."""
-    oldest = known_sessions.agg(F.min("first_batch")).first()[0]
-    if oldest is None:
-        return arrived
-    stored = EVENTS.current(earlier, in_buckets_of(known_sessions, _KEY) & (F.col("first_batch") >= oldest))
-    seen = stored.join(known_sessions, _KEY, "left_semi").selectExpr(_KEY, "event_id", "true AS seen").distinct()
-    return arrived.join(seen, [_KEY, "event_id"], "left").withColumn("events", F.expr("if(seen, 0, 1)"))

@@ -4,7 +4,7 @@ import os
 import random
 import shutil
 import time
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -15,8 +15,8 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from haulometer.freight.history import HISTORY_TABLE, read_history
 from haulometer.sources.store import Release, Store
 from haulometer.streaming import chains, changes, demand, runner, sessions
-from tests.rows import cancelled_shipment, shipment
-from tests.support import SQL_FILES, arrow_table, assert_matches_sql, plan_of, rows_of
+from tests.rows import cancelled_shipment, event, shipment
+from tests.support import SQL_FILES, arrow_table, assert_matches_sql, rows_of
 
 STREAMS = [
     (demand, "stream_daily_demand", "freight_orders"),
@@ -106,12 +106,15 @@ def test_a_batch_reads_nothing_older_than_a_compaction(spark, rough_dir, inbox,
     assert_matches_sql(run(), SQL_FILES[name], rough_dir)
 
 
-def test_a_batch_asks_the_scan_for_its_own_buckets_only(spark, rough_dir, tmp_path):
-    one = sessions.stream_session_progress(spark, rough_dir, str(tmp_path)).limit(1)
-    nearby = sessions.SESSIONS.current(
-        Store(spark, str(tmp_path)).releases(), changes.in_buckets_of(one, "app_session_id")
-    )
-    assert "EqualTo(bucket," in plan_of(nearby) and 0 < nearby.count() < 30
+def test_a_batch_of_events_writes_only_its_own_sessions_and_counts_a_resent_one_once(spark, inbox, tmp_path):
+    first, store = event("vehicles_loaded", "2026-05-01 10:00"), Store(spark, str(tmp_path / "output"))
+    resent = first | {"event_timestamp": "2026-05-01 09:00"}
+    for events in ([first, event("app_opened", "2026-05-01", "s2")], [resent, event("order_placed", "2026-05-02")]):
+        deliver(inbox, "app_events", arrow_table("app_events", events))
+        current = sessions.stream_session_progress(spark, str(inbox), store.folder)
+    written = rows_of(store.read("sessions").drop("written_in"))
+    assert written == [("s1", 2, datetime(2026, 5, 1, 9), datetime(2026, 5, 2), True, False, False, True)]
+    assert rows_of(current, "app_session_id", "events") == [("s1", 2), ("s2", 1)]
 
 
 def test_a_mistyped_data_folder_is_an_error_and_not_an_idle_stream(spark, tmp_path):
