@@ -88,17 +88,20 @@ class DateRange:
         tests, columns = [self.holds(time, utc)], rows.columns if self.first or self.last else []
         if columns.count(f"{time}_date") == 1:
             # A day's margin covers the distance between a UTC date and the local one.
-            margin = ONE_DAY if utc else timedelta()
-            has_folders = all(columns.count(end) == 1 for end in ACTIVE_SPAN)
-            for start, end in [(f"{time}_date",) * 2, *[ACTIVE_SPAN] * has_folders]:
-                tests += [f"{end} >= DATE '{self.first - margin}'"] if self.first else []
-                tests += [f"{start} <= DATE '{self.last + margin}'"] if self.last else []
+            dates = DateRange(self.first and self.first - ONE_DAY, self.last and self.last + ONE_DAY) if utc else self
+            tests += dates._overlaps(f"{time}_date", f"{time}_date")
+            if all(columns.count(end) == 1 for end in ACTIVE_SPAN):
+                tests += dates._overlaps(*ACTIVE_SPAN)
         return f"({' AND '.join(tests)})"
 
     def keep(self, rows: DataFrame, time: str, utc: bool = False) -> DataFrame:
         """The rows whose ``time`` is in the range."""
         return rows.where(self.finds(rows, time, utc))
 
+    def _overlaps(self, start: str, end: str) -> list[str]:
+        bounds = {f"{end} >=": self.first, f"{start} <=": self.last}
+        return [f"{comparison} DATE '{day}'" for comparison, day in bounds.items() if day]
+
 
 ALL_TIME = DateRange()
 

@@ -19,7 +19,7 @@ from haulometer.operators.periods import ACTIVE_SPAN
 from haulometer.quality.inputs import FEED_TIMES, FeedWatch
 from haulometer.session import run_together
 from haulometer.sources.schemas import DERIVED_TIMES, REPORTED_TIMES, SCHEMAS
-from haulometer.sources.store import Store
+from haulometer.sources.store import Release, Store
 from haulometer.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -39,25 +39,15 @@ def lay_out(table: DataFrame, times: tuple[str, ...], grain: str) -> DataFrame:
 
 
 def publish_layout(tables: Tables, store: Store, grain: str = "week") -> Tables:
-    """Publish all tables, the facts in folders by day, week or month, and return them as they then are.
+    """Publish the declared columns of all tables, the facts in folders by day, week or month, and return them.
 
     The release is a data folder like any other. How far each feed reaches is taken during the writes, and noted.
     """
     tables.verify(*SCHEMAS)
     watch = FeedWatch(tables, FEED_TIMES)
     with store.release() as release:
-
-        def write(name: str) -> None:
-            table, path = getattr(watch.tables, name), f"{name}.parquet"
-            if name not in REPORTED_TIMES:
-                return table.write.parquet(f"{release.folder}/{path}")
-            laid_out = lay_out(table, REPORTED_TIMES[name], grain)
-            laid_out.write.parquet(f"{release.folder}/{path}", partitionBy=list(ACTIVE_SPAN))
-            # Without rows there is no folder, and so no file that would show the table's columns.
-            if not release.names_in(path):
-                table.limit(0).write.mode("append").parquet(f"{release.folder}/{path}")
-
-        run_together(tables.spark, {name: partial(write, name) for name in SCHEMAS})
+        writes = {name: partial(_write, release, name, getattr(watch.tables, name), grain) for name in SCHEMAS}
+        run_together(tables.spark, writes)
         release.write_note(FEEDS_NOTE, {feed: watch.latest_local(feed) for feed in FEED_TIMES})
     log.info("Reports can now take %s as their data folder", release.folder)
     return Tables(tables.spark, release.folder)
@@ -73,3 +63,14 @@ def table_layout(spark: SparkSession, data_dir: str, output_dir: str | None = No
         for name, table in facts.items()
     ]
     return stack([*spans, no_span]).groupBy("fact", *ACTIVE_SPAN).agg(*named(n_rows="count(*)"))
+
+
+def _write(release: Release, name: str, table: DataFrame, grain: str) -> None:
+    folder = f"{name}.parquet"
+    if name not in REPORTED_TIMES:
+        release.write(folder, table)
+        return
+    lay_out(table, REPORTED_TIMES[name], grain).write.partitionBy(*ACTIVE_SPAN).parquet(f"{release.folder}/{folder}")
+    # Without rows there is no sub-folder, and so no file that would show the table's columns.
+    if not release.names_in(folder):
+        table.limit(0).write.mode("append").parquet(f"{release.folder}/{folder}")
