@@ -19,7 +19,7 @@ from haulometer.functions.measures import total
 from haulometer.moving.arrival import START_TAP
 from haulometer.moving.funnel import booked_orders
 from haulometer.moving.rules import INTRA_CITY
-from haulometer.operators.joins import keep_among, stack
+from haulometer.operators.joins import gather_if_tiny, keep_among, stack
 from haulometer.operators.percentiles import histogram
 from haulometer.operators.periods import Calendar, DateRange, is_among, on_days
 from haulometer.session import once, run_together
@@ -73,7 +73,8 @@ class StoredTallies(RowTallies):
         return layout.merged_histogram(self._marked(tally, layout))
 
     def _marked(self, tally: Tally, layout: Layout) -> DataFrame:
-        return layout.mark(self._days()[_TABLE_OF[tally].name].where(f"tally = '{tally.name}'"), "day")
+        days = gather_if_tiny(self._days()[_TABLE_OF[tally].name])
+        return layout.mark(days.where(f"tally = '{tally.name}'"), "day")
 
 
 def refresh_days(tables: Tables, store: Store, span: DateRange) -> dict[str, DataFrame]:

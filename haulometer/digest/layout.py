@@ -89,8 +89,9 @@ class Layout:
 
     def sums(self, marked: DataFrame, **additive: Expr) -> DataFrame:
         """One row per cell that has rows, with aggregates that add up, such as counts and sums."""
-        partial = marked.groupBy("period_bits", *self.names).agg(*named(**additive))
-        return self._spread(partial).groupBy(*self.keys).agg(*(column(f"sum({name}) AS {name}") for name in additive))
+        partial = marked.groupBy(*map(column, ["period_bits", *self.names])).agg(*named(**additive))
+        cells = self._spread(partial).groupBy(*map(column, self.keys))
+        return cells.agg(*(column(f"sum({name}) AS {name}") for name in additive))
 
     def histogram(self, marked: DataFrame, wanted: Wanted) -> DataFrame:
         """The histogram of each cell, for reading percentiles."""

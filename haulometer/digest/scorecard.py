@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulometer.digest.layout import SEGMENTS
 from haulometer.digest.windows import FULL_MONTHS, SAME_DAYS_MONTHS
-from haulometer.functions.expressions import Expr, column, first_match
+from haulometer.functions.expressions import Expr, column, first_match, is_one_of
 from haulometer.functions.measures import ratio, settled
 from haulometer.operators.reshape import label_grid
 
@@ -73,18 +73,19 @@ VOLUMES = ("leads", "orders", "completed", "tickets", "escalations", "damages")
 
 def mean_over(periods: Iterable[str]) -> Column:
     """Aggregate: the plain mean of ``value`` over the named periods."""
-    return F.avg(F.when(F.col("period").isin(*periods), F.col("value")))
+    return F.avg(F.when(is_one_of("period", *periods), column("value")))
 
 
 def months_present() -> Column:
     """Aggregate: how many of the six same-days months have a ``value``."""
-    return F.count(F.when(F.col("period").isin(*SAME_DAYS_MONTHS), F.col("value"))).cast("int")
+    return F.count(F.when(is_one_of("period", *SAME_DAYS_MONTHS), column("value"))).cast("int")
 
 
 def improvement(change: Expr) -> Column:
     """``change`` with its sign set so that positive is good for the row's ``metric``; null without a direction."""
-    metric, change = F.col("metric"), settled(change)
-    return F.when(metric.isin(*HIGHER_IS_BETTER), change).when(metric.isin(*LOWER_IS_BETTER), -change)
+    should_rise, should_fall = is_one_of("metric", *HIGHER_IS_BETTER), is_one_of("metric", *LOWER_IS_BETTER)
+    change = settled(change)
+    return F.when(should_rise, change).when(should_fall, -change)
 
 
 def relative_change(value: Expr, base: Expr) -> Column:
@@ -115,7 +116,7 @@ def with_bands(card: DataFrame, report_date: date) -> DataFrame:
     Volumes compare month to date with last month. Rates compare week to date with the six-month mean, except on
     a Monday, when the week is one day old and month to date is used.
     """
-    is_volume = F.col("metric").isin(*VOLUMES)
+    is_volume = is_one_of("metric", *VOLUMES)
     current_rate = "mtd_this" if report_date.weekday() == MONDAY else "wtd_this"
     rate_change = relative_change(current_rate, "same6")
     change = F.when(is_volume, relative_change("mtd_this", "mtd_last")).otherwise(rate_change)

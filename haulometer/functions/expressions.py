@@ -1,6 +1,6 @@
 """Business rules are written as SQL conditions; these helpers combine them and turn them into Columns."""
 
-from collections.abc import Mapping
+from collections.abc import Hashable, Mapping
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -25,6 +25,18 @@ def named(**expressions: Expr) -> list[Column]:
     ]
 
 
+@lru_cache(maxsize=256, typed=True)
+def label_array(*labels: Hashable) -> Column:
+    """An array of some fixed labels."""
+    return F.lit(list(labels))
+
+
+@lru_cache(maxsize=256)
+def is_one_of(name: str, *labels: str) -> Column:
+    """Whether a column holds one of some fixed labels."""
+    return F.col(name).isin(*labels)
+
+
 def all_of(*conditions: str) -> str:
     """The SQL condition that holds when all the given ones do."""
     return " AND ".join(f"({condition})" for condition in conditions)

@@ -40,6 +40,8 @@ def share(condition: str, among: str = "true", digits: int | None = None) -> Col
 
 def total(value: Expr, where: Expr | None = None) -> Column:
     """Aggregate: a sum that is 0, not null, when there is nothing to add."""
+    if isinstance(value, str) and isinstance(where, str):
+        return column(f"coalesce(sum(if({where}, {value}, NULL)), 0)")
     added = column(value) if where is None else F.when(column(where), column(value))
     return F.coalesce(F.sum(added), F.lit(0))
 

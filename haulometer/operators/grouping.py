@@ -1,6 +1,7 @@
 """Grouping steps: overlapping groups, totals, exact distinct counts and one row per key."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +21,7 @@ def with_totals(rows: DataFrame, **total_labels: str) -> DataFrame:
     Totals are thereby aggregated from rows, which stays right for rates, percentiles and distinct counts.
     """
     for name, label in total_labels.items():
-        member, total = F.col(name), F.lit(label)
-        groups = F.when(member != total, F.array(member, total)).otherwise(F.array(total))
-        rows = rows.withColumn(name, F.explode(groups))
+        rows = rows.withColumn(name, _member_and_total(name, label))
     return rows
 
 
@@ -54,3 +53,9 @@ def pick_first_with_ties(rows: DataFrame, key: Sequence[str], order: Sequence[Co
     """
     place = F.rank().over(Window.partitionBy(*key).orderBy(*order))
     return rows.distinct().withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+@cache
+def _member_and_total(name: str, label: str) -> Column:
+    member, total = F.col(name), F.lit(label)
+    return F.explode(F.when(member != total, F.array(member, total)).otherwise(F.array(total)))

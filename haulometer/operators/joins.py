@@ -31,6 +31,11 @@ def is_tiny(table: DataFrame) -> bool:
     return estimated_bytes(table) <= UNCOUNTED_BYTES
 
 
+def gather_if_tiny(summary: DataFrame) -> DataFrame:
+    """Read a stored summary that ``is_tiny`` as one partition, so that no later aggregate or window shuffles it."""
+    return summary.coalesce(1) if is_tiny(summary) else summary
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a narrow table is safe to broadcast.
 

@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulometer.functions.expressions import column
+from haulometer.functions.expressions import column, label_array
 from haulometer.functions.times import period_start, to_local
 from haulometer.operators.grouping import fan_out
 from haulometer.settings import LOCAL_OFFSET
@@ -190,7 +190,7 @@ class Periods:
 
     def expand(self, rows: DataFrame) -> DataFrame:
         """Repeat each row under every period in its ``period_bits`` column."""
-        candidates = rows.select("*", F.posexplode(F.lit(list(self.ranges))).alias("_bit", self.key))
+        candidates = rows.select("*", F.posexplode(label_array(*self.ranges)).alias("_bit", self.key))
         return candidates.where("getbit(period_bits, _bit) = 1").drop("_bit", "period_bits")
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulometer.functions.expressions import Expr, named
+from haulometer.functions.expressions import Expr, column, label_array, named
 
 
 def to_long(wide: DataFrame, keys: Sequence[str], metrics: Iterable[str] | None = None) -> DataFrame:
     """One (``keys``, metric, value) row per metric column, by default every other column; nulls are kept."""
     metrics = [name for name in wide.columns if name not in keys] if metrics is None else list(metrics)
     as_doubles = wide.selectExpr(*keys, *(f"CAST({name} AS DOUBLE) AS {name}" for name in metrics))
-    return as_doubles.unpivot(list(keys), metrics, "metric", "value")
+    return as_doubles.unpivot(list(map(column, keys)), None, "metric", "value")
 
 
 def to_rows(
@@ -28,7 +28,7 @@ def label_grid(spark: SparkSession, **labels: Iterable) -> DataFrame:
     """Every combination of some fixed labels: the rows that a report shows even when it has no data."""
     grid = spark.range(1, numPartitions=1)
     for name, values in labels.items():
-        grid = grid.withColumn(name, F.explode(F.lit(list(values))))
+        grid = grid.withColumn(name, F.explode(label_array(*values)))
     return grid.select(*labels)
 
 

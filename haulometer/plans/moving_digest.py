@@ -12,7 +12,7 @@ from haulometer.digest.daily import StoredTallies, day_totals, refresh_days
 from haulometer.digest.layout import NETWORK, SIZE
 from haulometer.digest.scorecard import full_scorecard, headline, scorecard, with_bands
 from haulometer.digest.windows import digest_periods, trend_weeks
-from haulometer.operators.joins import stack
+from haulometer.operators.joins import gather_if_tiny, stack
 from haulometer.operators.reshape import to_long
 from haulometer.plans.monthly_review import METRIC_TABLE
 from haulometer.quality import audit, digest_checks
@@ -53,8 +53,8 @@ def publish_moving_digest(tables: Tables, store: Store, report_date: date) -> di
     with store.part(f"report_date={report_date}").release() as release:
         source = StoredTallies(tables, store.part(DAYS_STORE), digest_periods(report_date).span)
         measured = release.write_all(_measurements(source, report_date))
-        by_section = stack([measured[f"sections/{name}"] for name in SECTIONS])
-        by_city = stack([table for name, table in measured.items() if name.startswith("cities/")])
+        by_section = gather_if_tiny(stack([measured[f"sections/{name}"] for name in SECTIONS]))
+        by_city = gather_if_tiny(stack([table for name, table in measured.items() if name.startswith("cities/")]))
         grid = cities.mark_thin(cities.size_grid(by_city))
         digest = release.write_all(
             {

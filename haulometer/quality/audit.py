@@ -14,7 +14,7 @@ from haulometer.digest.layout import NETWORK, SEGMENTS
 from haulometer.functions.expressions import named
 from haulometer.functions.measures import total
 from haulometer.moving import catalog
-from haulometer.operators.joins import stack
+from haulometer.operators.joins import gather_if_tiny, stack
 from haulometer.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -115,7 +115,8 @@ def check_digest(digest: Mapping[str, DataFrame]) -> DataFrame:
         digest["city_trends"].selectExpr("*", "'city_trends' AS view", "string(week) AS period", "'all' AS member"),
     ]
     columns = ("view", "period", "member", "city", "segment", "metric", "value")
-    return check_figures(stack([view.select(*columns) for view in views]), ["view", "period"], ["member"])
+    figures = gather_if_tiny(stack([view.selectExpr(*columns) for view in views]))
+    return check_figures(figures, ["view", "period"], ["member"])
 
 
 def check_review(monthly_metrics: DataFrame) -> DataFrame:
