@@ -2,7 +2,7 @@
 
 No one threshold fits all languages, since a vocabulary needs more tokens for some than for others. Each language and
 script therefore gets *bands* of ordinary values from the quartiles of its own documents, and a document far outside
-one is rejected. Texts are read once and never shuffled.
+one, or well on the way out of several, is rejected. Texts are read once and never shuffled.
 """
 
 from collections.abc import Sequence
@@ -43,6 +43,12 @@ _BASE_RULES = {
     "too_short": f"n_words < {MIN_WORDS}",
     "repetitive": f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words",
 }
+_BAND_RULES = {
+    "byte_fallback": ("fallback_share", "high"),
+    "fragmented": ("chars_per_token", "low"),
+    "low_entropy": ("token_entropy", "low"),
+    "long_tokens": ("chars_per_token", "high"),
+}
 
 
 def judge_quality(
@@ -54,7 +60,8 @@ def judge_quality(
     characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier one, and ``n_repeat_words``
     the words in any run of eight that occurs twice. A text has ``base_failed`` with under 20 words or over 30% of
     them repeated. Any other is kept if it has a letter and lies within the ``bands``, by default those that
-    ``fit_bands`` finds in these documents. ``reason`` names the first rule that a text breaks.
+    ``fit_bands`` finds in these documents. Its measures share one margin: the parts of theirs that they use may not
+    add up to more than a whole. ``reason`` names the first rule that a text breaks.
 
     A null or empty text has no words, and long ones are measured whole. A row whose lang is null or rare goes by the
     bands of its script, and if that is rare too only by ``MIN_ENTROPY``. Repeated rows and null ids stay as they
@@ -109,14 +116,10 @@ def _judged(measured: DataFrame, bands: DataFrame | None) -> DataFrame:
     bands = join_side(fit_bands(measured) if bands is None else bands, "quality-bands")
     of_language = bands.select("script", "lang", F.struct(*MEASURES).alias("own"))
     of_script = bands.where("lang IS NULL").select("script", F.struct(*MEASURES).alias("pooled"))
-    rules = {
-        **_BASE_RULES,
-        "no_letters": "script IS NULL",
-        "byte_fallback": _beyond("fallback_share", "high"),
-        "fragmented": _beyond("chars_per_token", "low"),
-        "low_entropy": _beyond("token_entropy", "low") | (F.col("token_entropy") < MIN_ENTROPY),
-        "long_tokens": _beyond("chars_per_token", "high"),
-    }
+    used = {reason: _margin_used(measure, side) for reason, (measure, side) in _BAND_RULES.items()}
+    rules = {**_BASE_RULES, "no_letters": "script IS NULL", **{reason: part > 1 for reason, part in used.items()}}
+    rules["low_entropy"] |= F.col("token_entropy") < MIN_ENTROPY
+    rules["several_measures"] = sum(used.values()) > 1
     return (
         measured.join(of_language, ["script", "lang"], "left")
         .join(of_script, "script", "left")
@@ -126,12 +129,12 @@ def _judged(measured: DataFrame, bands: DataFrame | None) -> DataFrame:
     )
 
 
-def _beyond(measure: str, side: str) -> Column:
-    """Whether a measure lies outside its band on that side; null without a band."""
+def _margin_used(measure: str, side: str) -> Column:
+    """How far a measure lies beyond its quartile on that side, where 1 is the band's edge; 0 without a band."""
     value, band = F.col(measure), F.col("band")[measure]
     margin = F.greatest(FENCE_RANGES * (band.high - band.low), F.lit(LEAST_MARGINS[measure]))
     margin *= F.expr(f"sqrt({STEADY_WORDS} / least(greatest(n_words, 1), {STEADY_WORDS}))")
-    return value > band.high + margin if side == "high" else value < band.low - margin
+    return F.greatest((value - band.high if side == "high" else band.low - value) / margin, F.lit(0))
 
 
 def _language(documents: DataFrame) -> Column:

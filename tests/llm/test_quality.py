@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from haulometer.llm.fertility import Vocabulary, default_vocabularies, main_scripts, measure_fertility
-from haulometer.llm.quality import COUNTS, drop_low_quality, fit_bands, judge_quality, measure_documents
+from haulometer.llm.quality import COUNTS, LEAST_MARGINS, drop_low_quality, fit_bands, judge_quality, measure_documents
 from haulometer.llm.queries import document_quality
 from haulometer.llm.tables import read_table
 from haulometer.llm.text_counts import count_texts, written_words
@@ -106,6 +106,20 @@ def test_each_language_is_held_to_its_own_bands(spark, no_broadcasts):
     assert kept.columns == given.columns and kept.count() == 3
 
 
+@pytest.mark.parametrize(
+    ("of_length", "of_entropy", "reason"),
+    [(0.9, 0, None), (0.45, 0.45, None), (0.55, 0.55, "several_measures"), (0.2, 1.1, "low_entropy")],
+)
+def test_the_measures_share_one_margin(spark, of_length, of_entropy, reason):
+    given = table(spark, [(0, "en", plain_text(0))], SCHEMA)
+    measured = measure_documents(given).first()
+    used = {"chars_per_token": of_length, "fallback_share": 0, "token_entropy": of_entropy}
+    quartiles = {name: measured[name] + part * LEAST_MARGINS[name] for name, part in used.items()}
+    columns = (f"struct({value}D AS low, {value}D AS high) AS {name}" for name, value in quartiles.items())
+    bands = spark.range(1).selectExpr("'LATIN' AS script", "'en' AS lang", *columns)
+    assert judge_quality(given, bands=bands).first().reason == reason
+
+
 def test_odd_rows(spark):
     texts = [None, "", " \n ", speech(0, 400_000), f"{plain_text(0, 20)} {'x' * 1_000_000}", *[plain_text(1)] * 2]
     given = documents(spark, texts, [0, 1, 2, 3, 4, None, None]).withColumnRenamed("rank", "kept")
@@ -122,4 +136,5 @@ def test_the_sample_documents_are_counted_rightly_and_good_ones_kept(spark, samp
     assert [tuple(map(row.__getitem__, COUNTS)) for row in rows] == [plain_counts(row.text) for row in rows]
     good = [row.kept for row in rows if row.quality and not row.base_failed]
     assert len(good) > 100 and sum(good) >= 0.99 * len(good)
-    assert any(row.quality == 0 and not row.kept and not row.base_failed for row in rows)
+    bad = [row.kept for row in rows if row.quality == 0 and not row.base_failed]
+    assert len(bad) > 10 and sum(bad) <= 0.15 * len(bad)
