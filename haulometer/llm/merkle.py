@@ -24,6 +24,7 @@ ARITY = 2
 BLOCK_NODES = 1024
 
 _MANIFEST = ("doc_id", "lang", "position", "leaf", "subroot", "root", "proof")
+_DIGESTS = r"\A(?:[0-9a-f]{64})*+\z"
 _NO_STEPS = "CAST(array() AS array<struct<before: string, after: string>>)"
 
 
@@ -86,15 +87,20 @@ def verify_documents(documents: DataFrame, manifest: DataFrame, root: str) -> Da
 
     A document is ``verified`` if its proof leads from it to that root, and otherwise ``changed``. One that only the
     manifest has is ``missing``, and one that only the copy has is ``unlisted``. Rows that share an id, null or not,
-    are paired in the order of their leaves.
+    are paired in the order of their leaves. A document that was taken out of both has no row here; that shows in the
+    root of the copy's own manifest.
     """
 
     def keyed(rows: DataFrame) -> DataFrame:
-        return number_rows(rows, ["doc_id"], ["leaf"], "copy").withColumn("key", F.struct("doc_id", "copy"))
-
-    shown = keyed(stage(documents.select("doc_id", leaf_hash().alias("leaf")), "shown-leaves")).select("key", "leaf")
-    listed = keyed(manifest.select("doc_id", "leaf", "proof")).select("key", "proof")
-    tests = {"missing": "leaf IS NULL", "unlisted": "proof IS NULL", "verified": fold_proof("leaf") == root}
+        return number_rows(rows, ["doc_id"], ["leaf", "position"], "copy").withColumn("key", F.struct("doc_id", "copy"))
+
+    leaves = documents.select("doc_id", *named(leaf=leaf_hash(), position=F.monotonically_increasing_id()))
+    shown = keyed(stage(leaves, "shown-leaves")).select("key", "leaf")
+    listed = keyed(manifest.select("doc_id", "leaf", "position", "proof")).select("key", "proof")
+    # Were any text taken for a sibling, a real document that quotes a forged one's leaf could pass for its parent.
+    is_sound = F.forall("proof", lambda step: step.before.rlike(_DIGESTS) & step.after.rlike(_DIGESTS))
+    is_proved = is_sound & (fold_proof("leaf") == root)
+    tests = {"missing": "leaf IS NULL", "unlisted": "proof IS NULL", "verified": is_proved}
     return shown.join(listed, "key", "full").select("key.doc_id", first_match(tests, "changed").alias("status"))
 
 

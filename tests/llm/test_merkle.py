@@ -99,6 +99,25 @@ def test_an_audit_tells_changed_missing_and_unlisted_documents(spark):
     assert verify_documents(copy, manifest, digest("another root")).where("status = 'verified'").isEmpty()
 
 
+def test_a_document_that_quotes_a_leaf_cannot_vouch_for_it(spark):
+    forged = (2, "web", "aa", 6, "forged")
+    quoting = (1, "web", "aa", 64, plain_leaf(forged))
+    before, root = "1:13:web2:aa2:6464:", plain_leaf(quoting)
+    schema = "doc_id bigint, position bigint, leaf string, proof array<struct<before: string, after: string>>"
+    manifest = spark.createDataFrame([(1, 0, root, []), (2, 1, plain_leaf(forged), [(before, "")])], schema)
+    assert unordered(manifest.select(fold_proof("leaf"))) == [(root,)] * 2
+    audited = verify_documents(table(spark, [quoting, forged], SCHEMA), manifest, root)
+    assert unordered(audited) == [(1, "verified"), (2, "changed")]
+
+
+@pytest.mark.usefixtures("short_ranges")
+def test_an_audit_pairs_a_crowd_of_equal_rows_across_ranges(spark):
+    rows = [(None, "web", "aa", 4, "text")] * 300
+    manifest = stage(build_manifest(table(spark, rows, SCHEMA)), "manifest")
+    audited = verify_documents(table(spark, rows[2:], SCHEMA), manifest, manifest.first().root)
+    assert unordered(audited.groupBy("status").count()) == [("missing", 2), ("verified", 298)]
+
+
 def test_an_arity_of_one_is_refused(spark):
     with pytest.raises(ValueError, match="arity"):
         build_manifest(table(spark, [], SCHEMA), arity=1)
