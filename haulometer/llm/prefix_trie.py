@@ -96,8 +96,10 @@ def _segments(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     )
     content = f"left(sha2(concat(octet_length(role), ':', role, text), 256), {2 * HASH_BYTES})"
     size = f"lpad(hex(octet_length(text)), {2 * SIZE_BYTES}, '0')"
-    ids = stage(spoken.selectExpr("conv_id", "turn", f"unhex(concat({content}, {size})) AS id"), "turn-ids")
-    placed = number_rows(ids, ["conv_id"], ["turn", "id"], "place")
+    ids = spoken.selectExpr("conv_id", "turn", f"unhex(concat({content}, {size})) AS id")
+    # The serial lets even a crowd of equal rows be cut in ranges.
+    ids = stage(ids.withColumn("serial", F.monotonically_increasing_id()), "turn-ids")
+    placed = number_rows(ids, ["conv_id"], ["turn", "id", "serial"], "place")
     if conversations is not None:
         placed = stack([placed, conversations.selectExpr("bigint(conv_id) AS conv_id").dropna().distinct()])
     start = F.expr(f"zeroifnull(place) div {SEGMENT_TURNS} * {SEGMENT_TURNS} AS start")
