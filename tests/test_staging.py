@@ -8,7 +8,7 @@ from haulometer.moving.arrival import with_start
 from haulometer.moving.catalog import SECTIONS
 from haulometer.moving.funnel import with_lead_channel
 from haulometer.operators import joins
-from haulometer.operators.joins import keep_among, lookup
+from haulometer.operators.joins import gather_if_tiny, keep_among, lookup
 from haulometer.operators.periods import Calendar, DateRange
 from haulometer.plans.monthly_review import publish_monthly_review
 from haulometer.plans.review_inputs import stage_review_inputs
@@ -16,6 +16,7 @@ from haulometer.session import run_together
 from haulometer.sources import buckets
 from haulometer.sources.store import Store
 from haulometer.sources.tables import Tables
+from haulometer.sources.workspace import stage
 from tests.rows import account, lead, move, start_tap, ticket
 from tests.support import AS_IF_LARGE, assert_same_rows, largest_task_share, plan_of, rows_of, session_settings
 
@@ -78,3 +79,12 @@ def test_many_recent_ids_are_matched_by_their_blocks_before_any_shuffle(spark, m
     with session_settings(spark, AS_IF_LARGE):
         kept = keep_among(spark.range(1_000_000), recent, "id")
         assert "BroadcastHashJoin LeftSemi" in plan_of(kept) and rows_of(kept) == rows_of(recent)
+
+
+def test_only_a_tiny_summary_is_aggregated_without_a_shuffle(spark, monkeypatch):
+    summary = stage(spark.range(100).selectExpr("id % 2 AS key"), "summary")
+    gathered = gather_if_tiny(summary).groupBy("key").count()
+    monkeypatch.setattr(joins, "UNCOUNTED_BYTES", -1)
+    spread = gather_if_tiny(summary).groupBy("key").count()
+    assert "Exchange" not in plan_of(gathered) and "Exchange" in plan_of(spread)
+    assert rows_of(gathered, "key", "count") == rows_of(spread, "key", "count") == [(0, 50), (1, 50)]
