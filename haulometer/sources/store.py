@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,23 +113,22 @@ class Store:
         Stored tables that the release builds on must be read inside the block. If another run publishes in the
         meantime this one is refused, since it would undo the other's changes.
         """
-        earlier = self.releases()
+        earlier = self.latest()
         if number is None:
-            number = max((release.number for release in earlier), default=0) + 1
+            number = earlier.number + 1 if earlier else 1
         release = Release(self.spark, number, f"{self.folder}/release-{number:08d}-{uuid4().hex[:8]}")
         yield release
-        if not self._publish(release, len(earlier)):
+        if not self._publish(release, earlier):
             raise ConcurrentReleaseError(f"another run has published to {self.folder} since this one began")
         log.info("Published %s", release.folder)
 
-    def releases(self) -> list[Release]:
-        """The published releases, oldest first."""
-        names = sorted(mark.getPath().getParent().getName() for mark in self._marks())
-        return [_release(self.spark, self.folder, name) for name in names]
+    def releases(self, last: int | None = None) -> list[Release]:
+        """The published releases, or only the ``last`` few, oldest first."""
+        return list(islice(self._newest_first(), last))[::-1]
 
     def latest(self) -> Release | None:
         """The last published release, if there is one."""
-        return next(reversed(self.releases()), None)
+        return next(self._newest_first(), None)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame | None:
         """A table of the latest published release, or None when there is no release or it has no such table."""
@@ -153,17 +153,21 @@ class Store:
         """A log as a stream; it need not have begun yet."""
         return stream_files(self.spark, self.folder, name, schema)
 
-    def _marks(self) -> Sequence:
-        files, marks = _locate(self.spark, f"{self.folder}/release-*/{PUBLISHED_MARK}")
-        return files.globStatus(marks) or ()
+    def _newest_first(self) -> Iterator[Release]:
+        """The folder is listed once, sorted by name, and a release is looked into only when its turn comes."""
+        files, pattern = _locate(self.spark, f"{self.folder}/release-[0-9]*-*")
+        for attempt in reversed(files.globStatus(pattern) or ()):
+            release = _release(self.spark, self.folder, attempt.getPath().getName())
+            if release.has(PUBLISHED_MARK):
+                yield release
 
-    def _publish(self, release: Release, n_earlier: int) -> bool:
+    def _publish(self, release: Release, earlier: Release | None) -> bool:
         """Mark a release if it is the only new one. Of two that are marked at the same moment, one sees the other."""
-        if len(self._marks()) > n_earlier:
+        if self.latest() != earlier:
             return False
         files, mark = _locate(self.spark, f"{release.folder}/{PUBLISHED_MARK}")
         files.create(mark, False).close()
-        if len(self._marks()) > n_earlier + 1:
+        if self.releases(last=2) != ([earlier, release] if earlier else [release]):
             files.delete(mark, False)
             return False
         return True

@@ -21,10 +21,10 @@ Update = Callable[[DataFrame, Release, Sequence[Release]], None]
 
 
 def once_per_batch(store: Store, update: Update) -> Callable[[DataFrame, int], None]:
-    """A batch function that calls ``update(batch, its release, the earlier releases)`` exactly once per batch."""
+    """A batch function that calls ``update(batch, its release, the last few before)`` exactly once per batch."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        earlier = store.releases()
+        earlier = store.releases(last=WHOLE_EVERY)
         last_applied = earlier[-1].number if earlier else -1
         if batch_id == last_applied + 1:
             with store.release(batch_id) as release:
@@ -59,7 +59,7 @@ class ChangingTable:
 
     def read(self, store: Store) -> DataFrame:
         """The table as it stands in a stream's output folder; empty before the first batch."""
-        empty, releases = empty_table(store.spark, self.schema), store.releases()
+        empty, releases = empty_table(store.spark, self.schema), store.releases(last=WHOLE_EVERY)
         return self._current(releases).select(*empty.columns) if releases else empty
 
     def _current(self, releases: Sequence[Release]) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from haulometer.sources import sheets
 from haulometer.sources.snapshots import read_snapshots
-from haulometer.sources.store import Store
+from haulometer.sources.store import PUBLISHED_MARK, ConcurrentReleaseError, Release, Store
 from haulometer.sources.tables import MissingColumnError, Tables
 from haulometer.sources.workspace import CHECKPOINT_SETTING, work_folder
 from tests.rows import account, sheet_line
@@ -45,6 +45,32 @@ def test_a_failed_release_stays_invisible(spark, tmp_path):
     assert [release.number for release in store.releases()] == [1, 2]
 
 
+def test_publishing_looks_into_the_newest_releases_only(spark, tmp_path, monkeypatch):
+    for number in range(1, 501):
+        folder = tmp_path / f"release-{number:08d}-attempt"
+        folder.mkdir()
+        (folder / PUBLISHED_MARK).touch()
+    (tmp_path / "release-00000501-failed").mkdir()
+    store, looked_into, has = Store(spark, str(tmp_path)), set(), Release.has
+    monkeypatch.setattr(Release, "has", lambda release, name: looked_into.add(release.number) or has(release, name))
+    with store.release():
+        pass
+    assert [release.number for release in store.releases(last=3)] == [499, 500, 501]
+    assert looked_into == {499, 500, 501}
+
+
+@pytest.mark.parametrize("attempt", ["0", "z"])
+def test_a_release_withdraws_if_another_is_marked_at_the_same_moment(spark, tmp_path, monkeypatch, attempt):
+    store, rival = Store(spark, str(tmp_path)), tmp_path / f"release-00000002-{attempt}"
+    with store.release() as first:
+        pass
+    with pytest.raises(ConcurrentReleaseError), store.release():
+        monkeypatch.setattr(store, "latest", lambda: first)
+        rival.mkdir()
+        (rival / PUBLISHED_MARK).touch()
+    assert [release.name for release in store.releases()] == [first.name, rival.name]
+
+
 def test_a_rerun_of_one_part_leaves_the_others_alone(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     for part, size in [("day=1", 1), ("day=2", 2), ("day=1", 3)]:
