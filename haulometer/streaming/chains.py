stream_demand_chains: keep the state in built-in aggregates

Symptom: stream_demand_chains took 5970 CPU seconds a GB on 201,144 orders, 4313 of them in Python.
Evidence: one stage held 103 of 136 task seconds. It called a pandas state function once per customer, and pieces of chains went through it as JSON text.
Fix: one aggregate lists each customer's hours and another keeps each hour's latest pieces, as plain structs. No entry holds all of a customer's pieces any more, and an order without a time no longer costs its customer chains in a later batch. Existing output folders of this stream must be started anew.
Effect: at 1 GB of input CPU 1768 -> 873 s, shuffle 0.73 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.34 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 71 -> 102 MB; at 6 GB of input CPU 9334 -> 1868 s, shuffle 4.39 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 1.76 GB, longest task 50 -> 12 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 1 GB of input CPU 2048 -> 940 s, shuffle 0.70 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.31 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 71 -> 102 MB.

@@ -3,23 +3,22 @@
 A late order can extend, join or split chains from any time, so nothing is ever forgotten and there is no watermark.
 The state lies in RocksDB, where a batch looks up its own keys and touches no others.
 
-It has two levels, so that a busy customer is not one huge entry. The first stream keeps each customer's orders by
-clock hour, and folds the hours that a batch touches into pieces of chains. Only an hour's first and last piece can
-go on in another hour. The second stream keeps just those by customer, and joins them up for the customers touched.
+It is kept by clock hour, so that a busy customer is not one huge entry. The first stream keeps each hour's orders,
+and folds the hours that a batch touches into pieces of chains. Only an hour's first and last piece can go on in
+another hour. The second stream lists all hours of the customers touched. The third keeps just those two pieces of
+each hour, looks up the listed hours, and joins their pieces up.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from haulometer.freight.demand import CHAIN_ORDER, CHAIN_VALUES, another_try, chain_steps, described_chains
 from haulometer.functions.expressions import named
 from haulometer.functions.times import clock_number
 from haulometer.operators.grouping import pick_first
+from haulometer.operators.joins import stack
 from haulometer.operators.sequences import join_pieces
 from haulometer.sources.store import Release, Store
 from haulometer.sources.tables import Tables
@@ -36,12 +35,7 @@ CHAINS = ChangingTable(
 ACROSS_HOURS = -1
 
 PIECE_LOG = "pieces"
-_LOG_SCHEMA = "customer_id BIGINT, hour BIGINT, version BIGINT, outer_pieces STRING, inner_pieces STRING"
-_PART_SCHEMA = "customer_id BIGINT, hour BIGINT, version BIGINT, pieces STRING"
-_STATE_SCHEMA = "hours ARRAY<BIGINT>, pieces ARRAY<STRING>"
-
-# Pieces pass through the second state as text, so that the rules stay in one place.
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+HOUR_LOG = "lists"
 
 
 def stream_demand_chains(
@@ -49,67 +43,79 @@ def stream_demand_chains(
 ) -> DataFrame:
     """Bring the table of demand chains up to date and return it, with the chains that are still open."""
     store = Store(spark, output_dir)
+    steps = chain_steps(arriving_orders(Tables(spark, data_dir), files_per_batch))
     by_hour = store.part("hours")
+    pieces = _log_pieces(steps, by_hour)
+    hours = _log_hours(pieces, by_hour.part("customers"))
+    update = once_per_batch(store, _replace_parts)
+    catch_up(_touched_parts(pieces, hours), store, update, mode="update", large_state=True)
+    return CHAINS.read(store)
+
+
+def _log_pieces(steps: DataFrame, store: Store) -> DataFrame:
+    """Log the pieces of each hour in which ``steps`` have arrived, and return that log as a stream."""
     hours = (
-        chain_steps(arriving_orders(Tables(spark, data_dir), files_per_batch))
-        .groupBy("customer_id", clock_number("created_at", "hour").alias("hour"))
+        steps.withColumn("hour", clock_number("created_at", "hour"))
+        .groupBy("customer_id", "hour")
         .agg(F.collect_list(F.struct(*CHAIN_ORDER, *CHAIN_VALUES)).alias("steps"))
     )
 
-    def log_pieces(touched: DataFrame, batch_id: int) -> None:
+    def log(touched: DataFrame, batch_id: int) -> None:
         # A row replaces its hour's earlier versions, so logging a batch twice does no harm.
-        by_hour.append_log(PIECE_LOG, _hour_pieces(touched).withColumn("version", F.lit(batch_id).cast("bigint")))
+        store.append_log(PIECE_LOG, _hour_pieces(touched).withColumn("version", F.lit(batch_id).cast("bigint")))
 
-    catch_up(hours, by_hour, log_pieces, mode="update", large_state=True)
-    step_type = hours.schema["steps"].dataType.elementType.simpleString()
-    update = once_per_batch(store, partial(_replace_parts, step_type))
-    catch_up(_touched_parts(by_hour.stream_log(PIECE_LOG, _LOG_SCHEMA)), store, update, mode="update", large_state=True)
-    return CHAINS.read(store)
+    catch_up(hours, store, log, mode="update", large_state=True)
+    step = hours.schema["steps"].dataType.elementType.simpleString()
+    pieces = f"array<struct<head: {step}, tail: {step}, orders: bigint, is_first: boolean>>"
+    schema = f"customer_id BIGINT, hour BIGINT, version BIGINT, outer_pieces {pieces}, inner_pieces {pieces}"
+    return store.stream_log(PIECE_LOG, schema)
 
 
 def _hour_pieces(hours: DataFrame) -> DataFrame:
     """Each hour's first and last piece, and its inner ones if it has enough orders ever to have had any."""
     singles = hours.select("customer_id", "hour", F.explode("steps").alias("head"))
     singles = singles.selectExpr("*", "head AS tail", "1 AS orders")
-
-    def pieces(where: str) -> Column:
-        return F.to_json(F.expr(f"collect_list(struct(head, tail, orders, is_first)) FILTER ({where})"), _EXACT_TIMES)
-
-    inner = F.when(F.sum("orders") > 2, pieces("WHERE NOT (is_first OR is_last)"))
+    # A lone order is its own tail, and is stored just once.
+    pieces = "collect_list(struct(head, if(orders > 1, tail, NULL) AS tail, orders, is_first))"
+    outer = f"{pieces} FILTER (WHERE is_first OR is_last)"
+    inner = f"if(sum(orders) > 2, {pieces} FILTER (WHERE NOT (is_first OR is_last)), NULL)"
     return (
         join_pieces(singles, ["customer_id", "hour"], another_try(), ["orders"])
         .groupBy("customer_id", "hour")
-        .agg(*named(outer_pieces=pieces("WHERE is_first OR is_last"), inner_pieces=inner))
+        .agg(*named(outer_pieces=outer, inner_pieces=inner))
     )
 
 
-def _touched_parts(logged: DataFrame) -> DataFrame:
-    """The stream of parts to replace, each with all its ``pieces``."""
-    inner = logged.where("inner_pieces IS NOT NULL").select("customer_id", "hour", "version", "inner_pieces")
-    outer = logged.drop("inner_pieces").groupBy("customer_id")
-    kept = outer.applyInPandasWithState(_keeper(), _PART_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    return kept.union(inner)
+def _log_hours(pieces: DataFrame, store: Store) -> DataFrame:
+    """Log all hours, old and new, of each customer with new ``pieces``, and return them as a stream."""
+    # In a struct, so that the null hour of orders without a time is listed too.
+    customers = pieces.groupBy("customer_id").agg(F.collect_set(F.struct("hour")).alias("hours"))
+    catch_up(customers, store, lambda touched, _: store.append_log(HOUR_LOG, touched), mode="update", large_state=True)
+    lists = store.stream_log(HOUR_LOG, "customer_id BIGINT, hours ARRAY<STRUCT<hour: BIGINT>>")
+    return lists.select("customer_id", F.inline("hours"))
 
 
-def _keeper() -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The state function. It is a closure so that Spark ships it whole and executors need only pandas."""
-
-    def keep_hours(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        hours = dict(zip(*state.get)) if state.exists else {}
-        arrived = (row for rows in batches for row in zip(rows["version"], rows["hour"], rows["outer_pieces"]))
-        hours.update((hour, pieces[1:-1]) for _, hour, pieces in sorted(arrived))
-        state.update((list(hours), list(hours.values())))
-        pieces = f"[{','.join(hours.values())}]"
-        yield pd.DataFrame({"customer_id": [key[0]], "hour": [ACROSS_HOURS], "version": [0], "pieces": [pieces]})
-
-    return keep_hours
-
-
-def _replace_parts(step_type: str, batch: DataFrame, release: Release, earlier: Sequence[Release]) -> None:
-    latest = pick_first(batch, ["customer_id", "hour"], [F.desc("version")])
-    parts = release.write("parts", latest.selectExpr("customer_id", "struct(customer_id, hour) AS part", "pieces"))
-    piece_type = f"array<struct<head: {step_type}, tail: {step_type}, orders: bigint, is_first: boolean>>"
-    pieces = parts.select("customer_id", "part", F.inline_outer(F.from_json("pieces", piece_type, _EXACT_TIMES)))
-    continues = F.col("is_first") & another_try()
-    chains = join_pieces(pieces.where("orders > 0"), ["customer_id", "part"], continues, ["orders"])
-    CHAINS.replace(described_chains(chains, "part"), release, earlier, keys=parts)
+def _touched_parts(pieces: DataFrame, hours: DataFrame) -> DataFrame:
+    """The stream of parts to replace, with a row of ``pieces`` for each of their hours."""
+    # A listed hour has no version, so it changes nothing and only brings its stored pieces into the batch.
+    outer = (
+        stack([pieces, hours])
+        .groupBy("customer_id", "hour")
+        .agg(*named(pieces="max_by(outer_pieces, version)"))
+        .withColumn("part", F.struct("customer_id", F.lit(ACROSS_HOURS).cast("bigint").alias("hour")))
+    )
+    inner = pieces.where("inner_pieces IS NOT NULL").selectExpr(
+        "customer_id", "hour", "version", "inner_pieces AS pieces", "struct(customer_id, hour) AS part"
+    )
+    return stack([outer, inner])
+
+
+def _replace_parts(batch: DataFrame, release: Release, earlier: Sequence[Release]) -> None:
+    part = ["customer_id", "part"]
+    # One shuffle serves both picking and joining.
+    latest = pick_first(batch.repartition(*part), [*part, "hour"], [F.desc("version")])
+    # A part without pieces keeps a row without orders, so that its earlier chains are still replaced.
+    pieces = latest.select(*part, F.inline_outer("pieces")).withColumn("tail", F.coalesce("tail", "head"))
+    joined = join_pieces(pieces, part, F.col("is_first") & another_try(), ["orders"])
+    chains = release.write("parts", described_chains(joined, "part", "is_first"))
+    CHAINS.replace(chains.where("orders > 0").drop("is_first"), release, earlier, keys=chains.where("is_first"))

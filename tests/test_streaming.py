@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from haulometer.freight.history import HISTORY_TABLE, read_history
 from haulometer.sources.store import Release, Store
@@ -181,6 +182,44 @@ def test_a_batch_of_chains_touches_only_its_own_customers_and_hours(spark, rough
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_chains_need_no_python_and_keep_an_hour_once_however_often_it_changes(spark, inbox, tmp_path, monkeypatch):
+    plans, store = [], Store(spark, str(tmp_path / "output"))
+
+    def catch_up(stream, *arguments, **options):
+        plans.append(stream._jdf.queryExecution().analyzed().toString())
+        runner.catch_up(stream, *arguments, **options)
+
+    monkeypatch.setattr(chains, "catch_up", catch_up)
+    for minute in (30, 10, 20):
+        order = cancelled_shipment(f"2026-05-01 05:{minute}", order_id=minute)
+        deliver(inbox, "freight_orders", arrow_table("freight_orders", [order]))
+    current = chains.stream_demand_chains(spark, str(inbox), store.folder, files_per_batch=1)
+
+    assert rows_of(current, "first_order_id", "orders") == [(10, 3)]
+    assert not any(word in plan for plan in plans for word in ("Python", "Pandas", "Arrow"))
+    state = spark.read.format("statestore").load(f"{store.folder}/progress")
+    assert rows_of(state.select(F.inline("value.valueWithExtremumOrdering")), "orders") == [(3,)]
+
+
+def test_odd_orders_keep_their_chains_when_later_ones_arrive(spark, inbox, tmp_path):
+    def chains_after(*orders: dict) -> list[tuple]:
+        deliver(inbox, "freight_orders", arrow_table("freight_orders", orders))
+        result = chains.stream_demand_chains(spark, str(inbox), str(tmp_path / "output"))
+        return rows_of(result, "first_order_id", "orders", "fulfilled")
+
+    def attempt(order_id: int, time: str, **fields) -> dict:
+        return cancelled_shipment(f"2026-05-01 {time}", order_id=order_id, **fields)
+
+    undated = shipment("2026-05-01", order_id=1) | {"created_at": None}
+    twice, unplaced = attempt(2, "01:00", external_id=None), attempt(3, "02:00", pickup_lat=None)
+    odd = [undated, twice, twice, unplaced, attempt(4, "03:00", customer_id=None)]
+    expected = [(1, 1, True), (2, 2, False), (3, 1, False)]
+    assert chains_after(*odd) == expected
+    assert chains_after() == expected
+    later = [attempt(5, "05:10"), attempt(6, "05:20", pickup_lat=0), attempt(7, "05:30"), attempt(8, "06:00")]
+    assert chains_after(*later) == [*expected, (5, 1, False), (6, 1, False), (7, 2, False)]
+
+
 def test_streamed_demand_leaves_other_feeds_alone(spark, inbox, tmp_path):
     store = Store(spark, str(tmp_path / "history"))
     with store.release() as release:
