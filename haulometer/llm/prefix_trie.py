@@ -68,7 +68,8 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Trie
     segments, deepest = stage_measured(_segments(turns, conversations), "turn-segments", "max(start)")
     weighed = segments.selectExpr("*", "0L AS leaves_below", "0L AS saved_below")
     if deepest:
-        weighed = _with_what_lies_below(segments, _node_parts(weighed.where("start > 0")))
+        upper = _with_what_lies_below(segments.where("NOT is_last"), _node_parts(weighed.where("start > 0")))
+        weighed = stack([weighed.where("is_last"), upper])
     nodes = _whole_nodes(stage(_node_parts(weighed), "trie-parts"))
     return Trie(nodes, segments.where("is_last").select("conv_id", "node"))
 
@@ -76,17 +77,27 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Trie
 def with_ends_digest(trie: Trie) -> DataFrame:
     """The nodes, with ``ends_sha256``: the hash of the ascending, comma-joined ids of the conversations ending there.
 
-    A hash can only be taken in order. The ids are therefore joined in blocks first, and those streamed through it.
+    A hash can only be taken in order. Ids that are too many for one row are therefore joined in blocks first, and
+    those streamed through it.
     """
+    members = F.expr("binary(listagg(conv_id, ',') WITHIN GROUP (ORDER BY conv_id))")
+    few, crowds = _split_off_crowds(trie.ends, "node", BLOCK_MEMBERS)
     blocks = (
-        number_rows(trie.ends, ["node"], ["conv_id"], "place")
+        number_rows(crowds, ["node"], ["conv_id"], "place")
         .groupBy("node", F.expr(f"place div {BLOCK_MEMBERS} AS block"))
-        .agg(F.expr("binary(array_join(sort_array(collect_list(conv_id)), ',')) AS members"))
+        .agg(members.alias("members"))
         .repartition("node")
         .sortWithinPartitions("node", "block")
     )
-    digests = map_rows(blocks, _hash_blocks, "node binary, ends_sha256 string")
-    return trie.nodes.join(digests, "node", "left").fillna({"ends_sha256": sha256().hexdigest()})
+    streamed = map_rows(blocks, _hash_blocks, "node binary, ends_sha256 string")
+    whole = few.groupBy("node").agg(F.sha2(members, 256).alias("ends_sha256"))
+    return trie.nodes.join(stack([whole, streamed]), "node", "left").fillna({"ends_sha256": sha256().hexdigest()})
+
+
+def _split_off_crowds(rows: DataFrame, key: str, most: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` has up to ``most``, and the others, which alone need to be numbered in ranges."""
+    crowded = join_side(rows.groupBy(key).count().where(F.col("count") > most).select(key), "crowded-keys")
+    return rows.join(crowded, key, "left_anti"), rows.join(crowded, key, "left_semi")
 
 
 def _segments(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
@@ -97,14 +108,20 @@ def _segments(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     content = f"left(sha2(concat(octet_length(role), ':', role, text), 256), {2 * HASH_BYTES})"
     size = f"lpad(hex(octet_length(text)), {2 * SIZE_BYTES}, '0')"
     ids = spoken.selectExpr("conv_id", "turn", f"unhex(concat({content}, {size})) AS id")
-    # The serial lets even a crowd of equal rows be cut in ranges.
-    ids = stage(ids.withColumn("serial", F.monotonically_increasing_id()), "turn-ids")
-    placed = number_rows(ids, ["conv_id"], ["turn", "id", "serial"], "place")
     if conversations is not None:
-        placed = stack([placed, conversations.selectExpr("bigint(conv_id) AS conv_id").dropna().distinct()])
-    start = F.expr(f"zeroifnull(place) div {SEGMENT_TURNS} * {SEGMENT_TURNS} AS start")
-    in_order = "transform(sort_array(collect_list(struct(place, id))), turn -> hex(turn.id))"
-    segments = placed.groupBy("conv_id", start).agg(F.expr(f"unhex(array_join({in_order}, '')) AS ids"))
+        listed = conversations.selectExpr("bigint(conv_id) AS conv_id").where("conv_id IS NOT NULL")
+        ids = stack([ids, listed.distinct()])
+    short, long = _split_off_crowds(stage(ids, "turn-ids"), "conv_id", SEGMENT_TURNS)
+    # The serial lets even a crowd of equal rows be cut in ranges.
+    long = stage(long.where("id IS NOT NULL").withColumn("serial", F.monotonically_increasing_id()), "long-turn-ids")
+    placed = number_rows(long, ["conv_id"], ["turn", "id", "serial"], "place")
+    return stack([_joined_turns(short, "0L"), _joined_turns(placed, f"place div {SEGMENT_TURNS} * {SEGMENT_TURNS}")])
+
+
+def _joined_turns(ids: DataFrame, start: str) -> DataFrame:
+    """The ``_segments`` of whole conversations, given the depth at which each turn's segment starts."""
+    in_order = F.expr("coalesce(listagg(id) WITHIN GROUP (ORDER BY turn, id), X'') AS ids")
+    segments = ids.groupBy("conv_id", F.expr(start).alias("start")).agg(in_order)
 
     # A node's id is that of its segment's top, xor the hash of the way from there; ``_parts_in`` finds the same.
     timeline = Window.partitionBy("conv_id").orderBy("start")

@@ -13,6 +13,7 @@ from haulometer.llm.prefix_trie import build_trie
 from haulometer.llm.queries import conversation_prefixes, shared_openings
 from haulometer.llm.radix_tree import RadixTree
 from haulometer.llm.tables import read_table
+from haulometer.operators.ranges import number_rows
 from tests.llm.support import table, unordered
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -78,6 +79,32 @@ def test_ranges_trees_and_segments_add_up_to_the_whole_trie(spark, monkeypatch):
     assert unordered(found) == plain_nodes(conversations)
 
 
+def test_only_long_conversations_and_crowded_ends_are_numbered_in_ranges(spark, monkeypatch):
+    numbered = []
+
+    def recorded(rows, *arguments):
+        numbered.append(sorted(conv_id for (conv_id,) in rows.select("conv_id").collect()))
+        return number_rows(rows, *arguments)
+
+    for name, value in {"SEGMENT_TURNS": 3, "BLOCK_MEMBERS": 2, "number_rows": recorded}.items():
+        monkeypatch.setattr(prefix_trie, name, value)
+    lengths = {1: 3, 2: 4, 9: 1, 10: 1, -3: 2, 20: 2, 100: 2}
+    conversations = {conv_id: [("user", "hi")] * length for conv_id, length in lengths.items()}
+    rows = [(conv_id, n, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
+    assert unordered(shared_openings(table(spark, rows, SCHEMA))) == plain_nodes(conversations)
+    assert numbered == [[2, 2, 2, 2], [-3, 20, 100]]
+
+
+def test_odd_rows_count_alike_in_short_and_long_conversations(spark, monkeypatch):
+    monkeypatch.setattr(prefix_trie, "SEGMENT_TURNS", 3)
+    odd = [(None, None, None), (0, "a", "twice"), (0, "a", "twice"), (1, "b", None), (2, None, "last")]
+    turns = [(role or "", text or "") for _, role, text in odd]
+    rows = [(length, *row) for length in range(6) for row in odd[:length]] + [(None, 0, "a", "ignored")]
+    listed = table(spark, [(None,), (0,), (0,), (2,), (3,), (5,), (5,)], "conv_id bigint")
+    found = shared_openings(table(spark, rows[::-1], SCHEMA), listed)
+    assert unordered(found) == plain_nodes({length: turns[:length] for length in range(6)})
+
+
 def test_the_sample_conversations(spark, sample_dir):
     conversations = defaultdict(list)
     for conv_id, _, role, text in sorted(read_table(spark, sample_dir, "conversations").collect()):
